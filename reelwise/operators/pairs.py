@@ -32,6 +32,7 @@ _MAX_SKIPPED_CROWDS = 16
 _PRODUCTS_PER_TASK = range(200_000, 5_000_000)
 
 _SUMS = {"dot": "{x} * {y}", "left_norm": "{x} * {x}", "right_norm": "{y} * {y}"}
+_IN_ORDER = ("least(left_member, right_member) AS first", "greatest(left_member, right_member) AS second")
 
 
 @dataclass(frozen=True)
@@ -68,16 +69,56 @@ def cosine_pairs(cells: DataFrame, min_common: int = 1, crowd_size: int = CROWD_
     skippable = _MAX_SKIPPED_CROWDS if min_common > 1 else 0
     tiling = plan_tiling(cells, crowd_size, min(skippable, max(min_common - 1, 0)))
     if crowds := tiling.crowds[:skippable]:
-        sums = _sums_skipping_crowds(cells, tiling, crowds, min_common)
-    else:
-        sums = _pair_sums(cells, tiling).where(f"common >= {min_common}")
-    cosine = rounded("try_divide(dot, sqrt(left_norm * right_norm))", SIMILARITY_DECIMALS)
-    return sums.selectExpr(
-        "least(left_member, right_member) AS first",
-        "greatest(left_member, right_member) AS second",
-        "common",
-        f"{cosine} AS similarity",
+        return _cosines(_sums_skipping_crowds(cells, tiling, crowds, min_common))
+    return _cosines(_pair_sums(cells, tiling).where(f"common >= {min_common}"))
+
+
+def meeting_pairs(cells: DataFrame) -> DataFrame:
+    """(first, second) once for every two members that share a context."""
+    return _pair_sums(cells.withColumn("value", F.lit(0.0)), plan_tiling(cells)).selectExpr(*_IN_ORDER)
+
+
+def likely_cosine_pairs(cells: DataFrame, min_common: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """Most rows of ``cosine_pairs``, with their true values, for work that is linear in the number of cells.
+
+    However many contexts are crowded, each is split into rooms of about ``crowd_size`` members. The room follows from
+    the member's min-hash, so members with many common contexts tend to stay together. Pairs that meet often enough are
+    then completed exactly. The pairs that are missed share little but crowded contexts.
+    """
+    crowds = cells.groupBy("context").count().where(f"count > {crowd_size}")
+    if crowds.isEmpty():
+        return cosine_pairs(cells, min_common, crowd_size)
+    sized = join_skewed(cells, crowds.selectExpr("context", f"ceil(count / {crowd_size}) AS rooms"), "context", "left")
+    # The min-hash prefers quiet contexts; one taken from a crowd would send the whole crowd to one room.
+    min_hash = "coalesce(min(xxhash64(context)) FILTER (WHERE rooms IS NULL), member) AS min_hash"
+    members = sized.groupBy("member").agg(*exprs(min_hash, "count(rooms) AS crowds"))
+    sized = materialize(join_skewed(sized, members, "member"))
+    meeting = sized.selectExpr(
+        "member",
+        "crowds",
+        "nvl2(rooms, xxhash64(context, pmod(xxhash64(min_hash, context), rooms)), context) AS context",
+        "nvl2(rooms, NULL, value) AS value",
+    )
+    promising = f"meetings >= {min_common // 2} AND common + least(left_crowds, right_crowds) >= {min_common}"
+    candidates = materialize(_pair_sums(meeting, plan_tiling(meeting), "crowds").where(promising))
+
+    # The member who is in fewer crowds leads the search for the crowds that both are in.
+    pair, is_left = ["left_member", "right_member"], "left_crowds <= right_crowds"
+    crowded = sized.where("rooms IS NOT NULL").select("member", "context", "value")
+    leads = candidates.selectExpr(
+        *pair, f"if({is_left}, left_member, right_member) AS member", f"if({is_left}, right_member, left_member) AS other"
     )
+    shared = join_skewed(leads, crowded, "member").join(crowded.toDF("other", "context", "other_value"), ["other", "context"])
+    values = {"x": "if(member = left_member, value, other_value)", "y": "if(member = left_member, other_value, value)"}
+    products = shared.selectExpr(*pair, "1L", *(product.format(**values) for product in _SUMS.values()))
+    totals = ["common", *_SUMS]
+    sums = candidates.select(*pair, *totals).union(products).groupBy(*pair)
+    return _cosines(sums.agg(*exprs(*(f"sum({total}) AS {total}" for total in totals))).where(f"common >= {min_common}"))
+
+
+def _cosines(sums: DataFrame) -> DataFrame:
+    cosine = rounded("try_divide(dot, sqrt(left_norm * right_norm))", SIMILARITY_DECIMALS)
+    return sums.selectExpr(*_IN_ORDER, "common", f"{cosine} AS similarity")
 
 
 def _pair_sums(cells: DataFrame, tiling: Tiling, *traits: str) -> DataFrame:
@@ -92,7 +133,7 @@ def _pair_sums(cells: DataFrame, tiling: Tiling, *traits: str) -> DataFrame:
         .where("NOT is_diagonal OR left_member < right_member")
     )
     sums = [f"sum({product.format(x='left_value', y='right_value')}) AS {name}" for name, product in _SUMS.items()]
-    return products.groupBy("tile", *left[:-1], *right[:-1]).agg(*exprs("count(left_value) AS common", *sums))
+    return products.groupBy("tile", *left[:-1], *right[:-1]).agg(*exprs("count(*) AS meetings", "count(left_value) AS common", *sums))
 
 
 def _strip_pairs(cells: DataFrame, tiling: Tiling, entry: list[str]) -> DataFrame:

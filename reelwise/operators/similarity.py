@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from reelwise.functions.core import exprs
 from reelwise.operators.joins import join_skewed, with_global
-from reelwise.operators.pairs import cosine_pairs
+from reelwise.operators.pairs import CROWD_SIZE, cosine_pairs, likely_cosine_pairs
 
 _AS_USER_PAIR = ("first AS first_user", "second AS second_user", "common AS common_movies")
 _ZERO_IF_UNDEFINED = "coalesce(similarity, 0D) AS similarity"
@@ -28,6 +28,11 @@ def user_pairs(centred: DataFrame, min_common: int = 1, involving: DataFrame | N
     return cosine_pairs(cells, min_common).selectExpr(*_AS_USER_PAIR, _ZERO_IF_UNDEFINED)
 
 
+def likely_user_pairs(centred: DataFrame, min_common: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """Most of ``user_pairs``, comparing nobody with more than about ``crowd_size`` raters of any one movie."""
+    return likely_cosine_pairs(user_cells(centred), min_common, crowd_size).selectExpr(*_AS_USER_PAIR, _ZERO_IF_UNDEFINED)
+
+
 def all_user_pairs(centred: DataFrame) -> DataFrame:
     """``user_pairs``, and a row with similarity 0 for every other two users. Its size is the square of the users."""
     # Movies move to even contexts, which frees one where everybody meets without a value.

@@ -52,6 +52,13 @@ def reliable_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.reliable_neighbours(source_centred(spark, data_dir))
 
 
+def approx_nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly the reliable neighbours, for work that stays linear however many movies are popular."""
+    pairs = similarity.likely_user_pairs(source_centred(spark, data_dir), neighbours.RELIABLE_OVERLAP)
+    nearest = neighbours.agreeing_neighbours(pairs)
+    return nearest.select("user_id", "neighbour_id", "neighbour_rank", "common_movies", "similarity")
+
+
 def similarity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old and new similarity of every pair that the uploaded ratings affect."""
     folder = jobs.store_similarity(spark, data_dir, scratch_folder(spark, "similarity")).folder

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from reelwise.sources.files import Location
 
@@ -31,8 +32,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into a scratch table.
+def materialize(frame: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Compute a frame once into a scratch table, and read it back under its own or another schema.
 
     This cuts the lineage like a checkpoint. Unlike a checkpoint, later reads prune columns, and the optimizer
     chooses join strategies from the real size instead of an estimate.
@@ -40,7 +41,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark, "table")
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(schema or frame.schema).parquet(path)
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
