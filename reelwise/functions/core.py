@@ -47,8 +47,9 @@ def best_first(score: str, tie_breaker: str, decimals: int = 6) -> str:
 
 def fixed_point(value: str, decimals: int) -> str:
     """A number between -1 and 1 as text with exactly so many decimals, and never with an exponent."""
-    digits = f"lpad(string(bigint(rint(abs({value}) * 1e{decimals}))), {decimals + 1}, '0')"
-    return f"concat(if({rounded(value, decimals)} < 0, '-', ''), left({digits}, 1), '.', substr({digits}, 2))"
+    fraction = f"lpad(string(bigint(rint(abs({value}) * 1e{decimals}))), {decimals}, '0')"
+    whole = " ".join(f"WHEN {number} THEN '{number:.{decimals}f}'" for number in (1, -1, 0))
+    return f"CASE {rounded(value, decimals)} {whole} ELSE concat(if({value} < 0, '-0.', '0.'), {fraction}) END"
 
 
 def rescaled(value: str, low: str, high: str) -> str:

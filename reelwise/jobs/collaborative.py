@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.core import fixed_point
 from reelwise.operators import neighbours, ratings, similarity
-from reelwise.operators.pairs import SIMILARITY_DECIMALS
+from reelwise.operators.cosines import SIMILARITY_DECIMALS
 from reelwise.operators.prediction import predict
 from reelwise.operators.ratings import RATING_KEY
 from reelwise.operators.recommendations import by_neighbours
 from reelwise.operators.search import with_titles
 from reelwise.session import in_parallel
+from reelwise.sources.csv_files import csv_reader
 from reelwise.sources.scratch import materialize, materialize_measured
 from reelwise.sources.store import Snapshot, Store
 from reelwise.sources.tables import read_table
@@ -29,22 +30,27 @@ def _as_comparison(pairs: DataFrame, text: str) -> DataFrame:
     return pairs.selectExpr("first_user AS first", "second_user AS second", f"{text} AS similarity")
 
 
-def export_similarity(spark: SparkSession, input_dir: str, output_dir: str, include_unrelated: bool = False) -> Snapshot:
+def export_similarity(
+    spark: SparkSession, input_dir: str, output_dir: str, include_unrelated: bool = False, keep_pairs: bool = False
+) -> Snapshot:
     """Write the user means ("averages") and the similarity of users with common movies ("comparison") as CSV.
 
-    ``include_unrelated`` also lists all other pairs, with similarity 0.
+    ``include_unrelated`` also lists all other pairs, with similarity 0. ``keep_pairs`` also stores the pairs as a typed
+    table, with their numbers of common movies.
     """
     raw = read_table(spark, input_dir, "ratings")
     with Store(spark, output_dir).replace() as draft:
         centred, _ = draft.write_all(
             centred=ratings.centred_ratings(ratings.usable_ratings(raw)), unusable_ratings=ratings.unusable_ratings(raw)
         )
-        pairs = draft.write("pairs", (similarity.all_user_pairs if include_unrelated else similarity.user_pairs)(centred))
-        in_parallel(
-            spark,
-            lambda: draft.write("averages", centred.selectExpr("user_id AS user", "average").distinct(), "csv"),
-            lambda: draft.write("comparison", _as_comparison(pairs, _SIMILARITY_TEXT), "csv"),
-        )
+
+        def write_comparison() -> None:
+            pairs = similarity.all_user_pairs(centred) if include_unrelated else similarity.user_pairs(centred)
+            pairs = draft.write("pairs", pairs) if keep_pairs else pairs
+            draft.write("comparison", _as_comparison(pairs, _SIMILARITY_TEXT), "csv")
+
+        averages = centred.selectExpr("user_id AS user", "average").distinct()
+        in_parallel(spark, write_comparison, lambda: draft.write("averages", averages, "csv"))
     return draft
 
 
@@ -63,7 +69,8 @@ def predict_ratings(spark: SparkSession, input_dir: str, output_dir: str, k: int
         export_similarity(spark, input_dir, output_dir)
     with store.update() as draft:
         means = draft.read("averages").toDF("user_id", "average")
-        pairs = draft.read("comparison").selectExpr("first", "second", "double(similarity)").toDF(*PAIR_KEY, "similarity")
+        files = csv_reader(spark).schema("first bigint, second bigint, similarity double")
+        pairs = files.load(draft.paths("comparison")).toDF(*PAIR_KEY, "similarity")
         nearest = neighbours.nearest_from_pairs(pairs, means.select("user_id"), k)
         draft.write("predictions", predict(nearest, means, draft.read("centred"), read_table(spark, input_dir, "movies")))
     return draft
@@ -115,7 +122,7 @@ def refresh_similarity(spark: SparkSession, input_dir: str, output_dir: str) ->
             lambda: draft.append("bad_lines", ratings.bad_upload_lines(lines)),
         )
         centred = materialize(ratings.centre(draft.read("current_ratings"), draft.read("means")))
-        old = draft.read("pairs").selectExpr(*PAIR_KEY, "similarity AS old_similarity")
+        old = similarity.pairs_involving(draft.read("pairs"), uploaders).selectExpr(*PAIR_KEY, "similarity AS old_similarity")
         new = draft.upsert("pairs", similarity.user_pairs(centred, involving=uploaders), PAIR_KEY)
         changes = new.join(old, PAIR_KEY, "left")
         draft.write("pair_changes", changes.selectExpr(*PAIR_KEY, "common_movies", "old_similarity", "similarity AS new_similarity"))

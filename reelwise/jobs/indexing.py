@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.functions.core import is_in
 from reelwise.jobs.documents import source_documents, write_documents, write_updates
-from reelwise.operators import analysis, pages
+from reelwise.operators import analysis, index, pages
 from reelwise.operators.analysis import FULL_MAPPING, Mapping
-from reelwise.operators.index import TERM_KEY, Index, adjust_totals, field_totals, heaviest_terms, term_totals
+from reelwise.operators.index import TERM_KEY, FieldTotals, Index
 from reelwise.session import in_parallel
 from reelwise.sources.store import Draft, Snapshot, Store
 from reelwise.sources.tables import read_table
@@ -23,16 +23,24 @@ def open_index(stored: Snapshot) -> Index:
         mapping=analysis.parse_mapping(stored.properties["mapping"]),
         postings=stored.read("postings"),
         terms=stored.read("terms"),
-        fields=stored.read("fields"),
+        fields={name: FieldTotals(**totals) for name, totals in stored.properties["fields"].items()},
         stop_lists=stored.read("stop_lists") if "stop_lists" in stored else None,
         sorted_by_term=True,
     )
 
 
+def _note_fields(draft: Draft, fields: dict[str, FieldTotals]) -> None:
+    draft.properties["fields"] = {name: totals._asdict() for name, totals in fields.items()}
+
+
 def _write_postings(draft: Draft, postings: DataFrame, mapping: Mapping, key: str) -> None:
     """Each file holds some documents' postings sorted by term: no shuffle, no hot term, and prunable pages."""
     stored = draft.write("postings", postings.sortWithinPartitions("term"))
-    draft.write_all(terms=term_totals(stored).sortWithinPartitions("term"), fields=field_totals(stored, key))
+    in_parallel(
+        draft.spark,
+        lambda: draft.write("terms", index.term_totals(stored).sortWithinPartitions("term")),
+        lambda: _note_fields(draft, index.field_totals(stored, key)),
+    )
     draft.properties.update(key=key, mapping=analysis.describe_mapping(mapping))
 
 
@@ -88,16 +96,10 @@ def _reindex(draft: Draft, changed: DataFrame) -> None:
     added = draft.upsert("postings", postings, [old.key], replacing=changed)
 
     def update_terms() -> None:
-        changes = adjust_totals(old.terms, term_totals(added), term_totals(removed), TERM_KEY)
-        changes = draft.write("term_changes", changes)
+        changes = draft.write("term_changes", index.changed_terms(old.terms, added, removed))
         draft.upsert("terms", changes.where("doc_freq > 0").select(*old.terms.columns), TERM_KEY, replacing=changes)
 
-    def update_fields() -> None:
-        changes = adjust_totals(old.fields, field_totals(added, old.key), field_totals(removed, old.key), ["field_name"])
-        fields = old.fields.join(changes, "field_name", "left_anti").union(changes.select(*old.fields.columns))
-        draft.write("fields", fields.where("doc_count > 0"))
-
-    in_parallel(draft.spark, update_terms, update_fields)
+    in_parallel(draft.spark, update_terms, lambda: _note_fields(draft, index.changed_fields(old, added, removed)))
 
 
 def list_heaviest_terms(spark: SparkSession, input_dir: str, output_dir: str, count: int = 20) -> Snapshot:
@@ -105,7 +107,7 @@ def list_heaviest_terms(spark: SparkSession, input_dir: str, output_dir: str, co
     with Store(spark, output_dir).replace() as draft:
         write_documents(draft, input_dir, quarantine=True)
         _index_documents(draft, analysis.ABSTRACT_MAPPING, None)
-        terms = heaviest_terms(open_index(draft), count)
+        terms = index.heaviest_terms(open_index(draft), count)
         draft.write("top_terms", terms.select("movie_id", "term_rank", "term", "doc_freq", "total_term_freq", "weight"))
     return draft
 

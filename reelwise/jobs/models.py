@@ -23,9 +23,13 @@ def _current_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
     return ratings.current_ratings(ratings.usable_ratings(read_table(spark, input_dir, "ratings")))
 
 
+def _stored_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
+    return materialize(_current_ratings(spark, input_dir).select(*RATING_KEY, "rating"))
+
+
 def train_biases(spark: SparkSession, input_dir: str, output_dir: str, iterations: int = 10) -> Snapshot:
     """Store the bias of every user and movie, with the overall mean rating."""
-    biases = fit_biases(_current_ratings(spark, input_dir), iterations)
+    biases = fit_biases(_stored_ratings(spark, input_dir), iterations)
     with Store(spark, output_dir).replace() as draft:
         draft.write("biases", biases.as_table())
         draft.properties["mean"] = biases.mean
@@ -57,7 +61,7 @@ def evaluate_factors(spark: SparkSession, input_dir: str, output_dir: str, rank:
 
 def recommend_by_factors(spark: SparkSession, input_dir: str, output_dir: str, rank: int = 8) -> Snapshot:
     """Train a factor model on all ratings, and store each rater's ten best unseen catalogue movies."""
-    current = materialize(_current_ratings(spark, input_dir).select(*RATING_KEY, "rating"))
+    current = _stored_ratings(spark, input_dir)
     movies = read_table(spark, input_dir, "movies")
     with Store(spark, output_dir).replace() as draft:
         model = _write_factor_model(draft, factors.fit_factors(current, rank))

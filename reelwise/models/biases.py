@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from reelwise.functions.core import exprs
 from reelwise.operators.joins import join_skewed
 from reelwise.operators.ratings import RATING_KEY
-from reelwise.sources.scratch import materialize, materialize_measured
+from reelwise.sources.scratch import materialize
 
-# The iterations between two written tables run as one plan, which shuffles the ratings only once per side.
+# The iterations between two written tables run as one plan, which shuffles the ratings at most once per side.
 _ITERATIONS_PER_TABLE = 5
+# Up to this many biases, of 16 bytes each, are broadcast; beyond it they are joined to the ratings by a shuffle.
+MAX_BROADCAST_BIASES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -27,20 +29,28 @@ class Biases:
         return users.union(self.movies.selectExpr("'movie'", "movie_id", "rating_count", "bias"))
 
 
-def fit_biases(current: DataFrame, iterations: int = 10, shrinkage: int = 10) -> Biases:
-    """Centre the ratings on movies and on users in turn. ``shrinkage`` pulls rarely seen ones towards 0."""
-    ratings, overall = materialize_measured(current.select(*RATING_KEY, "rating"), mean=F.avg("rating"))
-    mean = overall["mean"] or 0.0
+def fit_biases(
+    current: DataFrame, iterations: int = 10, shrinkage: int = 10, max_broadcast: int = MAX_BROADCAST_BIASES
+) -> Biases:
+    """Centre a stored table of ratings on movies and on users in turn. ``shrinkage`` pulls rare ones towards 0."""
+    ratings = current.select(*RATING_KEY, "rating")
+    overall = ratings.selectExpr("nvl(avg(rating), 0) AS mean", *(f"approx_count_distinct({key}) AS {key}" for key in RATING_KEY))
+    overall = overall.first()
 
     def centre_on(key: str, rows: DataFrame) -> DataFrame:
-        bias = f"sum(rating - {mean!r}D - bias) / (count(*) + {shrinkage}) AS bias"
+        bias = f"sum(rating - {overall.mean!r}D - bias) / (count(*) + {shrinkage}) AS bias"
         return rows.groupBy(key).agg(*exprs("count(*) AS rating_count", bias))
 
+    def with_bias(key: str, biases: DataFrame) -> DataFrame:
+        if overall[key] <= max_broadcast:
+            return ratings.join(F.broadcast(biases), key)
+        return join_skewed(ratings, biases, key)
+
     with_user_bias = ratings.withColumn("bias", F.lit(0.0))
     for remaining in reversed(range(iterations)):
         movies = centre_on("movie_id", with_user_bias)
         if remaining % _ITERATIONS_PER_TABLE == 0:
             movies = materialize(movies)
-        users = centre_on("user_id", join_skewed(ratings, movies, "movie_id"))
-        with_user_bias = join_skewed(ratings, users, "user_id")
-    return Biases(mean, users, movies)
+        users = centre_on("user_id", with_bias("movie_id", movies))
+        with_user_bias = with_bias("user_id", users)
+    return Biases(overall.mean, materialize(users), movies)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.core import exprs
 from reelwise.models.biases import fit_biases
-from reelwise.operators.joins import join_skewed, with_global
+from reelwise.operators.joins import join_skewed, join_sliced, with_global
 from reelwise.operators.ranking import number_rows, top_k
 from reelwise.operators.ratings import RATING_KEY
 from reelwise.operators.recommendations import PICKS, best_unseen
@@ -18,16 +18,16 @@ from reelwise.sources.scratch import materialize, materialize_measured
 
 # ALS solves a user or movie in one task, so those with more ratings are fitted in parts, which are then averaged.
 MAX_RATINGS_PER_PART = 10_000
-# Users are grouped by the signs of so many factors, which gives at most 64 tastes.
-_TASTE_SIGNS = 6
-# Within a taste, users are grouped into so many rings by their distance from its centre.
-_RINGS = 8
-_FIRST_GUESSES_PER_PICK = 3
+_FIRST_GUESSES_PER_PICK = 10
+# Users are grouped on a grid with so many steps in each of two directions, so there are at most its square of groups.
+_GRID_STEPS = 24
+_GRID_STEP = 0.125
+_USERS_PER_SLICE = 2000
 
 
 @dataclass(frozen=True)
 class FactorModel:
-    """``users`` and ``movies`` hold their id with a ``bias`` and ``rank`` ``factors``."""
+    """``users`` and ``movies`` hold their id with a ``bias`` and an array of ``rank`` ``factors``."""
 
     mean: float
     rank: int
@@ -35,12 +35,20 @@ class FactorModel:
     movies: DataFrame
 
     def side(self, entity: str) -> DataFrame:
-        """The "user" or "movie" table with the entity's name before each column, ready to be joined to the other."""
+        """The "user" or "movie" table with one column per number, each named after the entity, ready for a join."""
         table = self.users if entity == "user" else self.movies
-        return table.selectExpr(f"{entity}_id", f"bias AS {entity}_bias", f"factors AS {entity}_factors")
+        factors = [f"factors[{axis}] AS {entity}_{axis}" for axis in range(self.rank)]
+        flat = table.selectExpr(f"{entity}_id", f"bias AS {entity}_bias", *factors)
+        return flat.selectExpr("*", f"sqrt({self.dot(entity, entity)}) AS {entity}_length")
 
-    def dot(self, left: str, right: str) -> str:
-        return "(" + " + ".join(f"{left}[{axis}] * {right}[{axis}]" for axis in range(self.rank)) + ")"
+    def dot(self, left: str = "user", right: str = "movie") -> str:
+        return "(" + " + ".join(f"{left}_{axis} * {right}_{axis}" for axis in range(self.rank)) + ")"
+
+
+def _numbered_parts(entity: str, biases: DataFrame, part_size: int) -> DataFrame:
+    """One row per part of each user or movie, numbered consecutively because ALS takes 32-bit ids."""
+    sized = biases.selectExpr(f"{entity}_id", "bias", f"ceil(rating_count / {part_size}) AS parts")
+    return number_rows(sized.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part"), [f"{entity}_id", "part"], "id")
 
 
 def fit_factors(
@@ -53,96 +61,70 @@ def fit_factors(
     """Learn a model from a stored table with one rating per user and movie."""
     spark = current.sparkSession
     biases = fit_biases(current, iterations=2, shrinkage=3)
-
-    def sized(entity: str, table: DataFrame) -> DataFrame:
-        parts = f"ceil(rating_count / {part_size}) AS {entity}_parts"
-        return table.selectExpr(f"{entity}_id", f"bias AS {entity}_bias", parts)
-
-    def numbered_parts(entity: str, table: DataFrame) -> DataFrame:
-        """ALS takes 32-bit ids, so the parts are numbered."""
-        parts = table.selectExpr("*", f"explode(sequence(0L, {entity}_parts - 1)) AS {entity}_part")
-        return number_rows(parts, [f"{entity}_id", f"{entity}_part"], entity).drop(f"{entity}_parts")
-
-    users, movies = sized("user", biases.users), sized("movie", biases.movies)
     user_parts, movie_parts = in_parallel(
-        spark, partial(numbered_parts, "user", users), partial(numbered_parts, "movie", movies)
-    )
-    rows = join_skewed(join_skewed(current, users, "user_id"), movies, "movie_id").selectExpr(
-        *RATING_KEY,
-        "pmod(xxhash64(movie_id), user_parts) AS user_part",
-        "pmod(xxhash64(user_id), movie_parts) AS movie_part",
-        f"rating - {biases.mean!r}D - user_bias - movie_bias AS residual",
+        spark,
+        partial(_numbered_parts, "user", biases.users, part_size),
+        partial(_numbered_parts, "movie", biases.movies, part_size),
     )
-    rows = join_skewed(join_skewed(rows, user_parts, ["user_id", "user_part"]), movie_parts, ["movie_id", "movie_part"])
-    rows, size = materialize_measured(rows.selectExpr("int(user)", "int(movie)", "residual"), rows=F.count("*"))
-    if not size["rows"]:
-        no_factors = "cast(array() AS array<double>) AS factors"
-        users, movies = (biases.users.selectExpr("user_id", "bias", no_factors), biases.movies.selectExpr("movie_id", "bias", no_factors))
-        return FactorModel(biases.mean, rank, users, movies)
-
-    als = ALS(rank=rank, maxIter=iterations, regParam=regularisation, seed=0)
-    als.setParams(userCol="user", itemCol="movie", ratingCol="residual").setNumBlocks(task_count(spark))
-    fitted = als.fit(rows)
+    rows = current.selectExpr(*RATING_KEY, f"rating - {biases.mean!r}D AS residual")
+    for entity, other, parts in (("user", "movie", user_parts), ("movie", "user", movie_parts)):
+        joined = join_skewed(rows, parts.where("part = 0"), f"{entity}_id").withColumn("residual", F.expr("residual - bias"))
+        rows = joined.selectExpr(*rows.columns, f"int(id + pmod(xxhash64({other}_id), parts)) AS {entity}_part")
+    rows, size = materialize_measured(rows.drop(*RATING_KEY), rows=F.count("*"))
+
+    if size["rows"]:
+        als = ALS(rank=rank, maxIter=iterations, regParam=regularisation, seed=0).setNumBlocks(task_count(spark))
+        fitted = als.setParams(userCol="user_part", itemCol="movie_part", ratingCol="residual").fit(rows)
+        user_factors, movie_factors = fitted.userFactors, fitted.itemFactors
+    else:
+        user_factors = movie_factors = spark.createDataFrame([], "id int, features array<float>")
 
     def averaged(entity: str, parts: DataFrame, factors: DataFrame) -> DataFrame:
         mean = ", ".join(f"avg(features[{axis}])" for axis in range(rank))
-        joined = parts.join(factors.withColumnRenamed("id", entity), entity)
-        return joined.groupBy(f"{entity}_id", F.expr(f"{entity}_bias AS bias")).agg(F.expr(f"array({mean}) AS factors"))
+        return parts.join(factors, "id").groupBy(f"{entity}_id", "bias").agg(F.expr(f"array({mean}) AS factors"))
 
-    users, movies = averaged("user", user_parts, fitted.userFactors), averaged("movie", movie_parts, fitted.itemFactors)
+    users, movies = averaged("user", user_parts, user_factors), averaged("movie", movie_parts, movie_factors)
     return FactorModel(biases.mean, rank, users, movies)
 
 
 def predict(model: FactorModel, rows: DataFrame) -> DataFrame:
     """Add a ``prediction`` to (user_id, movie_id) rows. An unknown user or movie has no bias and no factors."""
-    joined = join_skewed(join_skewed(rows, model.side("user"), "user_id", "left"), model.side("movie"), "movie_id", "left")
-    parts = " + ".join(f"nvl({part}, 0)" for part in ("user_bias", "movie_bias", model.dot("user_factors", "movie_factors")))
-    return joined.selectExpr(*rows.columns, f"{model.mean!r}D + {parts} AS prediction")
+    joined = rows
+    for entity in ("user", "movie"):
+        joined = join_skewed(joined, model.side(entity), f"{entity}_id", "left")
+    prediction = f"{model.mean!r}D + nvl(user_bias, 0) + nvl(movie_bias, 0) + nvl({model.dot()}, 0)"
+    return joined.selectExpr(*rows.columns, f"{prediction} AS prediction")
+
+
+def _with_each(rows: DataFrame, few: DataFrame) -> DataFrame:
+    """Every row beside each row of a frame whose size is bounded by this module's constants."""
+    spread = rows.repartition(task_count(rows.sparkSession), rows.columns[0])
+    return with_global(spread, "_few", "collect_list(struct(*))", few).selectExpr(*rows.columns, "inline(_few)")
 
 
 def recommend(model: FactorModel, catalogue: DataFrame, seen: DataFrame, picks: int = PICKS) -> DataFrame:
     """Each user's unseen catalogue movies with the highest prediction, found exactly but without scoring all pairs.
 
-    Users of like taste share a few first guesses, which tell the score that a better movie has to reach. A movie can
-    score no more for a user than for the taste's centre, plus its length times the user's distance from that centre.
-    Only the movies whose bound reaches that far are then scored.
+    A few promising movies are tried on everybody, which sets the bar that a better movie has to reach. A movie's
+    appeal is at most its bias plus the product of the two vector lengths, so only the movies whose bound reaches the
+    bar are scored. Users with about the same length and bar share that list.
     """
-    zeros = f"array_repeat(0D, {model.rank})"
-    movies = catalogue.select("movie_id").join(model.side("movie"), "movie_id", "left")
-    movies = movies.selectExpr("movie_id", "nvl(movie_bias, 0) AS movie_bias", f"nvl(movie_factors, {zeros}) AS movie_factors")
-    movies = movies.repartition(task_count(seen.sparkSession), "movie_id")
-
-    def for_each_group(groups: DataFrame) -> DataFrame:
-        """Every movie beside every group. The groups are bounded by the constants above, whatever the data."""
-        return with_global(movies, "groups", "collect_list(struct(*))", groups).selectExpr(*movies.columns, "inline(groups)")
-
-    def appeal(factors: str) -> str:
-        return f"(movie_bias + {model.dot(factors, 'movie_factors')})"
+    appeal = f"(movie_bias + {model.dot()})"
+    users = model.side("user")
+    movies = catalogue.select("movie_id").join(model.side("movie"), "movie_id", "left").fillna(0.0)
+    guesses = materialize(movies.orderBy(F.expr("-movie_bias - movie_length / 2"), "movie_id").limit(_FIRST_GUESSES_PER_PICK * picks))
+    tried = _with_each(users, guesses).selectExpr(*RATING_KEY, f"{appeal} AS appeal")
+    bars = best_unseen(tried, seen.join(guesses, "movie_id", "left_semi"), "appeal", picks).where(f"pick_rank = {picks}")
 
-    signs = " + ".join(f"if(user_factors[{axis}] > 0, {2**axis}, 0)" for axis in range(min(_TASTE_SIGNS, model.rank)))
-    users = model.side("user").selectExpr("*", f"{signs} AS taste")
-    centre = ", ".join(f"avg(user_factors[{axis}])" for axis in range(model.rank))
-    tastes = materialize(users.groupBy("taste").agg(F.expr(f"array({centre}) AS centre")))
-
-    liked = for_each_group(tastes).selectExpr("taste", *movies.columns, f"{appeal('centre')} AS appeal")
-    guesses = top_k(liked, ["taste"], "appeal DESC, movie_id", _FIRST_GUESSES_PER_PICK * picks, "guess_rank")
-    tried = join_skewed(users, guesses, "taste").selectExpr(*RATING_KEY, f"{appeal('user_factors')} AS appeal")
-    bars = best_unseen(tried, seen, "appeal", picks).where(f"pick_rank = {picks}").select("user_id", "appeal")
+    def step(value: str) -> str:
+        return f"int(least({_GRID_STEPS - 1}, greatest(0, {value} / {_GRID_STEP})))"
 
     # The margin keeps the movies that tie with the bar once scores are rounded for ranking.
-    users = join_skewed(users.join(bars, "user_id", "left"), tastes, "taste").selectExpr(
-        *users.columns,
-        "centre",
-        "nvl(appeal - 1e-5, double('-inf')) AS bar",
-        "sqrt(aggregate(zip_with(user_factors, centre, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d)) AS distance",
-    )
-    spread = f"try_divide(distance, sqrt({model.dot('centre', 'centre')}))"
-    users = materialize(users.selectExpr("*", f"if(bar = double('-inf'), -1, least({_RINGS - 1}, floor(4 * {spread}))) AS ring"))
-    rings = users.groupBy("taste", "ring").agg(*exprs("first(centre) AS centre", "max(distance) AS reach", "min(bar) AS bar"))
-    contenders = for_each_group(rings).where(
-        f"{appeal('centre')} + reach * sqrt({model.dot('movie_factors', 'movie_factors')}) >= bar"
-    )
-    scored = contenders.select("taste", "ring", *movies.columns).join(users, ["taste", "ring"])
-    scored = scored.where(f"{appeal('user_factors')} >= bar")
-    scored = scored.selectExpr(*RATING_KEY, f"{model.mean!r}D + user_bias + {appeal('user_factors')} AS prediction")
+    users = users.join(bars.selectExpr("user_id", "appeal - 1e-5 AS bar"), "user_id", "left").fillna(float("-inf"), "bar")
+    users = materialize(users.selectExpr("*", f"{step('user_length')} * {_GRID_STEPS} + {step('bar')} AS cell"))
+    cells = users.groupBy("cell").agg(*exprs("max(user_length) AS longest", "min(bar) AS lowest", "count(*) AS list_size"))
+    contenders = _with_each(movies, cells).where("movie_bias + longest * movie_length >= lowest")
+    members = join_skewed(users, cells.select("cell", "list_size"), "cell")
+    scored = join_sliced(contenders, members, ["cell"], "user_id", _USERS_PER_SLICE).where(f"{appeal} >= bar")
+    scored = scored.selectExpr(*RATING_KEY, f"{model.mean!r}D + user_bias + {appeal} AS prediction")
     return best_unseen(scored, seen, "prediction", picks).select("user_id", "pick_rank", "movie_id", "prediction")

@@ -76,6 +76,7 @@ def text_with_keywords(*columns: str) -> Mapping:
     return {name: analyzer for column in columns for name, analyzer in ((column, STANDARD), (f"{column}.keyword", KEYWORD))}
 
 
+DYNAMIC_MAPPING: Mapping = text_with_keywords("title", "genres", "abstract", "subject", "starring")
 KEYWORD_MAPPING: Mapping = {**text_with_keywords("title", "genres", "abstract"), "subject": EXACT, "starring": EXACT}
 
 

@@ -1,4 +1,6 @@
-"""Iterative jobs on the graph of similar users. Each iteration ends in a written table, so lineage stays short."""
+"""Iterative jobs on the graph of similar users. They write a table every few steps, so lineage stays short."""
+
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +9,8 @@ from reelwise.functions.core import exprs
 from reelwise.operators.joins import join_skewed
 from reelwise.sources.scratch import materialize, materialize_measured
 
+_STEPS_PER_TABLE = 5
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge's smaller end to the smallest node that this end points to."""
@@ -40,30 +44,35 @@ def communities(users: DataFrame, links: DataFrame) -> DataFrame:
     return join_skewed(members, sizes, "community_id", "left").fillna(1, "community_size")
 
 
+def _walks(users: DataFrame, edges: DataFrame, longest: int) -> DataFrame:
+    """(user_id, steps, mass): where one unit per user has got to after each number of steps along the weighted edges."""
+    tables = [materialize(users.selectExpr("user_id", "0 AS steps", "1D AS mass"))]
+    for done in range(0, longest, _STEPS_PER_TABLE):
+        levels = [tables[-1].where(f"steps = {done}")]
+        for steps in range(done + 1, min(done + _STEPS_PER_TABLE, longest) + 1):
+            # A level comes out of its aggregation partitioned by user, so each step costs one shuffle.
+            arrived = edges.join(levels[-1].hint("shuffle_hash"), "user_id").groupBy(F.expr("neighbour_id AS user_id"))
+            levels.append(arrived.agg(*exprs(f"{steps} AS steps", "sum(mass * weight) AS mass")))
+        tables.append(materialize(functools.reduce(DataFrame.union, levels[1:])))
+    return functools.reduce(DataFrame.union, tables)
+
+
 def influence(users: DataFrame, neighbours: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank over the neighbour lists, weighted by similarity: (user_id, followers, influence).
+    """PageRank over the short neighbour lists, weighted by similarity: (user_id, followers, influence).
 
-    Users without neighbours spread their influence evenly over everybody. Each user's row carries their short
-    neighbour list along, so an iteration is one aggregation and no join.
+    Whatever an iteration does not hand along a link is shared evenly by all users. So the result is the sum of those
+    even shares, each walked along the links for the iterations since. The walks do not depend on the shares, so no
+    iteration has to wait for a global total; the shares follow afterwards from the influence adding up to 1.
     """
-    lists = neighbours.groupBy("user_id").agg(
-        *exprs("collect_list(struct(neighbour_id, similarity)) AS links", "sum(similarity) AS total")
-    )
-    graph, size = materialize_measured(users.join(lists, "user_id", "left"), users=F.expr("count(*)"))
-    count = max(size["users"], 1)
-    edges = graph.selectExpr("user_id", "total", "inline(links)").selectExpr(
-        "user_id", "neighbour_id", "similarity / total AS share"
-    )
-    received, even = graph.selectExpr("user_id", "0D AS received"), 1 / count
-    for _ in range(iterations):
-        handed = edges.join(received, "user_id", "left").selectExpr(
-            "neighbour_id AS user_id", f"share * ({even!r}D + {damping}D * coalesce(received, 0)) AS amount"
-        )
-        received, totals = materialize_measured(
-            handed.groupBy("user_id").agg(F.expr("sum(amount) AS received")), linked=F.expr("coalesce(sum(received), 0)")
-        )
-        even = (1 - damping * totals["linked"]) / count
+    weight = f"{damping}D * similarity / sum(similarity) OVER (PARTITION BY user_id) AS weight"
+    edges = materialize(neighbours.selectExpr("user_id", "neighbour_id", weight)).dropna()
+    walks = _walks(users, edges, iterations)
+    masses = dict(walks.groupBy("steps").sum("mass").take(iterations + 1))
+    shares: list[float] = []
+    for _ in range(iterations + 1):
+        linked = sum(share * masses.get(steps, 0) for steps, share in enumerate(shares, 1))
+        shares.insert(0, (1 - linked) / masses.get(0, 1))
+    share = f"array({', '.join(f'{share!r}D' for share in shares)})[steps]"
+    totals = walks.groupBy("user_id").agg(F.expr(f"sum(mass * {share}) AS influence"))
     followers = edges.groupBy(F.expr("neighbour_id AS user_id")).count()
-    return graph.join(received, "user_id", "left").join(followers, "user_id", "left").selectExpr(
-        "user_id", "coalesce(count, 0) AS followers", f"{even!r}D + {damping}D * coalesce(received, 0) AS influence"
-    )
+    return totals.join(followers, "user_id", "left").selectExpr("user_id", "nvl(count, 0) AS followers", "influence")

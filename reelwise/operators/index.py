@@ -2,6 +2,7 @@
 
 import dataclasses
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from reelwise.functions.scoring import tf_idf
 from reelwise.operators.analysis import Analyzer, Mapping, analyze
 from reelwise.operators.joins import join_skewed
 from reelwise.operators.ranking import top_k
+from reelwise.session import in_parallel
 from reelwise.sources.scratch import materialize
 
 TERM_KEY = ["field_name", "term"]
@@ -19,28 +21,44 @@ TERM_KEY = ["field_name", "term"]
 _MAX_PUSHED_TERMS = 1000
 
 
+class FieldTotals(NamedTuple):
+    """A field's documents with any term, its postings, and its term occurrences."""
+
+    doc_count: int = 0
+    sum_doc_freq: int = 0
+    sum_total_term_freq: int = 0
+
+    @property
+    def avg_length(self) -> float:
+        return self.sum_total_term_freq / self.doc_count
+
+
 @dataclass(frozen=True)
 class Index:
     """Postings of the documents identified by ``key``, with statistics over the whole collection.
 
     * ``postings``: key, field_name, term, term_freq, positions, field_length
     * ``terms``: field_name, term, doc_freq, total_term_freq
-    * ``fields``: field_name, doc_count, sum_doc_freq, sum_total_term_freq
+    * ``fields``: the totals of each field that has any term
     """
 
     key: str
     mapping: Mapping
     postings: DataFrame
     terms: DataFrame
-    fields: DataFrame
+    fields: dict[str, FieldTotals]
     stop_lists: DataFrame | None = None
     sorted_by_term: bool = False
 
+    def per_field(self, figure: str, data_type: str = "bigint") -> str:
+        """SQL for a column holding one of the ``FieldTotals`` of each row's ``field_name``."""
+        cases = "".join(f" WHEN {literal(name)} THEN '{getattr(totals, figure)!r}'" for name, totals in self.fields.items())
+        value = f"CASE field_name{cases} END" if cases else "NULL"
+        return f"cast({value} AS {data_type}) AS {figure}"
+
     def dictionary(self) -> DataFrame:
         """Each term's frequencies beside the ``doc_count`` and ``avg_length`` of its field."""
-        fields = self.fields.selectExpr("field_name", "doc_count", "sum_total_term_freq / doc_count AS avg_length")
-        # The broadcast side has one row per field of the mapping.
-        return self.terms.join(F.broadcast(fields), "field_name")
+        return self.terms.selectExpr("*", self.per_field("doc_count"), self.per_field("avg_length", "double"))
 
     def narrowed_to(self, wanted: DataFrame) -> "Index":
         """The same index, skipping the Parquet pages that hold no ``term`` of ``wanted`` if those terms are few."""
@@ -57,15 +75,10 @@ def term_totals(postings: DataFrame) -> DataFrame:
     return postings.groupBy(*TERM_KEY).agg(*exprs("count(*) AS doc_freq", "sum(term_freq) AS total_term_freq"))
 
 
-def _field_lengths(postings: DataFrame, key: str) -> DataFrame:
-    return postings.groupBy("field_name", key).agg(*exprs("count(*) AS terms", "sum(term_freq) AS length"))
-
-
-_FIELD_TOTALS = ("count(*) AS doc_count", "sum(terms) AS sum_doc_freq", "sum(length) AS sum_total_term_freq")
-
-
-def field_totals(postings: DataFrame, key: str) -> DataFrame:
-    return _field_lengths(postings, key).groupBy("field_name").agg(*exprs(*_FIELD_TOTALS))
+def field_totals(postings: DataFrame, key: str) -> dict[str, FieldTotals]:
+    """The totals per field. Only one row per field of the mapping leaves the cluster."""
+    totals = postings.groupBy("field_name").agg(*exprs(f"count(DISTINCT {key})", "count(*)", "sum(term_freq)"))
+    return {name: FieldTotals(*figures) for name, *figures in sorted(totals.collect())}
 
 
 def build_index(
@@ -73,22 +86,39 @@ def build_index(
 ) -> Index:
     """Analyze the documents once, into an index that lasts as long as the application."""
     postings = materialize(analyze(documents, mapping, [key], stop_lists))
-    return Index(key, mapping, postings, term_totals(postings), field_totals(postings, key), stop_lists)
-
-
-def adjust_totals(stored: DataFrame, added: DataFrame, removed: DataFrame, key: list[str]) -> DataFrame:
-    """For each key whose totals change, every total ``x`` as ``x`` afterwards and ``old_x`` before."""
-    totals = [column for column in stored.columns if column not in key]
-    signed = added.unionByName(removed.selectExpr(*key, *(f"-{total} AS {total}" for total in totals)))
-    changes = signed.groupBy(*key).agg(*exprs(*(f"sum({total}) AS change_{total}" for total in totals)))
-    changes = changes.where(" OR ".join(f"change_{total} != 0" for total in totals))
-    return changes.join(stored, key, "left").selectExpr(
-        *key,
-        *(f"coalesce({total}, 0) + change_{total} AS {total}" for total in totals),
-        *(f"coalesce({total}, 0) AS old_{total}" for total in totals),
+    terms, fields = in_parallel(
+        documents.sparkSession, lambda: materialize(term_totals(postings)), lambda: field_totals(postings, key)
+    )
+    return Index(key, mapping, postings, terms, fields, stop_lists)
+
+
+def changed_terms(terms: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """The terms whose frequencies change when postings are added and removed, with the ``old_`` figures beside the new."""
+    signed = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
+    changes = signed.groupBy(*TERM_KEY).agg(*exprs("sum(sign) AS documents", "sum(sign * term_freq) AS occurrences"))
+    return (
+        changes.where("documents != 0 OR occurrences != 0")
+        .join(terms, TERM_KEY, "left")
+        .selectExpr(
+            *TERM_KEY,
+            "nvl(doc_freq, 0) + documents AS doc_freq",
+            "nvl(total_term_freq, 0) + occurrences AS total_term_freq",
+            "nvl(doc_freq, 0) AS old_doc_freq",
+            "nvl(total_term_freq, 0) AS old_total_term_freq",
+        )
     )
 
 
+def changed_fields(index: Index, added: DataFrame, removed: DataFrame) -> dict[str, FieldTotals]:
+    """The index's field totals after postings are added and removed."""
+    parts = (index.fields, field_totals(added, index.key), field_totals(removed, index.key))
+    fields = {}
+    for name in index.mapping:
+        figures = zip(*(part.get(name, FieldTotals()) for part in parts))
+        fields[name] = FieldTotals(*(before + more - fewer for before, more, fewer in figures))
+    return {name: totals for name, totals in fields.items() if totals.doc_count}
+
+
 def term_weights(index: Index) -> DataFrame:
     """The term dictionary with tf-idf weights.
 
@@ -107,17 +137,16 @@ def heaviest_terms(index: Index, count: int = 20) -> DataFrame:
 
 def field_report(index: Index) -> DataFrame:
     """The collection-wide figures of each field that has any term."""
-    lengths = _field_lengths(index.postings, index.key)
-    totals = lengths.groupBy("field_name").agg(*exprs(*_FIELD_TOTALS, "max(length) AS max_length"))
     vocabulary = index.terms.groupBy("field_name").agg(F.expr("count(*) AS vocabulary"))
-    return totals.join(vocabulary, "field_name").selectExpr(
+    longest = index.postings.groupBy("field_name").agg(F.expr("max(field_length) AS max_length"))
+    return vocabulary.join(longest, "field_name").selectExpr(
         "field_name",
-        "doc_count",
+        index.per_field("doc_count"),
         "vocabulary",
-        "sum_doc_freq",
-        "sum_total_term_freq",
+        index.per_field("sum_doc_freq"),
+        index.per_field("sum_total_term_freq"),
         "max_length",
-        "sum_total_term_freq / doc_count AS avg_length",
+        index.per_field("avg_length", "double"),
     )
 
 

@@ -5,20 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.session import task_count
+
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti equi-join whose hot keys adaptive execution can always split.
+    """Join rows whose keys may be hot to a lookup that has few rows per key: "inner", "left", "left_semi" or "left_anti".
+
+    The result is that of a plain equi-join, but two things about its plan are certain:
 
-    Spark leaves a skewed partition whole if the join shares its shuffle with an aggregation before or after it, which
-    is just what happens when rows are joined to their own totals. A null-safe comparison is partitioned on derived
-    keys, so the join gets shuffles of its own. Null keys still match nothing, and Spark still broadcasts a side that
-    it finds to be small.
+    * Adaptive execution can split a hot partition. It does not when a join shares its shuffle with an aggregation
+      before or after it, as when rows are joined to their own totals. A null-safe comparison is partitioned on derived
+      keys, so this join always has shuffles of its own.
+    * Only the lookup is ever broadcast, if Spark finds it small enough. In an inner join an overestimated lookup would
+      get the rows broadcast instead, so that case is planned as a left join and a filter.
     """
     keys = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
-    # A side that Spark knows to have no null key gets no such filter, so it stays reusable elsewhere in the plan.
-    other = lookup.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).withColumnsRenamed(keys)
-    condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in keys.items()))
-    return rows.join(other, condition, how).drop(*keys.values())
+    has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    matches = " AND ".join(f"{key} <=> {alias}" for key, alias in keys.items())
+    joined = rows.join(lookup.where(has_key).withColumnsRenamed(keys), F.expr(matches), "left" if how == "inner" else how)
+    return (joined.where(f"{has_key} AND {matches}") if how == "inner" else joined).drop(*keys.values())
+
+
+def join_sliced(askers: DataFrame, lists: DataFrame, on: Sequence[str], item: str, slice_size: int) -> DataFrame:
+    """Join each asker to all rows of a list that may be very long, without one task producing all of those rows.
+
+    Both sides carry the ``list_size``. A long list is cut into slices by its ``item``, and its askers go to every slice.
+    Adaptive execution cannot do this, because it judges a partition by its input and not by its output.
+    """
+    slices = f"ceil(list_size / {slice_size})"
+    keys, tasks = [*on, "_slice"], task_count(askers.sparkSession)
+    asking = askers.selectExpr("*", f"explode(sequence(0L, {slices} - 1)) AS _slice").repartition(tasks, *keys)
+    sliced = lists.selectExpr("*", f"pmod(xxhash64({item}), {slices}) AS _slice").drop("list_size")
+    return asking.join(sliced.repartition(tasks, *keys).hint("merge"), keys).drop("_slice")
 
 
 def latest_by_key(rows: DataFrame, key: Sequence[str], order: str, *aggregates: str) -> DataFrame:

@@ -1,13 +1,13 @@
-"""Cosines between all members that share a context: users who rated a movie, or movies that a user rated.
+"""Sums over the common contexts of every two members: users who rated a movie, or movies that a user rated.
 
-This is a sparse matrix product, computed in tiles. Members are hashed into blocks, and a context's members in one
-block form a strip. Pairs of strips are shuffled to the tile of their two blocks, where they are multiplied out and
-summed. A tile sees every context of its pairs, so the products themselves are never shuffled, and a crowded context
-or a very active member is spread over many tiles.
+The input is ``cells``, with one row per (member, context) and its ``value``. This is a sparse matrix product, computed
+in tiles. Members are hashed into blocks, and a context's members in one block form a strip. Pairs of strips are
+shuffled to the tile of their two blocks, where they are multiplied out and summed. A tile sees every context of its
+pairs, so the products themselves are never shuffled, and a crowded context or a very active member is spread over many
+tiles.
 
-When pairs need ``min_common`` contexts, each member also skips its ``min_common - 1`` most crowded ones. Every
-qualifying pair still meets in another context, and the skipped products are added afterwards. So an account that has
-rated half the catalogue does not cost the square of that.
+If the cells have a boolean ``in_focus``, equal in all cells of a member, only the pairs with at least one such member
+are computed.
 """
 
 import math
@@ -16,113 +16,63 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelwise.functions.core import exprs, is_in, rounded
-from reelwise.operators.joins import join_skewed
+from reelwise.functions.core import exprs, is_in
 from reelwise.session import task_count
-from reelwise.sources.scratch import materialize
-
-SIMILARITY_DECIMALS = 10
 
 # A context with more members than this is crowded. Blocks are made small enough for no strip to be much longer.
 CROWD_SIZE = 1000
+# What is summed for a pair whose members have the values x and y in a context.
+PRODUCTS = {"dot": "{x} * {y}", "left_norm": "{x} * {x}", "right_norm": "{y} * {y}"}
+IN_ORDER = ("least(left_member, right_member) AS first", "greatest(left_member, right_member) AS second")
+
 # So many of the largest contexts are known by name. Any other holds under a thousandth of the products.
 _MAX_NAMED_CROWDS = 1000
-# So many of the largest contexts can be skipped; each takes a column while the pairs are completed.
-_MAX_SKIPPED_CROWDS = 16
-_PRODUCTS_PER_TASK = range(200_000, 5_000_000)
-
-_SUMS = {"dot": "{x} * {y}", "left_norm": "{x} * {x}", "right_norm": "{y} * {y}"}
-_IN_ORDER = ("least(left_member, right_member) AS first", "greatest(left_member, right_member) AS second")
+# Small tasks keep their hash tables in the processor's cache; tasks grow only once every core has several.
+_FEW_PRODUCTS_PER_TASK = 400_000
+_MOST_PRODUCTS_PER_TASK = 4_000_000
+_SMALL_TASKS_PER_CORE = 16
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """How to split the product: into how many blocks and tasks, and which contexts are crowded, largest first."""
+    """How the product is split, and which contexts are crowded, largest first.
 
+    Members in focus fill the first ``focus_blocks`` of the ``blocks``; only those stand on the left of a tile.
+    """
+
+    focus_blocks: int
     blocks: int
     tasks: int
     crowds: list[int]
 
 
+def _focus(cells: DataFrame) -> str:
+    return "in_focus" if "in_focus" in cells.columns else "true"
+
+
 def plan_tiling(cells: DataFrame, crowd_size: int = CROWD_SIZE, skipped_crowds: int = 0) -> Tiling:
     """Size the tiles from the number of members per context, leaving out the largest ``skipped_crowds``."""
+    sizes = cells.groupBy("context").agg(*exprs("double(count(*)) AS size", f"count_if({_focus(cells)}) AS focused"))
     work = Observation()
-    sizes = cells.groupBy("context").count().observe(work, F.expr("coalesce(sum(double(count) * count), 0) AS squares"))
-    crowds = sizes.where(f"count > {crowd_size}").orderBy(F.desc("count"), "context").take(_MAX_NAMED_CROWDS)
-    products = (work.get["squares"] - sum(crowd["count"] ** 2 for crowd in crowds[:skipped_crowds])) / 2
-    # Small tasks keep their hash tables in the processor's cache, as long as there are not too many of them.
-    small_tasks = min(8 * task_count(cells.sparkSession), products / _PRODUCTS_PER_TASK.start)
-    tasks = math.ceil(max(1, small_tasks, products / _PRODUCTS_PER_TASK.stop))
-    largest = crowds[0]["count"] if crowds else 0
-    blocks = math.ceil(max(2 * math.sqrt(tasks), largest / CROWD_SIZE))
-    return Tiling(blocks, tasks, [crowd.context for crowd in crowds])
-
-
-def cosine_pairs(cells: DataFrame, min_common: int = 1, crowd_size: int = CROWD_SIZE) -> DataFrame:
-    """(first, second, common, similarity) for members with ``min_common`` or more common contexts; first < second.
-
-    ``cells`` has one row per (member, context) with its ``value``, and is read several times. The cosine is taken over
-    the common contexts only, and is null if either norm is 0. A null value lets members meet without counting as a
-    common context. If there is a boolean ``in_focus``, equal in all cells of a member, only pairs with at least one
-    such member are computed.
-    """
-    skippable = _MAX_SKIPPED_CROWDS if min_common > 1 else 0
-    tiling = plan_tiling(cells, crowd_size, min(skippable, max(min_common - 1, 0)))
-    if crowds := tiling.crowds[:skippable]:
-        return _cosines(_sums_skipping_crowds(cells, tiling, crowds, min_common))
-    return _cosines(_pair_sums(cells, tiling).where(f"common >= {min_common}"))
-
+    sizes = sizes.observe(work, *exprs("nvl(sum(size * focused), 0) AS wanted", "nvl(sum(size * size), 1) AS possible"))
+    crowds = sizes.where(f"size > {crowd_size}").orderBy(F.desc("size"), "context").take(_MAX_NAMED_CROWDS)
 
-def meeting_pairs(cells: DataFrame) -> DataFrame:
-    """(first, second) once for every two members that share a context."""
-    return _pair_sums(cells.withColumn("value", F.lit(0.0)), plan_tiling(cells)).selectExpr(*_IN_ORDER)
+    products = (work.get["wanted"] - sum(crowd.size * crowd.focused for crowd in crowds[:skipped_crowds])) / 2
+    small_tasks = min(_SMALL_TASKS_PER_CORE * task_count(cells.sparkSession), products / _FEW_PRODUCTS_PER_TASK)
+    tasks = math.ceil(max(1, small_tasks, products / _MOST_PRODUCTS_PER_TASK))
+    largest = max((crowd.size for crowd in crowds[skipped_crowds:]), default=0)
+    blocks = max(2 * math.sqrt(tasks), largest / CROWD_SIZE)
+    focus_blocks = max(1, math.ceil(blocks * work.get["wanted"] / work.get["possible"]))
+    other_blocks = 0 if _focus(cells) == "true" else math.ceil(blocks)
+    return Tiling(focus_blocks, focus_blocks + other_blocks, tasks, [crowd.context for crowd in crowds])
 
 
-def likely_cosine_pairs(cells: DataFrame, min_common: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
-    """Most rows of ``cosine_pairs``, with their true values, for work that is linear in the number of cells.
+def pair_sums(cells: DataFrame, tiling: Tiling, *traits: str) -> DataFrame:
+    """For each (left_member, right_member) that meets: its ``meetings``, ``common`` contexts and sums of ``PRODUCTS``.
 
-    However many contexts are crowded, each is split into rooms of about ``crowd_size`` members. The room follows from
-    the member's min-hash, so members with many common contexts tend to stay together. Pairs that meet often enough are
-    then completed exactly. The pairs that are missed share little but crowded contexts.
+    In a context whose values are null, members meet without having it in common. ``traits`` are further columns that
+    describe a member, and come out with the prefixes ``left_`` and ``right_``.
     """
-    crowds = cells.groupBy("context").count().where(f"count > {crowd_size}")
-    if crowds.isEmpty():
-        return cosine_pairs(cells, min_common, crowd_size)
-    sized = join_skewed(cells, crowds.selectExpr("context", f"ceil(count / {crowd_size}) AS rooms"), "context", "left")
-    # The min-hash prefers quiet contexts; one taken from a crowd would send the whole crowd to one room.
-    min_hash = "coalesce(min(xxhash64(context)) FILTER (WHERE rooms IS NULL), member) AS min_hash"
-    members = sized.groupBy("member").agg(*exprs(min_hash, "count(rooms) AS crowds"))
-    sized = materialize(join_skewed(sized, members, "member"))
-    meeting = sized.selectExpr(
-        "member",
-        "crowds",
-        "nvl2(rooms, xxhash64(context, pmod(xxhash64(min_hash, context), rooms)), context) AS context",
-        "nvl2(rooms, NULL, value) AS value",
-    )
-    promising = f"meetings >= {min_common // 2} AND common + least(left_crowds, right_crowds) >= {min_common}"
-    candidates = materialize(_pair_sums(meeting, plan_tiling(meeting), "crowds").where(promising))
-
-    # The member who is in fewer crowds leads the search for the crowds that both are in.
-    pair, is_left = ["left_member", "right_member"], "left_crowds <= right_crowds"
-    crowded = sized.where("rooms IS NOT NULL").select("member", "context", "value")
-    leads = candidates.selectExpr(
-        *pair, f"if({is_left}, left_member, right_member) AS member", f"if({is_left}, right_member, left_member) AS other"
-    )
-    shared = join_skewed(leads, crowded, "member").join(crowded.toDF("other", "context", "other_value"), ["other", "context"])
-    values = {"x": "if(member = left_member, value, other_value)", "y": "if(member = left_member, other_value, value)"}
-    products = shared.selectExpr(*pair, "1L", *(product.format(**values) for product in _SUMS.values()))
-    totals = ["common", *_SUMS]
-    sums = candidates.select(*pair, *totals).union(products).groupBy(*pair)
-    return _cosines(sums.agg(*exprs(*(f"sum({total}) AS {total}" for total in totals))).where(f"common >= {min_common}"))
-
-
-def _cosines(sums: DataFrame) -> DataFrame:
-    cosine = rounded("try_divide(dot, sqrt(left_norm * right_norm))", SIMILARITY_DECIMALS)
-    return sums.selectExpr(*_IN_ORDER, "common", f"{cosine} AS similarity")
-
-
-def _pair_sums(cells: DataFrame, tiling: Tiling, *traits: str) -> DataFrame:
-    """The sums of each pair that meets. ``traits`` are further columns that describe the member."""
     entry = ["member", *traits, "value"]
     left, right = ([f"{side}_{column}" for column in entry] for side in ("left", "right"))
     products = (
@@ -132,63 +82,43 @@ def _pair_sums(cells: DataFrame, tiling: Tiling, *traits: str) -> DataFrame:
         .selectExpr("tile", "is_diagonal", *left, f"inline(right_strip) AS ({', '.join(right)})")
         .where("NOT is_diagonal OR left_member < right_member")
     )
-    sums = [f"sum({product.format(x='left_value', y='right_value')}) AS {name}" for name, product in _SUMS.items()]
-    return products.groupBy("tile", *left[:-1], *right[:-1]).agg(*exprs("count(*) AS meetings", "count(left_value) AS common", *sums))
+    sums = [f"sum({product.format(x='left_value', y='right_value')}) AS {name}" for name, product in PRODUCTS.items()]
+    pairs = products.groupBy("tile", *left[:-1], *right[:-1])
+    return pairs.agg(*exprs("count(*) AS meetings", "count(left_value) AS common", *sums))
+
+
+def meeting_pairs(cells: DataFrame) -> DataFrame:
+    """(first, second) once for every two members that share a context. The cells need no values."""
+    return pair_sums(cells.withColumn("value", F.lit(0.0)), plan_tiling(cells)).selectExpr(*IN_ORDER)
 
 
 def _strip_pairs(cells: DataFrame, tiling: Tiling, entry: list[str]) -> DataFrame:
     """Every two strips of one context, with the number of their tile."""
-    # Members out of focus get a second range of blocks, which is never on the left of a tile.
-    has_focus = "in_focus" in cells.columns
-    left_blocks, all_blocks = tiling.blocks, tiling.blocks * (2 if has_focus else 1)
-    shift = f"if(in_focus, 0, {tiling.blocks})" if has_focus else "0"
-    blocked = cells.selectExpr("context", *entry, f"pmod(xxhash64(member), {tiling.blocks}) + {shift} AS block")
-
-    def both_sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        strips = rows.groupBy("context", "block").agg(F.expr(f"collect_list(struct({', '.join(entry)}))"))
-        left = strips.toDF("context", "left_block", "left_strip")
-        right = strips.toDF("context", "right_block", "right_strip").hint("merge")
-        return (left.where(f"left_block < {left_blocks}") if has_focus else left), right
+    focused, blocks = tiling.focus_blocks, tiling.blocks
+    block = f"pmod(xxhash64(member), {focused})"
+    if blocks > focused:
+        block = f"if(in_focus, {block}, {focused} + pmod(xxhash64(member), {blocks - focused}))"
+    blocked = cells.selectExpr("context", *entry, f"{block} AS block")
+
+    def strips(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("context", "block").agg(F.expr(f"collect_list(struct({', '.join(entry)})) AS strip"))
 
     is_crowded = is_in("context", tiling.crowds)
-    left, right = both_sides(blocked.where(f"NOT {is_crowded}").repartition(task_count(cells.sparkSession), "context"))
-    pairs = left.join(right, "context").where("left_block <= right_block")
-    if tiling.crowds:
-        # The strips of a crowded context find each other by tile, so that no task has to pair all of them.
-        left, right = both_sides(blocked.where(is_crowded))
-        left = left.selectExpr("*", f"explode(sequence(left_block, {all_blocks - 1}L)) AS right_block")
-        right = right.selectExpr("*", f"explode(sequence(0L, least(right_block, {left_blocks - 1}))) AS left_block")
-        pairs = pairs.unionByName(left.join(right, ["context", "left_block", "right_block"]))
-    return pairs.where("left_block < right_block OR size(left_strip) > 1").selectExpr(
-        f"left_block * {all_blocks} + right_block AS tile",
-        "left_block = right_block AS is_diagonal",
-        "left_strip",
-        "right_strip",
+    pairs = (
+        strips(blocked.where(f"NOT {is_crowded}").repartition(task_count(cells.sparkSession), "context"))
+        .groupBy("context")
+        .agg(F.expr("collect_list(struct(block, strip)) AS strips"))
+        .selectExpr("strips", "inline(strips) AS (left_block, left_strip)")
+        .selectExpr("left_block", "left_strip", "inline(strips) AS (right_block, right_strip)")
     )
-
-
-def _sums_skipping_crowds(cells: DataFrame, tiling: Tiling, crowds: list[int], min_common: int) -> DataFrame:
-    """The sums of the pairs with enough common contexts, without multiplying out the ``crowds``."""
-    numbers = range(len(crowds))
-    placed = cells.selectExpr("*", f"int(array_position(array({', '.join(map(str, crowds))}), context)) - 1 AS crowd")
-    values = [f"max(value) FILTER (WHERE crowd = {number}) AS value_{number}" for number in numbers]
-    profiles = placed.where("crowd >= 0").groupBy("member").agg(*exprs("bit_or(shiftleft(1, crowd)) AS mask", *values))
-    profiles = materialize(profiles)
-
-    # A member shows up in a crowd, without its value, only after skipping its share of larger ones.
-    meeting = (
-        join_skewed(placed, profiles.select("member", "mask"), "member", "left")
-        .where(f"crowd < 0 OR bit_count(mask & (shiftleft(1, crowd) - 1)) >= {min_common - 1}")
-        .withColumns({"mask": F.expr("coalesce(mask, 0)"), "value": F.expr("if(crowd < 0, value, NULL)")})
+    if tiling.crowds:
+        # The strips of a crowded context find each other by tile, so that no task has to hold or pair all of them.
+        crowded = strips(blocked.where(is_crowded))
+        later, earlier = f"sequence(block, {blocks - 1}L)", f"sequence(0L, least(block, {focused - 1}))"
+        left = crowded.selectExpr("context", "block AS left_block", "strip AS left_strip", f"explode({later}) AS right_block")
+        right = crowded.selectExpr("context", "block AS right_block", "strip AS right_strip", f"explode({earlier}) AS left_block")
+        pairs = pairs.unionByName(left.join(right.hint("merge"), ["context", "left_block", "right_block"]).drop("context"))
+    has_pairs = "left_block < right_block OR (left_block = right_block AND size(left_strip) > 1)"
+    return pairs.where(f"left_block < {focused} AND ({has_pairs})").selectExpr(
+        f"left_block * {blocks} + right_block AS tile", "left_block = right_block AS is_diagonal", "left_strip", "right_strip"
     )
-    pairs = _pair_sums(meeting, tiling, "mask").withColumn("common", F.expr("common + bit_count(left_mask & right_mask)"))
-    pairs = pairs.where(f"common >= {min_common}")
-    for side in ("left", "right"):
-        renamed = profiles.selectExpr(f"member AS {side}_member", *(f"value_{n} AS {side}_{n}" for n in numbers))
-        pairs = join_skewed(pairs, renamed, f"{side}_member", "left")
-
-    def completed(name: str, product: str) -> str:
-        terms = [f"nvl2(left_{n} * right_{n}, {product.format(x=f'left_{n}', y=f'right_{n}')}, 0)" for n in numbers]
-        return f"coalesce({name}, 0) + {' + '.join(terms)} AS {name}"
-
-    return pairs.selectExpr("left_member", "right_member", "common", *(completed(*item) for item in _SUMS.items()))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.core import exprs
 from reelwise.operators.joins import join_skewed
+from reelwise.session import task_count
 from reelwise.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the partition number above its lowest 33 bits.
@@ -24,21 +25,33 @@ def top_k(rows: DataFrame, group: Sequence[str], order: str, k: int, rank: str)
     return ranked.where(f"{rank} <= {k}")
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], number: str, group: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], number: str, group: Sequence[str] = (), size: str | None = None
+) -> DataFrame:
     """Number all rows of each group, or of the whole frame, from 1 by the ascending ``order`` expressions.
 
     The rows are range-partitioned and counted per partition, so a large group is numbered by many tasks. The order
-    must be total for a retried task to give the same numbers.
+    must be total for a retried task to give the same numbers. ``size`` names a further column for the group's size.
     """
     keys = exprs(*group, *order)
     in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     placed = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.selectExpr("*", f"shiftright(_place, {_PARTITION_SHIFT}) AS _range")
-    runs = placed.groupBy(*group, "_range").agg(*exprs("min(_place) AS _first", "count(*) AS _size"))
+    runs = placed.groupBy(*group, "_range").agg(*exprs("min(_place) AS _first", "count(*) AS _rows"))
+    # These windows see one row per partition that a group reaches into.
     partition = f"PARTITION BY {', '.join(group)}" if group else ""
-    rows_before = f"sum(_size) OVER ({partition} ORDER BY _range) - _size"
-    offsets = runs.selectExpr(*group, "_range", f"{rows_before} - _first AS _offset")
-    return placed.join(offsets, [*group, "_range"]).selectExpr(*rows.columns, f"_place + _offset + 1 AS {number}")
+    offset = f"sum(_rows) OVER ({partition} ORDER BY _range) - _rows - _first AS _offset"
+    offsets = materialize(runs.selectExpr(*group, "_range", offset, f"sum(_rows) OVER ({partition}) AS _size"))
+    added = [f"_place + _offset + 1 AS {number}", *([f"_size AS {size}"] if size else [])]
+    return join_skewed(placed, offsets, [*group, "_range"]).selectExpr(*rows.columns, *added)
+
+
+def first_places(users: DataFrame) -> DataFrame:
+    """Each user's row once per ``place`` from 1 to its ``depth``. A very deep user is spread over many tasks."""
+    slices = users.selectExpr("*", f"explode(sequence(1L, depth, {_PLACES_PER_SLICE}L)) AS _start")
+    places = f"explode(sequence(_start, least(_start + {_PLACES_PER_SLICE - 1}, depth))) AS place"
+    spread = slices.repartition(task_count(users.sparkSession), "user_id", "_start")
+    return spread.selectExpr("*", places).drop("_start", "depth")
 
 
 def first_unseen(users: DataFrame, ranking: DataFrame, seen: DataFrame, item: str, k: int, rank: str) -> DataFrame:
@@ -49,9 +62,5 @@ def first_unseen(users: DataFrame, ranking: DataFrame, seen: DataFrame, item: st
     """
     depths = users.join(seen.groupBy("user_id").count(), "user_id", "left")
     depths = depths.selectExpr("user_id", f"coalesce(count, 0) + {k} AS depth")
-    slices = depths.selectExpr("*", f"explode(sequence(1L, depth, {_PLACES_PER_SLICE}L)) AS start")
-    places = slices.repartition("user_id", "start").selectExpr(
-        "user_id", f"explode(sequence(start, least(start + {_PLACES_PER_SLICE - 1}, depth))) AS place"
-    )
-    unseen = join_skewed(places, ranking, "place").join(seen, ["user_id", item], "left_anti")
+    unseen = join_skewed(first_places(depths), ranking, "place").join(seen, ["user_id", item], "left_anti")
     return top_k(unseen, ["user_id"], "place", k, rank).drop("place")

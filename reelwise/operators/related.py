@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.core import once, rounded
 from reelwise.operators.joins import join_skewed
 from reelwise.operators.pairs import meeting_pairs
+from reelwise.session import task_count
 from reelwise.sources.scratch import materialize
 
 # A signature has at least so many terms, and covers at least this share of the squared weight that can be shared.
@@ -29,18 +30,13 @@ def related_pairs(vectors: DataFrame, threshold: float = 0.3, exact: bool = Fals
         heaviest_first = "OVER (PARTITION BY movie_id ORDER BY weight DESC, term)"
         covered = f"sum(weight * weight) {heaviest_first} / sum(weight * weight) OVER (PARTITION BY movie_id)"
         in_signature = f"row_number() {heaviest_first} <= {_SIGNATURE_TERMS} OR {covered} <= {_SIGNATURE_SHARE}"
-    entries = shared.selectExpr("movie_id", f"struct(term, weight, {in_signature} AS in_signature) AS entry")
-    documents = entries.groupBy("movie_id").agg(F.expr("collect_list(entry) AS entries"))
-    documents = materialize(
-        documents.selectExpr(
-            "movie_id",
-            "entries.term AS terms",
-            "entries.weight AS weights",
-            "transform(filter(entries, entry -> entry.in_signature), entry -> xxhash64(entry.term)) AS signature",
-        )
-    )
+    entry = f"struct(xxhash64(term) AS term, weight, {in_signature} AS in_signature) AS entry"
+    documents = shared.selectExpr("movie_id", entry).groupBy("movie_id").agg(F.expr("collect_list(entry) AS entries"))
+    signature = "filter(entries, entry -> entry.in_signature).term AS signature"
+    documents = materialize(documents.selectExpr("movie_id", "entries.term AS terms", "entries.weight AS weights", signature))
 
-    pairs = meeting_pairs(documents.selectExpr("movie_id AS member", "explode(array_distinct(signature)) AS context"))
+    pairs = meeting_pairs(documents.selectExpr("movie_id AS member", "explode(signature) AS context"))
+    pairs = pairs.repartition(task_count(vectors.sparkSession), "first", "second")
     for side in ("first", "second"):
         whole = documents.selectExpr(f"movie_id AS {side}", f"terms AS {side}_terms", f"weights AS {side}_weights")
         pairs = join_skewed(pairs, whole, side)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from reelwise.functions.core import exprs
+from reelwise.functions.core import exprs, is_in
+from reelwise.operators.cosines import cosine_pairs, likely_cosine_pairs, pairs_beyond_one_crowd
 from reelwise.operators.joins import join_skewed, with_global
-from reelwise.operators.pairs import CROWD_SIZE, cosine_pairs, likely_cosine_pairs
+from reelwise.operators.pairs import CROWD_SIZE
 
 _AS_USER_PAIR = ("first AS first_user", "second AS second_user", "common AS common_movies")
 _ZERO_IF_UNDEFINED = "coalesce(similarity, 0D) AS similarity"
@@ -56,6 +57,14 @@ def movie_pairs(centred: DataFrame, min_common: int) -> DataFrame:
     )
 
 
+def pairs_involving(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """The user pairs with at least one of the distinct ``users``."""
+    marked = pairs
+    for side in ("first_user", "second_user"):
+        marked = join_skewed(marked, users.selectExpr(f"user_id AS {side}", f"true AS has_{side}"), side, "left")
+    return marked.where("has_first_user OR has_second_user").select(*pairs.columns)
+
+
 def both_directions(pairs: DataFrame, subject: str = "user_id") -> DataFrame:
     """Each pair, named by its first two columns, as two rows of (subject, neighbour_id) and its other columns."""
     first, second, *others = pairs.columns
@@ -64,19 +73,37 @@ def both_directions(pairs: DataFrame, subject: str = "user_id") -> DataFrame:
     )
 
 
-def pair_census(centred: DataFrame) -> DataFrame:
-    """For each user, how many of all other users agree, disagree, are neutral, or share no movie with them."""
-    tallies = both_directions(user_pairs(centred)).groupBy("user_id")
-    tallies = tallies.agg(
-        *exprs(
-            "count_if(similarity > 0) AS positive_users",
-            "count_if(similarity < 0) AS negative_users",
-            "count_if(similarity = 0) AS zero_users",
-            "count_if(common_movies = 1) AS single_movie_users",
-        )
+def crowd_signs(centred: DataFrame, crowds: list[int]) -> DataFrame:
+    """(user_id, movie_id, sign): whether each rater of the crowded movies put them above, at or below their mean."""
+    return centred.where(is_in("movie_id", crowds)).selectExpr("user_id", "movie_id", "int(sign(diff)) AS sign")
+
+
+def pair_census(centred: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """For each user, how many of all other users agree, disagree, are neutral, or share no movie with them.
+
+    The other raters of a crowded movie are not listed but counted by sign, as if they shared only that movie with the
+    user. Each pair that is listed takes back what it was counted as.
+    """
+    pairs, crowds = pairs_beyond_one_crowd(user_cells(centred), crowd_size)
+    listed = both_directions(pairs.fillna(0.0, "similarity")).selectExpr(
+        "user_id",
+        "int(similarity > 0) - crowds_agreeing AS positive_users",
+        "int(similarity < 0) - crowds_opposed AS negative_users",
+        "1 - crowds_shared AS related_users",
+        "int(common = 1) - crowds_shared AS single_movie_users",
     )
+    signs = crowd_signs(centred, crowds)
+    sides = signs.groupBy("movie_id").agg(*exprs("count_if(sign > 0) AS above", "count_if(sign < 0) AS below", "count(*) AS raters"))
+    counted = join_skewed(signs, sides, "movie_id").selectExpr(
+        "user_id", "decode(sign, 1, above - 1, -1, below - 1, 0)", "decode(sign, 1, below, -1, above, 0)", "raters - 1", "raters - 1"
+    )
+    tallies = listed.union(counted).groupBy("user_id").agg(*exprs(*(f"sum({name}) AS {name}" for name in listed.columns[1:])))
     users = with_global(centred.select("user_id").distinct(), "everybody", "count(*)")
-    related = ["positive_users", "negative_users", "zero_users"]
-    unrelated = f"everybody - 1 - {' - '.join(related)} AS unrelated_users"
-    census = users.join(tallies, "user_id", "left").fillna(0)
-    return census.selectExpr("user_id", *related, unrelated, "single_movie_users")
+    return users.join(tallies, "user_id", "left").fillna(0).selectExpr(
+        "user_id",
+        "positive_users",
+        "negative_users",
+        "related_users - positive_users - negative_users AS zero_users",
+        "everybody - 1 - related_users AS unrelated_users",
+        "single_movie_users",
+    )

@@ -16,7 +16,7 @@ STRONG_SIMILARITY = 0.8
 def user_similarity_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similarity of all users with a common movie, computed from a CSV file and exported as CSV."""
     files = copy_to_csv(spark, data_dir, "ratings")
-    return jobs.export_similarity(spark, files, scratch_folder(spark, "similarity")).read("pairs")
+    return jobs.export_similarity(spark, files, scratch_folder(spark, "similarity"), keep_pairs=True).read("pairs")
 
 
 def rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

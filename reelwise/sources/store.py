@@ -164,7 +164,8 @@ class Store:
         """Table folders that the current snapshot does not read, for their owner to clear while no job runs."""
         snapshot = self.snapshot()
         used = {path for name in snapshot.tables for path in snapshot.paths(name)}
-        folders = [f"{self.folder}/{name}" for name in snapshot.tables]
+        ever_published = {name for version in range(self._version()) for name in self._manifest(version + 1)["tables"]}
+        folders = [f"{self.folder}/{name}" for name in sorted(ever_published)]
         found = [f"{folder}/{part}" for folder in folders for part in Location(self.spark, folder).names()]
         return [path for path in found if path not in used]
 

@@ -34,15 +34,16 @@ SCHEMAS = {
 }
 
 # Tables whose rows cost far more to parse than to move.
-_TEXT_TABLES = {"movie_content", "document_updates", "movie_pages", "pages"}
-_TEXT_BYTES_PER_TASK = 64 * 1024
+_TEXT_TABLES = {"movie_content", "rating_uploads", "document_updates", "movie_pages", "pages"}
+_FEWEST_BYTES_PER_TASK = 128 * 1024
 _SMALL_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, costly: bool = False) -> DataFrame:
     """Read ``<name>.parquet`` from a folder, or else ``<name>.csv``, under the table's declared schema.
 
-    A text table that is too small to give every core a split of its own is dealt out over the cores.
+    If the table holds text, or its rows are ``costly`` to process for another reason, and it is too small to give every
+    core a split of its own, it is dealt out over the cores.
     """
     path = f"{folder}/{name}.parquet"
     if Location(spark, path).exists():
@@ -51,10 +52,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         table = read_csv(spark, path, StructType.fromDDL(SCHEMAS[name]))
     else:
         raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
-    if name in _TEXT_TABLES:
+    if costly or name in _TEXT_TABLES:
         size, cores = Location(spark, path).size(), spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _TEXT_BYTES_PER_TASK)
-        if size < cores * _SMALL_BYTES_PER_CORE and len(table.inputFiles()) < tasks:
+        tasks = min(cores, size // _FEWEST_BYTES_PER_TASK)
+        if size < cores * _SMALL_BYTES_PER_CORE and 2 * len(table.inputFiles()) < tasks:
             return table.repartition(tasks, table.columns[0])
     return table
 
@@ -66,5 +67,6 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def copy_to_csv(spark: SparkSession, folder: str, *names: str) -> str:
     """Copy whole tables, value for value, into a scratch folder of CSV files and return that folder."""
     target = scratch_folder(spark, "csv")
-    in_parallel(spark, *(partial(write_csv, read_table(spark, folder, name), f"{target}/{name}.csv") for name in names))
+    tables = {f"{target}/{name}.csv": read_table(spark, folder, name, costly=True) for name in names}
+    in_parallel(spark, *(partial(write_csv, table, path) for path, table in tables.items()))
     return target
