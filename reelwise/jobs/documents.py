@@ -88,8 +88,11 @@ def export_bulk_actions(
     request = {"input_dir": input_dir, "batch_size": batch_size}
     progress = store.snapshot().properties
     if progress.get("request") != request or progress["batches_written"] == progress["batches"]:
-        with store.replace() as draft, cached(documents.accepted(_screened_lines(spark, input_dir))) as lines:
-            actions = draft.write("actions", documents.bulk_actions(lines, "movies", "movie", batch_size))
+        with store.replace() as draft, cached(_screened_lines(spark, input_dir)) as lines:
+            actions, _ = draft.write_all(
+                actions=documents.bulk_actions(documents.accepted(lines), "movies", "movie", batch_size),
+                skipped_lines=lines.where("reason IS NOT NULL").select("line_no", "movie_id", "reason", "content_json"),
+            )
             draft.properties.update(request=request, batches=-(-actions.count() // batch_size), batches_written=0)
         progress = draft.properties
     for start in range(progress["batches_written"], progress["batches"], batches_per_step):

@@ -67,9 +67,11 @@ def fit_factors(
         partial(_numbered_parts, "movie", biases.movies, part_size),
     )
     rows = current.selectExpr(*RATING_KEY, f"rating - {biases.mean!r}D AS residual")
-    for entity, other, parts in (("user", "movie", user_parts), ("movie", "user", movie_parts)):
+    for entity, parts in (("user", user_parts), ("movie", movie_parts)):
+        # Each side deals out ratings by its own hash. Otherwise the parts would form islands with unrelated axes.
+        part = f"int(id + pmod(xxhash64('{entity}', user_id, movie_id), parts)) AS {entity}_part"
         joined = join_skewed(rows, parts.where("part = 0"), f"{entity}_id").withColumn("residual", F.expr("residual - bias"))
-        rows = joined.selectExpr(*rows.columns, f"int(id + pmod(xxhash64({other}_id), parts)) AS {entity}_part")
+        rows = joined.selectExpr(*rows.columns, part)
     rows, size = materialize_measured(rows.drop(*RATING_KEY), rows=F.count("*"))
 
     if size["rows"]:

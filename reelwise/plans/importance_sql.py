@@ -8,7 +8,7 @@ valid_boosts AS (
     WHERE movie_id IS NOT NULL AND paid_at IS NOT NULL AND boost_class IN (1, 2, 3)
 )"""
 
-_SIGNALS = f"""{VALID_BOOSTS},
+SIGNALS = f"""{VALID_BOOSTS},
 clock AS (SELECT max(received_at) AS now FROM result_clicks),
 periods AS (
     SELECT period_name, now, date_trunc(unit, now AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS start
@@ -32,12 +32,12 @@ classes AS (
 )"""
 
 CLICK_IMPORTANCE_SQL = f"""
-WITH {_SIGNALS}
+WITH {SIGNALS}
 SELECT movie_id, click_count, importance FROM importances WHERE period_name = 'all'"""
 
-CLICK_IMPORTANCE_PERIODS_SQL = f"WITH {_SIGNALS} SELECT * FROM importances"
+CLICK_IMPORTANCE_PERIODS_SQL = f"WITH {SIGNALS} SELECT * FROM importances"
 
-PAID_IMPORTANCE_SQL = f"WITH {_SIGNALS} SELECT * FROM classes"
+PAID_IMPORTANCE_SQL = f"WITH {SIGNALS} SELECT * FROM classes"
 
 PAID_CLASS_TIMELINE_SQL = f"""
 WITH {VALID_BOOSTS},
@@ -51,7 +51,7 @@ SELECT movie_id, instant AS valid_from, lead(instant) OVER (PARTITION BY movie_i
 FROM changes QUALIFY paid_class > 0"""
 
 IMPORTANCE_RANKED_SEARCH_SQL = f"""
-WITH {HITS}, {_SIGNALS},
+WITH {HITS}, {SIGNALS},
 boosted AS (
     SELECT search_id, movie_id, score AS text_score, importance, paid_class,
            score * (1 + importance) * (1 + paid_class) AS score

@@ -9,6 +9,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # The parser's default for this is the NUL character, which it would then drop from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

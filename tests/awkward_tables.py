@@ -137,7 +137,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "document_updates": with_copies(numbered((movie(), pick(TITLES), pick(GENRES), cell, moment()) for cell in cells)),
         "saved_searches": numbered(searches),
         "like_requests": numbered(
-            (movie(), pick(fields), pick([None, 0, 1, 2]), pick([None, -1, 0, 3, 25])) for _ in range(40)
+            (movie_id, pick(fields), pick([None, 0, 1, 2]), pick([None, -1, 0, 3, 25]))
+            for movie_id in [None, 999, 1, 1, *MOVIE_IDS]
         ),
         "result_clicks": with_copies(numbered(click() for _ in range(400))),
         "paid_boosts": numbered((movie(), pick([None, 0, 1, 1, 2, 2, 3, 4]), pick([*[moment()] * 9, None])) for _ in range(90)),

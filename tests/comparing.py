@@ -1,6 +1,7 @@
 """Running DuckDB SQL over a folder of tables, and comparing results regardless of row order."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -43,3 +44,31 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
                 got, wanted = (table.slice(place, 1).to_pylist()[0] for table in (actual, expected))
                 raise AssertionError(f"{name} differs in row {place}:\n  got      {got}\n  expected {wanted}")
     assert actual.num_rows == expected.num_rows, f"got {actual.num_rows} rows, expected {expected.num_rows}"
+
+
+def rows_of(frame, *columns) -> list[tuple]:
+    """A small frame's rows as tuples, in a fixed order in which nulls come first."""
+    rows = [tuple(row) for row in frame.select(*columns or frame.columns).collect()]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def assert_same_frames(actual, expected) -> None:
+    assert_same_rows(actual.toArrow(), expected.select(*actual.columns).toArrow())
+
+
+def final_plan(frame) -> str:
+    """The physical plan that adaptive execution ends up running."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
