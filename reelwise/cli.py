@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from reelwise import console
 from reelwise.jobs import collaborative, documents, importance, importing, indexing, models, ratings, search
 from reelwise.operators import analysis
 from reelwise.session import build_session
-from reelwise.sources.store import Snapshot, Store
+from reelwise.sources.store import Snapshot
 from reelwise.sources.tables import read_table
 from reelwise.streaming import clicks as click_streams
 from reelwise.streaming import documents as document_streams
@@ -38,9 +39,14 @@ STREAMS = {
 
 
 def stream(
-    spark: SparkSession, job: str, input_dir: str, output_dir: str, interval: str | None = None, files_per_batch: int = 1000
+    spark: SparkSession,
+    job: str,
+    input_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+    files_per_batch: int = 1000,
 ) -> Snapshot:
-    """Run a streaming job on the files that have landed or, with an interval such as "1 minute", until it is stopped."""
+    """Run a streaming job on the files that have landed or, with an interval such as "1 minute", until stopped."""
     if job not in STREAMS:
         raise ValueError(f"unknown streaming job {job!r}; choose from {', '.join(STREAMS)}")
     run, streamed, fixed = STREAMS[job]
@@ -51,26 +57,6 @@ def stream(
     )
 
 
-def show(spark: SparkSession, output_dir: str, table: str, where: str = "true", rows: int = 20) -> None:
-    """Print the first rows of a published table that meet an SQL condition, such as "movie_id = 2"."""
-    Store(spark, output_dir).read(table).where(where).show(rows, truncate=100)
-
-
-def describe(spark: SparkSession, output_dir: str) -> Snapshot:
-    """Print the tables and properties of an output folder; for an index these include its mapping."""
-    return Store(spark, output_dir).snapshot()
-
-
-def drop(spark: SparkSession, output_dir: str) -> None:
-    """Withdraw all tables of an output folder. No file is deleted."""
-    Store(spark, output_dir).drop()
-
-
-def list_unused(spark: SparkSession, output_dir: str) -> None:
-    """Print the sub-folders of an output folder that its current tables do not read."""
-    print(*Store(spark, output_dir).unused_paths(), sep="\n")
-
-
 COMMANDS = [
     importing.import_csv,
     documents.audit_sources,
@@ -114,10 +100,14 @@ COMMANDS = [
     models.cluster_abstracts,
     models.learn_search_ranking,
     stream,
-    show,
-    describe,
-    drop,
-    list_unused,
+    console.find,
+    console.explain,
+    console.terms,
+    console.like,
+    console.show,
+    console.describe,
+    console.drop,
+    console.list_unused,
 ]
 
 
@@ -143,7 +133,8 @@ def _add_command(commands, job: Callable) -> None:
     for parameter in parameters:
         required = parameter.default is parameter.empty
         style = {"help": None if required else "default: %(default)s", **_OPTION_STYLES.get(parameter.annotation, {})}
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", required=required, default=parameter.default, **style)
+        option = f"--{parameter.name.replace('_', '-')}"
+        command.add_argument(option, required=required, default=parameter.default, **style)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

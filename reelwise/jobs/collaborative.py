@@ -63,7 +63,7 @@ def export_similarity_with_self(spark: SparkSession, input_dir: str, output_dir:
 
 
 def predict_ratings(spark: SparkSession, input_dir: str, output_dir: str, k: int = neighbours.NEIGHBOURS) -> Snapshot:
-    """Predict ratings from the exported averages and comparison in the output folder, exporting them first if absent."""
+    """Predict ratings from the averages and comparison in the output folder, exporting them first if absent."""
     store = Store(spark, output_dir)
     if "averages" not in store.snapshot():
         export_similarity(spark, input_dir, output_dir)
@@ -72,7 +72,8 @@ def predict_ratings(spark: SparkSession, input_dir: str, output_dir: str, k: int
         files = csv_reader(spark).schema("first bigint, second bigint, similarity double")
         pairs = files.load(draft.paths("comparison")).toDF(*PAIR_KEY, "similarity")
         nearest = neighbours.nearest_from_pairs(pairs, means.select("user_id"), k)
-        draft.write("predictions", predict(nearest, means, draft.read("centred"), read_table(spark, input_dir, "movies")))
+        movies = read_table(spark, input_dir, "movies")
+        draft.write("predictions", predict(nearest, means, draft.read("centred"), movies))
     return draft
 
 
@@ -122,8 +123,10 @@ def refresh_similarity(spark: SparkSession, input_dir: str, output_dir: str) ->
             lambda: draft.append("bad_lines", ratings.bad_upload_lines(lines)),
         )
         centred = materialize(ratings.centre(draft.read("current_ratings"), draft.read("means")))
-        old = similarity.pairs_involving(draft.read("pairs"), uploaders).selectExpr(*PAIR_KEY, "similarity AS old_similarity")
+        old = similarity.pairs_involving(draft.read("pairs"), uploaders)
+        old = old.selectExpr(*PAIR_KEY, "similarity AS old_similarity")
         new = draft.upsert("pairs", similarity.user_pairs(centred, involving=uploaders), PAIR_KEY)
         changes = new.join(old, PAIR_KEY, "left")
-        draft.write("pair_changes", changes.selectExpr(*PAIR_KEY, "common_movies", "old_similarity", "similarity AS new_similarity"))
+        changes = changes.selectExpr(*PAIR_KEY, "common_movies", "old_similarity", "similarity AS new_similarity")
+        draft.write("pair_changes", changes)
     return draft

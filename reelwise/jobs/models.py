@@ -7,7 +7,7 @@ from reelwise.jobs.search import source_hits
 from reelwise.models import click_ranking, factors, genres, themes
 from reelwise.models.biases import fit_biases
 from reelwise.operators import ratings
-from reelwise.operators.analysis import ABSTRACT_MAPPING
+from reelwise.operators.analysis import ABSTRACT_MAPPING, analyze
 from reelwise.operators.importance import with_signals
 from reelwise.operators.index import build_index, unit_vectors
 from reelwise.operators.joins import join_skewed
@@ -37,7 +37,9 @@ def train_biases(spark: SparkSession, input_dir: str, output_dir: str, iteration
 
 
 def open_factor_model(stored: Snapshot) -> factors.FactorModel:
-    return factors.FactorModel(stored.properties["mean"], stored.properties["rank"], stored.read("users"), stored.read("movies"))
+    """The factor model in a snapshot."""
+    users, movies = stored.read("users"), stored.read("movies")
+    return factors.FactorModel(stored.properties["mean"], stored.properties["rank"], users, movies)
 
 
 def _write_factor_model(draft: Draft, model: factors.FactorModel) -> factors.FactorModel:
@@ -73,7 +75,7 @@ def recommend_by_factors(spark: SparkSession, input_dir: str, output_dir: str, r
 def classify_genres(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
     """Learn genres from abstracts, propose one for the held-out and the unlabelled movies, and report the accuracy."""
     documents = materialize(source_documents(spark, input_dir).select("movie_id", "genres", "abstract"))
-    postings = build_index(documents, ABSTRACT_MAPPING).postings
+    postings = materialize(analyze(documents, ABSTRACT_MAPPING, ["movie_id"]).select("movie_id", "term"))
     split = materialize(genres.split_documents(documents, postings))
     model = genres.train(split.where("split_name = 'train'"), postings)
     with Store(spark, output_dir).replace() as draft:

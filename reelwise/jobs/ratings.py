@@ -10,11 +10,19 @@ from reelwise.sources.tables import read_table
 
 
 def list_popular_movies(
-    spark: SparkSession, input_dir: str, output_dir: str, threshold: float = ratings.POPULAR_SHARE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    threshold: float = ratings.POPULAR_SHARE,
+    text_order: bool = False,
 ) -> Snapshot:
-    """List, by id, the movies with more than a share of the ratings of the most rated one."""
-    counts = ratings.rating_counts(read_table(spark, input_dir, "ratings"))
-    return Store(spark, output_dir).publish(popular=ratings.popular(counts, threshold).orderBy("movie_id"))
+    """List, by id, the movies with more than a share of the ratings of the most rated one.
+
+    ``text_order`` sorts the ids as text, so that 10 comes before 2.
+    """
+    popular = ratings.popular(ratings.rating_counts(read_table(spark, input_dir, "ratings")), threshold)
+    order = F.expr("string(movie_id)" if text_order else "movie_id")
+    return Store(spark, output_dir).publish(popular=popular.orderBy(order))
 
 
 def compute_user_means(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
@@ -54,7 +62,7 @@ def store_current_ratings(spark: SparkSession, input_dir: str, output_dir: str)
 
 
 def merge_uploads(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
-    """Upsert uploaded ratings into the stored current ratings. The last upload line wins, however often it is merged."""
+    """Upsert uploaded ratings into the stored current ratings. The last line wins, however often it is merged."""
     lines = ratings.parse_uploads(read_table(spark, input_dir, "rating_uploads"))
     uploads = ratings.current_ratings(ratings.uploaded_ratings(lines))
     with Store(spark, output_dir).update() as draft:

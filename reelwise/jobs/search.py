@@ -10,7 +10,7 @@ from reelwise.jobs.documents import source_documents
 from reelwise.jobs.indexing import open_index
 from reelwise.operators import more_like_this, search
 from reelwise.operators.analysis import SEARCH_MAPPING
-from reelwise.operators.index import build_index
+from reelwise.operators.index import Index, build_index
 from reelwise.operators.pages import PAGE_FIELD
 from reelwise.sources.store import Snapshot, Store
 from reelwise.sources.tables import read_table
@@ -24,19 +24,27 @@ def source_hits(spark: SparkSession, input_dir: str) -> DataFrame:
     return search.match_hits(index, search.of_kind(read_table(spark, input_dir, "saved_searches"), "match"))
 
 
-def answer_searches(spark: SparkSession, index_dir: str, input_dir: str, output_dir: str, kind: str = "match") -> Snapshot:
+def search_hits(index: Index, searches: DataFrame, kind: str, size: int = 10) -> DataFrame:
+    """The best hits of "match" or "phrase" searches, or all hits of "exact" ones."""
+    if kind == "match":
+        return search.result_pages(search.match_hits(index, searches), index.key, size)
+    if kind == "phrase":
+        return search.result_pages(search.phrase_hits(index, searches), index.key, size)
+    if kind == "exact":
+        return search.exact_hits(index, searches)
+    raise ValueError(f"unknown kind of search: {kind!r}")
+
+
+def answer_searches(
+    spark: SparkSession, index_dir: str, input_dir: str, output_dir: str, kind: str = "match"
+) -> Snapshot:
     """Answer the saved searches of one kind ("match", "phrase" or "exact"), and report those on unknown fields."""
     stored = Store(spark, index_dir).snapshot()
     index = open_index(stored)
     searches = search.of_kind(read_table(spark, input_dir, "saved_searches"), kind)
-    if kind == "match":
-        hits = search.result_pages(search.match_hits(index, searches))
-    elif kind == "phrase":
-        hits = search.result_pages(search.phrase_hits(index, searches))
-    elif kind == "exact":
-        hits = search.with_titles(search.exact_hits(index, searches), stored.read("documents"))
-    else:
-        raise ValueError(f"unknown kind of search: {kind!r}")
+    hits = search_hits(index, searches, kind)
+    if kind == "exact":
+        hits = search.with_titles(hits, stored.read("documents"))
     return Store(spark, output_dir).publish(hits=hits, unknown_fields=search.unknown_fields(searches, index.mapping))
 
 

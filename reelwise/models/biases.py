@@ -34,8 +34,8 @@ def fit_biases(
 ) -> Biases:
     """Centre a stored table of ratings on movies and on users in turn. ``shrinkage`` pulls rare ones towards 0."""
     ratings = current.select(*RATING_KEY, "rating")
-    overall = ratings.selectExpr("nvl(avg(rating), 0) AS mean", *(f"approx_count_distinct({key}) AS {key}" for key in RATING_KEY))
-    overall = overall.first()
+    id_counts = [f"approx_count_distinct({key}) AS {key}" for key in RATING_KEY]
+    overall = ratings.selectExpr("nvl(avg(rating), 0) AS mean", *id_counts).first()
 
     def centre_on(key: str, rows: DataFrame) -> DataFrame:
         bias = f"sum(rating - {overall.mean!r}D - bias) / (count(*) + {shrinkage}) AS bias"

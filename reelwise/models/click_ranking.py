@@ -79,6 +79,7 @@ def held_out_loss(examples: DataFrame, **rankings: dict[str, float]) -> DataFram
     """The number of test clicks and, for each named set of exponents, their mean negative log-likelihood."""
     sums = ["sum(test_clicks) AS clicks"]
     for name, exponents in rankings.items():
-        sums.append(f"sum(test_clicks) * ln(sum({score(exponents)})) - sum(test_clicks * ln({score(exponents)})) AS {name}")
+        hit = score(exponents)
+        sums.append(f"sum(test_clicks) * ln(sum({hit})) - sum(test_clicks * ln({hit})) AS {name}")
     losses = (f"try_divide(sum({name}), sum(clicks)) AS {name}_loss" for name in rankings)
     return examples.groupBy("search_id").agg(*exprs(*sums)).selectExpr("nvl(sum(clicks), 0) AS test_clicks", *losses)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from reelwise.functions.core import exprs
 from reelwise.models.biases import fit_biases
 from reelwise.operators.joins import join_skewed, join_sliced, with_global
-from reelwise.operators.ranking import number_rows, top_k
+from reelwise.operators.ranking import number_rows
 from reelwise.operators.ratings import RATING_KEY
-from reelwise.operators.recommendations import PICKS, best_unseen
+from reelwise.operators.recommendations import PICKS, best_picks
 from reelwise.session import in_parallel, task_count
 from reelwise.sources.scratch import materialize, materialize_measured
 
@@ -48,7 +48,8 @@ class FactorModel:
 def _numbered_parts(entity: str, biases: DataFrame, part_size: int) -> DataFrame:
     """One row per part of each user or movie, numbered consecutively because ALS takes 32-bit ids."""
     sized = biases.selectExpr(f"{entity}_id", "bias", f"ceil(rating_count / {part_size}) AS parts")
-    return number_rows(sized.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part"), [f"{entity}_id", "part"], "id")
+    parts = sized.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
+    return number_rows(parts, [f"{entity}_id", "part"], "id")
 
 
 def fit_factors(
@@ -70,7 +71,8 @@ def fit_factors(
     for entity, parts in (("user", user_parts), ("movie", movie_parts)):
         # Each side deals out ratings by its own hash. Otherwise the parts would form islands with unrelated axes.
         part = f"int(id + pmod(xxhash64('{entity}', user_id, movie_id), parts)) AS {entity}_part"
-        joined = join_skewed(rows, parts.where("part = 0"), f"{entity}_id").withColumn("residual", F.expr("residual - bias"))
+        joined = join_skewed(rows, parts.where("part = 0"), f"{entity}_id")
+        joined = joined.withColumn("residual", F.expr("residual - bias"))
         rows = joined.selectExpr(*rows.columns, part)
     rows, size = materialize_measured(rows.drop(*RATING_KEY), rows=F.count("*"))
 
@@ -104,6 +106,22 @@ def _with_each(rows: DataFrame, few: DataFrame) -> DataFrame:
     return with_global(spread, "_few", "collect_list(struct(*))", few).selectExpr(*rows.columns, "inline(_few)")
 
 
+def _with_bars(users: DataFrame, movies: DataFrame, seen: DataFrame, appeal: str, picks: int) -> DataFrame:
+    """Add each user's ``bar``: an appeal that at least ``picks`` unseen movies reach, or else minus infinity."""
+    promising = movies.orderBy(F.expr("movie_bias + movie_length / 2").desc(), "movie_id")
+    guesses = materialize(promising.limit(_FIRST_GUESSES_PER_PICK * picks))
+    tried = _with_each(users, guesses).selectExpr(*RATING_KEY, f"{appeal} AS appeal")
+    unseen = tried.join(seen.join(guesses, "movie_id", "left_semi"), RATING_KEY, "left_anti")
+    last_picks = best_picks(unseen, "appeal", picks).where(f"pick_rank = {picks}")
+    # The margin keeps the movies that tie with the bar once scores are rounded for ranking.
+    bars = last_picks.selectExpr("user_id", "appeal - 1e-5 AS bar")
+    return users.join(bars, "user_id", "left").fillna(float("-inf"), "bar")
+
+
+def _grid_step(value: str) -> str:
+    return f"int(least({_GRID_STEPS - 1}, greatest(0, {value} / {_GRID_STEP})))"
+
+
 def recommend(model: FactorModel, catalogue: DataFrame, seen: DataFrame, picks: int = PICKS) -> DataFrame:
     """Each user's unseen catalogue movies with the highest prediction, found exactly but without scoring all pairs.
 
@@ -112,21 +130,18 @@ def recommend(model: FactorModel, catalogue: DataFrame, seen: DataFrame, picks:
     bar are scored. Users with about the same length and bar share that list.
     """
     appeal = f"(movie_bias + {model.dot()})"
-    users = model.side("user")
     movies = catalogue.select("movie_id").join(model.side("movie"), "movie_id", "left").fillna(0.0)
-    guesses = materialize(movies.orderBy(F.expr("-movie_bias - movie_length / 2"), "movie_id").limit(_FIRST_GUESSES_PER_PICK * picks))
-    tried = _with_each(users, guesses).selectExpr(*RATING_KEY, f"{appeal} AS appeal")
-    bars = best_unseen(tried, seen.join(guesses, "movie_id", "left_semi"), "appeal", picks).where(f"pick_rank = {picks}")
-
-    def step(value: str) -> str:
-        return f"int(least({_GRID_STEPS - 1}, greatest(0, {value} / {_GRID_STEP})))"
-
-    # The margin keeps the movies that tie with the bar once scores are rounded for ranking.
-    users = users.join(bars.selectExpr("user_id", "appeal - 1e-5 AS bar"), "user_id", "left").fillna(float("-inf"), "bar")
-    users = materialize(users.selectExpr("*", f"{step('user_length')} * {_GRID_STEPS} + {step('bar')} AS cell"))
-    cells = users.groupBy("cell").agg(*exprs("max(user_length) AS longest", "min(bar) AS lowest", "count(*) AS list_size"))
+    cell = f"{_grid_step('user_length')} * {_GRID_STEPS} + {_grid_step('bar')} AS cell"
+    users = materialize(_with_bars(model.side("user"), movies, seen, appeal, picks).selectExpr("*", cell))
+    cells = users.groupBy("cell").agg(
+        *exprs("max(user_length) AS longest", "min(bar) AS lowest", "count(*) AS list_size")
+    )
     contenders = _with_each(movies, cells).where("movie_bias + longest * movie_length >= lowest")
     members = join_skewed(users, cells.select("cell", "list_size"), "cell")
-    scored = join_sliced(contenders, members, ["cell"], "user_id", _USERS_PER_SLICE).where(f"{appeal} >= bar")
-    scored = scored.selectExpr(*RATING_KEY, f"{model.mean!r}D + user_bias + {appeal} AS prediction")
-    return best_unseen(scored, seen, "prediction", picks).select("user_id", "pick_rank", "movie_id", "prediction")
+    unseen = (
+        join_sliced(contenders, members, ["cell"], "user_id", _USERS_PER_SLICE)
+        .where(f"{appeal} >= bar")
+        .selectExpr(*RATING_KEY, f"{model.mean!r}D + user_bias + {appeal} AS prediction")
+        .join(seen, RATING_KEY, "left_anti")
+    )
+    return best_picks(unseen, "prediction", picks).select("user_id", "pick_rank", "movie_id", "prediction")

@@ -34,7 +34,8 @@ def split_documents(documents: DataFrame, postings: DataFrame) -> DataFrame:
     labelled = documents.join(postings, "movie_id", "left_semi").selectExpr(
         "movie_id", f"array_distinct(coalesce({comma_tokens('genres')}, array())) AS labels"
     )
-    split = f"CASE WHEN size(labels) = 0 THEN 'unlabelled' WHEN movie_id % {HOLD_OUT_ONE_IN} = 0 THEN 'test' ELSE 'train' END"
+    split = f"""CASE WHEN size(labels) = 0 THEN 'unlabelled'
+                     WHEN movie_id % {HOLD_OUT_ONE_IN} = 0 THEN 'test' ELSE 'train' END"""
     return labelled.selectExpr("*", f"{split} AS split_name")
 
 
@@ -44,7 +45,8 @@ def train(training: DataFrame, postings: DataFrame) -> GenreModel:
     counts = postings.join(examples, "movie_id").groupBy("term", "label").count()
     vocabulary = counts.groupBy("term").agg(F.expr("sum(count) AS seen")).where(f"seen >= {MIN_EVIDENCE}")
     counts = materialize(counts.join(vocabulary, "term", "left_semi"))
-    totals = examples.groupBy("label").count().join(counts.groupBy("label").agg(F.expr("sum(count) AS total")), "label", "left")
+    terms_per_label = counts.groupBy("label").agg(F.expr("sum(count) AS total"))
+    totals = examples.groupBy("label").count().join(terms_per_label, "label", "left")
     labels = with_global(totals, "vocabulary", "count(DISTINCT term)", counts).selectExpr(
         "label", "ln(count) AS prior", "ln(total + vocabulary) AS cost_per_term"
     )
@@ -56,15 +58,18 @@ def classify(model: GenreModel, documents: DataFrame, postings: DataFrame) -> Da
     terms = postings.join(documents, "movie_id", "left_semi").select("movie_id", "term")
     known = join_skewed(terms, model.evidence.select("term").distinct(), "term", "left_semi")
     known = known.selectExpr("*", "count(*) OVER (PARTITION BY movie_id) AS length")
-    summed = join_skewed(known, model.evidence, "term").groupBy("movie_id", "length", "label").agg(F.expr("sum(evidence) AS evidence"))
+    summed = join_skewed(known, model.evidence, "term").groupBy("movie_id", "length", "label")
+    summed = summed.agg(F.expr("sum(evidence) AS evidence"))
     likelihood = f"prior + evidence / {_UNIT} - length * cost_per_term"
     best = join_skewed(summed, model.labels, "label").groupBy("movie_id")
     best = best.agg(*exprs(f"max(struct({likelihood}, label)).label AS likeliest"))
-    answers = with_global(documents.join(best, "movie_id", "left"), "commonest", "max(struct(prior, label)).label", model.labels)
+    answers = documents.join(best, "movie_id", "left")
+    answers = with_global(answers, "commonest", "max(struct(prior, label)).label", model.labels)
     return answers.selectExpr(*documents.columns, "coalesce(likeliest, commonest) AS predicted_genre")
 
 
 def accuracy(classified: DataFrame) -> DataFrame:
     """The number of test documents, and the share of them that got one of their own labels."""
     tested = classified.where("split_name = 'test'")
-    return tested.selectExpr("count(*) AS test_rows", "avg(int(array_contains(labels, predicted_genre))) AS correct_share")
+    is_correct = "array_contains(labels, predicted_genre)"
+    return tested.selectExpr("count(*) AS test_rows", f"avg(int({is_correct})) AS correct_share")

@@ -44,7 +44,8 @@ def theme_centres(vectors: DataFrame, assigned: DataFrame) -> DataFrame:
 def closeness(vectors: DataFrame, assigned: DataFrame, centres: DataFrame) -> DataFrame:
     """The cosine between each document and the centre of its theme."""
     products = join_skewed(vectors.join(assigned, "movie_id"), centres, ["cluster_no", "term"])
-    return products.groupBy("movie_id", "cluster_no").agg(F.expr("sum(weight * mean_weight / centre_length) AS closeness"))
+    cosine = "sum(weight * mean_weight / centre_length) AS closeness"
+    return products.groupBy("movie_id", "cluster_no").agg(F.expr(cosine))
 
 
 def describe_themes(centres: DataFrame, size: int = 10) -> DataFrame:

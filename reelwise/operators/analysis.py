@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reelwise.functions import text
-from reelwise.functions.core import exprs, is_in, literal
+from reelwise.functions.core import is_in, literal
 from reelwise.functions.term_vectors import stemmed_word, term_vector
 from reelwise.operators.documents import KEYWORD_MAX_LENGTH
 from reelwise.operators.joins import join_skewed, with_global
@@ -73,7 +73,8 @@ LIKENESS_MAPPING: Mapping = {"abstract": ENGLISH, "starring": EXACT}
 
 def text_with_keywords(*columns: str) -> Mapping:
     """The mapping for columns that nobody declared: standard text, with the whole value in a keyword sub-field."""
-    return {name: analyzer for column in columns for name, analyzer in ((column, STANDARD), (f"{column}.keyword", KEYWORD))}
+    return {column: STANDARD for column in columns} | {f"{column}.keyword": KEYWORD for column in columns}
+
 
 
 DYNAMIC_MAPPING: Mapping = text_with_keywords("title", "genres", "abstract", "subject", "starring")
@@ -126,7 +127,9 @@ def _postings(
     )
 
 
-def _apply_stop_lists(words: DataFrame, mapping: Mapping, keys: Sequence[str], stop_lists: DataFrame | None) -> DataFrame:
+def _apply_stop_lists(
+    words: DataFrame, mapping: Mapping, keys: Sequence[str], stop_lists: DataFrame | None
+) -> DataFrame:
     """Finish the fields that name a stored stop list: drop the listed words, stem the rest and merge equal stems."""
     named = {name: analyzer for name, analyzer in mapping.items() if analyzer.stop_list}
     if stop_lists is None:

@@ -62,14 +62,16 @@ def _sums(cells: DataFrame, min_common: int, skips: int, crowd_size: int) -> tup
         .where(f"crowd < 0 OR bit_count(mask & (shiftleft(1, greatest(crowd, 0)) - 1)) >= {skips}")
         .withColumns({"mask": F.expr("nvl(mask, 0)"), "value": F.expr("if(crowd < 0, value, NULL)")})
     )
-    pairs = pair_sums(meeting, tiling, "mask").withColumn("common", F.expr("common + bit_count(left_mask & right_mask)"))
+    pairs = pair_sums(meeting, tiling, "mask")
+    pairs = pairs.withColumn("common", F.expr("common + bit_count(left_mask & right_mask)"))
     pairs = pairs.where(f"common >= {min_common}")
     for side in ("left", "right"):
         renamed = profiles.selectExpr(f"member AS {side}_member", *(f"value_{n} AS {side}_{n}" for n in numbers))
         pairs = join_skewed(pairs, renamed, f"{side}_member", "left")
 
     def over_shared_crowds(term: str) -> str:
-        return " + ".join(f"nvl2(left_{n} * right_{n}, {term.format(x=f'left_{n}', y=f'right_{n}')}, 0)" for n in numbers)
+        values = [(f"left_{number}", f"right_{number}") for number in numbers]
+        return " + ".join(f"nvl2({x} * {y}, {term.format(x=x, y=y)}, 0)" for x, y in values)
 
     completed = [f"nvl({name}, 0) + {over_shared_crowds(product)} AS {name}" for name, product in PRODUCTS.items()]
     tallies = [f"{over_shared_crowds(term)} AS {name}" for name, term in _CROWD_TALLIES.items()]
@@ -90,7 +92,8 @@ def likely_cosine_pairs(cells: DataFrame, min_common: int, crowd_size: int = CRO
     sized = join_skewed(cells, crowds.selectExpr("context", f"ceil(count / {crowd_size}) AS rooms"), "context", "left")
     # The min-hash prefers quiet contexts; one taken from a crowd would send the whole crowd to one room.
     min_hash = "nvl(min(xxhash64(context)) FILTER (WHERE rooms IS NULL), member) AS min_hash"
-    sized = materialize(join_skewed(sized, sized.groupBy("member").agg(*exprs(min_hash, "count(rooms) AS crowds")), "member"))
+    members = sized.groupBy("member").agg(*exprs(min_hash, "count(rooms) AS crowds"))
+    sized = materialize(join_skewed(sized, members, "member"))
     meeting = sized.selectExpr(
         "member",
         "crowds",
@@ -108,7 +111,8 @@ def likely_cosine_pairs(cells: DataFrame, min_common: int, crowd_size: int = CRO
         f"if({left_leads}, left_member, right_member) AS member",
         f"if({left_leads}, right_member, left_member) AS other",
     )
-    shared = join_skewed(join_skewed(leads, crowded, "member"), crowded.toDF("other", "context", "match"), ["other", "context"])
+    others = crowded.toDF("other", "context", "match")
+    shared = join_skewed(join_skewed(leads, crowded, "member"), others, ["other", "context"])
     values = {"x": "if(member = left_member, value, match)", "y": "if(member = left_member, match, value)"}
     products = shared.selectExpr(*pair, "1L", *(product.format(**values) for product in PRODUCTS.values()))
     totals = ["common", *PRODUCTS]

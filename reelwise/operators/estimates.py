@@ -67,4 +67,5 @@ def audiences(clicks: DataFrame) -> DataFrame:
     ]
     rows = ", ".join(f"{literal(name)}, in_{name}" for name in periods)
     estimates = known.groupBy("movie_id").agg(*exprs(*sketches))
-    return estimates.selectExpr("movie_id", f"stack({len(periods)}, {rows}) AS (period_name, audience)").where("audience > 0")
+    per_period = estimates.selectExpr("movie_id", f"stack({len(periods)}, {rows}) AS (period_name, audience)")
+    return per_period.where("audience > 0")

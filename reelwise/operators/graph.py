@@ -45,7 +45,7 @@ def communities(users: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _walks(users: DataFrame, edges: DataFrame, longest: int) -> DataFrame:
-    """(user_id, steps, mass): where one unit per user has got to after each number of steps along the weighted edges."""
+    """(user_id, steps, mass): where one unit per user has got to after each number of steps along the edges."""
     tables = [materialize(users.selectExpr("user_id", "0 AS steps", "1D AS mass"))]
     for done in range(0, longest, _STEPS_PER_TABLE):
         levels = [tables[-1].where(f"steps = {done}")]

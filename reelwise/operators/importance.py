@@ -19,7 +19,8 @@ def with_now(rows: DataFrame, clicks: DataFrame) -> DataFrame:
 
 def _scored_counts(movies: DataFrame, clicks: DataFrame, periods: dict[str, str]) -> DataFrame:
     """Count distinct ``clicks`` per movie and period, and scale each period's counts from least to most clicked."""
-    counts = clicks.groupBy("movie_id").agg(*exprs(*(f"count_if({test}) AS in_{name}" for name, test in periods.items())))
+    per_period = [f"count_if({test}) AS in_{name}" for name, test in periods.items()]
+    counts = clicks.groupBy("movie_id").agg(*exprs(*per_period))
     counts = movies.select("movie_id").join(counts, "movie_id", "left").fillna(0)
     extremes = ", ".join(f"min(in_{name}) AS low_{name}, max(in_{name}) AS high_{name}" for name in periods)
     rows = [
@@ -46,7 +47,8 @@ def click_importance_by_period(movies: DataFrame, clicks: DataFrame) -> DataFram
 def valid_boosts(boosts: DataFrame) -> DataFrame:
     """The complete payments for a paid class, each active from ``paid_at`` until just before ``ends_at``."""
     valid = boosts.where(f"movie_id IS NOT NULL AND paid_at IS NOT NULL AND {is_in('boost_class', PAID_CLASSES)}")
-    return valid.selectExpr("movie_id", "boost_class", "paid_at", f"{times.hours_after('paid_at', BOOST_HOURS)} AS ends_at")
+    ends_at = times.hours_after("paid_at", BOOST_HOURS)
+    return valid.selectExpr("movie_id", "boost_class", "paid_at", f"{ends_at} AS ends_at")
 
 
 def faulty_boosts(boosts: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """The inverted index as three tables, and the term statistics that are read from them."""
 
-import dataclasses
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -52,7 +51,8 @@ class Index:
 
     def per_field(self, figure: str, data_type: str = "bigint") -> str:
         """SQL for a column holding one of the ``FieldTotals`` of each row's ``field_name``."""
-        cases = "".join(f" WHEN {literal(name)} THEN '{getattr(totals, figure)!r}'" for name, totals in self.fields.items())
+        values = {literal(name): getattr(totals, figure) for name, totals in self.fields.items()}
+        cases = "".join(f" WHEN {name} THEN '{value!r}'" for name, value in values.items())
         value = f"CASE field_name{cases} END" if cases else "NULL"
         return f"cast({value} AS {data_type}) AS {figure}"
 
@@ -60,15 +60,12 @@ class Index:
         """Each term's frequencies beside the ``doc_count`` and ``avg_length`` of its field."""
         return self.terms.selectExpr("*", self.per_field("doc_count"), self.per_field("avg_length", "double"))
 
-    def narrowed_to(self, wanted: DataFrame) -> "Index":
-        """The same index, skipping the Parquet pages that hold no ``term`` of ``wanted`` if those terms are few."""
+    def postings_of(self, wanted: DataFrame) -> DataFrame:
+        """At least the postings of each ``term`` in ``wanted``. If those are few, other Parquet pages are skipped."""
         if not self.sorted_by_term:
-            return self
-        terms = [row.term for row in wanted.select("term").take(_MAX_PUSHED_TERMS + 1)]
-        if len(terms) > _MAX_PUSHED_TERMS:
-            return self
-        is_wanted = is_in("term", sorted(set(terms)))
-        return dataclasses.replace(self, postings=self.postings.where(is_wanted), terms=self.terms.where(is_wanted))
+            return self.postings
+        terms = [row.term for row in wanted.select("term").orderBy("term").take(_MAX_PUSHED_TERMS + 1)]
+        return self.postings if len(terms) > _MAX_PUSHED_TERMS else self.postings.where(is_in("term", terms))
 
 
 def term_totals(postings: DataFrame) -> DataFrame:
@@ -81,19 +78,18 @@ def field_totals(postings: DataFrame, key: str) -> dict[str, FieldTotals]:
     return {name: FieldTotals(*figures) for name, *figures in sorted(totals.collect())}
 
 
-def build_index(
-    documents: DataFrame, mapping: Mapping, key: str = "movie_id", stop_lists: DataFrame | None = None
-) -> Index:
-    """Analyze the documents once, into an index that lasts as long as the application."""
-    postings = materialize(analyze(documents, mapping, [key], stop_lists))
+def build_index(documents: DataFrame, mapping: Mapping, key: str = "movie_id", positions: bool = False) -> Index:
+    """Analyze the documents once, into an index that lasts as long as the application. Phrases need ``positions``."""
+    postings = analyze(documents, mapping, [key])
+    postings = materialize(postings if positions else postings.drop("positions"))
     terms, fields = in_parallel(
         documents.sparkSession, lambda: materialize(term_totals(postings)), lambda: field_totals(postings, key)
     )
-    return Index(key, mapping, postings, terms, fields, stop_lists)
+    return Index(key, mapping, postings, terms, fields)
 
 
 def changed_terms(terms: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
-    """The terms whose frequencies change when postings are added and removed, with the ``old_`` figures beside the new."""
+    """The terms whose frequencies change when postings are added and removed, with the new and the ``old_`` figures."""
     signed = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
     changes = signed.groupBy(*TERM_KEY).agg(*exprs("sum(sign) AS documents", "sum(sign * term_freq) AS occurrences"))
     return (
@@ -190,4 +186,5 @@ def compare_analyzers(documents: DataFrame, column: str, analyzers: dict[str, An
         )
     )
     names = documents.sparkSession.sql(f"SELECT explode(array({', '.join(map(literal, analyzers))})) AS analyzer")
-    return names.join(summary, "analyzer", "left").fillna(0, ["doc_count", "token_count", "vocabulary", "single_doc_terms"])
+    counts = ["doc_count", "token_count", "vocabulary", "single_doc_terms"]
+    return names.join(summary, "analyzer", "left").fillna(0, counts)

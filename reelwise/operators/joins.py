@@ -4,32 +4,44 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from reelwise.functions.core import exprs
 from reelwise.session import task_count
 
+# One task sums at most so many entries of one user.
+MAX_LOCAL_LOAD = 100_000
+# Several small hash tables are quicker than one that outgrows the processor's cache.
+_SMALL_TASKS_PER_CORE = 4
+
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows whose keys may be hot to a lookup that has few rows per key: "inner", "left", "left_semi" or "left_anti".
+    """An inner, left, semi or anti join of rows whose keys may be hot to a lookup that has few rows per key.
 
     The result is that of a plain equi-join, but two things about its plan are certain:
 
     * Adaptive execution can split a hot partition. It does not when a join shares its shuffle with an aggregation
-      before or after it, as when rows are joined to their own totals. A null-safe comparison is partitioned on derived
-      keys, so this join always has shuffles of its own.
+      before or after it, as when rows are joined to their own totals. This join compares a value derived from the
+      first key, so it always has shuffles of its own.
     * Only the lookup is ever broadcast, if Spark finds it small enough. In an inner join an overestimated lookup would
       get the rows broadcast instead, so that case is planned as a left join and a filter.
     """
-    keys = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
-    has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    matches = " AND ".join(f"{key} <=> {alias}" for key, alias in keys.items())
-    joined = rows.join(lookup.where(has_key).withColumnsRenamed(keys), F.expr(matches), "left" if how == "inner" else how)
-    return (joined.where(f"{has_key} AND {matches}") if how == "inner" else joined).drop(*keys.values())
+    aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
+    (key, alias), *others = aliases.items()
+    is_whole_number = isinstance(rows.schema[key].dataType, IntegralType)
+    derived = f"~{key} = ~{alias}" if is_whole_number else f"{key} <=> {alias} AND {alias} IS NOT NULL"
+    condition = F.expr(" AND ".join([derived, *(f"{left} = {right}" for left, right in others)]))
+    joined = rows.join(lookup.withColumnsRenamed(aliases), condition, "left" if how == "inner" else how)
+    if how == "inner":
+        # Catalyst would turn the left join back into an inner one if the filter named the lookup's key alone.
+        joined = joined.where(f"{key} IS NOT NULL AND {key} <=> {alias}")
+    return joined.drop(*aliases.values())
 
 
 def join_sliced(askers: DataFrame, lists: DataFrame, on: Sequence[str], item: str, slice_size: int) -> DataFrame:
     """Join each asker to all rows of a list that may be very long, without one task producing all of those rows.
 
-    Both sides carry the ``list_size``. A long list is cut into slices by its ``item``, and its askers go to every slice.
+    Both sides carry the ``list_size``. A long list is cut into slices by ``item``, and its askers go to every slice.
     Adaptive execution cannot do this, because it judges a partition by its input and not by its output.
     """
     slices = f"ceil(list_size / {slice_size})"
@@ -39,10 +51,25 @@ def join_sliced(askers: DataFrame, lists: DataFrame, on: Sequence[str], item: st
     return asking.join(sliced.repartition(tasks, *keys).hint("merge"), keys).drop("_slice")
 
 
+def sum_user_lists(rows: DataFrame, item: str, *aggregates: str) -> DataFrame:
+    """Aggregate per (user_id, item) over the structs in the ``entries`` array of each of a user's rows.
+
+    ``load`` is at least the number of entries in all of a user's rows. Most users are summed in one task, so only their
+    arrays are shuffled. The entries of a user with a large load are shuffled one by one, which spreads them by item.
+    """
+    is_light = f"load <= {MAX_LOCAL_LOAD}"
+    light = rows.where(is_light).repartition(_SMALL_TASKS_PER_CORE * task_count(rows.sparkSession), "user_id")
+    light, heavy = (
+        part.selectExpr("*", "inline(entries)").groupBy("user_id", item).agg(*exprs(*aggregates))
+        for part in (light, rows.where(f"NOT {is_light}"))
+    )
+    return light.union(heavy)
+
+
 def latest_by_key(rows: DataFrame, key: Sequence[str], order: str, *aggregates: str) -> DataFrame:
     """Per key, the whole row with the highest ``order``, and any further aggregates. Reduces before the shuffle."""
     values = ", ".join(column for column in rows.columns if column not in key)
-    merged = rows.groupBy(*key).agg(F.expr(f"max_by(struct({values}), {order}) AS _latest"), *map(F.expr, aggregates))
+    merged = rows.groupBy(*key).agg(F.expr(f"max_by(struct({values}), {order}) AS _latest"), *exprs(*aggregates))
     return merged.select(*key, "_latest.*", *merged.columns[len(key) + 1 :])
 
 

@@ -13,6 +13,9 @@ from reelwise.operators.analysis import ENGLISH, Analyzer, Mapping
 PAGE_FIELD = "page"
 PAGE_MAPPING: Mapping = {PAGE_FIELD: ENGLISH}
 
+# The tokens of a page's zones are laid end to end, so a position tells which zone it came from.
+_ZONES = {"h1": "pos < h1_end", "p": "pos >= h1_end AND pos < p_end", "other": "pos >= p_end"}
+
 
 @dataclass(frozen=True)
 class ZoneFactors:
@@ -22,33 +25,25 @@ class ZoneFactors:
     p: int = 1
     other: int = 1
 
-    def weigh(self, h1: str, p: str, other: str) -> str:
-        return f"({self.h1} * {h1} + {self.p} * {p} + {self.other} * {other})"
+    def weight(self, prefix: str = "") -> str:
+        """SQL for the weighted sum of the three counts, which are columns or the fields of the struct ``prefix``."""
+        return " + ".join(f"{getattr(self, zone)} * {prefix}{zone}_count" for zone in _ZONES)
 
 
 def zone_counts(pages: DataFrame, analyzer: Analyzer, factors: ZoneFactors) -> DataFrame:
     """Per page and term, its count in each zone, their weighted sum, and that sum over the page. Needs no shuffle."""
-    zones = ("h1", "p", "other")
-    tokens = pages.where("html IS NOT NULL").selectExpr("page_id", f"{once(zoned_passages('html'))} AS passages")
-    tokens = tokens.selectExpr("page_id", *(f"{analyzer.tokens(zone_text('passages', zone))} AS {zone}" for zone in zones))
-    # With the zones laid end to end, a position tells which zone it came from.
-    in_line = tokens.selectExpr("page_id", "concat(h1, p, other) AS tokens", "size(h1) AS h1_end", "size(h1) + size(p) AS p_end")
-    vectors = in_line.withColumn("vector", term_vector("tokens", F.lit(analyzer.stem)))
-    counted = vectors.selectExpr(
-        "page_id",
-        once(
-            """transform(vector, entry -> named_struct(
-                'term', entry.term,
-                'h1_count', bigint(size(filter(entry.positions, pos -> pos < h1_end))),
-                'p_count', bigint(size(filter(entry.positions, pos -> pos >= h1_end AND pos < p_end))),
-                'other_count', bigint(size(filter(entry.positions, pos -> pos >= p_end)))))"""
-        )
-        + " AS counts",
-    )
-    entry_weight = factors.weigh("entry.h1_count", "entry.p_count", "entry.other_count")
-    totalled = counted.selectExpr("*", f"aggregate(counts, 0L, (total, entry) -> total + {entry_weight}) AS page_weight")
-    return totalled.selectExpr("page_id", "inline(counts)", "page_weight").selectExpr(
-        "*", f"{factors.weigh('h1_count', 'p_count', 'other_count')} AS weight"
+    counts = [f"bigint(size(filter(entry.positions, pos -> {test}))) AS {zone}_count" for zone, test in _ZONES.items()]
+    per_term = f"transform(vector, entry -> struct(entry.term, {', '.join(counts)}))"
+    return (
+        pages.where("html IS NOT NULL")
+        .selectExpr("page_id", f"{once(zoned_passages('html'))} AS passages")
+        .selectExpr("page_id", *(f"{analyzer.tokens(zone_text('passages', zone))} AS {zone}" for zone in _ZONES))
+        .selectExpr("page_id", "concat(h1, p, other) AS tokens", "size(h1) AS h1_end", "size(h1) + size(p) AS p_end")
+        .withColumn("vector", term_vector("tokens", F.lit(analyzer.stem)))
+        .selectExpr("page_id", f"{once(per_term)} AS counts")
+        .selectExpr("*", f"aggregate(counts, 0L, (total, entry) -> total + {factors.weight('entry.')}) AS page_weight")
+        .selectExpr("page_id", "inline(counts)", "page_weight")
+        .selectExpr("*", f"{factors.weight()} AS weight")
     )
 
 

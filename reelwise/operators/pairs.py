@@ -27,10 +27,11 @@ IN_ORDER = ("least(left_member, right_member) AS first", "greatest(left_member,
 
 # So many of the largest contexts are known by name. Any other holds under a thousandth of the products.
 _MAX_NAMED_CROWDS = 1000
-# Small tasks keep their hash tables in the processor's cache; tasks grow only once every core has several.
-_FEW_PRODUCTS_PER_TASK = 400_000
-_MOST_PRODUCTS_PER_TASK = 4_000_000
-_SMALL_TASKS_PER_CORE = 16
+# A tile is one task. Small ones keep their hash tables in the processor's cache, so they grow only once every core
+# has several.
+_FEW_PRODUCTS_PER_TILE = 200_000
+_MOST_PRODUCTS_PER_TILE = 2_000_000
+_SMALL_TILES_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -42,9 +43,16 @@ class Tiling:
 
     focus_blocks: int
     blocks: int
-    tasks: int
     crowds: list[int]
 
+    @property
+    def tiles(self) -> int:
+        return sum(self.blocks - left for left in range(self.focus_blocks))
+
+    def tile(self, left: str, right: str) -> str:
+        """SQL for the number of the tile of two blocks, counting row by row over the upper triangle."""
+        return f"int({left} * {self.blocks} - {left} * ({left} + 1) DIV 2 + {right})"
+
 
 def _focus(cells: DataFrame) -> str:
     return "in_focus" if "in_focus" in cells.columns else "true"
@@ -57,14 +65,17 @@ def plan_tiling(cells: DataFrame, crowd_size: int = CROWD_SIZE, skipped_crowds:
     sizes = sizes.observe(work, *exprs("nvl(sum(size * focused), 0) AS wanted", "nvl(sum(size * size), 1) AS possible"))
     crowds = sizes.where(f"size > {crowd_size}").orderBy(F.desc("size"), "context").take(_MAX_NAMED_CROWDS)
 
-    products = (work.get["wanted"] - sum(crowd.size * crowd.focused for crowd in crowds[:skipped_crowds])) / 2
-    small_tasks = min(_SMALL_TASKS_PER_CORE * task_count(cells.sparkSession), products / _FEW_PRODUCTS_PER_TASK)
-    tasks = math.ceil(max(1, small_tasks, products / _MOST_PRODUCTS_PER_TASK))
+    squares = work.get["possible"] - sum(crowd.size**2 for crowd in crowds[:skipped_crowds])
+    focus_share = work.get["wanted"] / work.get["possible"]
+    pair_share = focus_share * (2 - focus_share)
+    products = squares * pair_share / 2
+    small_tiles = min(_SMALL_TILES_PER_CORE * task_count(cells.sparkSession), products / _FEW_PRODUCTS_PER_TILE)
+    tiles = max(1, small_tiles, products / _MOST_PRODUCTS_PER_TILE)
     largest = max((crowd.size for crowd in crowds[skipped_crowds:]), default=0)
-    blocks = max(2 * math.sqrt(tasks), largest / CROWD_SIZE)
-    focus_blocks = max(1, math.ceil(blocks * work.get["wanted"] / work.get["possible"]))
-    other_blocks = 0 if _focus(cells) == "true" else math.ceil(blocks)
-    return Tiling(focus_blocks, focus_blocks + other_blocks, tasks, [crowd.context for crowd in crowds])
+    blocks = max(min(tiles, math.sqrt(2 * tiles / (pair_share or 1))), largest / CROWD_SIZE)
+    focus_blocks = max(1, round(blocks * focus_share))
+    other_blocks = 0 if _focus(cells) == "true" else max(1, round(blocks * (1 - focus_share)))
+    return Tiling(focus_blocks, focus_blocks + other_blocks, [crowd.context for crowd in crowds])
 
 
 def pair_sums(cells: DataFrame, tiling: Tiling, *traits: str) -> DataFrame:
@@ -77,7 +88,7 @@ def pair_sums(cells: DataFrame, tiling: Tiling, *traits: str) -> DataFrame:
     left, right = ([f"{side}_{column}" for column in entry] for side in ("left", "right"))
     products = (
         _strip_pairs(cells, tiling, entry)
-        .repartition(tiling.tasks, "tile")
+        .repartitionById(tiling.tiles, "tile")
         .selectExpr("tile", "is_diagonal", "right_strip", f"inline(left_strip) AS ({', '.join(left)})")
         .selectExpr("tile", "is_diagonal", *left, f"inline(right_strip) AS ({', '.join(right)})")
         .where("NOT is_diagonal OR left_member < right_member")
@@ -115,10 +126,14 @@ def _strip_pairs(cells: DataFrame, tiling: Tiling, entry: list[str]) -> DataFram
         # The strips of a crowded context find each other by tile, so that no task has to hold or pair all of them.
         crowded = strips(blocked.where(is_crowded))
         later, earlier = f"sequence(block, {blocks - 1}L)", f"sequence(0L, least(block, {focused - 1}))"
-        left = crowded.selectExpr("context", "block AS left_block", "strip AS left_strip", f"explode({later}) AS right_block")
-        right = crowded.selectExpr("context", "block AS right_block", "strip AS right_strip", f"explode({earlier}) AS left_block")
-        pairs = pairs.unionByName(left.join(right.hint("merge"), ["context", "left_block", "right_block"]).drop("context"))
+        left = crowded.selectExpr("*", f"explode({later})").toDF("context", "left_block", "left_strip", "right_block")
+        right = crowded.selectExpr("*", f"explode({earlier})")
+        right = right.toDF("context", "right_block", "right_strip", "left_block").hint("merge")
+        pairs = pairs.unionByName(left.join(right, ["context", "left_block", "right_block"]).drop("context"))
     has_pairs = "left_block < right_block OR (left_block = right_block AND size(left_strip) > 1)"
     return pairs.where(f"left_block < {focused} AND ({has_pairs})").selectExpr(
-        f"left_block * {blocks} + right_block AS tile", "left_block = right_block AS is_diagonal", "left_strip", "right_strip"
+        f"{tiling.tile('left_block', 'right_block')} AS tile",
+        "left_block = right_block AS is_diagonal",
+        "left_strip",
+        "right_strip",
     )

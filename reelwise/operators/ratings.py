@@ -70,7 +70,9 @@ def add_to_means(stored: DataFrame, usable: DataFrame) -> DataFrame:
     """The new means of the users who have further usable rows."""
     both = stored.join(usable, "user_id", "left_semi").unionByName(user_means(usable))
     totals = both.groupBy("user_id").agg(
-        *exprs("sum(rating_count) AS rating_count", "sum(rating_sum) AS rating_sum", "max(last_rated_at) AS last_rated_at")
+        *exprs(
+            "sum(rating_count) AS rating_count", "sum(rating_sum) AS rating_sum", "max(last_rated_at) AS last_rated_at"
+        )
     )
     return totals.selectExpr("*", "rating_sum / rating_count AS average")
 
@@ -88,7 +90,7 @@ def current_ratings(usable: DataFrame) -> DataFrame:
 
 
 def centre(current: DataFrame, means: DataFrame) -> DataFrame:
-    """Current ratings with the user's ``average``, their ``diff`` from it, and ``scaled_diff``.
+    """Current ratings with the user's ``rating_count`` and ``average``, their ``diff`` from it, and ``scaled_diff``.
 
     ``scaled_diff`` is the diff times the user's rating count. That factor cancels out of a cosine between users, and
     it makes the value whole, so sums of products are exact and do not depend on the order of the rows.
@@ -96,6 +98,7 @@ def centre(current: DataFrame, means: DataFrame) -> DataFrame:
     return join_skewed(current, means, "user_id").selectExpr(
         *RATING_KEY,
         "rating",
+        "rating_count",
         "average",
         "rating - average AS diff",
         "double(rating) * rating_count - rating_sum AS scaled_diff",

@@ -33,7 +33,8 @@ def related_pairs(vectors: DataFrame, threshold: float = 0.3, exact: bool = Fals
     entry = f"struct(xxhash64(term) AS term, weight, {in_signature} AS in_signature) AS entry"
     documents = shared.selectExpr("movie_id", entry).groupBy("movie_id").agg(F.expr("collect_list(entry) AS entries"))
     signature = "filter(entries, entry -> entry.in_signature).term AS signature"
-    documents = materialize(documents.selectExpr("movie_id", "entries.term AS terms", "entries.weight AS weights", signature))
+    documents = documents.selectExpr("movie_id", "entries.term AS terms", "entries.weight AS weights", signature)
+    documents = materialize(documents)
 
     pairs = meeting_pairs(documents.selectExpr("movie_id AS member", "explode(signature) AS context"))
     pairs = pairs.repartition(task_count(vectors.sparkSession), "first", "second")

@@ -14,6 +14,7 @@ from reelwise.operators.analysis import COMMA, STANDARD, Mapping, analyze_querie
 from reelwise.operators.index import TERM_KEY, Index
 from reelwise.operators.joins import join_skewed
 from reelwise.operators.ranking import top_k
+from reelwise.sources.scratch import materialize
 
 
 def of_kind(saved_searches: DataFrame, *kinds: str) -> DataFrame:
@@ -33,10 +34,10 @@ def query_terms(searches: DataFrame, mapping: Mapping, stop_lists: DataFrame | N
 
 
 def _matched_postings(index: Index, searches: DataFrame) -> DataFrame:
-    terms = query_terms(searches, index.mapping, index.stop_lists)
-    index = index.narrowed_to(terms)
-    weighted = join_skewed(index.dictionary(), terms, TERM_KEY).selectExpr("*", f"{bm25_idf()} AS idf")
-    return join_skewed(index.postings, weighted, TERM_KEY)
+    terms = join_skewed(index.dictionary(), query_terms(searches, index.mapping, index.stop_lists), TERM_KEY)
+    # Once Spark knows that the weighted terms are few, it broadcasts them and leaves the postings where they are.
+    terms = materialize(terms.selectExpr("*", f"{bm25_idf()} AS idf"))
+    return join_skewed(index.postings_of(terms), terms, TERM_KEY)
 
 
 def term_scores(index: Index, searches: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def phrase_hits(index: Index, searches: DataFrame) -> DataFrame:
 def exact_hits(index: Index, searches: DataFrame) -> DataFrame:
     """Every document with a term that equals the whole, unanalyzed query text."""
     terms = searches.selectExpr("search_id", "field_name", "query_text AS term").where("term IS NOT NULL")
-    return index.narrowed_to(terms).postings.join(terms, TERM_KEY).select("search_id", index.key)
+    return join_skewed(index.postings_of(terms), terms, TERM_KEY).select("search_id", index.key)
 
 
 def with_titles(hits: DataFrame, documents: DataFrame, hit_column: str = "movie_id") -> DataFrame:
@@ -128,7 +129,8 @@ def facets(hits: DataFrame, documents: DataFrame, size: int = 10) -> DataFrame:
     """The commonest genres, subjects and cast members among all hits of each search."""
     lists = {"genres": comma_tokens("genres"), "subject": "subject", "starring": "starring"}
     values = documents.selectExpr("movie_id", _labelled(lists, "facet", "facet_value"))
-    counts = hits.join(values, "movie_id").groupBy("search_id", "facet", "facet_value").agg(F.expr("count(*) AS hit_count"))
+    counts = hits.join(values, "movie_id").groupBy("search_id", "facet", "facet_value")
+    counts = counts.agg(F.expr("count(*) AS hit_count"))
     best = top_k(counts, ["search_id", "facet"], "hit_count DESC, facet_value", size, "value_rank")
     return best.select("search_id", "facet", "value_rank", "facet_value", "hit_count")
 

@@ -31,7 +31,8 @@ def user_pairs(centred: DataFrame, min_common: int = 1, involving: DataFrame | N
 
 def likely_user_pairs(centred: DataFrame, min_common: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """Most of ``user_pairs``, comparing nobody with more than about ``crowd_size`` raters of any one movie."""
-    return likely_cosine_pairs(user_cells(centred), min_common, crowd_size).selectExpr(*_AS_USER_PAIR, _ZERO_IF_UNDEFINED)
+    pairs = likely_cosine_pairs(user_cells(centred), min_common, crowd_size)
+    return pairs.selectExpr(*_AS_USER_PAIR, _ZERO_IF_UNDEFINED)
 
 
 def all_user_pairs(centred: DataFrame) -> DataFrame:
@@ -93,11 +94,18 @@ def pair_census(centred: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
         "int(common = 1) - crowds_shared AS single_movie_users",
     )
     signs = crowd_signs(centred, crowds)
-    sides = signs.groupBy("movie_id").agg(*exprs("count_if(sign > 0) AS above", "count_if(sign < 0) AS below", "count(*) AS raters"))
+    sides = signs.groupBy("movie_id").agg(
+        *exprs("count_if(sign > 0) AS above", "count_if(sign < 0) AS below", "count(*) AS raters")
+    )
     counted = join_skewed(signs, sides, "movie_id").selectExpr(
-        "user_id", "decode(sign, 1, above - 1, -1, below - 1, 0)", "decode(sign, 1, below, -1, above, 0)", "raters - 1", "raters - 1"
+        "user_id",
+        "CASE sign WHEN 1 THEN above - 1 WHEN -1 THEN below - 1 ELSE 0 END AS positive_users",
+        "CASE sign WHEN 1 THEN below WHEN -1 THEN above ELSE 0 END AS negative_users",
+        "raters - 1 AS related_users",
+        "raters - 1 AS single_movie_users",
     )
-    tallies = listed.union(counted).groupBy("user_id").agg(*exprs(*(f"sum({name}) AS {name}" for name in listed.columns[1:])))
+    sums = [f"sum({name}) AS {name}" for name in listed.columns[1:]]
+    tallies = listed.unionByName(counted).groupBy("user_id").agg(*exprs(*sums))
     users = with_global(centred.select("user_id").distinct(), "everybody", "count(*)")
     return users.join(tallies, "user_id", "left").fillna(0).selectExpr(
         "user_id",

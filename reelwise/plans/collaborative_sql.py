@@ -18,7 +18,8 @@ _NEIGHBOURS = f"""{edges_from("centred")},
 users AS (SELECT DISTINCT user_id, average FROM centred),
 others AS (SELECT * FROM edges WHERE user_id != neighbour_id),
 nearest AS MATERIALIZED (
-    SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, neighbour_id))::INT AS neighbour_rank,
+    SELECT user_id,
+           (row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, neighbour_id))::INT AS neighbour_rank,
            neighbour_id, similarity
     FROM (
         SELECT a.user_id, b.user_id AS neighbour_id, coalesce(similarity, 0) AS similarity
@@ -28,7 +29,8 @@ nearest AS MATERIALIZED (
     QUALIFY neighbour_rank <= 10
 ),
 reliable AS MATERIALIZED (
-    SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, neighbour_id))::INT AS neighbour_rank,
+    SELECT user_id,
+           (row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, neighbour_id))::INT AS neighbour_rank,
            neighbour_id, common AS common_movies, similarity
     FROM others WHERE common >= 5 AND similarity > 0 QUALIFY neighbour_rank <= 10
 )"""
@@ -91,7 +93,8 @@ WHERE user_id < neighbour_id
 
 MOVIE_NEIGHBOURS_SQL = f"""
 WITH {CENTRED}, {edges_from("centred", member="movie_id", context="user_id")}
-SELECT movie_id, (row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, neighbour_id))::INT AS neighbour_rank,
+SELECT movie_id,
+       (row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, neighbour_id))::INT AS neighbour_rank,
        neighbour_id, common AS common_users, similarity
 FROM edges WHERE movie_id != neighbour_id AND common >= 5 AND similarity > 0 QUALIFY neighbour_rank <= 10"""
 
@@ -103,7 +106,7 @@ held AS (
 training AS (SELECT line_no, user_id, movie_id, rating FROM latest ANTI JOIN held USING (line_no)),
 {centred_from("training")}, {_NEIGHBOURS}"""
 
-PREDICTION_HOLDOUT_ERROR_SQL = f"WITH {HOLDOUT}, user_mean AS (SELECT * FROM reliable WHERE false)" + "\nUNION ALL".join(
+_HOLDOUT_ERRORS = "\nUNION ALL".join(
     f"""
 SELECT '{method}' AS method_name, count(*) AS held_out, count(prediction) AS covered,
        sqrt(avg((coalesce(prediction, average) - rating) ** 2)) AS rmse,
@@ -112,6 +115,8 @@ FROM held JOIN users USING (user_id) LEFT JOIN ({_predicted_by(method)}) USING (
     for method in ("user_mean", "nearest", "reliable")
 )
 
+PREDICTION_HOLDOUT_ERROR_SQL = f"WITH {HOLDOUT}, user_mean AS (SELECT * FROM reliable WHERE false) {_HOLDOUT_ERRORS}"
+
 TASTE_COMMUNITIES_SQL = f"""
 WITH RECURSIVE {NEIGHBOURS},
 links AS MATERIALIZED (SELECT user_id, neighbour_id FROM others WHERE common >= 5 AND similarity >= 0.8::DOUBLE),
@@ -138,7 +143,7 @@ influence_{step + 1} AS MATERIALIZED (
 NEIGHBOUR_INFLUENCE_SQL = f"""
 WITH {NEIGHBOURS},
 population AS (SELECT count(*)::DOUBLE AS n FROM users),
-shares AS (SELECT user_id, neighbour_id, similarity / sum(similarity) OVER (PARTITION BY user_id) AS share FROM reliable),
+shares AS (SELECT *, similarity / sum(similarity) OVER (PARTITION BY user_id) AS share FROM reliable),
 influence_0 AS (SELECT user_id, 1 / n AS influence FROM users, population), {_INFLUENCE_STEPS}
 SELECT i.user_id, count(r.user_id) AS followers, influence
 FROM influence_20 i LEFT JOIN reliable r ON r.neighbour_id = i.user_id GROUP BY i.user_id, influence"""

@@ -12,7 +12,8 @@ SIGNALS = f"""{VALID_BOOSTS},
 clock AS (SELECT max(received_at) AS now FROM result_clicks),
 periods AS (
     SELECT period_name, now, date_trunc(unit, now AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS start
-    FROM clock, (VALUES ('today', 'day'), ('week', 'week'), ('month', 'month'), ('all', 'day')) AS units(period_name, unit)
+    FROM clock,
+         (VALUES ('today', 'day'), ('week', 'week'), ('month', 'month'), ('all', 'day')) AS units(period_name, unit)
 ),
 period_counts AS (
     SELECT movie_id, period_name,
@@ -47,7 +48,8 @@ changes AS (
     FROM instants JOIN valid_boosts USING (movie_id) GROUP BY movie_id, instant
     QUALIFY paid_class != lag(paid_class, 1, 0) OVER (PARTITION BY movie_id ORDER BY instant)
 )
-SELECT movie_id, instant AS valid_from, lead(instant) OVER (PARTITION BY movie_id ORDER BY instant) AS valid_to, paid_class
+SELECT movie_id, instant AS valid_from,
+       lead(instant) OVER (PARTITION BY movie_id ORDER BY instant) AS valid_to, paid_class
 FROM changes QUALIFY paid_class > 0"""
 
 IMPORTANCE_RANKED_SEARCH_SQL = f"""

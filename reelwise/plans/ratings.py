@@ -40,7 +40,8 @@ def user_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rating of each user and movie, and its distance from the user's mean."""
-    return ratings.centred_ratings(ratings.usable_ratings(read_table(spark, data_dir, "ratings"))).drop("scaled_diff")
+    centred = ratings.centred_ratings(ratings.usable_ratings(read_table(spark, data_dir, "ratings")))
+    return centred.select("user_id", "movie_id", "rating", "average", "diff")
 
 
 def user_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 
 def _value(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, ' *-?[0-9]{{1,9}}(\.[0-9]+)? *') THEN split_part({text}, '.', 1)::INT END"
+    is_number = rf"regexp_full_match({text}, ' *-?[0-9]{{1,9}}(\.[0-9]+)? *')"
+    return f"CASE WHEN {is_number} THEN split_part({text}, '.', 1)::INT END"
 
 
 USABLE = f"""
@@ -47,7 +48,7 @@ uploaded AS MATERIALIZED (
 )"""
 
 RATING_COUNTS = """
-rating_counts AS (SELECT movie_id, count(*) AS rating_count FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id)"""
+rating_counts AS (SELECT movie_id, count(*) AS rating_count FROM ratings WHERE movie_id IS NOT NULL GROUP BY ALL)"""
 
 POPULAR_MOVIES_SQL = f"""
 WITH {RATING_COUNTS}

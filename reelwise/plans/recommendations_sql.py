@@ -7,7 +7,8 @@ from reelwise.plans.text_sql import TOP_TERMS
 
 _BY_NEIGHBOURS = """
 by_neighbours AS (
-    SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 6) DESC, movie_id))::INT AS pick_rank,
+    SELECT user_id,
+           (row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 6) DESC, movie_id))::INT AS pick_rank,
            movie_id, title, voters, prediction
     FROM predictions JOIN movies USING (movie_id) ANTI JOIN centred USING (user_id, movie_id) QUALIFY pick_rank <= 10
 )"""
@@ -18,7 +19,8 @@ proposals AS (
     FROM centred JOIN best_likes ON query_id = movie_id WHERE diff > 0 GROUP BY user_id, similar_id
 ),
 by_content AS (
-    SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(score, 6) DESC, movie_id))::INT AS pick_rank,
+    SELECT user_id,
+           (row_number() OVER (PARTITION BY user_id ORDER BY round(score, 6) DESC, movie_id))::INT AS pick_rank,
            movie_id, liked_movies, score
     FROM proposals ANTI JOIN centred USING (user_id, movie_id) QUALIFY pick_rank <= 10
 )"""
@@ -27,7 +29,7 @@ TOP_RECOMMENDATIONS_SQL = f"WITH {PREDICTIONS}, {_BY_NEIGHBOURS} SELECT * FROM b
 
 COLD_START_RECOMMENDATIONS_SQL = f"""
 WITH {CENTRED}, {RATING_COUNTS},
-cold AS (SELECT user_id FROM user_profiles LEFT JOIN centred USING (user_id) GROUP BY user_id HAVING count(movie_id) < 5),
+cold AS (SELECT user_id FROM user_profiles LEFT JOIN centred USING (user_id) GROUP BY ALL HAVING count(movie_id) < 5),
 offers AS (SELECT * FROM cold, rating_counts WHERE movie_id IN (SELECT movie_id FROM movies))
 SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY rating_count DESC, movie_id))::INT AS pick_rank,
        movie_id, rating_count

@@ -36,6 +36,12 @@ SELECT search_id, movie_id, term, term_freq, doc_freq, doc_count, doc_length, av
 FROM match_terms JOIN postings USING (field_name, term) JOIN hits USING (search_id, movie_id)
 WHERE hit_rank <= 10"""
 
+CLICKED_HITS_EXPLAIN_SQL = f"""
+WITH {HITS}
+SELECT search_id, movie_id, term, term_freq, doc_freq, doc_count, doc_length, avg_length, idf, tf_norm,
+       idf * tf_norm AS term_score
+FROM match_terms JOIN postings USING (field_name, term) SEMI JOIN result_clicks USING (search_id, movie_id)"""
+
 _GENRE_QUERIES = """
     SELECT 'match', search_id, 'genres.' || analyzer, analyzer, query_text
     FROM saved_searches, unnest(['comma', 'standard']) AS analyzers(analyzer)"""
@@ -100,7 +106,8 @@ page_terms AS (
 ),
 page_hits AS (
     SELECT search_id, page_id,
-           sum(ln(1 + (n - df + 0.5::DOUBLE) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl))) AS score
+           sum(ln(1 + (n - df + 0.5::DOUBLE) / (df + 0.5))
+               * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl))) AS score
     FROM match_terms JOIN page_terms USING (term) GROUP BY ALL
 )
 SELECT search_id, (row_number() OVER (PARTITION BY search_id ORDER BY round(score, 6) DESC, page_id))::INT AS hit_rank,
@@ -112,9 +119,11 @@ _LIKED = """
 chosen_terms AS (
     SELECT query_id, movie_id, field_name, term, term_freq, doc_freq,
            term_freq * (1 + ln((doc_count + 1) / (doc_freq + 1))) AS interest,
-           (row_number() OVER (PARTITION BY query_id, field_name ORDER BY round(interest, 6) DESC, term))::INT AS term_rank
+           (row_number() OVER (PARTITION BY query_id, field_name ORDER BY round(interest, 6) DESC, term))::INT
+               AS term_rank
     FROM likes JOIN postings USING (movie_id)
-    WHERE (field_names IS NULL OR list_contains(field_names, field_name)) AND term_freq >= min_term_freq AND doc_freq >= 5
+    WHERE (field_names IS NULL OR list_contains(field_names, field_name))
+      AND term_freq >= min_term_freq AND doc_freq >= 5
     QUALIFY term_rank <= max_query_terms
 ),
 query_sizes AS (SELECT query_id, count(*)::INT AS query_terms FROM chosen_terms GROUP BY query_id),

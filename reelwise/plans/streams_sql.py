@@ -10,7 +10,8 @@ STREAM_DOCUMENT_UPSERTS_SQL = f"WITH {UPDATES} SELECT * FROM newest_updates"
 
 STREAM_SEARCH_ALERTS_SQL = f"""
 WITH {UPDATES},
-texts AS ({texts_of("accepted_updates", SEARCH_FIELDS, "update_no")} UNION ALL {QUERY_TEXTS}), {ANALYZED}, {QUERY_TERMS},
+texts AS ({texts_of("accepted_updates", SEARCH_FIELDS, "update_no")} UNION ALL {QUERY_TEXTS}),
+{ANALYZED}, {QUERY_TERMS},
 alerts AS (
     SELECT id AS update_no, search_id FROM phrase_starts
     UNION SELECT id, search_id FROM match_terms JOIN tokens USING (field_name, term) WHERE source = 'accepted_updates'

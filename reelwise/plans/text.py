@@ -67,6 +67,12 @@ def mapped_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read("postings").select(*TERM_KEY, "movie_id", "term_freq")
 
 
+def dynamic_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings without a declared mapping: every field, even cast and subjects, is text and a keyword."""
+    postings = stored_index(spark, data_dir, analysis.DYNAMIC_MAPPING).read("postings")
+    return postings.select(*TERM_KEY, "movie_id", "term_freq")
+
+
 def tf_idf_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 heaviest tf-idf terms of every abstract, from an index built from CSV files."""
     files = copy_to_csv(spark, data_dir, "movies", "movie_content")

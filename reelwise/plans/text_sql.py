@@ -23,11 +23,14 @@ pieces AS (
                          ELSE regexp_extract_all(text, '[\pL\pN]+(?:[''’][\pL\pN]+)*') END AS parts
     FROM texts
 ),
-written AS (SELECT * EXCLUDE (parts), (generate_subscripts(parts, 1) - 1)::INT AS pos, unnest(parts) AS part FROM pieces),
+written AS (
+    SELECT * EXCLUDE (parts), (generate_subscripts(parts, 1) - 1)::INT AS pos, unnest(parts) AS part FROM pieces
+),
 words AS MATERIALIZED (
     SELECT * EXCLUDE (part),
            -- DuckDB lower-cases letter by letter, which misses the dotted I and the final sigma.
-           lower(regexp_replace(replace(part, 'İ', 'i' || chr(775)), '([\p{Lu}\p{Ll}])Σ($|\pN)', '\1ς\2', 'g')) AS folded,
+           lower(regexp_replace(replace(part, 'İ', 'i' || chr(775)), '([\p{Lu}\p{Ll}])Σ($|\pN)', '\1ς\2', 'g'))
+               AS folded,
            CASE analyzer WHEN 'standard' THEN folded
                          WHEN 'english' THEN regexp_replace(folded, '[''’]s$', '')
                          ELSE part END AS word
@@ -39,7 +42,7 @@ _SHORT = "^[^aeiouy]+[aeiouy][^aeiouywxY]"
 
 
 def _suffix_step(name: str, before: str, rules: str, condition: str) -> str:
-    """One step of Porter's algorithm: the longest ``suffix:replacement`` rule applies if the base meets the condition."""
+    """One step of Porter's algorithm: the longest ``suffix:replacement`` rule applies if the condition holds."""
     return f"""
 {name} AS (
     SELECT word, CASE WHEN suffix IS NOT NULL AND {condition} THEN base || replacement ELSE w END AS w
@@ -139,8 +142,8 @@ def page_texts(table: str, analyzer: str) -> str:
     SELECT 'pages' AS source, page_id AS id, coalesce(zone, 'other') AS field_name, '{analyzer}' AS analyzer,
            regexp_replace(piece, '&#?[A-Za-z0-9]+;', ' ', 'g') AS text
     FROM (
-        SELECT *, last_value(CASE WHEN tag IN ('h1', 'p') THEN tag WHEN tag IN ('/h1', '/p') THEN 'other' END IGNORE NULLS)
-                      OVER (PARTITION BY page_id ORDER BY place) AS zone
+        SELECT *, CASE WHEN tag IN ('h1', 'p') THEN tag WHEN tag IN ('/h1', '/p') THEN 'other' END AS new_zone,
+               last_value(new_zone IGNORE NULLS) OVER (PARTITION BY page_id ORDER BY place) AS zone
         FROM (
             SELECT page_id, place, piece, lower(regexp_extract(piece, '^<(/?[\pL\pN]*)', 1)) AS tag
             FROM {table}, unnest(regexp_extract_all(html, '(?is)<!--.*?(?:-->|$)|{elements}|<[^>]*>?|[^<]+'))
@@ -192,6 +195,17 @@ GROUP BY analyzer"""
 
 MAPPED_INDEX_BUILD_SQL = f"WITH {indexed(KEYWORD_FIELDS)} SELECT field_name, term, movie_id, term_freq FROM postings"
 
+_DYNAMIC_FIELDS = {name: analyzer for name, analyzer in KEYWORD_FIELDS.items() if analyzer != "list"}
+_LIST_ELEMENTS = [
+    f"SELECT 'docs', movie_id, '{column}{suffix}', '{analyzer}', unnest({column}) FROM docs"
+    for column in ("subject", "starring")
+    for suffix, analyzer in (("", "standard"), (".keyword", "keyword"))
+]
+
+DYNAMIC_INDEX_BUILD_SQL = f"""
+WITH {indexed(_DYNAMIC_FIELDS, *_LIST_ELEMENTS)}
+SELECT field_name, term, movie_id, term_freq FROM postings"""
+
 TF_IDF_TOP_TERMS_SQL = f"WITH {TOP_TERMS} SELECT * FROM top_terms"
 
 INDEX_REMAP_REBUILD_SQL = f"""

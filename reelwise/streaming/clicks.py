@@ -17,7 +17,7 @@ _MOVIE_DAY = ["movie_id", "click_date"]
 
 
 def keep_daily_clicks(output: StreamOutput, result_clicks: DataFrame) -> Snapshot:
-    """Keep each movie's clicks per day, and its share of that day's leader. Late and incomplete clicks are set aside."""
+    """Keep each movie's clicks per day, and each day's largest count. Late and incomplete clicks are set aside."""
     reason = f"""CASE WHEN movie_id IS NULL OR clicked_at IS NULL THEN 'incomplete'
                       WHEN received_at > {times.hours_after('clicked_at', LATE_HOURS)} THEN 'late' END"""
     judged = result_clicks.selectExpr("*", f"{reason} AS reason")

@@ -1,7 +1,8 @@
 """Reading landing folders as streams, and running streams into an output folder exactly once."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,7 +12,7 @@ from reelwise.sources.scratch import scratch_folder
 from reelwise.sources.store import Draft, Snapshot, Store
 from reelwise.sources.tables import SCHEMAS
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
@@ -75,14 +76,28 @@ class StreamOutput:
         return self.store.snapshot()
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
-        """Start a stream with state partitions that fit the cluster, since adaptive execution cannot resize them."""
-        spark = self.store.spark
-        writer = writer.option("checkpointLocation", f"{self.store.folder}/_checkpoints/{name}").trigger(**self._trigger)
-        is_unset = spark.conf.get(_SHUFFLE_PARTITIONS, None) is None
-        if is_unset:
-            spark.conf.set(_SHUFFLE_PARTITIONS, task_count(spark))
-        try:
+        writer.option("checkpointLocation", f"{self.store.folder}/_checkpoints/{name}").trigger(**self._trigger)
+        with _stream_defaults(self.store.spark):
             self._queries.append(writer.start())
-        finally:
-            if is_unset:
-                spark.conf.unset(_SHUFFLE_PARTITIONS)
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just while a stream starts and takes its copy of them.
+
+    State grows with the data, so it is kept on disk. Adaptive execution cannot resize its partitions, so they are
+    fitted to the cluster.
+    """
+    defaults = {
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,5 +1,6 @@
-"""Small input tables that are dense with edge cases. All titles, names and corrupted texts are made up for the tests."""
+"""Small input tables that are dense with edge cases. All titles, names and corrupted texts are made up for testing."""
 
+import itertools
 import json
 import random
 from datetime import UTC, datetime, timedelta
@@ -25,9 +26,11 @@ MONDAY = datetime(2024, 4, 1, tzinfo=UTC)
 
 WORDS = (
     "The of and a it's film films Detective's detectives ponies pony hopped hopping sky skies relational "
-    "happy happiness Sci-Fi 2.5 O'Neil o’clock ñandú ΟΔΟΣ İzmir 映画 𝒜𝒜s café snake_case 🙂 war star wars story"
+    "happy happiness Sci-Fi 2.5 O'Neil o’clock ñandú ΟΔΟΣ İzmir 映画 𝒜𝒜s cafe\u0301 snake_case 🙂 war star wars story"
 ).split()
-TITLES = [None, "", "  Padded\t(1999) ", 'Say "Hi", \\ back', "Two\r\nLines\rMore\n", "Star Wars", "Star Wars Story"]
+TITLES = [
+    None, "", "  Padded\t(1999) ", 'Say "Hi", \\ back', "Two\r\nLines\rMore\n", "Star\u00a0Wars", "Star Wars Story"
+]
 TITLES += ["𝒜" * 256, "x" * 257, "The Star of Wars", "#1 \\N", '""']
 GENRES = [None, "", "Drama", "Drama|Sci-Fi", "drama| Drama||Drama|Drama", "Road Movie,War", "Sci-Fi|War|Drama", "|"]
 NAMES = ["Ada Quill", "ada quill", "Bo Finch", "", " Bo Finch", "O'Neil ${x} \\"]
@@ -81,7 +84,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return " ".join(chance.choices(WORDS, k=chance.randint(0, most)))
 
     def description():
-        lists = {key: chance.choices(NAMES, k=chance.randint(0, 4)) for key in ("subject", "starring") if pick([0, 1, 1])}
+        keys = [key for key in ("subject", "starring") if pick([0, 1, 1])]
+        lists = {key: chance.choices(NAMES, k=chance.randint(0, 4)) for key in keys}
         return json.dumps({"abstract": text(pick([4, 25, 60])), **lists}, ensure_ascii=pick([True, False]))
 
     def movie():
@@ -94,7 +98,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     def click():
         clicked_at, delay = moment(), pick([-1, 0, 0, 0, 86_400, 86_401])
         received_at = min(clicked_at + timedelta(seconds=delay), MONDAY + timedelta(hours=2))
-        return movie(), pick([None, GUEST, 1, 2, 3]), pick([None, *range(1, 30)]), pick([*[clicked_at] * 9, None]), received_at
+        user_id, search_id = pick([None, GUEST, 1, 2, 3]), pick([None, *range(1, 30)])
+        return movie(), user_id, search_id, pick([*[clicked_at] * 9, None]), received_at
 
     def with_copies(rows):
         return rows + chance.choices(rows, k=len(rows) // 5)
@@ -110,23 +115,29 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     ratings += [(80, movie_id, "3") for movie_id in MOVIE_IDS[:9]] + [(81, 777, "5"), (82, 1, "good")]
 
     lines = [None, "", "\r", " ", "user_id,movie_id,rating,timestamp\r", "1,2,3", "1,2,3,4,5", "1;2;3;4", '1,"2,3,4']
-    lines += [' "5" , 1 ," 4.5 ",12\r', '5,1,"3,5",1', '" 5",1,3,1', "-1,1,3,1", f"{'9' * 19},1,3,1", f"{'9' * 18},1,3,"]
+    lines += [' "5" , 1 ," 4.5 ",12\r', '5,1,"3,5",1', '" 5",1,3,1', "-1,1,3,1"]
+    lines += [f"{'9' * 19},1,3,1", f"{'9' * 18},1,3,"]
     lines += ["6,2,3,12345678901", "6,2,4,2024-01-01", "6,3,3,1\r\r", ",,,", '""1"",2,3,4', "7,2,1,0", "7,2,1,0"]
-    lines += [f"{pick([1, 2, 3, 80, 90, 91])},{pick(range(1, 12))},{pick('12345')},{pick(range(99))}" for _ in range(40)]
+    uploaders = chance.choices([1, 2, 3, 80, 90, 91], k=40)
+    lines += [f"{user},{pick(range(1, 12))},{pick('12345')},{pick(range(99))}" for user in uploaders]
 
     queries = [None, "", "of the", "star wars", "star of wars", "The Detective's PONIES", "story story", "film", "οδος"]
-    searches = [(kind, field, query) for kind in ("match", "phrase") for field in ("abstract", "title") for query in queries]
+    searches = list(itertools.product(["match", "phrase"], ["abstract", "title"], queries))
     searches += [(kind, "genres", query) for kind in ("match", "phrase") for query in [*GENRES, "sci-Fi", "War,Drama"]]
     searches += [("exact", field, value) for field in ("starring", "subject", "subjects") for value in [*NAMES, None]]
-    searches += [("exact", "title.keyword", title) for title in TITLES] + [("exact", "title", "star"), ("exact", "title", "Star")]
-    searches += [("match", "plot", "film"), ("match", None, "film"), (None, "title", "star"), ("phrase", "abstract", text(3))]
+    searches += [("exact", "title.keyword", title) for title in TITLES]
+    searches += [("exact", "title", "star"), ("exact", "title", "Star"), ("phrase", "abstract", text(3))]
+    searches += [("match", "plot", "film"), ("match", None, "film"), (None, "title", "star")]
 
-    markup = ["<h1>", "</h1>", "<H1 class='a'>", "<p>", "</P>", "<p/>", "<pre>", "<h10>", "<b>", "< p>", "&amp;", "&#39;", "&", ">"]
+    markup = ["<h1>", "</h1>", "<H1 class='a'>", "<p>", "</P>", "<p/>", "<pre>", "<h10>", "<b>", "< p>"]
+    markup += ["&amp;", "&#39;", "&", ">"]
     markup += ["<!-- <h1> -->", "<script>'<h1>'</SCRIPT >", "<style a=b>p>b{}</style>", "<scripts>", "&am<b>p;"]
     endings = ["", "", "<!-- star", "<script>star", "<p star", "<"]
-    pages = ["".join(pick(markup) + text(3) for _ in range(20)) + pick(endings) for _ in range(20)] + [None, "", "star wars"]
+    pages = [None, "", "star wars"]
+    pages += ["".join(pick(markup) + text(3) for _ in range(20)) + pick(endings) for _ in range(20)]
 
-    fields = [None, [], ["abstract"], ["abstract", "abstract", None], ["plot", "starring"], ["genres", "title", "subject"]]
+    fields = [None, [], ["abstract"], ["abstract", "abstract", None]]
+    fields += [["plot", "starring"], ["genres", "title", "subject"]]
     cells = BROKEN_JSON + ODD_JSON + [description() for _ in range(30)]
     tables = {
         "movies": [(movie_id, TITLES[at % len(TITLES)], pick(GENRES)) for at, movie_id in enumerate(MOVIE_IDS)],
@@ -134,14 +145,18 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "ratings": numbered((*row, pick([moment(), None])) for row in chance.sample(ratings, len(ratings))),
         "user_profiles": [(user, pick([None, "", "18-24"]), pick(TITLES), "00123") for user in range(3, 95)],
         "rating_uploads": numbered((pick(["a.csv", "b.csv"]), line) for line in lines),
-        "document_updates": with_copies(numbered((movie(), pick(TITLES), pick(GENRES), cell, moment()) for cell in cells)),
+        "document_updates": with_copies(
+            numbered((movie(), pick(TITLES), pick(GENRES), cell, moment()) for cell in cells)
+        ),
         "saved_searches": numbered(searches),
         "like_requests": numbered(
             (movie_id, pick(fields), pick([None, 0, 1, 2]), pick([None, -1, 0, 3, 25]))
             for movie_id in [None, 999, 1, 1, *MOVIE_IDS]
         ),
         "result_clicks": with_copies(numbered(click() for _ in range(400))),
-        "paid_boosts": numbered((movie(), pick([None, 0, 1, 1, 2, 2, 3, 4]), pick([*[moment()] * 9, None])) for _ in range(90)),
+        "paid_boosts": numbered(
+            (movie(), pick([None, 0, 1, 1, 2, 2, 3, 4]), pick([*[moment()] * 9, None])) for _ in range(90)
+        ),
         "movie_pages": numbered((movie(), "https://films.example/page", html) for html in pages),
         "pages": numbered(("https://films.example/page", html) for html in pages),
     }

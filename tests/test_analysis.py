@@ -28,7 +28,8 @@ def test_known_stems():
 
 def test_stems_of_many_made_up_words_follow_the_rules():
     chance = random.Random(0)
-    words = ["".join(chance.choices(PIECES[:22], k=chance.randint(1, 5)) + chance.choices(PIECES, k=2)) for _ in range(50_000)]
+    stems = ["".join(chance.choices(PIECES[:22], k=chance.randint(1, 5))) for _ in range(50_000)]
+    words = [start + "".join(chance.choices(PIECES, k=2)) for start in stems]
     assert stem(pa.array(words)).to_pylist() == [plain_text.stem(word) for word in words]
 
 
@@ -49,14 +50,20 @@ def test_any_batch_of_words_is_stemmed_word_by_word(words):
 )
 def test_analyzers_agree_with_plain_python_on_random_text(spark, analyzer, plain):
     chance = random.Random(1)
-    parts = [*"  \t\n\v\f\r  ,|-_.'’", "'S", "é", "İ", "Σ", "Α", "ß", "𝒜", "²", "🙂", "The ", "ponies", "ING"]
+    parts = [
+        *"  \t\n\v\f\r\u00a0\u2028,|-_.'’", "'S", "e\u0301", "İ", "Σ", "Α", "ß", "𝒜", "²", "🙂", "The ", "ponies", "ING"
+    ]
     texts = [None, "", "a " * 30_000 + "end"] + ["".join(chance.choices(parts, k=40)) for _ in range(300)]
-    tokens = analysis.token_stream(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "text", analyzer, "id")
+    tokens = analysis.token_stream(
+        spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "text", analyzer, "id"
+    )
     assert rows_of(tokens) == [(number, *token) for number, text in enumerate(texts) for token in plain(text)]
 
 
 def test_postings_hold_counts_positions_and_lengths_without_a_shuffle(spark):
-    documents = spark.createDataFrame([(1, "The dog's dogs and a cat", ["x", "", "x"])], "id int, text string, cast array<string>")
+    documents = spark.createDataFrame(
+        [(1, "The dog's dogs and a cat", ["x", "", "x"])], "id int, text string, cast array<string>"
+    )
     postings = analysis.analyze(documents, {"text": analysis.ENGLISH, "cast": analysis.EXACT}, ["id"])
     assert rows_of(postings) == [
         (1, "cast", "", 1, [1], 3),
@@ -96,7 +103,9 @@ def test_unknown_tokenizer_is_refused():
 
 def test_words_are_counted_in_the_zone_of_the_last_heading_or_paragraph_tag(spark):
     html = "a<H1 id=x>b<b>c</b></h1>b<!-- <p> d --><script>'<p>'</script>e<p>b&amp;f<pre>g</p>h<i unclosed"
-    counts = pages.zone_counts(spark.createDataFrame([(1, html)], "page_id int, html string"), analysis.STANDARD, pages.ZoneFactors())
+    counts = pages.zone_counts(
+        spark.createDataFrame([(1, html)], "page_id int, html string"), analysis.STANDARD, pages.ZoneFactors()
+    )
     assert rows_of(counts, "term", "h1_count", "p_count", "other_count", "weight") == [
         ("a", 0, 0, 1, 1),
         ("b", 1, 1, 1, 5),

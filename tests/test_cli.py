@@ -1,8 +1,10 @@
 import json
+import re
 
 import pytest
 
 from reelwise import cli
+from tests.awkward_tables import numbered, write_tables
 
 
 @pytest.fixture
@@ -30,12 +32,37 @@ def test_an_index_is_built_inspected_used_and_dropped(run, awkward_dir, tmp_path
     assert described["properties"]["mapping"]["title"]["tokenizer"] == "whitespace"
     assert "Wars" in run("show", "--output-dir", index, "--table", "terms", "--where", "term LIKE 'W%'")
     options = ["--fields", "abstract", "plot", "--max-query-terms", 3]
-    similar = json.loads(run("find-similar-movies", "--index-dir", index, "--output-dir", tmp_path / "similar", *options))
+    similar = json.loads(
+        run("find-similar-movies", "--index-dir", index, "--output-dir", tmp_path / "similar", *options)
+    )
     assert similar["properties"] == {"unknown_fields": ["plot"]}
     run("drop", "--output-dir", index)
     assert len(run("list-unused", "--output-dir", index).split()) == 3
 
 
 def test_the_popularity_threshold_is_an_option(spark, run, awkward_dir, tmp_path):
-    published = json.loads(run("list-popular-movies", "--input-dir", awkward_dir, "--output-dir", tmp_path, "--threshold", 0))
+    published = json.loads(
+        run("list-popular-movies", "--input-dir", awkward_dir, "--output-dir", tmp_path, "--threshold", 0)
+    )
     assert spark.read.parquet(*published["tables"]["popular"]).count() == 42
+
+
+def test_single_questions_to_a_stored_index(run, tmp_path):
+    abstracts = dict.fromkeys(range(1, 6), "Zombies meet aliens") | {6: "Aliens meet zombies", 7: "A quiet life"}
+    write_tables(
+        tmp_path,
+        movies=[(number, f"Film {number}", "Sci-Fi") for number in abstracts],
+        movie_content=numbered((number, json.dumps({"abstract": text})) for number, text in abstracts.items()),
+    )
+    index = ["--index-dir", tmp_path / "index"]
+    run("index-movies", "--input-dir", tmp_path, "--output-dir", index[1])
+
+    def titles(*arguments):
+        return re.findall(r"Film (\d)", run(*arguments, *index))
+
+    assert titles("find", "--field", "abstract", "--text", "alien", "--rows", 2) == ["1", "2"]
+    assert titles("find", "--field", "abstract", "--text", "meet zombie", "--kind", "phrase") == ["6"]
+    assert titles("find", "--field", "genres", "--text", "sci-Fi") == []
+    assert titles("like", "--movie-id", 2) == ["1", "3", "4", "5", "6"]
+    assert "zombi" in run("explain", *index, "--field", "abstract", "--text", "zombies", "--movie-id", 6)
+    assert "quiet" in run("terms", *index, "--movie-id", 7)

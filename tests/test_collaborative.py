@@ -8,7 +8,7 @@ import pytest
 from reelwise.jobs import collaborative as jobs
 from reelwise.jobs import ratings as rating_jobs
 from reelwise.operators import cosines, graph, neighbours, prediction, ratings, similarity
-from reelwise.operators.recommendations import best_unseen
+from reelwise.operators.recommendations import best_picks
 from reelwise.plans.ratings_sql import RATINGS_MERGE_SQL
 from reelwise.sources.scratch import materialize
 from reelwise.sources.tables import SCHEMAS, read_table
@@ -20,7 +20,9 @@ HAND_RATINGS = {1: {1: 5, 2: 3, 3: 1}, 2: {1: 4, 2: 4, 3: 1}, 3: {1: 2, 4: 4}, 4
 
 
 def rating_rows(by_user):
-    return numbered((user, movie, str(value), None) for user, rated in by_user.items() for movie, value in rated.items())
+    return numbered(
+        (user, movie, str(value), None) for user, rated in by_user.items() for movie, value in rated.items()
+    )
 
 
 def centred_of(spark, by_user):
@@ -39,7 +41,10 @@ def skewed_ratings():
     """Nearly everybody rates movie 0, many rate a few more hits, and user 500 rates almost everything."""
     chance = random.Random(0)
     shares = [0.9, 0.5, 0.3, 0.3, 0.3, 0.3] + [0.02] * 150
-    by_user = {user: {m: chance.randint(1, 5) for m, share in enumerate(shares) if chance.random() < share} for user in range(200)}
+    by_user = {
+        user: {movie: chance.randint(1, 5) for movie, share in enumerate(shares) if chance.random() < share}
+        for user in range(200)
+    }
     by_user[500] = {movie: chance.randint(1, 5) for movie in range(1, 600)}
     by_user |= {user: {chance.randrange(200, 600): chance.choice([1, 5]), 1000 + user: 3} for user in range(600, 620)}
     return {user: rated for user, rated in by_user.items() if rated}
@@ -53,7 +58,9 @@ def skewed(spark, skewed_ratings):
 @pytest.fixture(scope="module")
 def all_pairs(skewed_ratings):
     """(first, second, common, similarity) of every two users, by brute force."""
-    diffs = {u: {m: r - sum(rated.values()) / len(rated) for m, r in rated.items()} for u, rated in skewed_ratings.items()}
+    diffs = {
+        u: {m: r - sum(rated.values()) / len(rated) for m, r in rated.items()} for u, rated in skewed_ratings.items()
+    }
     pairs = []
     for first, second in itertools.combinations(sorted(diffs), 2):
         common = [(diffs[first][movie], diffs[second][movie]) for movie in diffs[first] if movie in diffs[second]]
@@ -126,10 +133,10 @@ def test_counting_crowds_by_sign_changes_no_census(skewed):
 
 def test_reading_part_of_a_prolific_neighbour_changes_no_recommendation(spark, skewed):
     nearest, movies = neighbours.nearest_users(skewed), spark.range(5, 2000).toDF("movie_id")
-    everything = prediction.predict_contenders(nearest, skewed, movies, 10)
-    contenders = materialize(prediction.predict_contenders(nearest, skewed, movies, 10, prolific=50))
+    everything = prediction.predict_unseen(nearest, skewed, movies, 10)
+    contenders = materialize(prediction.predict_unseen(nearest, skewed, movies, 10, prolific=50))
     assert contenders.count() < everything.count() - 1000
-    assert_same_frames(best_unseen(contenders, skewed, "prediction"), best_unseen(everything, skewed, "prediction"))
+    assert_same_frames(best_picks(contenders, "prediction"), best_picks(everything, "prediction"))
 
 
 def test_a_long_chain_is_one_community(spark):
@@ -142,7 +149,9 @@ def test_a_long_chain_is_one_community(spark):
 
 def test_refreshing_in_steps_and_again_equals_a_full_recomputation(spark, awkward_dir, tmp_path):
     output = jobs.store_similarity(spark, awkward_dir, str(tmp_path / "out")).folder
-    early = write_tables(tmp_path / "early", rating_uploads=[row for row in awkward_tables()["rating_uploads"] if row[0] < 40])
+    early = write_tables(
+        tmp_path / "early", rating_uploads=[row for row in awkward_tables()["rating_uploads"] if row[0] < 40]
+    )
     for folder in (early, awkward_dir, awkward_dir):
         stored = jobs.refresh_similarity(spark, folder, output)
     lines = ratings.parse_uploads(read_table(spark, awkward_dir, "rating_uploads"))
@@ -157,7 +166,9 @@ def test_refreshing_in_steps_and_again_equals_a_full_recomputation(spark, awkwar
 
 def test_merging_out_of_order_and_again_changes_no_rating(spark, awkward_dir, tmp_path):
     output = rating_jobs.store_current_ratings(spark, awkward_dir, str(tmp_path / "out")).folder
-    late = write_tables(tmp_path / "late", rating_uploads=[row for row in awkward_tables()["rating_uploads"] if row[0] > 40])
+    late = write_tables(
+        tmp_path / "late", rating_uploads=[row for row in awkward_tables()["rating_uploads"] if row[0] > 40]
+    )
     for folder in (late, awkward_dir, awkward_dir):
         stored = rating_jobs.merge_uploads(spark, folder, output)
     assert_same_rows(stored.read("current_ratings").drop("line_id").toArrow(), run_sql(awkward_dir, RATINGS_MERGE_SQL))
@@ -169,7 +180,8 @@ def test_every_rating_and_upload_line_is_used_or_quarantined(spark, awkward_dir,
     assert used + means.read("unusable_ratings").count() == len(awkward_tables()["ratings"])
     uploads = rating_jobs.ingest_uploads(spark, awkward_dir, str(tmp_path / "uploads"))
     headers = sum(count for (count,) in rows_of(uploads.read("line_counts").where("status = 'header'"), "line_count"))
-    assert uploads.read("ratings").count() + uploads.read("bad_lines").count() + headers == len(awkward_tables()["rating_uploads"])
+    handled = uploads.read("ratings").count() + uploads.read("bad_lines").count() + headers
+    assert handled == len(awkward_tables()["rating_uploads"])
 
 
 def test_profiles_are_exported_as_json_keyed_by_movie(spark, tmp_path):

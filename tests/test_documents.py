@@ -20,23 +20,27 @@ from tests.comparing import assert_same_rows, final_plan, rows_of, run_sql
 def test_json_is_judged_like_a_strict_parser_does(spark):
     # The cells are valid descriptions that the test corrupts at random.
     chance = random.Random(0)
-    cells = BROKEN_JSON + ODD_JSON + ['{"abstract": "x"},{"end":null}]}', '{"abstract": "x"}],"objects":[{"abstract": "y"}']
+    cells = BROKEN_JSON + ODD_JSON
+    cells += ['{"abstract": "x"},{"end":null}]}', '{"abstract": "x"}],"objects":[{"abstract": "y"}']
     for _ in range(4000):
         cell = chance.choice(ODD_JSON)
         at = chance.randrange(len(cell) + 1)
-        cells.append(cell[:at] + chance.choice([*'{}[],:"\\ 01e.-#\t', "", "true", "null"]) + cell[at + chance.randint(0, 2) :])
+        noise = chance.choice([*'{}[],:"\\ 01e.-#\t', "", "true", "null"])
+        cells.append(cell[:at] + noise + cell[at + chance.randint(0, 2) :])
 
     def expected(cell):
         content = plain_text.json_object(cell)
         if content is None or "abstract" not in content:
             return ["bad_json" if content is None else "no_abstract"]
         abstract = content["abstract"] if isinstance(content["abstract"], str) else None
-        fields = [abstract, plain_text.string_list(content.get("subject")), plain_text.string_list(content.get("starring"))]
+        fields = [abstract, *(plain_text.string_list(content.get(key)) for key in ("subject", "starring"))]
         # Half a surrogate pair cannot be stored as UTF-8.
         return json.loads(json.dumps(fields, ensure_ascii=False).encode(errors="replace"))
 
     movies = spark.createDataFrame([(1, "A", "War")], "movie_id bigint, title string, genres string")
-    content = spark.createDataFrame([(n, 1, cell) for n, cell in enumerate(cells)], "line_no int, movie_id bigint, content_json string")
+    content = spark.createDataFrame(
+        [(n, 1, cell) for n, cell in enumerate(cells)], "line_no int, movie_id bigint, content_json string"
+    )
     for line in documents.screen_lines(movies, content).collect():
         got = [line.reason] if line.reason else [line.abstract, line.subject, line.starring]
         assert got == expected(line.content_json), line.content_json
@@ -46,7 +50,8 @@ def test_every_line_is_a_document_or_quarantined_also_after_a_rerun(spark, awkwa
     for _ in range(2):
         jobs.load_documents(spark, awkward_dir, str(tmp_path))
     stored = Store(spark, tmp_path)
-    assert stored.read("documents").count() + stored.read("rejected_lines").count() == len(awkward_tables()["movie_content"])
+    handled = stored.read("documents").count() + stored.read("rejected_lines").count()
+    assert handled == len(awkward_tables()["movie_content"])
     reasons = {reason for (reason,) in rows_of(stored.read("rejected_lines"), "reason")}
     assert reasons == {"no_id", "unknown_movie", "bad_json", "no_abstract", "replaced"}
     assert "EqualTo(movie_id,2)" in final_plan(stored.read("documents").where("movie_id = 2"))
@@ -107,7 +112,9 @@ def test_a_stopped_bulk_export_resumes_with_one_file_per_batch(spark, awkward_di
     stored = jobs.export_bulk_actions(spark, awkward_dir, str(tmp_path), batch_size=7, batches_per_step=3)
 
     assert stored.paths("batches")[:1] == first_step
-    files = sorted((file for path in stored.paths("batches") for file in Path(path).glob("*/*.txt")), key=lambda f: f.parent.name)
+    files = sorted(
+        (file for path in stored.paths("batches") for file in Path(path).glob("*/*.txt")), key=lambda f: f.parent.name
+    )
     batches = [[json.loads(line) for line in file.read_bytes().splitlines()] for file in files]
     actions = expected_actions(awkward_dir)
     assert batches == [actions[start : start + 7] for start in range(0, len(actions), 7)]
@@ -119,5 +126,7 @@ def test_foreign_csv_files_are_renamed_typed_and_numbered(spark, tmp_path):
     (tmp_path / "in/b.csv").write_text("user,movie_id,rating,time\n3,1,5,\n4,1,2,1970-01-01T00:00:07Z\n")
     (tmp_path / "in/a.csv").write_text("user,movie_id,rating,time\n2,1,4.5,60\nx,1,3,\n")
     import_csv(spark, str(tmp_path / "in"), "ratings", str(tmp_path), rename=["user=user_id", "time=rated_at"])
-    table = read_table(spark, str(tmp_path), "ratings").selectExpr("line_no", "user_id", "rating", "unix_seconds(rated_at) AS at")
+    table = read_table(spark, str(tmp_path), "ratings").selectExpr(
+        "line_no", "user_id", "rating", "unix_seconds(rated_at) AS at"
+    )
     assert rows_of(table) == [(1, 2, "4.5", 60), (2, None, "3", None), (3, 3, "5", None), (4, 4, "2", 7)]

@@ -17,7 +17,7 @@ from tests.comparing import rows_of, run_sql
 
 RELATED_PAIRS = f"""
 WITH {text_sql.ABSTRACTS},
-raw AS (SELECT movie_id, term, (1 + ln(term_freq)) * log10(doc_count / doc_freq) AS w FROM postings WHERE doc_freq < doc_count),
+raw AS (SELECT *, (1 + ln(term_freq)) * log10(doc_count / doc_freq) AS w FROM postings WHERE doc_freq < doc_count),
 unit AS (SELECT movie_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY movie_id)) AS w FROM raw)
 SELECT a.movie_id, b.movie_id AS other_id, sum(a.w * b.w) AS cosine FROM unit a JOIN unit b USING (term)
 WHERE a.movie_id < b.movie_id GROUP BY ALL HAVING round(cosine, 6) >= 0.3"""
@@ -33,7 +33,8 @@ def sql_rows(folder, sql):
 
 
 def test_vocabulary_sizes(spark, folder):
-    counts = "SELECT coalesce(field_name, 'all'), count(*), count(DISTINCT term) FROM tokens GROUP BY ROLLUP (field_name)"
+    counts = """
+        SELECT coalesce(field_name, 'all'), count(*), count(DISTINCT term) FROM tokens GROUP BY ROLLUP (field_name)"""
     exact = sorted(sql_rows(folder, f"WITH {text_sql.indexed(text_sql.ALL_FIELDS)} {counts}"))
     expected = [(field, tokens, pytest.approx(terms, rel=0.03, abs=2)) for field, tokens, terms in exact]
     assert rows_of(text.approx_vocabulary_size(spark, folder)) == expected
@@ -44,7 +45,8 @@ def assert_frequent_terms(reported, counts):
     assert {term for term, count in counts.items() if count >= 0.001 * total} <= {row[0] for row in reported}
     assert len({row[0] for row in reported}) == len(reported)
     for term, occurrences, token_count in reported:
-        assert token_count == total and counts[term] >= 0.0009 * total and abs(occurrences - counts[term]) <= 0.0001 * total
+        assert token_count == total and counts[term] >= 0.0009 * total
+        assert abs(occurrences - counts[term]) <= 0.0001 * total
 
 
 def test_frequent_terms(spark, folder):
@@ -62,7 +64,8 @@ def test_rating_count_quantiles(spark, folder):
     rows = rows_of(ratings.approx_popularity_quantiles(spark, folder))
     assert [row[:2] for row in rows] == list(itertools.product(["movie", "user"], [25, 50, 75, 90, 99]))
     for entity, percent, size, value in rows:
-        counts = [n for (n,) in sql_rows(folder, f"SELECT count(*) FROM ratings WHERE {entity}_id NOTNULL GROUP BY {entity}_id")]
+        per_id = f"SELECT count(*) FROM ratings WHERE {entity}_id NOTNULL GROUP BY {entity}_id"
+        counts = [count for (count,) in sql_rows(folder, per_id)]
         assert size == len(counts) and value in counts
         assert sum(count <= value for count in counts) >= (percent / 100 - 0.005) * size
         assert sum(count < value for count in counts) <= (percent / 100 + 0.005) * size
@@ -71,7 +74,8 @@ def test_rating_count_quantiles(spark, folder):
 def test_audiences(spark, folder):
     counts = """
         SELECT movie_id, period_name, count(DISTINCT user_id) FROM result_clicks, periods
-        WHERE movie_id NOTNULL AND user_id NOTNULL AND (period_name = 'all' OR clicked_at BETWEEN start AND now) GROUP BY ALL"""
+        WHERE movie_id NOTNULL AND user_id NOTNULL AND (period_name = 'all' OR clicked_at BETWEEN start AND now)
+        GROUP BY ALL"""
     exact = sorted(sql_rows(folder, f"WITH {importance_sql.SIGNALS} {counts}"))
     expected = [(movie, period, pytest.approx(users, rel=0.05, abs=1)) for movie, period, users in exact]
     assert rows_of(importance.approx_movie_audience(spark, folder)) == expected
@@ -83,7 +87,8 @@ def assert_good_neighbours(folder, found):
     last = {row[0]: row[-1] for row in exact}
     rows = rows_of(found, "user_id", "neighbour_id", "common_movies", "similarity")
     for user, neighbour, common, value in rows:
-        assert common >= 5 and value > 0 and (common, value) == pytest.approx(true[frozenset((user, neighbour))], abs=2e-10)
+        assert common >= 5 and value > 0
+        assert (common, value) == pytest.approx(true[frozenset((user, neighbour))], abs=2e-10)
     assert sum(value >= last[user] - 2e-10 for user, _, _, value in rows) >= 0.8 * len(exact)
 
 

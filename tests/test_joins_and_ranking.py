@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.functions.core import fixed_point, literal
-from reelwise.operators.joins import join_skewed, join_sliced, latest_by_key
+from reelwise.operators.joins import MAX_LOCAL_LOAD, join_skewed, join_sliced, latest_by_key, sum_user_lists
 from reelwise.operators.ranking import first_unseen, number_rows, top_k
 from tests.comparing import final_plan, rows_of, settings
 
@@ -20,13 +20,19 @@ SMALL_PARTITIONS = {
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have the key 0."""
-    return spark.range(0, 30_000, numPartitions=6).selectExpr("xxhash64(id) AS item", "if(id % 3 = 0, 0, id % 1000) AS key")
+    return spark.range(0, 30_000, numPartitions=6).selectExpr(
+        "xxhash64(id) AS item", "if(id % 3 = 0, 0, id % 1000) AS key"
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_skewed_join_gives_the_rows_of_a_plain_join(spark, how):
-    rows = spark.createDataFrame([(1, "a", 1), (1, None, 2), (None, "a", 3), (0, "", 4), (2, "b", 5)], "x int, y string, n int")
-    lookup = spark.createDataFrame([(1, "a", 6), (1, "a", 7), (1, None, 8), (None, None, 9), (3, "c", 0)], "x int, y string, m int")
+    rows = spark.createDataFrame(
+        [(1, "a", 1), (1, None, 2), (None, "a", 3), (0, "", 4), (2, "b", 5)], "x int, y string, n int"
+    )
+    lookup = spark.createDataFrame(
+        [(1, "a", 6), (1, "a", 7), (1, None, 8), (None, None, 9), (3, "c", 0)], "x int, y string, m int"
+    )
     assert rows_of(join_skewed(rows, lookup, ["x", "y"], how)) == rows_of(rows.join(lookup, ["x", "y"], how))
 
 
@@ -48,6 +54,14 @@ def test_a_long_list_is_joined_by_many_tasks(spark, skewed):
     assert max(per_task) < sum(per_task) / 8
 
 
+def test_light_and_heavy_users_are_summed_alike(spark):
+    lists = [[("a", 1), ("b", 2)], [("a", 4)], []]
+    rows = [(user, load, entries) for user, load in enumerate([3, MAX_LOCAL_LOAD + 1]) for entries in lists]
+    frame = spark.createDataFrame(rows, "user_id int, load int, entries array<struct<item: string, value: int>>")
+    totals = sum_user_lists(frame, "item", "sum(value) AS total")
+    assert rows_of(totals) == [(0, "a", 5), (0, "b", 2), (1, "a", 5), (1, "b", 2)]
+
+
 def test_top_k_cuts_each_group_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in final_plan(top_k(skewed, ["key"], "item", 3, "rank"))
 
@@ -55,7 +69,9 @@ def test_top_k_cuts_each_group_before_the_shuffle(skewed):
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_numbering_over_many_ranges_equals_a_window(spark, skewed, group):
     window = "PARTITION BY key" if group else ""
-    expected = skewed.selectExpr("*", f"row_number() OVER ({window} ORDER BY item) AS n", f"count(*) OVER ({window}) AS size")
+    expected = skewed.selectExpr(
+        "*", f"row_number() OVER ({window} ORDER BY item) AS n", f"count(*) OVER ({window}) AS size"
+    )
     with settings(spark, SMALL_PARTITIONS):
         assert rows_of(number_rows(skewed, ["item"], "n", group, "size")) == rows_of(expected)
 

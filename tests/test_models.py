@@ -43,13 +43,17 @@ def test_factors_beat_the_user_mean_on_held_out_ratings(spark, medium_dir, tmp_p
 
 
 def test_held_out_values_do_not_reach_the_model(spark, awkward_dir, tmp_path):
-    held_out = run_sql(awkward_dir, f"WITH {HOLDOUT} SELECT held.*, average AS baseline FROM held JOIN users USING (user_id)")
+    held_out = run_sql(
+        awkward_dir, f"WITH {HOLDOUT} SELECT held.*, average AS baseline FROM held JOIN users USING (user_id)"
+    )
     predicted = models.factor_rating_model(spark, awkward_dir)
     assert_same_rows(predicted.drop("prediction").toArrow(), held_out.drop_columns("line_no"))
     lines = set(held_out["line_no"].to_pylist())
     changed = [(*row[:3], "9" if row[0] in lines else row[3], row[4]) for row in awkward_tables()["ratings"]]
     again = models.factor_rating_model(spark, write_tables(tmp_path, ratings=changed))
-    before, after = ([row[2] for row in rows_of(frame, "user_id", "movie_id", "prediction")] for frame in (predicted, again))
+    before, after = (
+        [row[2] for row in rows_of(frame, "user_id", "movie_id", "prediction")] for frame in (predicted, again)
+    )
     assert all(map(math.isfinite, before)) and after == pytest.approx(before, abs=1e-5)
 
 
@@ -69,7 +73,8 @@ def test_pruned_factor_recommendations_equal_scoring_every_movie(spark):
     picks = factors.recommend(model, spark.range(500).toDF("movie_id"), rated)
     scores = movies[:, 0] + users[:, 1:] @ movies[:, 1:].T
     best = [[m for m in np.argsort(-scores[user], kind="stable") if not seen[user, m]][:10] for user in range(60)]
-    assert rows_of(picks, "user_id", "pick_rank", "movie_id") == [(u, *pick) for u in range(60) for pick in enumerate(best[u], 1)]
+    expected = [(user, *pick) for user in range(60) for pick in enumerate(best[user], 1)]
+    assert rows_of(picks, "user_id", "pick_rank", "movie_id") == expected
 
 
 def test_every_rater_gets_unseen_catalogue_movies(spark, awkward_dir):
@@ -89,7 +94,8 @@ def test_genres_of_held_out_movies_are_mostly_right(spark, medium_dir, tmp_path)
 
 
 def test_a_genre_follows_from_the_abstract_alone(spark, tmp_path):
-    films = {n: ("War", "tanks trenches") for n in (1, 2, 3, 4, 6, 7)} | {n: ("Love", "kisses") for n in (8, 9, 11, 12, 13)}
+    films = dict.fromkeys([1, 2, 3, 4, 6, 7], ("War", "tanks trenches"))
+    films |= dict.fromkeys([8, 9, 11, 12, 13], ("Love", "kisses"))
     films |= {5: ("Secret", "a kiss"), 14: (None, "a kiss"), 16: ("|", "unheard words"), 10: ("War", "the of")}
     movies = [(movie_id, "", genres) for movie_id, (genres, _) in films.items()]
     content = numbered((movie_id, json.dumps({"abstract": text})) for movie_id, (_, text) in films.items())
@@ -124,8 +130,12 @@ def test_click_model_recovers_the_exponents_that_made_the_clicks(spark):
         text_score, importance, paid_class = chance.uniform(1, 9, 40), chance.random(40), chance.integers(0, 4, 40)
         appeal = text_score**2 * (0.001 + importance) ** 0.5
         train, test = chance.multinomial(500, appeal / appeal.sum(), 2)
-        rows += [(search_id, *row) for row in zip(*(a.tolist() for a in (text_score, importance, paid_class, train, test)))]
-    examples = materialize(spark.createDataFrame(rows, ["search_id", *click_ranking.FEATURES, "train_clicks", "test_clicks"]))
+        rows += [
+            (search_id, *row) for row in zip(*(a.tolist() for a in (text_score, importance, paid_class, train, test)))
+        ]
+    examples = materialize(
+        spark.createDataFrame(rows, ["search_id", *click_ranking.FEATURES, "train_clicks", "test_clicks"])
+    )
     exponents = click_ranking.fit_exponents(examples)
     assert exponents == pytest.approx({"text_score": 2, "importance": 0.5, "paid_class": 0}, abs=0.1)
     losses = click_ranking.held_out_loss(examples, plain=click_ranking.TEXT_ONLY, learned=exponents).first()
@@ -140,5 +150,6 @@ def test_the_learned_ranking_predicts_later_clicks_better_than_text_alone(spark,
 def test_the_learned_ranking_fills_each_page_with_hits(spark, awkward_dir):
     hits = run_sql(awkward_dir, f"WITH {HITS} SELECT search_id, hit_rank, movie_id FROM hits").to_pylist()
     ranked = models.learned_search_ranking(spark, awkward_dir)
-    assert rows_of(ranked, "search_id", "hit_rank") == sorted((h["search_id"], h["hit_rank"]) for h in hits if h["hit_rank"] <= 10)
+    first_pages = sorted((hit["search_id"], hit["hit_rank"]) for hit in hits if hit["hit_rank"] <= 10)
+    assert rows_of(ranked, "search_id", "hit_rank") == first_pages
     assert set(rows_of(ranked, "search_id", "movie_id")) <= {(hit["search_id"], hit["movie_id"]) for hit in hits}

@@ -14,7 +14,7 @@ from tests.comparing import assert_same_frames, final_plan, rows_of, settings
 @pytest.fixture(scope="module")
 def tiny_index(spark):
     documents = spark.createDataFrame([(1, "x x y"), (2, "x z"), (3, "z")], "movie_id bigint, text string")
-    return build_index(documents, {"text": analysis.WHITESPACE})
+    return build_index(documents, {"text": analysis.WHITESPACE}, positions=True)
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +54,7 @@ def test_few_query_terms_are_pushed_into_the_scan(spark, index_dir):
     index = indexing.open_index(Store(spark, index_dir).snapshot())
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(search.match_hits(index, searches(spark, "abstract", "Stars and ponies")))
-    assert plan.count("In(term, [poni,star])") == 2
+    assert "In(term, [poni,star])" in plan
     assert "positions:array" not in plan
 
 
@@ -62,7 +62,9 @@ def test_sharing_hot_terms_changes_no_similar_document(spark):
     chance = random.Random(0)
     common, rare = [f"c{n}" for n in range(9)], [f"r{n}" for n in range(60)]
     texts = [" ".join(common[:7])] * 60 + [" ".join(common[:7] + [chance.choice(rare)]) for _ in range(40)]
-    texts += [" ".join(chance.choices(common, k=chance.randint(1, 7)) + chance.sample(rare, chance.randint(0, 6))) for _ in range(150)]
+    for _ in range(150):
+        words = chance.choices(common, k=chance.randint(1, 7)) + chance.sample(rare, chance.randint(0, 6))
+        texts.append(" ".join(words))
     rows = [(number, text, chance.sample(rare[:40], 2)) for number, text in enumerate(chance.sample(texts, len(texts)))]
     documents = spark.createDataFrame(rows, "movie_id bigint, text string, cast array<string>")
     index = build_index(documents, {"text": analysis.WHITESPACE, "cast": analysis.EXACT})
@@ -87,7 +89,8 @@ def test_an_updated_index_equals_a_fresh_one_also_when_updated_twice(spark, awkw
     assert indexing.apply_updates(spark, awkward_dir, str(tmp_path)).read("term_changes").count()
     stored = indexing.apply_updates(spark, awkward_dir, str(tmp_path))
     assert stored.read("term_changes").isEmpty()
-    updated, fresh = indexing.open_index(stored), build_index(stored.read("documents"), analysis.FULL_MAPPING)
+    updated = indexing.open_index(stored)
+    fresh = build_index(stored.read("documents"), analysis.FULL_MAPPING, positions=True)
     assert_same_frames(updated.postings, fresh.postings)
     assert_same_frames(updated.terms, fresh.terms)
     assert updated.fields == fresh.fields

@@ -15,10 +15,13 @@ from tests.comparing import assert_same_frames, rows_of
 
 def test_csv_round_trip_changes_no_value(spark, tmp_path):
     chance = random.Random(0)
-    parts = [*',"\\ \t\n\r#;\0﻿ é🙂', "\r\n", '""', "null", "\\N"]
-    texts = [None, "", *parts, "x" * 100_000] + ["".join(chance.choices(parts, k=chance.randint(1, 6))) for _ in range(2000)]
+    parts = [*',"\\ \t\n\r#;\0\ufeff\u2028é🙂', "\r\n", '""', "null", "\\N"]
+    texts = [None, "", *parts, "x" * 100_000]
+    texts += ["".join(chance.choices(parts, k=chance.randint(1, 6))) for _ in range(2000)]
     moment = datetime(2024, 3, 10, 10, 0, 0, 123456, UTC)
-    rows = [(number, text, chance.choice([None, moment]), chance.choice(texts[:20])) for number, text in enumerate(texts)]
+    rows = [
+        (number, text, chance.choice([None, moment]), chance.choice(texts[:20])) for number, text in enumerate(texts)
+    ]
     frame = spark.createDataFrame(rows, "id bigint, middle string, at timestamp, last string")
     write_csv(frame, str(tmp_path / "copy"))
     assert_same_frames(read_csv(spark, str(tmp_path / "copy"), frame.schema), frame)
@@ -26,7 +29,7 @@ def test_csv_round_trip_changes_no_value(spark, tmp_path):
 
 def test_csv_columns_are_found_by_name_in_a_foreign_file(spark, tmp_path):
     path = tmp_path / "movies.csv"
-    path.write_bytes('﻿genres,year,movie_id,title\r\nWar,1999,7,"A, B"\r\n,2000,x,C\r\n'.encode())
+    path.write_bytes('\ufeffgenres,year,movie_id,title\r\nWar,1999,7,"A, B"\r\n,2000,x,C\r\n'.encode())
     assert rows_of(read_table(spark, str(tmp_path), "movies")) == [(None, "C", None), (7, "A, B", "War")]
     assert rows_of(read_csv(spark, str(path), multi_line=False), "year", "movie_id") == [("1999", "7"), ("2000", "x")]
 
