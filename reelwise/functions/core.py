@@ -55,3 +55,8 @@ def fixed_point(value: str, decimals: int) -> str:
 def rescaled(value: str, low: str, high: str) -> str:
     """The value on a scale from 0 at ``low`` to 1 at ``high``; 0 when the two are equal."""
     return f"coalesce(try_divide({value} - {low}, {high} - {low}), 0D)"
+
+
+def fingerprint(value: str) -> str:
+    """A 128-bit hash of a value of any type, wide enough to stand for the value among trillions."""
+    return f"concat(string(xxhash64(0, {value})), '/', string(xxhash64(1, {value})))"

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators import documents
-from reelwise.operators.audit import audit_references
+from reelwise.operators.audit import audit_ids
 from reelwise.operators.joins import latest_by_key
 from reelwise.session import cached, in_parallel
 from reelwise.sources.store import Draft, Snapshot, Store
 from reelwise.sources.tables import read_table, read_tables
 
 
-def _screened_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    return documents.screen_lines(*read_tables(spark, input_dir, "movies", "movie_content"))
+def _movies_and_lines(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    movies, content = read_tables(spark, input_dir, "movies", "movie_content")
+    return movies, documents.parse_lines(content)
 
 
 def _as_collection(loaded: DataFrame) -> DataFrame:
@@ -22,22 +23,23 @@ def _as_collection(loaded: DataFrame) -> DataFrame:
 
 def source_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """The documents that the catalogue and the descriptions in a folder give, without storing them."""
-    return documents.assemble_documents(*read_tables(spark, input_dir, "movies", "movie_content"))
+    return documents.winning_documents(*_movies_and_lines(spark, input_dir))
 
 
 def write_documents(draft: Draft, input_dir: str, quarantine: bool) -> DataFrame:
     """Write the table "documents" and, if asked, the table "rejected_lines". Returns the stored documents."""
     if not quarantine:
         return draft.write("documents", _as_collection(source_documents(draft.spark, input_dir)))
-    with cached(_screened_lines(draft.spark, input_dir)) as lines:
-        collection = _as_collection(documents.winning_documents(lines))
-        return draft.write_all(documents=collection, rejected_lines=documents.rejected_lines(lines))[0]
+    movies, lines = _movies_and_lines(draft.spark, input_dir)
+    with cached(lines):
+        collection = _as_collection(documents.winning_documents(movies, lines))
+        return draft.write_all(documents=collection, rejected_lines=documents.rejected_lines(movies, lines))[0]
 
 
 def write_updates(draft: Draft, updates: DataFrame) -> DataFrame:
     """Upsert the updates that were not applied before into the table "documents". Returns the changed documents."""
-    with cached(documents.screen_updates(updates)) as screened:
-        fresh = documents.accepted(screened)
+    with cached(documents.parse_updates(updates)) as parsed:
+        fresh = documents.accepted(parsed)
         if "applied_updates" in draft:
             fresh = fresh.join(draft.read("applied_updates"), "update_no", "left_anti")
         changed = documents.updated_documents(draft.read("documents"), fresh)
@@ -45,7 +47,7 @@ def write_updates(draft: Draft, updates: DataFrame) -> DataFrame:
             draft.spark,
             lambda: draft.upsert("documents", changed, ["movie_id"]),
             lambda: draft.append("applied_updates", fresh.select("update_no").distinct()),
-            lambda: draft.upsert("rejected_updates", documents.rejected_updates(screened), ["update_no"]),
+            lambda: draft.upsert("rejected_updates", documents.rejected_updates(parsed), ["update_no"]),
         )[0]
 
 
@@ -58,16 +60,20 @@ def load_documents(spark: SparkSession, input_dir: str, output_dir: str, quarant
 
 def load_first_documents(spark: SparkSession, input_dir: str, output_dir: str, count: int = 5) -> Snapshot:
     """Try a load on the first few accepted lines, and keep a progress message for each."""
+    lines = documents.accepted_lines(*_movies_and_lines(spark, input_dir))
     with Store(spark, output_dir).replace() as draft:
-        lines = draft.write("progress", documents.first_lines(_screened_lines(spark, input_dir), count))
+        lines = draft.write("progress", documents.first_lines(lines, count))
         draft.write("documents", _as_collection(latest_by_key(lines, ["movie_id"], "line_no")))
     return draft
 
 
 def report_rejected_lines(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
-    """Quarantine the description lines that a load would not turn into documents, and count them per reason."""
-    with Store(spark, output_dir).replace() as draft, cached(_screened_lines(spark, input_dir)) as lines:
-        rejected = draft.write("rejected_lines", documents.rejected_lines(lines))
+    """Quarantine, with their raw content, the description lines that give no document, and count them per reason."""
+    movies, content = read_tables(spark, input_dir, "movies", "movie_content")
+    verdicts = documents.parse_lines(content).select("line_no", "movie_id", "reason")
+    with Store(spark, output_dir).replace() as draft, cached(verdicts):
+        rejected = documents.rejected_lines(movies, verdicts).join(content.drop("movie_id"), "line_no")
+        rejected = draft.write("rejected_lines", rejected)
         draft.write("reason_counts", rejected.groupBy("reason").agg(F.expr("count(*) AS line_count")))
     return draft
 
@@ -88,10 +94,11 @@ def export_bulk_actions(
     request = {"input_dir": input_dir, "batch_size": batch_size}
     progress = store.snapshot().properties
     if progress.get("request") != request or progress["batches_written"] == progress["batches"]:
-        with store.replace() as draft, cached(_screened_lines(spark, input_dir)) as lines:
+        movies, lines = _movies_and_lines(spark, input_dir)
+        with store.replace() as draft, cached(lines):
             actions, _ = draft.write_all(
-                actions=documents.bulk_actions(documents.accepted(lines), "movies", "movie", batch_size),
-                skipped_lines=lines.where("reason IS NOT NULL").select("line_no", "movie_id", "reason", "content_json"),
+                actions=documents.bulk_actions(documents.accepted_lines(movies, lines), "movies", "movie", batch_size),
+                skipped_lines=documents.rejected_lines(movies, lines).where("reason != 'replaced'"),
             )
             draft.properties.update(request=request, batches=-(-actions.count() // batch_size), batches_written=0)
         progress = draft.properties
@@ -106,15 +113,15 @@ def export_bulk_actions(
 
 
 def audit_sources(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
-    """Report missing ids, repeated ids and broken references among the four source tables."""
+    """Report missing, repeated and unmatched ids among the four source tables."""
     names = ("movies", "movie_content", "ratings", "user_profiles")
     movies, content, ratings, profiles = read_tables(spark, input_dir, *names)
-    by_movie = audit_references(
+    by_movie = audit_ids(
         "movie_id",
         {"movies": movies, "movie_content": content, "ratings": ratings},
         [("movies", "movie_content"), ("movie_content", "movies"), ("ratings", "movies")],
     )
-    by_user = audit_references(
+    by_user = audit_ids(
         "user_id",
         {"ratings": ratings, "user_profiles": profiles},
         [("ratings", "user_profiles"), ("user_profiles", "ratings")],

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators import ratings
 from reelwise.operators.ratings import RATING_KEY
+from reelwise.sources.scratch import materialize
 from reelwise.sources.store import Snapshot, Store
 from reelwise.sources.tables import read_table
 
@@ -64,9 +65,11 @@ def store_current_ratings(spark: SparkSession, input_dir: str, output_dir: str)
 def merge_uploads(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
     """Upsert uploaded ratings into the stored current ratings. The last line wins, however often it is merged."""
     lines = ratings.parse_uploads(read_table(spark, input_dir, "rating_uploads"))
-    uploads = ratings.current_ratings(ratings.uploaded_ratings(lines))
+    uploads = materialize(ratings.current_ratings(ratings.uploaded_ratings(lines)))
     with Store(spark, output_dir).update() as draft:
         stored = draft.read("current_ratings").select(*RATING_KEY, "outcome", "line_id")
+        # A small upload is broadcast here, so that the stored table is not shuffled for the outer join.
+        stored = stored.join(uploads, RATING_KEY, "left_semi")
         newer = uploads.join(stored, RATING_KEY, "left").where("line_id IS NULL OR line_id < line_no")
         outcome = "if(outcome IN ('kept', 'replaced'), 'replaced', 'inserted') AS outcome"
         changes = newer.selectExpr(*RATING_KEY, "rating", "rated_at", outcome, "line_no AS line_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from reelwise.functions.core import exprs, literal
 
 
-def audit_references(column: str, tables: dict[str, DataFrame], checks: Sequence[tuple[str, str]]) -> DataFrame:
+def audit_ids(column: str, tables: dict[str, DataFrame], checks: Sequence[tuple[str, str]]) -> DataFrame:
     """For each (table, counterpart), count the column's rows, nulls, ids, and those that the counterpart lacks.
 
     All tables are counted per id in one aggregation, so no join is needed and a frequent id is one row per task.

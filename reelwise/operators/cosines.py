@@ -102,20 +102,25 @@ def likely_cosine_pairs(cells: DataFrame, min_common: int, crowd_size: int = CRO
     )
     promising = f"meetings >= {min_common // 2} AND common + least(left_crowds, right_crowds) >= {min_common}"
     candidates = materialize(pair_sums(meeting, plan_tiling(meeting), "crowds").where(promising))
+    may_share_crowds = "least(left_crowds, right_crowds) > 0"
+    completed = _add_shared_crowds(candidates.where(may_share_crowds), sized.where("rooms IS NOT NULL"))
+    sums = completed.union(candidates.where(f"NOT {may_share_crowds}").select(*completed.columns))
+    return sums.where(f"common >= {min_common}").selectExpr(*IN_ORDER, "common", _COSINE)
+
 
-    # The member who is in fewer crowds leads the search for the crowds that both are in.
+def _add_shared_crowds(pairs: DataFrame, crowded_cells: DataFrame) -> DataFrame:
+    """Complete each pair's sums. The member who is in fewer crowds leads the search for those that both are in."""
     pair, left_leads = ["left_member", "right_member"], "left_crowds <= right_crowds"
-    crowded = sized.where("rooms IS NOT NULL").select("member", "context", "value")
-    leads = candidates.selectExpr(
+    leads = pairs.selectExpr(
         *pair,
         f"if({left_leads}, left_member, right_member) AS member",
         f"if({left_leads}, right_member, left_member) AS other",
     )
+    crowded = crowded_cells.select("member", "context", "value")
     others = crowded.toDF("other", "context", "match")
     shared = join_skewed(join_skewed(leads, crowded, "member"), others, ["other", "context"])
     values = {"x": "if(member = left_member, value, match)", "y": "if(member = left_member, match, value)"}
     products = shared.selectExpr(*pair, "1L", *(product.format(**values) for product in PRODUCTS.values()))
     totals = ["common", *PRODUCTS]
-    sums = candidates.select(*pair, *totals).union(products).groupBy(*pair)
-    sums = sums.agg(*exprs(*(f"sum({total}) AS {total}" for total in totals)))
-    return sums.where(f"common >= {min_common}").selectExpr(*IN_ORDER, "common", _COSINE)
+    sums = pairs.select(*pair, *totals).union(products).groupBy(*pair)
+    return sums.agg(*exprs(*(f"sum({total}) AS {total}" for total in totals)))

@@ -36,54 +36,50 @@ def _parse_content(rows: DataFrame) -> DataFrame:
     )
 
 
-def screen_lines(movies: DataFrame, content: DataFrame) -> DataFrame:
-    """Every description line with its document fields. ``reason`` is null for the lines that are accepted."""
-    known = catalogue(movies).selectExpr("*", "true AS is_known")
-    return join_skewed(_parse_content(content), known, "movie_id", "left").selectExpr(
-        "line_no",
-        *DOCUMENT_COLUMNS,
-        "content_json",
-        "if(is_known OR movie_id IS NULL, reason, 'unknown_movie') AS reason",
-    )
+def parse_lines(content: DataFrame) -> DataFrame:
+    """Every description line with the fields it holds, or the ``reason`` why no catalogue could accept it."""
+    return _parse_content(content).drop("content_json")
 
 
-def accepted(screened: DataFrame) -> DataFrame:
-    """The screened lines or updates that can become documents."""
-    return screened.where("reason IS NULL").drop("reason", "content_json")
+def accepted(parsed: DataFrame) -> DataFrame:
+    """The parsed lines or updates against which there is no reason."""
+    return parsed.where("reason IS NULL").drop("reason", "content_json")
 
 
-def winning_documents(lines: DataFrame) -> DataFrame:
-    """One document per movie from screened lines: its last accepted line, whole."""
-    return latest_by_key(accepted(lines), ["movie_id"], "line_no").select(*DOCUMENT_COLUMNS)
+def accepted_lines(movies: DataFrame, lines: DataFrame) -> DataFrame:
+    """The sound parsed lines of catalogue movies, each as a whole document, also if a later line replaces it."""
+    return join_skewed(accepted(lines), catalogue(movies), "movie_id").select("line_no", *DOCUMENT_COLUMNS)
 
 
-def assemble_documents(movies: DataFrame, content: DataFrame) -> DataFrame:
-    """The same documents with one shuffle of the text fewer, for callers that need no account of the other lines."""
-    latest = latest_by_key(accepted(_parse_content(content)), ["movie_id"], "line_no")
+def winning_documents(movies: DataFrame, lines: DataFrame) -> DataFrame:
+    """One document per catalogue movie from the parsed lines: its last sound line, whole."""
+    latest = latest_by_key(accepted(lines), ["movie_id"], "line_no")
     return latest.join(catalogue(movies), "movie_id").select(*DOCUMENT_COLUMNS)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The screened lines that gave no document, with their raw content and the reason."""
+def rejected_lines(movies: DataFrame, lines: DataFrame) -> DataFrame:
+    """(line_no, movie_id, reason) for each parsed line that gives no document."""
     winners = accepted(lines).groupBy("movie_id").agg(*exprs("max(line_no) AS winner"))
-    losers = join_skewed(lines, winners, "movie_id", "left").where("NOT line_no <=> winner")
-    return losers.selectExpr("line_no", "movie_id", "coalesce(reason, 'replaced') AS reason", "content_json")
+    known = movies.selectExpr("movie_id", "true AS is_known").join(winners, "movie_id", "left")
+    reason = "if(is_known OR movie_id IS NULL, nvl(reason, 'replaced'), 'unknown_movie') AS reason"
+    losers = join_skewed(lines, known, "movie_id", "left").where("NOT line_no <=> winner")
+    return losers.selectExpr("line_no", "movie_id", reason)
 
 
 def first_lines(lines: DataFrame, count: int) -> DataFrame:
-    """The first accepted lines, each with a progress message."""
-    first = accepted(lines).orderBy("line_no").limit(count)
+    """The first of the accepted lines, each with a progress message."""
+    first = lines.orderBy("line_no").limit(count)
     return first.selectExpr("*", "format_string('Loading movie %d:%s', movie_id, coalesce(title, '')) AS message")
 
 
-def screen_updates(updates: DataFrame) -> DataFrame:
+def parse_updates(updates: DataFrame) -> DataFrame:
     """Every update with its document fields. ``reason`` is null for the updates that are accepted."""
     return _parse_content(updates.selectExpr("update_no", "movie_id", "title", _GENRES, "content_json"))
 
 
-def rejected_updates(screened: DataFrame) -> DataFrame:
+def rejected_updates(parsed: DataFrame) -> DataFrame:
     """Each rejected update once, with its raw content and the reason. Works on streams too."""
-    rejected = screened.where("reason IS NOT NULL").select("update_no", "movie_id", "reason", "content_json")
+    rejected = parsed.where("reason IS NOT NULL").select("update_no", "movie_id", "reason", "content_json")
     return rejected.dropDuplicates(["update_no"])
 
 

@@ -120,11 +120,11 @@ def search_clicks(clicks: DataFrame) -> DataFrame:
 
 
 def click_ranks(searches: DataFrame, hits: DataFrame, clicks: DataFrame, page_size: int = 10) -> DataFrame:
-    """Judge a ranking by how high the clicked movies stand among all ``hits`` of each search."""
+    """Measure a ranking by how high the clicked movies stand among all ``hits`` of each search."""
     order = [f"0D - {rounded('score', 6)}", "movie_id"]
     ranks = number_rows(hits.select("search_id", "movie_id", "score"), order, "hit_rank", group=["search_id"])
-    judged = search_clicks(clicks).join(ranks, ["search_id", "movie_id"], "left").groupBy("search_id")
-    judged = judged.agg(
+    ranked = search_clicks(clicks).join(ranks, ["search_id", "movie_id"], "left").groupBy("search_id")
+    ranked = ranked.agg(
         *exprs(
             "sum(clicks) AS click_count",
             "sum(clicks) FILTER (WHERE hit_rank IS NOT NULL) AS hit_clicks",
@@ -132,5 +132,5 @@ def click_ranks(searches: DataFrame, hits: DataFrame, clicks: DataFrame, page_si
             "coalesce(sum(clicks / hit_rank), 0) / sum(clicks) AS mean_reciprocal_rank",
         )
     )
-    report = searches.select("search_id").join(judged, "search_id", "left")
+    report = searches.select("search_id").join(ranked, "search_id", "left")
     return report.fillna(0, ["click_count", "hit_clicks", "top_clicks"])

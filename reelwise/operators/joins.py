@@ -42,7 +42,7 @@ def join_sliced(askers: DataFrame, lists: DataFrame, on: Sequence[str], item: st
     """Join each asker to all rows of a list that may be very long, without one task producing all of those rows.
 
     Both sides carry the ``list_size``. A long list is cut into slices by ``item``, and its askers go to every slice.
-    Adaptive execution cannot do this, because it judges a partition by its input and not by its output.
+    Adaptive execution cannot do this, because it measures a partition by its input and not by its output.
     """
     slices = f"ceil(list_size / {slice_size})"
     keys, tasks = [*on, "_slice"], task_count(askers.sparkSession)

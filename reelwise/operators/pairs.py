@@ -28,10 +28,11 @@ IN_ORDER = ("least(left_member, right_member) AS first", "greatest(left_member,
 # So many of the largest contexts are known by name. Any other holds under a thousandth of the products.
 _MAX_NAMED_CROWDS = 1000
 # A tile is one task. Small ones keep their hash tables in the processor's cache, so they grow only once every core
-# has several.
+# has several, and they grow large enough to spill only once every core has very many.
 _FEW_PRODUCTS_PER_TILE = 200_000
-_MOST_PRODUCTS_PER_TILE = 2_000_000
+_MANY_PRODUCTS_PER_TILE = 2_000_000
 _SMALL_TILES_PER_CORE = 4
+_MOST_TILES_PER_CORE = 100
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,12 @@ def _focus(cells: DataFrame) -> str:
     return "in_focus" if "in_focus" in cells.columns else "true"
 
 
+def _tile_count(products: float, cores: int) -> float:
+    small_tiles = min(products / _FEW_PRODUCTS_PER_TILE, _SMALL_TILES_PER_CORE * cores)
+    large_tiles = min(products / _MANY_PRODUCTS_PER_TILE, _MOST_TILES_PER_CORE * cores)
+    return max(1, small_tiles, large_tiles)
+
+
 def plan_tiling(cells: DataFrame, crowd_size: int = CROWD_SIZE, skipped_crowds: int = 0) -> Tiling:
     """Size the tiles from the number of members per context, leaving out the largest ``skipped_crowds``."""
     sizes = cells.groupBy("context").agg(*exprs("double(count(*)) AS size", f"count_if({_focus(cells)}) AS focused"))
@@ -69,8 +76,7 @@ def plan_tiling(cells: DataFrame, crowd_size: int = CROWD_SIZE, skipped_crowds:
     focus_share = work.get["wanted"] / work.get["possible"]
     pair_share = focus_share * (2 - focus_share)
     products = squares * pair_share / 2
-    small_tiles = min(_SMALL_TILES_PER_CORE * task_count(cells.sparkSession), products / _FEW_PRODUCTS_PER_TILE)
-    tiles = max(1, small_tiles, products / _MOST_PRODUCTS_PER_TILE)
+    tiles = _tile_count(products, task_count(cells.sparkSession))
     largest = max((crowd.size for crowd in crowds[skipped_crowds:]), default=0)
     blocks = max(min(tiles, math.sqrt(2 * tiles / (pair_share or 1))), largest / CROWD_SIZE)
     focus_blocks = max(1, round(blocks * focus_share))

@@ -3,26 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.core import once, rounded
-from reelwise.operators.joins import join_skewed
+from reelwise.functions.core import exprs, fingerprint, once, rounded
+from reelwise.operators.joins import join_skewed, join_sliced
 from reelwise.operators.pairs import meeting_pairs
 from reelwise.session import task_count
-from reelwise.sources.scratch import materialize
+from reelwise.sources.scratch import materialize, materialize_measured
+
+# Of more documents than this with one vector, only the first is compared, and the others take over its pairs.
+MANY_COPIES = 50
 
 # A signature has at least so many terms, and covers at least this share of the squared weight that can be shared.
 _SIGNATURE_TERMS = 10
 _SIGNATURE_SHARE = 0.35
+_SIDES = ("first", "second")
 
 
-def related_pairs(vectors: DataFrame, threshold: float = 0.3, exact: bool = False) -> DataFrame:
+def related_pairs(
+    vectors: DataFrame, threshold: float = 0.3, exact: bool = False, many_copies: int = MANY_COPIES
+) -> DataFrame:
     """(first_movie, second_movie, similarity) for the pairs of ``unit_vectors`` with a cosine of ``threshold`` or more.
 
     Only documents whose signatures share a term are compared, and then by their whole vectors. A signature holds the
     document's heaviest terms, which misses the few pairs that are alike through many light ones. With ``exact`` it
     holds all but the commonest terms that together cannot reach the threshold, which misses nothing and costs more.
     """
-    # A term of one document alone adds to no cosine; its weight is already part of the vector's length.
-    shared = vectors.where("doc_freq > 1")
+    documents = materialize(_signed_documents(vectors, threshold, exact))
+    groups = documents.groupBy("look").agg(*exprs("min(movie_id) AS original", "count(*) AS list_size"))
+    groups, found = materialize_measured(groups.where(f"list_size > {many_copies}"), groups=F.count("*"))
+    compared = join_skewed(documents, groups, "look", "left").where("original IS NULL OR original = movie_id")
+    candidates = meeting_pairs(compared.selectExpr("movie_id AS member", "explode(signature) AS context"))
+    pairs = _with_cosines(candidates.union(groups.select("original", "original")), documents)
+    pairs = pairs.where(f"{rounded('similarity', 6)} >= {threshold}D")
+    if found["groups"]:
+        pairs = _handed_to_copies(materialize(pairs), groups, join_skewed(documents, groups, "look"))
+    in_order = ["least(first, second) AS first_movie", "greatest(first, second) AS second_movie"]
+    return pairs.selectExpr(*in_order, "similarity")
+
+
+def _signed_documents(vectors: DataFrame, threshold: float, exact: bool) -> DataFrame:
+    """One row per document: its hashed ``terms``, their ``weights``, its ``signature``, and the vector's ``look``."""
     if exact:
         commonest_first = "OVER (PARTITION BY movie_id ORDER BY doc_freq DESC, term)"
         in_signature = f"sqrt(sum(weight * weight) {commonest_first}) >= {threshold}D - 1e-6"
@@ -30,18 +49,40 @@ def related_pairs(vectors: DataFrame, threshold: float = 0.3, exact: bool = Fals
         heaviest_first = "OVER (PARTITION BY movie_id ORDER BY weight DESC, term)"
         covered = f"sum(weight * weight) {heaviest_first} / sum(weight * weight) OVER (PARTITION BY movie_id)"
         in_signature = f"row_number() {heaviest_first} <= {_SIGNATURE_TERMS} OR {covered} <= {_SIGNATURE_SHARE}"
-    entry = f"struct(xxhash64(term) AS term, weight, {in_signature} AS in_signature) AS entry"
-    documents = shared.selectExpr("movie_id", entry).groupBy("movie_id").agg(F.expr("collect_list(entry) AS entries"))
-    signature = "filter(entries, entry -> entry.in_signature).term AS signature"
-    documents = documents.selectExpr("movie_id", "entries.term AS terms", "entries.weight AS weights", signature)
-    documents = materialize(documents)
-
-    pairs = meeting_pairs(documents.selectExpr("movie_id AS member", "explode(signature) AS context"))
-    pairs = pairs.repartition(task_count(vectors.sparkSession), "first", "second")
-    for side in ("first", "second"):
+    look = fingerprint("concat(entries.term, transform(entries.weight, weight -> bigint(weight * 1e12)))")
+    # A term of one document alone adds to no cosine; its weight is already part of the vector's length.
+    return (
+        vectors.where("doc_freq > 1")
+        .selectExpr("movie_id", f"struct(xxhash64(term) AS term, weight, {in_signature} AS in_signature) AS entry")
+        .groupBy("movie_id")
+        .agg(F.expr("sort_array(collect_list(entry)) AS entries"))
+        .selectExpr(
+            "movie_id",
+            "entries.term AS terms",
+            "entries.weight AS weights",
+            "filter(entries, entry -> entry.in_signature).term AS signature",
+            f"{look} AS look",
+        )
+    )
+
+
+def _with_cosines(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    joined = pairs.repartition(task_count(pairs.sparkSession), *_SIDES)
+    for side in _SIDES:
         whole = documents.selectExpr(f"movie_id AS {side}", f"terms AS {side}_terms", f"weights AS {side}_weights")
-        pairs = join_skewed(pairs, whole, side)
-    product = " * ".join(f"{side}_weights[int(array_position({side}_terms, term)) - 1]" for side in ("first", "second"))
+        joined = join_skewed(joined, whole, side)
+    product = " * ".join(f"{side}_weights[int(array_position({side}_terms, term)) - 1]" for side in _SIDES)
     cosine = f"aggregate(array_intersect(first_terms, second_terms), 0D, (sum, term) -> sum + {product})"
-    compared = pairs.selectExpr("first AS first_movie", "second AS second_movie", f"{once(cosine)} AS similarity")
-    return compared.where(f"{rounded('similarity', 6)} >= {threshold}D")
+    return joined.selectExpr(*_SIDES, f"{once(cosine)} AS similarity")
+
+
+def _handed_to_copies(pairs: DataFrame, groups: DataFrame, copies: DataFrame) -> DataFrame:
+    """Repeat each pair for all copies of its two documents. An original paired with itself gives its group's pairs."""
+    pairs = pairs.selectExpr("*", "first = second AS is_inner")
+    for side in _SIDES:
+        sized = join_skewed(pairs, groups.selectExpr(f"original AS {side}", "list_size"), side, "left")
+        lists = copies.selectExpr(f"original AS {side}", "list_size", "movie_id")
+        repeated = join_sliced(sized.where("list_size IS NOT NULL"), lists, [side], "movie_id", MANY_COPIES)
+        repeated = repeated.withColumn(side, F.col("movie_id")).select(*pairs.columns)
+        pairs = materialize(sized.where("list_size IS NULL").select(*pairs.columns).union(repeated))
+    return pairs.where("NOT is_inner OR first < second")

@@ -75,8 +75,8 @@ def both_directions(pairs: DataFrame, subject: str = "user_id") -> DataFrame:
 
 
 def crowd_signs(centred: DataFrame, crowds: list[int]) -> DataFrame:
-    """(user_id, movie_id, sign): whether each rater of the crowded movies put them above, at or below their mean."""
-    return centred.where(is_in("movie_id", crowds)).selectExpr("user_id", "movie_id", "int(sign(diff)) AS sign")
+    """The ratings of the crowded movies, with a ``sign`` for above, at or below the user's mean."""
+    return centred.where(is_in("movie_id", crowds)).selectExpr("*", "int(sign(diff)) AS sign")
 
 
 def pair_census(centred: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:

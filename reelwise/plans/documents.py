@@ -23,7 +23,7 @@ def movie_documents_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct ids and broken references in each id column of the four source files."""
+    """Null, distinct and unmatched ids in each id column of the four source files."""
     files = copy_to_csv(spark, data_dir, "movies", "movie_content", "ratings", "user_profiles")
     return jobs.audit_sources(spark, files, scratch_folder(spark, "audit")).read("report")
 

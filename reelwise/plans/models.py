@@ -7,7 +7,7 @@ from reelwise.sources.scratch import scratch_folder
 
 
 def rating_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How generous each user is and how good each movie, each judged apart from the other."""
+    """How generous each user is and how good each movie, each measured apart from the other."""
     return jobs.train_biases(spark, data_dir, scratch_folder(spark, "model")).read("biases")
 
 

@@ -24,6 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @functools.cache
 def _session_folder(spark: SparkSession, parent: str) -> str:
+    """The session's own folder inside the shared one; the only thing that this library ever removes."""
     return Location(spark, parent).make_temporary_folder("reelwise")
 
 

@@ -20,8 +20,8 @@ def keep_daily_clicks(output: StreamOutput, result_clicks: DataFrame) -> Snapsho
     """Keep each movie's clicks per day, and each day's largest count. Late and incomplete clicks are set aside."""
     reason = f"""CASE WHEN movie_id IS NULL OR clicked_at IS NULL THEN 'incomplete'
                       WHEN received_at > {times.hours_after('clicked_at', LATE_HOURS)} THEN 'late' END"""
-    judged = result_clicks.selectExpr("*", f"{reason} AS reason")
-    timely = judged.where("reason IS NULL").dropDuplicates(["click_id"])
+    checked = result_clicks.selectExpr("*", f"{reason} AS reason")
+    timely = checked.where("reason IS NULL").dropDuplicates(["click_id"])
     counts = timely.groupBy(F.expr(_CLICK_DATE), "movie_id").agg(F.expr("count(*) AS click_count"))
 
     def update_days(draft: Draft, changed: DataFrame) -> None:
@@ -33,7 +33,7 @@ def keep_daily_clicks(output: StreamOutput, result_clicks: DataFrame) -> Snapsho
         draft.write("leaders", leaders.groupBy("click_date").agg(F.expr("max(most) AS most")))
 
     output.maintain(counts, update_days)
-    output.set_aside("unused_clicks", judged.where("reason IS NOT NULL").dropDuplicates(["click_id"]))
+    output.set_aside("unused_clicks", checked.where("reason IS NOT NULL").dropDuplicates(["click_id"]))
     return output.wait()
 
 
@@ -63,24 +63,31 @@ def _days_covered(events: DataFrame) -> DataFrame:
     return spans.selectExpr("*", "date_from_unix_date(day) AS click_date")
 
 
-def _count_paid_clicks(draft: Draft, batch: DataFrame) -> None:
-    arrived = draft.append("events", batch.sortWithinPartitions("click_date"))
-    touched = arrived.select(*_MOVIE_DAY).union(_days_covered(arrived).select(*_MOVIE_DAY))
-    events = draft.read("events")
-
+def _classed_clicks(events: DataFrame, days: DataFrame) -> DataFrame:
+    """The covered clicks of the given movies and days, each with the highest class that covers it."""
     # Within one day, a class holds until the last older boost ends, and again from when the first new one starts.
     bounds, tests = [], []
     for paid in sorted(PAID_CLASSES, reverse=True):
         bounds.append(f"max(ends_at) FILTER (WHERE boost_class = {paid} AND paid_date < click_date) AS until_{paid}")
         bounds.append(f"min(paid_at) FILTER (WHERE boost_class = {paid} AND paid_date = click_date) AS from_{paid}")
         tests.append(f"WHEN clicked_at < until_{paid} OR clicked_at >= from_{paid} THEN {paid}")
-    cover = _days_covered(events).groupBy(*_MOVIE_DAY).agg(*exprs(*bounds)).join(touched.distinct(), _MOVIE_DAY)
+    cover = _days_covered(events).groupBy(*_MOVIE_DAY).agg(*exprs(*bounds)).join(days, _MOVIE_DAY, "left_semi")
     clicks = join_skewed(events.where("click_date IS NOT NULL").select(*_MOVIE_DAY, "clicked_at"), cover, _MOVIE_DAY)
-    classed = clicks.selectExpr("*", f"CASE {' '.join(tests)} END AS paid_class").where("paid_class IS NOT NULL")
-    daily = classed.groupBy(*_MOVIE_DAY, "paid_class")
+    return clicks.selectExpr("*", f"CASE {' '.join(tests)} END AS paid_class").where("paid_class IS NOT NULL")
+
+
+def _count_paid_clicks(draft: Draft, batch: DataFrame) -> None:
+    first_day = f"nvl(click_date, {times.utc_date('paid_at')})"
+    arrived = draft.append("events", batch.sortWithinPartitions("click_date"))
+    (earliest,) = arrived.selectExpr(f"nvl(min(unix_date({first_day})), 0)").first()
+    touched = arrived.select(*_MOVIE_DAY).union(_days_covered(arrived).select(*_MOVIE_DAY)).distinct()
+    # The log is sorted by day, so its older parts are only read when a late payment or click reaches back to them.
+    since = f"date_from_unix_date({earliest})"
+    events = draft.read("events").where(f"click_date >= {since} OR ends_at >= {times.utc_midnight(since)}")
+
+    daily = _classed_clicks(events, touched).groupBy(*_MOVIE_DAY, "paid_class")
     daily = daily.agg(*exprs("count(*) AS click_count", "max(clicked_at) AS last_clicked_at"))
     changed = draft.upsert("daily_counts", daily, _MOVIE_DAY)
-
     totals = draft.read("daily_counts").join(changed, "movie_id", "left_semi").groupBy("movie_id", "paid_class")
     totals = totals.agg(*exprs("sum(click_count) AS click_count", "max(last_clicked_at) AS last_clicked_at"))
     draft.upsert("counts", totals, ["movie_id"])

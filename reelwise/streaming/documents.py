@@ -13,10 +13,10 @@ from reelwise.streaming.runner import StreamOutput
 
 def keep_documents(output: StreamOutput, document_updates: DataFrame) -> Snapshot:
     """Keep the newest version of every document, however often and in whatever order its updates arrive."""
-    screened = documents.screen_updates(document_updates)
-    latest = documents.latest_updates(documents.accepted(screened))
+    parsed = documents.parse_updates(document_updates)
+    latest = documents.latest_updates(documents.accepted(parsed))
     output.maintain(latest, lambda draft, changed: draft.upsert("documents", changed, ["movie_id"]))
-    output.set_aside("rejected_updates", documents.rejected_updates(screened))
+    output.set_aside("rejected_updates", documents.rejected_updates(parsed))
     return output.wait()
 
 
@@ -33,6 +33,6 @@ def raise_alerts(output: StreamOutput, document_updates: DataFrame, saved_search
         alerts = search.phrase_occurrences(matched.repartition("update_no"), update)
         draft.append("alerts", alerts.select("update_no", "search_id", "movie_id").distinct())
 
-    arrivals = documents.accepted(documents.screen_updates(document_updates.dropDuplicates(["update_no"])))
+    arrivals = documents.accepted(documents.parse_updates(document_updates.dropDuplicates(["update_no"])))
     output.maintain(arrivals, append_alerts)
     return output.wait()

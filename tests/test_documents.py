@@ -17,7 +17,7 @@ from tests.awkward_tables import BROKEN_JSON, ODD_JSON, awkward_tables, write_ta
 from tests.comparing import assert_same_rows, final_plan, rows_of, run_sql
 
 
-def test_json_is_judged_like_a_strict_parser_does(spark):
+def test_json_is_read_as_a_strict_parser_reads_it(spark):
     # The cells are valid descriptions that the test corrupts at random.
     chance = random.Random(0)
     cells = BROKEN_JSON + ODD_JSON
@@ -37,13 +37,12 @@ def test_json_is_judged_like_a_strict_parser_does(spark):
         # Half a surrogate pair cannot be stored as UTF-8.
         return json.loads(json.dumps(fields, ensure_ascii=False).encode(errors="replace"))
 
-    movies = spark.createDataFrame([(1, "A", "War")], "movie_id bigint, title string, genres string")
     content = spark.createDataFrame(
         [(n, 1, cell) for n, cell in enumerate(cells)], "line_no int, movie_id bigint, content_json string"
     )
-    for line in documents.screen_lines(movies, content).collect():
+    for line in documents.parse_lines(content).collect():
         got = [line.reason] if line.reason else [line.abstract, line.subject, line.starring]
-        assert got == expected(line.content_json), line.content_json
+        assert got == expected(cells[line.line_no]), cells[line.line_no]
 
 
 def test_every_line_is_a_document_or_quarantined_also_after_a_rerun(spark, awkward_dir, tmp_path):

@@ -6,14 +6,14 @@ import pytest
 
 from reelwise.jobs.collaborative import source_centred
 from reelwise.jobs.documents import source_documents
-from reelwise.operators.analysis import ABSTRACT_MAPPING
+from reelwise.operators.analysis import ABSTRACT_MAPPING, WHITESPACE
 from reelwise.operators.estimates import frequent_terms
 from reelwise.operators.index import build_index, unit_vectors
 from reelwise.operators.neighbours import agreeing_neighbours
 from reelwise.operators.related import related_pairs
 from reelwise.operators.similarity import likely_user_pairs
 from reelwise.plans import collaborative, collaborative_sql, importance, importance_sql, ratings, search, text, text_sql
-from tests.comparing import rows_of, run_sql
+from tests.comparing import assert_same_frames, rows_of, run_sql
 
 RELATED_PAIRS = f"""
 WITH {text_sql.ABSTRACTS},
@@ -108,6 +108,13 @@ def test_related_movies(spark, folder):
     assert len(rows) == len({row[:2] for row in rows}) >= 0.9 * len(exact)
 
 
+def test_comparing_one_of_many_copies_changes_no_related_pair(spark):
+    texts = ["a b c"] * 7 + ["a b d"] * 4 + [f"e f unique{number}" for number in range(5)] + ["a c", "e g", "g", "h"]
+    documents = spark.createDataFrame(list(enumerate(texts[::2] + texts[1::2])), "movie_id bigint, text string")
+    vectors = unit_vectors(build_index(documents, {"text": WHITESPACE}))
+    assert_same_frames(related_pairs(vectors, 0.2, many_copies=2), related_pairs(vectors, 0.2))
+
+
 def test_exact_signatures_miss_no_related_movie(spark, folder):
     found = related_pairs(unit_vectors(build_index(source_documents(spark, folder), ABSTRACT_MAPPING)), exact=True)
     assert rows_of(found, "first_movie", "second_movie") == sorted(row[:2] for row in sql_rows(folder, RELATED_PAIRS))
