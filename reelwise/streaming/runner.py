@@ -1,6 +1,7 @@
 """Reading landing folders as streams, and running streams into an output folder exactly once."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -13,6 +14,7 @@ from reelwise.sources.store import Draft, Snapshot, Store
 from reelwise.sources.tables import SCHEMAS
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
@@ -77,7 +79,7 @@ class StreamOutput:
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer.option("checkpointLocation", f"{self.store.folder}/_checkpoints/{name}").trigger(**self._trigger)
-        with _stream_defaults(self.store.spark):
+        with _STARTING, _stream_defaults(self.store.spark):
             self._queries.append(writer.start())
 
 

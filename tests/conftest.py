@@ -23,6 +23,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The inputs are tiny, so quick compilation saves more time than well optimized code would.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Days and boost periods are counted in UTC, which a zone with daylight saving time must not disturb.

@@ -118,3 +118,18 @@ def test_comparing_one_of_many_copies_changes_no_related_pair(spark):
 def test_exact_signatures_miss_no_related_movie(spark, folder):
     found = related_pairs(unit_vectors(build_index(source_documents(spark, folder), ABSTRACT_MAPPING)), exact=True)
     assert rows_of(found, "first_movie", "second_movie") == sorted(row[:2] for row in sql_rows(folder, RELATED_PAIRS))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        text.approx_vocabulary_size,
+        text.approx_frequent_terms,
+        ratings.approx_popularity_quantiles,
+        importance.approx_movie_audience,
+        collaborative.approx_nearest_users,
+        search.approx_related_movies,
+    ],
+)
+def test_empty_tables_give_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []

@@ -153,3 +153,17 @@ def test_the_learned_ranking_fills_each_page_with_hits(spark, awkward_dir):
     first_pages = sorted((hit["search_id"], hit["hit_rank"]) for hit in hits if hit["hit_rank"] <= 10)
     assert rows_of(ranked, "search_id", "hit_rank") == first_pages
     assert set(rows_of(ranked, "search_id", "movie_id")) <= {(hit["search_id"], hit["movie_id"]) for hit in hits}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.factor_rating_model,
+        models.factor_recommendations,
+        models.genre_classifier,
+        models.abstract_clusters,
+        models.learned_search_ranking,
+    ],
+)
+def test_empty_tables_give_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).isEmpty()
