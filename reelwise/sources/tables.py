@@ -33,18 +33,20 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-# Tables whose rows cost far more to parse than to move.
-_TEXT_TABLES = {"movie_content", "rating_uploads", "document_updates", "movie_pages", "pages"}
+# Tables whose rows cost far more to parse than to move, and the column that their jobs go on to group by.
+_TEXT_TABLES = {
+    "movie_content": "movie_id",
+    "rating_uploads": "line_id",
+    "document_updates": "update_no",
+    "movie_pages": "page_id",
+    "pages": "page_id",
+}
 _FEWEST_BYTES_PER_TASK = 128 * 1024
-_SMALL_BYTES_PER_CORE = 32 * 1024 * 1024
-
+_SPLIT_BYTES = 128 * 1024 * 1024
 
-def read_table(spark: SparkSession, folder: str, name: str, costly: bool = False) -> DataFrame:
-    """Read ``<name>.parquet`` from a folder, or else ``<name>.csv``, under the table's declared schema.
 
-    If the table holds text, or its rows are ``costly`` to process for another reason, and it is too small to give every
-    core a split of its own, it is dealt out over the cores.
-    """
+def _scan(spark: SparkSession, folder: str, name: str, spread_by: str | None) -> DataFrame:
+    """Scan a table. One that fits in a single split, and so might be left to one core, is dealt out by a column."""
     path = f"{folder}/{name}.parquet"
     if Location(spark, path).exists():
         table = spark.read.schema(SCHEMAS[name]).parquet(path)
@@ -52,21 +54,28 @@ def read_table(spark: SparkSession, folder: str, name: str, costly: bool = False
         table = read_csv(spark, path, StructType.fromDDL(SCHEMAS[name]))
     else:
         raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
-    if costly or name in _TEXT_TABLES:
-        size, cores = Location(spark, path).size(), spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _FEWEST_BYTES_PER_TASK)
-        if size < cores * _SMALL_BYTES_PER_CORE and 2 * len(table.inputFiles()) < tasks:
-            return table.repartition(tasks, table.columns[0])
+    if spread_by and 2 * _FEWEST_BYTES_PER_TASK <= (size := Location(spark, path).size()) <= _SPLIT_BYTES:
+        return table.repartition(min(spark.sparkContext.defaultParallelism, size // _FEWEST_BYTES_PER_TASK), spread_by)
     return table
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read ``<name>.parquet`` from a folder, or else ``<name>.csv``, under the table's declared schema."""
+    return _scan(spark, folder, name, _TEXT_TABLES.get(name))
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several tables at once, since checking a CSV header takes a small job."""
     return in_parallel(spark, *(partial(read_table, spark, folder, name) for name in names))
 
 
 def copy_to_csv(spark: SparkSession, folder: str, *names: str) -> str:
     """Copy whole tables, value for value, into a scratch folder of CSV files and return that folder."""
     target = scratch_folder(spark, "csv")
-    tables = {f"{target}/{name}.csv": read_table(spark, folder, name, costly=True) for name in names}
-    in_parallel(spark, *(partial(write_csv, table, path) for path, table in tables.items()))
+
+    def copy(name: str) -> None:
+        row_id = SCHEMAS[name].split()[0]
+        write_csv(_scan(spark, folder, name, row_id), f"{target}/{name}.csv")
+
+    in_parallel(spark, *(partial(copy, name) for name in names))
     return target
