@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ from reelwise import console
 from reelwise.jobs import collaborative, documents, importance, importing, indexing, models, ratings, search
 from reelwise.operators import analysis
 from reelwise.session import build_session
-from reelwise.sources.store import Snapshot
+from reelwise.sources.store import Snapshot, Store
 from reelwise.sources.tables import read_table
 from reelwise.streaming import clicks as click_streams
 from reelwise.streaming import documents as document_streams
@@ -57,6 +58,12 @@ def stream(
     )
 
 
+def query(spark: SparkSession, name: str, input_dir: str, output_dir: str) -> Snapshot:
+    """Run a ready-made query, such as "collaborative.nearest_users", and publish its rows as the table "result"."""
+    run = pkgutil.resolve_name(f"reelwise.plans.{name}")
+    return Store(spark, output_dir).publish(result=run(spark, input_dir))
+
+
 COMMANDS = [
     importing.import_csv,
     documents.audit_sources,
@@ -100,6 +107,7 @@ COMMANDS = [
     models.cluster_abstracts,
     models.learn_search_ranking,
     stream,
+    query,
     console.find,
     console.explain,
     console.terms,
@@ -138,6 +146,7 @@ def _add_command(commands, job: Callable) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and print the tables and properties that it published."""
     parser = argparse.ArgumentParser(prog="reelwise", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in COMMANDS:

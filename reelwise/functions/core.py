@@ -18,6 +18,7 @@ def literal(text: str) -> str:
 
 
 def is_in(value: str, choices: Iterable[str | int]) -> str:
+    """Whether the value is one of the choices, of which there may be none."""
     listed = ", ".join(literal(choice) if isinstance(choice, str) else str(choice) for choice in choices)
     return f"({value} IN ({listed}))" if listed else "false"
 

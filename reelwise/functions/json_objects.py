@@ -42,6 +42,7 @@ def distinct_members(entries: str) -> str:
 
 
 def json_type(value: str) -> str:
+    """The name of the value's type: string, number, boolean, null, array or object."""
     return f"""CASE coalesce(left({value}, 1), 'n')
         WHEN '#' THEN 'string' WHEN '[' THEN 'array' WHEN '{{' THEN 'object'
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"""

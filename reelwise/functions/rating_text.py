@@ -22,6 +22,7 @@ def whole_number(text: str, max_digits: int) -> str:
 
 
 def without_carriage_return(line: str) -> str:
+    """The line without one trailing carriage return."""
     return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
 
 

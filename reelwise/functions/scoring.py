@@ -16,6 +16,7 @@ def interest(term_freq: str = "term_freq", doc_freq: str = "doc_freq", doc_count
 
 
 def bm25_idf(doc_freq: str = "doc_freq", doc_count: str = "doc_count") -> str:
+    """BM25's inverse document frequency, in the form that is never negative."""
     return f"ln(1 + ({doc_count} - {doc_freq} + 0.5D) / ({doc_freq} + 0.5D))"
 
 

@@ -44,6 +44,7 @@ TOKENIZERS = {
 
 
 def without_possessives(tokens: str) -> str:
+    """Each token without one trailing 's, whichever apostrophe it has."""
     possessive = " OR ".join(f"endswith(token, {literal(ending)})" for ending in ("'s", "’s"))
     return f"transform({tokens}, token -> if({possessive}, left(token, length(token) - 2), token))"
 

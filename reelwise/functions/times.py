@@ -10,11 +10,13 @@ def hours_after(instant: str, hours: int) -> str:
 
 
 def utc_date(instant: str) -> str:
+    """The day in UTC on which the instant falls."""
     micros = f"unix_micros({instant})"
     return f"date_from_unix_date(int(({micros} - pmod({micros}, {_MICROS_PER_DAY})) DIV {_MICROS_PER_DAY}))"
 
 
 def utc_midnight(date: str) -> str:
+    """The instant at which the day starts in UTC."""
     return f"timestamp_micros(unix_date({date}) * {_MICROS_PER_DAY})"
 
 

@@ -42,6 +42,7 @@ def click_examples(
 
 
 def score(exponents: dict[str, float]) -> str:
+    """SQL for a hit's score under the given exponents."""
     return "exp(" + " + ".join(f"{exponents[name]!r}D * {feature}" for name, feature in FEATURES.items()) + ")"
 
 

@@ -87,6 +87,7 @@ def describe_mapping(mapping: Mapping) -> dict:
 
 
 def parse_mapping(description: dict) -> Mapping:
+    """The mapping that ``describe_mapping`` described. Settings that are left out take their defaults."""
     return {name: Analyzer(**settings) for name, settings in description.items()}
 
 

@@ -44,15 +44,15 @@ def pairs_beyond_one_crowd(cells: DataFrame, crowd_size: int = CROWD_SIZE) -> tu
 
 def _sums(cells: DataFrame, min_common: int, skips: int, crowd_size: int) -> tuple[DataFrame, list[int]]:
     """The complete sums of the pairs that meet when each member skips so many crowds, and the crowds concerned."""
-    tiling = plan_tiling(cells, crowd_size, min(skips, _MAX_SKIPPED_CROWDS))
+    tiling = plan_tiling(cells, crowd_size)
     crowds = tiling.crowds[:_MAX_SKIPPED_CROWDS] if skips else []
     if not crowds:
         pairs = pair_sums(cells, tiling).where(f"common >= {min_common}")
         return pairs.selectExpr("*", *(f"0 AS {name}" for name in _CROWD_TALLIES)), crowds
 
-    numbers = range(len(crowds))
+    # A member's profile holds its value in each crowd, and a bit mask of the crowds it is in.
     placed = cells.selectExpr("*", f"int(array_position(array({', '.join(map(str, crowds))}), context)) - 1 AS crowd")
-    values = [f"max(value) FILTER (WHERE crowd = {number}) AS value_{number}" for number in numbers]
+    values = [f"max(value) FILTER (WHERE crowd = {number}) AS value_{number}" for number in range(len(crowds))]
     profiles = placed.where("crowd >= 0").groupBy("member").agg(*exprs("bit_or(shiftleft(1, crowd)) AS mask", *values))
     profiles = materialize(profiles)
 
@@ -62,20 +62,24 @@ def _sums(cells: DataFrame, min_common: int, skips: int, crowd_size: int) -> tup
         .where(f"crowd < 0 OR bit_count(mask & (shiftleft(1, greatest(crowd, 0)) - 1)) >= {skips}")
         .withColumns({"mask": F.expr("nvl(mask, 0)"), "value": F.expr("if(crowd < 0, value, NULL)")})
     )
-    pairs = pair_sums(meeting, tiling, "mask")
+    pairs = pair_sums(meeting, plan_tiling(meeting, crowd_size), "mask")
     pairs = pairs.withColumn("common", F.expr("common + bit_count(left_mask & right_mask)"))
-    pairs = pairs.where(f"common >= {min_common}")
+    return _add_profiles(pairs.where(f"common >= {min_common}"), profiles.drop("mask")), crowds
+
+
+def _add_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add to each pair's sums the products in the crowds where both members have a value."""
     for side in ("left", "right"):
-        renamed = profiles.selectExpr(f"member AS {side}_member", *(f"value_{n} AS {side}_{n}" for n in numbers))
+        renamed = profiles.toDF(*(f"{side}_{column}" for column in profiles.columns))
         pairs = join_skewed(pairs, renamed, f"{side}_member", "left")
+    values = [(f"left_{column}", f"right_{column}") for column in profiles.columns[1:]]
 
     def over_shared_crowds(term: str) -> str:
-        values = [(f"left_{number}", f"right_{number}") for number in numbers]
         return " + ".join(f"nvl2({x} * {y}, {term.format(x=x, y=y)}, 0)" for x, y in values)
 
     completed = [f"nvl({name}, 0) + {over_shared_crowds(product)} AS {name}" for name, product in PRODUCTS.items()]
     tallies = [f"{over_shared_crowds(term)} AS {name}" for name, term in _CROWD_TALLIES.items()]
-    return pairs.selectExpr("left_member", "right_member", "common", *completed, *tallies), crowds
+    return pairs.selectExpr("left_member", "right_member", "common", *completed, *tallies)
 
 
 def likely_cosine_pairs(cells: DataFrame, min_common: int, crowd_size: int = CROWD_SIZE) -> DataFrame:

@@ -69,6 +69,7 @@ class Index:
 
 
 def term_totals(postings: DataFrame) -> DataFrame:
+    """In how many documents, and how often in all, each term of each field occurs."""
     return postings.groupBy(*TERM_KEY).agg(*exprs("count(*) AS doc_freq", "sum(term_freq) AS total_term_freq"))
 
 

@@ -58,7 +58,7 @@ def sum_user_lists(rows: DataFrame, item: str, *aggregates: str) -> DataFrame:
     arrays are shuffled. The entries of a user with a large load are shuffled one by one, which spreads them by item.
     """
     is_light = f"load <= {MAX_LOCAL_LOAD}"
-    light = rows.where(is_light).repartition(_SMALL_TASKS_PER_CORE * task_count(rows.sparkSession), "user_id")
+    light = rows.where(is_light).repartition(task_count(rows.sparkSession, _SMALL_TASKS_PER_CORE), "user_id")
     light, heavy = (
         part.selectExpr("*", "inline(entries)").groupBy("user_id", item).agg(*exprs(*aggregates))
         for part in (light, rows.where(f"NOT {is_light}"))

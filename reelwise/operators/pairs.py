@@ -13,13 +13,13 @@ are computed.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.core import exprs, is_in
 from reelwise.session import task_count
 
-# A context with more members than this is crowded. Blocks are made small enough for no strip to be much longer.
+# A context with more members than this is crowded.
 CROWD_SIZE = 1000
 # What is summed for a pair whose members have the values x and y in a context.
 PRODUCTS = {"dot": "{x} * {y}", "left_norm": "{x} * {x}", "right_norm": "{y} * {y}"}
@@ -27,6 +27,8 @@ IN_ORDER = ("least(left_member, right_member) AS first", "greatest(left_member,
 
 # So many of the largest contexts are known by name. Any other holds under a thousandth of the products.
 _MAX_NAMED_CROWDS = 1000
+# There are enough blocks for the strips of the largest context to be about this long at most.
+_LONGEST_STRIP = 10_000
 # A tile is one task. Small ones keep their hash tables in the processor's cache, so they grow only once every core
 # has several, and they grow large enough to spill only once every core has very many.
 _FEW_PRODUCTS_PER_TILE = 200_000
@@ -59,28 +61,27 @@ def _focus(cells: DataFrame) -> str:
     return "in_focus" if "in_focus" in cells.columns else "true"
 
 
-def _tile_count(products: float, cores: int) -> float:
-    small_tiles = min(products / _FEW_PRODUCTS_PER_TILE, _SMALL_TILES_PER_CORE * cores)
-    large_tiles = min(products / _MANY_PRODUCTS_PER_TILE, _MOST_TILES_PER_CORE * cores)
+def _tile_count(spark: SparkSession, products: float) -> float:
+    small_tiles = min(products / _FEW_PRODUCTS_PER_TILE, task_count(spark, _SMALL_TILES_PER_CORE))
+    large_tiles = min(products / _MANY_PRODUCTS_PER_TILE, task_count(spark, _MOST_TILES_PER_CORE))
     return max(1, small_tiles, large_tiles)
 
 
-def plan_tiling(cells: DataFrame, crowd_size: int = CROWD_SIZE, skipped_crowds: int = 0) -> Tiling:
-    """Size the tiles from the number of members per context, leaving out the largest ``skipped_crowds``."""
+def plan_tiling(cells: DataFrame, crowd_size: int = CROWD_SIZE) -> Tiling:
+    """Size the tiles from the number of members per context."""
     sizes = cells.groupBy("context").agg(*exprs("double(count(*)) AS size", f"count_if({_focus(cells)}) AS focused"))
     work = Observation()
     sizes = sizes.observe(work, *exprs("nvl(sum(size * focused), 0) AS wanted", "nvl(sum(size * size), 1) AS possible"))
     crowds = sizes.where(f"size > {crowd_size}").orderBy(F.desc("size"), "context").take(_MAX_NAMED_CROWDS)
 
-    squares = work.get["possible"] - sum(crowd.size**2 for crowd in crowds[:skipped_crowds])
     focus_share = work.get["wanted"] / work.get["possible"]
-    pair_share = focus_share * (2 - focus_share)
-    products = squares * pair_share / 2
-    tiles = _tile_count(products, task_count(cells.sparkSession))
-    largest = max((crowd.size for crowd in crowds[skipped_crowds:]), default=0)
-    blocks = max(min(tiles, math.sqrt(2 * tiles / (pair_share or 1))), largest / CROWD_SIZE)
+    # A pair is computed unless both of its members are out of focus, and the same share of all tiles is in use.
+    pair_share = 1 - (1 - focus_share) ** 2
+    tiles = _tile_count(cells.sparkSession, work.get["possible"] * pair_share / 2)
+    blocks = min(tiles, math.sqrt(2 * tiles / (pair_share or 1)))
+    blocks = max(blocks, crowds[0].size / _LONGEST_STRIP) if crowds else blocks
     focus_blocks = max(1, round(blocks * focus_share))
-    other_blocks = 0 if _focus(cells) == "true" else max(1, round(blocks * (1 - focus_share)))
+    other_blocks = max(1, round(blocks * (1 - focus_share))) if "in_focus" in cells.columns else 0
     return Tiling(focus_blocks, focus_blocks + other_blocks, [crowd.context for crowd in crowds])
 
 

@@ -106,6 +106,7 @@ def centre(current: DataFrame, means: DataFrame) -> DataFrame:
 
 
 def centred_ratings(usable: DataFrame) -> DataFrame:
+    """``centre``, straight from the usable rows."""
     return centre(current_ratings(usable), user_means(usable))
 
 

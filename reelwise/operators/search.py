@@ -112,6 +112,7 @@ def exact_hits(index: Index, searches: DataFrame) -> DataFrame:
 
 
 def with_titles(hits: DataFrame, documents: DataFrame, hit_column: str = "movie_id") -> DataFrame:
+    """Each hit beside the title of the movie that its ``hit_column`` names."""
     return join_skewed(hits, documents.selectExpr(f"movie_id AS {hit_column}", "title"), hit_column)
 
 

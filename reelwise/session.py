@@ -16,10 +16,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have: the configured shuffle partitions, and at least one per core."""
+def task_count(spark: SparkSession, per_core: int = 1) -> int:
+    """How many tasks a wide stage should have: the configured shuffle partitions, and at least so many per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(int(configured or 0), spark.sparkContext.defaultParallelism)
+    return max(int(configured or 0), per_core * spark.sparkContext.defaultParallelism)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:

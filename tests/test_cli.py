@@ -4,7 +4,8 @@ import re
 import pytest
 
 from reelwise import cli
-from tests.awkward_tables import numbered, write_tables
+from reelwise.sources.store import Store
+from tests.awkward_tables import MOVIE_IDS, numbered, write_tables
 
 
 @pytest.fixture
@@ -66,3 +67,8 @@ def test_single_questions_to_a_stored_index(run, tmp_path):
     assert titles("like", "--movie-id", 2) == ["1", "3", "4", "5", "6"]
     assert "zombi" in run("explain", *index, "--field", "abstract", "--text", "zombies", "--movie-id", 6)
     assert "quiet" in run("terms", *index, "--movie-id", 7)
+
+
+def test_any_query_can_be_published(spark, run, awkward_dir, tmp_path):
+    run("query", "--name", "importance.click_importance", "--input-dir", awkward_dir, "--output-dir", tmp_path)
+    assert Store(spark, tmp_path).read("result").count() == len(MOVIE_IDS)
