@@ -31,7 +31,8 @@ def spark(tmp_path_factory):
         # Days and boost periods are counted in UTC, which a zone with daylight saving time must not disturb.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    # A failed task is tried once more, as it would be on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,6 +1,7 @@
 import itertools
 import math
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from reelwise.plans.ratings_sql import RATINGS_MERGE_SQL
 from reelwise.sources.scratch import materialize
 from reelwise.sources.tables import SCHEMAS, read_table
 from tests.awkward_tables import awkward_tables, numbered, write_tables
-from tests.comparing import assert_same_frames, assert_same_rows, rows_of, run_sql, same_value
+from tests.comparing import assert_same_frames, assert_same_rows, final_plan, rows_of, run_sql, same_value
 
 # Four users whose means are all 3, small enough to work through by hand.
 HAND_RATINGS = {1: {1: 5, 2: 3, 3: 1}, 2: {1: 4, 2: 4, 3: 1}, 3: {1: 2, 4: 4}, 4: {4: 3}}
@@ -101,6 +102,11 @@ def test_crowded_movies_change_no_pair(skewed, all_pairs, min_common, crowd_size
     assert same_value(rows_of(pairs), [pair for pair in all_pairs if pair[2] >= min_common])
 
 
+def test_products_are_summed_where_they_are_made(skewed):
+    plan = final_plan(similarity.user_pairs(skewed))
+    assert re.findall("Exchange|Generate|Join|Cartesian|Python", plan) == ["Generate", "Generate", "Exchange"] * 2
+
+
 def test_unrelated_pairs_can_be_listed(skewed, all_pairs):
     assert same_value(rows_of(similarity.all_user_pairs(skewed)), all_pairs)
 

@@ -4,6 +4,8 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwise.sources import scratch, store
@@ -54,6 +56,18 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_tasks_that_fail_half_way_are_neither_stored_nor_measured_twice(spark, tmp_path):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    rows = spark.range(0, 50_000, numPartitions=2).mapInArrow(fail_at_the_end_of_the_first_attempt, "id bigint")
+    table, measured = scratch.materialize_measured(rows, rows=F.count("*"))
+    assert table.count() == measured["rows"] == 50_000
+    assert Store(spark, tmp_path).publish(rows=rows).read("rows").count() == 50_000
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://cluster.example:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
