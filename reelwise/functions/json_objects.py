@@ -8,7 +8,8 @@ other value is JSON text whose first character tells its type.
 from reelwise.functions.core import let, literal
 
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                  'maxStringLen', '2147483647', 'columnNameOfCorruptRecord', 'corrupt')"""
 
 
 def members(text: str) -> str:
@@ -19,7 +20,7 @@ def members(text: str) -> str:
     marked = f"""regexp_replace({text}, {literal(_JSON_STRING)}, '"#$1')"""
     # The parser ignores whatever follows a complete value, so it is made to read on to an unmarked end key.
     wrapped = f"""concat('{{"objects":[', {marked}, ',{{"end":null}}]}}')"""
-    parsed = f"from_json({wrapped}, 'objects array<map<string, string>>, corrupt string', {_STRICT})"
+    parsed = f"from_json({wrapped}, 'objects array<map<string, string>>, corrupt string', {_OPTIONS})"
     is_whole = "parsed.corrupt IS NULL AND map_contains_key(get(parsed.objects, 1), 'end')"
     entries = let("parsed", parsed, f"if({is_whole}, reverse(map_entries(get(parsed.objects, 0))), NULL)")
     return f"transform({entries}, entry -> named_struct('key', substr(entry.key, 2), 'value', entry.value))"

@@ -76,7 +76,6 @@ def text_with_keywords(*columns: str) -> Mapping:
     return {column: STANDARD for column in columns} | {f"{column}.keyword": KEYWORD for column in columns}
 
 
-
 DYNAMIC_MAPPING: Mapping = text_with_keywords("title", "genres", "abstract", "subject", "starring")
 KEYWORD_MAPPING: Mapping = {**text_with_keywords("title", "genres", "abstract"), "subject": EXACT, "starring": EXACT}
 

@@ -46,6 +46,8 @@ def communities(users: DataFrame, links: DataFrame) -> DataFrame:
 
 def _walks(users: DataFrame, edges: DataFrame, longest: int) -> DataFrame:
     """(user_id, steps, mass): where one unit per user has got to after each number of steps along the edges."""
+    # Catalyst would add this filter only where a level is joined again, and then not see that it is the same level.
+    edges = edges.where("neighbour_id IS NOT NULL")
     tables = [materialize(users.selectExpr("user_id", "0 AS steps", "1D AS mass"))]
     for done in range(0, longest, _STEPS_PER_TABLE):
         levels = [tables[-1].where(f"steps = {done}")]
@@ -65,7 +67,7 @@ def influence(users: DataFrame, neighbours: DataFrame, iterations: int = 20, dam
     iteration has to wait for a global total; the shares follow afterwards from the influence adding up to 1.
     """
     weight = f"{damping}D * similarity / sum(similarity) OVER (PARTITION BY user_id) AS weight"
-    edges = materialize(neighbours.selectExpr("user_id", "neighbour_id", weight)).dropna()
+    edges = materialize(neighbours.selectExpr("user_id", "neighbour_id", weight))
     walks = _walks(users, edges, iterations)
     masses = dict(walks.groupBy("steps").sum("mass").take(iterations + 1))
     shares: list[float] = []
