@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.core import exprs
 from reelwise.operators.joins import join_skewed
-from reelwise.sources.scratch import materialize, materialize_measured
+from reelwise.sources.scratch import materialize, materialize_measured, release
 
 _STEPS_PER_TABLE = 5
 
@@ -28,19 +28,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.groupBy("high", "low").agg(F.expr("any(moved) AS moved"))
 
 
-def communities(users: DataFrame, links: DataFrame) -> DataFrame:
-    """The connected components of the (first_user, second_user) links, each named after its smallest user.
+def component_roots(links: DataFrame, first: str, second: str) -> DataFrame:
+    """(node, root) for every linked node but the roots; a root is the smallest node of its connected component.
 
     Alternating star steps (Kiveris and others, 2014) take few iterations even for long chains, and never add edges.
     They run until no edge moves, when every node points at the smallest one of its component.
     """
-    edges = links.selectExpr("greatest(first_user, second_user) AS high", "least(first_user, second_user) AS low")
+    edges = links.selectExpr(f"greatest({first}, {second}) AS high", f"least({first}, {second}) AS low")
     edges, state = materialize_measured(edges, moving=F.expr("count(*) > 0"))
     while state["moving"]:
-        edges, state = materialize_measured(_small_star(_large_star(edges)), moving=F.expr("any(moved)"))
-    roots = edges.selectExpr("high AS user_id", "low AS root")
+        moved, state = materialize_measured(_small_star(_large_star(edges)), moving=F.expr("any(moved)"))
+        release(edges)
+        edges = moved
+    return edges.selectExpr("high AS node", "low AS root")
+
+
+def communities(users: DataFrame, links: DataFrame) -> DataFrame:
+    """The connected components of the (first_user, second_user) links, each named after its smallest user."""
+    roots = component_roots(links, "first_user", "second_user").withColumnRenamed("node", "user_id")
     members = users.join(roots, "user_id", "left").selectExpr("user_id", "coalesce(root, user_id) AS community_id")
-    sizes = edges.groupBy(F.expr("low AS community_id")).agg(F.expr("count(*) + 1 AS community_size"))
+    sizes = roots.groupBy(F.expr("root AS community_id")).agg(F.expr("count(*) + 1 AS community_size"))
     return join_skewed(members, sizes, "community_id", "left").fillna(1, "community_size")
 
 

@@ -20,6 +20,9 @@ class Location:
         """Bytes in the file, or in all files under the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        return self._system.getContentSummary(self._path).getFileCount()
+
     def names(self) -> list[str]:
         """Names of the entries of the folder; none if it does not exist."""
         entries = self._system.listStatus(self._path) if self.exists() else []
@@ -49,3 +52,14 @@ class Location:
         self._system.mkdirs(folder)
         self._system.deleteOnExit(folder)
         return folder.toString()
+
+
+class OwnFolder(Location):
+    """A new, uniquely named folder inside a parent. Nothing else can have put files there, so it may be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)

@@ -4,11 +4,14 @@ import functools
 import re
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from reelwise.sources.files import Location
+from reelwise.sources.files import Location, OwnFolder
+
+_table_folders: weakref.WeakKeyDictionary[DataFrame, OwnFolder] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @functools.cache
 def _session_folder(spark: SparkSession, parent: str) -> str:
-    """The session's own folder inside the shared one; the only thing that this library ever removes."""
+    """The session's own folder inside the shared one. This library removes nothing outside it."""
     return Location(spark, parent).make_temporary_folder("reelwise")
 
 
@@ -40,9 +43,17 @@ def materialize(frame: DataFrame, schema: StructType | None = None) -> DataFrame
     chooses join strategies from the real size instead of an estimate.
     """
     spark = frame.sparkSession
-    path = scratch_folder(spark, "table")
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(schema or frame.schema).parquet(path)
+    folder = OwnFolder(spark, _session_folder(spark, shared_folder(spark)), "table")
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path)
+    table = spark.read.schema(schema or frame.schema).parquet(folder.path)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the disk space of tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

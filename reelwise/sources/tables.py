@@ -45,6 +45,18 @@ _FEWEST_BYTES_PER_TASK = 128 * 1024
 _SPLIT_BYTES = 128 * 1024 * 1024
 
 
+def spread(table: DataFrame, path: str, by: str, splittable: bool = True) -> DataFrame:
+    """Deal the scan of a path out by a column if it has far too few tasks for its bytes.
+
+    A splittable file can be counted on for one task per row group of the usual size; any other file is one task.
+    """
+    files = Location(table.sparkSession, path)
+    size, cores = files.size(), table.sparkSession.sparkContext.defaultParallelism
+    readers = max(files.file_count(), size // _SPLIT_BYTES if splittable else 0, 1)
+    wanted = max(min(cores, size // _FEWEST_BYTES_PER_TASK), size // _SPLIT_BYTES)
+    return table.repartition(wanted, by) if wanted >= 2 * readers else table
+
+
 def _scan(spark: SparkSession, folder: str, name: str, spread_by: str | None) -> DataFrame:
     """Scan a table. One that fits in a single split, and so might be left to one core, is dealt out by a column."""
     path = f"{folder}/{name}.parquet"
