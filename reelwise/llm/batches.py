@@ -45,7 +45,7 @@ def text_udf(prepare: Callable[[], Callable], result_type: str, limit: int = SLI
     ``prepare`` runs once per task and returns the kernel, which maps Arrow arrays to one array of the same length.
     """
 
-    def run(batches):
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         kernel = None
         for batch in batches:
             kernel = kernel or prepare()
@@ -53,7 +53,7 @@ def text_udf(prepare: Callable[[], Callable], result_type: str, limit: int = SLI
             for part in text_slices(columns[0], limit):
                 yield kernel(*(column[part] for column in columns))
 
-    return F.arrow_udf(run, result_type, F.ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(run, result_type)
 
 
 def struct_of(**fields) -> pa.StructArray:

@@ -1,10 +1,23 @@
 """Ready-made queries: each applies one corpus operator, with its production settings, to a whole table of a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelwise.functions.core import literal
-from reelwise.llm import decontamination, packing, positional_index, quality, url_filter
-from reelwise.llm.corpus import read_corpus, tokenizer_file
+from reelwise.llm import (
+    decontamination,
+    jaccard_join,
+    language_id,
+    maxent,
+    packing,
+    positional_index,
+    quality,
+    secret_scan,
+    substring_dedup,
+    url_filter,
+)
+from reelwise.llm.corpus import in_fold, read_corpus, tokenizer_file
+from reelwise.llm.secret_examples import planted_examples
 from reelwise.llm.url_filter import UrlRule
 from reelwise.sources.scratch import materialize
 
@@ -20,6 +33,27 @@ _MARKUP = r"(?is)<(?:(script|style)\b.*?(?:</\1>|\z)|[^<>]*+>)"
 _PAGE_RULES = ("symbols", "shouting", "abuse")
 
 
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of the secrets that patterns find, and all spans with the tagger's too."""
+    docs = read_corpus(spark, sf_dir)
+    found = secret_scan.find_secrets(docs, secret_scan.fit_tagger(planted_examples(docs)))
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    def count(kind: str) -> str:
+        return f"bigint(size(filter(secrets, span -> span.kind = '{kind}'))) AS n_{kind}"
+
+    by_pattern = f"filter(secrets, span -> span.kind != '{secret_scan.TAGGED}')"
+    return found.selectExpr(
+        "doc_id",
+        *map(count, secret_scan.PATTERNS),
+        f"sha2({listed(by_pattern)}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+        count(secret_scan.TAGGED),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and a digest of those items."""
     index = materialize(positional_index.build_index(read_corpus(spark, sf_dir)))
@@ -45,6 +79,36 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing_manifest(read_corpus(spark, sf_dir))
 
 
+def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that it repeats from earlier ones, and their sources."""
+    return substring_dedup.remove_repeated_passages(read_corpus(spark, sf_dir)).selectExpr(
+        "doc_id", "n_removed > 0 AS repeated", "n_removed", "passages", "text"
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a unigram and a maximum-entropy model, learned from four fifths."""
+    docs = read_corpus(spark, sf_dir)
+    model = maxent.fit_maxent(docs.where(~in_fold(1)))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return maxent.score_texts(docs, model).select(
+        "doc_id", in_fold(1).alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class and number of links, where a link is a similarity of 0.8 on five-word shingles."""
+    return jaccard_join.similarity_classes(read_corpus(spark, sf_dir))
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, predicted from its text by a model that has not seen the held-out fifth."""
+    docs = read_corpus(spark, sf_dir)
+    vocabulary = language_id.Vocabulary.from_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    predicted = language_id.identify_languages(docs, language_id.fit_languages(docs.where(~in_fold(0)), vocabulary))
+    return predicted.select("doc_id", in_fold(0).alias("held_out"), "lang_pred", "score")
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The measures of each document, and whether the quality rules keep it."""
     return quality.judge_quality(read_corpus(spark, sf_dir)).drop("rejected_by")
