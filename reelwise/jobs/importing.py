@@ -22,9 +22,13 @@ def import_csv(spark: SparkSession, csv_path: str, table: str, output_dir: str,
     schema = StructType.fromDDL(SCHEMAS[table])
     rows = read_csv(spark, csv_path).withColumnsRenamed(dict(pair.split("=", 1) for pair in rename))
     if "line_no" in schema.names and "line_no" not in rows.columns:
-        # A multi-line CSV file is read by one task, from top to bottom.
-        placed = materialize(rows.withColumns({"_file": F.input_file_name(), "_row": F.monotonically_increasing_id()}))
-        rows = number_rows(placed, ["_file", "_row"], "line_no")
+        # Each split of a file is read by one task, from top to bottom.
+        place = {
+            "_file": F.input_file_name(),
+            "_split": F.input_file_block_start(),
+            "_row": F.monotonically_increasing_id(),
+        }
+        rows = number_rows(materialize(rows.withColumns(place)), list(place), "line_no")
 
     columns = []
     for field in schema:

@@ -4,6 +4,7 @@ import csv
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 _DIALECT = {
@@ -14,6 +15,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_CELL = r'(?:"(?:[^"\r]++|"")*+"|[^",\r]*+)'
+_WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\r?\z"
 
 
 class MissingColumnsError(ValueError):
@@ -31,13 +34,22 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.format("csv").options(**_DIALECT, enforceSchema=False, nullValue=uuid.uuid4().hex)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True) -> DataFrame:
+def spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a cell may hold a line break. Many tasks look for a line with quotes that is not a whole record."""
+    lines = spark.read.text(path, lineSep="\n")
+    return not lines.where(F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool | None = None
+) -> DataFrame:
     """Read a CSV file, or a folder of them with one header, finding the declared columns by name.
 
     Without a schema every column is read as a string. A cell that does not fit its type becomes null, for the
-    job's own validation to report. Files with line breaks inside cells cannot be split between tasks, so pass
-    ``multi_line=False`` for large files that are known to have none.
+    job's own validation to report. A file is split between tasks unless it has line breaks inside cells. Passing
+    ``multi_line`` saves the scan that finds out whether it does.
     """
+    multi_line = spans_lines(spark, path) if multi_line is None else multi_line
     first = spark.read.text(path, lineSep="\n").first()
     header_line = first.value if first else ""
     header = next(csv.reader([header_line.lstrip("\N{BYTE ORDER MARK}")]), [])

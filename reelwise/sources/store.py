@@ -19,8 +19,10 @@ from reelwise.session import in_parallel
 from reelwise.sources.csv_files import csv_reader, write_csv
 from reelwise.sources.files import Location
 
-# A table is rewritten in one piece when more upserts than this have piled up on it.
+# When more upserts or appends than this have piled up on a table, the newest are merged into one.
 MAX_PATCHES = 8
+# An older part joins a merge only if it is at most so many times as large as all newer ones together.
+_MERGE_RATIO = 2
 
 
 class Snapshot:
@@ -45,12 +47,15 @@ class Snapshot:
         if name not in self:
             raise FileNotFoundError(f"{self.folder} holds no table named {name}")
         table = self.tables[name]
-        rows = self._scan(table, *table["parts"])
-        if not table["patches"]:
+        return self._patched(table, table["parts"], table["patches"])
+
+    def _patched(self, table: dict, parts: list[str], patches: list[dict]) -> DataFrame:
+        rows = self._scan(table, *parts)
+        if not patches:
             return rows
         key = table["key"]
         layers, claims = [rows.withColumn("_layer", F.lit(0))], []
-        for layer, patch in enumerate(table["patches"], 1):
+        for layer, patch in enumerate(patches, 1):
             layers.append(self._scan(table, patch["rows"]).withColumn("_layer", F.lit(layer)))
             claims.append(self._scan(table, patch["keys"]).select(*key, F.lit(layer).alias("_layer")))
         newest = _union(claims).groupBy(*key).agg(F.max("_layer").alias("_newest"))
@@ -87,8 +92,12 @@ class Draft(Snapshot):
         table = self.tables[name]
         if table["patches"]:
             raise ValueError(f"{name} is a keyed table; upsert into it")
-        table["parts"].append(self._save(name, table, rows))
-        return self._scan(table, table["parts"][-1])
+        parts, added = table["parts"], self._save(name, table, rows)
+        parts.append(added)
+        if len(parts) > MAX_PATCHES + 1 and not table["partition_by"]:
+            first = self._first_to_merge([[part] for part in parts])
+            parts[first:] = [self._save(name, table, self._scan(table, *parts[first:]).hint("rebalance"))]
+        return self._scan(table, added)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> DataFrame:
         """Let the rows take the place of all stored rows with their keys. Only the changes are written.
@@ -104,9 +113,28 @@ class Draft(Snapshot):
         parts = in_parallel(self.spark, *(functools.partial(self._save, name, table, frame) for frame in frames))
         table["patches"].append({"rows": parts[0], "keys": parts[-1]})
         if len(table["patches"]) > MAX_PATCHES:
-            self.write(name, self.read(name))
+            self._merge_patches(name, table)
         return self._scan(table, parts[0])
 
+    def _first_to_merge(self, layers: list[list[str]]) -> int:
+        """From which layer on to merge, so that a merge costs about as much as the changes that led to it."""
+        sizes = [sum(Location(self.spark, f"{self.folder}/{part}").size() for part in layer) for layer in layers]
+        small_enough = (at for at, size in enumerate(sizes[:-1]) if size <= _MERGE_RATIO * sum(sizes[at + 1 :]))
+        return next(small_enough, len(sizes) - 2)
+
+    def _merge_patches(self, name: str, table: dict) -> None:
+        patches = table["patches"]
+        first = self._first_to_merge([table["parts"], *([patch["rows"]] for patch in patches)]) - 1
+        if first < 0:
+            self.write(name, self.read(name))
+            return
+        rows = self._patched(table, [patches[first]["rows"]], patches[first + 1 :])
+        merged = dict.fromkeys(["rows", "keys"], self._save(name, table, rows.hint("rebalance")))
+        if any(patch["keys"] != patch["rows"] for patch in patches[first:]):
+            keys = self._scan(table, *(patch["keys"] for patch in patches[first:])).select(*table["key"])
+            merged["keys"] = self._save(name, table, keys.distinct())
+        patches[first:] = [merged]
+
     def _save(self, name: str, table: dict, rows: DataFrame) -> str:
         part = f"{name}/{uuid.uuid4().hex}"
         path = f"{self.folder}/{part}"
@@ -123,6 +151,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._last_seen = 0
 
     def snapshot(self) -> Snapshot:
         """What was published last; empty if nothing was."""
@@ -173,8 +202,13 @@ class Store:
         return Location(self.spark, f"{self.folder}/_manifests/{version:010d}.json")
 
     def _version(self) -> int:
-        names = Location(self.spark, f"{self.folder}/_manifests").names()
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """The number of the newest manifest. They are listed once; later calls only look for the next ones."""
+        if not self._last_seen:
+            names = Location(self.spark, f"{self.folder}/_manifests").names()
+            self._last_seen = max((int(name.split(".")[0]) for name in names if name.endswith(".json")), default=0)
+        while self._manifest_file(self._last_seen + 1).exists():
+            self._last_seen += 1
+        return self._last_seen
 
     def _manifest(self, version: int) -> dict:
         return json.loads(self._manifest_file(version).read_text()) if version else {"tables": {}, "properties": {}}

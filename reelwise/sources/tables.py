@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelwise.session import in_parallel
-from reelwise.sources.csv_files import read_csv, write_csv
+from reelwise.sources.csv_files import read_csv, spans_lines, write_csv
 from reelwise.sources.files import Location
-from reelwise.sources.scratch import scratch_folder
+from reelwise.sources.scratch import materialize, scratch_folder
 
 # The first column of each table identifies its rows.
 SCHEMAS = {
@@ -57,18 +57,21 @@ def spread(table: DataFrame, path: str, by: str, splittable: bool = True) -> Dat
     return table.repartition(wanted, by) if wanted >= 2 * readers else table
 
 
+def _path(spark: SparkSession, folder: str, name: str) -> str:
+    for path in (f"{folder}/{name}.parquet", f"{folder}/{name}.csv"):
+        if Location(spark, path).exists():
+            return path
+    raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
+
+
 def _scan(spark: SparkSession, folder: str, name: str, spread_by: str | None) -> DataFrame:
-    """Scan a table. One that fits in a single split, and so might be left to one core, is dealt out by a column."""
-    path = f"{folder}/{name}.parquet"
-    if Location(spark, path).exists():
-        table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    elif Location(spark, path := f"{folder}/{name}.csv").exists():
-        table = read_csv(spark, path, StructType.fromDDL(SCHEMAS[name]))
+    path, multi_line = _path(spark, folder, name), False
+    if path.endswith(".csv"):
+        multi_line = spans_lines(spark, path)
+        table = read_csv(spark, path, StructType.fromDDL(SCHEMAS[name]), multi_line)
     else:
-        raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
-    if spread_by and 2 * _FEWEST_BYTES_PER_TASK <= (size := Location(spark, path).size()) <= _SPLIT_BYTES:
-        return table.repartition(min(spark.sparkContext.defaultParallelism, size // _FEWEST_BYTES_PER_TASK), spread_by)
-    return table
+        table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spread(table, path, spread_by, splittable=not multi_line) if spread_by else table
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,6 +79,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _scan(spark, folder, name, _TEXT_TABLES.get(name))
 
 
+def parsed_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``read_table`` for a job that scans the table several times: CSV is parsed once, into a scratch table."""
+    table = read_table(spark, folder, name)
+    return materialize(table) if _path(spark, folder, name).endswith(".csv") else table
+
+
+def table_version(spark: SparkSession, folder: str, name: str) -> int:
+    """A number that changes when a file of the table is added, removed, moved or written again."""
+    files = spark.read.load(_path(spark, folder, name), "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("nvl(bit_xor(xxhash64(path, length, modificationTime)), 0)").first()[0]
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several tables at once, since checking a CSV header takes a small job."""
     return in_parallel(spark, *(partial(read_table, spark, folder, name) for name in names))

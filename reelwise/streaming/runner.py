@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelwise.session import task_count
+from reelwise.sources.files import Location
 from reelwise.sources.scratch import scratch_folder
 from reelwise.sources.store import Draft, Snapshot, Store
 from reelwise.sources.tables import SCHEMAS
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
+_REPLAYED_FILE_BYTES = 16 * 1024 * 1024
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
@@ -28,8 +30,9 @@ def replay(spark: SparkSession, folder: str, name: str, batches: int = 3) -> Dat
     table = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
     files = len(table.inputFiles())
     if files < batches:
-        folder, files = scratch_folder(spark, "replay"), batches
-        table.repartition(batches).write.parquet(f"{folder}/{name}.parquet")
+        size = Location(spark, f"{folder}/{name}.parquet").size()
+        folder, files = scratch_folder(spark, "replay"), batches * (size // (batches * _REPLAYED_FILE_BYTES) + 1)
+        table.repartition(files).write.parquet(f"{folder}/{name}.parquet")
     return read_stream(spark, folder, name, math.ceil(files / batches))
 
 

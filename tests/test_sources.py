@@ -8,11 +8,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwise.sources import scratch, store
+from reelwise.sources import scratch, store, tables
 from reelwise.sources.csv_files import MissingColumnsError, read_csv, write_csv
 from reelwise.sources.store import Store
 from reelwise.sources.tables import read_table
-from tests.comparing import assert_same_frames, rows_of
+from tests.comparing import assert_same_frames, rows_of, settings
 
 
 def test_csv_round_trip_changes_no_value(spark, tmp_path):
@@ -36,6 +36,29 @@ def test_csv_columns_are_found_by_name_in_a_foreign_file(spark, tmp_path):
     assert rows_of(read_csv(spark, str(path), multi_line=False), "year", "movie_id") == [("1999", "7"), ("2000", "x")]
 
 
+def tasks_with_rows(frame):
+    return frame.select(F.spark_partition_id()).distinct().count()
+
+
+def test_one_ratings_file_is_read_by_many_tasks_and_changes_no_value(spark, tmp_path):
+    cells = {"4": "4", '"3,5"': "3,5", '""': "", "": None, '" a ""b"" "': ' a "b" ', " #5 ": " #5 "}
+    lines = [f"{number},1,2,{list(cells)[number % 6]}," for number in range(6000)]
+    (tmp_path / "ratings.csv").write_text("\n".join(["line_no,user_id,movie_id,rating,rated_at", *lines]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        table = read_table(spark, str(tmp_path), "ratings")
+        assert tasks_with_rows(table) > 4
+        assert rows_of(table, "line_no", "rating") == [(n, list(cells.values())[n % 6]) for n in range(6000)]
+
+
+def test_one_large_file_with_line_breaks_in_cells_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_SPLIT_BYTES", 8000)
+    lines = [f'{number},{number},"{{\n""abstract"": null}}"' for number in range(2000)]
+    (tmp_path / "movie_content.csv").write_text("\n".join(["line_no,movie_id,content_json", *lines]))
+    table = read_table(spark, str(tmp_path), "movie_content")
+    assert tasks_with_rows(table) > 4
+    assert rows_of(table) == [(number, number, '{\n"abstract": null}') for number in range(2000)]
+
+
 def test_missing_columns_and_tables_are_named(spark, tmp_path):
     (tmp_path / "movies.csv").write_text("movie_id,name\n1,A\n")
     with pytest.raises(MissingColumnsError, match="lacks title, genres"):
@@ -56,6 +79,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_only_scratch_tables_can_be_released(spark):
+    table = scratch.materialize(spark.range(3))
+    folder = Path(table.inputFiles()[0].removeprefix("file://")).parent
+    with pytest.raises(KeyError):
+        scratch.release(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    scratch.release(table)
+    assert not folder.exists()
+
+
 def test_tasks_that_fail_half_way_are_neither_stored_nor_measured_twice(spark, tmp_path):
     def fail_at_the_end_of_the_first_attempt(batches):
         yield from batches
@@ -118,3 +151,18 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(spark, tmp_path,
             draft.upsert("table", spark.createDataFrame(rows, "key int, step int"), ["key"], replacing=keys)
         assert rows_of(output.read("table")) == sorted(expected)
         assert len(output.snapshot().paths("table")) <= 5
+
+
+def test_thirty_small_batches_never_rewrite_a_large_table(spark, tmp_path):
+    output, rows = Store(spark, tmp_path), spark.range(30_000).selectExpr("id", "xxhash64(id) AS value")
+    first = output.publish(keyed=rows, log=rows)
+    for batch in range(30):
+        row = spark.range(1, numPartitions=1).selectExpr(f"{batch % 20}L AS id", f"{batch}L AS value")
+        with output.update() as draft:
+            cleared = row.union(row.selectExpr("100L", "0L")) if batch == 3 else None
+            draft.upsert("keyed", row, ["id"], replacing=cleared)
+            draft.append("log", row)
+        for name in ("keyed", "log"):
+            assert draft.paths(name)[0] == first.paths(name)[0] and len(draft.paths(name)) <= store.MAX_PATCHES + 2
+    assert rows_of(output.read("keyed").where("id < 20 OR id = 100")) == [(n, n + 20 * (n < 10)) for n in range(20)]
+    assert (output.read("keyed").count(), output.read("log").count()) == (29_999, 30_030)
