@@ -1,29 +1,31 @@
 """User similarities as files and tables, and the predictions and recommendations that follow from them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelwise.functions.core import fixed_point
 from reelwise.operators import neighbours, ratings, similarity
 from reelwise.operators.cosines import SIMILARITY_DECIMALS
-from reelwise.operators.prediction import predict
+from reelwise.operators.joins import join_skewed
+from reelwise.operators.prediction import predict, predict_pairs
 from reelwise.operators.ratings import RATING_KEY
 from reelwise.operators.recommendations import by_neighbours
 from reelwise.operators.search import with_titles
 from reelwise.session import in_parallel
-from reelwise.sources.csv_files import csv_reader
-from reelwise.sources.scratch import materialize, materialize_measured
+from reelwise.sources.csv_files import read_csv
+from reelwise.sources.scratch import materialize
 from reelwise.sources.store import Snapshot, Store
-from reelwise.sources.tables import read_table
+from reelwise.sources.tables import parsed_table, read_table, table_version
 
 PAIR_KEY = ["first_user", "second_user"]
+CHUNK_SIZE = 1000
 
 _SIMILARITY_TEXT = fixed_point("similarity", SIMILARITY_DECIMALS)
 
 
 def source_centred(spark: SparkSession, input_dir: str) -> DataFrame:
     """The centred ratings of the table "ratings" in a folder, computed once."""
-    return materialize(ratings.centred_ratings(ratings.usable_ratings(read_table(spark, input_dir, "ratings"))))
+    return materialize(ratings.centred_ratings(ratings.usable_ratings(parsed_table(spark, input_dir, "ratings"))))
 
 
 def _as_comparison(pairs: DataFrame, text: str) -> DataFrame:
@@ -38,8 +40,11 @@ def export_similarity(
     ``include_unrelated`` also lists all other pairs, with similarity 0. ``keep_pairs`` also stores the pairs as a typed
     table, with their numbers of common movies.
     """
-    raw = read_table(spark, input_dir, "ratings")
+    version, raw = in_parallel(
+        spark, lambda: table_version(spark, input_dir, "ratings"), lambda: parsed_table(spark, input_dir, "ratings")
+    )
     with Store(spark, output_dir).replace() as draft:
+        draft.properties["ratings_version"] = version
         centred, _ = draft.write_all(
             centred=ratings.centred_ratings(ratings.usable_ratings(raw)), unusable_ratings=ratings.unusable_ratings(raw)
         )
@@ -62,21 +67,63 @@ def export_similarity_with_self(spark: SparkSession, input_dir: str, output_dir:
     return draft
 
 
+def _read_means(spark: SparkSession, averages_path: str) -> DataFrame:
+    averages = read_csv(spark, averages_path, StructType.fromDDL("user bigint, average double"), multi_line=False)
+    return averages.toDF("user_id", "average")
+
+
+def _read_neighbours(means: DataFrame, comparison_path: str, k: int) -> DataFrame:
+    schema = StructType.fromDDL("first bigint, second bigint, similarity double")
+    pairs = read_csv(means.sparkSession, comparison_path, schema, multi_line=False).toDF(*PAIR_KEY, "similarity")
+    return neighbours.nearest_from_pairs(pairs, means.select("user_id"), k)
+
+
 def predict_ratings(spark: SparkSession, input_dir: str, output_dir: str, k: int = neighbours.NEIGHBOURS) -> Snapshot:
-    """Predict ratings from the averages and comparison in the output folder, exporting them first if absent."""
+    """Predict ratings from the averages and comparison in the output folder.
+
+    They are exported first if they are absent or were made from other ratings. The neighbours are stored too, so that
+    a rerun does not read all pairs again.
+    """
     store = Store(spark, output_dir)
-    if "averages" not in store.snapshot():
+    made_from = store.snapshot().properties.get("ratings_version")
+    if made_from is None or made_from != table_version(spark, input_dir, "ratings"):
         export_similarity(spark, input_dir, output_dir)
     with store.update() as draft:
         means = draft.read("averages").toDF("user_id", "average")
-        files = csv_reader(spark).schema("first bigint, second bigint, similarity double")
-        pairs = files.load(draft.paths("comparison")).toDF(*PAIR_KEY, "similarity")
-        nearest = neighbours.nearest_from_pairs(pairs, means.select("user_id"), k)
+        if draft.properties.get("neighbours") != k:
+            draft.write("neighbours", _read_neighbours(means, *draft.paths("comparison"), k))
+            draft.properties["neighbours"] = k
         movies = read_table(spark, input_dir, "movies")
-        draft.write("predictions", predict(nearest, means, draft.read("centred"), movies))
+        draft.write("predictions", predict(draft.read("neighbours"), means, draft.read("centred"), movies))
     return draft
 
 
+def predict_requests(
+    spark: SparkSession,
+    averages_path: str,
+    comparison_path: str,
+    input_dir: str,
+    requests_path: str,
+    output_dir: str,
+    k: int = neighbours.NEIGHBOURS,
+) -> Snapshot:
+    """Predict given pairs of user and movie from two plain CSV files, falling back on the user's mean.
+
+    The files have the headers "user,average" and "first,second,similarity", whoever wrote them. The input folder holds
+    the ratings and the movies. The requests are Parquet, or CSV if their path ends so, with user_id and movie_id.
+    Nothing of an earlier run is used again.
+    """
+    if requests_path.rstrip("/").endswith(".csv"):
+        requests = read_csv(spark, requests_path, StructType.fromDDL("user_id bigint, movie_id bigint"))
+    else:
+        requests = spark.read.parquet(requests_path)
+    means = _read_means(spark, averages_path)
+    current = ratings.current_ratings(ratings.usable_ratings(read_table(spark, input_dir, "ratings")))
+    centred = join_skewed(current, means, "user_id").selectExpr(*RATING_KEY, "rating - average AS diff")
+    nearest, movies = _read_neighbours(means, comparison_path, k), read_table(spark, input_dir, "movies")
+    return Store(spark, output_dir).publish(predictions=predict_pairs(requests, nearest, means, centred, movies))
+
+
 def recommend_movies(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
     """Replace each user's recommendations with the unseen movies that their neighbours predict highest."""
     movies = read_table(spark, input_dir, "movies")
@@ -91,10 +138,24 @@ def list_neighbours(spark: SparkSession, input_dir: str, output_dir: str) -> Sna
     return Store(spark, output_dir).publish(neighbour_lists=neighbours.adjacency_lists(pairs))
 
 
+def list_neighbour_chunks(
+    spark: SparkSession, input_dir: str, output_dir: str, chunk_size: int = CHUNK_SIZE
+) -> Snapshot:
+    """Store the same lists in chunks, so that even a user who is paired with everybody has only short rows."""
+    pairs = similarity.user_pairs(source_centred(spark, input_dir))
+    return Store(spark, output_dir).publish(chunks=neighbours.adjacency_chunks(pairs, chunk_size))
+
+
+def list_profile_chunks(spark: SparkSession, input_dir: str, output_dir: str, chunk_size: int = CHUNK_SIZE) -> Snapshot:
+    """Store each user's mean and current ratings in chunks, so that even a shared account has only short rows."""
+    chunks = ratings.profile_chunks(source_centred(spark, input_dir), chunk_size)
+    return Store(spark, output_dir).publish(chunks=chunks)
+
+
 def store_similarity(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
     """Store means, current ratings and user pairs as tables that uploads can refresh."""
-    usable = ratings.usable_ratings(read_table(spark, input_dir, "ratings"))
-    current = ratings.current_ratings(usable).select(*RATING_KEY, "rating")
+    usable = ratings.usable_ratings(parsed_table(spark, input_dir, "ratings"))
+    current = ratings.current_ratings(usable).selectExpr(*RATING_KEY, "rating", "bigint(NULL) AS line_id")
     with Store(spark, output_dir).replace() as draft:
         current, means = draft.write_all(current_ratings=current, means=ratings.user_means(usable))
         draft.write("pairs", similarity.user_pairs(ratings.centre(current, means)))
@@ -102,31 +163,36 @@ def store_similarity(spark: SparkSession, input_dir: str, output_dir: str) -> Sn
 
 
 def refresh_similarity(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
-    """Add the upload lines that arrived since the last refresh, and recompute only the pairs of their users.
+    """Add the upload lines that no refresh has seen, and recompute only the pairs of their users.
 
-    The table "pair_changes" lists those pairs with their old and new similarity.
+    Files may land in any order: a line counts once, and never replaces a rating of a higher line id. The table
+    "pair_changes" lists the recomputed pairs with their old and new similarity.
     """
     with Store(spark, output_dir).update() as draft:
         uploads = read_table(spark, input_dir, "rating_uploads")
-        if "last_line_id" in draft.properties:
-            uploads = uploads.where(f"line_id > {draft.properties['last_line_id']}")
-        lines, arrived = materialize_measured(ratings.parse_uploads(uploads), last_line_id=F.max("line_id"))
-        if arrived["last_line_id"] is not None:
-            draft.properties.update(arrived)
-
+        if "applied_lines" in draft:
+            uploads = uploads.join(draft.read("applied_lines"), "line_id", "left_anti")
+        lines = materialize(ratings.parse_uploads(uploads))
         usable = ratings.uploaded_ratings(lines)
-        latest = ratings.current_ratings(usable).select(*RATING_KEY, "rating")
-        uploaders, _, _ = in_parallel(
+        newer = ratings.newer_uploads(ratings.current_ratings(usable), draft.read("current_ratings").drop("rating"))
+        newer = newer.selectExpr(*RATING_KEY, "rating", "line_no AS line_id")
+        uploaders, *_ = in_parallel(
             spark,
             lambda: draft.upsert("means", ratings.add_to_means(draft.read("means"), usable), ["user_id"]),
-            lambda: draft.upsert("current_ratings", latest, RATING_KEY),
+            lambda: draft.upsert("current_ratings", newer, RATING_KEY),
             lambda: draft.append("bad_lines", ratings.bad_upload_lines(lines)),
+            lambda: draft.append("applied_lines", lines.select("line_id")),
         )
-        centred = materialize(ratings.centre(draft.read("current_ratings"), draft.read("means")))
-        old = similarity.pairs_involving(draft.read("pairs"), uploaders)
-        old = old.selectExpr(*PAIR_KEY, "similarity AS old_similarity")
+
+        # A cosine is taken over common movies, so only the ratings of the uploaders' movies matter.
+        current = draft.read("current_ratings")
+        their_movies = join_skewed(current, uploaders, "user_id", "left_semi").select("movie_id").distinct()
+        concerned = join_skewed(current, their_movies, "movie_id", "left_semi")
+        centred = materialize(ratings.centre(concerned, draft.read("means")))
+        old = draft.read("pairs").selectExpr(*PAIR_KEY, "similarity AS old_similarity")
         new = draft.upsert("pairs", similarity.user_pairs(centred, involving=uploaders), PAIR_KEY)
-        changes = new.join(old, PAIR_KEY, "left")
+        # A few new pairs are broadcast for the semi join, so that the stored ones are only scanned.
+        changes = new.join(old.join(new, PAIR_KEY, "left_semi"), PAIR_KEY, "left")
         changes = changes.selectExpr(*PAIR_KEY, "common_movies", "old_similarity", "similarity AS new_similarity")
         draft.write("pair_changes", changes)
     return draft

@@ -67,10 +67,7 @@ def merge_uploads(spark: SparkSession, input_dir: str, output_dir: str) -> Snaps
     lines = ratings.parse_uploads(read_table(spark, input_dir, "rating_uploads"))
     uploads = materialize(ratings.current_ratings(ratings.uploaded_ratings(lines)))
     with Store(spark, output_dir).update() as draft:
-        stored = draft.read("current_ratings").select(*RATING_KEY, "outcome", "line_id")
-        # A small upload is broadcast here, so that the stored table is not shuffled for the outer join.
-        stored = stored.join(uploads, RATING_KEY, "left_semi")
-        newer = uploads.join(stored, RATING_KEY, "left").where("line_id IS NULL OR line_id < line_no")
+        newer = ratings.newer_uploads(uploads, draft.read("current_ratings").select(*RATING_KEY, "outcome", "line_id"))
         outcome = "if(outcome IN ('kept', 'replaced'), 'replaced', 'inserted') AS outcome"
         changes = newer.selectExpr(*RATING_KEY, "rating", "rated_at", outcome, "line_no AS line_id")
         draft.upsert("current_ratings", changes, RATING_KEY)

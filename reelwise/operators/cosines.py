@@ -7,20 +7,26 @@ that has rated half the catalogue, or a movie that everybody has rated, then cos
 ``cells`` are as in ``reelwise.operators.pairs``. They are read several times, so they should come from a stored table.
 """
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.core import exprs, rounded
+from reelwise.functions.core import exprs, is_in, rounded
 from reelwise.operators.joins import join_skewed
 from reelwise.operators.pairs import CROWD_SIZE, IN_ORDER, PRODUCTS, pair_sums, plan_tiling
-from reelwise.sources.scratch import materialize
+from reelwise.operators.ranking import number_rows
+from reelwise.sources.scratch import materialize, materialize_measured
 
 SIMILARITY_DECIMALS = 10
 
 # So many of the largest contexts can be skipped; each takes a column while the pairs are completed.
 _MAX_SKIPPED_CROWDS = 16
-_COSINE = f"{rounded('try_divide(dot, sqrt(left_norm * right_norm))', SIMILARITY_DECIMALS)} AS similarity"
-_CROWD_TALLIES = {"crowds_shared": "1", "crowds_agreeing": "int({x} * {y} > 0)", "crowds_opposed": "int({x} * {y} < 0)"}
+
+
+def _cosine(prefix: str = "") -> str:
+    quotient = f"try_divide({prefix}dot, sqrt({prefix}left_norm * {prefix}right_norm))"
+    return f"{rounded(quotient, SIMILARITY_DECIMALS)} AS {prefix}similarity"
 
 
 def cosine_pairs(cells: DataFrame, min_common: int = 1, crowd_size: int = CROWD_SIZE) -> DataFrame:
@@ -29,17 +35,40 @@ def cosine_pairs(cells: DataFrame, min_common: int = 1, crowd_size: int = CROWD_
     The cosine is taken over the common contexts only, and is null if either norm is 0.
     """
     sums, _ = _sums(cells, min_common, max(min_common - 1, 0), crowd_size)
-    return sums.selectExpr(*IN_ORDER, "common", _COSINE)
+    return sums.selectExpr(*IN_ORDER, "common", _cosine())
 
 
-def pairs_beyond_one_crowd(cells: DataFrame, crowd_size: int = CROWD_SIZE) -> tuple[DataFrame, list[int]]:
-    """``cosine_pairs`` less some of the pairs that share nothing but one crowded context, and those contexts.
+def pairs_outside_crowds(cells: DataFrame, crowd_size: int = CROWD_SIZE) -> tuple[DataFrame, list[int]]:
+    """``cosine_pairs`` less the pairs that share nothing but crowded contexts, and those contexts.
 
-    Such a pair's cosine is just the sign of a product, so callers can reason about them without listing them. Each
-    listed pair also says in how many of the crowds both are, agree in sign, and are opposed.
+    Callers account for the others through ``crowd_groups``. So that they can take back what those imply for a listed
+    pair, it also has the ``crowd_common`` and ``crowd_similarity`` of the crowds alone.
     """
-    sums, crowds = _sums(cells, 1, 1, crowd_size)
-    return sums.selectExpr(*IN_ORDER, "common", _COSINE, *_CROWD_TALLIES), crowds
+    sums, crowds = _sums(cells, 1, _MAX_SKIPPED_CROWDS, crowd_size)
+    return sums.selectExpr(*IN_ORDER, "common", _cosine(), "crowd_common", _cosine("crowd_")), crowds
+
+
+def crowd_groups(cells: DataFrame, crowds: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Group the members whose values in the crowds are proportional, so that there they have the same cosines.
+
+    Returns (member, group_id) for everybody in a crowd, and the groups' own cells, each with its ``group_size``. A
+    group has the id of its smallest member. Ratings take few values, so the groups soon stop growing with the members.
+    """
+    crowded = cells.where(is_in("context", crowds)).groupBy("member")
+    profiles = crowded.agg(*exprs("sort_array(collect_list(struct(context, value))) AS own", "max(abs(value)) AS top"))
+    scaled = "transform(own, cell -> struct(cell.context, nvl(try_divide(cell.value, top), 0D) AS value)) AS profile"
+    profiles = materialize(profiles.selectExpr("member", scaled))
+    groups = materialize(profiles.groupBy("profile").agg(*exprs("min(member) AS group_id", "count(*) AS group_size")))
+    members = join_skewed(profiles, groups, "profile").select("member", "group_id")
+    return members, groups.selectExpr("group_id AS member", "group_size", "inline(profile)")
+
+
+def group_cosines(group_cells: DataFrame) -> DataFrame:
+    """(group_id, other_id, common, similarity) of groups that share a crowd, both ways and each with itself."""
+    ends = "stack(2, first, second, second, first) AS (group_id, other_id)"
+    pairs = cosine_pairs(group_cells).selectExpr(ends, "common", "nvl(similarity, 0D) AS similarity")
+    selves = group_cells.groupBy("member").agg(*exprs("count(*) AS common", "double(any(value != 0)) AS similarity"))
+    return pairs.union(selves.select("member", "member", "common", "similarity"))
 
 
 def _sums(cells: DataFrame, min_common: int, skips: int, crowd_size: int) -> tuple[DataFrame, list[int]]:
@@ -48,7 +77,7 @@ def _sums(cells: DataFrame, min_common: int, skips: int, crowd_size: int) -> tup
     crowds = tiling.crowds[:_MAX_SKIPPED_CROWDS] if skips else []
     if not crowds:
         pairs = pair_sums(cells, tiling).where(f"common >= {min_common}")
-        return pairs.selectExpr("*", *(f"0 AS {name}" for name in _CROWD_TALLIES)), crowds
+        return pairs.selectExpr("*", *(f"0 AS crowd_{name}" for name in ("common", *PRODUCTS))), crowds
 
     # A member's profile holds its value in each crowd, and a bit mask of the crowds it is in.
     placed = cells.selectExpr("*", f"int(array_position(array({', '.join(map(str, crowds))}), context)) - 1 AS crowd")
@@ -63,7 +92,8 @@ def _sums(cells: DataFrame, min_common: int, skips: int, crowd_size: int) -> tup
         .withColumns({"mask": F.expr("nvl(mask, 0)"), "value": F.expr("if(crowd < 0, value, NULL)")})
     )
     pairs = pair_sums(meeting, plan_tiling(meeting, crowd_size), "mask")
-    pairs = pairs.withColumn("common", F.expr("common + bit_count(left_mask & right_mask)"))
+    pairs = pairs.selectExpr("*", "bit_count(left_mask & right_mask) AS crowd_common")
+    pairs = pairs.withColumn("common", F.expr("common + crowd_common"))
     return _add_profiles(pairs.where(f"common >= {min_common}"), profiles.drop("mask")), crowds
 
 
@@ -77,39 +107,62 @@ def _add_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     def over_shared_crowds(term: str) -> str:
         return " + ".join(f"nvl2({x} * {y}, {term.format(x=x, y=y)}, 0)" for x, y in values)
 
-    completed = [f"nvl({name}, 0) + {over_shared_crowds(product)} AS {name}" for name, product in PRODUCTS.items()]
-    tallies = [f"{over_shared_crowds(term)} AS {name}" for name, term in _CROWD_TALLIES.items()]
-    return pairs.selectExpr("left_member", "right_member", "common", *completed, *tallies)
+    pairs = pairs.selectExpr("*", *(f"{over_shared_crowds(term)} AS crowd_{name}" for name, term in PRODUCTS.items()))
+    return pairs.withColumns({name: F.expr(f"nvl({name}, 0) + crowd_{name}") for name in PRODUCTS})
 
 
-def likely_cosine_pairs(cells: DataFrame, min_common: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
-    """Most rows of ``cosine_pairs``, with their true values, for work that is linear in the number of cells.
-
-    However many contexts are crowded, each is split into rooms of about ``crowd_size`` members. The room follows from
-    the member's min-hash, so members with many common contexts tend to stay together. Pairs that meet often enough are
-    then completed exactly. The pairs that are missed share little but crowded contexts.
-    """
-    crowds = cells.groupBy("context").count().where(f"count > {crowd_size}")
-    if len(crowds.take(min_common)) < min_common:
-        # So few crowds are skipped altogether, which is just as linear and misses nothing.
-        return cosine_pairs(cells, min_common, crowd_size)
-    sized = join_skewed(cells, crowds.selectExpr("context", f"ceil(count / {crowd_size}) AS rooms"), "context", "left")
-    # The min-hash prefers quiet contexts; one taken from a crowd would send the whole crowd to one room.
-    min_hash = "nvl(min(xxhash64(context)) FILTER (WHERE rooms IS NULL), member) AS min_hash"
-    members = sized.groupBy("member").agg(*exprs(min_hash, "count(rooms) AS crowds"))
-    sized = materialize(join_skewed(sized, members, "member"))
-    meeting = sized.selectExpr(
-        "member",
-        "crowds",
-        "nvl2(rooms, xxhash64(context, pmod(xxhash64(min_hash, context), rooms)), context) AS context",
-        "nvl2(rooms, NULL, value) AS value",
-    )
-    promising = f"meetings >= {min_common // 2} AND common + least(left_crowds, right_crowds) >= {min_common}"
-    candidates = materialize(pair_sums(meeting, plan_tiling(meeting), "crowds").where(promising))
+def split_crowd_pairs(cells: DataFrame, min_common: int, crowd_size: int) -> DataFrame:
+    """The rows of ``cosine_pairs`` for data in which any number of contexts are crowded: crowds are split."""
+    sized, candidates = overlap_candidates(cells, min_common, crowd_size)
     may_share_crowds = "least(left_crowds, right_crowds) > 0"
-    completed = _add_shared_crowds(candidates.where(may_share_crowds), sized.where("rooms IS NOT NULL"))
+    completed = _add_shared_crowds(candidates.where(may_share_crowds), sized.where("size IS NOT NULL"))
     sums = completed.union(candidates.where(f"NOT {may_share_crowds}").select(*completed.columns))
-    return sums.where(f"common >= {min_common}").selectExpr(*IN_ORDER, "common", _COSINE)
+    return sums.where(f"common >= {min_common}").selectExpr(*IN_ORDER, "common", _cosine())
+
+
+def overlap_candidates(cells: DataFrame, min_common: int, crowd_size: int) -> tuple[DataFrame, DataFrame]:
+    """The cells with the ``size`` of each crowded context, and the pairs that may have ``min_common`` contexts.
+
+    A pair that shares a quiet context meets there, and comes with its sums over those. Any other has to share
+    ``min_common`` crowds, and meets in one of the small groups that ``_crowd_parts`` makes.
+    """
+    crowds = cells.groupBy("context").agg(F.expr("count(*) AS size")).where(f"size > {crowd_size}")
+    sized = join_skewed(cells, crowds, "context", "left")
+    sized = join_skewed(sized, sized.groupBy("member").agg(F.expr("count(size) AS crowds")), "member")
+    sized, found = materialize_measured(sized, most_crowds=F.expr("nvl(max(crowds), 0)"))
+    meeting = sized.where("size IS NULL").selectExpr("member", "crowds", "xxhash64(context) AS context", "value")
+    if found["most_crowds"] >= min_common:
+        parts = _crowd_parts(sized.where(f"size IS NOT NULL AND crowds >= {min_common}"), min_common)
+        meeting = meeting.unionByName(parts, allowMissingColumns=True)
+    sums = pair_sums(meeting, plan_tiling(meeting), "crowds")
+    return sized, materialize(sums.where(f"common + least(left_crowds, right_crowds) >= {min_common}"))
+
+
+def _crowd_parts(crowded: DataFrame, min_common: int) -> DataFrame:
+    """(member, crowds, context) rows in whose contexts every two members with ``min_common`` common crowds meet.
+
+    Each member's crowds are put in one order, smallest first. A pair is in the group of its first common crowd, in
+    that of its first two, and so on. So a group may be split by each member's possible next crowd without losing a
+    pair. That is done wherever it halves the work. It does not where most members of a group have much in common, and
+    those have to be compared anyway.
+    """
+    ordered = number_rows(crowded.drop("value"), ["size", "context"], "place", ["member"])
+    ordered = materialize(ordered.selectExpr("member", "place", "crowds", "context AS crowd"))
+    groups = ordered.where(f"place <= crowds - {min_common - 1}").selectExpr("*", "xxhash64(0L, crowd) AS context")
+    half_the_pairs, finished = "count(*) / 4 * (count(*) - 1)", []
+    for still_needed in reversed(range(min_common - 1)):
+        last = f"crowds - {still_needed}"
+        budgets = groups.groupBy("context").agg(*exprs(f"{half_the_pairs} - sum({last} - place) AS budget"))
+        tried = join_skewed(groups, budgets.where("budget > 0"), "context").selectExpr(
+            "member", "context AS parent", "budget", f"explode(sequence(place + 1, {last})) AS place"
+        )
+        extended = tried.join(ordered, ["member", "place"])
+        parts = materialize(extended.selectExpr("*", "xxhash64(parent, crowd) AS context"))
+        costs = parts.groupBy("parent", "budget", "context").agg(*exprs(f"2 * {half_the_pairs} AS pairs"))
+        split = materialize(costs.groupBy("parent", "budget").agg(F.sum("pairs").alias("cost")).where("cost <= budget"))
+        finished.append(join_skewed(groups, split.selectExpr("parent AS context"), "context", "left_anti"))
+        groups = join_skewed(parts, split, "parent", "left_semi").select(*groups.columns)
+    return materialize(functools.reduce(DataFrame.union, finished, groups).select("member", "crowds", "context"))
 
 
 def _add_shared_crowds(pairs: DataFrame, crowded_cells: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def plan_tiling(cells: DataFrame, crowd_size: int = CROWD_SIZE) -> Tiling:
 
 
 def pair_sums(cells: DataFrame, tiling: Tiling, *traits: str) -> DataFrame:
-    """For each (left_member, right_member) that meets: its ``meetings``, ``common`` contexts and sums of ``PRODUCTS``.
+    """For each (left_member, right_member) that meets: its ``common`` contexts and sums of ``PRODUCTS``.
 
     In a context whose values are null, members meet without having it in common. ``traits`` are further columns that
     describe a member, and come out with the prefixes ``left_`` and ``right_``.
@@ -102,12 +102,7 @@ def pair_sums(cells: DataFrame, tiling: Tiling, *traits: str) -> DataFrame:
     )
     sums = [f"sum({product.format(x='left_value', y='right_value')}) AS {name}" for name, product in PRODUCTS.items()]
     pairs = products.groupBy("tile", *left[:-1], *right[:-1])
-    return pairs.agg(*exprs("count(*) AS meetings", "count(left_value) AS common", *sums))
-
-
-def meeting_pairs(cells: DataFrame) -> DataFrame:
-    """(first, second) once for every two members that share a context. The cells need no values."""
-    return pair_sums(cells.withColumn("value", F.lit(0.0)), plan_tiling(cells)).selectExpr(*IN_ORDER)
+    return pairs.agg(*exprs("count(left_value) AS common", *sums))
 
 
 def _strip_pairs(cells: DataFrame, tiling: Tiling, entry: list[str]) -> DataFrame:

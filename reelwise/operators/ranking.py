@@ -46,6 +46,14 @@ def number_rows(
     return join_skewed(placed, offsets, [*group, "_range"]).selectExpr(*rows.columns, *added)
 
 
+def in_chunks(rows: DataFrame, owner: str, order: Sequence[str], chunk_size: int) -> DataFrame:
+    """Each owner's rows as an ordered list, cut into (owner, chunk_no, list_size, entries) rows of bounded size."""
+    numbered = number_rows(rows, order, "_number", [owner], "list_size")
+    chunks = numbered.groupBy(owner, F.expr(f"(_number - 1) DIV {chunk_size} AS chunk_no"), "list_size")
+    entry = ", ".join(column for column in rows.columns if column != owner)
+    return chunks.agg(F.expr(f"sort_array(collect_list(struct(_number, struct({entry}) AS entry))).entry AS entries"))
+
+
 def first_places(users: DataFrame) -> DataFrame:
     """Each user's row once per ``place`` from 1 to its ``depth``. A very deep user is spread over many tasks."""
     slices = users.selectExpr("*", f"explode(sequence(1L, depth, {_PLACES_PER_SLICE}L)) AS _start")

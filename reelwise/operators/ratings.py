@@ -7,6 +7,7 @@ from reelwise.functions import rating_text
 from reelwise.functions.core import exprs, literal, once
 from reelwise.functions.text import comma_tokens
 from reelwise.operators.joins import join_skewed, with_global
+from reelwise.operators.ranking import in_chunks
 
 POPULAR_SHARE = 0.25
 RATING_KEY = ["user_id", "movie_id"]
@@ -89,6 +90,13 @@ def current_ratings(usable: DataFrame) -> DataFrame:
     )
 
 
+def newer_uploads(uploads: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``current_ratings`` of uploads that are newer than the stored row's ``line_id``, beside any such row."""
+    # A small upload is broadcast here, so that the stored table is not shuffled for the outer join.
+    stored = stored.join(uploads, RATING_KEY, "left_semi")
+    return uploads.join(stored, RATING_KEY, "left").where("line_id IS NULL OR line_id < line_no")
+
+
 def centre(current: DataFrame, means: DataFrame) -> DataFrame:
     """Current ratings with the user's ``rating_count`` and ``average``, their ``diff`` from it, and ``scaled_diff``.
 
@@ -113,7 +121,7 @@ def centred_ratings(usable: DataFrame) -> DataFrame:
 def rating_profiles(centred: DataFrame) -> DataFrame:
     """One nested record per user, listing every current rating by movie id.
 
-    The record is the product, so it is as long as the user's distinct movies. No other job is built on it.
+    The record is the product, so it is as long as the user's distinct movies; ``profile_chunks`` bounds it.
     """
     profiles = centred.groupBy("user_id", "average")
     return profiles.agg(
@@ -121,6 +129,14 @@ def rating_profiles(centred: DataFrame) -> DataFrame:
     )
 
 
+def profile_chunks(centred: DataFrame, chunk_size: int) -> DataFrame:
+    """The same records from a stored table, in rows of at most ``chunk_size`` ratings, numbered in ``chunk_no``."""
+    rows = centred.selectExpr("user_id", "average", "struct(movie_id, rating, diff) AS rated")
+    return in_chunks(rows, "user_id", ["rated.movie_id"], chunk_size).selectExpr(
+        "user_id", "chunk_no", "entries[0].average AS average", "list_size AS movie_count", "entries.rated AS rated"
+    )
+
+
 def rating_counts(raw: DataFrame) -> DataFrame:
     """The number of rows naming each movie, usable or not. Works on streams too."""
     return raw.where("movie_id IS NOT NULL").groupBy("movie_id").agg(F.expr("count(*) AS rating_count"))

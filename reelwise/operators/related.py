@@ -3,36 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.core import exprs, fingerprint, once, rounded
+from reelwise.functions.core import exprs, fingerprint, rounded
 from reelwise.operators.joins import join_skewed, join_sliced
-from reelwise.operators.pairs import meeting_pairs
-from reelwise.session import task_count
+from reelwise.operators.pairs import IN_ORDER, pair_sums, plan_tiling
 from reelwise.sources.scratch import materialize, materialize_measured
 
 # Of more documents than this with one vector, only the first is compared, and the others take over its pairs.
 MANY_COPIES = 50
 
-# A signature has at least so many terms, and covers at least this share of the squared weight that can be shared.
-_SIGNATURE_TERMS = 10
-_SIGNATURE_SHARE = 0.35
+# The commonest terms of a document stay out of its signature while their length is under this share of the threshold.
+# Any share below 1 misses nothing. A smaller one multiplies more terms out and leaves fewer pairs to verify.
+_REST_SHARE = 0.7
+_ROUNDING_MARGIN = 1e-6
 _SIDES = ("first", "second")
 
 
-def related_pairs(
-    vectors: DataFrame, threshold: float = 0.3, exact: bool = False, many_copies: int = MANY_COPIES
-) -> DataFrame:
-    """(first_movie, second_movie, similarity) for the pairs of ``unit_vectors`` with a cosine of ``threshold`` or more.
+def related_pairs(vectors: DataFrame, threshold: float = 0.3, many_copies: int = MANY_COPIES) -> DataFrame:
+    """(first_movie, second_movie, similarity) for all pairs of ``unit_vectors`` with a cosine of ``threshold`` or more.
 
-    Only documents whose signatures share a term are compared, and then by their whole vectors. A signature holds the
-    document's heaviest terms, which misses the few pairs that are alike through many light ones. With ``exact`` it
-    holds all but the commonest terms that together cannot reach the threshold, which misses nothing and costs more.
+    A signature holds all of a document's terms but the commonest, which together cannot reach the threshold. Only
+    signatures are multiplied out, and only the pairs that the rest could lift to the threshold are then completed.
     """
-    documents = materialize(_signed_documents(vectors, threshold, exact))
+    documents = materialize(signed_documents(vectors, threshold))
     groups = documents.groupBy("look").agg(*exprs("min(movie_id) AS original", "count(*) AS list_size"))
     groups, found = materialize_measured(groups.where(f"list_size > {many_copies}"), groups=F.count("*"))
     compared = join_skewed(documents, groups, "look", "left").where("original IS NULL OR original = movie_id")
-    candidates = meeting_pairs(compared.selectExpr("movie_id AS member", "explode(signature) AS context"))
-    pairs = _with_cosines(candidates.union(groups.select("original", "original")), documents)
+    candidates = candidate_pairs(compared, threshold).union(groups.select("original", "original"))
+    pairs = _with_cosines(candidates, documents)
     pairs = pairs.where(f"{rounded('similarity', 6)} >= {threshold}D")
     if found["groups"]:
         pairs = _handed_to_copies(materialize(pairs), groups, join_skewed(documents, groups, "look"))
@@ -40,40 +37,48 @@ def related_pairs(
     return pairs.selectExpr(*in_order, "similarity")
 
 
-def _signed_documents(vectors: DataFrame, threshold: float, exact: bool) -> DataFrame:
-    """One row per document: its hashed ``terms``, their ``weights``, its ``signature``, and the vector's ``look``."""
-    if exact:
-        commonest_first = "OVER (PARTITION BY movie_id ORDER BY doc_freq DESC, term)"
-        in_signature = f"sqrt(sum(weight * weight) {commonest_first}) >= {threshold}D - 1e-6"
-    else:
-        heaviest_first = "OVER (PARTITION BY movie_id ORDER BY weight DESC, term)"
-        covered = f"sum(weight * weight) {heaviest_first} / sum(weight * weight) OVER (PARTITION BY movie_id)"
-        in_signature = f"row_number() {heaviest_first} <= {_SIGNATURE_TERMS} OR {covered} <= {_SIGNATURE_SHARE}"
+def signed_documents(vectors: DataFrame, threshold: float) -> DataFrame:
+    """One row per document: its (term, weight, in_signature) ``entries``, and a ``look`` that its copies share.
+
+    ``mass`` is the squared length of all entries, and ``rest`` the length of those outside the signature.
+    """
+    commonest_first = "OVER (PARTITION BY movie_id ORDER BY doc_freq DESC, term)"
+    in_signature = f"sqrt(sum(weight * weight) {commonest_first}) >= {_REST_SHARE * threshold}D AS in_signature"
     look = fingerprint("concat(entries.term, transform(entries.weight, weight -> bigint(weight * 1e12)))")
     # A term of one document alone adds to no cosine; its weight is already part of the vector's length.
-    return (
-        vectors.where("doc_freq > 1")
-        .selectExpr("movie_id", f"struct(xxhash64(term) AS term, weight, {in_signature} AS in_signature) AS entry")
-        .groupBy("movie_id")
-        .agg(F.expr("sort_array(collect_list(entry)) AS entries"))
-        .selectExpr(
-            "movie_id",
-            "entries.term AS terms",
-            "entries.weight AS weights",
-            "filter(entries, entry -> entry.in_signature).term AS signature",
-            f"{look} AS look",
+    entries = vectors.where("doc_freq > 1").selectExpr("*", in_signature)
+    documents = entries.groupBy("movie_id").agg(
+        *exprs(
+            "sort_array(collect_list(struct(xxhash64(term) AS term, weight, in_signature))) AS entries",
+            "sum(weight * weight) AS mass",
+            "sqrt(sum(if(in_signature, 0, weight * weight))) AS rest",
         )
     )
+    return documents.selectExpr("*", f"{look} AS look")
+
+
+def candidate_pairs(documents: DataFrame, threshold: float) -> DataFrame:
+    """(first, second) for the ``signed_documents`` whose cosine may reach the threshold.
+
+    Both rests are prefixes of one order, so all common terms outside the two signatures lie in the longer rest. They
+    add at most its length times the length of what the other document has not matched yet.
+    """
+    cells = documents.selectExpr("movie_id AS member", "mass", "rest", "inline(entries) AS (context, value, signed)")
+    cells = cells.where("signed")
+    bounds = (
+        f"{side}_rest * sqrt(greatest({other}_mass - {other}_norm, 0))"
+        for side, other in (("left", "right"), ("right", "left"))
+    )
+    sums = pair_sums(cells, plan_tiling(cells), "mass", "rest")
+    return sums.where(f"dot + greatest({', '.join(bounds)}) >= {threshold - _ROUNDING_MARGIN}D").selectExpr(*IN_ORDER)
 
 
 def _with_cosines(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    joined = pairs.repartition(task_count(pairs.sparkSession), *_SIDES)
-    for side in _SIDES:
-        whole = documents.selectExpr(f"movie_id AS {side}", f"terms AS {side}_terms", f"weights AS {side}_weights")
-        joined = join_skewed(joined, whole, side)
-    product = " * ".join(f"{side}_weights[int(array_position({side}_terms, term)) - 1]" for side in _SIDES)
-    cosine = f"aggregate(array_intersect(first_terms, second_terms), 0D, (sum, term) -> sum + {product})"
-    return joined.selectExpr(*_SIDES, f"{once(cosine)} AS similarity")
+    """Look each term of the first document up in the second, which is linear in the length of the texts."""
+    asked = join_skewed(pairs, documents.selectExpr("movie_id AS first", "entries"), "first")
+    held = documents.selectExpr("movie_id AS second", "inline(entries) AS (term, other_weight, signed)")
+    shared = asked.selectExpr(*_SIDES, "inline(entries)").join(held, ["second", "term"])
+    return shared.groupBy(*_SIDES).agg(F.expr("sum(weight * other_weight) AS similarity"))
 
 
 def _handed_to_copies(pairs: DataFrame, groups: DataFrame, copies: DataFrame) -> DataFrame:

@@ -2,8 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from reelwise.functions.core import exprs, is_in
-from reelwise.operators.cosines import cosine_pairs, likely_cosine_pairs, pairs_beyond_one_crowd
+from reelwise.functions.core import exprs
+from reelwise.operators.cosines import (
+    cosine_pairs,
+    crowd_groups,
+    group_cosines,
+    pairs_outside_crowds,
+    split_crowd_pairs,
+)
 from reelwise.operators.joins import join_skewed, with_global
 from reelwise.operators.pairs import CROWD_SIZE
 
@@ -29,9 +35,9 @@ def user_pairs(centred: DataFrame, min_common: int = 1, involving: DataFrame | N
     return cosine_pairs(cells, min_common).selectExpr(*_AS_USER_PAIR, _ZERO_IF_UNDEFINED)
 
 
-def likely_user_pairs(centred: DataFrame, min_common: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
-    """Most of ``user_pairs``, comparing nobody with more than about ``crowd_size`` raters of any one movie."""
-    pairs = likely_cosine_pairs(user_cells(centred), min_common, crowd_size)
+def overlapping_user_pairs(centred: DataFrame, min_common: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """``user_pairs``, where the raters of a crowded movie are compared only if they share further movies."""
+    pairs = split_crowd_pairs(user_cells(centred), min_common, crowd_size)
     return pairs.selectExpr(*_AS_USER_PAIR, _ZERO_IF_UNDEFINED)
 
 
@@ -58,14 +64,6 @@ def movie_pairs(centred: DataFrame, min_common: int) -> DataFrame:
     )
 
 
-def pairs_involving(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    """The user pairs with at least one of the distinct ``users``."""
-    marked = pairs
-    for side in ("first_user", "second_user"):
-        marked = join_skewed(marked, users.selectExpr(f"user_id AS {side}", f"true AS has_{side}"), side, "left")
-    return marked.where("has_first_user OR has_second_user").select(*pairs.columns)
-
-
 def both_directions(pairs: DataFrame, subject: str = "user_id") -> DataFrame:
     """Each pair, named by its first two columns, as two rows of (subject, neighbour_id) and its other columns."""
     first, second, *others = pairs.columns
@@ -74,38 +72,32 @@ def both_directions(pairs: DataFrame, subject: str = "user_id") -> DataFrame:
     )
 
 
-def crowd_signs(centred: DataFrame, crowds: list[int]) -> DataFrame:
-    """The ratings of the crowded movies, with a ``sign`` for above, at or below the user's mean."""
-    return centred.where(is_in("movie_id", crowds)).selectExpr("*", "int(sign(diff)) AS sign")
+def _tallies(common: str, similarity: str) -> dict[str, str]:
+    """What a partner with so many common movies and such a similarity adds to each of a user's counts."""
+    return {
+        "positive_users": f"int(nvl({similarity}, 0) > 0)",
+        "negative_users": f"int(nvl({similarity}, 0) < 0)",
+        "related_users": f"int({common} > 0)",
+        "single_movie_users": f"int({common} = 1)",
+    }
 
 
 def pair_census(centred: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """For each user, how many of all other users agree, disagree, are neutral, or share no movie with them.
 
-    The other raters of a crowded movie are not listed but counted by sign, as if they shared only that movie with the
-    user. Each pair that is listed takes back what it was counted as.
+    The raters of crowded movies are not listed but counted group by group, as if they shared only crowded movies with
+    the user. Each pair that is listed takes back what it was counted as.
     """
-    pairs, crowds = pairs_beyond_one_crowd(user_cells(centred), crowd_size)
-    listed = both_directions(pairs.fillna(0.0, "similarity")).selectExpr(
-        "user_id",
-        "int(similarity > 0) - crowds_agreeing AS positive_users",
-        "int(similarity < 0) - crowds_opposed AS negative_users",
-        "1 - crowds_shared AS related_users",
-        "int(common = 1) - crowds_shared AS single_movie_users",
-    )
-    signs = crowd_signs(centred, crowds)
-    sides = signs.groupBy("movie_id").agg(
-        *exprs("count_if(sign > 0) AS above", "count_if(sign < 0) AS below", "count(*) AS raters")
-    )
-    counted = join_skewed(signs, sides, "movie_id").selectExpr(
-        "user_id",
-        "CASE sign WHEN 1 THEN above - 1 WHEN -1 THEN below - 1 ELSE 0 END AS positive_users",
-        "CASE sign WHEN 1 THEN below WHEN -1 THEN above ELSE 0 END AS negative_users",
-        "raters - 1 AS related_users",
-        "raters - 1 AS single_movie_users",
-    )
-    sums = [f"sum({name}) AS {name}" for name in listed.columns[1:]]
-    tallies = listed.unionByName(counted).groupBy("user_id").agg(*exprs(*sums))
+    pairs, crowds = pairs_outside_crowds(user_cells(centred), crowd_size)
+    true, assumed = _tallies("common", "similarity"), _tallies("crowd_common", "crowd_similarity")
+    listed = both_directions(pairs).selectExpr("user_id", *(f"{true[n]} - {assumed[n]} AS {n}" for n in true))
+    if crowds:
+        members, groups = crowd_groups(user_cells(centred), crowds)
+        sizes = groups.selectExpr("member AS other_id", "group_size").distinct()
+        totals = (f"sum({tally} * (group_size - int(group_id = other_id))) AS {name}" for name, tally in true.items())
+        counted = join_skewed(group_cosines(groups), sizes, "other_id").groupBy("group_id").agg(*exprs(*totals))
+        listed = listed.union(join_skewed(members, counted, "group_id").select("member", *true))
+    tallies = listed.groupBy("user_id").agg(*exprs(*(f"sum({name}) AS {name}" for name in true)))
     users = with_global(centred.select("user_id").distinct(), "everybody", "count(*)")
     return users.join(tallies, "user_id", "left").fillna(0).selectExpr(
         "user_id",

@@ -25,6 +25,14 @@ def rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.predict_ratings(spark, files, scratch_folder(spark, "predictions")).read("predictions")
 
 
+def requested_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted rating of every movie that a user picked from a result list, from the two exported CSV files."""
+    exported = jobs.export_similarity(spark, data_dir, scratch_folder(spark, "similarity"))
+    files, requests = [*exported.paths("averages"), *exported.paths("comparison")], f"{data_dir}/result_clicks.parquet"
+    stored = jobs.predict_requests(spark, *files, data_dir, requests, scratch_folder(spark, "predictions"))
+    return stored.read("predictions")
+
+
 def user_similarity_with_self(spark: SparkSession, data_dir: str) -> DataFrame:
     """User similarity with self-pairs, and with null where the cosine is undefined."""
     return jobs.export_similarity_with_self(spark, data_dir, scratch_folder(spark, "similarity")).read("pairs")
@@ -47,14 +55,24 @@ def neighbour_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.selectExpr("user_id", "degree", "neighbour_ids", *extremes)
 
 
+def neighbour_list_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lists with their similarities, in rows of at most a thousand partners."""
+    return jobs.list_neighbour_chunks(spark, data_dir, scratch_folder(spark, "neighbours")).read("chunks")
+
+
+def user_rating_profile_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's mean and current ratings, in rows of at most a thousand movies."""
+    return jobs.list_profile_chunks(spark, data_dir, scratch_folder(spark, "profiles")).read("chunks")
+
+
 def reliable_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten nearest agreeing neighbours among those with at least five movies in common."""
     return neighbours.reliable_neighbours(source_centred(spark, data_dir))
 
 
 def approx_nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the reliable neighbours, for work that stays linear however many movies are popular."""
-    pairs = similarity.likely_user_pairs(source_centred(spark, data_dir), neighbours.RELIABLE_OVERLAP)
+    """The reliable neighbours, found by splitting the raters of popular movies by what else they have rated."""
+    pairs = similarity.overlapping_user_pairs(source_centred(spark, data_dir), neighbours.RELIABLE_OVERLAP)
     nearest = neighbours.agreeing_neighbours(pairs)
     return nearest.select("user_id", "neighbour_id", "neighbour_rank", "common_movies", "similarity")
 

@@ -46,9 +46,11 @@ def _predicted_by(neighbours: str) -> str:
     WHERE similarity != 0 GROUP BY n.user_id, v.movie_id, u.average"""
 
 
-PREDICTIONS = f"""{NEIGHBOURS},
+PREDICTED = f"""
 predictions AS (SELECT * FROM ({_predicted_by("nearest")}) SEMI JOIN movies USING (movie_id))"""
 
+PREDICTIONS = f"{NEIGHBOURS}, {PREDICTED}"
+
 USER_SIMILARITY_EXPORT_SQL = f"""
 WITH {NEIGHBOURS}
 SELECT user_id AS first_user, neighbour_id AS second_user, common AS common_movies, similarity
@@ -56,6 +58,17 @@ FROM edges WHERE user_id < neighbour_id"""
 
 RATING_PREDICTIONS_SQL = f"WITH {PREDICTIONS} SELECT * FROM predictions"
 
+REQUESTED_PREDICTIONS_SQL = f"""
+WITH {PREDICTIONS},
+requests AS (SELECT DISTINCT user_id, movie_id FROM result_clicks WHERE user_id IS NOT NULL AND movie_id IS NOT NULL)
+SELECT user_id, movie_id,
+       CASE WHEN average IS NULL THEN 'unknown_user'
+            WHEN movies.movie_id IS NULL THEN 'unknown_movie'
+            WHEN p.voters > 0 THEN 'neighbours' ELSE 'user_mean' END AS basis,
+       coalesce(p.voters, 0) AS voters, if(basis = 'user_mean', round(average, 10), p.prediction) AS prediction
+FROM requests LEFT JOIN users USING (user_id) LEFT JOIN movies USING (movie_id)
+LEFT JOIN predictions p USING (user_id, movie_id)"""
+
 USER_SIMILARITY_WITH_SELF_SQL = f"""
 WITH {NEIGHBOURS}
 SELECT user_id AS first_user, neighbour_id AS second_user, common AS common_movies, cosine AS similarity
@@ -77,6 +90,28 @@ SELECT user_id, count(*) AS degree, list(neighbour_id ORDER BY similarity DESC,
        max(similarity) AS best_similarity, min(similarity) AS worst_similarity
 FROM others GROUP BY user_id"""
 
+NEIGHBOUR_LIST_CHUNKS_SQL = f"""
+WITH {NEIGHBOURS},
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, neighbour_id) - 1 AS place,
+           count(*) OVER (PARTITION BY user_id) AS degree
+    FROM others
+)
+SELECT user_id, place // 1000 AS chunk_no, degree, list(neighbour_id ORDER BY place) AS neighbour_ids,
+       list(similarity ORDER BY place) AS similarities
+FROM placed GROUP BY ALL"""
+
+USER_RATING_PROFILE_CHUNKS_SQL = f"""
+WITH {CENTRED},
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY movie_id) - 1 AS place,
+           count(*) OVER (PARTITION BY user_id) AS movie_count
+    FROM centred
+)
+SELECT user_id, place // 1000 AS chunk_no, average, movie_count,
+       list(struct_pack(movie_id, rating, diff) ORDER BY place) AS rated
+FROM placed GROUP BY ALL"""
+
 RELIABLE_NEIGHBOURS_SQL = f"WITH {NEIGHBOURS} SELECT * FROM reliable"
 
 SIMILARITY_REFRESH_SQL = f"""

@@ -96,6 +96,41 @@ def test_exported_files_and_predictions_worked_by_hand(spark, tmp_path):
     assert {(1, 4, 2.0), (2, 4, 2.0), (3, 2, 2.5), (3, 3, 5.0)} <= set(rows) and all(row[0] != 4 for row in rows)
 
 
+def test_predicting_again_notices_other_ratings(spark, tmp_path):
+    for first, second in ((1, 2), (7, 8)):
+        rows = rating_rows({first: HAND_RATINGS[1], second: HAND_RATINGS[2]})
+        folder = write_tables(tmp_path / "in", ratings=rows, movies=[(1, "", "")])
+        predicted = jobs.predict_ratings(spark, folder, str(tmp_path / "out")).read("predictions")
+        assert rows_of(predicted, "user_id", "prediction") == [(first, 4.0), (second, 5.0)]
+
+
+def test_requests_are_answered_from_plain_files_whoever_wrote_them(spark, tmp_path):
+    folder = write_tables(tmp_path, ratings=rating_rows(HAND_RATINGS), movies=[(m, "", "") for m in range(1, 6)])
+    files = {
+        "averages.csv": "user,average\r\n3,3.0\r\n1,3.5\r\n2,2.0\r\n4,3.0\r\n",
+        "comparison.csv": "first,second,similarity\r\n1,3,-0.2500000000\r\n1,2,0.7500000000\r\n2,4,0.0000000000\r\n",
+        "requests.csv": "user_id,movie_id\n1,1\n1,1\n1,4\n1,5\n1,9\n4,1\n9,9\n,1\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    averages, comparison, requests = (str(tmp_path / name) for name in files)
+    stored = jobs.predict_requests(spark, averages, comparison, folder, requests, str(tmp_path / "out"))
+    assert rows_of(stored.read("predictions")) == [
+        (1, 1, "neighbours", 2, 3.5 + 0.75 * 2 + 0.25),
+        (1, 4, "neighbours", 1, 2.5),
+        (1, 5, "user_mean", 0, 3.5),
+        (1, 9, "unknown_movie", 0, None),
+        (4, 1, "user_mean", 0, 3.0),
+        (9, 9, "unknown_user", 0, None),
+    ]
+
+
+def test_an_undefined_cosine_is_exported_as_nan(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", ratings=rating_rows({user: HAND_RATINGS[user] for user in (3, 4)}))
+    stored = jobs.export_similarity_with_self(spark, folder, str(tmp_path / "out"))
+    assert csv_lines(stored, "comparison") == ["first,second,similarity", "3,3,1.0000000000", "3,4,nan", "4,4,nan"]
+
+
 @pytest.mark.parametrize(("min_common", "crowd_size"), [(1, 20), (2, 20), (3, 2), (5, 20)])
 def test_crowded_movies_change_no_pair(skewed, all_pairs, min_common, crowd_size):
     pairs = cosines.cosine_pairs(similarity.user_cells(skewed), min_common, crowd_size).fillna(0.0)
@@ -112,11 +147,46 @@ def test_unrelated_pairs_can_be_listed(skewed, all_pairs):
 
 
 def test_skipping_one_crowd_lists_far_fewer_pairs(skewed, all_pairs):
-    pairs, crowds = cosines.pairs_beyond_one_crowd(similarity.user_cells(skewed), crowd_size=150)
+    pairs, crowds = cosines.pairs_outside_crowds(similarity.user_cells(skewed), crowd_size=150)
     assert crowds == [0] and pairs.count() < 0.7 * sum(pair[2] > 0 for pair in all_pairs)
 
 
-@pytest.mark.parametrize(("k", "crowd_size"), [(10, 1000), (2, 20), (3, 150)])
+def two_hit_ratings(users):
+    """Everybody rates the same two hits, and one more movie that three others rate too."""
+    chance = random.Random(0)
+    return {user: {movie: chance.randint(1, 5) for movie in (-1, -2, user // 4)} for user in range(users)}
+
+
+def test_twice_the_users_of_two_hits_give_about_twice_the_pairs(spark):
+    def pairs_listed(users):
+        cells = similarity.user_cells(centred_of(spark, two_hit_ratings(users)))
+        pairs, crowds = cosines.pairs_outside_crowds(cells)
+        return pairs.count() + cosines.group_cosines(cosines.crowd_groups(cells, crowds)[1]).count()
+
+    fewer = pairs_listed(1500)
+    assert fewer < 4000 and pairs_listed(3000) <= 2 * fewer
+
+
+def test_grouping_the_users_of_two_hits_changes_no_neighbour(spark):
+    centred = centred_of(spark, two_hit_ratings(300))
+    assert_same_frames(neighbours.nearest_users(centred, 2, crowd_size=50), neighbours.nearest_users(centred, 2))
+
+
+def test_chunks_are_short_and_join_up_to_the_whole_lists(skewed):
+    pairs = materialize(similarity.user_pairs(skewed))
+    for chunks, whole, size, column in (
+        (neighbours.adjacency_chunks(pairs, 25), neighbours.adjacency_lists(pairs), "degree", "neighbour_ids"),
+        (ratings.profile_chunks(skewed, 25), ratings.rating_profiles(skewed), "movie_count", "rated"),
+    ):
+        expected = [
+            (user, start // 25, length, entries[start : start + 25])
+            for user, length, entries in rows_of(whole, "user_id", size, column)
+            for start in range(0, length, 25)
+        ]
+        assert rows_of(chunks, "user_id", "chunk_no", size, column) == expected
+
+
+@pytest.mark.parametrize(("k", "crowd_size"), [(10, 1000), (2, 20), (3, 150), (1, 80)])
 def test_nearest_users_equal_brute_force(skewed, skewed_ratings, all_pairs, k, crowd_size):
     others = {user: [] for user in skewed_ratings}
     for first, second, _, value in all_pairs:
@@ -153,12 +223,12 @@ def test_a_long_chain_is_one_community(spark):
     assert rows_of(graph.communities(users, links)) == expected
 
 
-def test_refreshing_in_steps_and_again_equals_a_full_recomputation(spark, awkward_dir, tmp_path):
+def test_refreshing_in_reverse_order_and_again_equals_a_full_recomputation(spark, awkward_dir, tmp_path):
     output = jobs.store_similarity(spark, awkward_dir, str(tmp_path / "out")).folder
-    early = write_tables(
-        tmp_path / "early", rating_uploads=[row for row in awkward_tables()["rating_uploads"] if row[0] < 40]
+    late = write_tables(
+        tmp_path / "late", rating_uploads=[row for row in awkward_tables()["rating_uploads"] if row[0] > 40]
     )
-    for folder in (early, awkward_dir, awkward_dir):
+    for folder in (late, awkward_dir, awkward_dir):
         stored = jobs.refresh_similarity(spark, folder, output)
     lines = ratings.parse_uploads(read_table(spark, awkward_dir, "rating_uploads"))
     uploaded = ratings.uploaded_ratings(lines)

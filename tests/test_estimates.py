@@ -1,18 +1,20 @@
 """The approximate queries stay within their bounds of the exact answers."""
 
 import itertools
+import json
 
+import numpy as np
 import pytest
 
 from reelwise.jobs.collaborative import source_centred
-from reelwise.jobs.documents import source_documents
-from reelwise.operators.analysis import ABSTRACT_MAPPING, WHITESPACE
+from reelwise.operators.analysis import WHITESPACE
 from reelwise.operators.estimates import frequent_terms
 from reelwise.operators.index import build_index, unit_vectors
 from reelwise.operators.neighbours import agreeing_neighbours
 from reelwise.operators.related import related_pairs
-from reelwise.operators.similarity import likely_user_pairs
+from reelwise.operators.similarity import overlapping_user_pairs
 from reelwise.plans import collaborative, collaborative_sql, importance, importance_sql, ratings, search, text, text_sql
+from tests.awkward_tables import numbered, write_tables
 from tests.comparing import assert_same_frames, rows_of, run_sql
 
 RELATED_PAIRS = f"""
@@ -97,15 +99,45 @@ def test_approximate_neighbours(spark, folder):
 
 
 def test_approximate_neighbours_when_many_movies_are_crowded(spark, medium_dir):
-    pairs = likely_user_pairs(source_centred(spark, medium_dir), 5, crowd_size=50)
+    pairs = overlapping_user_pairs(source_centred(spark, medium_dir), 5, crowd_size=50)
     assert_good_neighbours(medium_dir, agreeing_neighbours(pairs))
 
 
-def test_related_movies(spark, folder):
+def test_no_neighbour_is_missed_when_users_rate_nothing_but_crowded_movies(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    rated = chance.random((12_000, 40)).argsort(axis=1) < 7
+    stars = rated * chance.integers(1, 6, rated.shape)
+    rows = numbered((user, movie, str(stars[user, movie]), None) for user, movie in np.argwhere(rated).tolist())
+    diffs, masks, expected = rated * (7 * stars - stars.sum(axis=1, keepdims=True)), rated @ (1 << np.arange(40)), []
+    for user, mask in enumerate(masks):
+        others = np.flatnonzero(np.bitwise_count(masks & mask) >= 5)
+        others = others[(others != user) & (diffs[others] @ diffs[user] > 0)]
+        norms = np.sqrt((diffs[others] ** 2 @ rated[user]) * (rated[others] @ diffs[user] ** 2))
+        best = np.argsort(-(diffs[others] @ diffs[user] / norms).round(10), kind="stable")[:10]
+        expected += [(user, *ranked) for ranked in enumerate(others[best].tolist(), 1)]
+    found = collaborative.approx_nearest_users(spark, write_tables(tmp_path, ratings=rows))
+    assert len(expected) > 40_000 and rows_of(found, "user_id", "neighbour_rank", "neighbour_id") == expected
+
+
+def assert_all_related_movies(spark, folder):
     exact = {row[:2]: row[2] for row in sql_rows(folder, RELATED_PAIRS)}
     rows = rows_of(search.approx_related_movies(spark, folder))
     assert all(value == pytest.approx(exact[first, second]) for first, second, value in rows)
-    assert len(rows) == len({row[:2] for row in rows}) >= 0.9 * len(exact)
+    assert [row[:2] for row in rows] == sorted(exact)
+    return len(rows)
+
+
+def test_related_movies(spark, folder):
+    assert_all_related_movies(spark, folder)
+
+
+def test_movies_that_are_related_only_through_their_lighter_terms_are_found(spark, tmp_path):
+    def abstract(movie):
+        return " ".join([f"theme{movie % 30}x{n}" for n in range(60)] + [f"sequel{movie // 2}x{n}" for n in range(20)])
+
+    content = numbered((movie, json.dumps({"abstract": abstract(movie)})) for movie in range(600))
+    folder = write_tables(tmp_path, movies=[(movie, "", "") for movie in range(600)], movie_content=content)
+    assert assert_all_related_movies(spark, folder) == 6000
 
 
 def test_comparing_one_of_many_copies_changes_no_related_pair(spark):
@@ -115,11 +147,6 @@ def test_comparing_one_of_many_copies_changes_no_related_pair(spark):
     assert_same_frames(related_pairs(vectors, 0.2, many_copies=2), related_pairs(vectors, 0.2))
 
 
-def test_exact_signatures_miss_no_related_movie(spark, folder):
-    found = related_pairs(unit_vectors(build_index(source_documents(spark, folder), ABSTRACT_MAPPING)), exact=True)
-    assert rows_of(found, "first_movie", "second_movie") == sorted(row[:2] for row in sql_rows(folder, RELATED_PAIRS))
-
-
 @pytest.mark.parametrize(
     "query",
     [
