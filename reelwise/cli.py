@@ -73,6 +73,7 @@ COMMANDS = [
     documents.load_documents,
     documents.export_bulk_actions,
     indexing.index_movies,
+    indexing.index_inferred,
     indexing.remap_index,
     indexing.apply_updates,
     indexing.list_heaviest_terms,
@@ -94,8 +95,11 @@ COMMANDS = [
     collaborative.export_similarity,
     collaborative.export_similarity_with_self,
     collaborative.predict_ratings,
+    collaborative.predict_requests,
     collaborative.recommend_movies,
     collaborative.list_neighbours,
+    collaborative.list_neighbour_chunks,
+    collaborative.list_profile_chunks,
     collaborative.store_similarity,
     collaborative.refresh_similarity,
     importance.assign_paid_classes,
@@ -120,7 +124,13 @@ COMMANDS = [
 
 
 def _mapping(text: str) -> analysis.Mapping:
-    return MAPPINGS[text] if text in MAPPINGS else analysis.parse_mapping(json.loads(text))
+    """A named mapping, a JSON object of fields, or one with the keys "tokenizers" and "fields"."""
+    if text in MAPPINGS:
+        return MAPPINGS[text]
+    settings = json.loads(text)
+    if "tokenizers" in settings:
+        return analysis.parse_mapping(settings["fields"], settings["tokenizers"])
+    return analysis.parse_mapping(settings)
 
 
 # How an option is read, by the annotation of its parameter. Anything else is a string.

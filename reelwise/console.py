@@ -55,8 +55,8 @@ def explain(spark: SparkSession, index_dir: str, field: str, text: str, movie_id
 
 def terms(spark: SparkSession, index_dir: str, movie_id: int, field: str = "abstract", rows: int = 20) -> None:
     """Print one movie's terms in a field, with their positions and statistics, highest tf-idf weight first."""
-    vectors = term_vectors(open_index(Store(spark, index_dir).snapshot()))
-    wanted = vectors.where((F.col("movie_id") == movie_id) & (F.col("field_name") == field))
+    index = open_index(Store(spark, index_dir).snapshot()).about(_one_row(spark, movie_id=movie_id))
+    wanted = term_vectors(index).where(F.col("field_name") == field)
     wanted.drop("movie_id", "field_name").orderBy(F.desc("weight"), "term").show(rows, _CELL_WIDTH)
 
 
@@ -71,6 +71,7 @@ def like(
     """Print the ten movies most like one movie."""
     stored = Store(spark, index_dir).snapshot()
     index = open_index(stored)
-    chosen = more_like_this.terms_of_all(index, fields, min_term_freq, max_query_terms).where(f"query_id = {movie_id}")
+    liked = index.about(_one_row(spark, movie_id=movie_id))
+    chosen = more_like_this.terms_of_all(liked, fields, min_term_freq, max_query_terms)
     hits = search.with_titles(more_like_this.similar_documents(index, chosen), stored.read("documents"), "similar_id")
     hits.drop("query_id").orderBy("hit_rank").show(truncate=_CELL_WIDTH)

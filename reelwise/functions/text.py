@@ -30,6 +30,11 @@ def comma_tokens(text: str) -> str:
     return _runs(text, "[^,|]+")
 
 
+def pattern_tokens(text: str, separator: str) -> str:
+    """The non-empty pieces between the matches of a Java regular expression, exactly as written."""
+    return f"array_remove(split({text}, {literal(separator)}), '')"
+
+
 def keyword_tokens(text: str) -> str:
     """The whole value as one token."""
     return f"array({text})"

@@ -11,9 +11,9 @@ from reelwise.sources.store import Draft, Snapshot, Store
 from reelwise.sources.tables import read_table, read_tables
 
 
-def _movies_and_lines(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+def _movies_and_lines(spark: SparkSession, input_dir: str, all_keys: bool = False) -> tuple[DataFrame, DataFrame]:
     movies, content = read_tables(spark, input_dir, "movies", "movie_content")
-    return movies, documents.parse_lines(content)
+    return movies, documents.parse_lines(content, all_keys)
 
 
 def _as_collection(loaded: DataFrame) -> DataFrame:
@@ -26,13 +26,13 @@ def source_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return documents.winning_documents(*_movies_and_lines(spark, input_dir))
 
 
-def write_documents(draft: Draft, input_dir: str, quarantine: bool) -> DataFrame:
+def write_documents(draft: Draft, input_dir: str, quarantine: bool, all_keys: bool = False) -> DataFrame:
     """Write the table "documents" and, if asked, the table "rejected_lines". Returns the stored documents."""
+    movies, lines = _movies_and_lines(draft.spark, input_dir, all_keys)
+    collection = _as_collection(documents.winning_documents(movies, lines))
     if not quarantine:
-        return draft.write("documents", _as_collection(source_documents(draft.spark, input_dir)))
-    movies, lines = _movies_and_lines(draft.spark, input_dir)
+        return draft.write("documents", collection)
     with cached(lines):
-        collection = _as_collection(documents.winning_documents(movies, lines))
         return draft.write_all(documents=collection, rejected_lines=documents.rejected_lines(movies, lines))[0]
 
 
@@ -82,7 +82,8 @@ def infer_mapping(spark: SparkSession, input_dir: str, output_dir: str) -> Snaps
     """Infer a mapping from the keys of the JSON descriptions, and report the keys of more than one type."""
     with Store(spark, output_dir).replace() as draft:
         census = draft.write("keys", documents.key_census(read_table(spark, input_dir, "movie_content")))
-        draft.write_all(mapping=documents.inferred_mapping(census), mixed_keys=documents.mixed_type_keys(census))
+        mapping = documents.inferred_mapping(census.where("string_values > 0"))
+        draft.write_all(mapping=mapping, mixed_keys=documents.mixed_type_keys(census))
     return draft
 
 

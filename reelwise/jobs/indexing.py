@@ -1,21 +1,29 @@
 """Building, rebuilding and updating stored indexes, and the dictionaries that go with them."""
 
 import dataclasses
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelwise.functions.core import is_in
 from reelwise.jobs.documents import source_documents, write_documents, write_updates
-from reelwise.operators import analysis, index, pages
+from reelwise.operators import analysis, documents, index, pages
 from reelwise.operators.analysis import FULL_MAPPING, Mapping
 from reelwise.operators.index import TERM_KEY, FieldTotals, Index
+from reelwise.operators.joins import join_skewed
 from reelwise.session import in_parallel
 from reelwise.sources.store import Draft, Snapshot, Store
 from reelwise.sources.tables import read_table
 
+# Searching holds the mapping in the query plan, so an inferred one is opened only if it has at most so many keys.
+MAX_SEARCHED_KEYS = 500
+
 
 def open_index(stored: Snapshot) -> Index:
     """The index in a snapshot, with the mapping it was built under."""
+    if "mapping" in stored and "postings" in stored:
+        return open_inferred_index(stored)
     if "mapping" not in stored.properties:
         raise FileNotFoundError(f"{stored.folder} holds no index")
     return Index(
@@ -26,9 +34,25 @@ def open_index(stored: Snapshot) -> Index:
         fields={name: FieldTotals(**totals) for name, totals in stored.properties["fields"].items()},
         stop_lists=stored.read("stop_lists") if "stop_lists" in stored else None,
         sorted_by_term=True,
+        documents=stored.read("documents") if "documents" in stored else None,
     )
 
 
+def open_inferred_index(stored: Snapshot, keys: Sequence[str] | None = None) -> Index:
+    """The index that ``index_inferred`` stored, for all keys or for some. A keyword sub-field is "<key>.keyword"."""
+    is_chosen = "true" if keys is None else is_in("field_name", keys)
+    names = [row.field_name for row in stored.read("mapping").where(is_chosen).take(MAX_SEARCHED_KEYS + 1)]
+    if len(names) > MAX_SEARCHED_KEYS:
+        raise ValueError(f"the mapping has over {MAX_SEARCHED_KEYS} keys; open the index for some of them")
+    full_name = F.expr("if(field_type = 'keyword', concat(field_name, '.keyword'), field_name)")
+    postings, terms, fields = (
+        stored.read(name).where(is_chosen).withColumn("field_name", full_name).drop("field_type")
+        for name in ("postings", "terms", "fields")
+    )
+    totals = {name: FieldTotals(*figures) for name, *figures in fields.collect()}
+    return Index("movie_id", analysis.text_with_keywords(*names), postings, terms, totals, sorted_by_term=True)
+
+
 def _note_fields(draft: Draft, fields: dict[str, FieldTotals]) -> None:
     draft.properties["fields"] = {name: totals._asdict() for name, totals in fields.items()}
 
@@ -71,10 +95,33 @@ def index_movies(
     return draft
 
 
+def index_inferred(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
+    """Replace the index with one of every key that holds strings, under a mapping inferred from the documents.
+
+    The mapping is a table and is joined to the documents' fields, so there may be any number of keys.
+    """
+    field = ["field_name", "field_type"]
+    with Store(spark, output_dir).replace() as draft:
+        values = documents.string_fields(write_documents(draft, input_dir, quarantine=True, all_keys=True))
+        mapping = draft.write("mapping", documents.inferred_mapping(values))
+        mapped = join_skewed(values, mapping.selectExpr("field_name AS key_name"), "key_name")
+        postings = analysis.analyze(mapped, analysis.text_with_keywords("strings"), ["key_name", "movie_id"])
+        typed = postings.selectExpr(
+            "key_name AS field_name",
+            "if(field_name = 'strings', 'text', 'keyword') AS field_type",
+            *postings.drop("key_name", "field_name").columns,
+        )
+        stored = draft.write("postings", typed.sortWithinPartitions("term"))
+        terms = index.term_totals(stored, field).sortWithinPartitions("term")
+        draft.write_all(terms=terms, fields=index.totals_by_field(stored, "movie_id", field))
+    return draft
+
+
 def remap_index(spark: SparkSession, output_dir: str, mapping: Mapping, stop_lists_dir: str | None = None) -> Snapshot:
     """Drop the postings and statistics of a collection and index all its documents under another mapping."""
     with Store(spark, output_dir).update() as draft:
-        draft.tables.pop("term_changes", None)
+        for outdated in ("term_changes", "mapping", "fields"):
+            draft.tables.pop(outdated, None)
         _index_documents(draft, mapping, stop_lists_dir)
     return draft
 
@@ -82,6 +129,8 @@ def remap_index(spark: SparkSession, output_dir: str, mapping: Mapping, stop_lis
 def apply_updates(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
     """Upsert document updates into a collection and, if it is indexed, analyze just the changed documents again."""
     with Store(spark, output_dir).update() as draft:
+        if "json_fields" in draft.read("documents").columns:
+            raise ValueError(f"{output_dir} was loaded under an inferred mapping, which only a fresh load can follow")
         changed = write_updates(draft, read_table(spark, input_dir, "document_updates"))
         if "postings" in draft:
             _reindex(draft, changed)

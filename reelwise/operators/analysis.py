@@ -1,6 +1,7 @@
 """Analyzers, and the mappings that choose one for each field of a document."""
 
 import dataclasses
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ _POSITION_GAP = 100
 class Analyzer:
     """How a value is cut into terms. The filters apply in the order listed here.
 
+    The tokenizer is a built-in one, or one of the user's naming that cuts at the matches of a ``separator`` pattern.
     ``stop_words`` is a short list given in place; ``stop_list`` names a stored one of any length.
     """
 
@@ -31,15 +33,18 @@ class Analyzer:
     stop_words: Sequence[str] = ()
     stop_list: str | None = None
     stem: bool = False
+    separator: str | None = None
 
     def __post_init__(self):
-        if self.tokenizer not in text.TOKENIZERS:
+        if self.separator is None and self.tokenizer not in text.TOKENIZERS:
             raise ValueError(f"unknown tokenizer {self.tokenizer!r}; choose from {', '.join(text.TOKENIZERS)}")
+        if self.separator is not None and self.tokenizer in text.TOKENIZERS:
+            raise ValueError(f"{self.tokenizer!r} is built in; give the tokenizer with a separator another name")
         object.__setattr__(self, "stop_words", tuple(self.stop_words))
 
     def tokens(self, value: str, is_list: bool = False) -> str:
         """SQL for the tokens of a string or list of strings, before the stored stop list and stemming."""
-        tokenize = text.TOKENIZERS[self.tokenizer]
+        tokenize = text.TOKENIZERS.get(self.tokenizer, functools.partial(text.pattern_tokens, separator=self.separator))
         if not is_list:
             tokens = tokenize(value)
         elif self.tokenizer == "keyword":
@@ -85,9 +90,15 @@ def describe_mapping(mapping: Mapping) -> dict:
     return {name: dataclasses.asdict(analyzer) for name, analyzer in mapping.items()}
 
 
-def parse_mapping(description: dict) -> Mapping:
-    """The mapping that ``describe_mapping`` described. Settings that are left out take their defaults."""
-    return {name: Analyzer(**settings) for name, settings in description.items()}
+def parse_mapping(description: dict, tokenizers: dict[str, str] | None = None) -> Mapping:
+    """The mapping that ``describe_mapping`` described. Settings that are left out take their defaults.
+
+    ``tokenizers`` declares further tokenizers that fields may choose, each by its name and separator pattern.
+    """
+    return {
+        name: Analyzer(**{"separator": (tokenizers or {}).get(settings.get("tokenizer")), **settings})
+        for name, settings in description.items()
+    }
 
 
 def analyze(rows: DataFrame, mapping: Mapping, keys: Sequence[str], stop_lists: DataFrame | None = None) -> DataFrame:
@@ -154,6 +165,13 @@ def token_stream(rows: DataFrame, column: str, analyzer: Analyzer, key: str = "m
     return rows.selectExpr(key, f"posexplode({analyzer.tokens(column)}) AS (pos, term)").where("term IS NOT NULL")
 
 
+def field_tokens(rows: DataFrame, mapping: Mapping, key: str = "movie_id") -> DataFrame:
+    """Every token of several text columns in one pass, as (key, field_name, pos, term), without stemming."""
+    fields = ", ".join(f"{literal(name)}, {analyzer.tokens(f'`{name}`')}" for name, analyzer in mapping.items())
+    listed = rows.selectExpr(key, f"stack({len(mapping)}, {fields}) AS (field_name, tokens)")
+    return listed.selectExpr(key, "field_name", "posexplode(tokens) AS (pos, term)").where("term IS NOT NULL")
+
+
 def _word_counts(rows: DataFrame, column: str, analyzer: Analyzer) -> DataFrame:
     words = rows.selectExpr(f"explode({analyzer.tokens(column)}) AS word").where("word IS NOT NULL")
     return words.groupBy("word").agg(F.expr("count(*) AS occurrences"))

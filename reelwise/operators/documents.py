@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 
 from reelwise.functions import json_objects
-from reelwise.functions.core import exprs, literal, once
-from reelwise.operators.joins import join_skewed, latest_by_key
+from reelwise.functions.core import exprs, is_in, literal, once
+from reelwise.operators.joins import join_skewed, latest_by_key, narrowed
 from reelwise.operators.ranking import number_rows
 
 DOCUMENT_COLUMNS = ["movie_id", "title", "genres", "abstract", "subject", "starring"]
 KEYWORD_MAX_LENGTH = 256
 
 _GENRES = "replace(genres, '|', ',') AS genres"
+_FROM_CATALOGUE = ("title", "genres")
 
 
 def catalogue(movies: DataFrame) -> DataFrame:
@@ -23,10 +24,11 @@ def join_catalogue(movies: DataFrame, content: DataFrame) -> DataFrame:
     return content.join(catalogue(movies), "movie_id").select("line_no", "movie_id", "title", "genres", "content_json")
 
 
-def _parse_content(rows: DataFrame) -> DataFrame:
+def _parse_content(rows: DataFrame, *further: str) -> DataFrame:
     """Add the fields that ``content_json`` holds, and a ``reason`` if the row cannot become a document."""
     return rows.selectExpr("*", f"{once(json_objects.members('content_json'))} AS members").selectExpr(
         *rows.columns,
+        *further,
         f"{json_objects.as_string(json_objects.value_of('members', 'abstract'))} AS abstract",
         f"{json_objects.as_strings(json_objects.value_of('members', 'subject'))} AS subject",
         f"{json_objects.as_strings(json_objects.value_of('members', 'starring'))} AS starring",
@@ -36,9 +38,14 @@ def _parse_content(rows: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(content: DataFrame) -> DataFrame:
-    """Every description line with the fields it holds, or the ``reason`` why no catalogue could accept it."""
-    return _parse_content(content).drop("content_json")
+def parse_lines(content: DataFrame, all_keys: bool = False) -> DataFrame:
+    """Every description line with the fields it holds, or the ``reason`` why no catalogue could accept it.
+
+    With ``all_keys``, ``json_fields`` lists each of its top-level keys as (key_name, strings).
+    """
+    field = f"entry -> struct(entry.key AS key_name, {json_objects.as_strings('entry.value')} AS strings)"
+    fields = [f"transform({json_objects.distinct_members('members')}, {field}) AS json_fields"] if all_keys else []
+    return _parse_content(content, *fields).drop("content_json")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -51,10 +58,14 @@ def accepted_lines(movies: DataFrame, lines: DataFrame) -> DataFrame:
     return join_skewed(accepted(lines), catalogue(movies), "movie_id").select("line_no", *DOCUMENT_COLUMNS)
 
 
+def _document_columns(rows: DataFrame) -> list[str]:
+    return [*DOCUMENT_COLUMNS, "json_fields"] if "json_fields" in rows.columns else DOCUMENT_COLUMNS
+
+
 def winning_documents(movies: DataFrame, lines: DataFrame) -> DataFrame:
     """One document per catalogue movie from the parsed lines: its last sound line, whole."""
     latest = latest_by_key(accepted(lines), ["movie_id"], "line_no")
-    return latest.join(catalogue(movies), "movie_id").select(*DOCUMENT_COLUMNS)
+    return latest.join(catalogue(movies), "movie_id").select(*_document_columns(lines))
 
 
 def rejected_lines(movies: DataFrame, lines: DataFrame) -> DataFrame:
@@ -91,7 +102,7 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 def first_version(documents: DataFrame) -> DataFrame:
     """Freshly loaded documents with the columns that track their updates."""
-    return documents.selectExpr(*DOCUMENT_COLUMNS, "1L AS doc_version", "bigint(NULL) AS last_update_no")
+    return documents.selectExpr(*_document_columns(documents), "1L AS doc_version", "bigint(NULL) AS last_update_no")
 
 
 def updated_documents(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -104,7 +115,7 @@ def updated_documents(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def look_up(documents: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request beside the document with its ``movie_id``, saying whether there is one."""
-    wanted = documents.join(requests, "movie_id", "left_semi").selectExpr(*DOCUMENT_COLUMNS, "true AS is_stored")
+    wanted = narrowed(documents, requests, "movie_id").selectExpr(*DOCUMENT_COLUMNS, "true AS is_stored")
     answers = join_skewed(requests.select("request_id", "movie_id"), wanted, "movie_id", "left")
     return answers.selectExpr("request_id", "movie_id", "is_stored IS NOT NULL AS is_found", *DOCUMENT_COLUMNS[1:])
 
@@ -153,9 +164,19 @@ def key_census(content: DataFrame) -> DataFrame:
     )
 
 
-def inferred_mapping(census: DataFrame) -> DataFrame:
-    """Every key that holds strings becomes an analyzed text field with a keyword sub-field."""
-    keys = census.where("string_values > 0").select("key_name").distinct()
+def string_fields(documents: DataFrame) -> DataFrame:
+    """(movie_id, key_name, strings) for each field of documents with ``json_fields`` that holds any string.
+
+    The catalogue's title and genres take the place of JSON keys with those names.
+    """
+    own = ", ".join(f"struct('{key}' AS key_name, array_compact(array({key})) AS strings)" for key in _FROM_CATALOGUE)
+    others = f"filter(json_fields, field -> NOT {is_in('field.key_name', _FROM_CATALOGUE)})"
+    return documents.selectExpr("movie_id", f"inline(concat(array({own}), {others}))").where("size(strings) > 0")
+
+
+def inferred_mapping(string_keys: DataFrame) -> DataFrame:
+    """Every ``key_name`` that holds strings becomes an analyzed text field with a keyword sub-field."""
+    keys = string_keys.select("key_name").distinct()
     return keys.selectExpr(
         "key_name AS field_name",
         "'text' AS field_type",

@@ -1,24 +1,22 @@
 """The inverted index as three tables, and the term statistics that are read from them."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.core import best_first, exprs, is_in, literal, rounded
+from reelwise.functions.core import best_first, exprs, literal, rounded
 from reelwise.functions.scoring import tf_idf
 from reelwise.operators.analysis import Analyzer, Mapping, analyze
-from reelwise.operators.joins import join_skewed
+from reelwise.operators.joins import join_skewed, narrowed
 from reelwise.operators.ranking import top_k
 from reelwise.session import in_parallel
 from reelwise.sources.scratch import materialize
 
 TERM_KEY = ["field_name", "term"]
 
-# Up to this many distinct query terms are pushed into the scans of a stored index as a filter.
-_MAX_PUSHED_TERMS = 1000
-
 
 class FieldTotals(NamedTuple):
     """A field's documents with any term, its postings, and its term occurrences."""
@@ -39,6 +37,7 @@ class Index:
     * ``postings``: key, field_name, term, term_freq, positions, field_length
     * ``terms``: field_name, term, doc_freq, total_term_freq
     * ``fields``: the totals of each field that has any term
+    * ``documents``: the stored documents, sorted by key, if the postings are just their analysis under the mapping
     """
 
     key: str
@@ -48,6 +47,7 @@ class Index:
     fields: dict[str, FieldTotals]
     stop_lists: DataFrame | None = None
     sorted_by_term: bool = False
+    documents: DataFrame | None = None
 
     def per_field(self, figure: str, data_type: str = "bigint") -> str:
         """SQL for a column holding one of the ``FieldTotals`` of each row's ``field_name``."""
@@ -62,21 +62,35 @@ class Index:
 
     def postings_of(self, wanted: DataFrame) -> DataFrame:
         """At least the postings of each ``term`` in ``wanted``. If those are few, other Parquet pages are skipped."""
-        if not self.sorted_by_term:
-            return self.postings
-        terms = [row.term for row in wanted.select("term").orderBy("term").take(_MAX_PUSHED_TERMS + 1)]
-        return self.postings if len(terms) > _MAX_PUSHED_TERMS else self.postings.where(is_in("term", terms))
+        return narrowed(self.postings, wanted, "term") if self.sorted_by_term else self.postings
+
+    def about(self, wanted: DataFrame) -> "Index":
+        """The postings of just the ``wanted`` documents, with the collection's statistics for just their terms.
+
+        Postings are sorted by term, so no scan finds a document's quickly. The document is fetched and analyzed again.
+        """
+        if self.documents is None:
+            postings = narrowed(self.postings, wanted, self.key)
+        else:
+            postings = analyze(narrowed(self.documents, wanted, self.key), self.mapping, [self.key], self.stop_lists)
+        postings = materialize(postings)
+        return replace(self, postings=postings, terms=narrowed(self.terms, postings, "term"))
 
 
-def term_totals(postings: DataFrame) -> DataFrame:
+def term_totals(postings: DataFrame, field: Sequence[str] = ("field_name",)) -> DataFrame:
     """In how many documents, and how often in all, each term of each field occurs."""
-    return postings.groupBy(*TERM_KEY).agg(*exprs("count(*) AS doc_freq", "sum(term_freq) AS total_term_freq"))
+    return postings.groupBy(*field, "term").agg(*exprs("count(*) AS doc_freq", "sum(term_freq) AS total_term_freq"))
+
+
+def totals_by_field(postings: DataFrame, key: str, field: Sequence[str] = ("field_name",)) -> DataFrame:
+    """One row of ``FieldTotals`` per field."""
+    totals = postings.groupBy(*field).agg(*exprs(f"count(DISTINCT {key})", "count(*)", "sum(term_freq)"))
+    return totals.toDF(*field, *FieldTotals._fields)
 
 
 def field_totals(postings: DataFrame, key: str) -> dict[str, FieldTotals]:
     """The totals per field. Only one row per field of the mapping leaves the cluster."""
-    totals = postings.groupBy("field_name").agg(*exprs(f"count(DISTINCT {key})", "count(*)", "sum(term_freq)"))
-    return {name: FieldTotals(*figures) for name, *figures in sorted(totals.collect())}
+    return {name: FieldTotals(*figures) for name, *figures in sorted(totals_by_field(postings, key).collect())}
 
 
 def build_index(documents: DataFrame, mapping: Mapping, key: str = "movie_id", positions: bool = False) -> Index:
@@ -155,8 +169,10 @@ def requested_postings(index: Index, requests: DataFrame) -> DataFrame:
 
 def term_vectors(index: Index, requests: DataFrame | None = None) -> DataFrame:
     """The postings of the requested documents, or of all, with each term's collection statistics and weight."""
-    postings = index.postings if requests is None else requested_postings(index, requests)
-    return join_skewed(postings, term_weights(index), TERM_KEY)
+    if requests is None:
+        return join_skewed(index.postings, term_weights(index), TERM_KEY)
+    part = index.about(requests)
+    return join_skewed(requested_postings(part, requests), term_weights(part), TERM_KEY)
 
 
 def unit_vectors(index: Index, min_doc_freq: int = 1) -> DataFrame:

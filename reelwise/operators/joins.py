@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from reelwise.functions.core import exprs
+from reelwise.functions.core import exprs, is_in
 from reelwise.session import task_count
 
 # One task sums at most so many entries of one user.
 MAX_LOCAL_LOAD = 100_000
 # Several small hash tables are quicker than one that outgrows the processor's cache.
 _SMALL_TASKS_PER_CORE = 4
+# Up to this many distinct values are pushed into a scan as a filter.
+_MAX_PUSHED_VALUES = 10_000
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,6 +40,19 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return joined.drop(*aliases.values())
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` has a value that it has in ``wanted``.
+
+    A bounded number of values becomes a filter, with which a scan of sorted files skips most of their pages. More
+    values are joined.
+    """
+    values = wanted.select(column).dropna().distinct()
+    few = sorted(row[0] for row in values.take(_MAX_PUSHED_VALUES + 1))
+    if len(few) > _MAX_PUSHED_VALUES:
+        return join_skewed(rows, values, column, "left_semi")
+    return rows.where(is_in(column, few))
+
+
 def join_sliced(askers: DataFrame, lists: DataFrame, on: Sequence[str], item: str, slice_size: int) -> DataFrame:
     """Join each asker to all rows of a list that may be very long, without one task producing all of those rows.
 

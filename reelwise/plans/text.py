@@ -14,6 +14,12 @@ from reelwise.sources.store import Snapshot, Store
 from reelwise.sources.tables import copy_to_csv, read_table
 
 _TERM_VECTOR = [*TERM_KEY, "term_freq", "positions", "doc_freq", "total_term_freq"]
+_SEPARATORS = {"commas": ",", "title_parts": r"\s*[:()]\s*", "hyphenated_words": r"[^\p{L}\p{N}-]+"}
+_SEPARATED_FIELDS = {
+    "genres": {"tokenizer": "commas"},
+    "title": {"tokenizer": "title_parts"},
+    "abstract": {"tokenizer": "hyphenated_words"},
+}
 
 
 def stored_index(spark: SparkSession, data_dir: str, mapping: analysis.Mapping) -> Snapshot:
@@ -41,6 +47,12 @@ def analyze_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.token_stream(read_table(spark, data_dir, "movies"), "genres", COMMA)
 
 
+def analyze_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres, titles and abstracts cut into pieces, each by a tokenizer that is declared by its separator pattern."""
+    mapping = analysis.parse_mapping(_SEPARATED_FIELDS, _SEPARATORS)
+    return analysis.field_tokens(source_documents(spark, data_dir), mapping)
+
+
 def analyze_custom_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term counts of the abstracts under an English analyzer whose stop list adds the corpus's commonest words."""
     stop_lists = jobs.save_stop_list(spark, data_dir, scratch_folder(spark, "stop-lists"), "corpus").read("stop_lists")
@@ -73,6 +85,12 @@ def dynamic_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.select(*TERM_KEY, "movie_id", "term_freq")
 
 
+def inferred_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings of an index of every JSON key that holds strings, under a mapping inferred from the documents."""
+    postings = jobs.index_inferred(spark, data_dir, scratch_folder(spark, "index")).read("postings")
+    return postings.select("field_name", "field_type", "term", "movie_id", "term_freq")
+
+
 def tf_idf_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 heaviest tf-idf terms of every abstract, from an index built from CSV files."""
     files = copy_to_csv(spark, data_dir, "movies", "movie_content")

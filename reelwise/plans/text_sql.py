@@ -169,6 +169,16 @@ ANALYZE_ENGLISH_SQL = f"WITH {ABSTRACTS} {_ALL_TOKENS}"
 ANALYZE_WHITESPACE_SQL = f"WITH texts AS ({texts_of('movies', {'title': 'whitespace'})}), {ANALYZED} {_ALL_TOKENS}"
 ANALYZE_GENRES_SQL = f"WITH texts AS ({texts_of('movies', {'genres': 'comma'})}), {ANALYZED} {_ALL_TOKENS}"
 
+ANALYZE_PATTERN_SQL = rf"""
+WITH {DOCUMENTS},
+cut AS (
+    SELECT movie_id, 'genres' AS field_name, string_split(genres, ',') AS pieces FROM docs
+    UNION ALL SELECT movie_id, 'title', string_split_regex(title, '[ \t-\r]*[:()][ \t-\r]*') FROM docs
+    UNION ALL SELECT movie_id, 'abstract', regexp_extract_all(abstract, '[\pL\pN-]+') FROM docs
+)
+SELECT movie_id, field_name, (generate_subscripts(terms, 1) - 1)::INT AS pos, unnest(terms) AS term
+FROM (SELECT *, [piece FOR piece IN pieces IF piece != ''] AS terms FROM cut)"""
+
 ANALYZE_CUSTOM_STOP_LIST_SQL = f"""
 WITH {ABSTRACTS},
 common_words AS (SELECT word FROM words GROUP BY word QUALIFY count(*) > 0.25 * max(count(*)) OVER ())
@@ -206,6 +216,21 @@ DYNAMIC_INDEX_BUILD_SQL = f"""
 WITH {indexed(_DYNAMIC_FIELDS, *_LIST_ELEMENTS)}
 SELECT field_name, term, movie_id, term_freq FROM postings"""
 
+INFERRED_INDEX_BUILD_SQL = f"""
+WITH {DOCUMENTS},
+winners AS (SELECT movie_id, max(line_no) AS line_no FROM accepted_lines GROUP BY movie_id),
+field_values AS (
+    SELECT movie_id, key AS field_name, unnest(strings) AS text FROM winners JOIN movie_content_members USING (line_no)
+    WHERE key NOT IN ('title', 'genres')
+    UNION ALL SELECT movie_id, 'title', title FROM docs
+    UNION ALL SELECT movie_id, 'genres', genres FROM docs
+),
+texts AS (
+    SELECT source, movie_id AS id, field_name, analyzer, text
+    FROM field_values, (VALUES ('text', 'standard'), ('keyword', 'keyword')) AS field_types(source, analyzer)
+), {WORDS}
+SELECT field_name, source AS field_type, word AS term, id AS movie_id, count(*) AS term_freq FROM words GROUP BY ALL"""
+
 TF_IDF_TOP_TERMS_SQL = f"WITH {TOP_TERMS} SELECT * FROM top_terms"
 
 INDEX_REMAP_REBUILD_SQL = f"""

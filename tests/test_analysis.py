@@ -96,6 +96,22 @@ def test_each_field_uses_the_stop_list_it_names(spark):
         analysis.analyze(documents, mapping, ["id"])
 
 
+def test_common_words_are_stopped_before_stemming(spark):
+    texts = [(1, "film film's the film film sea"), (2, "films boats boats")]
+    rows = spark.createDataFrame(texts, "id int, text string")
+    stop_lists = analysis.corpus_stop_list(rows, "text", "own")
+    mapping = {"text": analysis.Analyzer(strip_possessives=True, stop_list="own", stem=True)}
+    assert rows_of(analysis.analyze(rows, mapping, ["id"], stop_lists), "id", "term") == [(1, "sea"), (2, "film")]
+
+
+def test_a_declared_tokenizer_cuts_at_its_pattern_and_survives_storing(spark):
+    mapping = analysis.parse_mapping({"title": {"tokenizer": "parts"}}, {"parts": r"\s*[:()']\s*"})
+    assert analysis.parse_mapping(analysis.describe_mapping(mapping)) == mapping
+    rows = spark.createDataFrame([(1, "Fog 2: Low Tide (1984)"), (2, None), (3, "::")], "id int, title string")
+    tokens = analysis.field_tokens(rows, mapping, "id")
+    assert rows_of(tokens, "pos", "term") == [(0, "Fog 2"), (1, "Low Tide"), (2, "1984")]
+
+
 def test_unknown_tokenizer_is_refused():
     with pytest.raises(ValueError, match="unknown tokenizer"):
         analysis.Analyzer("letters")

@@ -1,6 +1,7 @@
 import json
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelwise import cli
@@ -48,6 +49,33 @@ def test_the_popularity_threshold_is_an_option(spark, run, awkward_dir, tmp_path
     assert spark.read.parquet(*published["tables"]["popular"]).count() == 42
 
 
+def test_popular_movies_can_be_ordered_by_their_ids_as_text(run, tmp_path):
+    write_tables(tmp_path, ratings=numbered((1, movie, "3", None) for movie in (2, 10, 1)))
+    for option, expected in (("--text-order", [1, 10, 2]), ("--no-text-order", [1, 2, 10])):
+        printed = run("list-popular-movies", "--input-dir", tmp_path, "--output-dir", tmp_path / "out", option)
+        assert pq.read_table(*json.loads(printed)["tables"]["popular"])["movie_id"].to_pylist() == expected
+
+
+def test_declared_tokenizers_and_undeclared_keys_can_be_searched(run, tmp_path):
+    descriptions = [{"abstract": "Deep Sea;; Reef", "director": ["Ada Quill", 5]}, {"abstract": "Sea", "director": 7}]
+    write_tables(
+        tmp_path,
+        movies=[(1, "Film 1", None), (2, "Film 2", None)],
+        movie_content=numbered((number, json.dumps(fields)) for number, fields in enumerate(descriptions, 1)),
+    )
+    folders = ["--input-dir", tmp_path, "--output-dir", tmp_path / "index"]
+
+    def titles(field, text, *options):
+        printed = run("find", "--index-dir", folders[3], "--field", field, "--text", text, *options)
+        return re.findall(r"Film (\d)", printed)
+
+    settings = {"tokenizers": {"semicolons": ";+ *"}, "fields": {"abstract": {"tokenizer": "semicolons"}}}
+    run("index-movies", *folders, "--mapping", json.dumps(settings))
+    assert titles("abstract", "Deep Sea") == ["1"]
+    assert json.loads(run("index-inferred", *folders))["properties"] == {}
+    assert titles("director", "QUILL") == titles("director.keyword", "Ada Quill", "--kind", "exact") == ["1"]
+
+
 def test_single_questions_to_a_stored_index(run, tmp_path):
     abstracts = dict.fromkeys(range(1, 6), "Zombies meet aliens") | {6: "Aliens meet zombies", 7: "A quiet life"}
     write_tables(

@@ -56,6 +56,14 @@ def test_every_line_is_a_document_or_quarantined_also_after_a_rerun(spark, awkwa
     assert "EqualTo(movie_id,2)" in final_plan(stored.read("documents").where("movie_id = 2"))
 
 
+def test_rejected_lines_are_counted_by_reason(spark, tmp_path):
+    sound = '{"abstract": "text"}'
+    content = [(1, None, sound), (2, 9, "{"), (3, 1, "{"), (4, 1, "{}"), (5, 1, sound), (6, 1, sound), (7, 1, sound)]
+    folder = write_tables(tmp_path, movies=[(1, "", "")], movie_content=content)
+    counts = jobs.report_rejected_lines(spark, folder, str(tmp_path / "out")).read("reason_counts")
+    assert dict(rows_of(counts)) == {"no_id": 1, "unknown_movie": 1, "bad_json": 1, "no_abstract": 1, "replaced": 2}
+
+
 def test_updates_count_once_however_they_are_split_and_repeated(spark, awkward_dir, tmp_path):
     collection = jobs.load_documents(spark, awkward_dir, str(tmp_path / "collection"), quarantine=False).folder
     newer_half = [row for row in awkward_tables()["document_updates"] if row[0] > 30]

@@ -1,13 +1,16 @@
 import dataclasses
 import random
+import re
 
 import pytest
 
 from reelwise.jobs import indexing
 from reelwise.jobs import search as jobs
-from reelwise.operators import analysis, more_like_this, search
-from reelwise.operators.index import build_index, heaviest_terms, term_weights
+from reelwise.operators import analysis, joins, more_like_this, search
+from reelwise.operators.documents import look_up
+from reelwise.operators.index import build_index, heaviest_terms, term_vectors, term_weights
 from reelwise.sources.store import Draft, Store
+from reelwise.sources.tables import SCHEMAS
 from tests.comparing import assert_same_frames, final_plan, rows_of, settings
 
 
@@ -58,6 +61,45 @@ def test_few_query_terms_are_pushed_into_the_scan(spark, index_dir):
     assert "positions:array" not in plan
 
 
+def test_lookups_push_their_ids_and_terms_into_every_scan_of_the_index(spark, index_dir, monkeypatch):
+    index = indexing.open_index(Store(spark, index_dir).snapshot())
+    requests = spark.createDataFrame([(1, 3, None, 1, 5), (2, 4, None, 1, 5)], SCHEMAS["like_requests"])
+    # Without the table in between, one plan shows all that is read.
+    monkeypatch.setattr("reelwise.operators.index.materialize", lambda frame: frame)
+    answers = [
+        look_up(index.documents, requests),
+        term_vectors(index, requests),
+        more_like_this.terms_of_requests(index, requests),
+    ]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for answer in answers:
+            scans = re.findall(r"FileScan .*PushedFilters: (.*)", final_plan(answer))
+            assert scans and all("In(movie_id, [3,4])" in pushed or "In(term, [" in pushed for pushed in scans)
+    monkeypatch.setattr(joins, "_MAX_PUSHED_VALUES", 1)
+    assert_same_frames(term_vectors(index, requests), answers[1])
+
+
+def test_facets_count_each_hit_once_per_value(spark):
+    rows = [(1, "War,Drama,War", ["x", "x"], None), (2, "War", [""], ["Bo"]), (3, "Drama", ["x"], ["Bo"])]
+    films = spark.createDataFrame(rows, "movie_id int, genres string, subject array<string>, starring array<string>")
+    assert rows_of(search.facets(spark.sql("VALUES (7, 1), (7, 2) AS hits (search_id, movie_id)"), films)) == [
+        (7, "genres", 1, "War", 2),
+        (7, "genres", 2, "Drama", 1),
+        (7, "starring", 1, "Bo", 1),
+        (7, "subject", 1, "", 1),
+        (7, "subject", 2, "x", 1),
+    ]
+
+
+def test_a_higher_minimum_frequency_leaves_fewer_terms_and_hits(spark):
+    texts = ["x x y", *["x"] * 4, *["y z"] * 5]
+    films = spark.createDataFrame(list(enumerate(texts)), "movie_id bigint, text string")
+    index = build_index(films, {"text": analysis.WHITESPACE})
+    swept = more_like_this.sweep_limits(index, films.where("movie_id = 0"), (1, 2, 3), (10,))
+    found = rows_of(swept, "min_term_freq", "query_terms", "total_hits", "best_id", "kept_hits")
+    assert found == [(1, 2, 9, 1, 9), (2, 1, 4, 1, 4), (3, 0, 0, None, 0)]
+
+
 def test_sharing_hot_terms_changes_no_similar_document(spark):
     chance = random.Random(0)
     common, rare = [f"c{n}" for n in range(9)], [f"r{n}" for n in range(60)]
