@@ -89,7 +89,7 @@ def cluster_abstracts(spark: SparkSession, input_dir: str, output_dir: str, clus
     """Group the abstracts into themes, and store each theme's size and heaviest terms."""
     index = build_index(source_documents(spark, input_dir), ABSTRACT_MAPPING)
     vectors = materialize(unit_vectors(index, min_doc_freq=5))
-    assigned = materialize(themes.assign_themes(vectors, clusters))
+    assigned = themes.assign_themes(vectors, clusters)
     with Store(spark, output_dir).replace() as draft:
         centres = draft.write("centres", themes.theme_centres(vectors, assigned))
         draft.write_all(movies=themes.closeness(vectors, assigned, centres), themes=themes.describe_themes(centres))
@@ -97,16 +97,21 @@ def cluster_abstracts(spark: SparkSession, input_dir: str, output_dir: str, clus
 
 
 def learn_search_ranking(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
-    """Learn the weight of each ranking signal from recent clicks, test it on the latest ones, and rank all hits."""
+    """Learn the weight of each ranking signal from the whole click log, and rank all hits.
+
+    The evaluation is of weights that were learned without the last week, on the clicks of that week.
+    """
     tables = read_tables(spark, input_dir, "movies", "paid_boosts", "result_clicks")
     hits = materialize(source_hits(spark, input_dir))
     examples = click_ranking.click_examples(hits, *tables)
-    exponents = click_ranking.fit_exponents(examples)
+    tested = click_ranking.fit_exponents(examples.where("NOT is_latest"))
+    rankings = {"text_only": click_ranking.TEXT_ONLY, "learned": tested}
+    exponents = click_ranking.fit_exponents(examples, start=tested)
     ranked = best_hits(with_signals(hits, *tables).selectExpr("*", f"{click_ranking.score(exponents)} AS score"))
     with Store(spark, output_dir).replace() as draft:
         draft.write_all(
             hits=ranked.select("search_id", "hit_rank", "movie_id", *click_ranking.FEATURES, "score"),
-            evaluation=click_ranking.held_out_loss(examples, text_only=click_ranking.TEXT_ONLY, learned=exponents),
+            evaluation=click_ranking.held_out_loss(examples.where("is_latest"), **rankings),
         )
         draft.properties["exponents"] = exponents
     return draft

@@ -10,9 +10,9 @@ import itertools
 import numpy as np
 from pyspark.sql import DataFrame
 
-from reelwise.functions import times
 from reelwise.functions.core import exprs
-from reelwise.operators.importance import search_clicks, with_now, with_signals
+from reelwise.operators.importance import WEEK_MICROS, class_timeline, importance_before_weeks, weekly_clicks
+from reelwise.operators.joins import join_skewed
 from reelwise.sources.scratch import materialize
 
 # The logarithm of each signal. The offset keeps a movie that nobody has clicked from scoring zero.
@@ -22,23 +22,39 @@ TEXT_ONLY = {"text_score": 1.0, "importance": 0.0, "paid_class": 0.0}
 # How many clicks' worth of evidence pull the exponents towards the plain text ranking.
 _PRIOR_STRENGTH = 5.0
 _TOLERANCE = 0.01
+# The hits among which searchers choose.
+_CHOICE = ["search_id", "week_end"]
 
 
-def click_examples(
-    hits: DataFrame, movies: DataFrame, boosts: DataFrame, clicks: DataFrame, train_days: int = 21, test_days: int = 7
-) -> DataFrame:
-    """All hits with their ``train_clicks``, the later ``test_clicks``, and the signals as they stood before both.
+def _class_shares(weeks: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Each movie's week once per ``paid_class`` that it had then, with the share of the week as ``exposure``."""
+    end = "(unix_micros(week_end) + 1)"
+    overlap = f"least(unix_micros(valid_to), {end}) - greatest(unix_micros(valid_from), {end} - {WEEK_MICROS})"
+    paid = join_skewed(weeks, timeline, "movie_id").selectExpr("*", f"{overlap} AS micros").where("micros > 0")
+    # A week starts out free, and each paid stretch moves its time from there to its class.
+    moved = paid.selectExpr(*weeks.columns, "stack(2, paid_class, micros, 0, -micros) AS (paid_class, micros)")
+    spent = moved.union(weeks.selectExpr("*", "0", f"{WEEK_MICROS}")).groupBy(*weeks.columns, "paid_class")
+    return spent.agg(*exprs(f"sum(micros) / {WEEK_MICROS} AS exposure")).where("exposure > 0")
 
-    Importance is itself a click count, so it must not include the clicks that it is asked to predict.
+
+def click_examples(hits: DataFrame, movies: DataFrame, boosts: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Each hit in each week in which its search got a click on a hit, once per paid class, with its ``clicks``.
+
+    The whole log is used, and a click counts under the class that the movie had when it arrived. Importance is itself
+    a click count, so it is taken from the weeks before. ``is_latest`` marks the last week.
     """
-    timed = with_now(clicks, clicks)
-    in_test = f"received_at > {times.hours_after('now', -24 * test_days)}"
-    in_either = f"received_at > {times.hours_after('now', -24 * (train_days + test_days))}"
-    examples = with_signals(hits, movies, boosts, timed.where(f"NOT {in_either}").drop("now"))
-    for name, period in {"train_clicks": f"{in_either} AND NOT {in_test}", "test_clicks": in_test}.items():
-        counted = search_clicks(timed.where(period)).withColumnRenamed("clicks", name)
-        examples = examples.join(counted, ["search_id", "movie_id"], "left")
-    return materialize(examples.fillna(0, ["train_clicks", "test_clicks"]))
+    weekly, timeline = materialize(weekly_clicks(clicks)), materialize(class_timeline(boosts))
+    on_hits = join_skewed(weekly, hits.select("search_id", "movie_id"), ["search_id", "movie_id"], "left_semi")
+    covered = join_skewed(on_hits, timeline, "movie_id").where("valid_from <= received_at AND received_at < valid_to")
+    classed = on_hits.join(covered.select("click_id", "paid_class"), "click_id", "left").fillna(0, "paid_class")
+    example = [*_CHOICE, "movie_id", "paid_class"]
+    counted = classed.groupBy(*example).agg(*exprs("count(*) AS clicks"))
+
+    choices = on_hits.selectExpr(*_CHOICE, "week_end = now AS is_latest").distinct()
+    offered = join_skewed(hits.withColumnRenamed("score", "text_score"), choices, "search_id")
+    signals = _class_shares(materialize(importance_before_weeks(movies, weekly)), timeline)
+    examples = join_skewed(join_skewed(offered, signals, ["movie_id", "week_end"]), counted, example, "left")
+    return materialize(examples.fillna(0, "clicks"))
 
 
 def score(exponents: dict[str, float]) -> str:
@@ -46,18 +62,18 @@ def score(exponents: dict[str, float]) -> str:
     return "exp(" + " + ".join(f"{exponents[name]!r}D * {feature}" for name, feature in FEATURES.items()) + ")"
 
 
-def fit_exponents(examples: DataFrame, max_steps: int = 20) -> dict[str, float]:
-    """The exponents under which the training clicks are likeliest."""
+def fit_exponents(examples: DataFrame, start: dict[str, float] = TEXT_ONLY, max_steps: int = 20) -> dict[str, float]:
+    """The exponents under which the examples' clicks are likeliest."""
     features, prior = list(FEATURES.values()), np.array(list(TEXT_ONLY.values()))
     axes = range(len(features))
     cells = list(itertools.product(axes, axes))
-    weights = prior
+    weights = np.array([start[name] for name in FEATURES])
     for _ in range(max_steps):
-        scored = examples.selectExpr("*", f"{score(dict(zip(FEATURES, weights.tolist())))} AS score")
-        searches = scored.groupBy("search_id").agg(
+        scored = examples.selectExpr("*", f"exposure * {score(dict(zip(FEATURES, weights.tolist())))} AS score")
+        searches = scored.groupBy(*_CHOICE).agg(
             *exprs(
-                "sum(train_clicks) AS clicks",
-                *(f"sum(train_clicks * {features[i]}) AS observed_{i}" for i in axes),
+                "sum(clicks) AS clicks",
+                *(f"sum(clicks * {features[i]}) AS observed_{i}" for i in axes),
                 *(f"sum(score * {features[i]}) / sum(score) AS mean_{i}" for i in axes),
                 *(f"sum(score * {features[i]} * {features[j]}) / sum(score) AS moment_{i}_{j}" for i, j in cells),
             )
@@ -77,10 +93,10 @@ def fit_exponents(examples: DataFrame, max_steps: int = 20) -> dict[str, float]:
 
 
 def held_out_loss(examples: DataFrame, **rankings: dict[str, float]) -> DataFrame:
-    """The number of test clicks and, for each named set of exponents, their mean negative log-likelihood."""
-    sums = ["sum(test_clicks) AS clicks"]
+    """The number of the examples' clicks and, for each named set of exponents, their mean negative log-likelihood."""
+    sums = ["sum(clicks) AS clicks"]
     for name, exponents in rankings.items():
         hit = score(exponents)
-        sums.append(f"sum(test_clicks) * ln(sum({hit})) - sum(test_clicks * ln({hit})) AS {name}")
+        sums.append(f"sum(clicks) * ln(sum(exposure * {hit})) - sum(clicks * ln({hit})) AS {name}")
     losses = (f"try_divide(sum({name}), sum(clicks)) AS {name}_loss" for name in rankings)
-    return examples.groupBy("search_id").agg(*exprs(*sums)).selectExpr("nvl(sum(clicks), 0) AS test_clicks", *losses)
+    return examples.groupBy(*_CHOICE).agg(*exprs(*sums)).selectExpr("nvl(sum(clicks), 0) AS test_clicks", *losses)

@@ -1,27 +1,26 @@
 """Hidden taste factors: biases, plus alternating least squares on what the biases leave unexplained."""
 
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.core import exprs
 from reelwise.models.biases import fit_biases
-from reelwise.operators.joins import join_skewed, join_sliced, with_global
-from reelwise.operators.ranking import number_rows
+from reelwise.operators.joins import join_skewed, join_sliced
+from reelwise.operators.ranking import top_k
 from reelwise.operators.ratings import RATING_KEY
 from reelwise.operators.recommendations import PICKS, best_picks
-from reelwise.session import in_parallel, task_count
-from reelwise.sources.scratch import materialize, materialize_measured
-
-# ALS solves a user or movie in one task, so those with more ratings are fitted in parts, which are then averaged.
-MAX_RATINGS_PER_PART = 10_000
-_FIRST_GUESSES_PER_PICK = 10
-# Users are grouped on a grid with so many steps in each of two directions, so there are at most its square of groups.
-_GRID_STEPS = 24
-_GRID_STEP = 0.125
+from reelwise.session import task_count
+from reelwise.sources.scratch import materialize, release
+
+# Vectors are grouped into orthants by their signs on so many axes.
+_SIGNED_AXES = 6
+# Within an orthant, users are grouped on a grid with so many steps of this size in each of two directions.
+_GRID_STEPS = 48
+_GRID_STEP = 0.0625
 _USERS_PER_SLICE = 2000
 
 
@@ -39,56 +38,62 @@ class FactorModel:
         table = self.users if entity == "user" else self.movies
         factors = [f"factors[{axis}] AS {entity}_{axis}" for axis in range(self.rank)]
         flat = table.selectExpr(f"{entity}_id", f"bias AS {entity}_bias", *factors)
-        return flat.selectExpr("*", f"sqrt({self.dot(entity, entity)}) AS {entity}_length")
+        orthant = " + ".join(f"if({entity}_{axis} > 0, {1 << axis}, 0)" for axis in range(self.signed_axes))
+        length = f"sqrt({self.dot(entity, entity)})"
+        return flat.selectExpr("*", f"{length} AS {entity}_length", f"{orthant} AS {entity}_orthant")
+
+    @property
+    def signed_axes(self) -> int:
+        return min(self.rank, _SIGNED_AXES)
 
     def dot(self, left: str = "user", right: str = "movie") -> str:
         return "(" + " + ".join(f"{left}_{axis} * {right}_{axis}" for axis in range(self.rank)) + ")"
 
 
-def _numbered_parts(entity: str, biases: DataFrame, part_size: int) -> DataFrame:
-    """One row per part of each user or movie, numbered consecutively because ALS takes 32-bit ids."""
-    sized = biases.selectExpr(f"{entity}_id", "bias", f"ceil(rating_count / {part_size}) AS parts")
-    parts = sized.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
-    return number_rows(parts, [f"{entity}_id", "part"], "id")
+def _solved(sums: Column, rank: int) -> Column:
+    """The solution of normal equations that are given as the matrix's upper triangle and then the right-hand side."""
 
+    def solve(equations: pa.Array) -> pa.Array:
+        upper = np.triu_indices(rank)
+        values = equations.flatten().to_numpy().reshape(-1, len(upper[0]) + rank)
+        matrices = np.zeros((len(values), rank, rank))
+        matrices[:, upper[0], upper[1]] = matrices[:, upper[1], upper[0]] = values[:, :-rank]
+        solutions = np.linalg.solve(matrices, values[:, -rank:, None])
+        return pa.ListArray.from_arrays(np.arange(len(values) + 1) * rank, solutions.ravel())
 
-def fit_factors(
-    current: DataFrame,
-    rank: int = 8,
-    iterations: int = 6,
-    regularisation: float = 0.1,
-    part_size: int = MAX_RATINGS_PER_PART,
-) -> FactorModel:
-    """Learn a model from a stored table with one rating per user and movie."""
-    spark = current.sparkSession
-    biases = fit_biases(current, iterations=2, shrinkage=3)
-    user_parts, movie_parts = in_parallel(
-        spark,
-        partial(_numbered_parts, "user", biases.users, part_size),
-        partial(_numbered_parts, "movie", biases.movies, part_size),
-    )
-    rows = current.selectExpr(*RATING_KEY, f"rating - {biases.mean!r}D AS residual")
-    for entity, parts in (("user", user_parts), ("movie", movie_parts)):
-        # Each side deals out ratings by its own hash. Otherwise the parts would form islands with unrelated axes.
-        part = f"int(id + pmod(xxhash64('{entity}', user_id, movie_id), parts)) AS {entity}_part"
-        joined = join_skewed(rows, parts.where("part = 0"), f"{entity}_id")
-        joined = joined.withColumn("residual", F.expr("residual - bias"))
-        rows = joined.selectExpr(*rows.columns, part)
-    rows, size = materialize_measured(rows.drop(*RATING_KEY), rows=F.count("*"))
+    return F.arrow_udf(solve, "array<double>")(sums)
 
-    if size["rows"]:
-        als = ALS(rank=rank, maxIter=iterations, regParam=regularisation, seed=0).setNumBlocks(task_count(spark))
-        fitted = als.setParams(userCol="user_part", itemCol="movie_part", ratingCol="residual").fit(rows)
-        user_factors, movie_factors = fitted.userFactors, fitted.itemFactors
-    else:
-        user_factors = movie_factors = spark.createDataFrame([], "id int, features array<float>")
 
-    def averaged(entity: str, parts: DataFrame, factors: DataFrame) -> DataFrame:
-        mean = ", ".join(f"avg(features[{axis}])" for axis in range(rank))
-        return parts.join(factors, "id").groupBy(f"{entity}_id", "bias").agg(F.expr(f"array({mean}) AS factors"))
+def _best_factors(residuals: DataFrame, key: str, others: DataFrame, rank: int, regularisation: float) -> DataFrame:
+    """The least-squares factors of each user or movie, given those of the other side.
+
+    Its normal equations are plain sums, which are added up before the shuffle, so no task needs all of its ratings.
+    """
+    rows = join_skewed(residuals, others, others.columns[0])
+    rows = rows.selectExpr(key, "residual", *(f"factors[{axis}] AS x{axis}" for axis in range(rank)))
+    matrix = [f"sum(x{i} * x{j} + {regularisation * (i == j)}D)" for i in range(rank) for j in range(i, rank)]
+    sums = F.array(*exprs(*matrix, *(f"sum(residual * x{axis})" for axis in range(rank))))
+    equations = rows.groupBy(key).agg(sums.alias("sums"))
+    return materialize(equations.select(key, _solved(F.col("sums"), rank).alias("factors")))
 
-    users, movies = averaged("user", user_parts, user_factors), averaged("movie", movie_parts, movie_factors)
-    return FactorModel(biases.mean, rank, users, movies)
+
+def fit_factors(current: DataFrame, rank: int = 8, iterations: int = 6, regularisation: float = 0.1) -> FactorModel:
+    """Learn a model from a stored table with one rating per user and movie."""
+    biases = fit_biases(current, iterations=2, shrinkage=3)
+    rows = current.selectExpr(*RATING_KEY, f"rating - {biases.mean!r}D AS residual")
+    for key, side in zip(RATING_KEY, (biases.users, biases.movies)):
+        rows = join_skewed(rows, side, key).selectExpr(*RATING_KEY, "residual - bias AS residual")
+    residuals = materialize(rows)
+    noise = ", ".join(f"xxhash64({axis}, user_id) / {2.0**64}D" for axis in range(rank))
+    users, outdated = biases.users.selectExpr("user_id", f"array({noise}) AS factors"), []
+    for _ in range(iterations):
+        movies = _best_factors(residuals, "movie_id", users, rank, regularisation)
+        users = _best_factors(residuals, "user_id", movies, rank, regularisation)
+        release(*outdated)
+        outdated = [users, movies]
+    release(residuals)
+    users, movies = biases.users.join(users, "user_id"), biases.movies.join(movies, "movie_id")
+    return FactorModel(biases.mean, rank, users.drop("rating_count"), movies.drop("rating_count"))
 
 
 def predict(model: FactorModel, rows: DataFrame) -> DataFrame:
@@ -100,46 +105,58 @@ def predict(model: FactorModel, rows: DataFrame) -> DataFrame:
     return joined.selectExpr(*rows.columns, f"{prediction} AS prediction")
 
 
-def _with_each(rows: DataFrame, few: DataFrame) -> DataFrame:
-    """Every row beside each row of a frame whose size is bounded by this module's constants."""
-    spread = rows.repartition(task_count(rows.sparkSession), rows.columns[0])
-    return with_global(spread, "_few", "collect_list(struct(*))", few).selectExpr(*rows.columns, "inline(_few)")
-
+def _with_bars(model: FactorModel, movies: DataFrame, seen: DataFrame, picks: int) -> DataFrame:
+    """Each user with a ``bar``: an appeal that at least ``picks`` unseen movies reach, or else minus infinity.
 
-def _with_bars(users: DataFrame, movies: DataFrame, seen: DataFrame, appeal: str, picks: int) -> DataFrame:
-    """Add each user's ``bar``: an appeal that at least ``picks`` unseen movies reach, or else minus infinity."""
-    promising = movies.orderBy(F.expr("movie_bias + movie_length / 2").desc(), "movie_id")
-    guesses = materialize(promising.limit(_FIRST_GUESSES_PER_PICK * picks))
-    tried = _with_each(users, guesses).selectExpr(*RATING_KEY, f"{appeal} AS appeal")
+    It comes from trying the most promising movies of the user's own orthant and of those next to it.
+    """
+    users = model.side("user").repartition(task_count(movies.sparkSession), "user_id")
+    promise = "movie_bias + movie_length / 2 DESC, movie_id"
+    guesses = materialize(top_k(movies, ["movie_orthant"], promise, 3 * picks, "guess"))
+    nearby = ", ".join(f"user_orthant ^ {1 << axis}" for axis in range(model.signed_axes))
+    asking = users.selectExpr("*", f"explode(array(user_orthant, {nearby})) AS movie_orthant")
+    appeal = f"movie_bias + {model.dot()} AS appeal"
+    tried = join_skewed(asking, guesses, "movie_orthant").selectExpr(*RATING_KEY, appeal)
     unseen = tried.join(seen.join(guesses, "movie_id", "left_semi"), RATING_KEY, "left_anti")
     last_picks = best_picks(unseen, "appeal", picks).where(f"pick_rank = {picks}")
     # The margin keeps the movies that tie with the bar once scores are rounded for ranking.
     bars = last_picks.selectExpr("user_id", "appeal - 1e-5 AS bar")
-    return users.join(bars, "user_id", "left").fillna(float("-inf"), "bar")
+    return materialize(users.join(bars, "user_id", "left").fillna(float("-inf"), "bar"))
 
 
 def _grid_step(value: str) -> str:
     return f"int(least({_GRID_STEPS - 1}, greatest(0, {value} / {_GRID_STEP})))"
 
 
-def recommend(model: FactorModel, catalogue: DataFrame, seen: DataFrame, picks: int = PICKS) -> DataFrame:
-    """Each user's unseen catalogue movies with the highest prediction, found exactly but without scoring all pairs.
+def contenders(model: FactorModel, catalogue: DataFrame, seen: DataFrame, picks: int = PICKS) -> DataFrame:
+    """Each user beside the catalogue movies that may reach their ``bar``.
 
-    A few promising movies are tried on everybody, which sets the bar that a better movie has to reach. A movie's
-    appeal is at most its bias plus the product of the two vector lengths, so only the movies whose bound reaches the
-    bar are scored. Users with about the same length and bar share that list.
+    An axis on which the two vectors have opposite signs adds nothing positive. So a movie's appeal is at most its bias
+    plus its length times the user's ``reach`` into its orthant: their length on the other axes. Users with about the
+    same reach and bar share one list of the orthant's movies whose bound is high enough.
     """
-    appeal = f"(movie_bias + {model.dot()})"
-    movies = catalogue.select("movie_id").join(model.side("movie"), "movie_id", "left").fillna(0.0)
-    cell = f"{_grid_step('user_length')} * {_GRID_STEPS} + {_grid_step('bar')} AS cell"
-    users = materialize(_with_bars(model.side("user"), movies, seen, appeal, picks).selectExpr("*", cell))
-    cells = users.groupBy("cell").agg(
-        *exprs("max(user_length) AS longest", "min(bar) AS lowest", "count(*) AS list_size")
+    movies = materialize(catalogue.select("movie_id").join(model.side("movie"), "movie_id", "left").fillna(0))
+    opposed = "(user_orthant ^ movie_orthant)"
+    reach = " + ".join(f"if({opposed} & {1 << axis} = 0, user_{axis} * user_{axis}, 0)" for axis in range(model.rank))
+    probes = (
+        _with_bars(model, movies, seen, picks)
+        .selectExpr("*", f"explode(sequence(0, {2**model.signed_axes - 1})) AS movie_orthant")
+        .selectExpr("*", f"sqrt({reach}) AS reach")
+        .selectExpr("*", f"{_grid_step('reach')} * {_GRID_STEPS} + {_grid_step('bar')} AS cell")
     )
-    contenders = _with_each(movies, cells).where("movie_bias + longest * movie_length >= lowest")
-    members = join_skewed(users, cells.select("cell", "list_size"), "cell")
+    cell = ["movie_orthant", "cell"]
+    cells = probes.groupBy(*cell).agg(*exprs("max(reach) AS furthest", "min(bar) AS lowest", "count(*) AS list_size"))
+    cells = materialize(cells)
+    lists = join_skewed(movies, cells, "movie_orthant").where("movie_bias + furthest * movie_length >= lowest")
+    members = join_skewed(probes, cells.select(*cell, "list_size"), cell)
+    return join_sliced(lists, members, cell, "user_id", _USERS_PER_SLICE)
+
+
+def recommend(model: FactorModel, catalogue: DataFrame, seen: DataFrame, picks: int = PICKS) -> DataFrame:
+    """Each user's unseen catalogue movies with the highest prediction, found exactly but without scoring all pairs."""
+    appeal = f"(movie_bias + {model.dot()})"
     unseen = (
-        join_sliced(contenders, members, ["cell"], "user_id", _USERS_PER_SLICE)
+        contenders(model, catalogue, seen, picks)
         .where(f"{appeal} >= bar")
         .selectExpr(*RATING_KEY, f"{model.mean!r}D + user_bias + {appeal} AS prediction")
         .join(seen, RATING_KEY, "left_anti")

@@ -1,33 +1,36 @@
 """Themes of the abstracts, found by k-means on the directions of their tf-idf vectors."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reelwise.functions.core import best_first, exprs
+from reelwise.functions.core import best_first, exprs, rounded
 from reelwise.operators.joins import join_skewed
 from reelwise.operators.ranking import top_k
-from reelwise.sources.scratch import materialize
-
-# Terms are hashed into so many dimensions for clustering, which bounds the centres that k-means broadcasts.
-_DIMENSIONS = 2**15
+from reelwise.sources.scratch import materialize, materialize_measured, release
 
 
 def assign_themes(vectors: DataFrame, themes: int = 20, iterations: int = 8) -> DataFrame:
-    """(movie_id, cluster_no) for unit vectors given as (movie_id, term, weight) rows."""
-    slots = vectors.repartition("movie_id").groupBy("movie_id", F.expr(f"pmod(hash(term), {_DIMENSIONS}) AS slot"))
-    rows = slots.agg(F.expr("float(sum(weight)) AS weight")).groupBy("movie_id")
-    rows = rows.agg(F.expr("sort_array(collect_list(struct(slot, double(weight) AS weight))) AS entries"))
-    # This struct is how Spark stores a sparse vector, so it can be read back as one without passing through Python.
-    sparse = f"named_struct('type', 0Y, 'size', {_DIMENSIONS}, 'indices', entries.slot, 'values', entries.weight)"
-    schema = StructType().add("movie_id", "long").add("features", VectorUDT())
-    features = materialize(rows.selectExpr("movie_id", f"{sparse} AS features"), schema)
-    if features.isEmpty():
-        return features.selectExpr("movie_id", "0 AS cluster_no")
-    k_means = KMeans(k=themes, maxIter=iterations, distanceMeasure="cosine", initMode="random", seed=0)
-    return k_means.fit(features).transform(features).selectExpr("movie_id", "prediction AS cluster_no")
+    """(movie_id, cluster_no) for a stored table of unit vectors given as (movie_id, term, weight) rows.
+
+    The centres are a table with one row per term and one column per theme, so the vocabulary may have any size. They
+    start at documents that a hash chooses.
+    """
+    seeds = vectors.select("movie_id").distinct().orderBy(F.xxhash64("movie_id")).take(themes)
+    numbered = [(row.movie_id, number) for number, row in enumerate(seeds)]
+    assigned, outdated = vectors.sparkSession.createDataFrame(numbered, "movie_id bigint, cluster_no int"), []
+    columns = [f"theme_{number}" for number in range(len(seeds))]
+    for _ in range(iterations if seeds else 0):
+        sums = (f"sum(if(cluster_no = {number}, weight, 0)) AS {name}" for number, name in enumerate(columns))
+        centres = join_skewed(vectors, assigned, "movie_id").groupBy("term").agg(*exprs(*sums))
+        centres, lengths = materialize_measured(centres, **{n: F.expr(f"sqrt(sum({n} * {n}))") for n in columns})
+        release(*outdated)
+        outdated = [centres]
+        # Rounding keeps the order of a sum from parting equal vectors.
+        cosines = ", ".join(rounded(f"sum(weight * {name}) / {lengths[name] or 1.0!r}D", 9) for name in columns)
+        scored = join_skewed(vectors, centres, "term", "left").fillna(0.0, columns).groupBy("movie_id")
+        scored = scored.agg(F.expr(f"array({cosines}) AS cosines"))
+        assigned = scored.selectExpr("movie_id", "int(array_position(cosines, array_max(cosines))) - 1 AS cluster_no")
+    return materialize(assigned)
 
 
 def theme_centres(vectors: DataFrame, assigned: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from reelwise.operators.ranking import number_rows
 
 PAID_CLASSES = (1, 2, 3)
 BOOST_HOURS = 28 * 24
+WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
 
 
 def with_now(rows: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -44,6 +45,27 @@ def click_importance_by_period(movies: DataFrame, clicks: DataFrame) -> DataFram
     return _scored_counts(movies, distinct, times.periods("clicked_at", "now"))
 
 
+def weekly_clicks(clicks: DataFrame) -> DataFrame:
+    """The distinct clicks, each with the ``week_end`` of the week in which it arrived. The last week ends now."""
+    distinct = with_now(clicks.select("click_id", "search_id", "movie_id", "received_at").distinct(), clicks)
+    arrival = "unix_micros(received_at)"
+    week_end = f"timestamp_micros({arrival} + (unix_micros(now) - {arrival}) % {WEEK_MICROS}) AS week_end"
+    return distinct.selectExpr("*", week_end)
+
+
+def importance_before_weeks(movies: DataFrame, weekly: DataFrame) -> DataFrame:
+    """(movie_id, week_end, importance): the click importance of each catalogue movie when each of the weeks began."""
+    weeks = with_global(movies.select("movie_id"), "ends", "collect_set(week_end)", weekly)
+    counts = weeks.selectExpr("movie_id", "explode(ends) AS week_end").join(
+        weekly.groupBy("movie_id", "week_end").count(), ["movie_id", "week_end"], "left"
+    )
+    earlier = "sum(count) OVER (PARTITION BY movie_id ORDER BY week_end) - count AS earlier"
+    counts = counts.fillna(0, "count").selectExpr("*", earlier)
+    extremes = counts.groupBy("week_end").agg(*exprs("min(earlier) AS low", "max(earlier) AS high"))
+    importance = f"{rescaled('earlier', 'low', 'high')} AS importance"
+    return join_skewed(counts, extremes, "week_end").selectExpr("movie_id", "week_end", importance)
+
+
 def valid_boosts(boosts: DataFrame) -> DataFrame:
     """The complete payments for a paid class, each active from ``paid_at`` until just before ``ends_at``."""
     valid = boosts.where(f"movie_id IS NOT NULL AND paid_at IS NOT NULL AND {is_in('boost_class', PAID_CLASSES)}")

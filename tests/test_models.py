@@ -1,6 +1,7 @@
 import json
 import math
 import random
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -15,8 +16,9 @@ from reelwise.plans import models
 from reelwise.plans.collaborative_sql import HOLDOUT
 from reelwise.plans.search_sql import HITS
 from reelwise.sources.scratch import materialize
-from tests.awkward_tables import awkward_tables, numbered, write_tables
-from tests.comparing import assert_same_frames, assert_same_rows, rows_of, run_sql
+from reelwise.sources.tables import read_tables
+from tests.awkward_tables import MONDAY, awkward_tables, numbered, write_tables
+from tests.comparing import assert_same_frames, assert_same_rows, rows_of, run_sql, same_value
 
 
 @pytest.fixture(scope="module")
@@ -31,10 +33,12 @@ def test_biases_do_not_depend_on_the_join_strategy(two_tastes):
     assert_same_frames(fit_biases(two_tastes, 2, max_broadcast=0).as_table(), fit_biases(two_tastes, 2).as_table())
 
 
-def test_users_and_movies_fitted_in_parts_keep_their_taste(two_tastes):
-    model = factors.fit_factors(two_tastes, rank=2, part_size=10)
-    assert model.users.count() == model.movies.count() == 40
-    assert all(abs(row.prediction - row.rating) < 1 for row in factors.predict(model, two_tastes).collect())
+def test_factors_capture_taste_and_do_not_depend_on_partitioning(two_tastes):
+    whole, dealt = (factors.fit_factors(rows, 2, 3) for rows in (two_tastes.coalesce(1), two_tastes.repartition(5)))
+    predicted, again = (rows_of(factors.predict(model, two_tastes)) for model in (whole, dealt))
+    assert whole.users.count() == whole.movies.count() == 40
+    assert all(abs(prediction - rating) < 1 for _, _, rating, prediction in predicted)
+    assert np.array(again) == pytest.approx(np.array(predicted), abs=1e-9)
 
 
 def test_factors_beat_the_user_mean_on_held_out_ratings(spark, medium_dir, tmp_path):
@@ -129,19 +133,43 @@ def test_click_model_recovers_the_exponents_that_made_the_clicks(spark):
     for search_id in range(30):
         text_score, importance, paid_class = chance.uniform(1, 9, 40), chance.random(40), chance.integers(0, 4, 40)
         appeal = text_score**2 * (0.001 + importance) ** 0.5
-        train, test = chance.multinomial(500, appeal / appeal.sum(), 2)
-        rows += [
-            (search_id, *row) for row in zip(*(a.tolist() for a in (text_score, importance, paid_class, train, test)))
-        ]
-    examples = materialize(
-        spark.createDataFrame(rows, ["search_id", *click_ranking.FEATURES, "train_clicks", "test_clicks"])
-    )
-    exponents = click_ranking.fit_exponents(examples)
+        for week, clicks in enumerate(chance.multinomial(500, appeal / appeal.sum(), 2)):
+            columns = (values.tolist() for values in (text_score, importance, paid_class, clicks))
+            rows += [(search_id, week, 1.0, *row) for row in zip(*columns)]
+    names = ["search_id", "week_end", "exposure", *click_ranking.FEATURES, "clicks"]
+    examples = materialize(spark.createDataFrame(rows, names))
+    exponents = click_ranking.fit_exponents(examples.where("week_end = 0"))
     assert exponents == pytest.approx({"text_score": 2, "importance": 0.5, "paid_class": 0}, abs=0.1)
-    losses = click_ranking.held_out_loss(examples, plain=click_ranking.TEXT_ONLY, learned=exponents).first()
+    later = examples.where("week_end = 1")
+    losses = click_ranking.held_out_loss(later, plain=click_ranking.TEXT_ONLY, learned=exponents).first()
     assert losses.learned_loss < losses.plain_loss
 
 
+def test_every_click_is_an_example_under_the_class_and_importance_of_its_time(spark, tmp_path):
+    def days_ago(days):
+        return MONDAY - timedelta(days=days)
+
+    picks = [(1, 0), (1, 3), (1, 4), (2, 100), (2, 100), (1, 101)]
+    folder = write_tables(
+        tmp_path,
+        movies=[(movie, "", "") for movie in (1, 2, 3)],
+        paid_boosts=[(1, 1, 2, days_ago(3.5))],
+        result_clicks=numbered((movie, None, 7, None, days_ago(days)) for movie, days in picks),
+    )
+    hits = spark.sql("VALUES (7L, 1L, 2D), (7L, 2L, 1D) AS hits (search_id, movie_id, score)")
+    examples = click_ranking.click_examples(hits, *read_tables(spark, folder, "movies", "paid_boosts", "result_clicks"))
+    assert same_value(
+        rows_of(examples, "is_latest", "movie_id", "paid_class", "exposure", "importance", "clicks"),
+        [
+            (False, 1, 0, 1.0, 0.0, 1),
+            (False, 2, 0, 1.0, 0.0, 2),
+            (True, 1, 0, 0.5, 0.5, 1),
+            (True, 1, 2, 0.5, 0.5, 2),
+            (True, 2, 0, 1.0, 1.0, 0),
+        ],
+    )
+
+
 def test_the_learned_ranking_predicts_later_clicks_better_than_text_alone(spark, medium_dir, tmp_path):
     report = jobs.learn_search_ranking(spark, medium_dir, str(tmp_path)).read("evaluation").first()
     assert report.test_clicks > 20 and report.learned_loss < report.text_only_loss
