@@ -1,6 +1,6 @@
 """The recommendation queries in DuckDB SQL."""
 
-from reelwise.plans.collaborative_sql import PREDICTIONS
+from reelwise.plans.collaborative_sql import HOLDOUT, PREDICTED, PREDICTIONS
 from reelwise.plans.ratings_sql import CENTRED, RATING_COUNTS
 from reelwise.plans.search_sql import SIMILAR
 from reelwise.plans.text_sql import TOP_TERMS
@@ -37,16 +37,51 @@ FROM offers ANTI JOIN centred USING (user_id, movie_id) QUALIFY pick_rank <= 10"
 
 CONTENT_RECOMMENDATIONS_SQL = f"WITH {CENTRED}, {SIMILAR}, {_BY_CONTENT} SELECT * FROM by_content"
 
-HYBRID_RECOMMENDATIONS_SQL = f"""
-WITH {PREDICTIONS}, {SIMILAR}, {_BY_NEIGHBOURS}, {_BY_CONTENT},
+_BLENDED = f"""{SIMILAR}, {_BY_NEIGHBOURS}, {_BY_CONTENT},
 fused AS (
     SELECT user_id, movie_id, n.pick_rank AS neighbour_rank, c.pick_rank AS content_rank,
            coalesce(1 / (60 + n.pick_rank), 0) + coalesce(1 / (60 + c.pick_rank), 0) AS score
     FROM by_neighbours n FULL JOIN by_content c USING (user_id, movie_id)
+),
+blended AS (
+    SELECT user_id,
+           (row_number() OVER (PARTITION BY user_id ORDER BY round(score, 10) DESC, movie_id))::INT AS pick_rank,
+           movie_id, neighbour_rank, content_rank, score
+    FROM fused QUALIFY pick_rank <= 10
+)"""
+
+HYBRID_RECOMMENDATIONS_SQL = f"WITH {PREDICTIONS}, {_BLENDED} SELECT * FROM blended"
+
+RECOMMENDER_COMPARISON_SQL = f"""
+WITH {HOLDOUT}, {PREDICTED}, {_BLENDED},
+targets AS (
+    SELECT user_id, movie_id, true AS is_target FROM held JOIN users USING (user_id) SEMI JOIN movies USING (movie_id)
+    WHERE rating > average
+),
+judged AS (SELECT user_id, count(*) AS target_count FROM targets GROUP BY user_id),
+rated AS (SELECT movie_id, count(*) AS raters FROM training SEMI JOIN movies USING (movie_id) GROUP BY movie_id),
+most_rated AS (
+    SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY raters DESC, movie_id) AS pick_rank, movie_id
+    FROM (SELECT * FROM judged, rated) ANTI JOIN training USING (user_id, movie_id) QUALIFY pick_rank <= 10
+),
+offered AS (
+    SELECT 'neighbours' AS method_name, user_id, pick_rank, movie_id FROM by_neighbours
+    UNION ALL SELECT 'content', user_id, pick_rank, movie_id FROM by_content
+    UNION ALL SELECT 'hybrid', user_id, pick_rank, movie_id FROM blended
+    UNION ALL SELECT 'popular', user_id, pick_rank, movie_id FROM most_rated
+),
+outcomes AS (
+    SELECT method_name, user_id, list(movie_id) AS listed, count(is_target) AS found,
+           found / any_value(target_count) AS share, 1 / min(pick_rank) FILTER (is_target) AS reciprocal
+    FROM offered JOIN judged USING (user_id) LEFT JOIN targets USING (user_id, movie_id) GROUP BY method_name, user_id
 )
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(score, 10) DESC, movie_id))::INT AS pick_rank,
-       movie_id, neighbour_rank, content_rank, score
-FROM fused QUALIFY pick_rank <= 10"""
+SELECT method_name, any_value(everybody) AS judged_users, count(user_id) AS served_users,
+       coalesce(len(list_distinct(flatten(list(listed)))), 0) AS listed_movies,
+       coalesce(sum(found), 0)::BIGINT AS found_targets, coalesce(sum(share), 0) / nullif(judged_users, 0) AS recall,
+       coalesce(sum(reciprocal), 0) / nullif(judged_users, 0) AS mean_reciprocal_rank
+FROM (VALUES ('neighbours'), ('content'), ('hybrid'), ('popular')) AS methods(method_name)
+LEFT JOIN outcomes USING (method_name), (SELECT count(*) AS everybody FROM judged)
+GROUP BY method_name"""
 
 USER_TERM_PROFILES_SQL = f"""
 WITH {CENTRED}, {TOP_TERMS},

@@ -31,9 +31,19 @@ def same_value(left, right) -> bool:
     return type(left) is type(right) and left == right
 
 
+def _plain_type(data_type: pa.DataType):
+    """A type without what only the engines name differently, such as time zones and the fields of lists."""
+    if pa.types.is_list(data_type):
+        return [_plain_type(data_type.value_type)]
+    if pa.types.is_struct(data_type):
+        return {field.name: _plain_type(field.type) for field in data_type}
+    return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Both tables have the same columns and rows. Rows are matched by their columns of exact, flat types."""
-    assert actual.column_names == expected.column_names
+    """Both tables have the same columns, types and rows. Rows are matched by their columns of exact, flat types."""
+    got, wanted = ([(field.name, _plain_type(field.type)) for field in table.schema] for table in (actual, expected))
+    assert got == wanted, f"got the columns {got}, expected {wanted}"
     keys = [f.name for f in actual.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))]
     actual, expected = (table.sort_by([(key, "ascending") for key in keys]) for table in (actual, expected))
     for name in actual.column_names:
