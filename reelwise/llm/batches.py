@@ -97,7 +97,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash of each ``hashes[start:end]``, at a cost that does not depend on the spans' lengths."""
-    rising, falling = (np.full(len(hashes) + 1, base, np.uint64).cumprod() for base in (_GOLDEN, pow(_GOLDEN, -1, 2**64)))
+    bases = _GOLDEN, pow(_GOLDEN, -1, 2**64)
+    rising, falling = (np.full(len(hashes) + 1, base, np.uint64).cumprod() for base in bases)
     totals = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * rising[:-1], out=totals[1:])
     return mix((totals[ends] - totals[starts]) * falling[starts])

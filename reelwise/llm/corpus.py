@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.functions.core import exprs, fingerprint
+from reelwise.functions.core import exprs, fingerprint, literal
 from reelwise.operators.ranking import top_k
 from reelwise.sources.scratch import materialize
 from reelwise.sources.tables import spread
@@ -16,6 +16,7 @@ TEXT = "coalesce(text, '')"
 TEXT_KEY = fingerprint(TEXT)
 
 _ROW_IDS = {"documents": "doc_id", "benchmark": "item_id", "pages": "page_id"}
+_MAX_STRATA = 500
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -62,6 +63,22 @@ def distinct_texts(rows: DataFrame) -> DataFrame:
     return materialize(in_order.withColumn("text_no", F.monotonically_increasing_id()))
 
 
+def sample_texts(docs: DataFrame, size: int, stratum: str = "''") -> tuple[DataFrame, list[str]]:
+    """At most ``size`` distinct texts of each stratum as (stratum, text, draw), and the strata in order.
+
+    ``stratum`` is SQL for a string. Rows where it is null, or that have no text, are left out. A hash of the text
+    draws the lots, and a first pass tells which lots have no chance, so only about twice the sample is shuffled.
+    """
+    lots = docs.selectExpr(f"{stratum} AS stratum", "text", f"xxhash64(text) / {2.0**64}D + 0.5 AS lot")
+    lots = lots.where("stratum IS NOT NULL AND text != ''")
+    sizes = dict(lots.groupBy("stratum").agg(F.approx_count_distinct("lot")).take(_MAX_STRATA + 1))
+    if len(sizes) > _MAX_STRATA:
+        raise ValueError(f"{stratum} has over {_MAX_STRATA} values")
+    chances = "".join(f" WHEN {literal(name)} THEN {(2 * size + 100) / max(n, 1)}D" for name, n in sizes.items())
+    likely = lots.where(f"lot <= CASE stratum{chances} END" if sizes else "false").distinct()
+    return top_k(likely, ["stratum"], "lot", size, "draw").drop("lot"), sorted(sizes)
+
+
 def with_fields(docs: DataFrame, struct: Column, *names: str) -> DataFrame:
     """Add or replace columns with the fields of a struct."""
     return docs.withColumns({name: struct[name] for name in names})

@@ -77,8 +77,8 @@ class ChainCrf:
         probabilities, moves = marginals(emissions, self.transitions)
         np.subtract.at(moves, (np.roll(tags, 1), tags), 1)
         moves[OUTSIDE, OUTSIDE] -= sizes.max() * len(sizes) - len(tags)
-        errors = probabilities[positions, sequences] - np.eye(3)[tags]
-        by_tag = [np.bincount(features.ravel(), np.tile(errors[:, tag], len(features)), len(self.weights)) for tag in (BEGIN, INSIDE)]
+        errors = np.tile((probabilities[positions, sequences] - np.eye(3)[tags]).T, len(features))
+        by_tag = [np.bincount(features.ravel(), errors[tag], len(self.weights)) for tag in (BEGIN, INSIDE)]
         return np.stack(by_tag, axis=1), moves
 
     def fit(self, features: np.ndarray, fixed_outside: np.ndarray, tags: np.ndarray, bounds: np.ndarray, epochs: int):

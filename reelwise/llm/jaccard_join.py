@@ -11,6 +11,7 @@ in the square of its size, spread evenly over its tiles.
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -174,8 +175,8 @@ def _by_tile(seats: DataFrame, *columns: str) -> DataFrame:
 def _hopeful_seats(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """(tile, block, text_no) for each text in each tile in which it has a pair that survives pruning."""
     width = settings.band_values * _VALUE_BYTES
-    buckets = ", ".join(f"xxhash64({band}, substr(signature, {band * width + 1}, {width}))" for band in range(settings.bands))
-    banded = texts.selectExpr("text_no", "n_words", f"posexplode(array({buckets})) AS (band, bucket)")
+    buckets = (f"xxhash64({band}, substr(signature, {band * width + 1}, {width}))" for band in range(settings.bands))
+    banded = texts.selectExpr("text_no", "n_words", f"posexplode(array({', '.join(buckets)})) AS (band, bucket)")
     load = f"greatest(count(*) / {settings.block_texts}, sum(n_words) / {settings.block_words})"
     sizes = banded.groupBy("bucket").agg(*exprs("count(*) AS texts", f"int(least(ceil({load}), count(*))) AS blocks"))
     placed = join_skewed(banded.drop("n_words"), sizes.where("texts > 1").drop("texts"), "bucket")
@@ -192,14 +193,15 @@ def _hopeful_seats(texts: DataFrame, settings: JoinSettings) -> DataFrame:
                 for first, second in tiles.survivors():
                     hopeful[first] = hopeful[second] = True
                 tile = {name: tiles.batch[name].take(tiles.tile[hopeful]) for name in _TILE}
-                yield pa.record_batch(tile | {name: tiles.members[name].filter(hopeful) for name in ("block", "text_no")})
+                member = {name: tiles.members[name].filter(hopeful) for name in ("block", "text_no")}
+                yield pa.record_batch(tile | member)
 
     return _by_tile(seats).mapInArrow(prune, "bucket long, band int, low int, high int, block int, text_no long")
 
 
 def _verified(docs: DataFrame, settings: JoinSettings, report: Callable, schema: str) -> tuple[DataFrame, DataFrame]:
-    """The table of distinct texts, and one of what ``report(members, first, second, similarity)`` makes of all links."""
-    sketch = text_udf(lambda: lambda texts: _signatures(texts, settings), "n_words long, signature binary")(F.expr(TEXT))
+    """The distinct texts, and a table of what ``report(members, first, second, similarity)`` makes of all links."""
+    sketch = text_udf(lambda: partial(_signatures, settings=settings), "n_words long, signature binary")(F.expr(TEXT))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,11 +221,11 @@ def _verified(docs: DataFrame, settings: JoinSettings, report: Callable, schema:
     return texts.drop("n_words", "signature"), reports
 
 
-def _pair_rows(members: pa.RecordBatch, first: np.ndarray, second: np.ndarray, similarity: np.ndarray) -> pa.RecordBatch:
+def _pair_rows(members: pa.RecordBatch, first: np.ndarray, second: np.ndarray, jaccard: np.ndarray) -> pa.RecordBatch:
     numbers = members["text_no"].to_numpy()
     earlier = np.where(numbers[first] < numbers[second], first, second)
     ids = [members["doc_id"].take(side) for side in (earlier, first + second - earlier)]
-    return pa.record_batch([*ids, similarity], ["doc_id", "other_id", "jaccard"])
+    return pa.record_batch([*ids, jaccard], ["doc_id", "other_id", "jaccard"])
 
 
 def _link_summaries(members: pa.RecordBatch, first: np.ndarray, second: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
@@ -241,7 +243,7 @@ def _link_summaries(members: pa.RecordBatch, first: np.ndarray, second: np.ndarr
 
 
 def _text_classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per distinct text: text_key, its lowest doc_id, class_id, n_links, and whether it ``leads`` its class."""
+    """Per distinct text: text_key, class_id, n_links, and whether it ``leads`` its class."""
     texts, summaries = _verified(docs, settings, _link_summaries, "text_no long, links long, hub long")
     roots = component_roots(summaries.where("hub != text_no").select("text_no", "hub").distinct(), "text_no", "hub")
     named = join_skewed(roots, texts.selectExpr("text_no AS root", "doc_id AS root_id"), "root")

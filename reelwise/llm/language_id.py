@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.core import literal
 from reelwise.llm.batches import JoinedTexts, binary_of, numbers_of, offsets_of, sliced, struct_of, text_udf
-from reelwise.llm.corpus import TEXT, with_fields
-from reelwise.operators.ranking import top_k
+from reelwise.llm.corpus import TEXT, sample_texts, with_fields
 from reelwise.session import task_count
 from reelwise.sources.scratch import materialize, release
 
@@ -27,7 +26,7 @@ UNDETERMINED = "und"
 
 # A longer run without a place to cut is cut anyway, which leaves out the few segmentations that would span the cut.
 _MAX_UNIT_BYTES = 4096
-_MAX_LANGUAGES = 500
+_TEXTS_PER_TASK = 500
 _SLICE_BYTES = 4 << 20
 _SMOOTHING = 0.01
 _DEAD, _ROOT = 0, 1
@@ -138,13 +137,13 @@ class LanguageModel(NamedTuple):
         """One row per language and one column per text."""
         units, bounds = self.vocabulary.units(texts)
         lattice, codes = Lattice(self.vocabulary, units.dictionary), units.indices.to_numpy()
-        sums = (np.add.reduceat(np.append(lattice.log_likelihoods(row)[codes], 0), bounds[:-1]) for row in self.log_probabilities)
-        return np.stack(list(sums)) * (np.diff(bounds) > 0)
+        by_unit = (np.append(lattice.log_likelihoods(row)[codes], 0) for row in self.log_probabilities)
+        return np.stack([np.add.reduceat(logs, bounds[:-1]) for logs in by_unit]) * (np.diff(bounds) > 0)
 
     def predict(self, texts: pa.Array, lettered: pa.Array) -> pa.Array:
         known = lettered.to_numpy(zero_copy_only=False) & bool(self.languages)
         logs = self.log_likelihoods(texts) if known.any() else np.zeros((1, len(texts)))
-        names = pa.array([*self.languages, UNDETERMINED]).take(np.where(known, logs.argmax(axis=0), len(self.languages)))
+        names = pa.array([UNDETERMINED, *self.languages]).take(np.where(known, logs.argmax(axis=0) + 1, 0))
         return struct_of(lang_pred=names, score=known / np.exp(logs - logs.max(axis=0)).sum(axis=0))
 
 
@@ -156,30 +155,26 @@ def _expected_counts(sample: DataFrame, model: LanguageModel) -> np.ndarray:
             languages = batch["language"].to_numpy()
             for language in np.unique(languages):
                 units, _ = model.vocabulary.units(batch["text"].filter(languages == language))
-                weights = np.bincount(units.indices.to_numpy())
-                uses = Lattice(model.vocabulary, units.dictionary).expected_counts(model.log_probabilities[language], weights)
+                lattice, weights = Lattice(model.vocabulary, units.dictionary), np.bincount(units.indices.to_numpy())
+                uses = lattice.expected_counts(model.log_probabilities[language], weights)
                 used = np.flatnonzero(uses)
                 yield pa.record_batch({"cell": language * len(uses) + used, "uses": uses[used]})
 
-    totals = sample.mapInArrow(count, "cell long, uses double").groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
+    totals = sample.mapInArrow(count, "cell long, uses double").groupBy("cell").agg(F.sum("uses").alias("n")).toArrow()
     counts = np.zeros(model.log_probabilities.shape)
-    counts.flat[totals["cell"].to_numpy()] = totals["uses"].to_numpy()
+    counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
     return counts
 
 
 def fit_languages(labelled: DataFrame, vocabulary: Vocabulary, max_docs: int = 1000, steps: int = 3) -> LanguageModel:
     """Learn from (text, lang) rows by ``steps`` rounds of expectation maximization.
 
-    At most ``max_docs`` rows of each language are used, chosen by a hash of the text. Rows with a null language or
-    without text teach nothing, and repeated rows count each time. Over 500 languages are a ``ValueError``.
+    At most ``max_docs`` distinct texts of each language are used, whole, and chosen by a hash. Rows with a null
+    language or without text teach nothing, and repeated rows count once. Over 500 languages are a ``ValueError``.
     """
-    usable = labelled.select("lang", "text").where("lang IS NOT NULL AND text != ''").withColumn("lot", F.xxhash64("text"))
-    drawn = top_k(usable, ["lang"], "lot", max_docs, "draw")
+    drawn, languages = sample_texts(labelled, max_docs, "lang")
     tasks = task_count(labelled.sparkSession)
-    sample = materialize(drawn.repartition(tasks, "lang", F.expr("draw DIV 500")).select("lang", "text"))
-    languages = sorted(row.lang for row in sample.select("lang").distinct().take(_MAX_LANGUAGES + 1))
-    if len(languages) > _MAX_LANGUAGES:
-        raise ValueError(f"lang has over {_MAX_LANGUAGES} values")
+    sample = materialize(drawn.repartition(tasks, "stratum", F.expr(f"draw DIV {_TEXTS_PER_TASK}")))
 
     def normalized(counts: np.ndarray) -> LanguageModel:
         smoothed = counts + _SMOOTHING
@@ -187,7 +182,7 @@ def fit_languages(labelled: DataFrame, vocabulary: Vocabulary, max_docs: int = 1
 
     model = normalized(np.zeros((len(languages), len(vocabulary.pieces))))
     for _ in range(steps if languages else 0):
-        numbered = sample.select((F.array_position(F.lit(languages), F.col("lang")) - 1).alias("language"), "text")
+        numbered = sample.select((F.array_position(F.lit(languages), F.col("stratum")) - 1).alias("language"), "text")
         model = normalized(_expected_counts(numbered, model))
     release(sample)
     return model

@@ -36,6 +36,7 @@ _BEFORE_TEXT = _WIDTH * _WIDTH
 _END = 0
 _SLICE_BYTES = 4 << 20
 _BATCH_TOKENS = 4096
+_MAX_TASK_TOKENS = 50_000_000
 _BLOCKS = 16
 _MAX_LOGIT = 30
 # A row's step is _STEP / (its uses so far + _PRIOR_USES + _DAMPING * its uses in the batch).
@@ -156,7 +157,7 @@ def _mix_updates(updates: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train_on(share: DataFrame, outputs: Outputs, softmaxes: Softmaxes) -> None:
-    """Let one task per core descend on its texts from the present weights, and mix what they learn into them."""
+    """Let each task descend on its texts from the present weights, and mix what they learn into them."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, uses, random = softmaxes.weights, softmaxes.uses, np.random.default_rng(0)
@@ -176,7 +177,7 @@ def _train_on(share: DataFrame, outputs: Outputs, softmaxes: Softmaxes) -> None:
                 yield pa.RecordBatch.from_pylist([{"block": block, "change": change.tobytes(), "uses": used.tobytes()}])
 
     schema = "block long, change binary, uses binary"
-    updates = share.coalesce(share.sparkSession.sparkContext.defaultParallelism).mapInArrow(descend, schema)
+    updates = share.mapInArrow(descend, schema)
     weights, uses = np.split(softmaxes.weights, _BLOCKS), np.split(softmaxes.uses, _BLOCKS)
     for mixed in updates.groupBy("block").applyInArrow(_mix_updates, schema).collect():
         weights[mixed.block] += np.frombuffer(mixed.change, np.float16).reshape(-1, _WIDTH)
@@ -201,8 +202,10 @@ def fit_maxent(training: DataFrame, rounds: int = 3, hash_bits: int = 16, max_co
         masses[ending] = mass
     outputs = Outputs(common["key"].to_numpy(), common["count"].to_numpy(), masses)
     softmaxes = Softmaxes(outputs.masses, hash_bits)
+    # Few long descents learn more than many short ones, but a lost task must be quick to redo.
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, size["tokens"] // (rounds * _MAX_TASK_TOKENS))
     for share in range(rounds):
-        _train_on(texts.where(f"pmod(xxhash64(text), {rounds}) = {share}"), outputs, softmaxes)
+        _train_on(texts.where(f"pmod(xxhash64(text), {rounds}) = {share}").coalesce(tasks), outputs, softmaxes)
     return MaxEntModel(outputs, softmaxes, words.where(f"NOT {is_common}"), size["tokens"], size["distinct"])
 
 

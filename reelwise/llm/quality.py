@@ -42,7 +42,7 @@ RULES = {
     "bullet_lines": _lines_like(r"^\s*[-•‣◦]") + " > 0.9 * size(lines)",
     "cut_off_lines": "size(filter(lines, line -> endswith(line, '...') OR endswith(line, '…'))) > 0.3 * size(lines)",
     "placeholder": "contains(text, 'Lorem ipsum') OR contains(text, 'lorem ipsum')",
-    "garbled": "contains(text, '�') AND " + _count("�") + " > 0.01 * word_chars",
+    "garbled": "contains(text, '\ufffd') AND " + _count("\ufffd") + " > 0.01 * word_chars",
     "abuse": _count(rf"(?i)(?:^|\W)(?:{'|'.join(INSULTS)})s?\b") + " >= greatest(2, 0.005 * n_words)",
 }
 

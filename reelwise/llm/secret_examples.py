@@ -11,6 +11,8 @@ import string
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from reelwise.llm.corpus import sample_texts
+
 # In the forms below, <name n> or <name n-m> stands for so many random characters of an alphabet.
 _ALPHABETS = {
     "lower": string.ascii_lowercase,
@@ -89,7 +91,7 @@ def _snippet(chance: random.Random) -> tuple[str, str, str]:
 
 
 def plant(passage: str, chance: random.Random) -> dict:
-    """The ``text`` and secret ``spans`` of a passage with snippets between its words, or of a file of snippets alone."""
+    """The ``text`` and secret ``spans`` of a passage with snippets between its words, or of a file of snippets."""
     is_file = not passage or chance.random() < 0.2
     parts = [] if is_file else [(word, "", "") for word in passage.split(" ")]
     for _ in range(chance.randint(2, 8) if is_file else chance.randint(0, 3)):
@@ -107,10 +109,9 @@ def planted_examples(docs: DataFrame, count: int = 3000, passage_chars: int = 24
 
     If the corpus has too few documents, random words stand in for the missing passages.
     """
-    lots = docs.where("text != ''").selectExpr("text", f"xxhash64({seed}, text) AS lot")
-    start = f"int(pmod(lot, greatest(length(text) - {passage_chars}, 1))) + 1"
-    drawn = lots.selectExpr("lot", f"substr(text, {start}, {passage_chars}) AS passage").orderBy("lot").limit(count)
-    passages, chance = [row.passage for row in sorted(drawn.distinct().collect())], random.Random(seed)
+    start = f"int(pmod(xxhash64({seed}, text), greatest(length(text) - {passage_chars}, 1))) + 1"
+    drawn = sample_texts(docs, count)[0].selectExpr("draw", f"substr(text, {start}, {passage_chars}) AS passage")
+    passages, chance = [row.passage for row in sorted(drawn.collect())], random.Random(seed)
     sentence = "<upper 1><lower 1-7> " + "<lower 1-11> " * 5 + "<lower 2-9>, <lower 1-4> <lower 3-12>. "
     passages += [_filled(2 * sentence, chance) for _ in range(count - len(passages))]
     return docs.sparkSession.createDataFrame(pa.Table.from_pylist([plant(each, chance) for each in passages], _SCHEMA))

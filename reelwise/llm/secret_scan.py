@@ -56,7 +56,7 @@ _BYTE_CLASSES = bytes(_byte_class(bytes([byte])) for byte in range(256))
 
 
 class _Tokens(JoinedTexts):
-    """Runs of letters and digits, and single marks. Text i and its padding are the tokens ``bounds[i]:bounds[i + 1]``."""
+    """Runs of letters and digits, and single marks. Text i and its padding are ``bounds[i]:bounds[i + 1]``."""
 
     def __init__(self, texts: pa.Array):
         super().__init__(texts, "\n" + "\0" * _PADDING + "\n")
@@ -178,7 +178,7 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
 
     Each pattern's leftmost matches are listed, even where kinds overlap, and the tagger's spans unless a match covers
     them. Spans are ordered by start, and then as in ``PATTERNS``. A null or empty text has none. Only ``text`` is read,
-    so ids and repeated rows do not matter. Other columns are passed on unless they have this name; no rows give no rows.
+    so ids and repeated rows do not matter. Columns of other names are passed on, and no rows give no rows.
     """
     result = "array<struct<kind: string, start: long, end: long>>"
     scan = text_udf(lambda: lambda texts: pa.array(_all_spans(texts, tagger), _SPANS), result, _SLICE_BYTES)

@@ -8,7 +8,6 @@ sums above them. The trees are plain array columns, so they are stored beside th
 
 import base64
 import re
-from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow as pa
@@ -24,7 +23,7 @@ LEAF_WORDS = 16
 
 # The split pattern of the byte-level vocabularies, and the characters that it takes for white space.
 _PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LEAF = re.compile(f"(?:[{_SPACE}]*+[^{_SPACE}]++){{1,{LEAF_WORDS}}}|[{_SPACE}]+")
 # A leaf may grow to so many times its first size before the tree is laid out anew.
 _LEAF_GROWTH = 4
@@ -76,7 +75,8 @@ class _Tree:
 class _Counter:
     def __init__(self, rank_file: bytes):
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, rank_file.splitlines())}
-        self._encode = tiktoken.Encoding("", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("own", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+        self._encode = encoding.encode_ordinary
 
     def _leaves(self, text: str) -> tuple[list[int], list[int]]:
         leaves = _LEAF.findall(text)
@@ -134,5 +134,6 @@ def apply_edits(counted: DataFrame, rank_path: str, edits: str = "edits") -> Dat
     """
     rank_file = Path(rank_path).read_bytes()
     result = "text string, encoded_chars long, char_sums array<int>, token_sums array<int>, n_tokens long"
-    updated = text_udf(lambda: _Counter(rank_file).update, result)(*exprs(TEXT, "char_sums", "token_sums"), F.col(edits))
+    update = text_udf(lambda: _Counter(rank_file).update, result)
+    updated = update(*exprs(TEXT, "char_sums", "token_sums"), F.col(edits))
     return with_fields(counted, updated, "text", "n_tokens", "char_sums", "token_sums", "encoded_chars")

@@ -82,8 +82,9 @@ def learn_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) -
     """
     counts = exprs("count(*) AS urls", "count(unwanted) AS labelled", "count_if(unwanted) AS unwanted")
     segments = f"array_remove(split(shape, '/+', {settings.levels + 1}), '') AS segments"
-    counted = _parsed(pages, "unwanted").groupBy("host", "shape").agg(*counts).selectExpr("*", segments, "'' AS template")
-    shapes, tree = materialize_measured(counted, depth=F.expr("coalesce(max(size(segments)), 0)"))
+    counted = _parsed(pages, "unwanted").groupBy("host", "shape").agg(*counts)
+    at_the_root = counted.selectExpr("*", segments, "'' AS template")
+    shapes, tree = materialize_measured(at_the_root, depth=F.expr("coalesce(max(size(segments)), 0)"))
     for level in range(tree["depth"]):
         placed = shapes.selectExpr("*", f"get(segments, {level}) AS segment")
         named = join_skewed(placed, _branch_names(placed, settings), ["host", "template", "segment"], "left")

@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 # Names that the operators use for their own columns. Every sample table has them too.
 CLASHING = "row words lines text_key text_no document kept secrets score n_tokens length passages sketch codes".split()
@@ -61,3 +62,8 @@ def ascii_lower(text: str | None) -> str:
 def plain_words(text: str | None) -> list[str]:
     """The words between ASCII white space."""
     return [word.decode() for word in (text or "").encode().split()]
+
+
+def stored_values(folder, table: str, key: str, column: str) -> dict:
+    """One column of a Parquet table by its key."""
+    return dict(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=[key, column]).to_pydict().values()))

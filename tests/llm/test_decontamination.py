@@ -2,13 +2,11 @@ import hashlib
 import random
 import re
 
-import pyarrow.parquet as pq
-
 from reelwise.llm import queries
 from reelwise.llm.decontamination import contamination, drop_contaminated
 from reelwise.llm.positional_index import build_index, find_phrases
 from reelwise.sources.scratch import materialize
-from tests.llm.sample import ODD_ROWS, ascii_lower, documents, in_order, prose, words
+from tests.llm.sample import ODD_ROWS, ascii_lower, documents, in_order, prose, stored_values, words
 
 ITEM_SCHEMA = "item_id long, text string"
 QUESTION = words("question", 25)
@@ -105,10 +103,8 @@ def test_empty_tables(spark):
 
 def test_the_query_equals_brute_force_on_the_sample_tables(spark, data_root):
     folder = data_root / "sf0.001"
-    rows, items = (
-        list(zip(*pq.read_table(folder / f"{name}.parquet", columns=[key, "text"]).to_pydict().values()))
-        for name, key in (("documents", "doc_id"), ("benchmark", "item_id"))
-    )
+    rows = stored_values(folder, "documents", "doc_id", "text").items()
+    items = stored_values(folder, "benchmark", "item_id", "text").items()
     expected = [
         (doc_id, size, hit, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), hit > 0)
         for doc_id, size, hit, ids in overlaps(rows, items)

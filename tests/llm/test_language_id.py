@@ -4,12 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from reelwise.llm import queries
 from reelwise.llm.language_id import LanguageModel, Lattice, Vocabulary, fit_languages, identify_languages
-from tests.llm.sample import ODD_ROWS, documents, prose
+from tests.llm.sample import ODD_ROWS, documents, prose, stored_values
 
 VOCABULARY = Vocabulary([b"ab", b"ba", b"aba", b"bb", b" a", b" ab", "é".encode(), b"ka", b"lo", b"zz"])
 TEXTS = ["ababa", "", "abb aba", "é b", "cabbac  ab", "a"]
@@ -26,7 +25,8 @@ def segmentations(data: bytes):
 def test_likelihoods_and_expected_counts_equal_listing_all_segmentations():
     probabilities = np.random.default_rng(0).dirichlet(np.ones(len(VOCABULARY.pieces)), 2)
     model = LanguageModel(VOCABULARY, ["x", "y"], np.log(probabilities))
-    totals = [[sum(row[path].prod() for path in segmentations(text.encode())) for text in TEXTS] for row in probabilities]
+    paths = [list(segmentations(text.encode())) for text in TEXTS]
+    totals = [[sum(row[path].prod() for path in ways) for ways in paths] for row in probabilities]
     assert model.log_likelihoods(pa.array(TEXTS)) == pytest.approx(np.log(totals))
 
     expected = np.zeros(len(VOCABULARY.pieces))
@@ -60,6 +60,7 @@ def test_empty_tables(spark):
 
 
 def test_held_out_documents_get_their_language(spark, medium_dir):
-    truth = dict(zip(*pq.read_table(f"{medium_dir}/documents.parquet", columns=["doc_id", "lang"]).to_pydict().values()))
-    right = [row.lang_pred == truth[row.doc_id] for row in queries.language_predictions(spark, medium_dir).collect() if row.held_out]
+    truth = stored_values(medium_dir, "documents", "doc_id", "lang")
+    predicted = queries.language_predictions(spark, medium_dir).collect()
+    right = [row.lang_pred == truth[row.doc_id] for row in predicted if row.held_out]
     assert len(right) > 150 and np.mean(right) > 0.98

@@ -43,10 +43,10 @@ def test_counts_and_unigram_scores_are_exact_for_common_rare_and_unseen_words(mo
     assert (model.tokens, model.distinct_words) == (counts.total(), len(counts))
     assert 0 < len(model.outputs.keys) < len(counts)
     total = counts.total() + 0.5 * (len(counts) + 1)
-    expected = [
-        (doc_id, len(split), sum(token in counts for token in split), sum(math.log10((counts[token] + 0.5) / total) for token in split))
-        for doc_id, split in ((doc_id, tokens(text)) for doc_id, text in SCORED)
-    ]
+    expected = []
+    for doc_id, text in SCORED:
+        seen = [counts[token] for token in tokens(text)]
+        expected.append((doc_id, len(seen), sum(map(bool, seen)), sum(math.log10((n + 0.5) / total) for n in seen)))
     for got, wanted in zip(*(sorted(rows, key=lambda row: repr(row[:4])) for rows in (scores, expected)), strict=True):
         assert got[:3] == wanted[:3] and math.isclose(got.base_score, wanted[3]) and -math.inf < got.score < 0
 

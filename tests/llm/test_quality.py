@@ -14,7 +14,7 @@ JUNK = {
     "bullet_lines": "\n".join(f" • {prose(f'bullet {line}', 12)}" for line in range(8)),
     "cut_off_lines": "\n".join(f"{prose(f'cut {line}', 12)}..." for line in range(8)),
     "placeholder": f"Lorem ipsum {prose(6, 80)}",
-    "garbled": " ".join(f"{word}�" for word in words(7, 80)),
+    "garbled": " ".join(f"{word}\ufffd" for word in words(7, 80)),
     "abuse": f"You IDIOT, {prose(8, 80)} losers.",
 }
 ROWS = [

@@ -5,13 +5,12 @@ import re
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from reelwise.llm import crf, queries
 from reelwise.llm.secret_examples import plant, planted_examples
 from reelwise.llm.secret_scan import find_secrets, fit_tagger, mask_secrets
-from tests.llm.sample import ODD_ROWS, documents, in_order, prose
+from tests.llm.sample import ODD_ROWS, documents, in_order, prose, stored_values
 
 # Every credential in this file is made up for the test.
 UNPATTERNED = "ghp_" + "mAdE7uPk3Yf0RtH1sT9eStO2nLy4xQ8zW5vB"
@@ -28,7 +27,12 @@ ROWS = [
 def pattern_spans(text):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
-    spans = [(kind, *found.span(1)) for kind, pattern, least in kinds for found in re.finditer(pattern, text or "") if len(found[1]) >= least]
+    spans = [
+        (kind, *found.span(1))
+        for kind, pattern, least in kinds
+        for found in re.finditer(pattern, text or "")
+        if len(found[1]) >= least
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -84,7 +88,7 @@ def test_empty_tables(spark):
 
 
 def test_the_query_digests_the_pattern_spans_and_leaves_prose_alone(spark, medium_dir):
-    texts = dict(zip(*pq.read_table(f"{medium_dir}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+    texts = stored_values(medium_dir, "documents", "doc_id", "text")
     rows = queries.secret_spans(spark, medium_dir).collect()
     assert len(rows) == len(texts) and sum(row.n_tagged for row in rows) <= 2
     for row in rows:

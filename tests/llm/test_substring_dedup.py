@@ -8,7 +8,7 @@ from tests.llm.sample import ODD_ROWS, ascii_lower, documents, edited, plain_wor
 
 SHARED, FIFTY, FUZZY = prose("shared", 70), words("fifty", 50), words("fuzzy", 200)
 ROWS = [
-    *((at, f"{prose(f'before {at}', 3 * at)} own{at} {SHARED}\nown{at} {prose(f'after {at}', 30)}") for at in range(12)),
+    *((n, f"{prose(f'before {n}', 3 * n)} own{n} {SHARED}\nown{n} {prose(f'after {n}', 30)}") for n in range(12)),
     # Every short k-mer of the fifty words first occurs in a text that holds only some of them.
     (20, " ".join([*FIFTY[:32], "own20", *words(20, 40)])),
     (21, " ".join([*words(21, 40), "own21", *FIFTY[18:]])),
@@ -51,7 +51,8 @@ def test_later_occurrences_go_and_all_else_stays(cleaned):
     repeats = {23: 50, 41: 201, 51: 120, 52: 120, 71: 180, 950: 60, 951: 80, None: 70}
     assert removed == dict.fromkeys(range(1, 12), 70) | repeats
     assert all((row.doc_id, row.text) in ROWS for row in cleaned if not row.n_removed)
-    assert [row.text for row in cleaned if row.doc_id == 2] == [f"{prose('before 2', 6)} own2 own2 {prose('after 2', 30)}"]
+    (text,) = (row.text for row in cleaned if row.doc_id == 2)
+    assert text == f"{prose('before 2', 6)} own2 own2 {prose('after 2', 30)}"
 
 
 def test_a_passage_of_many_documents_points_only_at_the_first(cleaned):

@@ -8,7 +8,7 @@ from reelwise.llm.token_counts import apply_edits, count_tokens
 from tests.llm.sample import ODD_ROWS, documents, in_order, prose
 
 EDITS = "array<struct<start: int, end: int, replacement: string>>"
-FRAGMENTS = [" ", " ", "  ", "\n", "\n\n", " ", "　", "\x1c", "'", "s", "'ll", "the", "é", "😀", "12", "...", "word"]
+FRAGMENTS = [" ", " ", "  ", "\n", "\n\n", " ", "\u3000", "\x1c", "'", "s", "'ll", "the", "é", "😀", "12", "...", "word"]
 
 
 @pytest.fixture(scope="module")

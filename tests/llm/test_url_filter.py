@@ -1,5 +1,6 @@
 import pytest
 
+from reelwise.llm import __main__ as command_line
 from reelwise.llm.queries import URL_RULES
 from reelwise.llm.url_filter import TreeSettings, judge_urls, learn_templates
 from tests.comparing import final_plan
@@ -64,3 +65,10 @@ def test_branches_merge_and_are_judged_by_smoothed_purity(judged):
 def test_no_rows_give_no_rows(spark):
     pages = spark.createDataFrame([], SCHEMA)
     assert judge_urls(pages, learn_templates(pages)).collect() == []
+
+
+def test_the_command_line_publishes_a_verdict_for_every_page(spark, data_root, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["url-verdicts", "--input-dir", str(data_root / "sf0.001"), "--output-dir", str(tmp_path)])
+    verdicts = spark.read.parquet(capsys.readouterr().out.strip()).where("verdict IN ('allow', 'block')")
+    assert verdicts.count() == spark.read.parquet(str(data_root / "sf0.001" / "pages.parquet")).count()
