@@ -12,7 +12,7 @@ def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="reelwise.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="query")
     for name, query in inspect.getmembers(queries, inspect.isfunction):
-        if "sf_dir" in inspect.signature(query).parameters:
+        if "data_dir" in inspect.signature(query).parameters:
             command = commands.add_parser(name.replace("_", "-"), help=query.__doc__, description=query.__doc__)
             command.add_argument("--input-dir", required=True)
             command.add_argument("--output-dir", required=True)

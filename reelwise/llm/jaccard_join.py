@@ -6,7 +6,7 @@ as soon as the posterior probability that it reaches the threshold falls below a
 2012). Only texts with a surviving pair are fetched, and those pairs are verified on their whole shingle sets.
 
 Candidate pairs never become rows. No bucket is capped, so counting the links inside a group of near copies takes time
-in the square of its size, spread evenly over its tiles.
+in the square of its size, spread evenly over its tiles. Dropping duplicates needs no count, and skips that work.
 """
 
 import math
@@ -39,7 +39,7 @@ from reelwise.llm.corpus import TEXT, distinct_texts, first_copies, freeing_shuf
 from reelwise.operators.graph import component_roots
 from reelwise.operators.joins import join_skewed
 from reelwise.session import task_count
-from reelwise.sources.scratch import materialize, release
+from reelwise.sources.scratch import materialize, materialize_measured, release
 
 
 class JoinSettings(NamedTuple):
@@ -172,18 +172,41 @@ def _by_tile(seats: DataFrame, *columns: str) -> DataFrame:
     return seats.repartition(task_count(seats.sparkSession), *_TILE).groupBy(*_TILE).agg(members)
 
 
-def _hopeful_seats(texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """(tile, block, text_no) for each text in each tile in which it has a pair that survives pruning."""
+def _bucketed(texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """(text_no, band, bucket, blocks) for each bucket that a text shares, with the number of blocks it is cut into."""
     width = settings.band_values * _VALUE_BYTES
     buckets = (f"xxhash64({band}, substr(signature, {band * width + 1}, {width}))" for band in range(settings.bands))
     banded = texts.selectExpr("text_no", "n_words", f"posexplode(array({', '.join(buckets)})) AS (band, bucket)")
     load = f"greatest(count(*) / {settings.block_texts}, sum(n_words) / {settings.block_words})"
     sizes = banded.groupBy("bucket").agg(*exprs("count(*) AS texts", f"int(least(ceil({load}), count(*))) AS blocks"))
-    placed = join_skewed(banded.drop("n_words"), sizes.where("texts > 1").drop("texts"), "bucket")
-    signed = placed.join(texts.select("text_no", "signature"), "text_no")
-    seats = signed.selectExpr(
-        "*", "int(pmod(xxhash64(text_no), blocks)) AS block", "explode(sequence(0, blocks - 1)) AS other"
-    ).selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+    return join_skewed(banded.drop("n_words"), sizes.where("texts > 1").drop("texts"), "bucket")
+
+
+def _seats(bucketed: DataFrame, block: str, other_blocks: str) -> DataFrame:
+    """Each text in the tiles that its block forms with an array of others. Both are given as SQL."""
+    paired = bucketed.selectExpr("*", f"int({block}) AS block").selectExpr("*", f"explode({other_blocks}) AS other")
+    tile = ["bucket", "band", "least(block, other) AS low", "greatest(block, other) AS high"]
+    return paired.selectExpr(*tile, "block", "text_no")
+
+
+def _dealt_into(blocks: str) -> str:
+    return f"pmod(xxhash64(text_no, bucket), {blocks})"
+
+
+def _outsider_seats(bucketed: DataFrame, roots: DataFrame) -> DataFrame:
+    """The seats for all pairs of each bucket but those inside the largest component that it has members of."""
+    rooted = bucketed.join(roots.withColumnRenamed("node", "text_no"), "text_no", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "text_no"))
+    components = rooted.groupBy("bucket", "blocks", "root").count().groupBy("bucket")
+    outer_blocks = "int(ceil(max(blocks) * (sum(count) - max(count)) / sum(count))) AS outer_blocks"
+    split = components.agg(*exprs("max(struct(count, root)).root AS main", outer_blocks)).where("outer_blocks > 0")
+    block = f"if(root = main, outer_blocks + {_dealt_into('blocks')}, {_dealt_into('outer_blocks')})"
+    others = "sequence(0, outer_blocks + if(root = main, 0, blocks) - 1)"
+    return _seats(join_skewed(rooted, split, "bucket"), block, others)
+
+
+def _hopeful(seats: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Of the seats, which have their text's signature, those with a pair in the tile that survives pruning."""
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,9 +222,17 @@ def _hopeful_seats(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     return _by_tile(seats).mapInArrow(prune, "bucket long, band int, low int, high int, block int, text_no long")
 
 
-def _verified(docs: DataFrame, settings: JoinSettings, report: Callable, schema: str) -> tuple[DataFrame, DataFrame]:
-    """The distinct texts, and a table of what ``report(members, first, second, similarity)`` makes of all links."""
+def _sketched_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The table of distinct texts with their ``n_words`` and ``signature``."""
     sketch = text_udf(lambda: partial(_signatures, settings=settings), "n_words long, signature binary")(F.expr(TEXT))
+    with freeing_shuffles(docs.sparkSession):
+        return distinct_texts(keyed(docs, sketch.alias("sketch")).select("doc_id", "text_key", "sketch.*"))
+
+
+def _verified(
+    docs: DataFrame, texts: DataFrame, seats: DataFrame, settings: JoinSettings, report: Callable, schema: str
+) -> DataFrame:
+    """A table of what ``report(members, first, second, similarity)`` makes of the links in the seats' tiles."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,13 +243,13 @@ def _verified(docs: DataFrame, settings: JoinSettings, report: Callable, schema:
                 yield report(tiles.members, *tiles.links())
 
     with freeing_shuffles(docs.sparkSession):
-        texts = distinct_texts(keyed(docs, sketch.alias("sketch")).select("doc_id", "text_key", "sketch.*"))
-        seats = materialize(_hopeful_seats(texts, settings).join(texts.drop("n_words"), "text_no"))
+        hopeful = _hopeful(seats.join(texts.select("text_no", "signature"), "text_no"), settings)
+        hopeful = materialize(hopeful.join(texts.drop("n_words"), "text_no"))
         bodies = first_copies(keyed(docs, F.expr(f"{TEXT} AS text"))).drop("doc_id")
-        tiles = _by_tile(bodies.join(seats, "text_key"), "doc_id", "copies", "text")
+        tiles = _by_tile(bodies.join(hopeful, "text_key"), "doc_id", "copies", "text")
         reports = materialize(tiles.mapInArrow(verify, schema))
-    release(seats)
-    return texts.drop("n_words", "signature"), reports
+    release(hopeful)
+    return reports
 
 
 def _pair_rows(members: pa.RecordBatch, first: np.ndarray, second: np.ndarray, jaccard: np.ndarray) -> pa.RecordBatch:
@@ -242,18 +273,27 @@ def _link_summaries(members: pa.RecordBatch, first: np.ndarray, second: np.ndarr
     return pa.record_batch([numbers, links, numbers.take(hubs)], ["text_no", "links", "hub"]).filter(links > 0)
 
 
+def _all_seats(texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    return _seats(_bucketed(texts, settings), _dealt_into("blocks"), "sequence(0, blocks - 1)")
+
+
+def _summaries(docs: DataFrame, texts: DataFrame, seats: DataFrame, settings: JoinSettings) -> DataFrame:
+    return _verified(docs, texts, seats, settings, _link_summaries, "text_no long, links long, hub long")
+
+
+def _roots(hubs: DataFrame) -> DataFrame:
+    return component_roots(hubs.where("hub != text_no").select("text_no", "hub").distinct(), "text_no", "hub")
+
+
 def _text_classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per distinct text: text_key, class_id, n_links, and whether it ``leads`` its class."""
-    texts, summaries = _verified(docs, settings, _link_summaries, "text_no long, links long, hub long")
-    roots = component_roots(summaries.where("hub != text_no").select("text_no", "hub").distinct(), "text_no", "hub")
-    named = join_skewed(roots, texts.selectExpr("text_no AS root", "doc_id AS root_id"), "root")
+    """(text_key, class_id, n_links) per distinct text."""
+    texts = _sketched_texts(docs, settings)
+    summaries = _summaries(docs, texts, _all_seats(texts, settings), settings)
+    named = join_skewed(_roots(summaries), texts.selectExpr("text_no AS root", "doc_id AS root_id"), "root")
     totals = summaries.groupBy("text_no").agg(F.expr("sum(links) AS links"))
     linked = texts.join(totals, "text_no", "left").join(named.withColumnRenamed("node", "text_no"), "text_no", "left")
     return linked.selectExpr(
-        "text_key",
-        "if(root IS NULL, doc_id, root_id) AS class_id",
-        "copies - 1 + coalesce(links, 0) AS n_links",
-        "root IS NULL AS leads",
+        "text_key", "if(root IS NULL, doc_id, root_id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links"
     )
 
 
@@ -273,10 +313,22 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
 
     This lists all pairs of a group of near copies, so it is for inspection; ``similarity_classes`` stays linear.
     """
-    return _verified(docs, settings, _pair_rows, "doc_id long, other_id long, jaccard double")[1]
+    texts, schema = _sketched_texts(docs, settings), "doc_id long, other_id long, jaccard double"
+    return _verified(docs, texts, _all_seats(texts, settings), settings, _pair_rows, schema)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Exactly one row of each similarity class, the one with the lowest id, with all its columns unchanged."""
-    leaders = _text_classes(docs, settings).where("leads").select("text_key")
-    return first_copies(keyed(docs, whole_row())).join(leaders, "text_key", "left_semi").select("row.*")
+    """Exactly one row of each similarity class, the one with the lowest id, with all its columns unchanged.
+
+    Texts are first compared only within their blocks, which is linear work. Each band deals other blocks, so that
+    already connects a large group of near copies. Only the texts outside it are then compared with the whole bucket.
+    """
+    texts = _sketched_texts(docs, settings)
+    with freeing_shuffles(docs.sparkSession):
+        bucketed, found = materialize_measured(_bucketed(texts, settings), any_cut=F.expr("any(blocks > 1)"))
+    roots = _roots(_summaries(docs, texts, _seats(bucketed, _dealt_into("blocks"), "array(block)"), settings))
+    if found["any_cut"]:
+        further = _summaries(docs, texts, _outsider_seats(bucketed.where("blocks > 1"), roots), settings)
+        roots = _roots(further.select("text_no", "hub").union(roots))
+    followers = texts.join(roots.withColumnRenamed("node", "text_no"), "text_no").select("text_key")
+    return first_copies(keyed(docs, whole_row())).join(followers, "text_key", "left_anti").select("row.*")

@@ -33,9 +33,9 @@ _MARKUP = r"(?is)<(?:(script|style)\b.*?(?:</\1>|\z)|[^<>]*+>)"
 _PAGE_RULES = ("symbols", "shouting", "abuse")
 
 
-def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of the secrets that patterns find, and all spans with the tagger's too."""
-    docs = read_corpus(spark, sf_dir)
+    docs = read_corpus(spark, data_dir)
     found = secret_scan.find_secrets(docs, secret_scan.fit_tagger(planted_examples(docs)))
 
     def listed(spans: str) -> str:
@@ -54,10 +54,10 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and a digest of those items."""
-    index = materialize(positional_index.build_index(read_corpus(spark, sf_dir)))
-    return decontamination.contamination(index, read_corpus(spark, sf_dir, "benchmark")).selectExpr(
+    index = materialize(positional_index.build_index(read_corpus(spark, data_dir)))
+    return decontamination.contamination(index, read_corpus(spark, data_dir, "benchmark")).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
@@ -74,21 +74,21 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return packing.pack_pieces(pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"))
 
 
-def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packing manifest of all documents."""
-    return packing_manifest(read_corpus(spark, sf_dir))
+    return packing_manifest(read_corpus(spark, data_dir))
 
 
-def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that it repeats from earlier ones, and their sources."""
-    return substring_dedup.remove_repeated_passages(read_corpus(spark, sf_dir)).selectExpr(
+    return substring_dedup.remove_repeated_passages(read_corpus(spark, data_dir)).selectExpr(
         "doc_id", "n_removed > 0 AS repeated", "n_removed", "passages", "text"
     )
 
 
-def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a unigram and a maximum-entropy model, learned from four fifths."""
-    docs = read_corpus(spark, sf_dir)
+    docs = read_corpus(spark, data_dir)
     model = maxent.fit_maxent(docs.where(~in_fold(1)))
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     return maxent.score_texts(docs, model).select(
@@ -96,27 +96,27 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, where a link is a similarity of 0.8 on five-word shingles."""
-    return jaccard_join.similarity_classes(read_corpus(spark, sf_dir))
+    return jaccard_join.similarity_classes(read_corpus(spark, data_dir))
 
 
-def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, predicted from its text by a model that has not seen the held-out fifth."""
-    docs = read_corpus(spark, sf_dir)
+    docs = read_corpus(spark, data_dir)
     vocabulary = language_id.Vocabulary.from_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     predicted = language_id.identify_languages(docs, language_id.fit_languages(docs.where(~in_fold(0)), vocabulary))
     return predicted.select("doc_id", in_fold(0).alias("held_out"), "lang_pred", "score")
 
 
-def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of each document, and whether the quality rules keep it."""
-    return quality.judge_quality(read_corpus(spark, sf_dir)).drop("rejected_by")
+    return quality.judge_quality(read_corpus(spark, data_dir)).drop("rejected_by")
 
 
-def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page's URL. A page is labelled unwanted if its visible text is junk, shouted or abusive."""
-    pages = read_corpus(spark, sf_dir, "pages")
+    pages = read_corpus(spark, data_dir, "pages")
     visible = quality.measured(pages.select("url", "html"), f"regexp_replace(html, {literal(_MARKUP)}, ' ')")
     unwanted = " OR ".join(f"({quality.RULES[name]})" for name in _PAGE_RULES)
     templates = url_filter.learn_templates(visible.selectExpr("row.url", f"{unwanted} AS unwanted"))

@@ -79,7 +79,9 @@ def test_one_row_of_each_class_stays(spark, classes):
     docs = documents(spark, ROWS)
     rows = docs.collect()
     leaders = {min(group, key=lambda row: (ROWS[row][0] is None, ROWS[row][0], row)) for group in classes}
-    assert in_order(jaccard_join.drop_near_duplicates(docs).collect()) == in_order(rows[row] for row in leaders)
+    # With a block for every text, most links are left for the second pass to find.
+    kept = jaccard_join.drop_near_duplicates(docs, JoinSettings(block_texts=1))
+    assert in_order(kept.collect()) == in_order(rows[row] for row in leaders)
 
 
 @pytest.mark.parametrize("compared", [32, 96, 160])
