@@ -42,7 +42,7 @@ def find(spark: SparkSession, index_dir: str, field: str, text: str, kind: str =
     """Print the best hits of one "match", "phrase" or "exact" search."""
     stored = Store(spark, index_dir).snapshot()
     hits = search_hits(open_index(stored), _one_row(spark, search_id=0, field_name=field, query_text=text), kind, rows)
-    titled = search.with_titles(hits, stored.read("documents")).drop("search_id")
+    titled = search.with_fetched_titles(hits, stored.read("documents")).drop("search_id")
     titled.orderBy("movie_id" if kind == "exact" else "hit_rank").show(rows, _CELL_WIDTH)
 
 
@@ -73,5 +73,6 @@ def like(
     index = open_index(stored)
     liked = index.about(_one_row(spark, movie_id=movie_id))
     chosen = more_like_this.terms_of_all(liked, fields, min_term_freq, max_query_terms)
-    hits = search.with_titles(more_like_this.similar_documents(index, chosen), stored.read("documents"), "similar_id")
+    similar = more_like_this.similar_documents(index, chosen)
+    hits = search.with_fetched_titles(similar, stored.read("documents"), "similar_id")
     hits.drop("query_id").orderBy("hit_rank").show(truncate=_CELL_WIDTH)

@@ -11,9 +11,7 @@ from reelwise.jobs.indexing import open_index
 from reelwise.operators import more_like_this, search
 from reelwise.operators.analysis import SEARCH_MAPPING
 from reelwise.operators.index import Index, build_index
-from reelwise.operators.joins import narrowed
 from reelwise.operators.pages import PAGE_FIELD
-from reelwise.sources.scratch import materialize
 from reelwise.sources.store import Snapshot, Store
 from reelwise.sources.tables import read_table
 
@@ -58,8 +56,7 @@ def search_pages(spark: SparkSession, index_dir: str, input_dir: str, output_dir
     return Store(spark, output_dir).publish(hits=search.best_hits(hits, index.key))
 
 
-def _titled(hits: DataFrame, documents: DataFrame, query_column: str) -> DataFrame:
-    titled = search.with_titles(hits, documents, "similar_id")
+def _as_answers(titled: DataFrame, query_column: str) -> DataFrame:
     return titled.selectExpr(f"query_id AS {query_column}", "hit_rank", "similar_id", "title", "matched_terms", "score")
 
 
@@ -79,7 +76,7 @@ def find_similar_movies(
     terms = more_like_this.terms_of_all(index, fields, min_term_freq, max_query_terms)
     with Store(spark, output_dir).replace() as draft:
         hits = more_like_this.similar_documents(index, terms)
-        draft.write("hits", _titled(hits, stored.read("documents"), "movie_id"))
+        draft.write("hits", _as_answers(search.with_titles(hits, stored.read("documents"), "similar_id"), "movie_id"))
         draft.properties["unknown_fields"] = unknown
     return draft
 
@@ -98,7 +95,7 @@ def answer_like_requests(spark: SparkSession, index_dir: str, input_dir: str, ou
     stored = Store(spark, index_dir).snapshot()
     requests = read_table(spark, input_dir, "like_requests")
     index = open_index(stored)
-    hits = materialize(more_like_this.similar_documents(index, more_like_this.terms_of_requests(index, requests)))
-    found = narrowed(stored.read("documents"), hits.selectExpr("similar_id AS movie_id"), "movie_id")
+    hits = more_like_this.similar_documents(index, more_like_this.terms_of_requests(index, requests))
+    titled = search.with_fetched_titles(hits, stored.read("documents"), "similar_id")
     problems = more_like_this.request_problems(index, stored.read("documents"), requests)
-    return Store(spark, output_dir).publish(hits=_titled(hits, found, "request_id"), problems=problems)
+    return Store(spark, output_dir).publish(hits=_as_answers(titled, "request_id"), problems=problems)

@@ -13,7 +13,7 @@ MANY_COPIES = 50
 
 # The commonest terms of a document stay out of its signature while their length is under this share of the threshold.
 # Any share below 1 misses nothing. A smaller one multiplies more terms out and leaves fewer pairs to verify.
-_REST_SHARE = 0.7
+_REST_SHARE = 0.85
 _ROUNDING_MARGIN = 1e-6
 _SIDES = ("first", "second")
 

@@ -12,7 +12,7 @@ from reelwise.functions.scoring import bm25_idf, bm25_tf
 from reelwise.functions.text import comma_tokens
 from reelwise.operators.analysis import COMMA, STANDARD, Mapping, analyze_queries
 from reelwise.operators.index import TERM_KEY, Index
-from reelwise.operators.joins import join_skewed
+from reelwise.operators.joins import join_skewed, narrowed
 from reelwise.operators.ranking import top_k
 from reelwise.sources.scratch import materialize
 
@@ -116,6 +116,12 @@ def with_titles(hits: DataFrame, documents: DataFrame, hit_column: str = "movie_
     return join_skewed(hits, documents.selectExpr(f"movie_id AS {hit_column}", "title"), hit_column)
 
 
+def with_fetched_titles(hits: DataFrame, documents: DataFrame, hit_column: str = "movie_id") -> DataFrame:
+    """``with_titles`` for a few hits in stored documents, of which only those are read."""
+    hits = materialize(hits)
+    return with_titles(hits, narrowed(documents, hits.selectExpr(f"{hit_column} AS movie_id"), "movie_id"), hit_column)
+
+
 def _labelled(lists: dict[str, str], label: str, value: str) -> str:
     """A generator of one (label, value) row per distinct element of each named list."""
     rows = [
