@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.core import best_first, exprs, literal, rounded
 from reelwise.functions.scoring import tf_idf
 from reelwise.operators.analysis import Analyzer, Mapping, analyze
-from reelwise.operators.joins import join_skewed, narrowed
+from reelwise.operators.joins import join_skewed, narrowed, value_filter
 from reelwise.operators.ranking import top_k
 from reelwise.session import in_parallel
 from reelwise.sources.scratch import materialize
@@ -62,7 +62,8 @@ class Index:
 
     def postings_of(self, wanted: DataFrame) -> DataFrame:
         """At least the postings of each ``term`` in ``wanted``. If those are few, other Parquet pages are skipped."""
-        return narrowed(self.postings, wanted, "term") if self.sorted_by_term else self.postings
+        condition = self.sorted_by_term and value_filter(wanted, "term")
+        return self.postings.where(condition) if condition else self.postings
 
     def about(self, wanted: DataFrame) -> "Index":
         """The postings of just the ``wanted`` documents, with the collection's statistics for just their terms.

@@ -13,8 +13,9 @@ from reelwise.session import task_count
 MAX_LOCAL_LOAD = 100_000
 # Several small hash tables are quicker than one that outgrows the processor's cache.
 _SMALL_TASKS_PER_CORE = 4
-# Up to this many distinct values are pushed into a scan as a filter.
-_MAX_PUSHED_VALUES = 10_000
+# Up to this many distinct values are pushed into a scan as a filter, and up to this many bytes of them are broadcast.
+_MAX_PUSHED_VALUES = 1000
+_MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,17 +41,19 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return joined.drop(*aliases.values())
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` has a value that it has in ``wanted``.
+def value_filter(wanted: DataFrame, column: str) -> str | None:
+    """SQL that tests for the values of a column, if they are few. With it, a scan of sorted files skips most pages."""
+    values = wanted.select(column).dropna().distinct().take(_MAX_PUSHED_VALUES + 1)
+    return is_in(column, sorted(row[0] for row in values)) if len(values) <= _MAX_PUSHED_VALUES else None
 
-    A bounded number of values becomes a filter, with which a scan of sorted files skips most of their pages. More
-    values are joined.
-    """
-    values = wanted.select(column).dropna().distinct()
-    few = sorted(row[0] for row in values.take(_MAX_PUSHED_VALUES + 1))
-    if len(few) > _MAX_PUSHED_VALUES:
-        return join_skewed(rows, values, column, "left_semi")
-    return rows.where(is_in(column, few))
+
+def narrowed(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` has a value that it has in ``wanted``. They are shuffled only if those are many."""
+    if condition := value_filter(wanted, column):
+        return rows.where(condition)
+    values = wanted.select(column).distinct()
+    (size,) = values.selectExpr(f"sum(octet_length(string({column})) + 32)").first()
+    return join_skewed(rows, F.broadcast(values) if size <= _MAX_BROADCAST_BYTES else values, column, "left_semi")
 
 
 def join_sliced(askers: DataFrame, lists: DataFrame, on: Sequence[str], item: str, slice_size: int) -> DataFrame:
