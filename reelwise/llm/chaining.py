@@ -4,6 +4,9 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+# An extension is given up after so many edits that have gained nothing.
+_PATIENCE = 3
+
 
 class Match(NamedTuple):
     """The words ``start:end`` of a text are those at ``source_start:source_end`` of another, but for some edits."""
@@ -113,8 +116,13 @@ def align(
     """
 
     def extension(ahead: Sequence[int], source_ahead: Sequence[int]) -> tuple[int, int, int]:
-        steps = _furthest(ahead, source_ahead, min(max_edits, len(ahead) // words_per_edit))
-        return max(steps, key=lambda step: min(step[1:]) - words_per_edit * step[0])
+        best, best_score = (0, 0, 0), 0
+        for edits, at, source_at in _furthest(ahead, source_ahead, max_edits):
+            if edits > best[0] + _PATIENCE:
+                break
+            if (score := min(at, source_at) - words_per_edit * edits) > best_score:
+                best, best_score = (edits, at, source_at), score
+        return best
 
     passages = [chain[0]]
     for anchor in chain[1:]:

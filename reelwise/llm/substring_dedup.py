@@ -119,6 +119,15 @@ def _anchors(shared: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _covering(anchors: DataFrame, length: int) -> DataFrame:
+    """Of the anchors of one length that start in each run of so many words, the first and the last cover all others."""
+    ends = (
+        f"struct({end}_by(source_no, start), {end}_by(diagonal, start), {end}(start), {end}(end))" for end in ("min", "max")
+    )
+    runs = anchors.groupBy("text_no", F.expr(f"start DIV {length}")).agg(F.array(*exprs(*ends)).alias("ends"))
+    return runs.selectExpr("text_no", "inline(ends) AS (source_no, diagonal, start, end)")
+
+
 def _chained(anchors: DataFrame, settings: PassageSettings) -> DataFrame:
     """The chains that span half the least passage or more: each as a match, with its ``anchors``."""
     shortest = settings.min_words // 2
@@ -146,7 +155,8 @@ def _row_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
 
 def _aligned(chained: DataFrame, coded: DataFrame, settings: PassageSettings) -> DataFrame:
     """The passages of the chains. Only the words within reach of a chain are cut from its two texts."""
-    for key, side in zip(_PAIR, ("", "source_")):
+    # One source may have very many chains, so it is joined first, and the alignments are spread by the other text.
+    for key, side in (("source_no", "source_"), ("text_no", "")):
         first = f"greatest({side}start - {settings.reach}, 0)"
         excerpt = f"substr(codes, {_CODE_BYTES} * {first} + 1, {_CODE_BYTES} * ({side}end + {settings.reach} - {first}))"
         chained = join_skewed(chained, coded.selectExpr(f"text_no AS {key}", "codes"), key).selectExpr(
@@ -183,8 +193,7 @@ def _text_passages(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     shared = materialize(_shared(seeds))
     release(seeds)
     seeds = materialize(_long_seeds(_shared_stretches(shared, coded, settings), length))
-    overlapping = _anchors(_shared(seeds), length).groupBy(*_PAIR, "diagonal", F.expr(f"start DIV {length} AS part"))
-    long_anchors = overlapping.agg(*exprs("min(start) AS start", "max(end) AS end")).drop("part")
+    long_anchors = _covering(_anchors(_shared(seeds), length), length)
     chained = materialize(_chained(_anchors(shared, settings.seed_words).union(long_anchors), settings))
     release(seeds, shared)
 
