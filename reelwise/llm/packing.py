@@ -5,7 +5,6 @@ Pieces of equal length are interchangeable, so the packing is worked out on the
 places. The result is that of one best-two-fit run over the whole corpus.
 """
 
-import itertools
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
@@ -15,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from reelwise.functions.core import exprs
 from reelwise.llm.batches import binary_of, offsets_of, owners_of, ranges, sliced
@@ -28,55 +27,64 @@ CAPACITY = 2048
 _SLICE_BYTES = 4 << 20
 _MAX_KNOWN_WORDS = 1_000_000
 _WORDS_PER_CALL = 200
-_WORD_DIVIDER = "\x01"
+# Latin-1 letters and perhaps a stop or comma: words that normalization only lower-cases.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_PROBE = " Ünbelievably, it's\t\v\f\r\nSTRAßE. 42  e\u0301 "
 _SLOTS = "length long, first_rank long, last_rank long, copies long, first_sequence long, first_offset long"
 
 
 class _Encoder:
-    """Encodes texts. If the tokenizer drops white space, each distinct word is encoded only once."""
+    """Encodes texts. If the tokenizer lower-cases, drops white space and marks word ends, it sees each word only once."""
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._divider = self._encode(_WORD_DIVIDER)
-        apart = self._encode("one") + self._divider + self._encode("two")
-        self._by_word = len(self._divider) == 1 and self._encode(f" one \n{_WORD_DIVIDER}\t\v\f\rtwo ") == apart
+        self._bare = Tokenizer(self._tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.CharDelimiterSplit(" "), as_bytes])
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size() if suffix else 0))
+        self._ends_word = np.array([token.endswith(suffix) for token in tokens])
         self._forget()
+        probe = pa.array([_PROBE])
+        self._by_word = suffix and np.array_equal(self._encode_words(probe)[0], self._encode_each(probe).flatten())
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
-    def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _encode_each(self, texts: pa.Array, tokenizer: Tokenizer | None = None) -> pa.ListArray:
+        encode = (tokenizer or self._tokenizer).encode_batch_fast
+        return pa.array((encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()), self._ids.type)
 
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        return pa.array(map(self._encode, texts), self._ids.type)
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Plain words go straight to the tokenizer's model, many in one call, and are told apart by their ends."""
+        groups = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_CALL), len(words)], words)
+        lines = pc.replace_substring_regex(pc.utf8_lower(pc.binary_join(groups, " ")), "[.,]", r" \0")
+        ids = self._encode_each(lines, self._bare).flatten()
+        parts = 1 + pc.match_substring_regex(words, "[.,]$").to_numpy(zero_copy_only=False)
+        ends = np.append(0, np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1)
+        return pa.ListArray.from_arrays(ends[offsets_of(parts)], ids)
 
-    def _encode_together(self, words: list[str]) -> pa.ListArray:
-        """One call for many words is cheaper than one for each, so they go in with a divider after each."""
-        ids = np.array(self._encode(f" {_WORD_DIVIDER} ".join([*words, ""])), np.uint32)
-        is_divider = ids == self._divider[0]
-        if is_divider.sum() != len(words):
-            return self._encode_each(words)
-        ends = np.flatnonzero(is_divider) - np.arange(len(words))
-        return pa.ListArray.from_arrays(np.append(0, ends), ids[~is_divider])
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the offsets at which each text's ids start."""
-        if not self._by_word:
-            encoded = self._encode_each(texts.to_pylist())
-            return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > _MAX_KNOWN_WORDS:
             self._forget()
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
         places = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
-        new = words.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        learned = map(self._encode_together, itertools.batched(new.to_pylist(), _WORDS_PER_CALL))
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *learned])
+        unknown = np.flatnonzero(places < 0)
+        plain = pc.match_substring_regex(words.dictionary.take(unknown), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((unknown[plain], self._encode_plain), (unknown[~plain], self._encode_each)):
+            places[chosen], new = len(self._words) + np.arange(len(chosen)), words.dictionary.take(chosen)
+            self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, encode(new)])
         encoded = self._ids.take(places[words.indices.to_numpy()])
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[split.offsets.to_numpy()]
 
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the offsets at which each text's ids start."""
+        if self._by_word:
+            return self._encode_words(texts)
+        encoded = self._encode_each(texts)
+        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()
+
 
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Encode each row's text, add ``end_id``, and cut it only if it is longer than ``capacity``.
