@@ -311,7 +311,7 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Each link between two different texts as (doc_id, other_id, jaccard), under their lowest ids, the lower first.
 
-    This lists all pairs of a group of near copies, so it is for inspection; ``similarity_classes`` stays linear.
+    This lists all pairs of a group of near copies, so it is for inspection; ``similarity_classes`` does not.
     """
     texts, schema = _sketched_texts(docs, settings), "doc_id long, other_id long, jaccard double"
     return _verified(docs, texts, _all_seats(texts, settings), settings, _pair_rows, schema)

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from reelwise.functions.core import exprs
 from reelwise.llm.batches import binary_of, offsets_of, owners_of, ranges, sliced
-from reelwise.llm.corpus import TEXT
+from reelwise.llm.corpus import TEXT, whole_row
 from reelwise.operators.ranking import number_rows
 from reelwise.sources.scratch import materialize, release
 
@@ -34,7 +33,7 @@ _SLOTS = "length long, first_rank long, last_rank long, copies long, first_seque
 
 
 class _Encoder:
-    """Encodes texts. If the tokenizer lower-cases, drops white space and marks word ends, it sees each word only once."""
+    """Encodes texts. If the tokenizer lower-cases, drops white space and marks word ends, it sees a word only once."""
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -173,7 +172,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     one. Rows of equal length are ordered by a hash of their values, so the result does not depend on partitioning. No
     rows give no rows, and a null or impossible length is a ``ValueError``.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS row", "bigint(length) AS length"))
+    pieces = materialize(pieces.drop("sequence_id", "offset").select(whole_row(), F.col("length").cast("long")))
     histogram = dict(pieces.groupBy(F.expr(f"if(length BETWEEN 1 AND {capacity}, length, 0)")).count().collect())
     if 0 in histogram:
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {capacity}")
@@ -193,7 +192,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces in order."""
-    sequences = packed.groupBy("sequence_id").agg(*exprs("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"))
+    """One row per sequence of packed pieces: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    parts = F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts")
+    sequences = packed.groupBy("sequence_id").agg(parts)
     ids = "aggregate(parts, binary(''), (so_far, part) -> concat(so_far, part.ids)) AS ids"
     return sequences.selectExpr("sequence_id", ids, "parts.doc_id AS doc_ids", "parts.offset AS offsets")

@@ -43,6 +43,7 @@ class PassageSettings(NamedTuple):
 
 
 _CODE, _CODE_BYTES = "<u2", 2
+_SEEDS = "seed long, text_no long, start int"
 _PAIR = ("text_no", "source_no")
 _MATCH_FIELDS = dict.fromkeys(_PAIR, pa.int64()) | dict.fromkeys(Match._fields, pa.int32())
 _PASSAGES = pa.schema(_MATCH_FIELDS)
@@ -61,7 +62,7 @@ def _kmer_hashes(codes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
 
 
 def _minimizers(coded: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each text's seeds. The windows of which a seed is the least start from ``back`` to ``least_back`` words before."""
+    """Each text's seeds. A seed is the least of the windows that start ``back`` to ``least_back`` words before."""
     length, window = settings.seed_words, settings.window
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +79,7 @@ def _minimizers(coded: DataFrame, settings: PassageSettings) -> DataFrame:
             columns = [hashes[places], batch["text_no"].take(rows), *offsets]
             yield pa.record_batch(columns, ["seed", "text_no", "start", "back", "least_back"])
 
-    return coded.select("text_no", "codes").mapInArrow(select, "seed long, text_no long, start int, back int, least_back int")
+    return coded.select("text_no", "codes").mapInArrow(select, f"{_SEEDS}, back int, least_back int")
 
 
 def _long_seeds(stretches: DataFrame, length: int) -> DataFrame:
@@ -88,9 +89,10 @@ def _long_seeds(stretches: DataFrame, length: int) -> DataFrame:
             counts = np.diff(bounds) - length + 1
             seeds = _kmer_hashes(codes, ranges(bounds[:-1], counts), length)
             starts = ranges(batch["start"].to_numpy(), counts).astype(np.int32)
-            yield pa.record_batch([seeds, np.repeat(batch["text_no"].to_numpy(), counts), starts], ["seed", "text_no", "start"])
+            texts = np.repeat(batch["text_no"].to_numpy(), counts)
+            yield pa.record_batch([seeds, texts, starts], ["seed", "text_no", "start"])
 
-    return stretches.mapInArrow(select, "seed long, text_no long, start int")
+    return stretches.mapInArrow(select, _SEEDS)
 
 
 def _shared(seeds: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def _shared(seeds: DataFrame) -> DataFrame:
 
 
 def _shared_stretches(shared: DataFrame, coded: DataFrame, settings: PassageSettings) -> DataFrame:
-    """(text_no, start, codes) of each longest stretch of ``min_words`` or more in which every window's seed is shared."""
+    """(text_no, start, codes) of each longest stretch of ``min_words`` or more whose seeds are all shared."""
     windows = shared.selectExpr("text_no", "start - back AS first", "start - least_back AS last")
     skipped = "last - sum(last - first + 1) OVER (PARTITION BY text_no ORDER BY first) AS skipped"
     stretches = windows.selectExpr("*", skipped).groupBy("text_no", "skipped")
@@ -121,9 +123,7 @@ def _anchors(shared: DataFrame, length: int) -> DataFrame:
 
 def _covering(anchors: DataFrame, length: int) -> DataFrame:
     """Of the anchors of one length that start in each run of so many words, the first and the last cover all others."""
-    ends = (
-        f"struct({end}_by(source_no, start), {end}_by(diagonal, start), {end}(start), {end}(end))" for end in ("min", "max")
-    )
+    ends = (f"struct({f}_by(source_no, start), {f}_by(diagonal, start), {f}(start), {f}(end))" for f in ("min", "max"))
     runs = anchors.groupBy("text_no", F.expr(f"start DIV {length}")).agg(F.array(*exprs(*ends)).alias("ends"))
     return runs.selectExpr("text_no", "inline(ends) AS (source_no, diagonal, start, end)")
 
@@ -158,7 +158,8 @@ def _aligned(chained: DataFrame, coded: DataFrame, settings: PassageSettings) ->
     # One source may have very many chains, so it is joined first, and the alignments are spread by the other text.
     for key, side in (("source_no", "source_"), ("text_no", "")):
         first = f"greatest({side}start - {settings.reach}, 0)"
-        excerpt = f"substr(codes, {_CODE_BYTES} * {first} + 1, {_CODE_BYTES} * ({side}end + {settings.reach} - {first}))"
+        count = f"({side}end + {settings.reach} - {first})"
+        excerpt = f"substr(codes, {_CODE_BYTES} * {first} + 1, {_CODE_BYTES} * {count})"
         chained = join_skewed(chained, coded.selectExpr(f"text_no AS {key}", "codes"), key).selectExpr(
             *chained.columns, f"{first} AS {side}origin", f"{excerpt} AS {side}words"
         )
@@ -221,7 +222,8 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     """
     with freeing_shuffles(docs.sparkSession):
         found = _text_passages(docs, settings)
-    whole = "struct(0 AS start, n_words AS end, 0 AS source_start, n_words AS source_end, 0 AS edits, first_id AS source_id)"
+    whole = """struct(0 AS start, n_words AS end, 0 AS source_start, n_words AS source_end, 0 AS edits,
+                      first_id AS source_id)"""
     passages = f"if(n_words IS NULL OR doc_id <=> first_id, coalesce(passages, array()), array({whole})) AS passages"
     return join_skewed(keyed(docs, F.col("text")), found, "text_key", "left").selectExpr("doc_id", "text", passages)
 
