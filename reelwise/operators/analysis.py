@@ -17,6 +17,8 @@ from reelwise.operators.joins import join_skewed, with_global
 
 # Empty positions between the values of an analyzed list, so that no phrase runs from one value into the next.
 _POSITION_GAP = 100
+# The term vector of an array of one token, which is empty if a filter has taken that token out.
+_LONE_TERM = "transform(array_compact(tokens), it -> struct(it AS term, array(0) AS positions, 1L AS field_length))"
 
 
 @dataclass(frozen=True)
@@ -126,10 +128,16 @@ def _postings(
         f"struct({literal(name)} AS field_name, {tokens[name]} AS tokens, {a.stem and not a.stop_list} AS stemmed)"
         for name, a in mapping.items()
     ]
+    vector = term_vector("tokens", "stemmed")
+    if any(analyzer.tokenizer == "keyword" for analyzer in mapping.values()):
+        # A whole value that is its own term has nothing to group or stem, so it never leaves the JVM.
+        is_lone = F.expr("size(tokens) = 1 AND NOT stemmed")
+        grouped = term_vector(F.when(~is_lone, F.col("tokens")), "stemmed")
+        vector = F.when(is_lone, F.expr(_LONE_TERM)).otherwise(grouped)
     postings = (
         rows.selectExpr(*keys, f"inline(array({', '.join(fields)}))")
         .where("size(tokens) > 0")
-        .select(*keys, "field_name", F.inline(term_vector("tokens", "stemmed")))
+        .select(*keys, "field_name", F.inline(vector))
     )
     if any(analyzer.stop_list for analyzer in mapping.values()):
         postings = _apply_stop_lists(postings, mapping, keys, stop_lists)
