@@ -5,8 +5,9 @@ is cut into tiles of bounded size. Inside a tile, signatures are compared a few
 as soon as the posterior probability that it reaches the threshold falls below a tolerance (Satuluri and Parthasarathy,
 2012). Only texts with a surviving pair are fetched, and those pairs are verified on their whole shingle sets.
 
-Candidate pairs never become rows. No bucket is capped, so counting the links inside a group of near copies takes time
-in the square of its size, spread evenly over its tiles. Dropping duplicates needs no count, and skips that work.
+Candidate pairs never become rows, and no bucket is capped. In a large group of near copies, the texts that are close to
+the group's consensus are provably all linked, so their links are counted without pairing them. Only the looser members
+are compared with the whole group, spread evenly over its tiles. Dropping duplicates needs no count, and skips that too.
 """
 
 import math
@@ -17,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,8 +123,8 @@ class _Tiles:
             yield np.repeat(np.arange(part.start, part.stop), counts[part]), ranges(starts[part], counts[part])
 
     def survivors(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs that pruning leaves. A pair belongs to the first band on which it agrees, so it comes up once."""
-        settings = self.settings
+        """The pairs of different cliques that pruning leaves. A pair comes up only in the first band it agrees on."""
+        settings, cliques = self.settings, self.members["clique"].to_numpy()
         values = numbers_of(self.members["signature"], "<u2")[0].reshape(len(self.tile), -1)
         steps = [*range(_VALUES_PER_STEP, values.shape[1], _VALUES_PER_STEP), values.shape[1]]
         needed = [fewest_matches(compared, settings.threshold, settings.tolerance) for compared in steps]
@@ -131,7 +133,8 @@ class _Tiles:
         for place in range(settings.band_values):
             band_keys = mix(band_keys ^ values[:, place :: settings.band_values])
         for first, second in self._candidates():
-            matches = np.zeros(len(first), np.int64)
+            apart = cliques[first] != cliques[second]
+            first, second, matches = first[apart], second[apart], np.zeros(np.count_nonzero(apart), np.int64)
             for done, compared, fewest in zip([0, *steps], steps, needed):
                 matches += np.count_nonzero(values[first, done:compared] == values[second, done:compared], axis=1)
                 hopeful = matches >= fewest
@@ -166,20 +169,49 @@ def _jaccard(shingles: np.ndarray, owners: np.ndarray, first: np.ndarray, second
     return shared / (sizes[first] + sizes[second] - shared)
 
 
+def close_to_consensus(texts: pa.Array, settings: JoinSettings) -> tuple[bytes, np.ndarray]:
+    """A digest of the shingles that most of the texts hold, and which texts are so close to them that all are linked.
+
+    If two texts lack m and m' of c consensus shingles and have e and e' others, their similarity is at least
+    (c - m - m') / (c + e + e'). That lies between (c - 2m) / (c + 2e) and the same for the other text, so each text
+    can be tested alone, and the proof also holds between texts of different calls with the same digest.
+    """
+    shingles, bounds = _shingles(Words(texts), settings.shingle_words)
+    values, codes = np.unique(shingles, return_inverse=True)
+    owners, codes = np.divmod(np.unique(owners_of(bounds) * len(values) + codes), len(values))
+    agreed = 2 * np.bincount(codes) > len(texts)
+    size, held = np.count_nonzero(agreed), np.bincount(owners, agreed[codes])
+    least = (size - 2 * (size - held)) / (size + 2 * (np.bincount(owners) - held))
+    return xxhash.xxh3_128_digest(values[agreed].tobytes()), least >= settings.threshold
+
+
 def _by_tile(seats: DataFrame, *columns: str) -> DataFrame:
     """One row per tile with its ``members`` in order. Tiles cost more than their bytes, so they are not coalesced."""
-    members = F.sort_array(F.collect_list(F.struct("block", "text_no", "signature", *columns))).alias("members")
+    member = F.struct("block", "text_no", "clique", "signature", *columns)
+    members = F.sort_array(F.collect_list(member)).alias("members")
     return seats.repartition(task_count(seats.sparkSession), *_TILE).groupBy(*_TILE).agg(members)
 
 
+def _with_blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The rows of texts that share their ``bucket``, with the number of ``blocks`` it is cut into for ``n_words``."""
+    load = f"greatest(count(*) / {settings.block_texts}, sum(n_words) / {settings.block_words})"
+    sizes = members.groupBy("bucket").agg(*exprs("count(*) AS texts", f"int(least(ceil({load}), count(*))) AS blocks"))
+    return join_skewed(members.drop("n_words"), sizes.where("texts > 1").drop("texts"), "bucket")
+
+
 def _bucketed(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """(text_no, band, bucket, blocks) for each bucket that a text shares, with the number of blocks it is cut into."""
     width = settings.band_values * _VALUE_BYTES
     buckets = (f"xxhash64({band}, substr(signature, {band * width + 1}, {width}))" for band in range(settings.bands))
     banded = texts.selectExpr("text_no", "n_words", f"posexplode(array({', '.join(buckets)})) AS (band, bucket)")
-    load = f"greatest(count(*) / {settings.block_texts}, sum(n_words) / {settings.block_words})"
-    sizes = banded.groupBy("bucket").agg(*exprs("count(*) AS texts", f"int(least(ceil({load}), count(*))) AS blocks"))
-    return join_skewed(banded.drop("n_words"), sizes.where("texts > 1").drop("texts"), "bucket")
+    return _with_blocks(banded, settings)
+
+
+def _stored_buckets(texts: DataFrame, settings: JoinSettings) -> tuple[DataFrame, bool]:
+    """The table of shared buckets, and whether any is cut into blocks."""
+    with freeing_shuffles(texts.sparkSession):
+        bucketed, found = materialize_measured(_bucketed(texts, settings), any_cut=F.expr("any(blocks > 1)"))
+    return bucketed, bool(found["any_cut"])
 
 
 def _seats(bucketed: DataFrame, block: str, other_blocks: str) -> DataFrame:
@@ -194,15 +226,16 @@ def _dealt_into(blocks: str) -> str:
 
 
 def _outsider_seats(bucketed: DataFrame, roots: DataFrame) -> DataFrame:
-    """The seats for all pairs of each bucket but those inside the largest component that it has members of."""
+    """The seats for all pairs of each bucket but those among its largest set of members with one root."""
     rooted = bucketed.join(roots.withColumnRenamed("node", "text_no"), "text_no", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "text_no"))
     components = rooted.groupBy("bucket", "blocks", "root").count().groupBy("bucket")
+    inner_blocks = "int(ceil(max(blocks) * max(count) / sum(count))) AS inner_blocks"
     outer_blocks = "int(ceil(max(blocks) * (sum(count) - max(count)) / sum(count))) AS outer_blocks"
-    split = components.agg(*exprs("max(struct(count, root)).root AS main", outer_blocks)).where("outer_blocks > 0")
-    block = f"if(root = main, outer_blocks + {_dealt_into('blocks')}, {_dealt_into('outer_blocks')})"
-    others = "sequence(0, outer_blocks + if(root = main, 0, blocks) - 1)"
-    return _seats(join_skewed(rooted, split, "bucket"), block, others)
+    split = components.agg(*exprs("max(struct(count, root)).root AS main", inner_blocks, outer_blocks))
+    block = f"if(root = main, outer_blocks + {_dealt_into('inner_blocks')}, {_dealt_into('outer_blocks')})"
+    others = "sequence(0, outer_blocks + if(root = main, 0, inner_blocks) - 1)"
+    return _seats(join_skewed(rooted, split.where("outer_blocks > 0"), "bucket"), block, others)
 
 
 def _hopeful(seats: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -223,10 +256,51 @@ def _hopeful(seats: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _sketched_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The table of distinct texts with their ``n_words`` and ``signature``."""
+    """The table of distinct texts with their ``n_words`` and ``signature``, each in a ``clique`` of its own."""
     sketch = text_udf(lambda: partial(_signatures, settings=settings), "n_words long, signature binary")(F.expr(TEXT))
     with freeing_shuffles(docs.sparkSession):
-        return distinct_texts(keyed(docs, sketch.alias("sketch")).select("doc_id", "text_key", "sketch.*"))
+        texts = distinct_texts(keyed(docs, sketch.alias("sketch")).select("doc_id", "text_key", "sketch.*"))
+    return texts.selectExpr("*", "text_no AS clique")
+
+
+def _with_bodies(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` to rows with a ``text_key``."""
+    return first_copies(keyed(docs, F.expr(f"{TEXT} AS text"))).drop("doc_id").join(wanted, "text_key")
+
+
+def _home_buckets(crowded: DataFrame) -> DataFrame:
+    """One ``bucket`` per text that its near copies are likely to get too.
+
+    Every text favours its largest bucket, and goes to the one that most members of that bucket favour.
+    """
+    favourites = crowded.groupBy("text_no").agg(F.expr("max(struct(blocks, bucket)).bucket AS favourite"))
+    votes = crowded.join(favourites, "text_no").groupBy("bucket", "favourite").count()
+    winners = votes.groupBy("bucket").agg(F.expr("max(struct(count, favourite)).favourite AS winner"))
+    homes = join_skewed(favourites.withColumnRenamed("favourite", "bucket"), winners, "bucket")
+    return homes.selectExpr("text_no", "winner AS bucket")
+
+
+def _cliques(docs: DataFrame, texts: DataFrame, crowded: DataFrame, settings: JoinSettings) -> DataFrame:
+    """A table of (text_no, links, hub) for sets of texts from the crowded buckets that are all linked to each other.
+
+    Each text is read once, in one block of its home bucket. Blocks of one group of near copies come to the same
+    consensus, whose digest joins their close texts into one clique.
+    """
+
+    def gather(block: pa.Table) -> pa.Table:
+        digest, close = close_to_consensus(block["text"].combine_chunks(), settings)
+        return block.select(["text_no", "copies"]).append_column("digest", pa.repeat(digest, len(block))).filter(close)
+
+    housed = _home_buckets(crowded).join(texts.select("text_no", "text_key", "copies", "n_words"), "text_no")
+    with freeing_shuffles(docs.sparkSession):
+        dealt = materialize(_with_blocks(housed, settings).selectExpr("*", f"{_dealt_into('blocks')} AS block"))
+        blocks = _with_bodies(dealt, docs).groupBy("bucket", "block")
+        close = materialize(blocks.applyInArrow(gather, "text_no long, copies long, digest binary"))
+    totals = close.groupBy("digest").agg(*exprs("sum(copies) AS documents", "min(text_no) AS hub"))
+    members = join_skewed(close, totals, "digest")
+    cliques = materialize(members.selectExpr("text_no", "documents - copies AS links", "hub"))
+    release(dealt, close)
+    return cliques
 
 
 def _verified(
@@ -243,10 +317,9 @@ def _verified(
                 yield report(tiles.members, *tiles.links())
 
     with freeing_shuffles(docs.sparkSession):
-        hopeful = _hopeful(seats.join(texts.select("text_no", "signature"), "text_no"), settings)
+        hopeful = _hopeful(seats.join(texts.select("text_no", "clique", "signature"), "text_no"), settings)
         hopeful = materialize(hopeful.join(texts.drop("n_words"), "text_no"))
-        bodies = first_copies(keyed(docs, F.expr(f"{TEXT} AS text"))).drop("doc_id")
-        tiles = _by_tile(bodies.join(hopeful, "text_key"), "doc_id", "copies", "text")
+        tiles = _by_tile(_with_bodies(hopeful, docs), "doc_id", "copies", "text")
         reports = materialize(tiles.mapInArrow(verify, schema))
     release(hopeful)
     return reports
@@ -273,14 +346,26 @@ def _link_summaries(members: pa.RecordBatch, first: np.ndarray, second: np.ndarr
     return pa.record_batch([numbers, links, numbers.take(hubs)], ["text_no", "links", "hub"]).filter(links > 0)
 
 
-def _all_seats(texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    return _seats(_bucketed(texts, settings), _dealt_into("blocks"), "sequence(0, blocks - 1)")
+def _all_seats(bucketed: DataFrame) -> DataFrame:
+    return _seats(bucketed, _dealt_into("blocks"), "sequence(0, blocks - 1)")
 
 
 def _summaries(docs: DataFrame, texts: DataFrame, seats: DataFrame, settings: JoinSettings) -> DataFrame:
     return _verified(docs, texts, seats, settings, _link_summaries, "text_no long, links long, hub long")
 
 
+def _all_summaries(docs: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Summaries that count every link once: from its clique's size if it lies within one, and else from its tile."""
+    bucketed, any_cut = _stored_buckets(texts, settings)
+    seats, crowded = _all_seats(bucketed.where("blocks = 1")), bucketed.where("blocks > 1")
+    if not any_cut:
+        return _summaries(docs, texts, seats, settings)
+    cliques = _cliques(docs, texts, crowded, settings)
+    seats = seats.union(_outsider_seats(crowded, cliques.selectExpr("text_no AS node", "hub AS root")))
+    gathered = texts.join(cliques.drop("links"), "text_no", "left").withColumn("clique", F.coalesce("hub", "clique"))
+    return _summaries(docs, gathered.drop("hub"), seats, settings).union(cliques)
+
+
 def _roots(hubs: DataFrame) -> DataFrame:
     return component_roots(hubs.where("hub != text_no").select("text_no", "hub").distinct(), "text_no", "hub")
 
@@ -288,7 +373,7 @@ def _roots(hubs: DataFrame) -> DataFrame:
 def _text_classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """(text_key, class_id, n_links) per distinct text."""
     texts = _sketched_texts(docs, settings)
-    summaries = _summaries(docs, texts, _all_seats(texts, settings), settings)
+    summaries = _all_summaries(docs, texts, settings)
     named = join_skewed(_roots(summaries), texts.selectExpr("text_no AS root", "doc_id AS root_id"), "root")
     totals = summaries.groupBy("text_no").agg(F.expr("sum(links) AS links"))
     linked = texts.join(totals, "text_no", "left").join(named.withColumnRenamed("node", "text_no"), "text_no", "left")
@@ -314,7 +399,7 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
     This lists all pairs of a group of near copies, so it is for inspection; ``similarity_classes`` does not.
     """
     texts, schema = _sketched_texts(docs, settings), "doc_id long, other_id long, jaccard double"
-    return _verified(docs, texts, _all_seats(texts, settings), settings, _pair_rows, schema)
+    return _verified(docs, texts, _all_seats(_bucketed(texts, settings)), settings, _pair_rows, schema)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -324,10 +409,9 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     already connects a large group of near copies. Only the texts outside it are then compared with the whole bucket.
     """
     texts = _sketched_texts(docs, settings)
-    with freeing_shuffles(docs.sparkSession):
-        bucketed, found = materialize_measured(_bucketed(texts, settings), any_cut=F.expr("any(blocks > 1)"))
+    bucketed, any_cut = _stored_buckets(texts, settings)
     roots = _roots(_summaries(docs, texts, _seats(bucketed, _dealt_into("blocks"), "array(block)"), settings))
-    if found["any_cut"]:
+    if any_cut:
         further = _summaries(docs, texts, _outsider_seats(bucketed.where("blocks > 1"), roots), settings)
         roots = _roots(further.select("text_no", "hub").union(roots))
     followers = texts.join(roots.withColumnRenamed("node", "text_no"), "text_no").select("text_key")

@@ -2,6 +2,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelwise.llm import jaccard_join
@@ -84,6 +85,34 @@ def test_one_row_of_each_class_stays(spark, classes):
     assert in_order(kept.collect()) == in_order(rows[row] for row in leaders)
 
 
+def test_texts_close_to_one_consensus_are_all_linked_even_across_blocks():
+    chance, base, close = random.Random(0), words("consensus", 204), {}
+    for _ in range(4):
+        spans = (base[max(chance.randrange(-60, 20), 0) :] for _ in range(60))
+        texts = [edited(" ".join(span), *chance.sample(range(204), chance.randrange(4))) for span in spans]
+        digest, chosen = jaccard_join.close_to_consensus(pa.array([*texts, "", "on and " * 9]), JoinSettings())
+        close.setdefault(digest, []).extend(map(shingles, itertools.compress(texts, chosen)))
+        assert not chosen[-2:].any()
+    (clique,) = close.values()
+    assert 100 < len(clique) < 200
+    assert all(len(a & b) / len(a | b) >= 0.8 for a, b in itertools.combinations(clique, 2))
+
+
+def test_the_links_of_many_close_copies_are_counted_without_tiling_their_buckets(spark, monkeypatch):
+    tiled, outsider_seats = [], jaccard_join._outsider_seats
+
+    def recorded(*arguments):
+        tiled.append(outsider_seats(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr(jaccard_join, "_outsider_seats", recorded)
+    rows = [(at, f"{edited(BASE, at % 150)} copy{at}") for at in range(2000)]
+    found = jaccard_join.similarity_classes(documents(spark, rows), JoinSettings(block_texts=20))
+    assert in_order(found.collect()) == in_order((at, 0, len(rows) - 1) for at, _ in rows)
+    # Tiling every bucket would seat each text about 1,600 times.
+    assert tiled[0].count() <= 2 * JoinSettings().bands * len(rows)
+
+
 @pytest.mark.parametrize("compared", [32, 96, 160])
 def test_pruning_starts_where_the_posterior_falls_below_the_tolerance(compared):
     def posterior(matches):
