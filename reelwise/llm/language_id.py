@@ -3,16 +3,19 @@
 Each language has its own probabilities of the pieces. A text's likelihood is the sum over all its segmentations into
 pieces, found by the forward algorithm, and the probabilities are learned by expectation maximization under that same
 sum. No piece spans two bytes that are not neighbours in some piece, so texts fall apart at such places into short units
-whose likelihoods multiply, and each distinct unit of a batch is scored once.
+whose likelihoods multiply, and each distinct unit of a batch is scored once. The sum is exact for long units too.
 """
 
 import base64
+import itertools
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +27,9 @@ from reelwise.sources.scratch import materialize, release
 
 UNDETERMINED = "und"
 
-# A longer run without a place to cut is cut anyway, which leaves out the few segmentations that would span the cut.
-_MAX_UNIT_BYTES = 4096
+# A long unit is divided into stretches of about this size, each time at the least bridged of so many places.
+_STRETCH_BYTES = 2048
+_PLACES_TRIED = 8
 _TEXTS_PER_TASK = 500
 _SLICE_BYTES = 4 << 20
 _SMOOTHING = 0.01
@@ -37,10 +41,11 @@ class Vocabulary:
 
     def __init__(self, pieces: Sequence[bytes]):
         self.pieces = sorted({*filter(None, pieces), *(bytes([byte]) for byte in range(256))})
+        self.longest = max(map(len, self.pieces))
         self.neighbours = np.zeros(1 << 16, bool)
         data, bounds = numbers_of(pa.array(self.pieces), "u1")
         owners, nodes, edges, size = np.arange(len(self.pieces)), np.full(len(self.pieces), _ROOT), [], _ROOT + 1
-        for depth in range(np.diff(bounds).max()):
+        for depth in range(self.longest):
             owners = owners[np.diff(bounds)[owners] > depth]
             at = bounds[owners] + depth
             self.neighbours[data[at - 1].astype(int) << 8 | data[at]] |= depth > 0
@@ -68,12 +73,22 @@ class Vocabulary:
         cuts[1:-1] = ~self.neighbours.take(joined.data[:-1].astype(np.uint16) << 8 | joined.data[1:])
         cuts[joined.offsets] = True
         bounds = np.flatnonzero(cuts)
-        if len(overlong := np.flatnonzero(np.diff(bounds) > _MAX_UNIT_BYTES)):
-            for unit in overlong:
-                cuts[bounds[unit] : bounds[unit + 1] : _MAX_UNIT_BYTES] = True
-            bounds = np.flatnonzero(cuts)
         return binary_of(joined.data, bounds).dictionary_encode(), np.searchsorted(bounds, joined.offsets)
 
+    @cached_property
+    def _numbers(self) -> dict[bytes, int]:
+        return {piece: number for number, piece in enumerate(self.pieces)}
+
+    def bridges(self, data: bytes, place: int) -> list[tuple[int, int, int]]:
+        """(start, end, number) of the pieces that span a place, and of an empty one, numbered last, for a boundary."""
+        spanning = (
+            (start, end, number)
+            for start in range(max(place - self.longest + 1, 0), place)
+            for end in range(place + 1, min(start + self.longest, len(data)) + 1)
+            if (number := self._numbers.get(data[start:end])) is not None
+        )
+        return [(place, place, len(self.pieces)), *spanning]
+
 
 class Lattice:
     """All pieces inside some units. The units are swept together, longest first, one byte position at a time.
@@ -126,6 +141,69 @@ class Lattice:
         return counts
 
 
+class BridgedLattice:
+    """Gives the results of a ``Lattice``, but sweeps a bounded number of positions however long the units are.
+
+    At any place in a long unit, a segmentation has either a boundary or exactly one piece that bridges the place. So
+    the stretches between some places' bridges are swept as units of their own, and a second, small forward pass sums
+    over the choices of bridge. Its layers hold (from node, to node, term) edges, for stretches and bridges in turn.
+    Terms number the pieces, the empty piece, the units and the stretches, in that order.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, units: pa.Array, stretch_bytes: int = _STRETCH_BYTES):
+        spacing = max(stretch_bytes, 2 * vocabulary.longest + _PLACES_TRIED)
+        is_long = pc.binary_length(units).to_numpy() > 2 * spacing
+        self._long, self._first_unit = np.flatnonzero(is_long), len(vocabulary.pieces) + 1
+        self._layers, self._finals = [], np.zeros_like(self._long)
+        stretches, nodes = {}, itertools.count(1)
+
+        def term(stretch: bytes) -> int:
+            return self._first_unit + len(units) + stretches.setdefault(stretch, len(stretches))
+
+        for number, data in enumerate(units.take(self._long).to_pylist()):
+            choices = [range(first, first + _PLACES_TRIED) for first in range(spacing, len(data) - spacing, spacing)]
+            ends = {0: 0}
+            for places in [*choices, [len(data)]]:
+                bridges = min((vocabulary.bridges(data, place) for place in places), key=len)
+                starts = dict(zip({start for start, _, _ in bridges}, nodes))
+                across = [(ends[end], starts[start], term(data[end:start])) for end in ends for start in starts]
+                ends = dict(zip({end for _, end, _ in bridges}, nodes))
+                over = [(starts[start], ends[end], piece) for start, end, piece in bridges]
+                self._layers += [np.transpose(across), np.transpose(over)]
+            self._finals[number] = ends[len(data)]
+        self._nodes = next(nodes)
+        swept = [pc.if_else(is_long, pa.scalar(b"", units.type), units), pa.array(list(stretches), units.type)]
+        self._lattice = Lattice(vocabulary, pa.concat_arrays(swept))
+
+    def _forward(self, log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log probability of each term, and that of all paths to each node."""
+        terms = np.concatenate([log_probabilities, [0.0], self._lattice.log_likelihoods(log_probabilities)])
+        forward = np.append(0.0, np.full(self._nodes - 1, -np.inf))
+        for source, target, term in self._layers:
+            np.logaddexp.at(forward, target, forward[source] + terms[term])
+        return terms, forward
+
+    def log_likelihoods(self, log_probabilities: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """For the units with the given numbers, the log of the summed probability of all their segmentations."""
+        terms, forward = self._forward(log_probabilities)
+        by_unit = terms[self._first_unit :]
+        by_unit[self._long] = forward[self._finals]
+        return by_unit[units]
+
+    def expected_counts(self, log_probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """How often each piece is used, on average over all segmentations, by units that occur ``weights`` times."""
+        terms, forward = self._forward(log_probabilities)
+        visits, counts = np.zeros(self._nodes), np.zeros(len(terms))
+        visits[self._finals] = weights[self._long]
+        counts[self._first_unit : self._first_unit + len(weights)] = weights
+        for source, target, term in reversed(self._layers):
+            uses = visits[target] * np.exp(forward[source] + terms[term] - forward[target])
+            np.add.at(visits, source, uses)
+            np.add.at(counts, term, uses)
+        as_bridges = counts[: len(log_probabilities)]
+        return as_bridges + self._lattice.expected_counts(log_probabilities, counts[self._first_unit :])
+
+
 class LanguageModel(NamedTuple):
     """One row of log probabilities of the vocabulary's pieces per language."""
 
@@ -136,8 +214,8 @@ class LanguageModel(NamedTuple):
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """One row per language and one column per text."""
         units, bounds = self.vocabulary.units(texts)
-        lattice, codes = Lattice(self.vocabulary, units.dictionary), units.indices.to_numpy()
-        by_unit = (np.append(lattice.log_likelihoods(row)[codes], 0) for row in self.log_probabilities)
+        lattice, codes = BridgedLattice(self.vocabulary, units.dictionary), units.indices.to_numpy()
+        by_unit = (np.append(lattice.log_likelihoods(row, codes), 0) for row in self.log_probabilities)
         return np.stack([np.add.reduceat(logs, bounds[:-1]) for logs in by_unit]) * (np.diff(bounds) > 0)
 
     def predict(self, texts: pa.Array, lettered: pa.Array) -> pa.Array:
@@ -155,8 +233,8 @@ def _expected_counts(sample: DataFrame, model: LanguageModel) -> np.ndarray:
             languages = batch["language"].to_numpy()
             for language in np.unique(languages):
                 units, _ = model.vocabulary.units(batch["text"].filter(languages == language))
-                lattice, weights = Lattice(model.vocabulary, units.dictionary), np.bincount(units.indices.to_numpy())
-                uses = lattice.expected_counts(model.log_probabilities[language], weights)
+                lattice = BridgedLattice(model.vocabulary, units.dictionary)
+                uses = lattice.expected_counts(model.log_probabilities[language], np.bincount(units.indices.to_numpy()))
                 used = np.flatnonzero(uses)
                 yield pa.record_batch({"cell": language * len(uses) + used, "uses": uses[used]})
 

@@ -7,7 +7,14 @@ import pyarrow as pa
 import pytest
 
 from reelwise.llm import queries
-from reelwise.llm.language_id import LanguageModel, Lattice, Vocabulary, fit_languages, identify_languages
+from reelwise.llm.language_id import (
+    BridgedLattice,
+    LanguageModel,
+    Lattice,
+    Vocabulary,
+    fit_languages,
+    identify_languages,
+)
 from tests.llm.sample import ODD_ROWS, documents, prose, stored_values
 
 VOCABULARY = Vocabulary([b"ab", b"ba", b"aba", b"bb", b" a", b" ab", "é".encode(), b"ka", b"lo", b"zz"])
@@ -38,6 +45,18 @@ def test_likelihoods_and_expected_counts_equal_listing_all_segmentations():
     assert lattice.expected_counts(model.log_probabilities[0], np.arange(len(TEXTS))) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 25, 100])
+def test_dividing_long_units_loses_no_segmentation(stretch_bytes):
+    chance = random.Random(stretch_bytes)
+    mixed = [bytes(chance.choices(b"ab", k=size)) for size in (28, 29, 51, 201, 700)]
+    units = pa.array([b"ab", *mixed, b"", b"z" * 500, b"aba" * 90, b"q" * 300])
+    logs = np.log(np.random.default_rng(1).dirichlet(np.ones(len(VOCABULARY.pieces))))
+    whole, divided = Lattice(VOCABULARY, units), BridgedLattice(VOCABULARY, units, stretch_bytes)
+    numbers = np.arange(len(units))
+    assert divided.log_likelihoods(logs, numbers) == pytest.approx(whole.log_likelihoods(logs), rel=1e-12)
+    assert divided.expected_counts(logs, numbers + 1) == pytest.approx(whole.expected_counts(logs, numbers + 1))
+
+
 def test_odd_rows_ties_and_the_end_of_a_long_text(spark):
     buzz = " ".join("".join(random.Random(seed).choices("zzzyx", k=6)) for seed in range(2000))
     rows = [(prose(1, 2000), "ka"), (buzz, "zy"), (buzz, "zz"), (prose(2, 50), None), (None, "no"), ("", "no")]
