@@ -66,6 +66,7 @@ _VALUE_BYTES = 2
 _PAIRS_AT_ONCE = 50_000
 _MEMBERS_AT_ONCE = 20_000
 _BIT_WORDS_AT_ONCE = 2_000_000
+_SEATS_PER_SALT = 1024
 _TILE = ("bucket", "band", "low", "high")
 
 
@@ -238,6 +239,17 @@ def _outsider_seats(bucketed: DataFrame, roots: DataFrame) -> DataFrame:
     return _seats(join_skewed(rooted, split.where("outer_blocks > 0"), "bucket"), block, others)
 
 
+def _seated(seats: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Give each seat the columns that ``fetch`` adds to rows with a ``text_no``, without making one text a hot key.
+
+    A text may sit beside every block of a huge bucket. Those seats are salted, and the text is fetched once per salt.
+    Its seats among its own blocks are one per band at most, so they share a salt.
+    """
+    salt = f"if(low = high, 0, xxhash64(bucket, (low + high) DIV {_SEATS_PER_SALT})) AS salt"
+    salted, key = seats.selectExpr("*", salt), ["text_no", "salt"]
+    return salted.join(fetch(salted.select(*key).distinct()), key)
+
+
 def _hopeful(seats: DataFrame, settings: JoinSettings) -> DataFrame:
     """Of the seats, which have their text's signature, those with a pair in the tile that survives pruning."""
 
@@ -317,10 +329,10 @@ def _verified(
                 yield report(tiles.members, *tiles.links())
 
     with freeing_shuffles(docs.sparkSession):
-        hopeful = _hopeful(seats.join(texts.select("text_no", "clique", "signature"), "text_no"), settings)
-        hopeful = materialize(hopeful.join(texts.drop("n_words"), "text_no"))
-        tiles = _by_tile(_with_bodies(hopeful, docs), "doc_id", "copies", "text")
-        reports = materialize(tiles.mapInArrow(verify, schema))
+        sketched = _seated(seats, lambda wanted: wanted.join(texts.select("text_no", "clique", "signature"), "text_no"))
+        hopeful = materialize(_hopeful(sketched, settings))
+        whole = _seated(hopeful, lambda wanted: _with_bodies(wanted.join(texts.drop("n_words"), "text_no"), docs))
+        reports = materialize(_by_tile(whole, "doc_id", "copies", "text").mapInArrow(verify, schema))
     release(hopeful)
     return reports
 
