@@ -1,8 +1,8 @@
 """From raw documents to the manifest of packed training sequences, in five stages.
 
 Each stage takes all that the one before kept. All but the last return the columns that they were given, whatever their
-names. Null and empty texts go in the first stage, and repeated rows but one in the second; any stage run alone treats
-them as its operator says. Texts are never shortened, and an empty table stays empty.
+names. Only ``doc_id`` and ``text`` are read, so nulls in other columns are passed on. Texts of any length are read
+whole, and an empty table stays empty. Each stage can also be run alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +19,43 @@ from reelwise.sources.scratch import materialize, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject.
+
+    Null and empty texts go. Each row is judged by its text alone, so repeated rows and null ids may stay.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    Null, empty and blank texts form one group. A null id comes last, and of rows that tie or repeat, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words in a row, or all of a shorter item, of the folder's benchmark."""
+    """Drop the documents that quote ten words in a row, or all of a shorter item, of the folder's benchmark.
+
+    Null and empty texts quote nothing, so they stay. Rows with one text stay or go together, whatever their ids.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the secrets in each text. If there is an ``n_chars`` column, it gets the new length."""
+    """Mask the secrets in each text. If there is an ``n_chars`` column, it gets the new length.
+
+    Every row stays, also a repeated one. A null text stays null and has a null length.
+    """
     masked = mask_secrets(docs, fit_tagger(planted_examples(docs)))
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence of 2,048 tokens."""
+    """Tokenize the documents and give each piece its place in a sequence of 2,048 tokens.
+
+    A null or empty text is one piece that holds the end token. Repeated rows and null ids are packed like any others.
+    """
     return packing_manifest(docs)
 
 

@@ -1,8 +1,10 @@
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -42,6 +44,30 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert in_order(manifest.select("doc_id", "start", "ids_crc32").collect()) == in_order(expected)
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept_ids"),
+    [
+        ("quality_rules", [None, 904, 904, 905, 905, 906]),
+        ("ngram_jaccard_join", [901, None, 904, 905, 905, 906, 907, 908, -909]),
+        ("benchmark_decontamination", [doc_id for doc_id, _ in ODD_ROWS]),
+        ("secret_scans", [doc_id for doc_id, _ in ODD_ROWS]),
+    ],
+)
+def test_a_stage_run_alone_takes_odd_rows_and_clashing_columns(spark, tmp_path, stage, kept_ids):
+    folder = folder_of(spark, tmp_path, ODD_ROWS)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, folder)
+    rows = kept.collect()
+    assert kept.dtypes == docs.dtypes and set(rows) <= set(docs.collect())
+    assert Counter(row.doc_id for row in rows) == Counter(kept_ids)
+
+
+def test_packing_run_alone_gives_a_text_without_words_its_end_token(spark, tmp_path):
+    pieces = corpus_pipeline.pack(spark, documents(spark, ODD_ROWS), str(tmp_path)).collect()
+    assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == Counter(doc_id for doc_id, _ in ODD_ROWS)
+    assert [piece.length for piece in pieces if piece.doc_id in (901, 902, 903)] == [1, 1, 1]
+
+
 def test_masking_keeps_the_columns_and_corrects_the_length(spark, tmp_path):
     folder = folder_of(spark, tmp_path, [(5, WITH_SECRET), (6, None)])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
