@@ -239,12 +239,14 @@ def _outsider_seats(bucketed: DataFrame, roots: DataFrame) -> DataFrame:
     return _seats(join_skewed(rooted, split.where("outer_blocks > 0"), "bucket"), block, others)
 
 
-def _seated(seats: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _seated(seats: DataFrame, across: bool, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Give each seat the columns that ``fetch`` adds to rows with a ``text_no``, without making one text a hot key.
 
-    A text may sit beside every block of a huge bucket. Those seats are salted, and the text is fetched once per salt.
-    Its seats among its own blocks are one per band at most, so they share a salt.
+    Within its own blocks a text has at most one seat per band. Where tiles go ``across`` blocks, it may sit beside
+    every block of a huge bucket. Those seats are salted, and the text is fetched once per salt.
     """
+    if not across:
+        return fetch(seats)
     salt = f"if(low = high, 0, xxhash64(bucket, (low + high) DIV {_SEATS_PER_SALT})) AS salt"
     salted, key = seats.selectExpr("*", salt), ["text_no", "salt"]
     return salted.join(fetch(salted.select(*key).distinct()), key)
@@ -315,10 +317,17 @@ def _cliques(docs: DataFrame, texts: DataFrame, crowded: DataFrame, settings: Jo
     return cliques
 
 
+class _Report(NamedTuple):
+    """The rows to make of the (members, first, second, similarity) of some tiles' links."""
+
+    rows: Callable[..., pa.RecordBatch]
+    schema: str
+
+
 def _verified(
-    docs: DataFrame, texts: DataFrame, seats: DataFrame, settings: JoinSettings, report: Callable, schema: str
+    docs: DataFrame, texts: DataFrame, seats: DataFrame, settings: JoinSettings, report: _Report, across: bool
 ) -> DataFrame:
-    """A table of what ``report(members, first, second, similarity)`` makes of the links in the seats' tiles."""
+    """The table that reports the links in the seats' tiles. ``across`` tells whether a tile may have two blocks."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -326,13 +335,12 @@ def _verified(
             lengths = pc.binary_length(batch["members"].flatten().field("text")).to_numpy()
             for part in runs(np.diff(offsets_of(lengths)[offsets_of(sizes)]) + sizes**2, SLICE_BYTES):
                 tiles = _Tiles(batch[part], settings)
-                yield report(tiles.members, *tiles.links())
+                yield report.rows(tiles.members, *tiles.links())
 
     with freeing_shuffles(docs.sparkSession):
-        sketched = _seated(seats, lambda wanted: wanted.join(texts.select("text_no", "clique", "signature"), "text_no"))
-        hopeful = materialize(_hopeful(sketched, settings))
-        whole = _seated(hopeful, lambda wanted: _with_bodies(wanted.join(texts.drop("n_words"), "text_no"), docs))
-        reports = materialize(_by_tile(whole, "doc_id", "copies", "text").mapInArrow(verify, schema))
+        hopeful = materialize(_hopeful(_seated(seats, across, lambda wanted: wanted.join(texts, "text_no")), settings))
+        whole = _seated(hopeful, across, lambda wanted: _with_bodies(wanted.join(texts, "text_no"), docs))
+        reports = materialize(_by_tile(whole, "doc_id", "copies", "text").mapInArrow(verify, report.schema))
     release(hopeful)
     return reports
 
@@ -358,12 +366,12 @@ def _link_summaries(members: pa.RecordBatch, first: np.ndarray, second: np.ndarr
     return pa.record_batch([numbers, links, numbers.take(hubs)], ["text_no", "links", "hub"]).filter(links > 0)
 
 
-def _all_seats(bucketed: DataFrame) -> DataFrame:
-    return _seats(bucketed, _dealt_into("blocks"), "sequence(0, blocks - 1)")
+_PAIRS = _Report(_pair_rows, "doc_id long, other_id long, jaccard double")
+_SUMMARIES = _Report(_link_summaries, "text_no long, links long, hub long")
 
 
-def _summaries(docs: DataFrame, texts: DataFrame, seats: DataFrame, settings: JoinSettings) -> DataFrame:
-    return _verified(docs, texts, seats, settings, _link_summaries, "text_no long, links long, hub long")
+def _all_seats(bucketed: DataFrame) -> DataFrame:
+    return _seats(bucketed, _dealt_into("blocks"), "sequence(0, blocks - 1)")
 
 
 def _all_summaries(docs: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -371,11 +379,11 @@ def _all_summaries(docs: DataFrame, texts: DataFrame, settings: JoinSettings) ->
     bucketed, any_cut = _stored_buckets(texts, settings)
     seats, crowded = _all_seats(bucketed.where("blocks = 1")), bucketed.where("blocks > 1")
     if not any_cut:
-        return _summaries(docs, texts, seats, settings)
+        return _verified(docs, texts, seats, settings, _SUMMARIES, across=False)
     cliques = _cliques(docs, texts, crowded, settings)
     seats = seats.union(_outsider_seats(crowded, cliques.selectExpr("text_no AS node", "hub AS root")))
     gathered = texts.join(cliques.drop("links"), "text_no", "left").withColumn("clique", F.coalesce("hub", "clique"))
-    return _summaries(docs, gathered.drop("hub"), seats, settings).union(cliques)
+    return _verified(docs, gathered.drop("hub"), seats, settings, _SUMMARIES, across=True).union(cliques)
 
 
 def _roots(hubs: DataFrame) -> DataFrame:
@@ -410,8 +418,8 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
 
     This lists all pairs of a group of near copies, so it is for inspection; ``similarity_classes`` does not.
     """
-    texts, schema = _sketched_texts(docs, settings), "doc_id long, other_id long, jaccard double"
-    return _verified(docs, texts, _all_seats(_bucketed(texts, settings)), settings, _pair_rows, schema)
+    texts = _sketched_texts(docs, settings)
+    return _verified(docs, texts, _all_seats(_bucketed(texts, settings)), settings, _PAIRS, across=True)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -422,9 +430,11 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     """
     texts = _sketched_texts(docs, settings)
     bucketed, any_cut = _stored_buckets(texts, settings)
-    roots = _roots(_summaries(docs, texts, _seats(bucketed, _dealt_into("blocks"), "array(block)"), settings))
+    seats = _seats(bucketed, _dealt_into("blocks"), "array(block)")
+    roots = _roots(_verified(docs, texts, seats, settings, _SUMMARIES, across=False))
     if any_cut:
-        further = _summaries(docs, texts, _outsider_seats(bucketed.where("blocks > 1"), roots), settings)
+        seats = _outsider_seats(bucketed.where("blocks > 1"), roots)
+        further = _verified(docs, texts, seats, settings, _SUMMARIES, across=True)
         roots = _roots(further.select("text_no", "hub").union(roots))
     followers = texts.join(roots.withColumnRenamed("node", "text_no"), "text_no").select("text_key")
     return first_copies(keyed(docs, whole_row())).join(followers, "text_key", "left_anti").select("row.*")

@@ -131,7 +131,7 @@ def test_no_rows_give_no_rows(spark):
 def test_a_text_beside_every_block_of_huge_buckets_is_no_hot_key(spark):
     places = [(text, band, 100 * text + band, blocks) for text, blocks in ((1, 1), (2, 10_000)) for band in range(4)]
     seats = jaccard_join._all_seats(spark.createDataFrame(places, "text_no long, band int, bucket long, blocks int"))
-    seated = jaccard_join._seated(seats, lambda wanted: wanted.selectExpr("*", "-text_no AS fetched"))
+    seated = jaccard_join._seated(seats, True, lambda wanted: wanted.selectExpr("*", "-text_no AS fetched"))
     keys = seated.groupBy("fetched", "salt").count().collect()
     assert [key["count"] for key in keys if key.fetched == -1] == [4]
     sizes = [key["count"] for key in keys if key.fetched == -2]
