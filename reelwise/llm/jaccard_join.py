@@ -394,7 +394,10 @@ def _text_classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """(text_key, class_id, n_links) per distinct text."""
     texts = _sketched_texts(docs, settings)
     summaries = _all_summaries(docs, texts, settings)
-    named = join_skewed(_roots(summaries), texts.selectExpr("text_no AS root", "doc_id AS root_id"), "root")
+    roots = _roots(summaries)
+    # Each class looks its id up once, so the members of a large one meet a lookup of classes and not of all texts.
+    root_ids = roots.select("root").distinct().join(texts.selectExpr("text_no AS root", "doc_id AS root_id"), "root")
+    named = join_skewed(roots, materialize(root_ids), "root")
     totals = summaries.groupBy("text_no").agg(F.expr("sum(links) AS links"))
     linked = texts.join(totals, "text_no", "left").join(named.withColumnRenamed("node", "text_no"), "text_no", "left")
     return linked.selectExpr(
