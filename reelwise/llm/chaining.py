@@ -2,11 +2,9 @@
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
-# An extension is given up after so many edits that have gained nothing.
-_PATIENCE = 3
-
 
 class Match(NamedTuple):
     """The words ``start:end`` of a text are those at ``source_start:source_end`` of another, but for some edits."""
@@ -106,36 +104,52 @@ def edit_distance(words: Sequence[int], source: Sequence[int], max_edits: int) -
     return next((edits for edits, at, source_at in reached if at == len(words) and source_at == len(source)), None)
 
 
-def align(
-    words: Sequence[int], source: Sequence[int], chain: Sequence[Match], words_per_edit: int, max_edits: int, reach: int
-) -> Iterator[Match]:
-    """The passages along a chain, each with at most one edit in ``words_per_edit`` words.
+def _stops(words: Sequence[int], source: Sequence[int], patience: int) -> Iterator[tuple[int, int, int]]:
+    """(edits, words, source words) wherever an extension has gained more matches than edits since its last stop."""
+    best, spent = 0, 0
+    for edits, at, source_at in _furthest(words, source, size := min(len(words), len(source))):
+        if edits > spent + patience or size - 2 * edits <= best:
+            return
+        if (score := min(at, source_at) - 2 * edits) > best:
+            best, spent = score, edits
+            yield edits, at, source_at
 
-    The gap between two anchors is aligned if it takes at most ``max_edits``; otherwise a passage ends there. Each end
-    is then extended by up to ``reach`` words, as far as the matches pay for the edits.
-    """
-
-    def extension(ahead: Sequence[int], source_ahead: Sequence[int]) -> tuple[int, int, int]:
-        best, best_score = (0, 0, 0), 0
-        for edits, at, source_at in _furthest(ahead, source_ahead, max_edits):
-            if edits > best[0] + _PATIENCE:
-                break
-            if (score := min(at, source_at) - words_per_edit * edits) > best_score:
-                best, best_score = (edits, at, source_at), score
-        return best
 
-    passages = [chain[0]]
+def _bridged(words: Sequence[int], source: Sequence[int], chain: Sequence[Match], max_edits: int) -> list[list[Match]]:
+    """Split a chain at gaps of over ``max_edits``, and give each anchor the edits since the start of its part."""
+    parts = [[chain[0]]]
     for anchor in chain[1:]:
-        last = passages[-1]
-        allowed = min(max_edits, (anchor.end - last.start) // words_per_edit - last.edits)
-        edits = edit_distance(words[last.end : anchor.start], source[last.source_end : anchor.source_start], allowed)
+        last = parts[-1][-1]
+        edits = edit_distance(words[last.end : anchor.start], source[last.source_end : anchor.source_start], max_edits)
         if edits is None:
-            passages.append(anchor)
+            parts.append([anchor])
         else:
-            passages[-1] = Match(last.start, anchor.end, last.source_start, anchor.source_end, last.edits + edits)
-    for start, end, source_start, source_end, edits in passages:
+            parts[-1].append(anchor._replace(edits=last.edits + edits))
+    return parts
+
+
+def align(
+    words: Sequence[int], source: Sequence[int], chain: Sequence[Match], words_per_edit: int, max_edits: int, reach: int
+) -> Iterator[Match]:
+    """The longest matches along a chain that have at most one edit in ``words_per_edit`` words.
+
+    The gap between two anchors is aligned if it takes at most ``max_edits``; otherwise the chain is split there. Each
+    end is extended by up to ``reach`` words, as far as matches outnumber edits. The share of edits is judged on a whole
+    match, so they may crowd in a part of it.
+    """
+    for part in _bridged(words, source, chain, max_edits):
+        (start, _, source_start, _, _), (_, end, _, source_end, inner) = part[0], part[-1]
         behind = words[max(start - reach, 0) : start][::-1], source[max(source_start - reach, 0) : source_start][::-1]
-        edits_before, before, source_before = extension(*behind)
-        edits_after, after, source_after = extension(words[end : end + reach], source[source_end : source_end + reach])
-        edits += edits_before + edits_after
-        yield Match(start - before, end + after, source_start - source_before, source_end + source_after, edits)
+        ahead = words[end : end + reach], source[source_end : source_end + reach]
+        starts = [(start - at, source_start - other, -edits) for edits, at, other in _stops(*behind, max_edits)][::-1]
+        starts += [(anchor.start, anchor.source_start, anchor.edits) for anchor in part]
+        ends = [(end + at, source_end + other, inner + edits) for edits, at, other in _stops(*ahead, max_edits)][::-1]
+        ends += [(anchor.end, anchor.source_end, anchor.edits) for anchor in reversed(part)]
+        # Ends are listed from the furthest, so the first with enough words to spare for its edits is the best.
+        spare = list(accumulate((last - words_per_edit * edits for last, _, edits in ends), max))
+        reached = len(ends)
+        for first, source_first, before in starts:
+            at = bisect_left(spare, first - words_per_edit * before)
+            if at < reached and ends[at][0] > first:
+                reached, (last, source_last, edits) = at, ends[at]
+                yield Match(first, last, source_first, source_last, edits - before)

@@ -1,54 +1,88 @@
 """Finding and removing passages that repeat an earlier document, exactly or with a few edits.
 
-1. Each distinct text is reduced to a 16-bit code per word, and its minimizers among short k-mers are the seeds.
+1. Each distinct text is reduced to a 16-bit code per word. All its k-mers are seeds, and they are so short that every
+   passage shares several with its source, wherever its edits lie.
 2. A seed is joined to the first text that holds it, never to all of them, so a passage in n texts costs n matches.
-3. Where all seeds of a stretch are shared, each run of ``min_words`` words there is a further, long seed. Any exact
-   repeat of that length lies in such a stretch, so it is matched even if its short seeds first occur elsewhere.
-4. The matches of two texts are chained, and each chain is aligned on just the words around it.
+3. The matches of two texts are chained, and each chain, even of one seed, is aligned on just the words around it.
+4. The parts of a passage may first occur in different texts. So around matches that lie in no passage yet, steps 2 and
+   3 are repeated with long seeds: each run of ``min_words`` words.
 """
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelwise.functions.core import exprs
-from reelwise.llm.batches import Words, binary_of, mix, numbers_of, ranges, sliced, span_hashes, struct_of, text_udf
+from reelwise.llm.batches import (
+    Words,
+    binary_of,
+    mix,
+    numbers_of,
+    offsets_of,
+    owners_of,
+    ranges,
+    runs,
+    sliced,
+    span_hashes,
+    struct_of,
+    text_udf,
+)
 from reelwise.llm.chaining import Match, align, chains
 from reelwise.llm.corpus import TEXT, distinct_texts, first_copies, freeing_shuffles, keyed
 from reelwise.operators.joins import join_skewed
-from reelwise.sources.scratch import materialize, release
+from reelwise.session import task_count
+from reelwise.sources.scratch import materialize, materialize_measured, release
 
 
 class PassageSettings(NamedTuple):
     """A passage has ``min_words`` words or more, and at most one edit in ``words_per_edit`` words.
 
-    A seed is the least of ``window`` neighbouring k-mers of ``seed_words`` words. A chain pays ``gap_cost`` for each
-    word that it skips. An alignment crosses ``max_edits`` edits between two seeds, and goes ``reach`` words past one.
+    A chain pays ``gap_cost`` for each word that it skips, and an alignment goes ``reach`` words past its ends.
     """
 
     min_words: int = 50
     words_per_edit: int = 5
-    seed_words: int = 8
-    window: int = 20
     gap_cost: float = 0.05
-    max_edits: int = 6
     reach: int = 100
 
+    @property
+    def max_edits(self) -> int:
+        """The edits that the least passage may have. An alignment crosses so many in a row."""
+        return self.min_words // self.words_per_edit
+
+    @property
+    def seed_words(self) -> int:
+        """The longest run of unedited words that every passage has."""
+        return max(length for length in range(1, self.min_words + 1) if self.intact(length) > 0)
+
+    def intact(self, length: int) -> int:
+        """The fewest k-mers of a length that a passage shares with its source, as an edit spoils at most k of them."""
+        if length > self.words_per_edit:
+            return 0
+        sizes = self.min_words, (self.max_edits + 1) * self.words_per_edit
+        return min(size - length + 1 - length * (size // self.words_per_edit) for size in sizes)
+
 
 _CODE, _CODE_BYTES = "<u2", 2
 _SEEDS = "seed long, text_no long, start int"
+_SEED_TYPES = {"seed": "<i8", "text_no": "<i8", "start": "<i4"}
 _PAIR = ("text_no", "source_no")
+_FIRST_PLACE = ("source_no", "source_start")
 _MATCH_FIELDS = dict.fromkeys(_PAIR, pa.int64()) | dict.fromkeys(Match._fields, pa.int32())
 _PASSAGES = pa.schema(_MATCH_FIELDS)
 _CHAINS = pa.schema(_MATCH_FIELDS | {"anchors": pa.list_(pa.list_(pa.int32()))})
 _ROWS_AT_ONCE = 500
+# Seeds take more room than their texts, so they are matched in so many shares, one after another.
+_SHARES = 3
+_SEEDS_AT_ONCE = 500_000
 _WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
 
 
@@ -61,78 +95,118 @@ def _kmer_hashes(codes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
     return span_hashes(mix(codes + np.uint64(1)), starts, starts + length).view(np.int64)
 
 
-def _minimizers(coded: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each text's seeds. A seed is the least of the windows that start ``back`` to ``least_back`` words before."""
-    length, window = settings.seed_words, settings.window
+def _seed_blocks(coded: DataFrame, length: int, share: int, buckets: int) -> DataFrame:
+    """One share of all seeds, packed into blocks by ``bucket``.
 
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "codes"):
+    Two copies of a seed show that it repeats. Further ones in a slice are dealt evenly into negative buckets, so that a
+    common seed does not swell its own.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "codes", _CODE_BYTES * _SHARES * _SEEDS_AT_ONCE):
             codes, bounds = numbers_of(batch["codes"], _CODE)
-            windows = ranges(bounds[:-1], np.diff(bounds) - length - window + 2)
-            hashes = _kmer_hashes(codes, np.arange(len(codes) - length + 1), length)
-            # The low bits choose, so that the chosen hashes stay evenly spread.
-            least = windows + sliding_window_view(hashes.astype(np.int16), window).argmin(axis=1)[windows]
-            firsts = np.flatnonzero(np.diff(least, prepend=-1))
-            places, lasts = least[firsts], np.append(firsts[1:], len(least)) - 1
-            rows = np.searchsorted(bounds, places, "right") - 1
-            offsets = ((places - origin).astype(np.int32) for origin in (bounds[rows], windows[firsts], windows[lasts]))
-            columns = [hashes[places], batch["text_no"].take(rows), *offsets]
-            yield pa.record_batch(columns, ["seed", "text_no", "start", "back", "least_back"])
+            places = ranges(bounds[:-1], np.diff(bounds) - length + 1)
+            seeds = _kmer_hashes(codes, places, length)
+            chosen = np.flatnonzero(seeds % _SHARES == share)
+            chosen = chosen[np.argsort(seeds[chosen])]
+            dealt = seeds[chosen] // _SHARES % buckets
+            further = 2 + np.flatnonzero(seeds[chosen[2:]] == seeds[chosen[:-2]])
+            dealt[further] = -1 - further % buckets
+            # In the order of the texts, a block's places compress well.
+            dealt, chosen = np.divmod(np.sort(dealt * len(seeds) + chosen), len(seeds))
+            names, sizes = np.unique(dealt, return_counts=True)
+            rows = owners_of(bounds)[places[chosen]]
+            columns = seeds[chosen], batch["text_no"].to_numpy()[rows], (places[chosen] - bounds[rows]).astype(np.int32)
+            blocks = (binary_of(column, offsets_of(sizes)) for column in columns)
+            yield pa.record_batch([names, *blocks], ["bucket", *_SEED_TYPES])
 
-    return coded.select("text_no", "codes").mapInArrow(select, f"{_SEEDS}, back int, least_back int")
+    return coded.select("text_no", "codes").mapInArrow(pack, "bucket long, seed binary, text_no binary, start binary")
 
 
-def _long_seeds(stretches: DataFrame, length: int) -> DataFrame:
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "codes"):
-            codes, bounds = numbers_of(batch["codes"], _CODE)
-            counts = np.diff(bounds) - length + 1
-            seeds = _kmer_hashes(codes, ranges(bounds[:-1], counts), length)
-            starts = ranges(batch["start"].to_numpy(), counts).astype(np.int32)
-            texts = np.repeat(batch["text_no"].to_numpy(), counts)
-            yield pa.record_batch([seeds, texts, starts], ["seed", "text_no", "start"])
+def _repeated_seeds(blocks: DataFrame) -> DataFrame:
+    """The seeds that occur more than once, as rows. Most occur once, and never cost a row."""
+
+    def unpack(bucket: pa.Table) -> pa.Table:
+        seeds = pa.table({name: numbers_of(bucket[name], dtype)[0] for name, dtype in _SEED_TYPES.items()})
+        if bucket["bucket"][0].as_py() < 0:
+            return seeds
+        _, which, counts = np.unique(seeds["seed"].to_numpy(), return_inverse=True, return_counts=True)
+        return seeds.filter(counts[which] > 1)
 
-    return stretches.mapInArrow(select, _SEEDS)
+    return blocks.groupBy("bucket").applyInArrow(unpack, _SEEDS)
 
 
 def _shared(seeds: DataFrame) -> DataFrame:
-    """The seeds that several texts hold, each with its place in the first of them."""
+    """A table of the seeds that several texts hold, each with its first place in the first of them."""
+    seeds = materialize(seeds)
     holders = seeds.groupBy("seed").agg(
-        *exprs("min(text_no) AS source_no", "min_by(start, text_no) AS source_start", "max(text_no) AS last_no")
+        *exprs("min(struct(text_no AS source_no, start AS source_start)) AS first", "max(text_no) AS last_no")
     )
-    return join_skewed(seeds, holders.where("last_no > source_no").drop("last_no"), "seed").drop("seed")
-
-
-def _shared_stretches(shared: DataFrame, coded: DataFrame, settings: PassageSettings) -> DataFrame:
-    """(text_no, start, codes) of each longest stretch of ``min_words`` or more whose seeds are all shared."""
-    windows = shared.selectExpr("text_no", "start - back AS first", "start - least_back AS last")
-    skipped = "last - sum(last - first + 1) OVER (PARTITION BY text_no ORDER BY first) AS skipped"
-    stretches = windows.selectExpr("*", skipped).groupBy("text_no", "skipped")
-    size = f"max(last) - min(first) + {settings.seed_words + settings.window - 1} AS size"
-    long_enough = stretches.agg(*exprs("min(first) AS start", size)).where(f"size >= {settings.min_words}")
-    codes = f"substr(codes, {_CODE_BYTES} * start + 1, {_CODE_BYTES} * size) AS codes"
-    return long_enough.join(coded, "text_no").selectExpr("text_no", "start", codes)
+    firsts = holders.where("last_no > first.source_no").select("seed", "first.*")
+    shared = materialize(join_skewed(seeds, firsts, "seed").drop("seed"))
+    release(seeds)
+    return shared
 
 
 def _anchors(shared: DataFrame, length: int) -> DataFrame:
-    """The exact matches with earlier texts that seeds of one length show."""
-    return shared.where("text_no > source_no").selectExpr(
-        *_PAIR, "source_start - start AS diagonal", "start", f"start + {length} AS end"
+    """The exact matches with earlier texts that the seeds show. Seeds that follow each other in both are one match."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            steps = np.diff([column.to_numpy() for column in batch.columns]).T
+            breaks = np.flatnonzero((steps != (0, 0, 0, 1)).any(axis=1))
+            ends = batch["start"].to_numpy()[np.append(breaks, -1)] + length
+            yield batch.take(np.append(0, breaks + 1)).append_column("end", pa.array(ends))
+
+    later = shared.where("text_no > source_no").selectExpr(*_PAIR, "source_start - start AS diagonal", "start")
+    in_order = later.repartition("text_no").sortWithinPartitions(F.xxhash64(*_PAIR, "diagonal"), "start")
+    return in_order.mapInArrow(merge, "text_no long, source_no long, diagonal int, start int, end int")
+
+
+def _unsettled(anchors: DataFrame, passages: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The matched seeds in, or within ``min_words`` of, an anchor that lies in none of the passages."""
+    spans = anchors.unionByName(passages.selectExpr("text_no", "start", "end AS covered"), allowMissingColumns=True)
+    by_start = "PARTITION BY text_no ORDER BY start"
+    judged = spans.selectExpr("*", f"end > coalesce(max(covered) OVER ({by_start}), 0) AS loose").where("end > 0")
+    near = judged.selectExpr(
+        "*",
+        f"max(if(loose, end, NULL)) OVER ({by_start}) + {settings.min_words} AS up_to",
+        f"min(if(loose, start, NULL)) OVER ({by_start} DESC) - {settings.min_words} AS from_on",
+    ).where("start <= up_to OR end >= from_on")
+    seeds = near.selectExpr("*", f"explode(sequence(start, end - {settings.seed_words})) AS place")
+    return seeds.where("place <= up_to OR place >= from_on").selectExpr(
+        *_PAIR, "place AS start", "place + diagonal AS source_start"
     )
 
 
-def _covering(anchors: DataFrame, length: int) -> DataFrame:
-    """Of the anchors of one length that start in each run of so many words, the first and the last cover all others."""
-    ends = (f"struct({f}_by(source_no, start), {f}_by(diagonal, start), {f}(start), {f}(end))" for f in ("min", "max"))
-    runs = anchors.groupBy("text_no", F.expr(f"start DIV {length}")).agg(F.array(*exprs(*ends)).alias("ends"))
-    return runs.selectExpr("text_no", "inline(ends) AS (source_no, diagonal, start, end)")
+def _long_seeds(shared: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The long seeds that some shared seeds form, each at the start of its first. A seed's first place names it."""
+    in_run = settings.min_words - settings.seed_words + 1
 
+    def combine(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        texts = np.repeat(batch["text_no"].to_numpy(), batch["seeds"].value_lengths().to_numpy())
+        starts, sources, source_starts = (field.to_numpy() for field in batch["seeds"].flatten().flatten())
+        names = mix(mix(sources.astype(np.uint64) + np.uint64(1)) + source_starts.astype(np.uint64))
+        left = np.arange(len(starts) - in_run + 1)
+        right = left + in_run - 1
+        left = left[(texts[left] == texts[right]) & (starts[right] - starts[left] < in_run)]
+        seeds = span_hashes(names, left, left + in_run)
+        yield pa.record_batch([seeds.view(np.int64), texts[left], starts[left]], list(_SEED_TYPES))
 
-def _chained(anchors: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The chains that span half the least passage or more: each as a match, with its ``anchors``."""
-    shortest = settings.min_words // 2
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in runs(batch["seeds"].value_lengths().to_numpy(), _SEEDS_AT_ONCE):
+                yield from combine(batch[part])
+
+    listed = F.sort_array(F.collect_list(F.struct("start", *_FIRST_PLACE))).alias("seeds")
+    return shared.repartition("text_no").groupBy("text_no").agg(listed).mapInArrow(select, _SEEDS)
+
+
+def _chained(anchors: DataFrame, settings: PassageSettings, min_seeds: int = 1) -> DataFrame:
+    """All chains of the texts that match in ``min_seeds`` seeds or more: each as a match, with its ``anchors``."""
     listed = "collect_list(array(start, end, start + diagonal, end + diagonal)) AS anchors"
-    pairs = anchors.groupBy(*_PAIR).agg(*exprs(listed, "max(end) - min(start) AS span")).where(f"span >= {shortest}")
+    counted = f"sum(end - start - {settings.seed_words - 1}) AS n_seeds"
+    pairs = anchors.groupBy(*_PAIR).agg(*exprs(listed, counted)).where(f"n_seeds >= {min_seeds}")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _row_lists(batches):
@@ -140,8 +214,7 @@ def _chained(anchors: DataFrame, settings: PassageSettings) -> DataFrame:
             for pair in rows:
                 for chain in chains([Match(*anchor) for anchor in pair["anchors"]], settings.gap_cost):
                     whole = chain[0]._replace(end=chain[-1].end, source_end=chain[-1].source_end)
-                    if whole.end - whole.start >= shortest:
-                        found.append(pair | whole._asdict() | {"anchors": [anchor[:4] for anchor in chain]})
+                    found.append(pair | whole._asdict() | {"anchors": [anchor[:4] for anchor in chain]})
             yield pa.RecordBatch.from_pylist(found, _CHAINS)
 
     return pairs.mapInArrow(link, from_arrow_schema(_CHAINS))
@@ -164,10 +237,15 @@ def _aligned(chained: DataFrame, coded: DataFrame, settings: PassageSettings) ->
             *chained.columns, f"{first} AS {side}origin", f"{excerpt} AS {side}words"
         )
 
+    # Excerpts that have room for a whole passage hold none unless they share as many bigrams as it must.
+    min_bigrams = settings.intact(2) if settings.reach >= 2 * settings.min_words else 0
+
     def passages(row: dict) -> Iterator[dict]:
+        words, source = (np.frombuffer(row[name], _CODE).tolist() for name in ("words", "source_words"))
+        if sum(map(set(pairwise(source)).__contains__, pairwise(words))) < min_bigrams:
+            return
         origins = np.array([row["origin"], row["origin"], row["source_origin"], row["source_origin"]])
         chain = [Match(*anchor) for anchor in (row["anchors"] - origins).tolist()]
-        words, source = (np.frombuffer(row[name], _CODE).tolist() for name in ("words", "source_words"))
         for found in align(words, source, chain, settings.words_per_edit, settings.max_edits, settings.reach):
             if found.end - found.start >= settings.min_words:
                 yield row | Match(*(found[:4] + origins).tolist(), found.edits)._asdict()
@@ -179,32 +257,50 @@ def _aligned(chained: DataFrame, coded: DataFrame, settings: PassageSettings) ->
     return chained.mapInArrow(run, from_arrow_schema(_PASSAGES))
 
 
+def _passages(coded: DataFrame, n_words: int, settings: PassageSettings) -> DataFrame:
+    """A table of the passages of texts that have ``n_words`` in all, without those that lie within another."""
+    length = settings.seed_words
+    buckets = max(task_count(coded.sparkSession), n_words // (_SHARES * _SEEDS_AT_ONCE))
+    shares = [_shared(_repeated_seeds(_seed_blocks(coded, length, share, buckets))) for share in range(_SHARES)]
+    shared = reduce(lambda left, right: left.union(right), shares)
+    anchors = materialize(_anchors(shared, length))
+    # A source that matches in fewer seeds than a passage has lost some to earlier texts, and is left to the long seeds.
+    direct = materialize(_aligned(_chained(anchors, settings, settings.intact(length)), coded, settings))
+
+    unsettled = materialize(_unsettled(anchors, direct, settings))
+    wanted = join_skewed(shared, unsettled.select(*_FIRST_PLACE).distinct(), _FIRST_PLACE, "left_semi")
+    long_shared = _shared(_long_seeds(wanted, settings))
+    release(anchors, *shares)
+    asked = long_shared.join(unsettled, ["text_no", "start"], "left_semi").distinct()
+    found = direct.union(_aligned(_chained(_anchors(asked, length), settings), coded, settings))
+
+    order = "start, end DESC, source_no, edits, source_start, source_end"
+    before = f"PARTITION BY text_no ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    outer = found.selectExpr("*", f"max(end) OVER ({before}) AS covered").where("end > coalesce(covered, 0)")
+    table = materialize(outer.drop("covered"))
+    release(direct, unsettled, long_shared)
+    return table
+
+
 def _text_passages(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     """Per distinct text that is long enough: text_key, its ``first_id``, n_words, and the ``passages`` it repeats."""
-    length = settings.min_words
-    if settings.seed_words + settings.window - 1 > length:
-        raise ValueError("a window of seeds must not be longer than the least passage")
+    if settings.intact(1) < 1:
+        raise ValueError("a passage must have a word that is not edited")
     texts = distinct_texts(keyed(docs))
     coded = keyed(docs, text_udf(lambda: _word_codes, "binary")(F.expr(TEXT)).alias("codes"))
     coded = first_copies(coded).join(texts.select("text_key", "text_no"), "text_key")
     sized = coded.selectExpr("text_no", "codes", f"int(length(codes) / {_CODE_BYTES}) AS n_words")
-    coded = materialize(sized.where(f"n_words >= {length}"))
-
-    seeds = materialize(_minimizers(coded, settings))
-    shared = materialize(_shared(seeds))
-    release(seeds)
-    seeds = materialize(_long_seeds(_shared_stretches(shared, coded, settings), length))
-    long_anchors = _covering(_anchors(_shared(seeds), length), length)
-    chained = materialize(_chained(_anchors(shared, settings.seed_words).union(long_anchors), settings))
-    release(seeds, shared)
+    long_enough = sized.where(f"n_words >= {settings.min_words}")
+    coded, size = materialize_measured(long_enough, words=F.expr("coalesce(sum(n_words), 0)"))
+    found = _passages(coded, size["words"], settings)
 
     sources = texts.selectExpr("text_no AS source_no", "doc_id AS source_id")
-    passages = join_skewed(_aligned(chained, coded, settings), sources, "source_no").groupBy("text_no")
+    passages = join_skewed(found, sources, "source_no").groupBy("text_no")
     passages = passages.agg(F.sort_array(F.collect_set(F.struct(*Match._fields, "source_id"))).alias("passages"))
     known = texts.join(coded.drop("codes"), "text_no").join(passages, "text_no", "left")
     repeating = known.where("copies > 1 OR passages IS NOT NULL")
     table = materialize(repeating.selectExpr("text_key", "doc_id AS first_id", "n_words", "passages"))
-    release(texts, coded, chained)
+    release(texts, coded, found)
     return table
 
 
@@ -213,8 +309,9 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
 
     A passage has its word positions ``start`` and ``end`` (exclusive), the same in its source, its ``edits``, and the
     ``source_id``. Passages from different sources may overlap. Words lie between ASCII white space, with A-Z
-    lower-cased. Every exact repeat of ``min_words`` words is covered; an edited one is found if its shared seeds span
-    half as many. One pair of different words in 65,536 counts as equal when texts are aligned.
+    lower-cased. Every exact repeat of ``min_words`` words is covered. An edited one is aligned with the text that first
+    holds its seeds, and ends where matches no longer outnumber edits. One pair of different words in 65,536 counts as
+    equal.
 
     Null, empty and short texts have no passages, and neither do repeats within a text. Rows that are equal in id and
     text are one document. Of different texts with one id a fixed one is the earlier, and null ids come last. Texts of

@@ -71,6 +71,16 @@ def test_every_passage_is_as_close_to_its_source_as_it_says(cleaned):
             assert end - start >= max(50, 5 * edits)
 
 
+def test_passages_are_found_up_to_one_edit_in_five_words(spark):
+    # The texts and their edits are made up for the test.
+    cases = [(60, (15, 30, 45))] * 8 + [(200, range(4, 200, 8)), (54, range(4, 50, 5)), (50, range(20, 30))]
+    cases += [(50, range(3, 40, 4)), (50, range(3, 44, 4))]
+    rows = [(at, prose(f"case {at}", size)) for at, (size, _) in enumerate(cases)]
+    rows += [(100 + at, edited(text, *cases[at][1])) for at, text in rows]
+    found = remove_repeated_passages(documents(spark, rows)).where("n_removed > 0").select("doc_id", "n_removed")
+    assert dict(found.collect()) == {100 + at: size for at, (size, edits) in enumerate(cases) if 5 * len(edits) <= size}
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 80), st.integers(0, 80), st.integers(1, 12)), max_size=15))
 def test_chaining_through_the_tree_equals_trying_every_predecessor(seeds):
