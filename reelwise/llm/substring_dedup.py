@@ -5,7 +5,8 @@
 2. A seed is joined to the first text that holds it, never to all of them, so a passage in n texts costs n matches.
 3. The matches of two texts are chained, and each chain, even of one seed, is aligned on just the words around it.
 4. The parts of a passage may first occur in different texts. So around matches that lie in no passage yet, steps 2 and
-   3 are repeated with long seeds: each run of ``min_words`` words.
+   3 are repeated with long seeds: each run of ``min_words`` words for exact repeats, and each ordered pair of seeds up
+   to ``min_words`` apart for edited ones.
 """
 
 import re
@@ -181,7 +182,7 @@ def _unsettled(anchors: DataFrame, passages: DataFrame, settings: PassageSetting
 
 def _long_seeds(shared: DataFrame, settings: PassageSettings) -> DataFrame:
     """The long seeds that some shared seeds form, each at the start of its first. A seed's first place names it."""
-    in_run = settings.min_words - settings.seed_words + 1
+    span, in_run = settings.min_words, settings.min_words - settings.seed_words + 1
 
     def combine(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         texts = np.repeat(batch["text_no"].to_numpy(), batch["seeds"].value_lengths().to_numpy())
@@ -192,6 +193,15 @@ def _long_seeds(shared: DataFrame, settings: PassageSettings) -> DataFrame:
         left = left[(texts[left] == texts[right]) & (starts[right] - starts[left] < in_run)]
         seeds = span_hashes(names, left, left + in_run)
         yield pa.record_batch([seeds.view(np.int64), texts[left], starts[left]], list(_SEED_TYPES))
+        near = np.arange(len(starts))
+        for step in range(1, span + 1):
+            near = near[near + step < len(starts)]
+            near = near[(texts[near] == texts[near + step]) & (starts[near + step] - starts[near] <= span)]
+            # Two seeds that first occur as a pair would only lead to the same text again.
+            apart = source_starts[near + step] - source_starts[near]
+            left = near[(sources[near] != sources[near + step]) | (apart <= 0) | (apart > span)]
+            seeds = mix(mix(names[left]) + names[left + step])
+            yield pa.record_batch([seeds.view(np.int64), texts[left], starts[left]], list(_SEED_TYPES))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -310,8 +320,8 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     A passage has its word positions ``start`` and ``end`` (exclusive), the same in its source, its ``edits``, and the
     ``source_id``. Passages from different sources may overlap. Words lie between ASCII white space, with A-Z
     lower-cased. Every exact repeat of ``min_words`` words is covered. An edited one is aligned with the text that first
-    holds its seeds, and ends where matches no longer outnumber edits. One pair of different words in 65,536 counts as
-    equal.
+    holds its seeds and with each that first holds a pair of them, and ends where matches no longer outnumber edits. One
+    pair of different words in 65,536 counts as equal.
 
     Null, empty and short texts have no passages, and neither do repeats within a text. Rows that are equal in id and
     text are one document. Of different texts with one id a fixed one is the earlier, and null ids come last. Texts of

@@ -81,6 +81,17 @@ def test_passages_are_found_up_to_one_edit_in_five_words(spark):
     assert dict(found.collect()) == {100 + at: size for at, (size, edits) in enumerate(cases) if 5 * len(edits) <= size}
 
 
+def test_an_edited_passage_is_found_when_its_parts_first_occur_in_different_texts(spark):
+    # The texts and their edits are made up for the test.
+    first, second = prose("first line", 35), prose("second line", 35)
+    rows = [(1, f"{first} {prose(1, 30)}"), (2, f"{prose(2, 30)} {second}"), (3, f"{first} {second}")]
+    rows += [(4, edited(f"{first} {second}", 35)), (5, f"{first} put in {second}")]
+    rows += [*(row for row in ROWS if row[0] in (20, 21, 22)), (23, edited(" ".join(FIFTY), 12, 25, 38))]
+    found = remove_repeated_passages(documents(spark, rows)).where("n_removed > 0")
+    expected = [(4, 70, [3]), (5, 72, [3]), (23, 50, [22])]
+    assert sorted(found.select("doc_id", "n_removed", "passages.source_id").collect()) == expected
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 80), st.integers(0, 80), st.integers(1, 12)), max_size=15))
 def test_chaining_through_the_tree_equals_trying_every_predecessor(seeds):
