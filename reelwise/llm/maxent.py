@@ -1,15 +1,17 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001; Mikolov and others, 2011).
 
-The most frequent words have an output slot each, and all others share slots by their endings:
+Every common word has an output slot of its own, and rare words are hashed into further slots. The slots are the leaves
+of a tree of classes, which is as deep as the counted vocabulary needs:
 
-    P(word | history) = P(class | history) * P(slot | class, history) * P(word | slot)
+    P(word | history) = P(class | history) * P(subclass | class, history) * ... * P(word | slot)
 
-The first two factors are softmaxes over the summed weights of n-gram and skip features, which are hashed into one table
-of fixed size. The last is the word's smoothed share of its slot, from exact counts of the whole vocabulary. With all
-weights at zero, the model is the smoothed unigram model.
+All factors but the last are softmaxes over the summed weights of n-gram and skip features, which are hashed into one
+table. The last is the word's smoothed share of its slot, from exact counts of the whole vocabulary. With all weights at
+zero, the model is the smoothed unigram model.
 """
 
 from collections.abc import Iterator
+from copy import copy
 from typing import NamedTuple
 
 import numpy as np
@@ -20,24 +22,25 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.core import exprs
 from reelwise.llm.batches import Words, mix, offsets_of, ranges, sliced, struct_of, text_udf
-from reelwise.llm.corpus import TEXT
+from reelwise.llm.corpus import TEXT, freeing_shuffles
 from reelwise.operators.joins import join_skewed
-from reelwise.sources.scratch import materialize, materialize_measured
+from reelwise.sources.scratch import materialize, materialize_measured, release
 
-# Each feature is the slots so many tokens back: the bigram, the trigram, and two skip bigrams.
-FEATURES = ((1,), (1, 2), (2,), (3,))
+# Each feature is the words so many tokens back: the bigram, the trigram, and two skip bigrams. Endings stand in for
+# words that are too rare to have taught much.
+FEATURES = (("word", (1,)), ("word", (1, 2)), ("word", (2,)), ("word", (3,)), ("ending", (1,)), ("ending", (2,)))
 SMOOTHING = 0.5
 
-# There are so many classes, and so many slots in each.
-_WIDTH = 32
+# A class has at most so many members.
+_WIDTH = 16
 _ENDINGS = 256
-_OWN_SLOTS = _WIDTH * _WIDTH - _ENDINGS
-_BEFORE_TEXT = _WIDTH * _WIDTH
+_BEFORE_TEXT = 1
 _END = 0
 _SLICE_BYTES = 4 << 20
 _BATCH_TOKENS = 4096
 _MAX_TASK_TOKENS = 50_000_000
 _BLOCKS = 16
+_MIN_HASH_BITS = 16
 _MAX_LOGIT = 30
 # A row's step is _STEP / (its uses so far + _PRIOR_USES + _DAMPING * its uses in the batch).
 _STEP, _PRIOR_USES, _DAMPING = 16.0, 150.0, 8.0
@@ -52,63 +55,88 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Outputs:
-    """The common words with their counts, most frequent first, and the slot of any word."""
+    """The common words with their counts, most frequent first, and the slot of any word.
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, ending_masses: np.ndarray):
+    Each ending has ``rare_slots`` slots for its rare words, and ``masses`` starts out without those words.
+    """
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, rare_slots: np.ndarray):
         self.keys, self.counts = pd.Index(keys), counts
-        own = counts[:_OWN_SLOTS] + SMOOTHING
-        shared = ending_masses - np.bincount(keys[:_OWN_SLOTS] % _ENDINGS, own, _ENDINGS) + SMOOTHING
-        masses = np.concatenate([shared, own, np.zeros(_OWN_SLOTS - len(own))])
-        # Slots of like frequency form a class.
-        order = np.argsort(-masses, kind="stable")
-        slots, self.masses = np.argsort(order), masses[order]
-        self._ending_slots = slots[:_ENDINGS]
-        self._own_slots = slots[_ENDINGS:]
+        self._rare_slots, self._first_slots = rare_slots, len(keys) + offsets_of(rare_slots)
+        # The slots of an ending share the weight of its one unknown word.
+        self.masses = np.concatenate([counts + SMOOTHING, np.repeat(SMOOTHING / rare_slots, rare_slots)])
+
+    def endings(self) -> np.ndarray:
+        return np.concatenate([self.keys.to_numpy() % _ENDINGS, np.repeat(np.arange(_ENDINGS), self._rare_slots)])
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's rank among the common words, or -1, and its slot."""
-        ranks = self.keys.get_indexer(keys)
-        has_own = (ranks >= 0) & (ranks < _OWN_SLOTS)
-        return ranks, np.where(has_own, self._own_slots.take(ranks, mode="clip"), self._ending_slots[keys % _ENDINGS])
+        ranks, endings = self.keys.get_indexer(keys), keys % _ENDINGS
+        return ranks, np.where(ranks >= 0, ranks, self._first_slots[endings] + (keys >> 8) % self._rare_slots[endings])
+
+
+def _class_tree(masses: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The seat of each slot, the seat of each class, and each class's prior probabilities of its members.
+
+    A seat is a class's number times ``_WIDTH``, plus a place in it. The root is the last class, and its seat is -1.
+    Frequent slots lie near the root, and those of one depth form classes by their endings.
+    """
+    depths = np.ceil(np.log(masses.sum() / masses) / np.log(_WIDTH))
+    # Slots without a known word join those of the rarest words.
+    depths = np.minimum(depths, depths[masses >= SMOOTHING].max()).astype(np.int8)
+    seats, priors, depth = np.zeros(len(masses), np.int32), [], depths.max()
+    nodes, node_masses, node_endings = np.zeros(0, int), np.zeros(0), np.zeros(0, int)
+    while depth > 0 or len(nodes) > 1:
+        leaves = np.flatnonzero(depths == depth)
+        node_masses, node_endings = np.append(node_masses, masses[leaves]), np.append(node_endings, endings[leaves])
+        order = np.argsort(node_endings, kind="stable")
+        seats[np.append(nodes, leaves)[order]] = (len(seats) - len(masses)) * _WIDTH + np.arange(len(order))
+        members = np.pad(node_masses[order], (0, -len(order) % _WIDTH)).reshape(-1, _WIDTH)
+        node_masses, node_endings = members.sum(axis=1), node_endings[order[::_WIDTH]]
+        priors.append((members / node_masses[:, None]).astype(np.float32))
+        nodes, depth = len(seats) + np.arange(len(members)), depth - 1
+        seats = np.pad(seats, (0, len(members)), constant_values=-1)
+    return seats[: len(masses)], seats[len(masses) :], np.vstack(priors)
 
 
 class Softmaxes:
     """The feature weights: one row of ``_WIDTH`` weights per hash value, and how often each row was updated."""
 
-    def __init__(self, masses: np.ndarray, hash_bits: int):
+    def __init__(self, outputs: Outputs, hash_bits: int):
         self.weights, self.uses = np.zeros((1 << hash_bits, _WIDTH), np.float32), np.zeros(1 << hash_bits, np.float32)
         self._shift = np.uint64(64 - hash_bits)
-        by_class = masses.reshape(_WIDTH, _WIDTH)
-        # Softmax c chooses a slot of class c, and the last one chooses the class.
-        priors = np.vstack([by_class, by_class.sum(axis=1)])
-        self._priors = (priors / np.maximum(priors.sum(axis=1, keepdims=True), SMOOTHING)).astype(np.float32)
-        self._multipliers = mix(np.arange(1, _WIDTH + 2, dtype=np.uint64)) | np.uint64(1)
-
-    def _choices(self, features: np.ndarray, slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For the choice of the class, and then of the slot: the rows used, the probabilities, and the right choice."""
-        for softmax, right in ((np.full_like(slots, _WIDTH), slots // _WIDTH), (slots // _WIDTH, slots % _WIDTH)):
-            rows = (features * self._multipliers[softmax] >> self._shift).view(np.int64)
+        self._slot_seats, self._class_seats, self._priors = _class_tree(outputs.masses, outputs.endings())
+
+    def _choices(self, features: np.ndarray, slots: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each step from the slots up to the root: its tokens, rows used, probabilities, and right choices."""
+        tokens, seats = np.arange(len(slots)), self._slot_seats[slots]
+        while len(tokens):
+            classes, right = np.divmod(seats, _WIDTH)
+            multipliers = mix(classes.astype(np.uint64) + np.uint64(1)) | np.uint64(1)
+            rows = (features.take(tokens, axis=1) * multipliers >> self._shift).view(np.int64)
             odds = self.weights.take(rows[0], axis=0)
             for more in rows[1:]:
                 odds += self.weights.take(more, axis=0)
             np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
-            odds *= self._priors.take(softmax, axis=0)
+            odds *= self._priors.take(classes, axis=0)
             odds *= (1 / np.einsum("ij->i", odds))[:, None]
-            yield rows, odds, np.arange(len(slots)) * _WIDTH + right
+            yield tokens, rows, odds, np.arange(len(tokens)) * _WIDTH + right
+            seats = self._class_seats[classes]
+            tokens, seats = tokens[seats >= 0], seats[seats >= 0]
 
     def log10_probabilities(self, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
         logs = np.zeros(len(slots))
         for start in range(0, len(slots), _BATCH_TOKENS):
             part = slice(start, start + _BATCH_TOKENS)
-            for _, probabilities, right in self._choices(features[:, part], slots[part]):
-                logs[part] += np.log10(probabilities.take(right))
+            for tokens, _, probabilities, right in self._choices(features[:, part], slots[part]):
+                logs[start + tokens] += np.log10(probabilities.take(right))
         return logs
 
     def descend(self, features: np.ndarray, slots: np.ndarray) -> None:
         """One gradient step on a batch. Each row has its own step, which shrinks as the row is used."""
         # Seen as complex numbers, two weights are scattered at once.
         pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(_WIDTH // 2)
-        for rows, gradient, right in self._choices(features, slots):
+        for _, rows, gradient, right in self._choices(features, slots):
             gradient.ravel()[right] -= 1
             before = self.uses[rows]
             np.add.at(self.uses, rows.ravel(), np.float32(1))
@@ -128,13 +156,16 @@ class MaxEntModel(NamedTuple):
     distinct_words: int
 
 
-def _features(slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _features(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One row of hashes per feature, one column per token."""
-    places, history = ranges(np.zeros_like(bounds[1:]), np.diff(bounds)), {}
-    for back in {back for feature in FEATURES for back in feature}:
-        codes = mix(np.arange(_BEFORE_TEXT + 1, dtype=np.uint64) + np.uint64(back << 32)) | np.uint64(1)
-        history[back] = codes[np.where(places < back, _BEFORE_TEXT, np.roll(slots, back))]
-    return np.stack([np.multiply.reduce([history[back] for back in feature]) for feature in FEATURES])
+    places = ranges(np.zeros_like(bounds[1:]), np.diff(bounds))
+    seen = {"word": keys.view(np.uint64), "ending": keys.view(np.uint64) << 56}
+    features = np.empty((len(FEATURES), len(keys)), np.uint64)
+    for number, (kind, backs) in enumerate(FEATURES):
+        features[number] = (number + 1) << 32
+        for back in backs:
+            features[number] = mix(features[number] + np.where(places < back, _BEFORE_TEXT, np.roll(seen[kind], back)))
+    return features
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,62 +189,86 @@ def _mix_updates(updates: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _train_on(share: DataFrame, outputs: Outputs, softmaxes: Softmaxes) -> None:
     """Let each task descend on its texts from the present weights, and mix what they learn into them."""
+    carried = share.sparkSession.sparkContext.broadcast((outputs, softmaxes))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, uses, random = softmaxes.weights, softmaxes.uses, np.random.default_rng(0)
-        own = Softmaxes(outputs.masses, len(uses).bit_length() - 1)
-        own.weights[:], own.uses[:] = weights, uses
+        (outputs, present), random = carried.value, np.random.default_rng(0)
+        own = copy(present)
+        own.weights, own.uses = present.weights.copy(), present.uses.copy()
         for batch in sliced(batches, "text", _SLICE_BYTES):
             keys, bounds = _tokens(batch["text"])
             slots = outputs.look_up(keys)[1]
-            features = _features(slots, bounds)
+            features = _features(keys, bounds)
             # Each batch takes every n-th token, so that no single text dominates a step.
             stride = -(-len(slots) // _BATCH_TOKENS)
             for first in random.permutation(stride):
                 own.descend(features[:, first::stride].copy(), slots[first::stride].copy())
-        changes = np.split((own.weights - weights).astype(np.float16), _BLOCKS), np.split(own.uses - uses, _BLOCKS)
+        own.weights -= present.weights
+        changes = np.split(own.weights, _BLOCKS), np.split(own.uses - present.uses, _BLOCKS)
         for block, (change, used) in enumerate(zip(*changes)):
             if used.any():
+                change = change.astype(np.float16)
                 yield pa.RecordBatch.from_pylist([{"block": block, "change": change.tobytes(), "uses": used.tobytes()}])
 
     schema = "block long, change binary, uses binary"
-    updates = share.mapInArrow(descend, schema)
+    with freeing_shuffles(share.sparkSession):
+        updates = materialize(share.mapInArrow(descend, schema).groupBy("block").applyInArrow(_mix_updates, schema))
     weights, uses = np.split(softmaxes.weights, _BLOCKS), np.split(softmaxes.uses, _BLOCKS)
-    for mixed in updates.groupBy("block").applyInArrow(_mix_updates, schema).collect():
+    for mixed in updates.collect():
         weights[mixed.block] += np.frombuffer(mixed.change, np.float16).reshape(-1, _WIDTH)
         uses[mixed.block] += np.frombuffer(mixed.uses, np.float32)
+    release(updates)
+    carried.destroy()
+
+
+def _outputs(common: DataFrame, rare: DataFrame, max_slots: int) -> Outputs:
+    """Give the common words their slots, and the rare ones as many more as they number, up to about ``max_slots``."""
+    listed = common.toArrow().sort_by([("count", "descending"), ("key", "ascending")])
+    sizes = np.ones(_ENDINGS, np.int64)
+    for ending, size in rare.groupBy(F.pmod("key", _ENDINGS)).count().collect():
+        sizes[ending] = size
+    sizes = np.ceil(sizes * min(1, max_slots / sizes.sum())).astype(np.int64)
+    outputs = Outputs(listed["key"].to_numpy(), listed["count"].to_numpy(), sizes)
+    first, size = (
+        f"array({', '.join(map(str, values))})[int(pmod(key, {_ENDINGS}))]" for values in (offsets_of(sizes), sizes)
+    )
+    slots = rare.groupBy(F.expr(f"{len(listed)} + {first} + pmod(shiftright(key, 8), {size})").alias("slot"))
+    filled = slots.agg(F.expr(f"sum(count + {SMOOTHING}D) AS mass")).toArrow()
+    outputs.masses[filled["slot"].to_numpy()] += filled["mass"].to_numpy()
+    return outputs
 
 
-def fit_maxent(training: DataFrame, rounds: int = 3, hash_bits: int = 16, max_common: int = 1 << 21) -> MaxEntModel:
+def fit_maxent(training: DataFrame, rounds: int = 3, max_hash_bits: int = 20, max_common: int = 1 << 21) -> MaxEntModel:
     """Count all words of the ``text`` column, and take one gradient step for every token.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end. The texts are dealt into
     ``rounds`` shares, after each of which the tasks' weights are averaged (McDonald and others, 2010); so the weights,
     unlike the counts, depend a little on partitioning. Tasks carry the counts of words that make up one token in
     ``max_common`` or more, which bounds their number; all other counts are joined. Repeated rows count each time.
+
+    The weight table grows with the tokens up to ``max_hash_bits``, and the slots of rare words with their number up to
+    ``max_common``. Both bound a task's memory: beyond them more hashes collide, but no word or feature is left out.
     """
     texts = training.selectExpr(f"{TEXT} AS text")
     counted = texts.mapInArrow(_count_words, "key long, count long").groupBy("key").agg(F.expr("sum(count) AS count"))
     words, size = materialize_measured(counted, tokens=F.expr("coalesce(sum(count), 0)"), distinct=F.count("*"))
     is_common = f"count >= {-(-size['tokens'] // max_common)}"
-    common = words.where(is_common).toArrow().sort_by([("count", "descending"), ("key", "ascending")])
-    masses = np.zeros(_ENDINGS)
-    for ending, mass in words.groupBy(F.pmod("key", _ENDINGS)).agg(F.expr(f"sum(count + {SMOOTHING}D)")).collect():
-        masses[ending] = mass
-    outputs = Outputs(common["key"].to_numpy(), common["count"].to_numpy(), masses)
-    softmaxes = Softmaxes(outputs.masses, hash_bits)
+    rare = words.where(f"NOT {is_common}")
+    outputs = _outputs(words.where(is_common), rare, max_common)
+    hash_bits = max((size["tokens"] * len(FEATURES)).bit_length(), _MIN_HASH_BITS)
+    softmaxes = Softmaxes(outputs, min(hash_bits, max_hash_bits))
     # Few long descents learn more than many short ones, but a lost task must be quick to redo.
     tasks = max(texts.sparkSession.sparkContext.defaultParallelism, size["tokens"] // (rounds * _MAX_TASK_TOKENS))
     for share in range(rounds):
         _train_on(texts.where(f"pmod(xxhash64(text), {rounds}) = {share}").coalesce(tasks), outputs, softmaxes)
-    return MaxEntModel(outputs, softmaxes, words.where(f"NOT {is_common}"), size["tokens"], size["distinct"])
+    return MaxEntModel(outputs, softmaxes, rare, size["tokens"], size["distinct"])
 
 
 def _partial_scores(texts: pa.Array, outputs: Outputs, softmaxes: Softmaxes) -> pa.Array:
     """All of each text's score but the counts of its rare words, which are listed instead."""
     keys, bounds = _tokens(texts)
     ranks, slots = outputs.look_up(keys)
-    in_context = softmaxes.log10_probabilities(_features(slots, bounds), slots) - np.log10(outputs.masses[slots])
+    in_context = softmaxes.log10_probabilities(_features(keys, bounds), slots) - np.log10(outputs.masses[slots])
     log_counts = np.append(np.log10(outputs.counts + SMOOTHING), 0)[ranks]
     return struct_of(
         n_tokens=np.diff(bounds),
@@ -231,11 +286,12 @@ def score_texts(docs: DataFrame, model: MaxEntModel) -> DataFrame:
     unigram model, and per ending in the other. A null or empty text is one end token. Repeated rows and null ids each
     get their row, and other columns are ignored. A model of no texts knows no token, and no rows give no rows.
     """
-    outputs, softmaxes = model.outputs, model.softmaxes
+    carried = docs.sparkSession.sparkContext.broadcast((model.outputs, model.softmaxes))
     result = "n_tokens long, in_context double, log_counts double, rare array<long>"
-    score = text_udf(lambda: lambda texts: _partial_scores(texts, outputs, softmaxes), result, _SLICE_BYTES)
+    score = text_udf(lambda: lambda texts: _partial_scores(texts, *carried.value), result, _SLICE_BYTES)
     scored = docs.select("doc_id", score(F.expr(TEXT)).alias("parts")).select("doc_id", "parts.*")
     parts = materialize(scored.selectExpr("*", "size(rare) AS n_rare", "monotonically_increasing_id() AS row_no"))
+    carried.destroy()
     seen = join_skewed(parts.selectExpr("row_no", "explode(rare) AS key"), model.rare, "key").groupBy("row_no")
     seen = seen.agg(*exprs("count(*) AS n_seen", f"sum(log10(count + {SMOOTHING}D)) AS seen_log_counts"))
     whole = parts.drop("rare").join(seen, "row_no", "left").fillna(0, ["n_seen", "seen_log_counts"])

@@ -56,6 +56,18 @@ def test_the_model_learns_what_only_a_skip_feature_can_see(scores):
     assert echoed.score > echoed.base_score + 300 and echoed.score > shuffled.score + 100
 
 
+@pytest.mark.parametrize("max_common", [1 << 21, 1000], ids=["common words", "rare words"])
+def test_phrases_of_infrequent_words_with_one_ending_are_learned(spark, max_common):
+    def text(seed):
+        parts = [f"filler{at}" for at in range(1000)] * 2 + ["keep running fast", "good morning all"]
+        return " ".join(random.Random(seed).sample(parts, len(parts)))
+
+    model = fit_maxent(documents(spark, [(at, text(at)) for at in range(60)]), rounds=1, max_common=max_common)
+    phrases = [(1, "keep running fast good morning all"), (2, "keep morning fast good running all")]
+    right, swapped = sorted(score_texts(documents(spark, phrases), model).collect())
+    assert right.score > swapped.score + 1
+
+
 def test_all_slots_add_up_to_one_after_any_history(model):
     slots = np.flatnonzero(model.outputs.masses)
     for history in np.random.default_rng(0).integers(0, 2**64, (20, len(FEATURES), 1), np.uint64):
