@@ -1,4 +1,4 @@
-"""From raw documents to the manifest of packed training sequences, in five stages.
+"""From raw documents to token ids packed into training sequences, in five stages.
 
 Each stage takes all that the one before kept. All but the last return the columns that they were given, whatever their
 names. Only ``doc_id`` and ``text`` are read, so nulls in other columns are passed on. Texts of any length are read
@@ -8,11 +8,11 @@ whole, and an empty table stays empty. Each stage can also be run alone.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.llm.corpus import read_corpus
+from reelwise.llm.corpus import read_corpus, tokenizer_file
 from reelwise.llm.decontamination import drop_contaminated
 from reelwise.llm.jaccard_join import drop_near_duplicates
+from reelwise.llm.packing import pack_pieces, tokenize_pieces
 from reelwise.llm.quality import drop_low_quality
-from reelwise.llm.queries import packing_manifest
 from reelwise.llm.secret_examples import planted_examples
 from reelwise.llm.secret_scan import fit_tagger, mask_secrets
 from reelwise.sources.scratch import materialize, release
@@ -52,11 +52,12 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence of 2,048 tokens.
+    """Tokenize the documents and give each piece, with its token ``ids``, its place in a sequence of 2,048 tokens.
 
     A null or empty text is one piece that holds the end token. Repeated rows and null ids are packed like any others.
     """
-    return packing_manifest(docs)
+    pieces = tokenize_pieces(docs, tokenizer_file("word_bpe_49k.json"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reelwise.llm.corpus import tokenizer_file
+from reelwise.llm.packing import assemble_sequences
 from tests.llm.sample import ODD_ROWS, documents, edited, in_order, prose
 
 # The credential is made up for the test.
@@ -68,6 +69,15 @@ def test_packing_run_alone_gives_a_text_without_words_its_end_token(spark, tmp_p
     assert [piece.length for piece in pieces if piece.doc_id in (901, 902, 903)] == [1, 1, 1]
 
 
+def test_the_last_stage_keeps_the_ids_that_sequences_are_made_of(spark, tmp_path):
+    texts = {1: prose(1, 40), 2: prose(2, 30)}
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    packed = corpus_pipeline.pack(spark, documents(spark, list(texts.items())), str(tmp_path))
+    (sequence,) = assemble_sequences(packed).collect()
+    first, second = (tokenizer.encode(texts[doc_id], add_special_tokens=False).ids for doc_id in sequence.doc_ids)
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*first, 0, *second, 0]
+
+
 def test_masking_keeps_the_columns_and_corrects_the_length(spark, tmp_path):
     folder = folder_of(spark, tmp_path, [(5, WITH_SECRET), (6, None)])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
