@@ -5,6 +5,11 @@ from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
+
+# The words of many texts laid end to end, and the texts' offsets.
+Texts = tuple[np.ndarray, np.ndarray]
+
 
 class Match(NamedTuple):
     """The words ``start:end`` of a text are those at ``source_start:source_end`` of another, but for some edits."""
@@ -100,27 +105,54 @@ def _furthest(words: Sequence[int], source: Sequence[int], max_edits: int) -> It
 
 def edit_distance(words: Sequence[int], source: Sequence[int], max_edits: int) -> int | None:
     """The fewest insertions, deletions and replacements between two sequences; None if that is over ``max_edits``."""
+    if max(len(words), len(source)) - sum(map(set(source).__contains__, words)) > max_edits:
+        return None
     reached = _furthest(words, source, max_edits)
     return next((edits for edits, at, source_at in reached if at == len(words) and source_at == len(source)), None)
 
 
-def _stops(words: Sequence[int], source: Sequence[int], patience: int) -> Iterator[tuple[int, int, int]]:
-    """(edits, words, source words) wherever an extension has gained more matches than edits since its last stop."""
-    best, spent = 0, 0
-    for edits, at, source_at in _furthest(words, source, size := min(len(words), len(source))):
-        if edits > spent + patience or size - 2 * edits <= best:
-            return
-        if (score := min(at, source_at) - 2 * edits) > best:
-            best, spent = score, edits
-            yield edits, at, source_at
+def _stops(words: np.ndarray, source: np.ndarray, rays: np.ndarray, patience: int) -> list[list[tuple[int, int, int]]]:
+    """Per ray, (edits, words, source words) wherever it has gained more matches than edits since its last stop.
 
-
-def _bridged(words: Sequence[int], source: Sequence[int], chain: Sequence[Match], max_edits: int) -> list[list[Match]]:
+    A ray is a direction, and its first place and its length in the words and in the source. All rays are extended
+    together, one edit at a time, on the diagonals of ``_furthest``.
+    """
+    stops: list[list] = [[] for _ in range(len(rays))]
+    steps, firsts, sizes, source_firsts, source_sizes = rays.T
+    best, spent = np.zeros((2, len(rays)), np.int64)
+    going, front, edits = np.arange(len(rays)), np.zeros((len(rays), 1), np.int64), 0
+    while len(going):
+        lasts = np.minimum(sizes[going, None], source_sizes[going, None] - np.arange(-edits, edits + 1))
+        front = np.minimum(front, lasts)
+        rows, columns = np.nonzero(front < lasts)
+        while len(rows):
+            ray, at = going[rows], front[rows, columns]
+            other = source[source_firsts[ray] + steps[ray] * (at + columns - edits)]
+            same = words[firsts[ray] + steps[ray] * at] == other
+            rows, columns = rows[same], columns[same]
+            front[rows, columns] += 1
+            more = front[rows, columns] < lasts[rows, columns]
+            rows, columns = rows[more], columns[more]
+        scores = front + np.minimum(np.arange(-edits, edits + 1), 0) - 2 * edits
+        records = np.maximum.accumulate(np.column_stack([best[going], scores]), axis=1)
+        rows, columns = np.nonzero(scores > records[:, :-1])
+        for ray, at, column in zip(going[rows].tolist(), front[rows, columns].tolist(), columns.tolist()):
+            stops[ray].append((edits, at, at + column - edits))
+        best[going], spent[going[rows]] = records[:, -1], edits
+        edits += 1
+        hopeful = ((edits <= spent + patience) & (np.minimum(sizes, source_sizes) - 2 * edits > best))[going]
+        going, before = going[hopeful], np.pad(front[hopeful], ((0, 0), (2, 2)), constant_values=-2)
+        front = np.maximum(np.maximum(before[:, 1:-1], before[:, 2:]) + 1, before[:, :-2])
+    return stops
+
+
+def _bridged(words: np.ndarray, source: np.ndarray, chain: Sequence[Match], max_edits: int) -> list[list[Match]]:
     """Split a chain at gaps of over ``max_edits``, and give each anchor the edits since the start of its part."""
     parts = [[chain[0]]]
     for anchor in chain[1:]:
         last = parts[-1][-1]
-        edits = edit_distance(words[last.end : anchor.start], source[last.source_end : anchor.source_start], max_edits)
+        gap, source_gap = words[last.end : anchor.start], source[last.source_end : anchor.source_start]
+        edits = edit_distance(gap.tolist(), source_gap.tolist(), max_edits)
         if edits is None:
             parts.append([anchor])
         else:
@@ -129,21 +161,30 @@ def _bridged(words: Sequence[int], source: Sequence[int], chain: Sequence[Match]
 
 
 def align(
-    words: Sequence[int], source: Sequence[int], chain: Sequence[Match], words_per_edit: int, max_edits: int, reach: int
-) -> Iterator[Match]:
-    """The longest matches along a chain that have at most one edit in ``words_per_edit`` words.
+    texts: Texts, sources: Texts, chained: Sequence[Sequence[Match]], words_per_edit: int, max_edits: int, reach: int
+) -> Iterator[tuple[int, Match]]:
+    """For each row's text, source and chain: the longest matches with at most one edit in ``words_per_edit`` words.
 
     The gap between two anchors is aligned if it takes at most ``max_edits``; otherwise the chain is split there. Each
     end is extended by up to ``reach`` words, as far as matches outnumber edits. The share of edits is judged on a whole
     match, so they may crowd in a part of it.
     """
-    for part in _bridged(words, source, chain, max_edits):
+    (words, bounds), (source, source_bounds) = ((codes, offsets.tolist()) for codes, offsets in (texts, sources))
+    parts, rays = [], []
+    for row, chain in enumerate(chained):
+        (low, high), (source_low, source_high) = bounds[row : row + 2], source_bounds[row : row + 2]
+        for part in _bridged(words[low:high], source[source_low:source_high], chain, max_edits):
+            (start, _, source_start, _, _), (_, end, _, source_end, _) = part[0], part[-1]
+            end, source_end = low + end, source_low + source_end
+            parts.append((row, part))
+            rays += -1, low + start - 1, min(start, reach), source_low + source_start - 1, min(source_start, reach)
+            rays += 1, end, min(high - end, reach), source_end, min(source_high - source_end, reach)
+    stops = _stops(words, source, np.array(rays, np.int64).reshape(-1, 5), max_edits)
+    for (row, part), behind, ahead in zip(parts, stops[::2], stops[1::2]):
         (start, _, source_start, _, _), (_, end, _, source_end, inner) = part[0], part[-1]
-        behind = words[max(start - reach, 0) : start][::-1], source[max(source_start - reach, 0) : source_start][::-1]
-        ahead = words[end : end + reach], source[source_end : source_end + reach]
-        starts = [(start - at, source_start - other, -edits) for edits, at, other in _stops(*behind, max_edits)][::-1]
+        starts = [(start - at, source_start - other, -edits) for edits, at, other in reversed(behind)]
         starts += [(anchor.start, anchor.source_start, anchor.edits) for anchor in part]
-        ends = [(end + at, source_end + other, inner + edits) for edits, at, other in _stops(*ahead, max_edits)][::-1]
+        ends = [(end + at, source_end + other, inner + edits) for edits, at, other in reversed(ahead)]
         ends += [(anchor.end, anchor.source_end, anchor.edits) for anchor in reversed(part)]
         # Ends are listed from the furthest, so the first with enough words to spare for its edits is the best.
         spare = list(accumulate((last - words_per_edit * edits for last, _, edits in ends), max))
@@ -152,4 +193,4 @@ def align(
             at = bisect_left(spare, first - words_per_edit * before)
             if at < reached and ends[at][0] > first:
                 reached, (last, source_last, edits) = at, ends[at]
-                yield Match(first, last, source_first, source_last, edits - before)
+                yield row, Match(first, last, source_first, source_last, edits - before)

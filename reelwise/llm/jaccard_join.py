@@ -67,6 +67,8 @@ _PAIRS_AT_ONCE = 50_000
 _MEMBERS_AT_ONCE = 20_000
 _BIT_WORDS_AT_ONCE = 2_000_000
 _SEATS_PER_SALT = 1024
+# The keys of wanted texts are hashed to at most so many marks, which bounds their broadcast.
+_MARKS = 1 << 22
 _TILE = ("bucket", "band", "low", "high")
 
 
@@ -278,8 +280,11 @@ def _sketched_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _with_bodies(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the ``text`` to rows with a ``text_key``."""
-    return first_copies(keyed(docs, F.expr(f"{TEXT} AS text"))).drop("doc_id").join(wanted, "text_key")
+    """Add the ``text`` to rows with a ``text_key``. Most other texts are left out before the shuffle."""
+    mark = F.expr(f"pmod(xxhash64(text_key), {_MARKS}) AS mark")
+    bodies = keyed(docs, F.expr(f"{TEXT} AS text")).select("*", mark)
+    marked = bodies.join(F.broadcast(wanted.select(mark).distinct()), "mark", "left_semi")
+    return first_copies(marked).drop("doc_id", "mark").join(wanted, "text_key")
 
 
 def _home_buckets(crowded: DataFrame) -> DataFrame:

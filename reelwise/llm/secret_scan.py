@@ -26,6 +26,7 @@ PATTERNS = {
 }
 TAGGED = "tagged"
 
+_WHOLE_MATCH, _SECRET = 0, 1
 _LOWER, _UPPER, _DIGIT, _FOREIGN, _MARK = 1, 2, 4, 8, 16
 _SHAPES, _GAPS, _FILE_KINDS, _CUES = 640, 3, 8, 256
 # Each feature is an attribute, with so many values, of the token at an offset.
@@ -117,15 +118,15 @@ class SecretTagger(NamedTuple):
         return list(zip(rows.tolist(), starts.tolist(), ends.tolist()))
 
 
-def _pattern_spans(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
-    """Per text, its (kind, start, end) matches. A fast whole-array search picks the few texts to look into."""
+def _pattern_spans(texts: pa.Array, group: int = _SECRET) -> list[list[tuple[str, int, int]]]:
+    """Per text, the (kind, start, end) of a group of each match. A fast search picks the few texts to look into."""
     spans: list[list] = [[] for _ in range(len(texts))]
     suspects = pc.match_substring_regex(texts, "|".join(pattern for pattern, _ in PATTERNS.values()))
     for row in np.flatnonzero(suspects):
         text = texts[row].as_py()
         for kind, (pattern, fewest) in PATTERNS.items():
             matches = re.finditer(pattern, text, re.ASCII)
-            spans[row] += [(kind, *match.span(1)) for match in matches if len(match[1]) >= fewest]
+            spans[row] += [(kind, *match.span(group)) for match in matches if len(match[1]) >= fewest]
     return spans
 
 
@@ -159,8 +160,8 @@ def fit_tagger(labelled: DataFrame, max_examples: int = 3000, epochs: int = 5) -
     return SecretTagger(cues, field)
 
 
-def _all_spans(texts: pa.Array, tagger: SecretTagger) -> list[list[tuple[str, int, int]]]:
-    found = _pattern_spans(texts)
+def _all_spans(texts: pa.Array, tagger: SecretTagger, group: int) -> list[list[tuple[str, int, int]]]:
+    found = _pattern_spans(texts, group)
     for row, start, end in tagger.spans(texts):
         found[row].append((TAGGED, start, end))
     for spans in filter(None, found):
@@ -176,12 +177,16 @@ def _all_spans(texts: pa.Array, tagger: SecretTagger) -> list[list[tuple[str, in
 def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
     """Add ``secrets``: the (kind, start, end) spans of each whole text, in code points with the end exclusive.
 
-    Each pattern's leftmost matches are listed, even where kinds overlap, and the tagger's spans unless a match covers
-    them. Spans are ordered by start, and then as in ``PATTERNS``. A null or empty text has none. Only ``text`` is read,
-    so ids and repeated rows do not matter. Columns of other names are passed on, and no rows give no rows.
+    Each pattern's leftmost matches are listed whole, an assignment with its name, even where kinds overlap. The
+    tagger's spans are listed unless a match covers them. Spans are ordered by start, and then as in ``PATTERNS``. A
+    null or empty text has none. Only ``text`` is read, so ids and repeated rows do not matter. Columns of other names
+    are passed on, and no rows give no rows.
     """
-    result = "array<struct<kind: string, start: long, end: long>>"
-    scan = text_udf(lambda: lambda texts: pa.array(_all_spans(texts, tagger), _SPANS), result, _SLICE_BYTES)
+
+    def spans(texts: pa.Array) -> pa.Array:
+        return pa.array(_all_spans(texts, tagger, _WHOLE_MATCH), _SPANS)
+
+    scan = text_udf(lambda: spans, "array<struct<kind: string, start: long, end: long>>", _SLICE_BYTES)
     return docs.withColumn("secrets", scan(F.expr(TEXT)))
 
 
@@ -199,7 +204,7 @@ def mask_secrets(docs: DataFrame, tagger: SecretTagger, mask: str = "[SECRET]")
         return "".join(parts) + whole[done:]
 
     def changed_texts(texts: pa.Array) -> pa.Array:
-        return pa.array(map(masked, texts, _all_spans(texts, tagger)), pa.string())
+        return pa.array(map(masked, texts, _all_spans(texts, tagger, _SECRET)), pa.string())
 
     changed = text_udf(lambda: changed_texts, "string", _SLICE_BYTES)(F.expr(TEXT))
     return docs.withColumn("text", F.coalesce(changed, "text"))

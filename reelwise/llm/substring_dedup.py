@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -75,6 +76,9 @@ class PassageSettings(NamedTuple):
 _CODE, _CODE_BYTES = "<u2", 2
 _SEEDS = "seed long, text_no long, start int"
 _SEED_TYPES = {"seed": "<i8", "text_no": "<i8", "start": "<i4"}
+_BLOCKS = "bucket long, slice long, seed binary, text_no binary, start binary"
+_SLICE_TYPES = {"text_no": "<i8", "start": "<i4", "source_no": "<i8", "source_start": "<i4", "asked": "?"}
+_ANCHORS = "text_no long, source_no long, diagonal int, start int, end int"
 _PAIR = ("text_no", "source_no")
 _FIRST_PLACE = ("source_no", "source_start")
 _MATCH_FIELDS = dict.fromkeys(_PAIR, pa.int64()) | dict.fromkeys(Match._fields, pa.int32())
@@ -84,6 +88,7 @@ _ROWS_AT_ONCE = 500
 # Seeds take more room than their texts, so they are matched in so many shares, one after another.
 _SHARES = 3
 _SEEDS_AT_ONCE = 500_000
+_LONG_SEEDS_AT_ONCE = 3_000_000
 _WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
 
 
@@ -149,19 +154,19 @@ def _shared(seeds: DataFrame) -> DataFrame:
     return shared
 
 
-def _anchors(shared: DataFrame, length: int) -> DataFrame:
-    """The exact matches with earlier texts that the seeds show. Seeds that follow each other in both are one match."""
+def _merged(seeds: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """Anchors from (text_no, source_no, diagonal, start) rows. Seeds that follow each other in both texts are one."""
+    steps = np.diff([column.to_numpy() for column in seeds.columns]).T
+    breaks = np.flatnonzero((steps != (0, 0, 0, 1)).any(axis=1))
+    ends = seeds["start"].to_numpy()[np.append(breaks, -1)] + length
+    return seeds.take(np.append(0, breaks + 1)).append_column("end", pa.array(ends))
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            steps = np.diff([column.to_numpy() for column in batch.columns]).T
-            breaks = np.flatnonzero((steps != (0, 0, 0, 1)).any(axis=1))
-            ends = batch["start"].to_numpy()[np.append(breaks, -1)] + length
-            yield batch.take(np.append(0, breaks + 1)).append_column("end", pa.array(ends))
 
+def _anchors(shared: DataFrame, length: int) -> DataFrame:
+    """The exact matches with earlier texts that the seeds show."""
     later = shared.where("text_no > source_no").selectExpr(*_PAIR, "source_start - start AS diagonal", "start")
     in_order = later.repartition("text_no").sortWithinPartitions(F.xxhash64(*_PAIR, "diagonal"), "start")
-    return in_order.mapInArrow(merge, "text_no long, source_no long, diagonal int, start int, end int")
+    return in_order.mapInArrow(lambda batches: (_merged(batch, length) for batch in filter(len, batches)), _ANCHORS)
 
 
 def _unsettled(anchors: DataFrame, passages: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -180,36 +185,118 @@ def _unsettled(anchors: DataFrame, passages: DataFrame, settings: PassageSetting
     )
 
 
-def _long_seeds(shared: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The long seeds that some shared seeds form, each at the start of its first. A seed's first place names it."""
-    span, in_run = settings.min_words, settings.min_words - settings.seed_words + 1
-
-    def combine(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        texts = np.repeat(batch["text_no"].to_numpy(), batch["seeds"].value_lengths().to_numpy())
-        starts, sources, source_starts = (field.to_numpy() for field in batch["seeds"].flatten().flatten())
-        names = mix(mix(sources.astype(np.uint64) + np.uint64(1)) + source_starts.astype(np.uint64))
-        left = np.arange(len(starts) - in_run + 1)
-        right = left + in_run - 1
-        left = left[(texts[left] == texts[right]) & (starts[right] - starts[left] < in_run)]
-        seeds = span_hashes(names, left, left + in_run)
-        yield pa.record_batch([seeds.view(np.int64), texts[left], starts[left]], list(_SEED_TYPES))
-        near = np.arange(len(starts))
-        for step in range(1, span + 1):
+def _place_names(text_nos: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return mix(mix(text_nos.astype(np.uint64) + np.uint64(1)) + starts.astype(np.uint64))
+
+
+def _slices(wanted: DataFrame, asked: DataFrame, count: int, span: int) -> DataFrame:
+    """The wanted seeds, packed in order into so many slices of whole texts, each with a bound on its long seeds."""
+
+    def pack(seeds: pa.Table) -> pa.Table:
+        seeds = seeds.sort_by([("text_no", "ascending"), ("start", "ascending"), ("asked", "descending")])
+        texts = np.unique(seeds["text_no"].to_numpy(), return_inverse=True)[1]
+        places, firsts = np.unique(texts << 32 | seeds["start"].to_numpy(), return_index=True)
+        bound = (np.searchsorted(places, places + span, "right") - np.arange(len(places))).sum()
+        packed = {name: binary_of(seeds[name].to_numpy()[firsts], offsets_of([len(places)])) for name in _SLICE_TYPES}
+        return pa.table({"slice": seeds["slice"][:1], "long_seeds": [bound], **packed})
+
+    seeds = wanted.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)))
+    dealt = seeds.selectExpr("*", f"pmod(xxhash64(text_no), {count}) AS slice").repartition(count, "slice")
+    schema = ", ".join(["slice long", "long_seeds long", *(f"{name} binary" for name in _SLICE_TYPES)])
+    return dealt.groupBy("slice").applyInArrow(pack, schema)
+
+
+def _unpacked(blocks: pa.RecordBatch | pa.Table, types: dict[str, str]) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(blocks[name].to_pylist()), dtype) for name, dtype in types.items()]
+
+
+class _Slice:
+    """The seeds in one row of ``_slices``. A seed's first place names it."""
+
+    def __init__(self, row: pa.RecordBatch | pa.Table, settings: PassageSettings):
+        self.texts, self.starts, self.sources, self.source_starts, self.asked = _unpacked(row, _SLICE_TYPES)
+        self.names = _place_names(self.sources, self.source_starts)
+        self.span, self.in_run = settings.min_words, settings.min_words - settings.seed_words + 1
+
+    def _combined(self, near: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        texts, starts, sources, names = self.texts, self.starts, self.sources, self.names
+        left = near[near + self.in_run <= len(starts)]
+        right = left + self.in_run - 1
+        left = left[(texts[left] == texts[right]) & (starts[right] - starts[left] < self.in_run)]
+        yield span_hashes(names, left, left + self.in_run), left
+        for step in range(1, self.span + 1):
             near = near[near + step < len(starts)]
-            near = near[(texts[near] == texts[near + step]) & (starts[near + step] - starts[near] <= span)]
+            near = near[(texts[near] == texts[near + step]) & (starts[near + step] - starts[near] <= self.span)]
             # Two seeds that first occur as a pair would only lead to the same text again.
-            apart = source_starts[near + step] - source_starts[near]
-            left = near[(sources[near] != sources[near + step]) | (apart <= 0) | (apart > span)]
-            seeds = mix(mix(names[left]) + names[left + step])
-            yield pa.record_batch([seeds.view(np.int64), texts[left], starts[left]], list(_SEED_TYPES))
+            apart = self.source_starts[near + step] - self.source_starts[near]
+            left = near[(sources[near] != sources[near + step]) | (apart <= 0) | (apart > self.span)]
+            yield mix(mix(names[left]) + names[left + step]), left
 
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in runs(batch["seeds"].value_lengths().to_numpy(), _SEEDS_AT_ONCE):
-                yield from combine(batch[part])
+    def long_seeds(self, share: int, shares: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """A share's distinct long seeds in order, the seed where each first starts, all such seeds, and how many."""
+        chosen = np.flatnonzero(self.names % np.uint64(shares) == share)
+        seeds, lefts = (np.concatenate(parts) for parts in zip(*self._combined(chosen)))
+        order = np.argsort(seeds.view(np.int64))
+        seeds, counts = np.unique(seeds.view(np.int64)[order], return_counts=True)
+        return seeds, np.minimum.reduceat(lefts[order], offsets_of(counts)[:-1]), lefts[order], counts
 
-    listed = F.sort_array(F.collect_list(F.struct("start", *_FIRST_PLACE))).alias("seeds")
-    return shared.repartition("text_no").groupBy("text_no").agg(listed).mapInArrow(select, _SEEDS)
+
+def _blocks(buckets: np.ndarray | int, slices: np.ndarray | int, *columns: np.ndarray) -> pa.RecordBatch:
+    """Seeds with a place each, packed into one row per bucket and slice."""
+    keys = buckets << 32 | slices
+    order = np.argsort(keys)
+    keys, sizes = np.unique(keys, return_counts=True)
+    packed = (binary_of(column[order], offsets_of(sizes)) for column in columns)
+    return pa.record_batch([*np.divmod(keys, 1 << 32), *packed], ["bucket", "slice", *_SEED_TYPES])
+
+
+def _earlier_places(slices: DataFrame, share: int, shares: int, buckets: int, settings: PassageSettings) -> DataFrame:
+    """For each slice, the first places of those of a share's long seeds that first occur in another slice.
+
+    A slice offers each long seed once, so a common one does not swell its bucket.
+    """
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            own = _Slice(row, settings)
+            seeds, firsts, _, _ = own.long_seeds(share, shares)
+            yield _blocks(seeds % buckets, row["slice"][0].as_py(), seeds, own.texts[firsts], own.starts[firsts])
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        seeds, texts, starts = _unpacked(bucket, _SEED_TYPES)
+        holders = bucket["slice"].to_numpy()[owners_of(numbers_of(bucket["start"], "<i4")[1])]
+        _, which, counts = np.unique(seeds, return_inverse=True, return_counts=True)
+        order = np.flatnonzero(counts[which] > 1)
+        order, counts = order[np.lexsort((texts[order], seeds[order]))], counts[counts > 1]
+        firsts = np.repeat(order[offsets_of(counts)[:-1]], counts)
+        later, firsts = order[order != firsts], firsts[order != firsts]
+        return pa.table(_blocks(0, holders[later], seeds[later], texts[firsts], starts[firsts]))
+
+    return slices.mapInArrow(offer, _BLOCKS).groupBy("bucket").applyInArrow(answer, _BLOCKS)
+
+
+def _long_anchors(slices: DataFrame, earlier: DataFrame, shares: int, settings: PassageSettings) -> DataFrame:
+    """The matches of the asked seeds with the earlier texts that first hold a long seed which starts with them."""
+
+    def match(row: pa.Table, blocks: pa.Table) -> pa.Table:
+        own, found = _Slice(row, settings), []
+        known, known_texts, known_starts = _unpacked(blocks, _SEED_TYPES)
+        for share in range(shares):
+            seeds, firsts, lefts, counts = own.long_seeds(share, shares)
+            sources, source_starts = own.texts[firsts], own.starts[firsts]
+            at = pc.index_in(seeds, pa.array(known)).fill_null(-1).to_numpy()
+            sources[at >= 0], source_starts[at >= 0] = known_texts[at[at >= 0]], known_starts[at[at >= 0]]
+            which = owners_of(offsets_of(counts))
+            later = own.asked[lefts] & (own.texts[lefts] > sources[which])
+            lefts, which = lefts[later], which[later]
+            matches = pa.table({"left": lefts, "source_no": sources[which], "source_start": source_starts[which]})
+            found.append(matches.group_by(matches.column_names, use_threads=False).aggregate([]))
+        lefts, sources, source_starts = (column.to_numpy() for column in pa.concat_tables(found).columns)
+        columns = [own.texts[lefts], sources, source_starts - own.starts[lefts], own.starts[lefts]]
+        matches = pa.record_batch(columns, [*_PAIR, "diagonal", "start"]).take(np.lexsort(columns[::-1]))
+        return pa.table(_merged(matches, settings.seed_words) if len(matches) else {})
+
+    return slices.groupBy("slice").cogroup(earlier.groupBy("slice")).applyInArrow(match, _ANCHORS)
 
 
 def _chained(anchors: DataFrame, settings: PassageSettings, min_seeds: int = 1) -> DataFrame:
@@ -236,6 +323,19 @@ def _row_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
             yield batch.slice(start, _ROWS_AT_ONCE).to_pylist()
 
 
+def _shared_bigrams(words: pa.Array, source_words: pa.Array) -> np.ndarray:
+    """Per row, how many bigrams of its words are also in those of its source."""
+
+    def bigrams(excerpts: pa.Array) -> np.ndarray:
+        codes, bounds = numbers_of(excerpts, _CODE)
+        rows = owners_of(bounds)
+        return np.sort(((rows[1:] << 16 | codes[:-1]) << 16 | codes[1:])[rows[1:] == rows[:-1]])
+
+    own, theirs = bigrams(words), bigrams(source_words)
+    shared = own[np.append(theirs, -1)[np.searchsorted(theirs, own)] == own]
+    return np.bincount(shared >> 32, minlength=len(words))
+
+
 def _aligned(chained: DataFrame, coded: DataFrame, settings: PassageSettings) -> DataFrame:
     """The passages of the chains. Only the words within reach of a chain are cut from its two texts."""
     # One source may have very many chains, so it is joined first, and the alignments are spread by the other text.
@@ -250,19 +350,20 @@ def _aligned(chained: DataFrame, coded: DataFrame, settings: PassageSettings) ->
     # Excerpts that have room for a whole passage hold none unless they share as many bigrams as it must.
     min_bigrams = settings.intact(2) if settings.reach >= 2 * settings.min_words else 0
 
-    def passages(row: dict) -> Iterator[dict]:
-        words, source = (np.frombuffer(row[name], _CODE).tolist() for name in ("words", "source_words"))
-        if sum(map(set(pairwise(source)).__contains__, pairwise(words))) < min_bigrams:
-            return
-        origins = np.array([row["origin"], row["origin"], row["source_origin"], row["source_origin"]])
-        chain = [Match(*anchor) for anchor in (row["anchors"] - origins).tolist()]
-        for found in align(words, source, chain, settings.words_per_edit, settings.max_edits, settings.reach):
-            if found.end - found.start >= settings.min_words:
-                yield row | Match(*(found[:4] + origins).tolist(), found.edits)._asdict()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _row_lists(batches):
-            yield pa.RecordBatch.from_pylist([passage for row in rows for passage in passages(row)], _PASSAGES)
+        for batch in sliced(batches, "words"):
+            batch = batch.filter(_shared_bigrams(batch["words"], batch["source_words"]) >= min_bigrams)
+            origins = np.repeat([batch[name].to_numpy() for name in ("origin", "source_origin")], 2, axis=0).T
+            bounds = offsets_of(batch["anchors"].value_lengths().to_numpy())
+            anchors = batch["anchors"].flatten().flatten().to_numpy().reshape(-1, 4) - origins[owners_of(bounds)]
+            anchors = [Match(*anchor) for anchor in anchors.tolist()]
+            excerpts = (numbers_of(batch[name], _CODE) for name in ("words", "source_words"))
+            listed = [anchors[first:last] for first, last in pairwise(bounds.tolist())]
+            aligned = align(*excerpts, listed, settings.words_per_edit, settings.max_edits, settings.reach)
+            found = [(row, *match) for row, match in aligned if match.end - match.start >= settings.min_words]
+            rows, *places, edits = np.array(found, np.int32).reshape(-1, 1 + len(Match._fields)).T
+            pair = (batch[name].take(rows) for name in _PAIR)
+            yield pa.record_batch([*pair, *(places + origins[rows].T), edits], schema=_PASSAGES)
 
     return chained.mapInArrow(run, from_arrow_schema(_PASSAGES))
 
@@ -279,16 +380,22 @@ def _passages(coded: DataFrame, n_words: int, settings: PassageSettings) -> Data
 
     unsettled = materialize(_unsettled(anchors, direct, settings))
     wanted = join_skewed(shared, unsettled.select(*_FIRST_PLACE).distinct(), _FIRST_PLACE, "left_semi")
-    long_shared = _shared(_long_seeds(wanted, settings))
-    release(anchors, *shares)
-    asked = long_shared.join(unsettled, ["text_no", "start"], "left_semi").distinct()
-    found = direct.union(_aligned(_chained(_anchors(asked, length), settings), coded, settings))
+    count = max(task_count(coded.sparkSession), shared.count() // _SEEDS_AT_ONCE)
+    bounds = {name: F.expr(f"coalesce({name}(long_seeds), 0)") for name in ("sum", "max")}
+    slices, size = materialize_measured(_slices(wanted, unsettled, count, settings.min_words), **bounds)
+    release(anchors, unsettled, *shares)
+    # Long seeds can far outnumber the words, so they are matched in shares no larger than those of the short ones.
+    parts = 1 + max(size["sum"] // (buckets * _SEEDS_AT_ONCE), size["max"] // _LONG_SEEDS_AT_ONCE)
+    earlier = [materialize(_earlier_places(slices, part, parts, buckets, settings)) for part in range(parts)]
+    further = materialize(_long_anchors(slices, reduce(DataFrame.union, earlier), parts, settings))
+    release(slices, *earlier)
+    found = direct.union(_aligned(_chained(further, settings), coded, settings))
 
     order = "start, end DESC, source_no, edits, source_start, source_end"
     before = f"PARTITION BY text_no ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     outer = found.selectExpr("*", f"max(end) OVER ({before}) AS covered").where("end > coalesce(covered, 0)")
     table = materialize(outer.drop("covered"))
-    release(direct, unsettled, long_shared)
+    release(direct, further)
     return table
 
 

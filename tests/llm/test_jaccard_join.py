@@ -6,7 +6,9 @@ import pyarrow as pa
 import pytest
 
 from reelwise.llm import jaccard_join
+from reelwise.llm.corpus import keyed
 from reelwise.llm.jaccard_join import JoinSettings
+from tests.comparing import shuffled_rows
 from tests.llm.sample import ODD_ROWS, ascii_lower, documents, edited, in_order, plain_words, prose, words
 
 BASE, CHAIN = prose("base", 150), words("chain", 400)
@@ -136,3 +138,10 @@ def test_a_text_beside_every_block_of_huge_buckets_is_no_hot_key(spark):
     assert [key["count"] for key in keys if key.fetched == -1] == [4]
     sizes = [key["count"] for key in keys if key.fetched == -2]
     assert sum(sizes) == 40_000 and max(sizes) <= 1024 and len(sizes) <= 44
+
+
+def test_only_wanted_texts_are_shuffled(spark):
+    docs = documents(spark, [(at, prose(at, 20)) for at in range(500)])
+    bodies = jaccard_join._with_bodies(keyed(docs).where("doc_id < 5"), docs)
+    assert shuffled_rows(bodies) < 50
+    assert {row.doc_id: row.text for row in bodies.collect()} == {at: prose(at, 20) for at in range(5)}

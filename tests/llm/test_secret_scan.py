@@ -28,7 +28,7 @@ def pattern_spans(text):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
     spans = [
-        (kind, *found.span(1))
+        (kind, *found.span())
         for kind, pattern, least in kinds
         for found in re.finditer(pattern, text or "")
         if len(found[1]) >= least
@@ -49,6 +49,11 @@ def test_pattern_spans_are_exact_and_the_tagger_adds_what_they_miss(spark, tagge
     assert secrets.keys() == {1, 2, 3, 4, 5} and secrets[4] == [UNPATTERNED] and secrets[5] == ["hunter42"]
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tagger):
+    (row,) = find_secrets(documents(spark, ROWS[:1]), tagger).collect()
+    assert list(map(tuple, row.secrets)) == [("assign", 5, 34), ("hex", 14, 34), ("access", 40, 58)]
+
+
 def test_masking_changes_only_the_secrets(spark, tagger):
     docs = documents(spark, [ROWS[0], *ODD_ROWS])
     first, *others = mask_secrets(docs, tagger).collect()

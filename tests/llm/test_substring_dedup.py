@@ -1,7 +1,10 @@
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelwise.llm import substring_dedup
 from reelwise.llm.chaining import Match, chain_scores, edit_distance, merge_overlaps
 from reelwise.llm.substring_dedup import remove_repeated_passages
 from tests.llm.sample import ODD_ROWS, ascii_lower, documents, edited, plain_words, prose, words
@@ -92,6 +95,22 @@ def test_an_edited_passage_is_found_when_its_parts_first_occur_in_different_text
     assert sorted(found.select("doc_id", "n_removed", "passages.source_id").collect()) == expected
 
 
+def test_pairs_of_common_seeds_are_never_stored_as_rows(spark, monkeypatch):
+    # The texts are made up for the test: the same short lines in ever new orders.
+    lines, chance, sizes = [prose(f"line {at}", 12) for at in range(60)], random.Random(0), []
+    rows = [(at, " ".join(chance.sample(lines, 10))) for at in range(60)]
+    materialize = substring_dedup.materialize
+
+    def counted(frame):
+        table = materialize(frame)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(substring_dedup, "materialize", counted)
+    assert remove_repeated_passages(documents(spark, rows)).where("n_removed = 0").count() == len(rows)
+    assert max(sizes) <= sum(len(text.split()) for _, text in rows)
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 80), st.integers(0, 80), st.integers(1, 12)), max_size=15))
 def test_chaining_through_the_tree_equals_trying_every_predecessor(seeds):

@@ -1,10 +1,12 @@
 import dataclasses
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 
+from reelwise.functions import term_vectors
 from reelwise.functions.term_vectors import stem
 from reelwise.operators import analysis, pages
 from tests import plain_text
@@ -131,3 +133,15 @@ def test_words_are_counted_in_the_zone_of_the_last_heading_or_paragraph_tag(spar
         ("g", 0, 1, 0, 1),
         ("h", 0, 0, 1, 1),
     ]
+
+
+def test_grouping_more_texts_in_one_batch_takes_no_more_memory():
+    def peak(texts):
+        tokens = pa.array([[f"word{at % 300}" for at in range(1000)]] * texts)
+        tracemalloc.start()
+        assert sum(map(len, term_vectors._group_in_slices([(tokens, pa.repeat(True, texts))]))) == texts
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(500) * 1.5 > peak(3000)

@@ -8,13 +8,21 @@ import pytest
 
 from reelwise.jobs import collaborative as jobs
 from reelwise.jobs import ratings as rating_jobs
-from reelwise.operators import cosines, graph, neighbours, prediction, ratings, similarity
+from reelwise.operators import cosines, graph, neighbours, partners, prediction, ratings, similarity
 from reelwise.operators.recommendations import best_picks
 from reelwise.plans.ratings_sql import RATINGS_MERGE_SQL
 from reelwise.sources.scratch import materialize
 from reelwise.sources.tables import SCHEMAS, read_table
 from tests.awkward_tables import awkward_tables, numbered, write_tables
-from tests.comparing import assert_same_frames, assert_same_rows, final_plan, rows_of, run_sql, same_value
+from tests.comparing import (
+    assert_same_frames,
+    assert_same_rows,
+    final_plan,
+    rows_of,
+    run_sql,
+    same_value,
+    shuffled_rows,
+)
 
 # Four users whose means are all 3, small enough to work through by hand.
 HAND_RATINGS = {1: {1: 5, 2: 3, 3: 1}, 2: {1: 4, 2: 4, 3: 1}, 3: {1: 2, 4: 4}, 4: {4: 3}}
@@ -197,6 +205,40 @@ def test_nearest_users_equal_brute_force(skewed, skewed_ratings, all_pairs, k, c
     assert same_value(rows_of(neighbours.nearest_users(skewed, k, crowd_size)), expected)
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Small inputs go the way of large ones, and some of their members count as heavy."""
+    monkeypatch.setattr(partners, "MANY_PRODUCTS", 5000)
+    monkeypatch.setattr(partners, "HEAVY_LOAD", 200)
+
+
+def test_only_wanted_partners_leave_their_task(skewed, all_pairs, as_if_large):
+    edges, crowds = cosines.edges_outside_crowds(similarity.user_cells(skewed), lambda edge: edge["common"] > 6, 20)
+    expected = [(*ends, *pair[2:]) for pair in all_pairs if pair[2] > 6 for ends in itertools.permutations(pair[:2])]
+    found = edges.select("member", "other", "common", "similarity").fillna(0.0)
+    assert len(crowds) == 6 and shuffled_rows(found) < sum(pair[2] > 0 for pair in all_pairs) / 4
+    assert expected and same_value(sorted(map(tuple, found.collect())), sorted(expected))
+
+
+def test_nearest_users_of_a_large_input_equal_brute_force(skewed, skewed_ratings, all_pairs, as_if_large):
+    test_nearest_users_equal_brute_force(skewed, skewed_ratings, all_pairs, 2, 80)
+
+
+def test_pairs_of_a_large_input_equal_brute_force(skewed, all_pairs, as_if_large):
+    expected = [pair for pair in all_pairs if pair[2] >= 2]
+    assert same_value(rows_of(cosines.cosine_pairs(similarity.user_cells(skewed), 2, 20).fillna(0.0)), expected)
+    assert same_value(rows_of(similarity.overlapping_user_pairs(skewed, 2, crowd_size=20)), expected)
+
+
+def test_census_of_a_large_input_equals_brute_force(skewed, skewed_ratings, all_pairs, as_if_large):
+    kinds = {user: [] for user in sorted(skewed_ratings)}
+    for first, second, common, value in all_pairs:
+        for user in (first, second):
+            kinds[user].append((value > 0, value < 0, common > 0 and value == 0, common == 0, common == 1))
+    expected = [(user, *map(sum, zip(*others))) for user, others in kinds.items()]
+    assert rows_of(similarity.pair_census(skewed, crowd_size=80)) == expected
+
+
 def test_a_user_who_disagrees_with_all_the_first_users_still_finds_neutral_ones(spark):
     by_user = {user: {1: 5, 2: 1} for user in range(1, 40)} | {40: {1: 1, 2: 5}, 41: {3: 4}}
     nearest = neighbours.nearest_users(centred_of(spark, by_user), k=2).where("user_id = 40")

@@ -1,4 +1,5 @@
 import dataclasses
+import itertools
 import random
 import re
 
@@ -11,7 +12,7 @@ from reelwise.operators.documents import look_up
 from reelwise.operators.index import build_index, heaviest_terms, term_vectors, term_weights
 from reelwise.sources.store import Draft, Store
 from reelwise.sources.tables import SCHEMAS
-from tests.comparing import assert_same_frames, final_plan, rows_of, settings
+from tests.comparing import assert_same_frames, final_plan, rows_of, settings, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -117,6 +118,17 @@ def test_sharing_hot_terms_changes_no_similar_document(spark):
     assert_same_frames(shared, direct)
 
 
+def test_documents_that_share_too_few_terms_are_never_shuffled(spark):
+    chance = random.Random(0)
+    texts = [set(chance.sample(range(400), 10)) for _ in range(1500)]
+    rows = [(number, " ".join(map(str, text))) for number, text in enumerate(texts)]
+    index = build_index(spark.createDataFrame(rows, "movie_id bigint, text string"), {"text": analysis.WHITESPACE})
+    hits = more_like_this.similar_documents(index, more_like_this.terms_of_all(index, ["text"]), size=100)
+    shared = [(one, other, len(texts[one] & texts[other])) for one, other in itertools.permutations(range(1500), 2)]
+    assert rows_of(hits, "query_id", "similar_id", "matched_terms") == [pair for pair in shared if pair[2] >= 3]
+    assert shuffled_rows(hits) < sum(pair[2] > 0 for pair in shared) / 10
+
+
 def test_unknown_fields_and_ids_are_reported(spark, awkward_dir, index_dir, tmp_path):
     answered = jobs.answer_searches(spark, index_dir, awkward_dir, str(tmp_path / "match"))
     assert rows_of(answered.read("unknown_fields"), "field_name") == [(None,), ("plot",)]
@@ -166,3 +178,26 @@ def test_an_index_applies_its_named_stop_list_to_queries_too(spark, awkward_dir,
     assert rows_of(hits.select("search_id").distinct()) == [(2,)]
     with pytest.raises(ValueError, match="no stop list is named other"):
         indexing.remap_index(spark, stored.folder, {"title": analysis.Analyzer(stop_list="other")}, lists)
+
+
+def numbers_index(spark, monkeypatch):
+    """An index of a thousand postings, of which a task is to rank a hundred."""
+    monkeypatch.setattr("reelwise.operators.index.POSTINGS_PER_TASK", 100)
+    documents = spark.range(500).selectExpr("id AS movie_id", "concat('a', id % 7, ' b', id % 11) AS text")
+    return build_index(documents, {"text": analysis.WHITESPACE})
+
+
+def test_more_postings_are_weighed_by_more_tasks(spark, monkeypatch):
+    assert heaviest_terms(numbers_index(spark, monkeypatch)).rdd.getNumPartitions() == 10
+
+
+def test_query_terms_of_more_postings_are_chosen_by_more_tasks(spark, monkeypatch):
+    assert more_like_this.terms_of_all(numbers_index(spark, monkeypatch), ["text"]).rdd.getNumPartitions() == 10
+
+
+def test_a_large_collection_is_indexed_in_many_small_parts(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(indexing, "DOCUMENT_BYTES_PER_TASK", 500)
+    stored = indexing.index_movies(spark, awkward_dir, str(tmp_path), analysis.KEYWORD_MAPPING, quarantine=False)
+    postings = stored.read("postings")
+    assert len(postings.inputFiles()) > spark.sparkContext.defaultParallelism
+    assert_same_frames(postings, analysis.analyze(stored.read("documents"), analysis.KEYWORD_MAPPING, ["movie_id"]))
