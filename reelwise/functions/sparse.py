@@ -31,6 +31,12 @@ def numbered(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct, places[encoded.indices.to_numpy()]
 
 
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ``sizes[i]`` places from ``starts[i]`` on, for one i after another."""
+    shifts = (starts + sizes - sizes.cumsum()).repeat(sizes)
+    return shifts + np.arange(len(shifts))
+
+
 def meetings(
     owners: np.ndarray, starts: np.ndarray, sizes: np.ndarray, partners: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

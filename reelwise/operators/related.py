@@ -1,11 +1,19 @@
 """Pairs of documents whose whole tf-idf vectors point the same way, found without comparing all pairs."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions import sparse
 from reelwise.functions.core import exprs, fingerprint, rounded
 from reelwise.operators.joins import join_skewed, join_sliced
-from reelwise.operators.pairs import IN_ORDER, pair_sums, plan_tiling
+from reelwise.operators.pairs import Tiling
+from reelwise.session import task_count
 from reelwise.sources.scratch import materialize, materialize_measured
 
 # Of more documents than this with one vector, only the first is compared, and the others take over its pairs.
@@ -16,6 +24,9 @@ MANY_COPIES = 50
 _REST_SHARE = 0.85
 _ROUNDING_MARGIN = 1e-6
 _SIDES = ("first", "second")
+# A task holds the vectors of two blocks, each of about so many entries at most.
+_ENTRIES_PER_BLOCK = 3_000_000
+_PAIRS_AT_ONCE = 100_000
 
 
 def related_pairs(vectors: DataFrame, threshold: float = 0.3, many_copies: int = MANY_COPIES) -> DataFrame:
@@ -24,12 +35,14 @@ def related_pairs(vectors: DataFrame, threshold: float = 0.3, many_copies: int =
     A signature holds all of a document's terms but the commonest, which together cannot reach the threshold. Only
     signatures are multiplied out, and only the pairs that the rest could lift to the threshold are then completed.
     """
-    documents = materialize(signed_documents(vectors, threshold))
-    groups = documents.groupBy("look").agg(*exprs("min(movie_id) AS original", "count(*) AS list_size"))
+    n_entries = F.expr("nvl(sum(size(entries)), 0)")
+    documents, size = materialize_measured(signed_documents(vectors, threshold), entries=n_entries)
+    totals = exprs("min(movie_id) AS original", "count(*) AS list_size", "min_by(mass, movie_id) AS inner_similarity")
+    groups = documents.groupBy("look").agg(*totals)
     groups, found = materialize_measured(groups.where(f"list_size > {many_copies}"), groups=F.count("*"))
     compared = join_skewed(documents, groups, "look", "left").where("original IS NULL OR original = movie_id")
-    candidates = candidate_pairs(compared, threshold).union(groups.select("original", "original"))
-    pairs = _with_cosines(candidates, documents)
+    pairs = _close_pairs(_in_tiles(compared, size["entries"]), threshold - _ROUNDING_MARGIN)
+    pairs = pairs.union(groups.select("original", "original", "inner_similarity"))
     pairs = pairs.where(f"{rounded('similarity', 6)} >= {threshold}D")
     if found["groups"]:
         pairs = _handed_to_copies(materialize(pairs), groups, join_skewed(documents, groups, "look"))
@@ -57,28 +70,75 @@ def signed_documents(vectors: DataFrame, threshold: float) -> DataFrame:
     return documents.selectExpr("*", f"{look} AS look")
 
 
-def candidate_pairs(documents: DataFrame, threshold: float) -> DataFrame:
-    """(first, second) for the ``signed_documents`` whose cosine may reach the threshold.
+def _in_tiles(documents: DataFrame, n_entries: int) -> DataFrame:
+    """Deal ``signed_documents`` into blocks. In the ``tile`` of any two blocks, one ``asks`` and one ``answers``."""
+    blocks = max(math.isqrt(2 * task_count(documents.sparkSession)), 1 + n_entries // _ENTRIES_PER_BLOCK)
+    tiling = Tiling(blocks, blocks, [])
+    seats = f"pmod(xxhash64(movie_id), {blocks}) AS block", f"explode(sequence(0, {blocks - 1})) AS other"
+    seated = documents.selectExpr("*", *seats).selectExpr(
+        f"{tiling.tile('least(block, other)', 'greatest(block, other)')} AS tile",
+        "block <= other AS asks",
+        "block >= other AS answers",
+        "movie_id",
+        "rest",
+        *(f"entries.{name} AS {name}" for name in ("term", "weight", "in_signature")),
+    )
+    return seated.repartitionById(tiling.tiles, "tile")
+
+
+def _close_pairs(tiles: DataFrame, bar: float) -> DataFrame:
+    """(first, second, similarity) for the pairs of each tile whose cosine reaches the bar. No other leaves its task.
 
     Both rests are prefixes of one order, so all common terms outside the two signatures lie in the longer rest. They
-    add at most its length times the length of what the other document has not matched yet.
+    add at most its length.
     """
-    cells = documents.selectExpr("movie_id AS member", "mass", "rest", "inline(entries) AS (context, value, signed)")
-    cells = cells.where("signed")
-    bounds = (
-        f"{side}_rest * sqrt(greatest({other}_mass - {other}_norm, 0))"
-        for side, other in (("left", "right"), ("right", "left"))
-    )
-    sums = pair_sums(cells, plan_tiling(cells), "mass", "rest")
-    return sums.where(f"dot + greatest({', '.join(bounds)}) >= {threshold - _ROUNDING_MARGIN}D").selectExpr(*IN_ORDER)
-
 
-def _with_cosines(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Look each term of the first document up in the second, which is linear in the length of the texts."""
-    asked = join_skewed(pairs, documents.selectExpr("movie_id AS first", "entries"), "first")
-    held = documents.selectExpr("movie_id AS second", "inline(entries) AS (term, other_weight, signed)")
-    shared = asked.selectExpr(*_SIDES, "inline(entries)").join(held, ["second", "term"])
-    return shared.groupBy(*_SIDES).agg(F.expr("sum(weight * other_weight) AS similarity"))
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        ids, rests, asks, answers = (tile[name].to_numpy() for name in ("movie_id", "rest", "asks", "answers"))
+        sizes = pc.list_value_length(tile["term"]).to_numpy()
+        terms = sparse.entries(tile["term"]).dictionary_encode().indices.to_numpy()
+        weights = sparse.entries(tile["weight"]).to_numpy()
+        signed = sparse.entries(tile["in_signature"]).to_numpy(zero_copy_only=False)
+        del tile
+
+        offsets, least_dot = np.cumsum(sizes) - sizes, bar - rests.max()
+        posted = np.flatnonzero(signed & answers.repeat(sizes))
+        posted = posted[np.argsort(terms[posted], kind="stable")]
+        holders, held = np.arange(len(ids)).repeat(sizes)[posted], weights[posted]
+        counts = np.bincount(terms[posted], minlength=terms.max() + 1)
+        starts, dots, vector = np.cumsum(counts) - counts, np.zeros(len(ids)), np.zeros(len(counts))
+
+        def partners(row: int) -> tuple[np.ndarray, np.ndarray]:
+            own = slice(offsets[row], offsets[row] + sizes[row])
+            probes = terms[own][signed[own]]
+            if answers[row]:
+                # A document heads its own lists when its turn comes, and leaves them so that each pair meets once.
+                starts[probes] += 1
+                counts[probes] -= 1
+            places = sparse.spans(starts[probes], counts[probes])
+            met = holders[places]
+            np.add.at(dots, met, held[places] * weights[own][signed[own]].repeat(counts[probes]))
+            hopeful = met[dots[met] >= least_dot]
+            hopeful = np.unique(hopeful[dots[hopeful] + np.maximum(rests[hopeful], rests[row]) >= bar])
+            lengths, vector[terms[own]] = sizes[hopeful], weights[own]
+            places = sparse.spans(offsets[hopeful], lengths)
+            cosines = np.add.reduceat(vector[terms[places]] * weights[places], lengths.cumsum() - lengths)
+            dots[met] = vector[terms[own]] = 0
+            return hopeful[cosines >= bar], cosines[cosines >= bar]
+
+        askers, found, waiting = np.flatnonzero(asks).tolist(), [], 0
+        for row in askers:
+            others, cosines = partners(row)
+            if len(others):
+                found.append((ids[[row] * len(others)], ids[others], cosines))
+                waiting += len(others)
+            if found and (waiting >= _PAIRS_AT_ONCE or row == askers[-1]):
+                yield pa.record_batch(list(map(np.concatenate, zip(*found))), [*_SIDES, "similarity"])
+                found, waiting = [], 0
+
+    id_type = dict(tiles.dtypes)["movie_id"]
+    return tiles.groupBy("tile").applyInArrow(match, f"first {id_type}, second {id_type}, similarity double")
 
 
 def _handed_to_copies(pairs: DataFrame, groups: DataFrame, copies: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from reelwise.operators.related import related_pairs
 from reelwise.operators.similarity import overlapping_user_pairs
 from reelwise.plans import collaborative, collaborative_sql, importance, importance_sql, ratings, search, text, text_sql
 from tests.awkward_tables import numbered, write_tables
-from tests.comparing import assert_same_frames, rows_of, run_sql
+from tests.comparing import assert_same_frames, rows_of, run_sql, shuffled_rows
 
 RELATED_PAIRS = f"""
 WITH {text_sql.ABSTRACTS},
@@ -140,6 +140,16 @@ def test_movies_that_are_related_only_through_their_lighter_terms_are_found(spar
     assert assert_all_related_movies(spark, folder) == 6000
 
 
+def test_pairs_that_only_look_related_are_never_shuffled(spark):
+    held = np.random.default_rng(0).random((600, 300)).argsort(axis=1) < 16
+    rows = [(movie, str(term), int(held[:, term].sum()), 0.25) for movie, term in np.argwhere(held).tolist()]
+    pairs = related_pairs(spark.createDataFrame(rows, "movie_id bigint, term string, doc_freq bigint, weight double"))
+    cosines = np.triu(held.astype(int) @ held.T / 16, 1)
+    expected = [(first, second, cosines[first, second]) for first, second in np.argwhere(cosines >= 0.3).tolist()]
+    assert expected and rows_of(pairs) == expected
+    assert shuffled_rows(pairs) < len(rows)
+
+
 def test_comparing_one_of_many_copies_changes_no_related_pair(spark):
     texts = ["a b c"] * 7 + ["a b d"] * 4 + [f"e f unique{number}" for number in range(5)] + ["a c", "e g", "g", "h"]
     documents = spark.createDataFrame(list(enumerate(texts[::2] + texts[1::2])), "movie_id bigint, text string")
