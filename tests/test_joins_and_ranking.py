@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.functions.core import fixed_point, literal
+from reelwise.operators import ranking
 from reelwise.operators.joins import MAX_LOCAL_LOAD, join_skewed, join_sliced, latest_by_key, sum_user_lists
 from reelwise.operators.ranking import first_unseen, number_rows, top_k
 from tests.comparing import final_plan, rows_of, settings
@@ -106,3 +107,22 @@ def test_fixed_point_text_has_no_exponent_and_no_negative_zero(spark):
 def test_any_text_can_be_a_literal(spark):
     texts = ["", "it's", '\\n"', "${env:HOME}", "a\nb", "\\u0041", "%_\\%", "\0🙂"]
     assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts
+
+
+def test_only_very_long_lists_are_numbered_across_tasks(spark, monkeypatch):
+    lists, numbered = {1: range(50), 2: range(20), 3: range(14), 4: range(1)}, []
+
+    def counted(rows, *arguments):
+        numbered.append(rows.count())
+        return number_rows(rows, *arguments)
+
+    monkeypatch.setattr(ranking, "MAX_LOCAL_LIST", 20, raising=False)
+    monkeypatch.setattr(ranking, "number_rows", counted)
+    rows = [(None, 0), *((owner, item) for owner, items in lists.items() for item in items)]
+    chunks = ranking.in_chunks(spark.createDataFrame(rows, "owner bigint, item bigint"), "owner", ["-item"], 7)
+    assert rows_of(chunks, "owner", "chunk_no", "list_size", "entries.item") == [
+        (owner, start // 7, len(items), list(items[::-1][start : start + 7]))
+        for owner, items in lists.items()
+        for start in items[::7]
+    ]
+    assert numbered == [50]
