@@ -230,6 +230,15 @@ def test_pairs_of_a_large_input_equal_brute_force(skewed, all_pairs, as_if_large
     assert same_value(rows_of(similarity.overlapping_user_pairs(skewed, 2, crowd_size=20)), expected)
 
 
+@pytest.mark.parametrize("min_common", [1, 2])
+def test_pairs_of_some_users_of_a_large_input_are_made_user_by_user(skewed, all_pairs, as_if_large, min_common):
+    cells = similarity.user_cells(skewed).selectExpr("*", "member % 3 != 1 AS in_focus")
+    pairs = cosines.cosine_pairs(cells, min_common, 20).fillna(0.0)
+    expected = [pair for pair in all_pairs if pair[2] >= min_common and (pair[0] % 3 != 1 or pair[1] % 3 != 1)]
+    assert "FlatMapGroupsInArrow" in final_plan(pairs)
+    assert same_value(sorted(map(tuple, pairs.collect())), expected)
+
+
 def test_census_of_a_large_input_equals_brute_force(skewed, skewed_ratings, all_pairs, as_if_large):
     kinds = {user: [] for user in sorted(skewed_ratings)}
     for first, second, common, value in all_pairs:
