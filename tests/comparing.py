@@ -74,13 +74,21 @@ def final_plan(frame) -> str:
 
 def shuffled_rows(frame) -> int:
     """How many rows all shuffles of a frame's plan write."""
+    return _shuffled(frame, "shuffleRecordsWritten")
 
+
+def shuffled_bytes(frame) -> int:
+    """How many bytes they write, before compression."""
+    return _shuffled(frame, "dataSize")
+
+
+def _shuffled(frame, metric: str) -> int:
     def written(node) -> int:
         if node.nodeName().endswith("QueryStage"):
             return written(node.plan())
-        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own, children = node.metrics().get(metric), node.children()
         below = sum(written(children.apply(at)) for at in range(children.size()))
-        return below + (own.get().value() if own.isDefined() else 0)
+        return below + (own.get().value() if node.metrics().contains("shuffleRecordsWritten") else 0)
 
     frame.collect()
     return written(frame._jdf.queryExecution().executedPlan().executedPlan())

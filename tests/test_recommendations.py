@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from reelwise.operators import graph, recommendations
-from tests.comparing import rows_of
+from reelwise.sources.scratch import materialize
+from tests.comparing import rows_of, same_value, shuffled_bytes
 
 PICKS = "user_id, pick_rank, movie_id"
 
@@ -47,3 +48,17 @@ def test_influence_equals_twenty_steps_of_the_transition_matrix(spark):
         expected = 0.05 + 0.85 * expected @ handed
     found = rows_of(graph.influence(spark.range(3).toDF("user_id"), links))
     assert found == [(user, 1, pytest.approx(value)) for user, value in enumerate(expected)]
+
+
+def test_terms_of_a_movie_are_not_shuffled_once_per_rating(spark):
+    chance = np.random.default_rng(0)
+    diffs, weights = chance.normal(size=(200, 30)), chance.random((30, 20))
+    # The first user's count is so high that their terms are summed by many tasks.
+    rows = [(user, movie, float(diff), 30 if user else 10**6) for (user, movie), diff in np.ndenumerate(diffs)]
+    centred = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, diff double, rating_count bigint")
+    terms = [(movie, f"{term:040}", float(weight)) for (movie, term), weight in np.ndenumerate(weights)]
+    terms = spark.createDataFrame(terms, "movie_id bigint, term string, weight double")
+    profiles = recommendations.term_profiles(materialize(centred), terms, size=1)
+    best = [(user, 1, f"{sums.argmax():040}", 30, float(sums.max())) for user, sums in enumerate(diffs @ weights)]
+    assert shuffled_bytes(profiles) < len(rows) * 20 * 40 / 2
+    assert same_value(sorted(map(tuple, profiles.collect())), [row for row in best if row[-1] > 0])
