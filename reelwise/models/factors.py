@@ -1,6 +1,7 @@
 """Hidden taste factors: biases, plus alternating least squares on what the biases leave unexplained."""
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +10,17 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.core import exprs
 from reelwise.models.biases import fit_biases
+from reelwise.models.blocks import Block, block_count, packed, pass_over
+from reelwise.operators.circles import with_user_blocks
 from reelwise.operators.joins import join_skewed, join_sliced
 from reelwise.operators.ranking import top_k
 from reelwise.operators.ratings import RATING_KEY
 from reelwise.operators.recommendations import PICKS, best_picks
 from reelwise.session import task_count
-from reelwise.sources.scratch import materialize, release
+from reelwise.sources.scratch import materialize, materialize_measured, release
+
+# The ratings of a user or movie with more than this are spread over all blocks.
+MAX_LOCAL_RATINGS = 100_000
 
 # Vectors are grouped into orthants by their signs on so many axes.
 _SIGNED_AXES = 6
@@ -64,34 +70,71 @@ def _solved(sums: Column, rank: int) -> Column:
     return F.arrow_udf(solve, "array<double>")(sums)
 
 
-def _best_factors(residuals: DataFrame, key: str, others: DataFrame, rank: int, regularisation: float) -> DataFrame:
+@dataclass(frozen=True)
+class _Side:
+    """The packed residuals of the users or movies that lie ``whole`` in one block, and of any that are ``spread``."""
+
+    key: str
+    whole: DataFrame
+    spread: list[DataFrame]
+
+
+def _packed_side(seated: DataFrame, key: str, biases: DataFrame, blocks: int) -> _Side:
+    (other,) = set(RATING_KEY) - {key}
+    cells = seated.select("block", key, other, "residual")
+    large = biases.where(f"rating_count > {MAX_LOCAL_RATINGS}").select(key)
+    large, found = materialize_measured(large, owners=F.count("*"))
+    if not found["owners"]:
+        return _Side(key, packed(cells, blocks), [])
+    whole, spread = (join_skewed(cells, large, key, how) for how in ("left_anti", "left_semi"))
+    spread = spread.withColumn("block", F.expr(f"int(pmod(xxhash64({other}), {blocks}))"))
+    return _Side(key, packed(whole, blocks), [packed(spread, blocks)])
+
+
+def _best_factors(side: _Side, others: DataFrame, rank: int, regularisation: float) -> DataFrame:
     """The least-squares factors of each user or movie, given those of the other side.
 
-    Its normal equations are plain sums, which are added up before the shuffle, so no task needs all of its ratings.
+    Its normal equations are plain sums, which can be added up over blocks, so no task needs all of a very long list.
     """
-    rows = join_skewed(residuals, others, others.columns[0])
-    rows = rows.selectExpr(key, "residual", *(f"factors[{axis}] AS x{axis}" for axis in range(rank)))
-    matrix = [f"sum(x{i} * x{j} + {regularisation * (i == j)}D)" for i in range(rank) for j in range(i, rank)]
-    sums = F.array(*exprs(*matrix, *(f"sum(residual * x{axis})" for axis in range(rank))))
-    equations = rows.groupBy(key).agg(sums.alias("sums"))
+    key, upper = side.key, [(i, j) for i in range(rank) for j in range(i, rank)]
+
+    def summed(block: Block, factors: np.ndarray) -> pa.Table:
+        x = factors.take(block["slots"], axis=1)
+        matrix = (x[i] * x[j] + regularisation * (i == j) for i, j in upper)
+        terms = chain(matrix, (block["values"] * axis for axis in x))
+        sums = np.column_stack([np.add.reduceat(term, block["starts"]) for term in terms])
+        lists = pa.ListArray.from_arrays(np.arange(len(sums) + 1) * sums.shape[1], sums.ravel())
+        return pa.table({key: block["owners"], "sums": lists})
+
+    schema = f"{key} {side.whole.schema['owners'].dataType.elementType.simpleString()}, sums array<double>"
+    equations = pass_over(side.whole, others, rank, summed, schema)
+    totals = F.array(*exprs(*(f"sum(sums[{place}])" for place in range(len(upper) + rank))))
+    for blocks in side.spread:
+        equations = equations.union(pass_over(blocks, others, rank, summed, schema).groupBy(key).agg(totals))
     return materialize(equations.select(key, _solved(F.col("sums"), rank).alias("factors")))
 
 
 def fit_factors(current: DataFrame, rank: int = 8, iterations: int = 6, regularisation: float = 0.1) -> FactorModel:
     """Learn a model from a stored table with one rating per user and movie."""
     biases = fit_biases(current, iterations=2, shrinkage=3)
-    rows = current.selectExpr(*RATING_KEY, f"rating - {biases.mean!r}D AS residual")
+    blocks = block_count(current)
+    rows = with_user_blocks(current.selectExpr(*RATING_KEY, f"rating - {biases.mean!r}D AS residual"), blocks)
     for key, side in zip(RATING_KEY, (biases.users, biases.movies)):
-        rows = join_skewed(rows, side, key).selectExpr(*RATING_KEY, "residual - bias AS residual")
+        rows = join_skewed(rows, side, key).selectExpr(*RATING_KEY, "block", "residual - bias AS residual")
     residuals = materialize(rows)
+    # A movie joins the block of one of its raters, chosen by a hash, which keeps the blocks about equally large.
+    seats = residuals.groupBy("movie_id").agg(F.expr("min_by(block, xxhash64(movie_id, user_id)) AS block"))
+    by_user = _packed_side(residuals, "user_id", biases.users, blocks)
+    by_movie = _packed_side(join_skewed(residuals.drop("block"), seats, "movie_id"), "movie_id", biases.movies, blocks)
+    release(residuals)
     noise = ", ".join(f"xxhash64({axis}, user_id) / {2.0**64}D" for axis in range(rank))
     users, outdated = biases.users.selectExpr("user_id", f"array({noise}) AS factors"), []
     for _ in range(iterations):
-        movies = _best_factors(residuals, "movie_id", users, rank, regularisation)
-        users = _best_factors(residuals, "user_id", movies, rank, regularisation)
+        movies = _best_factors(by_movie, users, rank, regularisation)
+        users = _best_factors(by_user, movies, rank, regularisation)
         release(*outdated)
         outdated = [users, movies]
-    release(residuals)
+    release(by_user.whole, by_movie.whole, *by_user.spread, *by_movie.spread)
     users, movies = biases.users.join(users, "user_id"), biases.movies.join(movies, "movie_id")
     return FactorModel(biases.mean, rank, users.drop("rating_count"), movies.drop("rating_count"))
 

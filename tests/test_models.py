@@ -18,7 +18,7 @@ from reelwise.plans.search_sql import HITS
 from reelwise.sources.scratch import materialize
 from reelwise.sources.tables import read_tables
 from tests.awkward_tables import MONDAY, awkward_tables, numbered, write_tables
-from tests.comparing import assert_same_frames, assert_same_rows, rows_of, run_sql, same_value
+from tests.comparing import assert_same_frames, assert_same_rows, rows_of, run_sql, same_value, settings, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,27 @@ def test_factors_capture_taste_and_do_not_depend_on_partitioning(two_tastes):
     assert np.array(again) == pytest.approx(np.array(predicted), abs=1e-9)
 
 
+def test_factors_are_the_same_when_long_lists_are_spread_over_blocks(two_tastes, monkeypatch):
+    whole = rows_of(factors.predict(factors.fit_factors(two_tastes, 2, 1), two_tastes))
+    monkeypatch.setattr(factors, "MAX_LOCAL_RATINGS", 28)
+    spread = rows_of(factors.predict(factors.fit_factors(two_tastes, 2, 1), two_tastes))
+    assert np.array(spread) == pytest.approx(np.array(whole), abs=1e-9)
+
+
+def test_a_round_of_least_squares_shuffles_no_row_per_rating(two_tastes, monkeypatch):
+    moved = []
+
+    def counted(frame):
+        if "factors" in frame.columns:
+            moved.append(shuffled_rows(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(factors, "materialize", counted)
+    with settings(two_tastes.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        factors.fit_factors(two_tastes, 2, 1)
+    assert len(moved) == 2 and max(moved) < two_tastes.count() / 3
+
+
 def test_factors_beat_the_user_mean_on_held_out_ratings(spark, medium_dir, tmp_path):
     errors = jobs.evaluate_factors(spark, medium_dir, str(tmp_path)).read("errors").first()
     assert errors.held_out > 2000 and errors.prediction_rmse < 0.8 * errors.baseline_rmse
