@@ -1,14 +1,43 @@
 """Themes of the abstracts, found by k-means on the directions of their tf-idf vectors."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.core import best_first, exprs, rounded
+from reelwise.functions.core import best_first, exprs
+from reelwise.models.blocks import Block, block_count, packed, pass_over
 from reelwise.operators.joins import join_skewed
 from reelwise.operators.ranking import top_k
 from reelwise.sources.scratch import materialize, materialize_measured, release
 
 
+def _nearest_themes(blocks: DataFrame, centres: DataFrame, lengths: list[float]) -> tuple[DataFrame, DataFrame]:
+    """Each movie's nearest centre, and the ``weight`` that the movies of each block then give each theme's terms."""
+    count = len(lengths)
+
+    def nearest(block: Block, sums: np.ndarray) -> np.ndarray:
+        dots = [np.add.reduceat(block["values"] * theme[block["slots"]], block["starts"]) for theme in sums]
+        # Rounding keeps the order of a sum from parting equal vectors.
+        return (np.column_stack(dots) / lengths).round(9).argmax(axis=1)
+
+    def choices(block: Block, sums: np.ndarray) -> pa.Table:
+        chosen = nearest(block, sums).astype(np.int32)
+        return pa.table({"movie_id": block["owners"].astype(np.int64), "cluster_no": chosen})
+
+    def weights(block: Block, sums: np.ndarray) -> pa.Table:
+        chosen = nearest(block, sums).repeat(np.diff(block["starts"], append=len(block["slots"])))
+        keys, places = np.unique(block["slots"].astype(np.int64) * count + chosen, return_inverse=True)
+        terms, numbers = block["others"][keys // count], (keys % count).astype(np.int32)
+        return pa.table({"term": terms, "cluster_no": numbers, "weight": np.bincount(places, block["values"])})
+
+    vectors = centres.select("term", F.array(*centres.columns[1:]))
+    return (
+        pass_over(blocks, vectors, count, choices, "movie_id bigint, cluster_no int"),
+        pass_over(blocks, vectors, count, weights, "term string, cluster_no int, weight double"),
+    )
+
+
 def assign_themes(vectors: DataFrame, themes: int = 20, iterations: int = 8) -> DataFrame:
     """(movie_id, cluster_no) for a stored table of unit vectors given as (movie_id, term, weight) rows.
 
@@ -19,18 +48,20 @@ def assign_themes(vectors: DataFrame, themes: int = 20, iterations: int = 8) ->
     numbered = [(row.movie_id, number) for number, row in enumerate(seeds)]
     assigned, outdated = vectors.sparkSession.createDataFrame(numbered, "movie_id bigint, cluster_no int"), []
     columns = [f"theme_{number}" for number in range(len(seeds))]
+    count = block_count(vectors)
+    blocks = packed(vectors.selectExpr(f"int(pmod(xxhash64(movie_id), {count}))", "movie_id", "term", "weight"), count)
+    # The broadcast side has one row per theme.
+    weights = join_skewed(vectors, F.broadcast(assigned), "movie_id")
     for _ in range(iterations if seeds else 0):
         sums = (f"sum(if(cluster_no = {number}, weight, 0)) AS {name}" for number, name in enumerate(columns))
-        centres = join_skewed(vectors, assigned, "movie_id").groupBy("term").agg(*exprs(*sums))
+        centres = weights.groupBy("term").agg(*exprs(*sums))
         centres, lengths = materialize_measured(centres, **{n: F.expr(f"sqrt(sum({n} * {n}))") for n in columns})
         release(*outdated)
         outdated = [centres]
-        # Rounding keeps the order of a sum from parting equal vectors.
-        cosines = ", ".join(rounded(f"sum(weight * {name}) / {lengths[name] or 1.0!r}D", 9) for name in columns)
-        scored = join_skewed(vectors, centres, "term", "left").fillna(0.0, columns).groupBy("movie_id")
-        scored = scored.agg(F.expr(f"array({cosines}) AS cosines"))
-        assigned = scored.selectExpr("movie_id", "int(array_position(cosines, array_max(cosines))) - 1 AS cluster_no")
-    return materialize(assigned)
+        assigned, weights = _nearest_themes(blocks, centres, [lengths[name] or 1.0 for name in columns])
+    assigned = materialize(assigned)
+    release(blocks, *outdated)
+    return assigned
 
 
 def theme_centres(vectors: DataFrame, assigned: DataFrame) -> DataFrame:
