@@ -85,6 +85,8 @@ _MATCH_FIELDS = dict.fromkeys(_PAIR, pa.int64()) | dict.fromkeys(Match._fields,
 _PASSAGES = pa.schema(_MATCH_FIELDS)
 _CHAINS = pa.schema(_MATCH_FIELDS | {"anchors": pa.list_(pa.list_(pa.int32()))})
 _ROWS_AT_ONCE = 500
+# The marks of so many excerpts, each hashed to so many bits, fit into the processor's cache.
+_MARKED_ROWS, _MARK_BITS = 32, 14
 # Seeds take more room than their texts, so they are matched in so many shares, one after another.
 _SHARES = 3
 _SEEDS_AT_ONCE = 500_000
@@ -306,9 +308,13 @@ def _chained(anchors: DataFrame, settings: PassageSettings, min_seeds: int = 1)
     pairs = anchors.groupBy(*_PAIR).agg(*exprs(listed, counted)).where(f"n_seeds >= {min_seeds}")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _row_lists(batches):
-            found = []
-            for pair in rows:
+        for batch in _few_rows(batches):
+            is_lone = batch["anchors"].value_lengths().to_numpy() == 1
+            lone, found = batch.filter(is_lone), []
+            places = lone["anchors"].flatten().flatten().to_numpy().reshape(-1, 4).T
+            columns = [*lone.select(_PAIR).columns, *places, np.zeros(len(lone), np.int32), lone["anchors"]]
+            yield pa.record_batch(columns, schema=_CHAINS)
+            for pair in batch.filter(~is_lone).to_pylist():
                 for chain in chains([Match(*anchor) for anchor in pair["anchors"]], settings.gap_cost):
                     whole = chain[0]._replace(end=chain[-1].end, source_end=chain[-1].source_end)
                     found.append(pair | whole._asdict() | {"anchors": [anchor[:4] for anchor in chain]})
@@ -317,10 +323,10 @@ def _chained(anchors: DataFrame, settings: PassageSettings, min_seeds: int = 1)
     return pairs.mapInArrow(link, from_arrow_schema(_CHAINS))
 
 
-def _row_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+            yield batch.slice(start, _ROWS_AT_ONCE)
 
 
 def _shared_bigrams(words: pa.Array, source_words: pa.Array) -> np.ndarray:
@@ -336,6 +342,24 @@ def _shared_bigrams(words: pa.Array, source_words: pa.Array) -> np.ndarray:
     return np.bincount(shared >> 32, minlength=len(words))
 
 
+def _marked_bigrams(words: pa.Array, source_words: pa.Array) -> np.ndarray:
+    """An upper bound on ``_shared_bigrams`` that needs no sorting: a source's bigrams are marked in a hash table."""
+
+    def slots(excerpts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        codes, bounds = numbers_of(excerpts, _CODE)
+        tables = np.arange(len(excerpts), dtype=np.int32) % _MARKED_ROWS << _MARK_BITS
+        hashes = (codes * 31 + np.roll(codes, -1)) & (1 << _MARK_BITS) - 1
+        return np.split(np.repeat(tables, np.diff(bounds)) | hashes, bounds[::_MARKED_ROWS]), bounds
+
+    (own, bounds), (theirs, _) = slots(words), slots(source_words)
+    marks, marked = np.zeros(_MARKED_ROWS << _MARK_BITS, bool), []
+    for sought, held in zip(own, theirs):
+        marks[held.astype(np.intp)] = True
+        marked.append(marks.take(sought))
+        marks.fill(False)
+    return np.diff(np.searchsorted(np.flatnonzero(np.concatenate(marked)), bounds))
+
+
 def _aligned(chained: DataFrame, coded: DataFrame, settings: PassageSettings) -> DataFrame:
     """The passages of the chains. Only the words within reach of a chain are cut from its two texts."""
     # One source may have very many chains, so it is joined first, and the alignments are spread by the other text.
@@ -352,7 +376,8 @@ def _aligned(chained: DataFrame, coded: DataFrame, settings: PassageSettings) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "words"):
-            batch = batch.filter(_shared_bigrams(batch["words"], batch["source_words"]) >= min_bigrams)
+            for bigrams in (_marked_bigrams, _shared_bigrams):
+                batch = batch.filter(bigrams(batch["words"], batch["source_words"]) >= min_bigrams)
             origins = np.repeat([batch[name].to_numpy() for name in ("origin", "source_origin")], 2, axis=0).T
             bounds = offsets_of(batch["anchors"].value_lengths().to_numpy())
             anchors = batch["anchors"].flatten().flatten().to_numpy().reshape(-1, 4) - origins[owners_of(bounds)]

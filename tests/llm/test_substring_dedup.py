@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -133,5 +134,13 @@ def test_bounded_edit_distance_equals_the_full_table(left, right, bound):
     assert edit_distance(left, right, bound) == (distance if distance <= bound else None)
 
 
+def test_marking_bigrams_misses_no_shared_one_and_adds_few():
+    texts = [prose(at, at % 200) for at in range(300)]
+    sources = [f"{prose(f'other {at}', at % 150)} {prose(at, at % 70)}" for at in range(300)]
+    excerpts = [substring_dedup._word_codes(pa.array(side)) for side in (texts, sources)]
+    excess = substring_dedup._marked_bigrams(*excerpts) - substring_dedup._shared_bigrams(*excerpts)
+    assert excess.min() == 0 and excess.mean() < 2
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
