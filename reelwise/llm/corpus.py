@@ -1,8 +1,6 @@
 """Reading a corpus, and the DataFrame steps that several operators start or end with."""
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +15,6 @@ TEXT_KEY = fingerprint(TEXT)
 
 _ROW_IDS = {"documents": "doc_id", "benchmark": "item_id", "pages": "page_id"}
 _MAX_STRATA = 500
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -82,14 +79,3 @@ def sample_texts(docs: DataFrame, size: int, stratum: str = "''") -> tuple[DataF
 def with_fields(docs: DataFrame, struct: Column, *names: str) -> DataFrame:
     """Add or replace columns with the fields of a struct."""
     return docs.withColumns({name: struct[name] for name in names})
-
-
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete each step's shuffle files when the step has written its table, not at a later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)

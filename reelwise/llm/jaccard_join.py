@@ -37,10 +37,10 @@ from reelwise.llm.batches import (
     struct_of,
     text_udf,
 )
-from reelwise.llm.corpus import TEXT, distinct_texts, first_copies, freeing_shuffles, keyed, whole_row
+from reelwise.llm.corpus import TEXT, distinct_texts, first_copies, keyed, whole_row
 from reelwise.operators.graph import component_roots
 from reelwise.operators.joins import join_skewed
-from reelwise.session import task_count
+from reelwise.session import freeing_shuffles, task_count
 from reelwise.sources.scratch import materialize, materialize_measured, release
 
 

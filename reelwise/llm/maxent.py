@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.core import exprs
 from reelwise.llm.batches import Words, mix, offsets_of, ranges, sliced, struct_of, text_udf
-from reelwise.llm.corpus import TEXT, freeing_shuffles
+from reelwise.llm.corpus import TEXT
 from reelwise.operators.joins import join_skewed
+from reelwise.session import freeing_shuffles
 from reelwise.sources.scratch import materialize, materialize_measured, release
 
 # Each feature is the words so many tokens back: the bigram, the trigram, and two skip bigrams. Endings stand in for

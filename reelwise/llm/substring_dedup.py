@@ -38,9 +38,9 @@ from reelwise.llm.batches import (
     text_udf,
 )
 from reelwise.llm.chaining import Match, align, chains
-from reelwise.llm.corpus import TEXT, distinct_texts, first_copies, freeing_shuffles, keyed
+from reelwise.llm.corpus import TEXT, distinct_texts, first_copies, keyed
 from reelwise.operators.joins import join_skewed
-from reelwise.session import task_count
+from reelwise.session import freeing_shuffles, task_count
 from reelwise.sources.scratch import materialize, materialize_measured, release
 
 

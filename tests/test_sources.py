@@ -1,4 +1,5 @@
 import random
+import time
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwise.session import freeing_shuffles
 from reelwise.sources import scratch, store, tables
 from reelwise.sources.csv_files import MissingColumnsError, read_csv, write_csv
 from reelwise.sources.store import Store
@@ -89,6 +91,37 @@ def test_only_scratch_tables_can_be_released(spark):
     assert not folder.exists()
 
 
+def shuffle_files_left_by(spark, write):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def files():
+        return {file for folder in folders for file in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+    before = files()
+    assert write(spark.range(1000).repartition(3, "id")).inputFiles()
+    # Spark deletes them in the background.
+    deadline = time.monotonic() + 10
+    while (left := files() - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return left
+
+
+def test_a_scratch_table_leaves_no_shuffle_files(spark):
+    assert not shuffle_files_left_by(spark, scratch.materialize)
+
+
+def test_overlapping_writers_keep_shuffle_cleanup_on_and_then_restore_it(spark):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with settings(spark, {name: "false"}):
+        writers, seen = [freeing_shuffles(spark), freeing_shuffles(spark)], []
+        for writer in writers:
+            writer.__enter__()
+        for writer in writers:
+            writer.__exit__(None, None, None)
+            seen.append(spark.conf.get(name))
+    assert seen == ["true", "false"]
+
+
 def test_tasks_that_fail_half_way_are_neither_stored_nor_measured_twice(spark, tmp_path):
     def fail_at_the_end_of_the_first_attempt(batches):
         yield from batches
