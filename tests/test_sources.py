@@ -110,6 +110,12 @@ def test_a_scratch_table_leaves_no_shuffle_files(spark):
     assert not shuffle_files_left_by(spark, scratch.materialize)
 
 
+@pytest.mark.parametrize("form", ["parquet", "csv"])
+def test_a_stored_table_leaves_no_shuffle_files(spark, tmp_path, form):
+    with Store(spark, tmp_path).replace() as draft:
+        assert not shuffle_files_left_by(spark, lambda rows: draft.write("rows", rows, form))
+
+
 def test_overlapping_writers_keep_shuffle_cleanup_on_and_then_restore_it(spark):
     name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     with settings(spark, {name: "false"}):
