@@ -116,6 +116,15 @@ def test_a_stored_table_leaves_no_shuffle_files(spark, tmp_path, form):
         assert not shuffle_files_left_by(spark, lambda rows: draft.write("rows", rows, form))
 
 
+def test_stored_pairs_take_less_room_than_plain_parquet(spark, tmp_path):
+    pairs = spark.range(100_000).selectExpr("id DIV 500 AS first", "id AS second", "double(id % 3 - 1) AS similarity")
+    pairs.write.parquet(str(tmp_path / "plain"))
+    Store(spark, tmp_path / "stored").publish(pairs=pairs)
+    files = (tmp_path.glob(f"{name}/**/*.parquet") for name in ("plain", "stored"))
+    plain, stored = (sum(file.stat().st_size for file in each) for each in files)
+    assert stored < 0.7 * plain
+
+
 def test_overlapping_writers_keep_shuffle_cleanup_on_and_then_restore_it(spark):
     name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     with settings(spark, {name: "false"}):
