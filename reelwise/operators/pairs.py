@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.core import exprs, is_in
+from reelwise.operators.joins import join_skewed, narrowed
 from reelwise.session import task_count
+from reelwise.sources.scratch import materialize
 
 # A context with more members than this is crowded.
 CROWD_SIZE = 1000
@@ -63,6 +65,13 @@ def _focus(cells: DataFrame) -> str:
     return "in_focus" if "in_focus" in cells.columns else "true"
 
 
+def focused_on(cells: DataFrame, members: DataFrame) -> DataFrame:
+    """The cells that the pairs of some distinct members need: those of their contexts, with ``in_focus`` set."""
+    contexts = materialize(narrowed(cells, members, "member").select("context").distinct())
+    focus = members.selectExpr("member", "true AS in_focus")
+    return join_skewed(narrowed(cells, contexts, "context"), focus, "member", "left").fillna(False, "in_focus")
+
+
 def _tile_count(spark: SparkSession, products: float) -> float:
     small_tiles = min(products / _FEW_PRODUCTS_PER_TILE, task_count(spark, _SMALL_TILES_PER_CORE))
     large_tiles = min(products / _MANY_PRODUCTS_PER_TILE, task_count(spark, _MOST_TILES_PER_CORE))

@@ -12,7 +12,7 @@ from reelwise.operators.cosines import (
     split_crowd_pairs,
 )
 from reelwise.operators.joins import join_skewed, with_global
-from reelwise.operators.pairs import CROWD_SIZE
+from reelwise.operators.pairs import CROWD_SIZE, focused_on
 from reelwise.operators.partners import Sums
 
 _AS_USER_PAIR = ("first AS first_user", "second AS second_user", "common AS common_movies")
@@ -32,8 +32,7 @@ def user_pairs(centred: DataFrame, min_common: int = 1, involving: DataFrame | N
     """
     cells = user_cells(centred)
     if involving is not None:
-        focus = involving.selectExpr("user_id AS member", "true AS in_focus")
-        cells = join_skewed(cells, focus, "member", "left").fillna(False, "in_focus")
+        cells = focused_on(cells, involving.selectExpr("user_id AS member"))
     return cosine_pairs(cells, min_common).selectExpr(*_AS_USER_PAIR, _ZERO_IF_UNDEFINED)
 
 

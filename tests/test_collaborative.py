@@ -150,6 +150,13 @@ def test_products_are_summed_where_they_are_made(skewed):
     assert re.findall("Exchange|Generate|Join|Cartesian|Python", plan) == ["Generate", "Generate", "Exchange"] * 2
 
 
+def test_the_pairs_of_one_user_shuffle_only_the_ratings_of_their_movies(spark, skewed, all_pairs):
+    pairs = similarity.user_pairs(skewed, involving=spark.range(600, 601).toDF("user_id"))
+    expected = [pair for pair in all_pairs if 600 in pair[:2] and pair[2]]
+    assert shuffled_rows(pairs) < 20
+    assert expected and same_value(rows_of(pairs), expected)
+
+
 def test_unrelated_pairs_can_be_listed(skewed, all_pairs):
     assert same_value(rows_of(similarity.all_user_pairs(skewed)), all_pairs)
 
