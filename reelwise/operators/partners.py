@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.core import exprs, is_in
 from reelwise.functions.sparse import entries, group_starts, meetings, numbered
 from reelwise.operators.joins import join_skewed
-from reelwise.operators.pairs import PRODUCTS, Tiling, pair_sums, plan_tiling
+from reelwise.operators.pairs import PRODUCTS, Tiling, focused_on, pair_sums, plan_tiling
 from reelwise.session import task_count
 from reelwise.sources.scratch import materialize, materialize_measured
 
@@ -59,7 +59,7 @@ def partner_rows(
         light=F.expr(f"nvl(sum(if(load > {HEAVY_LOAD}, 0, load)), 0)"),
         any_heavy=F.expr(f"any(load > {HEAVY_LOAD})"),
     )
-    heavy = loads.where(f"load > {HEAVY_LOAD}").selectExpr("member", "true AS in_focus")
+    heavy = loads.where(f"load > {HEAVY_LOAD}").select("member")
     if found["any_heavy"]:
         heavy = materialize(heavy)
         sized = join_skewed(sized, heavy, "member", "left_anti")
@@ -136,7 +136,7 @@ def _tiled_rows(
     cells: DataFrame, focus: DataFrame, finish: Callable[[Sums], pa.RecordBatch], schema: str, traits: Sequence[str]
 ) -> DataFrame:
     """The same rows for the members in ``focus``, whose partners are too many for one task."""
-    cells = join_skewed(cells, focus, "member", "left").fillna(False, "in_focus")
+    cells = focused_on(cells, focus)
     sums = pair_sums(cells, plan_tiling(cells), "in_focus", *traits)
     turned = (
         f"if(forward, {side}_{name}, {other}_{name}) AS {side}_{name}"

@@ -4,6 +4,7 @@ import random
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from reelwise.jobs import collaborative as jobs
@@ -227,6 +228,16 @@ def test_only_wanted_partners_leave_their_task(skewed, all_pairs, as_if_large):
     assert expected and same_value(sorted(map(tuple, found.collect())), sorted(expected))
 
 
+def test_the_tiles_of_a_heavy_member_get_only_the_contexts_of_that_member(spark):
+    cells = spark.range(4000).selectExpr("id % 2000 AS member", "id DIV 4 AS context", "1D AS value")
+
+    def finish(sums):
+        return pa.record_batch({"other": sums["right_member"], "common": sums["common"]})
+
+    found = partners._tiled_rows(cells, spark.range(1).toDF("member"), finish, "other bigint, common bigint", [])
+    assert shuffled_rows(found) < 50 and rows_of(found) == [(1, 2), (2, 2), (3, 2)]
+
+
 def test_nearest_users_of_a_large_input_equal_brute_force(skewed, skewed_ratings, all_pairs, as_if_large):
     test_nearest_users_equal_brute_force(skewed, skewed_ratings, all_pairs, 2, 80)
 
