@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PRODUCTS_AT_ONCE = 100_000
+_SIZE_BYTES = 4
 
 
 def group_starts(keys: np.ndarray) -> np.ndarray:
@@ -37,6 +38,54 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return shifts + np.arange(len(shifts))
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers compressed without loss. Their bytes of equal rank are laid together first, as those tend to be alike."""
+    planes = numbers.ravel().view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return len(planes).to_bytes(_SIZE_BYTES) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, dtype: type = np.int64) -> np.ndarray:
+    """The numbers that ``packed`` was given, in one dimension."""
+    planes = pa.decompress(data[_SIZE_BYTES:], int.from_bytes(data[:_SIZE_BYTES]), "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.flatten().view(dtype)
+
+
+def pack_lists(cells: pa.Array, described: pa.Array) -> pa.Array:
+    """One binary value per list of (member, value) cells and list of (member, traits...) for some of those members."""
+
+    def columns(lists: pa.Array) -> list[np.ndarray]:
+        members, *numbers = (field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())
+        whole = np.stack([members, *(each.astype(np.float64).view(np.int64) for each in numbers)], dtype=np.int64)
+        sizes = lists.value_lengths().to_numpy()
+        in_order = whole[:, np.lexsort((members, np.repeat(np.arange(len(sizes)), sizes)))]
+        return [in_order[:, start:stop] for start, stop in pairwise([0, *sizes.cumsum().tolist()])]
+
+    rows = []
+    for (members, values), traits in zip(columns(cells), columns(described)):
+        traits[0] = members.searchsorted(traits[0])
+        steps = members[1:] - members[:-1]
+        rows.append(packed(np.concatenate([[len(members)], members[:1], steps, values, traits.T.ravel()])))
+    return pa.array(rows, pa.binary())
+
+
+def unpack_lists(lists: pa.ChunkedArray, traits: int) -> tuple[np.ndarray, ...]:
+    """The lists' sizes, their members and values end to end, the places of described members, and a row per trait.
+
+    Null values and traits come back as NaN.
+    """
+    numbers = [unpacked(data) for data in lists.to_pylist()]
+    lengths, numbers = np.array([len(row) for row in numbers], np.int64), np.concatenate([np.zeros(0, int), *numbers])
+    starts = lengths.cumsum() - lengths
+    sizes = numbers[starts]
+    heads, rests = sizes.cumsum() - sizes, lengths - 1 - 2 * sizes
+    members = numbers[spans(starts + 1, sizes)].cumsum()
+    members -= np.repeat(members[heads] - numbers[starts + 1], sizes)
+    values = numbers[spans(starts + 1 + sizes, sizes)].view(np.float64)
+    described = numbers[spans(starts + lengths - rests, rests)].reshape(-1, 1 + traits).T
+    places = described[0] + np.repeat(heads, rests // (1 + traits))
+    return sizes, members, values, places, described[1:].view(np.float64)
+
+
 def meetings(
     owners: np.ndarray, starts: np.ndarray, sizes: np.ndarray, partners: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -1,9 +1,9 @@
 """The sums of ``reelwise.operators.pairs`` for large inputs, computed member by member.
 
 Among very many tiles a strip holds hardly more than one member, so about as many rows are shuffled as there are
-products. Here a block of members gets the whole list of each of their contexts once. Members with like contexts are
-put in one block, so that they share those lists. A task then sees all partners of a member, and hands on only what is
-wanted of them. The blocks decide how much is shuffled, never the result.
+products. Here a block of members gets the whole list of each of their contexts once, compressed. Members with like
+contexts are put in one block, so that they share those lists. A task then sees all partners of a member, and hands on
+only what is wanted of them. The blocks decide how much is shuffled, never the result.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.core import exprs, is_in
-from reelwise.functions.sparse import entries, group_starts, meetings, numbered
+from reelwise.functions.sparse import group_starts, meetings, numbered, pack_lists, unpack_lists
 from reelwise.operators.joins import join_skewed
 from reelwise.operators.pairs import PRODUCTS, Tiling, focused_on, pair_sums, plan_tiling
 from reelwise.session import task_count
@@ -68,22 +68,20 @@ def partner_rows(
     blocks = max(task_count(cells.sparkSession), found["light"] // _LOAD_PER_BLOCK)
     seats = materialize(_seats(members, loads, blocks))
     wanted = members.join(seats, "member").repartition(tasks, "block").selectExpr("block", "explode(contexts) context")
-    rows = join_skewed(wanted.distinct(), lists.drop("size").hint("merge"), "context")
+    rows = join_skewed(wanted.distinct(), lists.select("context", "cells").hint("merge"), "context")
     rows = rows.unionByName(seats, allowMissingColumns=True).repartitionById(blocks, "block")
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
         own, table = table["member"].drop_null().to_numpy(), table.filter(table["context"].is_valid())
         table = table.take(pc.sort_indices(table["context"]))
-        ids, codes = numbered(entries(table["members"]))
-        values = entries(table["values"])
-        valued, values = values.is_valid().to_numpy(zero_copy_only=False), values.fill_null(0).to_numpy()
-        offsets = np.append(0, pc.list_value_length(table["members"]).to_numpy().cumsum())
-        bounds = np.append(offsets[group_starts(table["context"].to_numpy())], len(codes))
-        described, by_member = entries(table["described"]), np.full((len(traits), len(ids)), np.nan)
-        places = np.searchsorted(ids, described.field("member").to_numpy())
-        for name, trait in zip(traits, by_member):
-            trait[places] = described.field(name).to_numpy(zero_copy_only=False)
+        sizes, listed, values, places, described = unpack_lists(table["cells"], len(traits))
+        ids, codes = numbered(pa.array(listed))
+        valued = ~np.isnan(values)
+        values[~valued] = 0
+        bounds = np.append((sizes.cumsum() - sizes)[group_starts(table["context"].to_numpy())], len(codes))
+        by_member = np.full((len(traits), len(ids)), np.nan)
+        by_member[:, codes[places]] = described
 
         asking = np.flatnonzero(np.isin(ids, own)[codes])
         contexts = np.searchsorted(bounds, asking, "right") - 1
@@ -103,7 +101,7 @@ def partner_rows(
 
 
 def _context_lists(cells: DataFrame, crowds: list[int], traits: Sequence[str], tasks: int) -> DataFrame:
-    """Each context's ``members``, ``values`` and ``size``. A crowd has several rows, which estimate its size."""
+    """Each context's ``size``, ``members`` and packed ``cells``. A crowd has several rows, which estimate its size."""
     sliced = cells.selectExpr("*", f"if({is_in('context', crowds)}, {_CROWD_SLICES}, 1) AS slices")
     sliced = sliced.selectExpr("*", "pmod(xxhash64(member), slices) AS slice").repartition(tasks, "context", "slice")
     has_traits = " OR ".join(f"{name} IS NOT NULL" for name in traits) or "false"
@@ -114,8 +112,8 @@ def _context_lists(cells: DataFrame, crowds: list[int], traits: Sequence[str], t
             f"collect_list(if({has_traits}, struct({', '.join(['member', *traits])}), NULL)) AS described",
         )
     )
-    columns = "cells.member AS members", "cells.value AS `values`"
-    return lists.where("size > 1").selectExpr("context", "size", *columns, "described")
+    packed = F.arrow_udf(pack_lists, "binary")("cells", "described").alias("cells")
+    return lists.where("size > 1").select("context", "size", F.expr("cells.member AS members"), packed)
 
 
 def _seats(members: DataFrame, loads: DataFrame, blocks: int) -> DataFrame:

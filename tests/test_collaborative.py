@@ -4,9 +4,11 @@ import random
 import re
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelwise.functions import sparse
 from reelwise.jobs import collaborative as jobs
 from reelwise.jobs import ratings as rating_jobs
 from reelwise.operators import cosines, graph, neighbours, partners, prediction, ratings, similarity
@@ -22,6 +24,7 @@ from tests.comparing import (
     rows_of,
     run_sql,
     same_value,
+    shuffled_bytes,
     shuffled_rows,
 )
 
@@ -238,6 +241,25 @@ def test_the_tiles_of_a_heavy_member_get_only_the_contexts_of_that_member(spark)
     assert shuffled_rows(found) < 50 and rows_of(found) == [(1, 2), (2, 2), (3, 2)]
 
 
+def test_the_raters_of_a_movie_travel_compressed(spark, monkeypatch):
+    monkeypatch.setattr(partners, "MANY_PRODUCTS", 5000)
+    cells = spark.range(40_000).selectExpr("id % 200 AS member", "id DIV 200 AS context", "id % 7 - 3 AS value")
+    pairs = cosines.cosine_pairs(cells)
+    # Each member's list of contexts takes 8 bytes a cell, and one plain copy of the raters would take 16 more.
+    assert shuffled_bytes(pairs) < 20 * 40_000
+    assert [pair.common for pair in pairs.collect()] == [200] * math.comb(200, 2)
+
+
+def test_packed_lists_keep_extreme_ids_and_nulls():
+    low, high = -(2**63), 2**63 - 1
+    kind = pa.list_(pa.struct({"member": pa.int64(), "value": pa.float64()}))
+    cells = pa.array([[(high, 0.1), (low, None), (0, -2.0)], [(7, 1e300)], [(9, 0.0), (8, 1.0)]], kind)
+    described = pa.array([[(high, 0.5)], [], [(9, None), (8, 3.0)]], kind)
+    found = sparse.unpack_lists(sparse.pack_lists(cells, described), 1)
+    members, values = [low, 0, high, 7, 8, 9], [math.nan, -2, 0.1, 1e300, 1, 0]
+    np.testing.assert_equal(found, ([3, 1, 2], members, values, [2, 4, 5], [[0.5, 3, math.nan]]))
+
+
 def test_nearest_users_of_a_large_input_equal_brute_force(skewed, skewed_ratings, all_pairs, as_if_large):
     test_nearest_users_equal_brute_force(skewed, skewed_ratings, all_pairs, 2, 80)
 
