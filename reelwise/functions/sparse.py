@@ -38,6 +38,14 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return shifts + np.arange(len(shifts))
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of keys from 0 on. Where a key and its place fit into one number, a quicker plain sort does."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
+
+
 def packed(numbers: np.ndarray) -> bytes:
     """Numbers compressed without loss. Their bytes of equal rank are laid together first, as those tend to be alike."""
     planes = numbers.ravel().view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
@@ -94,13 +102,13 @@ def meetings(
     Both are ``numbered``. Yields the places of the two in each meeting, ordered by owner and partner, and where the
     meetings of each pair start.
     """
-    in_order = np.argsort(owners)
+    in_order, partner_bits = sort_order(owners), int(partners.max(initial=0)).bit_length()
     totals = np.append(0, np.cumsum(sizes[in_order], dtype=np.int64))
     heads = group_starts(owners[in_order])
     for low, high in pairwise([*heads[group_starts(totals[heads] // _PRODUCTS_AT_ONCE)], len(owners)]):
         asking = in_order[low:high]
         left = np.repeat(asking, sizes[asking])
         right = np.repeat(starts[asking] - totals[low:high], sizes[asking]) + np.arange(totals[low], totals[high])
-        keys = owners[left] << 32 | partners[right]
-        order = np.argsort(keys)
+        keys = np.repeat((owners[asking] - owners[asking[0]]) << partner_bits, sizes[asking]) | partners[right]
+        order = sort_order(keys)
         yield left[order], right[order], group_starts(keys[order])

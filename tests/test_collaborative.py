@@ -260,6 +260,12 @@ def test_packed_lists_keep_extreme_ids_and_nulls():
     np.testing.assert_equal(found, ([3, 1, 2], members, values, [2, 4, 5], [[0.5, 3, math.nan]]))
 
 
+@pytest.mark.parametrize("step", [1, 2**50, 2**51, 2**60])
+def test_keys_of_any_width_are_put_in_stable_order(step):
+    keys = np.random.default_rng(0).integers(0, 8, 1000) * step
+    assert sparse.sort_order(keys).tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
 def test_nearest_users_of_a_large_input_equal_brute_force(skewed, skewed_ratings, all_pairs, as_if_large):
     test_nearest_users_equal_brute_force(skewed, skewed_ratings, all_pairs, 2, 80)
 
