@@ -191,6 +191,19 @@ def test_grouping_the_users_of_two_hits_changes_no_neighbour(spark):
     assert_same_frames(neighbours.nearest_users(centred, 2, crowd_size=50), neighbours.nearest_users(centred, 2))
 
 
+def test_whole_lists_equal_brute_force_without_a_shuffled_row_per_partner(skewed, all_pairs, monkeypatch):
+    monkeypatch.setattr(neighbours, "_EDGES_AT_ONCE", 5000, raising=False)
+    others = {}
+    for first, second, _, value in (pair for pair in all_pairs if pair[2]):
+        others.setdefault(first, []).append((-value, second))
+        others.setdefault(second, []).append((-value, first))
+    ranked = sorted((user, sorted(edges)) for user, edges in others.items())
+    expected = [(user, len(own), [other for _, other in own], [-value for value, _ in own]) for user, own in ranked]
+    lists = neighbours.adjacency_lists(similarity.user_pairs(skewed))
+    assert shuffled_rows(lists) < len(others)
+    assert sorted(map(tuple, lists.collect())) == expected
+
+
 def test_chunks_are_short_and_join_up_to_the_whole_lists(skewed):
     pairs = materialize(similarity.user_pairs(skewed))
     for chunks, whole, size, column in (
