@@ -11,7 +11,6 @@ zero, the model is the smoothed unigram model.
 """
 
 from collections.abc import Iterator
-from copy import copy
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.core import exprs
+from reelwise.functions.sparse import packed, unpacked
 from reelwise.llm.batches import Words, mix, offsets_of, ranges, sliced, struct_of, text_udf
 from reelwise.llm.corpus import TEXT
 from reelwise.operators.joins import join_skewed
-from reelwise.session import freeing_shuffles
 from reelwise.sources.scratch import materialize, materialize_measured, release
 
 # Each feature is the words so many tokens back: the bigram, the trigram, and two skip bigrams. Endings stand in for
@@ -108,6 +107,24 @@ class Softmaxes:
         self._shift = np.uint64(64 - hash_bits)
         self._slot_seats, self._class_seats, self._priors = _class_tree(outputs.masses, outputs.endings())
 
+    def __getstate__(self) -> dict:
+        """Every machine keeps a broadcast as a file, so the tables travel compressed, a block at a time."""
+        tables = {name: list(map(packed, np.split(vars(self)[name], _BLOCKS))) for name in ("weights", "uses")}
+        return vars(self) | tables
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state)
+        self.uses = np.concatenate([unpacked(block, np.float32) for block in state["uses"]])
+        self.weights = np.empty((len(self.uses), _WIDTH), np.float32)
+        for rows, block in zip(np.split(self.weights, _BLOCKS), state["weights"]):
+            rows[:] = unpacked(block, np.float32).reshape(rows.shape)
+
+    def copy(self) -> "Softmaxes":
+        """The same softmaxes with tables of their own."""
+        own = object.__new__(Softmaxes)
+        vars(own).update(vars(self), weights=self.weights.copy(), uses=self.uses.copy())
+        return own
+
     def _choices(self, features: np.ndarray, slots: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For each step from the slots up to the root: its tokens, rows used, probabilities, and right choices."""
         tokens, seats = np.arange(len(slots)), self._slot_seats[slots]
@@ -174,18 +191,26 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(np.unique(_tokens(batch["text"])[0], return_counts=True)), ["key", "count"])
 
 
+def _update(block: int, change: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+    """One block's uses, and the change of the rows that have any, both compressed."""
+    tables = {"change": packed(change[uses > 0].astype(np.float16)), "uses": packed(uses.astype(np.float32))}
+    return pa.RecordBatch.from_pylist([{"block": block} | tables])
+
+
+def _unpacked_change(data: bytes, uses: np.ndarray) -> np.ndarray:
+    change = np.zeros((len(uses), _WIDTH), np.float16)
+    change[uses > 0] = unpacked(data, np.float16).reshape(-1, _WIDTH)
+    return change
+
+
 def _mix_updates(updates: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Average the tasks' changes of one block of rows, each weighted by how often the task used the row."""
     change, uses, tasks = 0.0, 0.0, 0
     for update in (row for batch in updates for row in batch.to_pylist()):
-        used = np.frombuffer(update["uses"], np.float32)
-        change += np.frombuffer(update["change"], np.float16).reshape(-1, _WIDTH) * used[:, None]
+        used = unpacked(update["uses"], np.float32)
+        change += _unpacked_change(update["change"], used) * used[:, None]
         uses, tasks = uses + used, tasks + (used > 0)
-    mixed = {
-        "change": (change / np.maximum(uses, 1)[:, None]).astype(np.float16).tobytes(),
-        "uses": (uses / np.maximum(tasks, 1)).astype(np.float32).tobytes(),
-    }
-    yield pa.RecordBatch.from_pylist([update | mixed])
+    yield _update(update["block"], change / np.maximum(uses, 1)[:, None], uses / np.maximum(tasks, 1))
 
 
 def _train_on(share: DataFrame, outputs: Outputs, softmaxes: Softmaxes) -> None:
@@ -194,8 +219,7 @@ def _train_on(share: DataFrame, outputs: Outputs, softmaxes: Softmaxes) -> None:
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (outputs, present), random = carried.value, np.random.default_rng(0)
-        own = copy(present)
-        own.weights, own.uses = present.weights.copy(), present.uses.copy()
+        own = present.copy()
         for batch in sliced(batches, "text", _SLICE_BYTES):
             keys, bounds = _tokens(batch["text"])
             slots = outputs.look_up(keys)[1]
@@ -208,16 +232,15 @@ def _train_on(share: DataFrame, outputs: Outputs, softmaxes: Softmaxes) -> None:
         changes = np.split(own.weights, _BLOCKS), np.split(own.uses - present.uses, _BLOCKS)
         for block, (change, used) in enumerate(zip(*changes)):
             if used.any():
-                change = change.astype(np.float16)
-                yield pa.RecordBatch.from_pylist([{"block": block, "change": change.tobytes(), "uses": used.tobytes()}])
+                yield _update(block, change, used)
 
     schema = "block long, change binary, uses binary"
-    with freeing_shuffles(share.sparkSession):
-        updates = materialize(share.mapInArrow(descend, schema).groupBy("block").applyInArrow(_mix_updates, schema))
+    updates = materialize(share.mapInArrow(descend, schema).groupBy("block").applyInArrow(_mix_updates, schema))
     weights, uses = np.split(softmaxes.weights, _BLOCKS), np.split(softmaxes.uses, _BLOCKS)
     for mixed in updates.collect():
-        weights[mixed.block] += np.frombuffer(mixed.change, np.float16).reshape(-1, _WIDTH)
-        uses[mixed.block] += np.frombuffer(mixed.uses, np.float32)
+        used = unpacked(mixed.uses, np.float32)
+        weights[mixed.block] += _unpacked_change(mixed.change, used)
+        uses[mixed.block] += used
     release(updates)
     carried.destroy()
 

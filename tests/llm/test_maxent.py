@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 from collections import Counter
 
@@ -75,6 +76,12 @@ def test_all_slots_add_up_to_one_after_any_history(model):
         assert (10**logs).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_the_weights_travel_compressed_and_arrive_unchanged(model):
+    sent = pickle.dumps(model.softmaxes)
+    assert len(sent) < model.softmaxes.weights.nbytes / 2
+    np.testing.assert_equal(vars(pickle.loads(sent)), vars(model.softmaxes))
+
+
 def test_empty_tables(spark):
     model = fit_maxent(documents(spark, []), rounds=1)
     (row,) = score_texts(documents(spark, [(1, "two words")]), model).collect()
