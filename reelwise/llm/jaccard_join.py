@@ -329,8 +329,23 @@ class _Report(NamedTuple):
     schema: str
 
 
+def _with_sketches(wanted: DataFrame, texts: DataFrame, cliques: DataFrame | None) -> DataFrame:
+    """Add the columns of ``texts`` to rows with a ``text_no``. Only those rows look their clique up, not all texts."""
+    sketched = wanted.join(texts, "text_no")
+    if cliques is None:
+        return sketched
+    gathered = sketched.join(cliques.select("text_no", "hub"), "text_no", "left")
+    return gathered.withColumn("clique", F.coalesce("hub", "clique")).drop("hub")
+
+
 def _verified(
-    docs: DataFrame, texts: DataFrame, seats: DataFrame, settings: JoinSettings, report: _Report, across: bool
+    docs: DataFrame,
+    texts: DataFrame,
+    seats: DataFrame,
+    settings: JoinSettings,
+    report: _Report,
+    across: bool,
+    cliques: DataFrame | None = None,
 ) -> DataFrame:
     """The table that reports the links in the seats' tiles. ``across`` tells whether a tile may have two blocks."""
 
@@ -342,9 +357,10 @@ def _verified(
                 tiles = _Tiles(batch[part], settings)
                 yield report.rows(tiles.members, *tiles.links())
 
+    sketched = partial(_with_sketches, texts=texts, cliques=cliques)
     with freeing_shuffles(docs.sparkSession):
-        hopeful = materialize(_hopeful(_seated(seats, across, lambda wanted: wanted.join(texts, "text_no")), settings))
-        whole = _seated(hopeful, across, lambda wanted: _with_bodies(wanted.join(texts, "text_no"), docs))
+        hopeful = materialize(_hopeful(_seated(seats, across, sketched), settings))
+        whole = _seated(hopeful, across, lambda wanted: _with_bodies(sketched(wanted), docs))
         reports = materialize(_by_tile(whole, "doc_id", "copies", "text").mapInArrow(verify, report.schema))
     release(hopeful)
     return reports
@@ -387,8 +403,7 @@ def _all_summaries(docs: DataFrame, texts: DataFrame, settings: JoinSettings) ->
         return _verified(docs, texts, seats, settings, _SUMMARIES, across=False)
     cliques = _cliques(docs, texts, crowded, settings)
     seats = seats.union(_outsider_seats(crowded, cliques.selectExpr("text_no AS node", "hub AS root")))
-    gathered = texts.join(cliques.drop("links"), "text_no", "left").withColumn("clique", F.coalesce("hub", "clique"))
-    return _verified(docs, gathered.drop("hub"), seats, settings, _SUMMARIES, across=True).union(cliques)
+    return _verified(docs, texts, seats, settings, _SUMMARIES, across=True, cliques=cliques).union(cliques)
 
 
 def _roots(hubs: DataFrame) -> DataFrame:

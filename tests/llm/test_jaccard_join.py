@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from reelwise.llm import jaccard_join
 from reelwise.llm.corpus import keyed
 from reelwise.llm.jaccard_join import JoinSettings
-from tests.comparing import shuffled_rows
+from tests.comparing import final_plan, shuffled_rows
 from tests.llm.sample import ODD_ROWS, ascii_lower, documents, edited, in_order, plain_words, prose, words
 
 BASE, CHAIN = prose("base", 150), words("chain", 400)
@@ -145,3 +146,11 @@ def test_only_wanted_texts_are_shuffled(spark):
     bodies = jaccard_join._with_bodies(keyed(docs).where("doc_id < 5"), docs)
     assert shuffled_rows(bodies) < 50
     assert {row.doc_id: row.text for row in bodies.collect()} == {at: prose(at, 20) for at in range(5)}
+
+
+def test_only_wanted_texts_look_up_their_clique(spark):
+    texts = spark.range(500).selectExpr("id AS text_no", "id AS clique")
+    cliques = spark.range(2, 300).selectExpr("id AS text_no", "2L AS hub")
+    sketched = jaccard_join._with_sketches(spark.range(4).toDF("text_no"), texts, cliques)
+    assert in_order(sketched.collect()) == [(0, 0), (1, 1), (2, 2), (3, 2)]
+    assert re.findall("LeftOuter|Inner", final_plan(sketched)) == ["LeftOuter", "Inner"]
