@@ -102,3 +102,19 @@ def test_the_query_digests_the_pattern_spans_and_leaves_prose_alone(spark, mediu
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         assert row[1:5] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
         assert ",".join(span for span in row.spans.split(",") if not span.startswith("tagged")) == listed
+
+
+def test_the_query_counts_and_digests_secrets_that_touch_overlap_or_nearly_match(spark, tmp_path):
+    # The texts are made up for the test: scraps of credentials and odd characters in random orders.
+    scraps = ["PASSWD=", "token", "Api_Key: ", "ſecret=", "to\u212aen=", "AKIA", "MADEUP1234567", "0123456789abcde"]
+    scraps += [*"=: \"'\n\r\t\0-f7é😀İ"]
+    chance = random.Random(0)
+    texts = [None, *("".join(chance.choices(scraps, k=chance.randrange(80))) for _ in range(2000))]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = []
+    for doc_id, spans in enumerate(map(pattern_spans, texts)):
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
+        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
+    assert all(sum(row[column] for row in expected) > 10 for column in (1, 2, 3))
+    assert sorted(row[:5] for row in queries.secret_spans(spark, str(tmp_path)).collect()) == expected
