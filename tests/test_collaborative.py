@@ -375,3 +375,21 @@ def test_profiles_are_exported_as_json_keyed_by_movie(spark, tmp_path):
     stored = rating_jobs.export_rating_profiles(spark, folder, str(tmp_path / "out"))
     expected = '{"id":3,"average":3.0,"ratings":{"1":{"rating":2,"diff":-1.0},"4":{"rating":4,"diff":1.0}}}'
     assert rows_of(spark.read.text(stored.paths("profiles_json"))) == [(expected,)]
+
+
+def test_scattered_pairs_are_not_shuffled_one_by_one_to_find_the_nearest(spark, monkeypatch):
+    moved, store = [], neighbours.materialize_measured
+
+    def counted(frame, **measures):
+        moved.append(shuffled_rows(frame))
+        return store(frame, **measures)
+
+    monkeypatch.setattr(neighbours, "materialize_measured", counted)
+    chance = random.Random(0)
+    rows = [(*ends, chance.randint(1, 9) / 9) for ends in itertools.combinations(range(100), 2)]
+    chance.shuffle(rows)
+    pairs = spark.createDataFrame(rows, "first_user bigint, second_user bigint, similarity double")
+    nearest = neighbours.nearest_from_pairs(pairs, spark.range(100).toDF("user_id"))
+    ranked = [sorted((-value, a + b - user) for a, b, value in rows if user in (a, b))[:10] for user in range(100)]
+    expected = [(user, at, o, -v) for user, own in enumerate(ranked) for at, (v, o) in enumerate(own, 1)]
+    assert rows_of(nearest) == expected and sum(moved) < len(expected) + 3 * 100
