@@ -201,3 +201,18 @@ def test_a_large_collection_is_indexed_in_many_small_parts(spark, awkward_dir, t
     postings = stored.read("postings")
     assert len(postings.inputFiles()) > spark.sparkContext.defaultParallelism
     assert_same_frames(postings, analysis.analyze(stored.read("documents"), analysis.KEYWORD_MAPPING, ["movie_id"]))
+
+
+def test_all_hits_are_counted_but_only_the_best_are_stored(spark, monkeypatch):
+    stored, store = [], more_like_this.materialize
+
+    def kept(frame):
+        stored.append(store(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(more_like_this, "materialize", kept)
+    index = build_index(spark.range(200).selectExpr("id AS movie_id", "'a b' AS text"), {"text": analysis.WHITESPACE})
+    hits = more_like_this.similar_documents(index, more_like_this.terms_of_all(index, ["text"]), 2, count_hits=True)
+    expected = [(own, other, 199) for own in range(200) for other in sorted({0, 1, 2} - {own})[:2]]
+    assert rows_of(hits, "query_id", "similar_id", "total_hits") == expected
+    assert sum(table.count() for table in stored) == 3 * 200
