@@ -216,3 +216,17 @@ def test_all_hits_are_counted_but_only_the_best_are_stored(spark, monkeypatch):
     expected = [(own, other, 199) for own in range(200) for other in sorted({0, 1, 2} - {own})[:2]]
     assert rows_of(hits, "query_id", "similar_id", "total_hits") == expected
     assert sum(table.count() for table in stored) == 3 * 200
+
+
+def test_the_terms_that_are_copied_to_the_tiles_carry_one_id(spark, monkeypatch):
+    copied, deal = [], more_like_this._term_lists
+
+    def kept(*arguments):
+        copied.append(deal(*arguments))
+        return copied[-1]
+
+    monkeypatch.setattr(more_like_this, "_term_lists", kept)
+    index = build_index(spark.range(6).selectExpr("id AS movie_id", "'a b' AS text"), {"text": analysis.WHITESPACE})
+    hits = more_like_this.similar_documents(index, more_like_this.terms_of_all(index, ["text"]), 1)
+    assert rows_of(hits, "query_id", "similar_id") == [(own, int(own == 0)) for own in range(6)]
+    assert [name for name, kind in copied[0].dtypes if kind == "array<bigint>"] == ["documents", "query_id"]
