@@ -393,3 +393,13 @@ def test_scattered_pairs_are_not_shuffled_one_by_one_to_find_the_nearest(spark,
     ranked = [sorted((-value, a + b - user) for a, b, value in rows if user in (a, b))[:10] for user in range(100)]
     expected = [(user, at, o, -v) for user, own in enumerate(ranked) for at, (v, o) in enumerate(own, 1)]
     assert rows_of(nearest) == expected and sum(moved) < len(expected) + 3 * 100
+
+
+def test_equal_votes_travel_to_a_user_as_one(spark):
+    centred = spark.range(400).selectExpr("0L AS user_id", "id AS movie_id", "id % 5 - 2D AS diff")
+    followers = spark.range(1, 51).selectExpr("id AS user_id", "0L AS neighbour_id", "1D AS similarity", "3D average")
+    nearest, means = materialize(followers.drop("average")), materialize(followers.select("user_id", "average"))
+    predicted = prediction.predict(nearest, means, materialize(centred), spark.range(400).toDF("movie_id"))
+    # A movie takes 8 bytes, and a struct of movie and vote would take 32.
+    assert shuffled_bytes(predicted) < 16 * 50 * 400
+    assert rows_of(predicted) == [(user, movie, 1, movie % 5 + 1.0) for user in range(1, 51) for movie in range(400)]
