@@ -35,3 +35,7 @@ def test_a_step_releases_its_own_tables_in_all_threads_and_no_others(spark, new_
 
 def test_recommending_by_neighbours_keeps_only_the_picks(spark, awkward_dir, new_tables):
     assert recommendations.top_recommendations(spark, awkward_dir).count() and new_tables() == 1
+
+
+def test_blending_keeps_only_the_ratings_and_the_two_lists(spark, awkward_dir, new_tables):
+    assert recommendations.hybrid_recommendations(spark, awkward_dir).count() and new_tables() == 3
