@@ -39,3 +39,8 @@ def test_recommending_by_neighbours_keeps_only_the_picks(spark, awkward_dir, new
 
 def test_blending_keeps_only_the_ratings_and_the_two_lists(spark, awkward_dir, new_tables):
     assert recommendations.hybrid_recommendations(spark, awkward_dir).count() and new_tables() == 3
+
+
+def test_comparing_keeps_only_the_split_ratings_the_lists_and_the_targets(spark, awkward_dir, new_tables):
+    recommendations.recommender_comparison(spark, awkward_dir)
+    assert new_tables() == 4 + 3 + 2
