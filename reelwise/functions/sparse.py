@@ -71,7 +71,10 @@ def unpacked(data: bytes, dtype: type = np.int64) -> np.ndarray:
 
 
 def pack_lists(cells: pa.Array, described: pa.Array) -> pa.Array:
-    """One binary value per list of (member, value) cells and list of (member, traits...) for some of those members."""
+    """One binary value per list of (member, value) cells and list of (member, traits...) for some of those members.
+
+    A list with few distinct values, such as the ratings of one user, holds each of them once and their places.
+    """
 
     def columns(lists: pa.Array) -> list[np.ndarray]:
         members, *numbers = (field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())
@@ -84,7 +87,11 @@ def pack_lists(cells: pa.Array, described: pa.Array) -> pa.Array:
     for (members, values), traits in zip(columns(cells), columns(described)):
         traits[0] = members.searchsorted(traits[0])
         steps = members[1:] - members[:-1]
-        rows.append(packed(np.concatenate([[len(members)], members[:1], steps, values, traits.T.ravel()])))
+        distinct = set(values.tolist())
+        levels = np.array(sorted(distinct) if 2 * len(distinct) <= len(values) else [], np.int64)
+        values = levels.searchsorted(values) if len(levels) else values
+        parts = [[len(members), len(levels)], members[:1], steps, values, levels, traits.T.ravel()]
+        rows.append(packed(np.concatenate(parts)))
     return pa.array(rows, pa.binary())
 
 
@@ -96,14 +103,16 @@ def unpack_lists(lists: pa.ChunkedArray, traits: int) -> tuple[np.ndarray, ...]:
     numbers = [unpacked(data) for data in lists.to_pylist()]
     lengths, numbers = np.array([len(row) for row in numbers], np.int64), np.concatenate([np.zeros(0, int), *numbers])
     starts = lengths.cumsum() - lengths
-    sizes = numbers[starts]
-    heads, rests = sizes.cumsum() - sizes, lengths - 1 - 2 * sizes
-    members = numbers[spans(starts + 1, sizes)].cumsum()
-    members -= np.repeat(members[heads] - numbers[starts + 1], sizes)
-    values = numbers[spans(starts + 1 + sizes, sizes)].view(np.float64)
+    sizes, levels, firsts = numbers[starts], numbers[starts + 1], starts + 2
+    heads, rests = sizes.cumsum() - sizes, lengths - 2 - 2 * sizes - levels
+    members = numbers[spans(firsts, sizes)].cumsum()
+    members -= np.repeat(members[heads] - numbers[firsts], sizes)
+    values, is_coded = numbers[spans(firsts + sizes, sizes)], levels > 0
+    coded = spans(heads[is_coded], sizes[is_coded])
+    values[coded] = numbers[values[coded] + np.repeat((firsts + 2 * sizes)[is_coded], sizes[is_coded])]
     described = numbers[spans(starts + lengths - rests, rests)].reshape(-1, 1 + traits).T
     places = described[0] + np.repeat(heads, rests // (1 + traits))
-    return sizes, members, values, places, described[1:].view(np.float64)
+    return sizes, members, values.view(np.float64), places, described[1:].view(np.float64)
 
 
 def meetings(

@@ -403,3 +403,13 @@ def test_equal_votes_travel_to_a_user_as_one(spark):
     # A movie takes 8 bytes, and a struct of movie and vote would take 32.
     assert shuffled_bytes(predicted) < 16 * 50 * 400
     assert rows_of(predicted) == [(user, movie, 1, movie % 5 + 1.0) for user in range(1, 51) for movie in range(400)]
+
+
+def test_a_list_with_few_distinct_values_holds_each_once():
+    chance = random.Random(0)
+    kind = pa.list_(pa.struct({"member": pa.int64(), "value": pa.float64()}))
+    diffs = [chance.randint(1, 5) - 22 / 7 for _ in range(1000)]
+    cells = pa.array([[(3, 0.1)], list(enumerate(diffs)), [(1, None), (2, None)]], kind)
+    lists = sparse.pack_lists(cells, pa.array([[]] * 3, kind))
+    assert len(lists[1].as_py()) < len(diffs)
+    np.testing.assert_array_equal(sparse.unpack_lists(lists, 1)[2], [0.1, *diffs, math.nan, math.nan])
