@@ -197,9 +197,11 @@ def overlap_candidates(cells: DataFrame, min_common: int, crowd_size: int) -> tu
     A pair that shares a quiet context meets there, and comes with its sums over those. Any other has to share
     ``min_common`` crowds, and meets in one of the small groups that ``_crowd_parts`` makes.
     """
-    crowds = cells.groupBy("context").agg(F.expr("count(*) AS size")).where(f"size > {crowd_size}")
-    sized = join_skewed(cells, crowds, "context", "left")
-    sized = join_skewed(sized, sized.groupBy("member").agg(F.expr("count(size) AS crowds")), "member")
+    # Both lookups are stored first. Spark then knows when they are small, and does not shuffle the cells for them.
+    crowds = materialize(cells.groupBy("context").agg(F.expr("count(*) AS size")).where(f"size > {crowd_size}"))
+    sized = join_skewed(cells.where("member IS NOT NULL"), crowds, "context", "left")
+    counts = materialize(sized.where("size IS NOT NULL").groupBy("member").agg(F.expr("count(*) AS crowds")))
+    sized = join_skewed(sized, counts, "member", "left").fillna(0, "crowds")
     sized, found = materialize_measured(sized, most_crowds=F.expr("nvl(max(crowds), 0)"))
     meeting = sized.where("size IS NULL").selectExpr("member", "crowds", "xxhash64(context) AS context", "value")
     if found["most_crowds"] >= min_common:

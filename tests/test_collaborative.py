@@ -24,6 +24,7 @@ from tests.comparing import (
     rows_of,
     run_sql,
     same_value,
+    settings,
     shuffled_bytes,
     shuffled_rows,
 )
@@ -413,3 +414,18 @@ def test_a_list_with_few_distinct_values_holds_each_once():
     lists = sparse.pack_lists(cells, pa.array([[]] * 3, kind))
     assert len(lists[1].as_py()) < len(diffs)
     np.testing.assert_array_equal(sparse.unpack_lists(lists, 1)[2], [0.1, *diffs, math.nan, math.nan])
+
+
+def test_ratings_are_not_shuffled_to_mark_a_few_crowds(spark, monkeypatch):
+    moved, store = [], cosines.materialize_measured
+
+    def counted(frame, **measures):
+        moved.append(shuffled_rows(frame))
+        return store(frame, **measures)
+
+    monkeypatch.setattr(cosines, "materialize_measured", counted)
+    cells = materialize(spark.range(20_000).selectExpr("id AS member", "if(id < 50, 0, id) AS context", "1D AS value"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        sized, candidates = cosines.overlap_candidates(cells, 2, 20)
+    assert moved == [0] and candidates.isEmpty()
+    assert rows_of(sized.groupBy("size", "crowds").count()) == [(None, 0, 19_950), (50, 1, 50)]
