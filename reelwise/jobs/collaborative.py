@@ -25,7 +25,9 @@ _SIMILARITY_TEXT = fixed_point("similarity", SIMILARITY_DECIMALS)
 
 def source_centred(spark: SparkSession, input_dir: str) -> DataFrame:
     """The centred ratings of the table "ratings" in a folder, computed once."""
-    return materialize(ratings.centred_ratings(ratings.usable_ratings(parsed_table(spark, input_dir, "ratings"))))
+    return materialize_step(
+        lambda: ratings.centred_ratings(ratings.usable_ratings(parsed_table(spark, input_dir, "ratings")))
+    )
 
 
 def _as_comparison(pairs: DataFrame, text: str) -> DataFrame:

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from reelwise.functions import rating_text
 from reelwise.functions.core import exprs, literal, once
 from reelwise.functions.text import comma_tokens
-from reelwise.operators.joins import join_skewed, with_global
+from reelwise.operators.joins import MAX_LOCAL_LOAD, join_skewed, with_global
 from reelwise.operators.ranking import in_chunks
+from reelwise.sources.scratch import materialize_measured
 
 POPULAR_SHARE = 0.25
 RATING_KEY = ["user_id", "movie_id"]
 
+_RATINGS_PER_TASK = 1_000_000
+
 
 def usable_ratings(raw: DataFrame) -> DataFrame:
     """The rows with a user, a movie and a readable rating, which is cut to a whole number."""
@@ -103,7 +106,11 @@ def centre(current: DataFrame, means: DataFrame) -> DataFrame:
     ``scaled_diff`` is the diff times the user's rating count. That factor cancels out of a cosine between users, and
     it makes the value whole, so sums of products are exact and do not depend on the order of the rows.
     """
-    return join_skewed(current, means, "user_id").selectExpr(
+    return _diffs(join_skewed(current, means, "user_id"))
+
+
+def _diffs(with_means: DataFrame) -> DataFrame:
+    return with_means.selectExpr(
         *RATING_KEY,
         "rating",
         "rating_count",
@@ -114,8 +121,24 @@ def centre(current: DataFrame, means: DataFrame) -> DataFrame:
 
 
 def centred_ratings(usable: DataFrame) -> DataFrame:
-    """``centre``, straight from the usable rows."""
-    return centre(current_ratings(usable), user_means(usable))
+    """``centre``, straight from the usable rows.
+
+    Most users' rows are shuffled once, to a task of bounded size. Those of a very active user are spread by movie.
+    """
+    is_active = f"rating_count > {MAX_LOCAL_LOAD}"
+    measures = {"rows": F.expr("nvl(sum(rating_count), 0)"), "any_active": F.expr(f"any({is_active})")}
+    means, found = materialize_measured(user_means(usable).drop("last_rated_at"), **measures)
+    tasks = max(usable.sparkSession.sparkContext.defaultParallelism, found["rows"] // _RATINGS_PER_TASK)
+
+    def by_user(rows: DataFrame) -> DataFrame:
+        current = current_ratings(rows.repartition(tasks, "user_id"))
+        return _diffs(current.join(means.repartition(tasks, "user_id"), "user_id"))
+
+    if not found["any_active"]:
+        return by_user(usable)
+    active = F.broadcast(means.where(is_active))
+    ordinary, spread = (usable.join(active, "user_id", how) for how in ("left_anti", "left_semi"))
+    return by_user(ordinary).union(centre(current_ratings(spread), active))
 
 
 def rating_profiles(centred: DataFrame) -> DataFrame:

@@ -429,3 +429,15 @@ def test_ratings_are_not_shuffled_to_mark_a_few_crowds(spark, monkeypatch):
         sized, candidates = cosines.overlap_candidates(cells, 2, 20)
     assert moved == [0] and candidates.isEmpty()
     assert rows_of(sized.groupBy("size", "crowds").count()) == [(None, 0, 19_950), (50, 1, 50)]
+
+
+def test_ratings_are_centred_with_one_shuffle_unless_their_user_is_very_active(spark, skewed_ratings, monkeypatch):
+    rows = rating_rows(skewed_ratings)
+    rows += [(len(rows) + 1, 500, 1, "1", None), (len(rows) + 2, 600, 1600, "5", None)]
+    usable = ratings.usable_ratings(spark.createDataFrame(rows, SCHEMAS["ratings"]))
+    expected = ratings.centre(ratings.current_ratings(usable), ratings.user_means(usable))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(ratings.centred_ratings(usable)) == len(rows) + len(skewed_ratings)
+    assert_same_frames(ratings.centred_ratings(usable), expected)
+    monkeypatch.setattr(ratings, "MAX_LOCAL_LOAD", 100)
+    assert_same_frames(ratings.centred_ratings(usable), expected)
