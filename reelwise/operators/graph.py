@@ -51,16 +51,17 @@ def communities(users: DataFrame, links: DataFrame) -> DataFrame:
     return join_skewed(members, sizes, "community_id", "left").fillna(1, "community_size")
 
 
-def _walks(users: DataFrame, edges: DataFrame, longest: int) -> DataFrame:
-    """(user_id, steps, mass): where one unit per user has got to after each number of steps along the edges."""
-    # Catalyst would add this filter only where a level is joined again, and then not see that it is the same level.
-    edges = edges.where("neighbour_id IS NOT NULL")
+def _walks(users: DataFrame, lists: DataFrame, longest: int) -> DataFrame:
+    """(user_id, steps, mass): where one unit per user has got to after each number of steps along the lists' links."""
     tables = [materialize(users.selectExpr("user_id", "0 AS steps", "1D AS mass"))]
     for done in range(0, longest, _STEPS_PER_TABLE):
         levels = [tables[-1].where(f"steps = {done}")]
         for steps in range(done + 1, min(done + _STEPS_PER_TABLE, longest) + 1):
             # A level comes out of its aggregation partitioned by user, so each step costs one shuffle.
-            arrived = edges.join(levels[-1].hint("shuffle_hash"), "user_id").groupBy(F.expr("neighbour_id AS user_id"))
+            sent = lists.join(levels[-1].hint("shuffle_hash"), "user_id")
+            sent = sent.selectExpr("mass", "inline(arrays_zip(neighbour_ids, weights)) AS (neighbour_id, weight)")
+            # Catalyst would add this filter only where a level is joined again, and then not see that it is the same.
+            arrived = sent.where("neighbour_id IS NOT NULL").groupBy(F.expr("neighbour_id AS user_id"))
             levels.append(arrived.agg(*exprs(f"{steps} AS steps", "sum(mass * weight) AS mass")))
         tables.append(materialize(functools.reduce(DataFrame.union, levels[1:])))
     return functools.reduce(DataFrame.union, tables)
@@ -74,8 +75,10 @@ def influence(users: DataFrame, neighbours: DataFrame, iterations: int = 20, dam
     iteration has to wait for a global total; the shares follow afterwards from the influence adding up to 1.
     """
     weight = f"{damping}D * similarity / sum(similarity) OVER (PARTITION BY user_id) AS weight"
-    edges = materialize(neighbours.selectExpr("user_id", "neighbour_id", weight))
-    walks = _walks(users, edges, iterations)
+    edges = neighbours.selectExpr("user_id", "neighbour_id", weight).groupBy("user_id")
+    lists = edges.agg(F.expr("collect_list(struct(neighbour_id, weight)) AS links"))
+    lists = materialize(lists.selectExpr("user_id", "links.neighbour_id AS neighbour_ids", "links.weight AS weights"))
+    walks = _walks(users, lists, iterations)
     masses = dict(walks.groupBy("steps").sum("mass").take(iterations + 1))
     shares: list[float] = []
     for _ in range(iterations + 1):
@@ -83,5 +86,5 @@ def influence(users: DataFrame, neighbours: DataFrame, iterations: int = 20, dam
         shares.insert(0, (1 - linked) / masses.get(0, 1))
     share = f"array({', '.join(f'{share!r}D' for share in shares)})[steps]"
     totals = walks.groupBy("user_id").agg(F.expr(f"sum(mass * {share}) AS influence"))
-    followers = edges.groupBy(F.expr("neighbour_id AS user_id")).count()
+    followers = lists.selectExpr("explode(neighbour_ids) AS user_id").groupBy("user_id").count()
     return totals.join(followers, "user_id", "left").selectExpr("user_id", "nvl(count, 0) AS followers", "influence")

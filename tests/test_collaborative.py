@@ -441,3 +441,18 @@ def test_ratings_are_centred_with_one_shuffle_unless_their_user_is_very_active(s
     assert_same_frames(ratings.centred_ratings(usable), expected)
     monkeypatch.setattr(ratings, "MAX_LOCAL_LOAD", 100)
     assert_same_frames(ratings.centred_ratings(usable), expected)
+
+
+def test_influence_shuffles_the_links_of_a_user_as_one_row(spark, monkeypatch):
+    stored = []
+
+    def counted(frame):
+        stored.append(frame)
+        return materialize(frame)
+
+    monkeypatch.setattr(graph, "materialize", counted)
+    links = spark.range(1600).selectExpr("id DIV 40 AS user_id", "id % 40 AS neighbour_id", "1D AS similarity")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = rows_of(graph.influence(spark.range(40).toDF("user_id"), links, iterations=2))
+        assert shuffled_rows(stored[-1]) < 400
+    assert same_value(found, [(user, 40, 1 / 40) for user in range(40)])
