@@ -151,16 +151,18 @@ def predict(model: FactorModel, rows: DataFrame) -> DataFrame:
 def _with_bars(model: FactorModel, movies: DataFrame, seen: DataFrame, picks: int) -> DataFrame:
     """Each user with a ``bar``: an appeal that at least ``picks`` unseen movies reach, or else minus infinity.
 
-    It comes from trying the most promising movies of the user's own orthant and of those next to it.
+    It comes from trying the most promising movies of the user's own orthant and of those next to it. Those are few
+    however large the catalogue is, so they go to the users, and no trial is shuffled.
     """
     users = model.side("user").repartition(task_count(movies.sparkSession), "user_id")
     promise = "movie_bias + movie_length / 2 DESC, movie_id"
-    guesses = materialize(top_k(movies, ["movie_orthant"], promise, 3 * picks, "guess"))
+    guesses = F.broadcast(materialize(top_k(movies, ["movie_orthant"], promise, 3 * picks, "guess")))
     nearby = ", ".join(f"user_orthant ^ {1 << axis}" for axis in range(model.signed_axes))
-    asking = users.selectExpr("*", f"explode(array(user_orthant, {nearby})) AS movie_orthant")
-    appeal = f"movie_bias + {model.dot()} AS appeal"
-    tried = join_skewed(asking, guesses, "movie_orthant").selectExpr(*RATING_KEY, appeal)
-    unseen = tried.join(seen.join(guesses, "movie_id", "left_semi"), RATING_KEY, "left_anti")
+    known = seen.join(guesses, "movie_id", "left_semi").groupBy("user_id").agg(F.expr("collect_set(movie_id) AS known"))
+    asking = users.join(known, "user_id", "left")
+    asking = asking.selectExpr("*", f"explode(array(user_orthant, {nearby})) AS movie_orthant")
+    unseen = asking.join(guesses, "movie_orthant").where("array_contains(known, movie_id) IS NOT TRUE")
+    unseen = unseen.selectExpr(*RATING_KEY, f"movie_bias + {model.dot()} AS appeal")
     last_picks = best_picks(unseen, "appeal", picks).where(f"pick_rank = {picks}")
     # The margin keeps the movies that tie with the bar once scores are rounded for ranking.
     bars = last_picks.selectExpr("user_id", "appeal - 1e-5 AS bar")
@@ -189,9 +191,10 @@ def contenders(model: FactorModel, catalogue: DataFrame, seen: DataFrame, picks:
     )
     cell = ["movie_orthant", "cell"]
     cells = probes.groupBy(*cell).agg(*exprs("max(reach) AS furthest", "min(bar) AS lowest", "count(*) AS list_size"))
-    cells = materialize(cells)
-    lists = join_skewed(movies, cells, "movie_orthant").where("movie_bias + furthest * movie_length >= lowest")
-    members = join_skewed(probes, cells.select(*cell, "list_size"), cell)
+    # The grid bounds the number of cells. A user's vector is shuffled only to those that list a movie.
+    cells = F.broadcast(materialize(cells))
+    lists = movies.join(cells, "movie_orthant").where("movie_bias + furthest * movie_length >= lowest")
+    members = probes.join(F.broadcast(materialize(lists.select(*cell, "list_size").distinct())), cell)
     return join_sliced(lists, members, cell, "user_id", _USERS_PER_SLICE)
 
 
