@@ -30,6 +30,26 @@ class ZoneFactors:
         return " + ".join(f"{getattr(self, zone)} * {prefix}{zone}_count" for zone in _ZONES)
 
 
+def _with_vectors(pages: DataFrame, stem: bool) -> DataFrame:
+    """Add a ``vector`` of each distinct term of the ``tokens`` with its positions.
+
+    Pages are long, so their tokens leave the JVM only to be stemmed. Otherwise they are sorted and cut into runs.
+    """
+    if stem:
+        return pages.withColumn("vector", term_vector("tokens", F.lit(True)))
+    in_order = "sort_array(arrays_zip(tokens, places))"
+    starts = "filter(places, at -> get(terms, at) IS NOT NULL AND NOT get(terms, at) <=> get(terms, at - 1))"
+    run = "slice(positions, start + 1, nvl(get(starts, number + 1), size(terms)) - start)"
+    vector = f"transform(starts, (start, number) -> struct(terms[start] AS term, {run} AS positions))"
+    return (
+        pages.selectExpr("*", "sequence(0, size(tokens)) AS places")
+        .selectExpr("*", f"{once(in_order)} AS in_order")
+        .selectExpr("*", "inline(array(struct(in_order.tokens, in_order.places))) AS (terms, positions)")
+        .selectExpr("*", f"{once(starts)} AS starts")
+        .selectExpr(*pages.columns, f"{vector} AS vector")
+    )
+
+
 def zone_counts(pages: DataFrame, analyzer: Analyzer, factors: ZoneFactors) -> DataFrame:
     """Per page and term, its count in each zone, their weighted sum, and that sum over the page. Needs no shuffle."""
     counts = [f"bigint(size(filter(entry.positions, pos -> {test}))) AS {zone}_count" for zone, test in _ZONES.items()]
@@ -39,7 +59,7 @@ def zone_counts(pages: DataFrame, analyzer: Analyzer, factors: ZoneFactors) -> D
         .selectExpr("page_id", f"{once(zoned_passages('html'))} AS passages")
         .selectExpr("page_id", *(f"{analyzer.tokens(zone_text('passages', zone))} AS {zone}" for zone in _ZONES))
         .selectExpr("page_id", "concat(h1, p, other) AS tokens", "size(h1) AS h1_end", "size(h1) + size(p) AS p_end")
-        .withColumn("vector", term_vector("tokens", F.lit(analyzer.stem)))
+        .transform(_with_vectors, analyzer.stem)
         .selectExpr("page_id", f"{once(per_term)} AS counts")
         .selectExpr("*", f"aggregate(counts, 0L, (total, entry) -> total + {factors.weight('entry.')}) AS page_weight")
         .selectExpr("page_id", "inline(counts)", "page_weight")

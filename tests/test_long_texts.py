@@ -2,9 +2,10 @@
 
 import json
 
+from reelwise.operators import analysis, pages
 from reelwise.plans import ratings, text
 from tests.awkward_tables import write_tables
-from tests.comparing import rows_of
+from tests.comparing import final_plan, rows_of
 
 REPEATS = 200_000
 
@@ -29,3 +30,12 @@ def test_a_long_upload_line_is_parsed(spark, tmp_path):
     write_tables(tmp_path, rating_uploads=[(number, "a.csv", line) for number, line in enumerate(lines)])
     statuses = rows_of(ratings.ratings_csv_ingest(spark, str(tmp_path)), "line_id", "status")
     assert statuses == [(0, "ok"), (1, "malformed")]
+
+
+def test_the_words_of_pages_are_counted_without_python_workers(spark):
+    rows = [(1, "<h1>b a</h1>é a<p>a B a"), (2, "<p></p>"), (3, None), (4, "z")]
+    web = spark.createDataFrame(rows, "page_id int, html string")
+    counts = pages.zone_counts(web, analysis.STANDARD, pages.ZoneFactors())
+    assert "EvalPython" not in final_plan(counts)
+    expected = [(1, "a", 1, 2, 1, 11, 6), (1, "b", 1, 1, 0, 11, 4), (1, "é", 0, 0, 1, 11, 1), (4, "z", 0, 0, 1, 1, 1)]
+    assert rows_of(counts) == expected
