@@ -230,3 +230,14 @@ def test_the_terms_that_are_copied_to_the_tiles_carry_one_id(spark, monkeypatch)
     hits = more_like_this.similar_documents(index, more_like_this.terms_of_all(index, ["text"]), 1)
     assert rows_of(hits, "query_id", "similar_id") == [(own, int(own == 0)) for own in range(6)]
     assert [name for name, kind in copied[0].dtypes if kind == "array<bigint>"] == ["documents", "query_id"]
+
+
+def test_the_postings_of_common_terms_are_shuffled_only_to_be_weighed(spark, monkeypatch):
+    index = numbers_index(spark, monkeypatch)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        weighed = heaviest_terms(index)
+        assert shuffled_rows(weighed) == weighed.count() == 1000
+        monkeypatch.setattr("reelwise.operators.index.BROADCAST_TERM_BYTES", 1100)
+        half_rare = heaviest_terms(index)
+        assert shuffled_rows(half_rare) == 1000 + 500 + 11
+        assert_same_frames(half_rare, weighed)
