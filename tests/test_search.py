@@ -241,3 +241,12 @@ def test_the_postings_of_common_terms_are_shuffled_only_to_be_weighed(spark, mon
         half_rare = heaviest_terms(index)
         assert shuffled_rows(half_rare) == 1000 + 500 + 11
         assert_same_frames(half_rare, weighed)
+
+
+def test_the_postings_of_common_terms_are_shuffled_only_to_choose_query_terms(spark, monkeypatch):
+    index = numbers_index(spark, monkeypatch)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        chosen = more_like_this.terms_of_all(index, ["text"])
+        assert shuffled_rows(chosen) == chosen.count() == 1000
+        monkeypatch.setattr("reelwise.operators.index.BROADCAST_TERM_BYTES", 1100)
+        assert_same_frames(more_like_this.terms_of_all(index, ["text"]), chosen)
