@@ -13,13 +13,12 @@ from reelwise.operators.analysis import FULL_MAPPING, Mapping
 from reelwise.operators.index import TERM_KEY, FieldTotals, Index
 from reelwise.operators.joins import join_skewed
 from reelwise.session import in_parallel
-from reelwise.sources.files import Location
 from reelwise.sources.store import Draft, Snapshot, Store
 from reelwise.sources.tables import read_table
 
 # Searching holds the mapping in the query plan, so an inferred one is opened only if it has at most so many keys.
 MAX_SEARCHED_KEYS = 500
-# A task sorts the postings of its documents, which take dozens of times the room of the stored text.
+# A task sorts the postings of its documents, which take many times the room of their text.
 DOCUMENT_BYTES_PER_TASK = 4 * 1024 * 1024
 
 
@@ -71,10 +70,15 @@ def _write_postings(draft: Draft, postings: DataFrame, mapping: Mapping, key: st
     draft.properties.update(key=key, mapping=analysis.describe_mapping(mapping))
 
 
-def _dealt_documents(draft: Draft) -> DataFrame:
-    """The draft's documents in parts of bounded size. Those of a small collection are left as they are read."""
+def _dealt_documents(draft: Draft, mapping: Mapping) -> DataFrame:
+    """The draft's documents in parts of bounded size. Those of a small collection are left as they are read.
+
+    The mapped text itself is measured, since the files of repetitive text are far smaller than its postings.
+    """
     stored = draft.read("documents")
-    tasks = sum(Location(draft.spark, path).size() for path in draft.paths("documents")) // DOCUMENT_BYTES_PER_TASK
+    columns = sorted({f"`{name.split('.')[0]}`" for name in mapping})
+    (size,) = stored.select(F.sum(F.octet_length(F.concat_ws(" ", *columns)))).first()
+    tasks = (size or 0) // DOCUMENT_BYTES_PER_TASK
     cores = draft.spark.sparkContext.defaultParallelism
     return stored.repartition(max(tasks + 1, cores), "movie_id") if tasks else stored
 
@@ -87,7 +91,7 @@ def _index_documents(draft: Draft, mapping: Mapping, stop_lists_dir: str | None)
         stop_lists = draft.write("stop_lists", source.read("stop_lists").where(is_in("list_name", sorted(names))))
         if missing := names - {row.list_name for row in stop_lists.select("list_name").distinct().collect()}:
             raise ValueError(f"no stop list is named {', '.join(sorted(missing))}")
-    postings = analysis.analyze(_dealt_documents(draft), mapping, ["movie_id"], stop_lists)
+    postings = analysis.analyze(_dealt_documents(draft, mapping), mapping, ["movie_id"], stop_lists)
     _write_postings(draft, postings, mapping, "movie_id")
 
 

@@ -250,3 +250,12 @@ def test_the_postings_of_common_terms_are_shuffled_only_to_choose_query_terms(sp
         assert shuffled_rows(chosen) == chosen.count() == 1000
         monkeypatch.setattr("reelwise.operators.index.BROADCAST_TERM_BYTES", 1100)
         assert_same_frames(more_like_this.terms_of_all(index, ["text"]), chosen)
+
+
+def test_text_that_compresses_well_is_still_indexed_in_small_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(indexing, "DOCUMENT_BYTES_PER_TASK", 50_000)
+    documents = spark.range(200).selectExpr("id AS movie_id", "repeat('word ', 500) AS abstract")
+    Store(spark, tmp_path).publish(documents=documents)
+    postings = indexing.remap_index(spark, str(tmp_path), {"abstract": analysis.STANDARD}).read("postings")
+    assert len(postings.inputFiles()) == 11
+    assert rows_of(postings, "movie_id", "term", "term_freq") == [(movie, "word", 500) for movie in range(200)]
