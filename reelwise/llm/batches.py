@@ -82,6 +82,13 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def group_bounds(*keys: np.ndarray) -> np.ndarray:
+    """The offsets of the groups of consecutive items that are equal in all keys."""
+    is_bound = np.ones(len(keys[0]) + 1, bool)
+    is_bound[1:-1] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return np.flatnonzero(is_bound)
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The whole numbers from each start on, so many of each, one range after another."""
     offsets = offsets_of(sizes)
@@ -95,6 +102,20 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable order of 64-bit hashes, and the offsets of the groups of equal ones in it.
+
+    A plain sort of their high bits, with the position in the low ones, is far quicker and leaves next to nothing to do.
+    """
+    low = (1 << len(hashes).bit_length()) - 1
+    order = np.sort(hashes & ~low | np.arange(len(hashes))) & low
+    in_order = hashes[order]
+    if (in_order[1:] < in_order[:-1]).any():
+        order = order[np.argsort(in_order, kind="stable")]
+        in_order = hashes[order]
+    return order, group_bounds(in_order)
+
+
 def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash of each ``hashes[start:end]``, at a cost that does not depend on the spans' lengths."""
     bases = _GOLDEN, pow(_GOLDEN, -1, 2**64)

@@ -1,14 +1,21 @@
-"""Collinear chaining of exact matches between two texts, and the alignment of a chain into fuzzy passages."""
+"""Collinear chaining of exact matches between two texts, and the alignment of a chain into fuzzy passages.
 
-from bisect import bisect_left, bisect_right
+Many pairs of texts are worked on at once. Their matches are the rows of an array with the columns of ``Match``.
+"""
+
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-# The words of many texts laid end to end, and the texts' offsets.
-Texts = tuple[np.ndarray, np.ndarray]
+from reelwise.llm.batches import group_bounds, offsets_of, owners_of
+
+# The fronts of so many rays fit into the processor's cache.
+_RAYS_AT_ONCE = 8192
+# A run of equal words is followed so many words at a time.
+_STRIDE = 8
 
 
 class Match(NamedTuple):
@@ -21,72 +28,91 @@ class Match(NamedTuple):
     edits: int = 0
 
 
-class PrefixMaximum:
-    """A Fenwick tree for the largest value among the first so many places, where values only ever rise."""
-
-    def __init__(self, size: int, lowest):
-        self._nodes = [lowest] * (size + 1)
-
-    def raise_to(self, place: int, value) -> None:
-        node = place + 1
-        while node < len(self._nodes) and self._nodes[node] < value:
-            self._nodes[node] = value
-            node += node & -node
-
-    def among_first(self, count: int):
-        best = self._nodes[0]
-        while count:
-            best = max(best, self._nodes[count])
-            count &= count - 1
-        return best
+def _merged(anchors: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``merge_overlaps`` within each of the numbered pairs, and the pair of each anchor that is left."""
+    diagonals = anchors[:, 2] - anchors[:, 0]
+    order = np.lexsort((anchors[:, 0], (pairs << 32) + diagonals))
+    anchors, pairs, diagonals = anchors[order], pairs[order], diagonals[order]
+    lines = owners_of(group_bounds(pairs, diagonals)) << 32
+    reached = np.maximum.accumulate(lines + anchors[:, 1])
+    firsts = np.flatnonzero(lines + anchors[:, 0] > np.append(-1, reached[:-1]))
+    starts, ends = anchors[firsts, 0], np.maximum.reduceat(anchors[:, 1], firsts)
+    pairs, diagonals = pairs[firsts], diagonals[firsts]
+    order = np.lexsort((ends, pairs << 32 | starts))
+    return np.column_stack([starts, ends, starts + diagonals, ends + diagonals])[order], pairs[order]
 
 
 def merge_overlaps(anchors: Sequence[Match]) -> list[Match]:
     """Join exact matches that touch on one diagonal, and sort them by start."""
-    merged: list[Match] = []
-    for diagonal, start, end in sorted((each.source_start - each.start, each.start, each.end) for each in anchors):
-        if merged and (last := merged[-1]).source_start - last.start == diagonal and start <= last.end:
-            start, end = last.start, max(end, merged.pop().end)
-        merged.append(Match(start, end, start + diagonal, end + diagonal))
-    return sorted(merged)
+    listed = np.array(anchors, np.int64).reshape(-1, len(Match._fields))
+    return [Match(*anchor) for anchor in _merged(listed, np.zeros(len(listed), np.int64))[0].tolist()]
 
 
-def chain_scores(anchors: Sequence[Match], gap_cost: float) -> tuple[list[float], list[int]]:
-    """For anchors sorted by start: the best score of a chain that ends in each, and the anchor before it, or -1.
+def _tree_paths(nodes: np.ndarray, sizes: np.ndarray, is_update: np.ndarray) -> np.ndarray:
+    """Per row, the nodes that an update or a prefix query visits in a Fenwick tree. A short path repeats its last."""
+    paths, signs = [nodes], np.where(is_update, 1, -1)
+    for _ in range(1, int(sizes.max()).bit_length()):
+        following = paths[-1] + signs * (paths[-1] & -paths[-1])
+        paths.append(np.where((following > 0) & (following <= sizes), following, paths[-1]))
+    return np.column_stack(paths)
+
+
+def chain_scores(
+    anchors: Sequence[Match] | np.ndarray, gap_cost: float, pairs: np.ndarray | int = 0
+) -> tuple[list[float], list[int]]:
+    """For anchors sorted by pair and start: the best score of a chain that ends in each, and the one before it, or -1.
 
     A chain scores its matched words, less ``gap_cost`` for each word that it skips in either text. That cost splits
     into a term for each of two anchors, so the best predecessor is a prefix maximum over the source positions of the
-    anchors that a sweep over the text has passed: O(n log n) in all.
+    anchors that a sweep over the text has passed: O(n log n) in all. The sweeps of all pairs advance together.
     """
-    source_ends = sorted(anchor.source_end for anchor in anchors)
-    passed = PrefixMaximum(len(anchors), (0.0, -1))
-    by_end = sorted(range(len(anchors)), key=lambda at: anchors[at].end, reverse=True)
-    scores, previous = [], []
-    for anchor in anchors:
-        while (done := anchors[by_end[-1]]).end <= anchor.start:
-            at = by_end.pop()
-            worth = scores[at] + gap_cost * (done.end + done.source_end)
-            passed.raise_to(bisect_left(source_ends, done.source_end), (worth, at))
-        worth, at = passed.among_first(bisect_right(source_ends, anchor.source_start))
-        gain = worth - gap_cost * (anchor.start + anchor.source_start)
-        scores.append(anchor.end - anchor.start + max(gain, 0.0))
-        previous.append(at if gain > 0 else -1)
-    return scores, previous
-
-
-def chains(anchors: Sequence[Match], gap_cost: float) -> Iterator[list[Match]]:
-    """Split the anchors into chains that are in order in both texts, the best first."""
-    anchors = merge_overlaps(anchors)
-    scores, previous = chain_scores(anchors, gap_cost)
-    taken = {-1}
-    for at in sorted(range(len(anchors)), key=lambda at: -scores[at]):
-        chain = []
-        while at not in taken:
-            taken.add(at)
-            chain.append(anchors[at])
-            at = previous[at]
-        if chain:
-            yield chain[::-1]
+    if not (count := len(anchors)):
+        return [], []
+    starts, ends, source_starts, source_ends = np.asarray(anchors, np.int64).T[:4]
+    bounds = group_bounds(np.broadcast_to(pairs, count))
+    pairs = owners_of(bounds)
+    passed = np.sort(pairs << 32 | source_ends)
+    updated = np.searchsorted(passed, pairs << 32 | source_ends) + 1
+    queried = np.searchsorted(passed, pairs << 32 | source_starts, "right")
+
+    # An anchor queries its pair's tree at its start and updates it at its end. Queries take the even turns.
+    events = np.argsort(np.tile(pairs << 32, 2) | np.append(ends, starts), kind="stable")
+    turns = owners_of(group_bounds(events < count))
+    turns -= np.repeat(turns[2 * bounds[:-1]], 2 * np.diff(bounds))
+    events = events[np.argsort(turns, kind="stable")]
+    actors, trees = events % count, pairs[events % count]
+    paths = _tree_paths(np.append(updated, queried)[events] - bounds[trees], np.diff(bounds)[trees], events < count)
+    paths += (bounds[trees] + trees)[:, None]
+
+    # Complex numbers are ordered by their real part first: here a chain's worth, and then its last anchor.
+    nodes, scores, previous = np.full(count + len(bounds), -1j), np.zeros(count), np.zeros(count, np.int64)
+    lengths, tolls, credits = ends - starts, gap_cost * (starts + source_starts), gap_cost * (ends + source_ends)
+    for turn, (low, high) in enumerate(pairwise(offsets_of(np.bincount(turns)).tolist())):
+        at, path = actors[low:high], paths[low:high]
+        if turn % 2:
+            np.maximum.at(nodes, path.ravel(), (scores[at] + credits[at] + 1j * at).repeat(path.shape[1]))
+        else:
+            best = nodes.take(path).max(axis=1)
+            gains = best.real - tolls[at]
+            scores[at], previous[at] = lengths[at] + np.maximum(gains, 0), np.where(gains > 0, best.imag, -1)
+    return scores.tolist(), previous.tolist()
+
+
+def chains(anchors: np.ndarray, pairs: np.ndarray, gap_cost: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Split each pair's anchors into chains that are in order in both texts; the best chain takes its anchors first.
+
+    Returns the anchors chain by chain, the chains' offsets, and their pairs.
+    """
+    anchors, pairs = _merged(anchors, pairs)
+    scores, previous = chain_scores(anchors, gap_cost, pairs)
+    ranks = np.empty(len(anchors), np.int64)
+    ranks[np.argsort(np.negative(scores), kind="stable")] = np.arange(len(anchors))
+    takers = ranks.tolist()
+    for at in np.flatnonzero(np.array(previous) >= 0)[::-1].tolist():
+        takers[previous[at]] = min(takers[previous[at]], takers[at])
+    takers, order = np.divmod(np.sort(np.array(takers) * len(anchors) + np.arange(len(anchors))), len(anchors))
+    bounds = group_bounds(takers)
+    return anchors[order], bounds, pairs[order[bounds[:-1]]]
 
 
 def _furthest(words: Sequence[int], source: Sequence[int], max_edits: int) -> Iterator[tuple[int, int, int]]:
@@ -111,86 +137,147 @@ def edit_distance(words: Sequence[int], source: Sequence[int], max_edits: int) -
     return next((edits for edits, at, source_at in reached if at == len(words) and source_at == len(source)), None)
 
 
-def _stops(words: np.ndarray, source: np.ndarray, rays: np.ndarray, patience: int) -> list[list[tuple[int, int, int]]]:
-    """Per ray, (edits, words, source words) wherever it has gained more matches than edits since its last stop.
+def _equal_runs(windows: np.ndarray, places: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """How many words are the same from each two places on, up to a limit."""
+    lengths, going = np.zeros(len(places), np.int32), np.arange(len(places))
+    while len(going):
+        differs = windows[places[going] + lengths[going]] != windows[others[going] + lengths[going]]
+        # The flags of a window are the bytes of one number, so its trailing zero bits tell the first difference.
+        flags = differs.view("<u8").ravel()
+        lengths[going] += np.bitwise_count(~flags & (flags - np.uint64(1))) // 8
+        going = going[(flags == 0) & (lengths[going] < limits[going])]
+    return np.minimum(lengths, limits)
+
+
+def _ray_stops(words: np.ndarray, rays: np.ndarray, patience: int) -> Iterator[np.ndarray]:
+    """(ray, edits, words, source words) wherever a ray has gained more matches than edits since its last stop.
 
-    A ray is a direction, and its first place and its length in the words and in the source. All rays are extended
+    A ray is a number, and its first place and its length in the text and in the source. All rays are extended
     together, one edit at a time, on the diagonals of ``_furthest``.
     """
-    stops: list[list] = [[] for _ in range(len(rays))]
-    steps, firsts, sizes, source_firsts, source_sizes = rays.T
-    best, spent = np.zeros((2, len(rays)), np.int64)
-    going, front, edits = np.arange(len(rays)), np.zeros((len(rays), 1), np.int64), 0
-    while len(going):
-        lasts = np.minimum(sizes[going, None], source_sizes[going, None] - np.arange(-edits, edits + 1))
-        front = np.minimum(front, lasts)
-        rows, columns = np.nonzero(front < lasts)
-        while len(rows):
-            ray, at = going[rows], front[rows, columns]
-            other = source[source_firsts[ray] + steps[ray] * (at + columns - edits)]
-            same = words[firsts[ray] + steps[ray] * at] == other
-            rows, columns = rows[same], columns[same]
-            front[rows, columns] += 1
-            more = front[rows, columns] < lasts[rows, columns]
-            rows, columns = rows[more], columns[more]
-        scores = front + np.minimum(np.arange(-edits, edits + 1), 0) - 2 * edits
-        records = np.maximum.accumulate(np.column_stack([best[going], scores]), axis=1)
-        rows, columns = np.nonzero(scores > records[:, :-1])
-        for ray, at, column in zip(going[rows].tolist(), front[rows, columns].tolist(), columns.tolist()):
-            stops[ray].append((edits, at, at + column - edits))
-        best[going], spent[going[rows]] = records[:, -1], edits
+    windows, rays = np.lib.stride_tricks.sliding_window_view(words, _STRIDE), np.ascontiguousarray(rays.T, np.int32)
+    best, spent = np.zeros((2, rays.shape[1]), np.int32)
+    front, edits = np.zeros((1, rays.shape[1]), np.int32), 0
+    while rays.size:
+        numbers, firsts, sizes, source_firsts, source_sizes = rays
+        diagonals = np.arange(-edits, edits + 1, dtype=np.int32)[:, None]
+        lasts = np.minimum(sizes, source_sizes - diagonals)
+        np.minimum(front, lasts, out=front)
+        places, others = (front + firsts).ravel(), (front + source_firsts + diagonals).ravel()
+        is_same = words.take(places, mode="clip") == words.take(others, mode="clip")
+        same = np.flatnonzero(is_same & (front < lasts).ravel())
+        front.ravel()[same] += _equal_runs(windows, places[same], others[same], lasts.take(same) - front.take(same))
+
+        scores = front + (np.minimum(diagonals, 0) - 2 * edits)
+        better = np.flatnonzero(scores.max(axis=0) > best)
+        records = np.maximum.accumulate(np.vstack([best[better], scores[:, better]]))
+        rows, columns = np.nonzero(records[1:] > records[:-1])
+        at = front[rows, better[columns]]
+        yield np.column_stack([numbers[better[columns]], np.full(len(at), edits), at, at + rows - edits])
+        best[better], spent[better] = records[-1], edits
+
         edits += 1
-        hopeful = ((edits <= spent + patience) & (np.minimum(sizes, source_sizes) - 2 * edits > best))[going]
-        going, before = going[hopeful], np.pad(front[hopeful], ((0, 0), (2, 2)), constant_values=-2)
-        front = np.maximum(np.maximum(before[:, 1:-1], before[:, 2:]) + 1, before[:, :-2])
-    return stops
-
-
-def _bridged(words: np.ndarray, source: np.ndarray, chain: Sequence[Match], max_edits: int) -> list[list[Match]]:
-    """Split a chain at gaps of over ``max_edits``, and give each anchor the edits since the start of its part."""
-    parts = [[chain[0]]]
-    for anchor in chain[1:]:
-        last = parts[-1][-1]
-        gap, source_gap = words[last.end : anchor.start], source[last.source_end : anchor.source_start]
-        edits = edit_distance(gap.tolist(), source_gap.tolist(), max_edits)
-        if edits is None:
-            parts.append([anchor])
-        else:
-            parts[-1].append(anchor._replace(edits=last.edits + edits))
-    return parts
+        hopeful = np.flatnonzero((edits <= spent + patience) & (np.minimum(sizes, source_sizes) - 2 * edits > best))
+        rays, best, spent = rays.take(hopeful, axis=1), best[hopeful], spent[hopeful]
+        before = np.full((len(front) + 4, len(hopeful)), -2, np.int32)
+        front.take(hopeful, axis=1, out=before[2:-2], mode="clip")
+        front = np.maximum(np.maximum(before[1:-1], before[2:]) + 1, before[:-2])
+
+
+def _stops(
+    words: np.ndarray, spans: np.ndarray, limits: np.ndarray, patience: int, reach: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The (edits, words, source words) at which rays stop, each ray's led by zeros, and the rays' offsets.
+
+    The first rays go back from the starts of the spans, and as many more go on from their ends.
+    """
+    room = np.minimum(np.abs(limits - spans), reach)
+    # Going back is going on in the mirror image of the words.
+    mirrored, images = np.concatenate([words, words[::-1], np.zeros(_STRIDE, words.dtype)]), 2 * len(words) - spans
+    behind = np.column_stack([images[:, 0], room[:, 0], images[:, 2], room[:, 2]])
+    ahead = np.column_stack([spans[:, 1], room[:, 1], spans[:, 3], room[:, 3]])
+    rays = np.column_stack([np.arange(2 * len(spans)), np.vstack([behind, ahead])])
+    found = [np.pad(rays[:, :1], ((0, 0), (0, 3)))]
+    for first in range(0, len(rays), _RAYS_AT_ONCE):
+        found += _ray_stops(mirrored, rays[first : first + _RAYS_AT_ONCE], patience)
+    stops = np.vstack(found)
+    return stops[np.argsort(stops[:, 0], kind="stable"), 1:], offsets_of(np.bincount(stops[:, 0]))
+
+
+def _bridged(words: np.ndarray, anchors: np.ndarray, bounds: np.ndarray, max_edits: int) -> tuple[np.ndarray, ...]:
+    """Split chains at gaps of over ``max_edits``: the parts' offsets, and each anchor's edits since its part began."""
+    goes_on, edits = np.ones(len(anchors) + 1, bool), np.zeros(len(anchors), np.int64)
+    goes_on[bounds] = False
+    later = np.flatnonzero(goes_on)
+    gaps = np.column_stack([later, anchors[later - 1, 1::2], anchors[later, ::2]])
+    for at, start, source_start, end, source_end in gaps.tolist():
+        distance = None
+        if abs(end - start - source_end + source_start) <= max_edits:
+            distance = edit_distance(words[start:end].tolist(), words[source_start:source_end].tolist(), max_edits)
+        goes_on[at], edits[at] = distance is not None, distance or 0
+    parts, edits = np.flatnonzero(~goes_on), edits.cumsum()
+    return parts, edits - np.repeat(edits[parts[:-1]], np.diff(parts))
+
+
+def _longest(part: Sequence[Match], behind: Sequence, ahead: Sequence, words_per_edit: int) -> Iterator[Match]:
+    """The longest matches with few enough edits that start and end at an anchor of a part or at a stop of its rays."""
+    (start, _, source_start, _, _), (_, end, _, source_end, inner) = part[0], part[-1]
+    starts = [(start - at, source_start - other, -edits) for edits, at, other in reversed(behind)]
+    starts += [(anchor.start, anchor.source_start, anchor.edits) for anchor in part]
+    ends = [(end + at, source_end + other, inner + edits) for edits, at, other in reversed(ahead)]
+    ends += [(anchor.end, anchor.source_end, anchor.edits) for anchor in reversed(part)]
+    # Ends are listed from the furthest, so the first with enough words to spare for its edits is the best.
+    spare = list(accumulate((last - words_per_edit * edits for last, _, edits in ends), max))
+    reached = len(ends)
+    for first, source_first, before in starts:
+        at = bisect_left(spare, first - words_per_edit * before)
+        if at < reached and ends[at][0] > first:
+            reached, (last, source_last, edits) = at, ends[at]
+            yield Match(first, last, source_first, source_last, edits - before)
+
+
+def spans_of(anchors: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each chain from the start of its first anchor to the end of its last."""
+    spans = anchors[bounds[:-1]]
+    spans[:, 1::2] = anchors[bounds[1:] - 1, 1::2]
+    return spans
 
 
 def align(
-    texts: Texts, sources: Texts, chained: Sequence[Sequence[Match]], words_per_edit: int, max_edits: int, reach: int
-) -> Iterator[tuple[int, Match]]:
-    """For each row's text, source and chain: the longest matches with at most one edit in ``words_per_edit`` words.
+    words: np.ndarray,
+    anchors: np.ndarray,
+    bounds: np.ndarray,
+    limits: np.ndarray,
+    min_words: int,
+    words_per_edit: int,
+    max_edits: int,
+    reach: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The longest matches of ``min_words`` or more with at most one edit in ``words_per_edit``, and the chain of each.
+
+    Chain i is ``anchors[bounds[i]:bounds[i + 1]]`` and stays within ``limits[i]``. All places count in ``words``, which
+    holds both texts and sources.
 
     The gap between two anchors is aligned if it takes at most ``max_edits``; otherwise the chain is split there. Each
     end is extended by up to ``reach`` words, as far as matches outnumber edits. The share of edits is judged on a whole
     match, so they may crowd in a part of it.
     """
-    (words, bounds), (source, source_bounds) = ((codes, offsets.tolist()) for codes, offsets in (texts, sources))
-    parts, rays = [], []
-    for row, chain in enumerate(chained):
-        (low, high), (source_low, source_high) = bounds[row : row + 2], source_bounds[row : row + 2]
-        for part in _bridged(words[low:high], source[source_low:source_high], chain, max_edits):
-            (start, _, source_start, _, _), (_, end, _, source_end, _) = part[0], part[-1]
-            end, source_end = low + end, source_low + source_end
-            parts.append((row, part))
-            rays += -1, low + start - 1, min(start, reach), source_low + source_start - 1, min(source_start, reach)
-            rays += 1, end, min(high - end, reach), source_end, min(source_high - source_end, reach)
-    stops = _stops(words, source, np.array(rays, np.int64).reshape(-1, 5), max_edits)
-    for (row, part), behind, ahead in zip(parts, stops[::2], stops[1::2]):
-        (start, _, source_start, _, _), (_, end, _, source_end, inner) = part[0], part[-1]
-        starts = [(start - at, source_start - other, -edits) for edits, at, other in reversed(behind)]
-        starts += [(anchor.start, anchor.source_start, anchor.edits) for anchor in part]
-        ends = [(end + at, source_end + other, inner + edits) for edits, at, other in reversed(ahead)]
-        ends += [(anchor.end, anchor.source_end, anchor.edits) for anchor in reversed(part)]
-        # Ends are listed from the furthest, so the first with enough words to spare for its edits is the best.
-        spare = list(accumulate((last - words_per_edit * edits for last, _, edits in ends), max))
-        reached = len(ends)
-        for first, source_first, before in starts:
-            at = bisect_left(spare, first - words_per_edit * before)
-            if at < reached and ends[at][0] > first:
-                reached, (last, source_last, edits) = at, ends[at]
-                yield row, Match(first, last, source_first, source_last, edits - before)
+    parts, inner = _bridged(words, anchors, bounds, max_edits)
+    owners, spans = owners_of(bounds)[parts[:-1]], spans_of(anchors, parts)
+    stops, rays = _stops(words, spans, limits[owners], max_edits, reach)
+    behind, ahead = np.split(stops[rays[1:] - 1], 2)
+    whole = np.column_stack([spans, behind[:, 0] + inner[parts[1:] - 1] + ahead[:, 0]])
+    whole[:, 0:4:2] -= behind[:, 1:]
+    whole[:, 1:4:2] += ahead[:, 1:]
+    fits = whole[:, 1] - whole[:, 0] >= words_per_edit * whole[:, 4]
+
+    widest = spans[:, 1] - spans[:, 0] + sum(np.split(np.maximum.reduceat(stops[:, 1], rays[:-1]), 2))
+    anchors, trimmed = np.column_stack([anchors, inner]), []
+    for at in np.flatnonzero(~fits & (widest >= min_words)).tolist():
+        part = [Match(*anchor) for anchor in anchors[parts[at] : parts[at + 1]].tolist()]
+        sides = (stops[rays[ray] + 1 : rays[ray + 1]].tolist() for ray in (at, len(spans) + at))
+        trimmed += [(*match, owners[at]) for match in _longest(part, *sides, words_per_edit)]
+    found = np.column_stack([whole, owners])[fits]
+    found = np.vstack([found, np.array(trimmed, np.int64).reshape(-1, found.shape[1])])
+    found = found[found[:, 1] - found[:, 0] >= min_words]
+    return found[:, :-1], found[:, -1]

@@ -7,12 +7,13 @@
 4. The parts of a passage may first occur in different texts. So around matches that lie in no passage yet, steps 2 and
    3 are repeated with long seeds: each run of ``min_words`` words for exact repeats, and each ordered pair of seeds up
    to ``min_words`` apart for edited ones.
+
+Texts are dealt into slices of bounded size. Seeds, matches and chains travel in blocks per slice, not as a row each.
 """
 
 import re
 from collections.abc import Iterator
 from functools import reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,22 +23,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelwise.functions.core import exprs
+from reelwise.functions.sparse import packed, unpacked
 from reelwise.llm.batches import (
     Words,
     binary_of,
+    group_bounds,
+    hash_groups,
     mix,
     numbers_of,
     offsets_of,
     owners_of,
     ranges,
     runs,
-    sliced,
     span_hashes,
     struct_of,
     text_udf,
 )
-from reelwise.llm.chaining import Match, align, chains
+from reelwise.llm.chaining import Match, align, chains, spans_of
 from reelwise.llm.corpus import TEXT, distinct_texts, first_copies, keyed
 from reelwise.operators.joins import join_skewed
 from reelwise.session import freeing_shuffles, task_count
@@ -74,23 +76,25 @@ class PassageSettings(NamedTuple):
 
 
 _CODE, _CODE_BYTES = "<u2", 2
-_SEEDS = "seed long, text_no long, start int"
 _SEED_TYPES = {"seed": "<i8", "text_no": "<i8", "start": "<i4"}
 _BLOCKS = "bucket long, slice long, seed binary, text_no binary, start binary"
 _SLICE_TYPES = {"text_no": "<i8", "start": "<i4", "source_no": "<i8", "source_start": "<i4", "asked": "?"}
-_ANCHORS = "text_no long, source_no long, diagonal int, start int, end int"
+_SLICES = ", ".join(["slice long", *(f"{name} binary" for name in _SLICE_TYPES)])
 _PAIR = ("text_no", "source_no")
-_FIRST_PLACE = ("source_no", "source_start")
-_MATCH_FIELDS = dict.fromkeys(_PAIR, pa.int64()) | dict.fromkeys(Match._fields, pa.int32())
-_PASSAGES = pa.schema(_MATCH_FIELDS)
-_CHAINS = pa.schema(_MATCH_FIELDS | {"anchors": pa.list_(pa.list_(pa.int32()))})
-_ROWS_AT_ONCE = 500
+_CHAIN_COLUMNS = (*_PAIR, "sizes", "anchors")
+_EXCERPTS = pa.list_(pa.struct(dict.fromkeys(["text_no", "start", "end"], pa.int64())))
+_CHAINS = pa.schema(
+    {"slice": pa.int64(), "part": pa.int64(), **dict.fromkeys(_CHAIN_COLUMNS, pa.binary()), "excerpts": _EXCERPTS}
+)
+_PASSAGES = pa.schema(dict.fromkeys(["slice", *_PAIR], pa.int64()) | dict.fromkeys(Match._fields, pa.int32()))
+_NO_TEXT = np.iinfo(np.int64).max
 # The marks of so many excerpts, each hashed to so many bits, fit into the processor's cache.
 _MARKED_ROWS, _MARK_BITS = 32, 14
 # Seeds take more room than their texts, so they are matched in so many shares, one after another.
 _SHARES = 3
 _SEEDS_AT_ONCE = 500_000
 _LONG_SEEDS_AT_ONCE = 3_000_000
+_ANCHORS_AT_ONCE = 60_000
 _WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
 
 
@@ -100,233 +104,277 @@ def _word_codes(texts: pa.Array) -> pa.Array:
 
 
 def _kmer_hashes(codes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    return span_hashes(mix(codes + np.uint64(1)), starts, starts + length).view(np.int64)
+    """A hash of the codes from each start on, read four at a time."""
+    fours = np.ndarray(len(codes), "<u8", np.append(codes, np.zeros(3, _CODE)), strides=(_CODE_BYTES,))
+    hashes = np.uint64(1)
+    for done in range(0, length, 4):
+        hashes = mix(hashes + (fours[starts + done] << 8 * _CODE_BYTES * max(done + 4 - length, 0)))
+    return hashes.view(np.int64)
+
+
+def _seeds(texts: pa.Table, length: int, share: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One share of the seeds of some texts, with the text and the start of each, in the order of those."""
+    texts = texts.sort_by("text_no")
+    codes, bounds = numbers_of(texts["codes"], _CODE)
+    is_chosen = (codes * 31 + np.roll(codes, 1 - length)) // (np.iinfo(_CODE).max // _SHARES + 1) == share
+    is_chosen[bounds[1:, None] - np.arange(1, length)] = False
+    places = np.flatnonzero(is_chosen)
+    counts = np.diff(np.searchsorted(places, bounds))
+    starts = (places - bounds[:-1].repeat(counts)).astype(np.int32)
+    return _kmer_hashes(codes, places, length), texts["text_no"].to_numpy().repeat(counts), starts
 
 
-def _seed_blocks(coded: DataFrame, length: int, share: int, buckets: int) -> DataFrame:
-    """One share of all seeds, packed into blocks by ``bucket``.
+def _place_names(text_nos: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return mix(mix(text_nos.astype(np.uint64) + np.uint64(1)) + starts.astype(np.uint64))
 
-    Two copies of a seed show that it repeats. Further ones in a slice are dealt evenly into negative buckets, so that a
-    common seed does not swell its own.
-    """
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "codes", _CODE_BYTES * _SHARES * _SEEDS_AT_ONCE):
-            codes, bounds = numbers_of(batch["codes"], _CODE)
-            places = ranges(bounds[:-1], np.diff(bounds) - length + 1)
-            seeds = _kmer_hashes(codes, places, length)
-            chosen = np.flatnonzero(seeds % _SHARES == share)
-            chosen = chosen[np.argsort(seeds[chosen])]
-            dealt = seeds[chosen] // _SHARES % buckets
-            further = 2 + np.flatnonzero(seeds[chosen[2:]] == seeds[chosen[:-2]])
-            dealt[further] = -1 - further % buckets
-            # In the order of the texts, a block's places compress well.
-            dealt, chosen = np.divmod(np.sort(dealt * len(seeds) + chosen), len(seeds))
-            names, sizes = np.unique(dealt, return_counts=True)
-            rows = owners_of(bounds)[places[chosen]]
-            columns = seeds[chosen], batch["text_no"].to_numpy()[rows], (places[chosen] - bounds[rows]).astype(np.int32)
-            blocks = (binary_of(column, offsets_of(sizes)) for column in columns)
-            yield pa.record_batch([names, *blocks], ["bucket", *_SEED_TYPES])
-
-    return coded.select("text_no", "codes").mapInArrow(pack, "bucket long, seed binary, text_no binary, start binary")
-
-
-def _repeated_seeds(blocks: DataFrame) -> DataFrame:
-    """The seeds that occur more than once, as rows. Most occur once, and never cost a row."""
-
-    def unpack(bucket: pa.Table) -> pa.Table:
-        seeds = pa.table({name: numbers_of(bucket[name], dtype)[0] for name, dtype in _SEED_TYPES.items()})
-        if bucket["bucket"][0].as_py() < 0:
-            return seeds
-        _, which, counts = np.unique(seeds["seed"].to_numpy(), return_inverse=True, return_counts=True)
-        return seeds.filter(counts[which] > 1)
-
-    return blocks.groupBy("bucket").applyInArrow(unpack, _SEEDS)
-
-
-def _shared(seeds: DataFrame) -> DataFrame:
-    """A table of the seeds that several texts hold, each with its first place in the first of them."""
-    seeds = materialize(seeds)
-    holders = seeds.groupBy("seed").agg(
-        *exprs("min(struct(text_no AS source_no, start AS source_start)) AS first", "max(text_no) AS last_no")
-    )
-    firsts = holders.where("last_no > first.source_no").select("seed", "first.*")
-    shared = materialize(join_skewed(seeds, firsts, "seed").drop("seed"))
-    release(seeds)
-    return shared
-
-
-def _merged(seeds: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Anchors from (text_no, source_no, diagonal, start) rows. Seeds that follow each other in both texts are one."""
-    steps = np.diff([column.to_numpy() for column in seeds.columns]).T
-    breaks = np.flatnonzero((steps != (0, 0, 0, 1)).any(axis=1))
-    ends = seeds["start"].to_numpy()[np.append(breaks, -1)] + length
-    return seeds.take(np.append(0, breaks + 1)).append_column("end", pa.array(ends))
-
-
-def _anchors(shared: DataFrame, length: int) -> DataFrame:
-    """The exact matches with earlier texts that the seeds show."""
-    later = shared.where("text_no > source_no").selectExpr(*_PAIR, "source_start - start AS diagonal", "start")
-    in_order = later.repartition("text_no").sortWithinPartitions(F.xxhash64(*_PAIR, "diagonal"), "start")
-    return in_order.mapInArrow(lambda batches: (_merged(batch, length) for batch in filter(len, batches)), _ANCHORS)
-
-
-def _unsettled(anchors: DataFrame, passages: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The matched seeds in, or within ``min_words`` of, an anchor that lies in none of the passages."""
-    spans = anchors.unionByName(passages.selectExpr("text_no", "start", "end AS covered"), allowMissingColumns=True)
-    by_start = "PARTITION BY text_no ORDER BY start"
-    judged = spans.selectExpr("*", f"end > coalesce(max(covered) OVER ({by_start}), 0) AS loose").where("end > 0")
-    near = judged.selectExpr(
-        "*",
-        f"max(if(loose, end, NULL)) OVER ({by_start}) + {settings.min_words} AS up_to",
-        f"min(if(loose, start, NULL)) OVER ({by_start} DESC) - {settings.min_words} AS from_on",
-    ).where("start <= up_to OR end >= from_on")
-    seeds = near.selectExpr("*", f"explode(sequence(start, end - {settings.seed_words})) AS place")
-    return seeds.where("place <= up_to OR place >= from_on").selectExpr(
-        *_PAIR, "place AS start", "place + diagonal AS source_start"
-    )
+def _unpacked(blocks: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(blocks[name].to_pylist()), dtype) for name, dtype in _SEED_TYPES.items()]
 
 
-def _place_names(text_nos: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return mix(mix(text_nos.astype(np.uint64) + np.uint64(1)) + starts.astype(np.uint64))
+def _blocks(keys: np.ndarray, chosen: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """The distinct keys of the chosen seeds, and a block per key of each column. Kept in order, they compress well."""
+    dealt = np.sort(keys << 32 | chosen)
+    bounds, chosen = group_bounds(dealt >> 32), dealt & (1 << 32) - 1
+    return dealt[bounds[:-1]] >> 32, [binary_of(column[chosen], bounds) for column in columns]
 
 
-def _slices(wanted: DataFrame, asked: DataFrame, count: int, span: int) -> DataFrame:
-    """The wanted seeds, packed in order into so many slices of whole texts, each with a bound on its long seeds."""
+def _offer(number: int, buckets: int, chosen: np.ndarray, seeds: np.ndarray, *places: np.ndarray) -> pa.Table:
+    """The chosen seeds of a slice with a place each, in one row per bucket."""
+    names, blocks = _blocks(seeds[chosen] % buckets, chosen, seeds, *places)
+    return pa.table([names, np.full(len(names), number), *blocks], ["bucket", "slice", *_SEED_TYPES])
 
-    def pack(seeds: pa.Table) -> pa.Table:
-        seeds = seeds.sort_by([("text_no", "ascending"), ("start", "ascending"), ("asked", "descending")])
-        texts = np.unique(seeds["text_no"].to_numpy(), return_inverse=True)[1]
-        places, firsts = np.unique(texts << 32 | seeds["start"].to_numpy(), return_index=True)
-        bound = (np.searchsorted(places, places + span, "right") - np.arange(len(places))).sum()
-        packed = {name: binary_of(seeds[name].to_numpy()[firsts], offsets_of([len(places)])) for name in _SLICE_TYPES}
-        return pa.table({"slice": seeds["slice"][:1], "long_seeds": [bound], **packed})
-
-    seeds = wanted.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)))
-    dealt = seeds.selectExpr("*", f"pmod(xxhash64(text_no), {count}) AS slice").repartition(count, "slice")
-    schema = ", ".join(["slice long", "long_seeds long", *(f"{name} binary" for name in _SLICE_TYPES)])
-    return dealt.groupBy("slice").applyInArrow(pack, schema)
-
-
-def _unpacked(blocks: pa.RecordBatch | pa.Table, types: dict[str, str]) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(blocks[name].to_pylist()), dtype) for name, dtype in types.items()]
-
-
-class _Slice:
-    """The seeds in one row of ``_slices``. A seed's first place names it."""
-
-    def __init__(self, row: pa.RecordBatch | pa.Table, settings: PassageSettings):
-        self.texts, self.starts, self.sources, self.source_starts, self.asked = _unpacked(row, _SLICE_TYPES)
-        self.names = _place_names(self.sources, self.source_starts)
-        self.span, self.in_run = settings.min_words, settings.min_words - settings.seed_words + 1
-
-    def _combined(self, near: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        texts, starts, sources, names = self.texts, self.starts, self.sources, self.names
-        left = near[near + self.in_run <= len(starts)]
-        right = left + self.in_run - 1
-        left = left[(texts[left] == texts[right]) & (starts[right] - starts[left] < self.in_run)]
-        yield span_hashes(names, left, left + self.in_run), left
-        for step in range(1, self.span + 1):
-            near = near[near + step < len(starts)]
-            near = near[(texts[near] == texts[near + step]) & (starts[near + step] - starts[near] <= self.span)]
-            # Two seeds that first occur as a pair would only lead to the same text again.
-            apart = self.source_starts[near + step] - self.source_starts[near]
-            left = near[(sources[near] != sources[near + step]) | (apart <= 0) | (apart > self.span)]
-            yield mix(mix(names[left]) + names[left + step]), left
-
-    def long_seeds(self, share: int, shares: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """A share's distinct long seeds in order, the seed where each first starts, all such seeds, and how many."""
-        chosen = np.flatnonzero(self.names % np.uint64(shares) == share)
-        seeds, lefts = (np.concatenate(parts) for parts in zip(*self._combined(chosen)))
-        order = np.argsort(seeds.view(np.int64))
-        seeds, counts = np.unique(seeds.view(np.int64)[order], return_counts=True)
-        return seeds, np.minimum.reduceat(lefts[order], offsets_of(counts)[:-1]), lefts[order], counts
 
+def _once_or_twice(bounds: np.ndarray) -> np.ndarray:
+    """Each group of equal seeds, and each of several once more: a second offer shows a repeat within the slice."""
+    return np.append(np.arange(len(bounds) - 1), np.flatnonzero(np.diff(bounds) > 1))
 
-def _blocks(buckets: np.ndarray | int, slices: np.ndarray | int, *columns: np.ndarray) -> pa.RecordBatch:
-    """Seeds with a place each, packed into one row per bucket and slice."""
-    keys = buckets << 32 | slices
-    order = np.argsort(keys)
-    keys, sizes = np.unique(keys, return_counts=True)
-    packed = (binary_of(column[order], offsets_of(sizes)) for column in columns)
-    return pa.record_batch([*np.divmod(keys, 1 << 32), *packed], ["bucket", "slice", *_SEED_TYPES])
+
+def _first_places(offers: DataFrame) -> DataFrame:
+    """For each slice, the first offered places of those of its seeds that were offered more than once.
+
+    A slice offers only its own first place of a seed, so a common one does not swell its bucket.
+    """
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        seeds, texts, starts = _unpacked(bucket)
+        holders = bucket["slice"].to_numpy().repeat(pc.binary_length(bucket["seed"]).to_numpy() // seeds.itemsize)
+        order, bounds = hash_groups(seeds)
+        repeated = np.flatnonzero(np.diff(bounds) > 1)
+        counts = bounds[repeated + 1] - bounds[repeated]
+        order, groups = order[ranges(bounds[repeated], counts)], offsets_of(counts)[:-1]
+        is_first = texts[order] == np.minimum.reduceat(texts[order], groups).repeat(counts)
+        firsts = np.maximum.reduceat(order * is_first, groups).repeat(counts)
+        slices, blocks = _blocks(holders[order], firsts, seeds, texts, starts)
+        return pa.table([np.zeros_like(slices), slices, *blocks], ["bucket", "slice", *_SEED_TYPES])
+
+    return offers.groupBy("bucket").applyInArrow(answer, _BLOCKS)
+
+
+def _answered(seeds: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of a slice's seeds ``_first_places`` has answered, and with what text and start."""
+    known, texts, starts = _unpacked(answers)
+    at = pc.index_in(seeds, pa.array(known)).fill_null(-1).to_numpy()
+    found = np.flatnonzero(at >= 0)
+    return found, texts[at[found]], starts[at[found]]
+
+
+class _Slice(NamedTuple):
+    """The repeated seeds of a slice's texts in order, each with its first place, and whether it asks for long seeds."""
+
+    number: int
+    texts: np.ndarray
+    starts: np.ndarray
+    sources: np.ndarray
+    source_starts: np.ndarray
+    asked: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "_Slice":
+        parts = ([unpacked(data, dtype) for data in rows[name].to_pylist()] for name, dtype in _SLICE_TYPES.items())
+        own = cls(rows["slice"][0].as_py(), *map(np.concatenate, parts))
+        return own.take(np.argsort(own.places(own.texts, own.starts), kind="stable")) if len(rows) > 1 else own
+
+    def row(self) -> pa.Table:
+        return pa.table([[self.number], *([packed(column)] for column in self[1:])], ["slice", *_SLICE_TYPES])
+
+    def take(self, chosen: np.ndarray) -> "_Slice":
+        return _Slice(self.number, *(column[chosen] for column in self[1:]))
+
+    def places(self, texts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Places in the slice's texts as numbers on one line, where different texts lie far apart."""
+        return np.searchsorted(np.unique(self.texts[group_bounds(self.texts)[:-1]]), texts) << 32 | starts
+
+    def names(self) -> np.ndarray:
+        """A seed's first place names it."""
+        return _place_names(self.sources, self.source_starts)
+
+    def anchor_bounds(self) -> np.ndarray:
+        """The offsets of the exact matches: seeds that follow each other in both texts are one."""
+        steps = np.arange(len(self.starts))
+        return group_bounds(self.texts, self.sources, self.starts - steps, self.source_starts - steps)
+
+    def _combined(self, share: int, shares: int, settings: PassageSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        span, in_run = settings.min_words, settings.min_words - settings.seed_words + 1
+        names, places = self.names(), self.places(self.texts, self.starts)
+        near = np.flatnonzero(names % np.uint64(shares) == share)
+        left = near[near + in_run <= len(places)]
+        left = left[places[left + in_run - 1] - places[left] < in_run]
+        yield span_hashes(names, left, left + in_run), left
+        # Two seeds that first occur as a pair would only lead to the same text again. Those of one anchor always do.
+        bounds, mixed = self.anchor_bounds(), mix(names)
+        right, stops = bounds[1:].repeat(np.diff(bounds))[near], np.searchsorted(places, places[near] + span, "right")
+        while (within := np.flatnonzero(right < stops)).size:
+            near, right, stops = near[within], right[within], stops[within]
+            apart = self.source_starts[right] - self.source_starts[near]
+            fresh = np.flatnonzero((self.sources[near] != self.sources[right]) | (apart <= 0) | (apart > span))
+            yield mix(mixed[near[fresh]] + names[right[fresh]]), near[fresh]
+            right += 1
+
+    def long_seeds(self, share: int, shares: int, settings: PassageSettings) -> tuple[np.ndarray, ...]:
+        """A share's distinct long seeds in order, the seed where each first starts, all such seeds, and how many."""
+        seeds, lefts = (np.concatenate(parts) for parts in zip(*self._combined(share, shares, settings)))
+        order, bounds = hash_groups(seeds.view(np.int64))
+        seeds, lefts = seeds[order[bounds[:-1]]].view(np.int64), lefts[order]
+        return seeds, np.minimum.reduceat(lefts, bounds[:-1]), lefts, np.diff(bounds)
+
+
+def _shared(coded: DataFrame, length: int, share: int, buckets: int) -> DataFrame:
+    """One share of the seeds that occur more than once, in a row per slice."""
+
+    def offer(texts: pa.Table) -> pa.Table:
+        seeds, *places = _seeds(texts, length, share)
+        order, bounds = hash_groups(seeds)
+        return _offer(texts["slice"][0].as_py(), buckets, order[bounds[_once_or_twice(bounds)]], seeds, *places)
+
+    def match(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        seeds, text_nos, starts = _seeds(texts, length, share)
+        at, *firsts = _answered(seeds, answers)
+        return _Slice(texts["slice"][0].as_py(), text_nos[at], starts[at], *firsts, np.zeros(len(at), bool)).row()
+
+    answers = _first_places(coded.groupBy("slice").applyInArrow(offer, _BLOCKS))
+    return coded.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(match, _SLICES)
+
+
+def _unsettled(shared: DataFrame, passages: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Mark as asked the matched seeds in, or within ``min_words`` of, an anchor that lies in none of the passages."""
+
+    def mark(rows: pa.Table, found: pa.Table) -> pa.Table:
+        own, found = _Slice.of(rows), found.sort_by([("text_no", "ascending"), ("start", "ascending")])
+        later = np.flatnonzero(own.texts > own.sources)
+        places, bounds = own.places(own.texts, own.starts)[later], own.take(later).anchor_bounds()
+        starts, ends = places[bounds[:-1]], places[bounds[1:] - 1] + settings.seed_words
+        firsts, lasts = (own.places(found["text_no"].to_numpy(), found[name].to_numpy()) for name in ("start", "end"))
+        is_loose = ends > np.maximum.accumulate(np.append(0, lasts))[np.searchsorted(firsts, starts, "right")]
+        up_to = np.maximum.accumulate(np.where(is_loose, ends + settings.min_words, -1))
+        from_on = np.minimum.accumulate(np.where(is_loose, starts - settings.min_words, _NO_TEXT)[::-1])[::-1]
+        anchors = owners_of(bounds)
+        own.asked[later] = (places <= up_to[anchors]) | (places >= from_on[anchors])
+        return own.row()
+
+    return shared.groupBy("slice").cogroup(passages.groupBy("slice")).applyInArrow(mark, _SLICES)
+
+
+def _wanted(slices: DataFrame, buckets: int, span: int) -> DataFrame:
+    """The slices with just the seeds that are asked in some place, each with a bound on its ``long_seeds``."""
+
+    def offer(row: pa.Table) -> pa.Table:
+        own = _Slice.of(row)
+        names = own.names().view(np.int64)
+        order, bounds = hash_groups(names)
+        askers = np.minimum.reduceat(np.where(own.asked, own.texts, _NO_TEXT)[order], bounds[:-1])
+        names = names[order[bounds[:-1]]]
+        return _offer(own.number, buckets, _once_or_twice(bounds), names, askers, np.zeros(len(names), np.int32))
+
+    def keep(row: pa.Table, answers: pa.Table) -> pa.Table:
+        own = _Slice.of(row)
+        at, askers, _ = _answered(own.names().view(np.int64), answers)
+        own = own.take(at[askers != _NO_TEXT])
+        places = own.places(own.texts, own.starts)
+        bound = (np.searchsorted(places, places + span, "right") - np.arange(len(places))).sum()
+        return own.row().append_column("long_seeds", pa.array([bound]))
+
+    answers = _first_places(slices.groupBy("slice").applyInArrow(offer, _BLOCKS))
+    return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(keep, f"{_SLICES}, long_seeds long")
 
 
 def _earlier_places(slices: DataFrame, share: int, shares: int, buckets: int, settings: PassageSettings) -> DataFrame:
-    """For each slice, the first places of those of a share's long seeds that first occur in another slice.
+    """For each slice, the first places of those of a share's long seeds that also occur in another slice."""
 
-    A slice offers each long seed once, so a common one does not swell its bucket.
-    """
+    def offer(row: pa.Table) -> pa.Table:
+        own = _Slice.of(row)
+        seeds, firsts, _, _ = own.long_seeds(share, shares, settings)
+        return _offer(own.number, buckets, np.arange(len(seeds)), seeds, own.texts[firsts], own.starts[firsts])
 
-    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            own = _Slice(row, settings)
-            seeds, firsts, _, _ = own.long_seeds(share, shares)
-            yield _blocks(seeds % buckets, row["slice"][0].as_py(), seeds, own.texts[firsts], own.starts[firsts])
+    return _first_places(slices.groupBy("slice").applyInArrow(offer, _BLOCKS))
 
-    def answer(bucket: pa.Table) -> pa.Table:
-        seeds, texts, starts = _unpacked(bucket, _SEED_TYPES)
-        holders = bucket["slice"].to_numpy()[owners_of(numbers_of(bucket["start"], "<i4")[1])]
-        _, which, counts = np.unique(seeds, return_inverse=True, return_counts=True)
-        order = np.flatnonzero(counts[which] > 1)
-        order, counts = order[np.lexsort((texts[order], seeds[order]))], counts[counts > 1]
-        firsts = np.repeat(order[offsets_of(counts)[:-1]], counts)
-        later, firsts = order[order != firsts], firsts[order != firsts]
-        return pa.table(_blocks(0, holders[later], seeds[later], texts[firsts], starts[firsts]))
 
-    return slices.mapInArrow(offer, _BLOCKS).groupBy("bucket").applyInArrow(answer, _BLOCKS)
+def _within_reach(anchors: np.ndarray, bounds: np.ndarray, reach: int) -> np.ndarray:
+    """The words of its two texts that the alignment of each chain may use, if the texts are that long."""
+    return np.maximum(spans_of(anchors, bounds) + (-reach, reach, -reach, reach), 0)
 
 
-def _long_anchors(slices: DataFrame, earlier: DataFrame, shares: int, settings: PassageSettings) -> DataFrame:
-    """The matches of the asked seeds with the earlier texts that first hold a long seed which starts with them."""
+def _excerpts(texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One list of the fewest (text_no, start, end) that cover just the words of the given ones."""
+    lines = np.unique(texts, return_inverse=True)[1] << 32
+    order = np.argsort(lines | starts)
+    reached = np.maximum.accumulate((lines | ends)[order])
+    firsts = np.flatnonzero((lines | starts)[order] > np.append(-1, reached[:-1]))
+    texts, starts, ends = texts[order[firsts]], starts[order[firsts]], np.maximum.reduceat(ends[order], firsts)
+    return pa.ListArray.from_arrays([0, len(firsts)], struct_of(text_no=texts, start=starts, end=ends))
 
-    def match(row: pa.Table, blocks: pa.Table) -> pa.Table:
-        own, found = _Slice(row, settings), []
-        known, known_texts, known_starts = _unpacked(blocks, _SEED_TYPES)
+
+def _chained(matched: _Slice, settings: PassageSettings, min_seeds: int = 1) -> pa.Table:
+    """All chains of the texts that match in ``min_seeds`` seeds or more, in parts, with the excerpts that they need."""
+    bounds = matched.anchor_bounds()
+    order = np.lexsort((matched.sources[bounds[:-1]], matched.texts[bounds[:-1]]))
+    firsts, n_seeds = matched.take(bounds[order]), np.diff(bounds)[order]
+    lengths, bounds = n_seeds + settings.seed_words - 1, group_bounds(firsts.texts, firsts.sources)
+    listed = np.column_stack([start + size for start in (firsts.starts, firsts.source_starts) for size in (0, lengths)])
+    is_enough = np.add.reduceat(n_seeds, bounds[:-1]) >= min_seeds
+    pairs, sizes, rows = bounds[:-1][is_enough], np.diff(bounds)[is_enough], []
+    for part, run in enumerate(runs(sizes, _ANCHORS_AT_ONCE)):
+        chosen = ranges(pairs[run], sizes[run])
+        anchors, bounds, owners = chains(listed[chosen], pairs[run].repeat(sizes[run]), settings.gap_cost)
+        texts = np.column_stack([firsts.texts[owners], firsts.sources[owners]])
+        excerpts = _excerpts(texts.ravel(), *_within_reach(anchors, bounds, settings.reach).reshape(-1, 2).T)
+        columns = ([packed(column)] for column in (*texts.T, np.diff(bounds), anchors.T))
+        rows.append(pa.record_batch([[matched.number], [part], *columns, excerpts], schema=_CHAINS))
+    return pa.Table.from_batches(rows, _CHAINS)
+
+
+def _direct_chains(shared: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The chains of each text with the earlier ones that first hold its seeds."""
+
+    def chain(rows: pa.Table) -> pa.Table:
+        own = _Slice.of(rows)
+        # A source with fewer seeds than a passage has lost some to earlier texts, and is left to the long seeds.
+        return _chained(own.take(own.texts > own.sources), settings, settings.intact(settings.seed_words))
+
+    return shared.groupBy("slice").applyInArrow(chain, from_arrow_schema(_CHAINS))
+
+
+def _long_chains(slices: DataFrame, earlier: DataFrame, shares: int, settings: PassageSettings) -> DataFrame:
+    """The chains of the asked seeds with the earlier texts that first hold a long seed which starts with them."""
+
+    def chain(row: pa.Table, answers: pa.Table) -> pa.Table:
+        own, found = _Slice.of(row), []
         for share in range(shares):
-            seeds, firsts, lefts, counts = own.long_seeds(share, shares)
+            seeds, firsts, lefts, counts = own.long_seeds(share, shares, settings)
             sources, source_starts = own.texts[firsts], own.starts[firsts]
-            at = pc.index_in(seeds, pa.array(known)).fill_null(-1).to_numpy()
-            sources[at >= 0], source_starts[at >= 0] = known_texts[at[at >= 0]], known_starts[at[at >= 0]]
+            at, *known = _answered(seeds, answers)
+            sources[at], source_starts[at] = known
             which = owners_of(offsets_of(counts))
             later = own.asked[lefts] & (own.texts[lefts] > sources[which])
             lefts, which = lefts[later], which[later]
             matches = pa.table({"left": lefts, "source_no": sources[which], "source_start": source_starts[which]})
             found.append(matches.group_by(matches.column_names, use_threads=False).aggregate([]))
         lefts, sources, source_starts = (column.to_numpy() for column in pa.concat_tables(found).columns)
-        columns = [own.texts[lefts], sources, source_starts - own.starts[lefts], own.starts[lefts]]
-        matches = pa.record_batch(columns, [*_PAIR, "diagonal", "start"]).take(np.lexsort(columns[::-1]))
-        return pa.table(_merged(matches, settings.seed_words) if len(matches) else {})
-
-    return slices.groupBy("slice").cogroup(earlier.groupBy("slice")).applyInArrow(match, _ANCHORS)
+        matched = own.take(lefts)._replace(sources=sources, source_starts=source_starts)
+        order = np.lexsort((matched.starts, source_starts - matched.starts, sources, matched.texts))
+        return _chained(matched.take(order), settings)
 
-
-def _chained(anchors: DataFrame, settings: PassageSettings, min_seeds: int = 1) -> DataFrame:
-    """All chains of the texts that match in ``min_seeds`` seeds or more: each as a match, with its ``anchors``."""
-    listed = "collect_list(array(start, end, start + diagonal, end + diagonal)) AS anchors"
-    counted = f"sum(end - start - {settings.seed_words - 1}) AS n_seeds"
-    pairs = anchors.groupBy(*_PAIR).agg(*exprs(listed, counted)).where(f"n_seeds >= {min_seeds}")
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _few_rows(batches):
-            is_lone = batch["anchors"].value_lengths().to_numpy() == 1
-            lone, found = batch.filter(is_lone), []
-            places = lone["anchors"].flatten().flatten().to_numpy().reshape(-1, 4).T
-            columns = [*lone.select(_PAIR).columns, *places, np.zeros(len(lone), np.int32), lone["anchors"]]
-            yield pa.record_batch(columns, schema=_CHAINS)
-            for pair in batch.filter(~is_lone).to_pylist():
-                for chain in chains([Match(*anchor) for anchor in pair["anchors"]], settings.gap_cost):
-                    whole = chain[0]._replace(end=chain[-1].end, source_end=chain[-1].source_end)
-                    found.append(pair | whole._asdict() | {"anchors": [anchor[:4] for anchor in chain]})
-            yield pa.RecordBatch.from_pylist(found, _CHAINS)
-
-    return pairs.mapInArrow(link, from_arrow_schema(_CHAINS))
-
-
-def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield batch.slice(start, _ROWS_AT_ONCE)
+    return slices.groupBy("slice").cogroup(earlier.groupBy("slice")).applyInArrow(chain, from_arrow_schema(_CHAINS))
 
 
 def _shared_bigrams(words: pa.Array, source_words: pa.Array) -> np.ndarray:
@@ -360,61 +408,74 @@ def _marked_bigrams(words: pa.Array, source_words: pa.Array) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(np.concatenate(marked)), bounds))
 
 
-def _aligned(chained: DataFrame, coded: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The passages of the chains. Only the words within reach of a chain are cut from its two texts."""
-    # One source may have very many chains, so it is joined first, and the alignments are spread by the other text.
-    for key, side in (("source_no", "source_"), ("text_no", "")):
-        first = f"greatest({side}start - {settings.reach}, 0)"
-        count = f"({side}end + {settings.reach} - {first})"
-        excerpt = f"substr(codes, {_CODE_BYTES} * {first} + 1, {_CODE_BYTES} * {count})"
-        chained = join_skewed(chained, coded.selectExpr(f"text_no AS {key}", "codes"), key).selectExpr(
-            *chained.columns, f"{first} AS {side}origin", f"{excerpt} AS {side}words"
-        )
+def _share_bigrams(words: np.ndarray, limits: np.ndarray, fewest: int) -> np.ndarray:
+    """Per row of (start, end, source_start, source_end) in the words, whether the two sides share so many bigrams."""
+    starts, sizes, enough = limits[:, ::2], limits[:, 1::2] - limits[:, ::2], np.zeros(len(limits), bool)
+    for run in runs(sizes.sum(axis=1), _SEEDS_AT_ONCE):
+        sides = (binary_of(words[ranges(*side)], offsets_of(side[1])) for side in zip(starts[run].T, sizes[run].T))
+        batch = pa.record_batch([np.arange(run.start, run.stop), *sides], ["row", "words", "source_words"])
+        for bigrams in (_marked_bigrams, _shared_bigrams):
+            batch = batch.filter(bigrams(batch["words"], batch["source_words"]) >= fewest)
+        enough[batch["row"].to_numpy()] = True
+    return enough
+
 
+def _aligned(chained: DataFrame, coded: DataFrame, settings: PassageSettings) -> DataFrame:
+    """A table of the passages of the chains. A part fetches the words within reach of its chains, each word once."""
     # Excerpts that have room for a whole passage hold none unless they share as many bigrams as it must.
     min_bigrams = settings.intact(2) if settings.reach >= 2 * settings.min_words else 0
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "words"):
-            for bigrams in (_marked_bigrams, _shared_bigrams):
-                batch = batch.filter(bigrams(batch["words"], batch["source_words"]) >= min_bigrams)
-            origins = np.repeat([batch[name].to_numpy() for name in ("origin", "source_origin")], 2, axis=0).T
-            bounds = offsets_of(batch["anchors"].value_lengths().to_numpy())
-            anchors = batch["anchors"].flatten().flatten().to_numpy().reshape(-1, 4) - origins[owners_of(bounds)]
-            anchors = [Match(*anchor) for anchor in anchors.tolist()]
-            excerpts = (numbers_of(batch[name], _CODE) for name in ("words", "source_words"))
-            listed = [anchors[first:last] for first, last in pairwise(bounds.tolist())]
-            aligned = align(*excerpts, listed, settings.words_per_edit, settings.max_edits, settings.reach)
-            found = [(row, *match) for row, match in aligned if match.end - match.start >= settings.min_words]
-            rows, *places, edits = np.array(found, np.int32).reshape(-1, 1 + len(Match._fields)).T
-            pair = (batch[name].take(rows) for name in _PAIR)
-            yield pa.record_batch([*pair, *(places + origins[rows].T), edits], schema=_PASSAGES)
-
-    return chained.mapInArrow(run, from_arrow_schema(_PASSAGES))
+    rules = settings.min_words, settings.words_per_edit, settings.max_edits, settings.reach
+
+    def run(row: pa.Table, excerpts: pa.Table) -> pa.Table:
+        texts, sources, sizes, anchors = (unpacked(row[name][0].as_py()) for name in _CHAIN_COLUMNS)
+        anchors, excerpts = anchors.reshape(4, -1).T, excerpts.sort_by([("held", "ascending"), ("start", "ascending")])
+        held, origins = excerpts["held"].to_numpy(), excerpts["start"].to_numpy()
+        words, bounds = numbers_of(excerpts["words"], _CODE)
+        limits = _within_reach(anchors, offsets_of(sizes), settings.reach)
+        sought = np.searchsorted(held, np.column_stack([texts, sources])) << 32 | limits[:, ::2]
+        holders = np.searchsorted(np.searchsorted(held, held) << 32 | origins, sought, "right").repeat(2, axis=1) - 1
+        shifts = bounds[holders] - origins[holders]
+        anchors, limits = anchors + shifts.repeat(sizes, axis=0), np.minimum(limits + shifts, bounds[holders + 1])
+        # A lone anchor is extended more quickly than it is screened.
+        is_hopeful = sizes == 1
+        is_hopeful[sizes > 1] = _share_bigrams(words, limits[sizes > 1], min_bigrams)
+        kept = np.flatnonzero(is_hopeful)
+        found, owners = align(words, anchors[is_hopeful.repeat(sizes)], offsets_of(sizes[kept]), limits[kept], *rules)
+        owners = kept[owners]
+        found[:, :4] -= shifts[owners]
+        number = np.full(len(found), row["slice"][0].as_py())
+        return pa.table([number, texts[owners], sources[owners], *found.T.astype(np.int32)], schema=_PASSAGES)
+
+    chained, part = materialize(chained), ("slice", "part")
+    wanted = join_skewed(chained.selectExpr(*part, "inline(excerpts)"), coded.drop("slice"), "text_no")
+    excerpt = f"substr(codes, int({_CODE_BYTES} * start + 1), int({_CODE_BYTES} * (end - start))) AS words"
+    fetched = wanted.selectExpr("slice AS for_slice", "part AS for_part", "text_no AS held", "start", excerpt)
+    parts = chained.drop("excerpts").groupBy(*part).cogroup(fetched.groupBy("for_slice", "for_part"))
+    passages = materialize(parts.applyInArrow(run, from_arrow_schema(_PASSAGES)))
+    release(chained)
+    return passages
 
 
 def _passages(coded: DataFrame, n_words: int, settings: PassageSettings) -> DataFrame:
     """A table of the passages of texts that have ``n_words`` in all, without those that lie within another."""
-    length = settings.seed_words
     buckets = max(task_count(coded.sparkSession), n_words // (_SHARES * _SEEDS_AT_ONCE))
-    shares = [_shared(_repeated_seeds(_seed_blocks(coded, length, share, buckets))) for share in range(_SHARES)]
+    coded = coded.selectExpr(f"pmod(xxhash64(text_no), {buckets}) AS slice", "text_no", "codes")
+    shares = [materialize(_shared(coded, settings.seed_words, share, buckets)) for share in range(_SHARES)]
     shared = reduce(lambda left, right: left.union(right), shares)
-    anchors = materialize(_anchors(shared, length))
-    # A source that matches in fewer seeds than a passage has lost some to earlier texts, and is left to the long seeds.
-    direct = materialize(_aligned(_chained(anchors, settings, settings.intact(length)), coded, settings))
+    direct = _aligned(_direct_chains(shared, settings), coded, settings)
 
-    unsettled = materialize(_unsettled(anchors, direct, settings))
-    wanted = join_skewed(shared, unsettled.select(*_FIRST_PLACE).distinct(), _FIRST_PLACE, "left_semi")
-    count = max(task_count(coded.sparkSession), shared.count() // _SEEDS_AT_ONCE)
+    unsettled = materialize(_unsettled(shared, direct, settings))
+    release(*shares)
     bounds = {name: F.expr(f"coalesce({name}(long_seeds), 0)") for name in ("sum", "max")}
-    slices, size = materialize_measured(_slices(wanted, unsettled, count, settings.min_words), **bounds)
-    release(anchors, unsettled, *shares)
+    slices, size = materialize_measured(_wanted(unsettled, buckets, settings.min_words), **bounds)
+    release(unsettled)
     # Long seeds can far outnumber the words, so they are matched in shares no larger than those of the short ones.
     parts = 1 + max(size["sum"] // (buckets * _SEEDS_AT_ONCE), size["max"] // _LONG_SEEDS_AT_ONCE)
     earlier = [materialize(_earlier_places(slices, part, parts, buckets, settings)) for part in range(parts)]
-    further = materialize(_long_anchors(slices, reduce(DataFrame.union, earlier), parts, settings))
+    answers = reduce(lambda left, right: left.union(right), earlier)
+    further = _aligned(_long_chains(slices, answers, parts, settings), coded, settings)
     release(slices, *earlier)
-    found = direct.union(_aligned(_chained(further, settings), coded, settings))
+    found = direct.union(further).drop("slice")
 
     order = "start, end DESC, source_no, edits, source_start, source_end"
     before = f"PARTITION BY text_no ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

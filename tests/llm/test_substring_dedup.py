@@ -1,12 +1,14 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelwise.llm import substring_dedup
-from reelwise.llm.chaining import Match, chain_scores, edit_distance, merge_overlaps
+from reelwise.llm.batches import hash_groups
+from reelwise.llm.chaining import Match, chain_scores, chains, edit_distance, merge_overlaps
 from reelwise.llm.substring_dedup import remove_repeated_passages
 from tests.llm.sample import ODD_ROWS, ascii_lower, documents, edited, plain_words, prose, words
 
@@ -142,5 +144,43 @@ def test_marking_bigrams_misses_no_shared_one_and_adds_few():
     assert excess.min() == 0 and excess.mean() < 2
 
 
+def test_repeated_seeds_are_stored_in_blocks_and_not_as_a_row_each(spark, monkeypatch):
+    rows, sizes = [(at, f"own{at} {prose('passage', 2000)}") for at in range(3)], []
+    materialize = substring_dedup.materialize
+
+    def counted(frame):
+        table = materialize(frame)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(substring_dedup, "materialize", counted)
+    found = remove_repeated_passages(documents(spark, rows)).select("doc_id", "n_removed")
+    assert dict(found.collect()) == {0: 0, 1: 2000, 2: 2000} and max(sizes) < 100
+
+
+@pytest.mark.parametrize("slices", [1, 7])
+def test_passages_do_not_depend_on_how_texts_and_chains_are_dealt(spark, cleaned, monkeypatch, slices):
+    monkeypatch.setattr(substring_dedup, "task_count", lambda _: slices)
+    found = remove_repeated_passages(documents(spark, ROWS)).collect()
+    assert sorted(found, key=repr) == sorted(cleaned, key=repr)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(*[st.integers(0, 60)] * 2, st.integers(1, 9), st.integers(0, 3)), min_size=1, max_size=40))
+def test_chaining_many_pairs_at_once_equals_chaining_each_alone(seeds):
+    def chained(chosen):
+        anchors = np.array([(start, start + size, other, other + size) for start, other, size, _ in chosen])
+        anchors, bounds, pairs = chains(anchors, np.array([seed[-1] for seed in chosen]), 0.25)
+        return sorted((pair, chain.tolist()) for pair, chain in zip(pairs.tolist(), np.split(anchors, bounds[1:-1])))
+
+    alone = (chained([seed for seed in seeds if seed[-1] == pair]) for pair in sorted({seed[-1] for seed in seeds}))
+    assert chained(seeds) == [chain for found in alone for chain in found]
+
+
+def test_hashes_that_differ_only_in_their_low_bits_are_grouped_apart():
+    order, bounds = hash_groups(np.array([5, 4, 5, -1, 4, 1 << 60]))
+    assert order.tolist() == [3, 1, 4, 0, 2, 5] and bounds.tolist() == [0, 1, 3, 5, 6]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
