@@ -33,15 +33,17 @@ SMOOTHING = 0.5
 
 # A class has at most so many members.
 _WIDTH = 16
+_ROW = np.dtype((np.void, _WIDTH * np.float32().itemsize))
 _ENDINGS = 256
 _BEFORE_TEXT = 1
 _END = 0
 _SLICE_BYTES = 4 << 20
 _BATCH_TOKENS = 4096
-_MAX_TASK_TOKENS = 50_000_000
+_MIN_TASK_TOKENS, _MAX_TASK_TOKENS = 4_000_000, 50_000_000
 _BLOCKS = 16
 _MIN_HASH_BITS = 16
 _MAX_LOGIT = 30
+_MAX_EXACT_USES = 1 << 23
 # A row's step is _STEP / (its uses so far + _PRIOR_USES + _DAMPING * its uses in the batch).
 _STEP, _PRIOR_USES, _DAMPING = 16.0, 150.0, 8.0
 
@@ -150,18 +152,29 @@ class Softmaxes:
                 logs[start + tokens] += np.log10(probabilities.take(right))
         return logs
 
+    def _add(self, rows: np.ndarray, changes: np.ndarray, repeated: np.ndarray) -> None:
+        """Add a change to each row of weights. Only at the ``repeated`` positions may a row be listed again."""
+        if 2 * len(repeated) < len(rows):
+            rest = changes.take(repeated, axis=0)
+            changes.view(_ROW).put(repeated, np.zeros(1, _ROW))
+            changes += self.weights.take(rows, axis=0)
+            self.weights.view(_ROW).put(rows, changes.view(_ROW))
+            rows, changes = rows[repeated], rest
+        # Seen as complex numbers, two weights are scattered at once.
+        places = (rows[:, None] * (_WIDTH // 2) + np.arange(_WIDTH // 2)).ravel()
+        np.add.at(self.weights.view(np.complex64).ravel(), places, changes.view(np.complex64).ravel())
+
     def descend(self, features: np.ndarray, slots: np.ndarray) -> None:
         """One gradient step on a batch. Each row has its own step, which shrinks as the row is used."""
-        # Seen as complex numbers, two weights are scattered at once.
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(_WIDTH // 2)
         for _, rows, gradient, right in self._choices(features, slots):
             gradient.ravel()[right] -= 1
-            before = self.uses[rows]
+            before = self.uses.take(rows)
             np.add.at(self.uses, rows.ravel(), np.float32(1))
-            steps = -_STEP / (before + _PRIOR_USES + _DAMPING * (self.uses[rows] - before))
-            for row, step in zip(rows, steps):
-                places = (row[:, None] * len(columns) + columns).ravel()
-                np.add.at(pairs, places, (gradient * step[:, None]).view(np.complex64).ravel())
+            after = self.uses.take(rows)
+            steps = -_STEP / (before + _PRIOR_USES + _DAMPING * (after - before))
+            # A count that is too large to grow by one no longer tells whether its row repeats.
+            for row, step, repeats in zip(rows, steps, (after > before + 1) | (after >= _MAX_EXACT_USES)):
+                self._add(row, np.einsum("ij,i->ij", gradient, step), np.flatnonzero(repeats))
 
 
 class MaxEntModel(NamedTuple):
@@ -262,6 +275,15 @@ def _outputs(common: DataFrame, rare: DataFrame, max_slots: int) -> Outputs:
     return outputs
 
 
+def _descents(tokens: int, cores: int) -> int:
+    """How many tasks share the tokens of a round.
+
+    Each sends back up to a whole table however little it has read, and few long descents learn more than many short
+    ones. So a further core is used only when there are tokens enough for it. But a lost task must be quick to redo.
+    """
+    return max(min(cores, 1 + tokens // _MIN_TASK_TOKENS), tokens // _MAX_TASK_TOKENS)
+
+
 def fit_maxent(training: DataFrame, rounds: int = 3, max_hash_bits: int = 20, max_common: int = 1 << 21) -> MaxEntModel:
     """Count all words of the ``text`` column, and take one gradient step for every token.
 
@@ -281,8 +303,7 @@ def fit_maxent(training: DataFrame, rounds: int = 3, max_hash_bits: int = 20, ma
     outputs = _outputs(words.where(is_common), rare, max_common)
     hash_bits = max((size["tokens"] * len(FEATURES)).bit_length(), _MIN_HASH_BITS)
     softmaxes = Softmaxes(outputs, min(hash_bits, max_hash_bits))
-    # Few long descents learn more than many short ones, but a lost task must be quick to redo.
-    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, size["tokens"] // (rounds * _MAX_TASK_TOKENS))
+    tasks = _descents(size["tokens"] // rounds, texts.sparkSession.sparkContext.defaultParallelism)
     for share in range(rounds):
         _train_on(texts.where(f"pmod(xxhash64(text), {rounds}) = {share}").coalesce(tasks), outputs, softmaxes)
     return MaxEntModel(outputs, softmaxes, rare, size["tokens"], size["distinct"])

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reelwise.llm import queries
+from reelwise.llm import maxent, queries
 from reelwise.llm.maxent import FEATURES, fit_maxent, score_texts
 from tests.llm.sample import ODD_ROWS, ascii_lower, documents, plain_words, prose
 
@@ -82,6 +82,23 @@ def test_the_weights_travel_compressed_and_arrive_unchanged(model):
     np.testing.assert_equal(vars(pickle.loads(sent)), vars(model.softmaxes))
 
 
+def test_the_number_of_weight_updates_follows_the_tokens(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(maxent, "_train_on", lambda share, *_: sent.append(share.rdd.getNumPartitions()))
+    for count in (10, 1000):
+        fit_maxent(spark.range(count, numPartitions=3).selectExpr("repeat('word ', 5000) AS text"), rounds=1)
+    assert sent == [1, 2]
+
+
+@pytest.mark.parametrize("distinct", [3, 5000])
+def test_every_change_reaches_its_row_however_often_the_row_is_listed(model, distinct):
+    generator, own, expected = np.random.default_rng(0), model.softmaxes.copy(), model.softmaxes.weights.copy()
+    rows, changes = generator.integers(distinct, size=1000), generator.random((1000, expected.shape[1]), np.float32)
+    np.add.at(expected, rows, changes)
+    own._add(rows, changes, np.flatnonzero(np.bincount(rows)[rows] > 1))
+    np.testing.assert_array_equal(own.weights, expected)
+
+
 def test_empty_tables(spark):
     model = fit_maxent(documents(spark, []), rounds=1)
     (row,) = score_texts(documents(spark, [(1, "two words")]), model).collect()
