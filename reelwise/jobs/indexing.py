@@ -12,14 +12,16 @@ from reelwise.operators import analysis, documents, index, pages
 from reelwise.operators.analysis import FULL_MAPPING, Mapping
 from reelwise.operators.index import TERM_KEY, FieldTotals, Index
 from reelwise.operators.joins import join_skewed
-from reelwise.session import in_parallel
+from reelwise.session import in_parallel, shuffling_into
 from reelwise.sources.store import Draft, Snapshot, Store
-from reelwise.sources.tables import read_table
+from reelwise.sources.tables import read_table, table_bytes
 
 # Searching holds the mapping in the query plan, so an inferred one is opened only if it has at most so many keys.
 MAX_SEARCHED_KEYS = 500
 # A task sorts the postings of its documents, which take many times the room of their text.
 DOCUMENT_BYTES_PER_TASK = 4 * 1024 * 1024
+# The other shuffles of building or searching an index get a partition for every so many bytes of the files they read.
+FILE_BYTES_PER_PARTITION = 8 * 1024 * 1024
 
 
 def open_index(stored: Snapshot) -> Index:
@@ -104,7 +106,8 @@ def index_movies(
     stop_lists_dir: str | None = None,
 ) -> Snapshot:
     """Replace the index with the documents, postings and statistics of a fresh load under a mapping."""
-    with Store(spark, output_dir).replace() as draft:
+    size = sum(table_bytes(spark, input_dir, name) for name in ("movies", "movie_content"))
+    with Store(spark, output_dir).replace() as draft, shuffling_into(spark, size // FILE_BYTES_PER_PARTITION):
         write_documents(draft, input_dir, quarantine)
         _index_documents(draft, mapping, stop_lists_dir)
     return draft

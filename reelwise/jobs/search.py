@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.jobs.documents import source_documents
-from reelwise.jobs.indexing import open_index
+from reelwise.jobs.indexing import FILE_BYTES_PER_PARTITION, open_index
 from reelwise.operators import more_like_this, search
 from reelwise.operators.analysis import SEARCH_MAPPING
 from reelwise.operators.index import Index, build_index
 from reelwise.operators.pages import PAGE_FIELD
+from reelwise.session import shuffling_into
 from reelwise.sources.store import Snapshot, Store
 from reelwise.sources.tables import read_table
 
@@ -45,7 +46,9 @@ def answer_searches(
     hits = search_hits(index, searches, kind)
     if kind == "exact":
         hits = search.with_titles(hits, stored.read("documents"))
-    return Store(spark, output_dir).publish(hits=hits, unknown_fields=search.unknown_fields(searches, index.mapping))
+    unknown = search.unknown_fields(searches, index.mapping)
+    with shuffling_into(spark, stored.size("postings") // FILE_BYTES_PER_PARTITION):
+        return Store(spark, output_dir).publish(hits=hits, unknown_fields=unknown)
 
 
 def search_pages(spark: SparkSession, index_dir: str, input_dir: str, output_dir: str) -> Snapshot:

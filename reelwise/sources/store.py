@@ -43,6 +43,10 @@ class Snapshot:
         patched = [part for patch in table["patches"] for part in (patch["rows"], patch["keys"])]
         return [f"{self.folder}/{part}" for part in dict.fromkeys(table["parts"] + patched)]
 
+    def size(self, name: str) -> int:
+        """The bytes of the table's files."""
+        return sum(Location(self.spark, path).size() for path in self.paths(name))
+
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise FileNotFoundError(f"{self.folder} holds no table named {name}")

@@ -259,3 +259,27 @@ def test_text_that_compresses_well_is_still_indexed_in_small_parts(spark, tmp_pa
     postings = indexing.remap_index(spark, str(tmp_path), {"abstract": analysis.STANDARD}).read("postings")
     assert len(postings.inputFiles()) == 11
     assert rows_of(postings, "movie_id", "term", "term_freq") == [(movie, "word", 500) for movie in range(200)]
+
+
+def test_loading_and_searching_are_split_by_size_however_few_partitions_are_set(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    def tables(name):
+        stored = indexing.index_movies(spark, awkward_dir, f"{tmp_path}/{name}", analysis.KEYWORD_MAPPING, False)
+        found = jobs.answer_searches(spark, stored.folder, awkward_dir, f"{tmp_path}/{name}-hits", "exact")
+        return stored.read("documents"), stored.read("terms"), found.read("hits")
+
+    one_partition = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, one_partition):
+        whole = tables("whole")
+        for module in (indexing, jobs):
+            monkeypatch.setattr(module, "FILE_BYTES_PER_PARTITION", 2000, raising=False)
+        split = tables("split")
+    for actual, expected in zip(split, whole):
+        assert len(actual.inputFiles()) > len(expected.inputFiles()) == 1
+        assert_same_frames(actual, expected)
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") is None
